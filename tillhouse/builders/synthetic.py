@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import domains
 from tillhouse.days import day_count
-from tillhouse.frames import conform
+from tillhouse.frames import conform, no_rows
 from tillhouse.functions.dates import date_to_key, today_key
 from tillhouse.functions.draws import Distribution, amounts, integers, numbered, one_of, unit_draw
 from tillhouse.operators.cleaning import with_total_amount
@@ -92,7 +92,9 @@ def synthesize_sales(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A fact table with valid keys, consistent amounts and two order ids to every five sales."""
-    orders = max((2 * count + 4) // 5, 1)
+    if count == 0:
+        return no_rows(spark, FACT_SALES)
+    orders = (2 * count + 4) // 5
     sales = _random_table(
         spark,
         "sale_id",

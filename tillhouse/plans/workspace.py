@@ -12,7 +12,7 @@ from tillhouse.sinks.landing import restore_objects
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.sources.tables import read_table
-from tillhouse.storage import join_path, scratch_folder
+from tillhouse.storage import Location, join_path, scratch_folder
 from tillhouse.streaming.runner import Progress, arriving_rows
 
 # The year that the plans load and report on.
@@ -39,6 +39,7 @@ class Workspace:
 
     def restore_raw_files(self) -> None:
         """Fill the raw zone with the archived objects."""
+        (Location(self.spark, self.raw.root) / f"year={SALES_YEAR}").make_folder()
         restore_objects(self.table("raw_files"), self.raw)
 
     def store_sales(self) -> None:

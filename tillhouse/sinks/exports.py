@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import KEEP_NULLS
 from tillhouse.operators.payloads import PAGE_RECORDS, bundle_pages
+from tillhouse.session import default_settings
+from tillhouse.sinks.landing import MANY_FOLDERS
 from tillhouse.sources.csv_files import CSV_DIALECT
 from tillhouse.storage import join_path
 
@@ -36,6 +38,6 @@ def publish_feed(sales: DataFrame, address: str) -> None:
     """Lay out sales by day, so that the folder can be read as a feed without any server."""
     by_day = sales.where(F.col("date_id").isNotNull()).withColumn("date", F.col("date_id"))
     writer = by_day.hint("rebalance", "date").write.partitionBy("date")
-    writer.options(partitionOverwriteMode="static", **KEEP_NULLS).json(
-        join_path(address, "sales"), mode="overwrite"
-    )
+    writer = writer.options(partitionOverwriteMode="static", **KEEP_NULLS)
+    with default_settings(sales.sparkSession, MANY_FOLDERS):
+        writer.json(join_path(address, "sales"), mode="overwrite")

@@ -15,6 +15,7 @@ from tillhouse.functions.dates import folder_columns
 from tillhouse.functions.json_text import KEEP_NULLS
 from tillhouse.operators.payloads import to_json_records
 from tillhouse.schemas import FACT_SALES
+from tillhouse.session import default_settings, parallelism
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.storage import Location
 
@@ -22,6 +23,8 @@ Layout = Literal["lines", "array"]
 
 # Keeps a landed part near 100 MB.
 PART_RECORDS = 400_000
+# A folder costs the same to create however little it holds, so small days are not left to one task.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
 
 def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines") -> None:
@@ -41,13 +44,15 @@ def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layou
 
     observation = Observation()
     writer = _day_writer(rows.observe(observation, F.collect_set("day_key").alias("days")))
-    if layout == "lines":
-        writer.options(maxRecordsPerFile=PART_RECORDS, **KEEP_NULLS).json(zone.root)
-    else:
-        writer.option("maxRecordsPerFile", 1).text(zone.root)
+    with default_settings(zone.spark, MANY_FOLDERS):
+        if layout == "lines":
+            writer.options(maxRecordsPerFile=PART_RECORDS, **KEEP_NULLS).json(zone.root)
+        else:
+            writer.option("maxRecordsPerFile", 1).text(zone.root)
 
     if empty_days := sorted(set(keys).difference(observation.get["days"])):
         days = literal_rows(zone.spark, "day_key", empty_days, "long")
+        days = days.repartition(min(len(empty_days), parallelism(zone.spark)))
         _day_writer(days.withColumn("payload", F.lit("[]"))).text(zone.root)
 
 

@@ -1,6 +1,7 @@
 """Changes to a stored table that can safely be applied twice.
 
 Only the partitions that a change touches are read and rewritten. Null keys are equal to each other.
+The changes are read more than once, so callers store them first if they are costly to compute.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,6 @@ from tillhouse.frames import conform
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.storage import cached
 
 
 def append_missing(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -48,15 +48,11 @@ def upsert(
 
     Set ``keys_move`` if a change can put a key in another partition than the one it is stored in.
     """
-    with cached(changes):
-        if keys_move:
-            partitions = partitions_affected(table, changes, keys)
-        else:
-            partitions = table.partitions_of(changes)
-        if table.stored(partitions):
-            table.replace(merged(table.read(partitions), changes, keys, newest_by), partitions)
-        else:
-            table.append(changes)
+    partitions = partitions_affected(table, changes, keys) if keys_move else table.partitions_of(changes)
+    if table.stored(partitions):
+        table.replace(merged(table.read(partitions), changes, keys, newest_by), partitions)
+    elif partitions:
+        table.append(changes)
 
 
 def add_totals(table: ParquetTable, amounts: DataFrame, keys: Sequence[str], batch: int) -> None:
@@ -66,16 +62,16 @@ def add_totals(table: ParquetTable, amounts: DataFrame, keys: Sequence[str], bat
     ``keys`` includes the partition columns.
     """
     measures = [name for name in amounts.columns if name not in keys]
-    with cached(amounts.withColumn("last_batch", F.lit(batch).cast("long"))) as numbered:
-        partitions = table.partitions_of(numbered)
-        if not table.stored(partitions):
-            table.append(numbered)
-            return
-        stored = table.read(partitions)
-        uncounted = not_matching(numbered, stored.where(F.col("last_batch") >= batch), keys)
-        totals = (
-            stored.unionByName(uncounted)
-            .groupBy(*keys)
-            .agg(F.max("last_batch").alias("last_batch"), *[F.sum(name).alias(name) for name in measures])
-        )
-        table.replace(totals, partitions)
+    numbered = amounts.withColumn("last_batch", F.lit(batch).cast("long"))
+    partitions = table.partitions_of(numbered)
+    if not table.stored(partitions):
+        table.append(numbered)
+        return
+    stored = table.read(partitions)
+    uncounted = not_matching(numbered, stored.where(F.col("last_batch") >= batch), keys)
+    totals = (
+        stored.unionByName(uncounted)
+        .groupBy(*keys)
+        .agg(F.max("last_batch").alias("last_batch"), *[F.sum(name).alias(name) for name in measures])
+    )
+    table.replace(totals, partitions)

@@ -102,7 +102,8 @@ class ParquetTable:
         self._writer(self._arranged(rows, file_number)).parquet((rewrite / "rows").path)
         (rewrite / _READY).create(json.dumps(list(partitions)))
         self._publish(rewrite / "rows", partitions)
-        rewrite.remove(first=_READY)
+        rewrite.remove(_READY)
+        rewrite.remove()
 
     def recover(self) -> ParquetTable:
         """Finish a rewrite that an earlier run left half done. Writers call this before they read."""

@@ -44,6 +44,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def has_matches(self) -> bool:
         """Whether the path, read as a glob pattern, selects anything."""
         return bool(self._files.globStatus(self._handle))
@@ -80,14 +83,13 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, join_path(parent.path, f"{label}-{uuid.uuid4().hex}"))
 
-    def remove(self, first: str) -> None:
-        """Remove the folder, starting with the file ``first`` that marks it as complete."""
-        self._files.delete((self / first)._handle, False)
-        self._files.delete(self._handle, True)
+    def remove(self, name: str = "") -> None:
+        """Remove an entry of the folder, or without a name the folder itself."""
+        self._files.delete((self / name)._handle, True)
 
     def remove_at_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
-        self._files.mkdirs(self._handle)
+        self.make_folder()
         self._files.deleteOnExit(self._handle)
 
 
@@ -119,10 +121,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and unlike a checkpoint it gives
     the planner the true size of the rows and lets later steps read single columns.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -132,6 +131,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block, so a long-running job leaves nothing behind.
+
+    The copy is read in ``spark``, by default the session of the rows.
+    """
+    spark = spark or rows.sparkSession
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "tillhouse-stage")
+    try:
+        yield _written(rows, folder.path, spark)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Lost blocks are recomputed from the lineage."""

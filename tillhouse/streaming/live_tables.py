@@ -1,6 +1,5 @@
 """Stored tables that streams keep current. Each batch rewrites only the partitions it changes."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +18,8 @@ from tillhouse.sinks.processed_zone import BY_MONTH
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.bundles import FETCH_ORDER, member_records, members_of
 from tillhouse.sources.documents import LANDING_ORDER, explode_records, last_landed, parse_fields
-from tillhouse.storage import cached, join_path
-from tillhouse.streaming.runner import Progress, first_arrivals
+from tillhouse.storage import join_path, staged
+from tillhouse.streaming.runner import BatchHandler, Progress, first_arrivals
 
 # Tables keyed by an id are partitioned by runs of ids, wrapped around a fixed number of folders.
 IDS_PER_SHARD = 1_000_000
@@ -88,7 +87,7 @@ def track_store_revenue(sales: DataFrame, root: str, progress: Progress) -> Stre
         .groupBy(key_to_date("date_id").alias("date"), "store_id")
         .agg(sale_count(), units(), revenue())
     )
-    return progress.for_each_batch(with_month(totals), _upserter(STORE_REVENUE, root, "date", "store_id"), "update")
+    return progress.for_each_result(with_month(totals), _upserter(STORE_REVENUE, root, "date", "store_id"), "update")
 
 
 def track_customer_profiles(sales: DataFrame, root: str, progress: Progress) -> StreamingQuery:
@@ -103,7 +102,7 @@ def track_customer_profiles(sales: DataFrame, root: str, progress: Progress) ->
         .agg(sale_count(), revenue(), F.min("date").alias("first_date"), F.max(latest).alias("latest"))
         .select("*", "latest.*", _shard("customer_id").alias("shard"))
     )
-    return progress.for_each_batch(profiles, _upserter(CUSTOMER_PROFILES, root, "customer_id"), "update")
+    return progress.for_each_result(profiles, _upserter(CUSTOMER_PROFILES, root, "customer_id"), "update")
 
 
 def track_weekly_demand(
@@ -116,23 +115,23 @@ def track_weekly_demand(
     group = ["subcategory", "country"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            enriched = with_attributes(with_real_date(batch), dim_product, "subcategory")
-            amounts = (
-                with_attributes(enriched, dim_store, "country")
-                .groupBy("date", *group)
-                .agg(sale_count(), units())
-                .withColumn("offset", F.explode(F.lit(list(range(days)))))
-                .withColumn("date", F.date_add("date", "offset"))
-                .transform(with_month)
-                .groupBy(F.col("date").alias("period_end"), *BY_MONTH, *group)
-                .agg(summed("sales"), summed("units"))
-            )
-            table = WEEKLY_DEMAND.stored(batch.sparkSession, root).recover()
+        enriched = with_attributes(with_real_date(batch), dim_product, "subcategory")
+        periods = (
+            with_attributes(enriched, dim_store, "country")
+            .groupBy("date", *group)
+            .agg(sale_count(), units())
+            .withColumn("offset", F.explode(F.lit(list(range(days)))))
+            .withColumn("date", F.date_add("date", "offset"))
+            .transform(with_month)
+            .groupBy(F.col("date").alias("period_end"), *BY_MONTH, *group)
+            .agg(summed("sales"), summed("units"))
+        )
+        table = WEEKLY_DEMAND.stored(batch.sparkSession, root).recover()
+        with staged(periods) as amounts:
             add_totals(table, amounts, ["period_end", *BY_MONTH, *group], batch_id)
 
     wanted = sales.select("sale_id", "date_id", "product_id", "store_id", "quantity")
-    return progress.for_each_batch(first_arrivals(wanted, "sale_id"), add)
+    return progress.for_each_result(first_arrivals(wanted, "sale_id"), add)
 
 
 def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -> StreamingQuery:
@@ -145,9 +144,9 @@ def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -
     def correct(batch: DataFrame, batch_id: int) -> None:
         versions = LATEST_VERSIONS.stored(batch.sparkSession, root).recover()
         daily = CORRECTED_REVENUE.stored(batch.sparkSession, root).recover()
-        with cached(with_date_partitions(last_landed(batch))) as changes:
+        with staged(with_date_partitions(last_landed(batch))) as changes:
             months = partitions_affected(versions, changes, ["sale_id"])
-            with cached(merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)) as current:
+            with staged(merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)) as current:
                 daily.replace(current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue()), months)
                 versions.replace(current, months)
 
@@ -160,7 +159,8 @@ def track_products(pages: DataFrame, dim_product: DataFrame, root: str, progress
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = CURRENT_PRODUCTS.stored(batch.sparkSession, root).recover()
-        upsert(table, keep_last(batch, ["product_id"], FETCH_ORDER), ["product_id"], newest_by=FETCH_ORDER)
+        with staged(keep_last(batch, ["product_id"], FETCH_ORDER)) as changes:
+            upsert(table, changes, ["product_id"], newest_by=FETCH_ORDER)
 
     table = CURRENT_PRODUCTS.stored(pages.sparkSession, root).recover()
     append_missing(table, dim_product.withColumn("shard", _shard("product_id")), ["product_id"])
@@ -173,5 +173,5 @@ def _shard(key: str) -> Column:
     return F.pmod(F.floor(F.col(key) / IDS_PER_SHARD), F.lit(SHARDS)).cast("int")
 
 
-def _upserter(table: LiveTable, root: str, *keys: str) -> Callable[[DataFrame, int], None]:
+def _upserter(table: LiveTable, root: str, *keys: str) -> BatchHandler:
     return lambda batch, batch_id: upsert(table.stored(batch.sparkSession, root).recover(), batch, keys)

@@ -16,6 +16,7 @@ from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import DIMENSIONS_FOLDER, ProcessedZone
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.documents import first_in_each_document, is_rejected, parse_documents, record_count
+from tillhouse.sources.raw_zone import JSON_SUFFIX
 from tillhouse.storage import cached, join_path
 from tillhouse.streaming.raw_files import append_batch
 from tillhouse.streaming.runner import Progress, first_arrivals
@@ -46,19 +47,17 @@ def process_notified(
     ``rejected`` or ``processed``. Appended rows carry their run's ``event_id``.
     """
     requests = first_arrivals(events.select("event_id", percent_decode("object_key").alias("object_key")), "event_id")
-    key = F.col("object_key")
-    is_ignored = key.startswith(f"{DIMENSIONS_FOLDER}/") | ~key.endswith(".json")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sales = ProcessedZone(spark, processed_root).sales
         sales.widen(struct_of(event_id=BIGINT))
-        with cached(batch), cached(_documents_named(batch.where(~is_ignored), current_objects())) as documents:
+        with cached(_documents_named(batch, current_objects())) as documents:
             runs = lookup(batch, documents, "object_key")
             append_batch(sales, first_in_each_document(runs), ["event_id", "order_id"], progress, batch_id)
-            append_missing(run_log(spark, processed_root), _log_entries(runs, is_ignored), ["event_id"])
+            append_missing(run_log(spark, processed_root), _log_entries(runs), ["event_id"])
 
-    return progress.for_each_batch(requests.withColumn("batch_time", F.current_timestamp()), process)
+    return progress.for_each_result(requests.withColumn("batch_time", F.current_timestamp()), process)
 
 
 def _documents_named(requests: DataFrame, objects: DataFrame) -> DataFrame:
@@ -67,12 +66,18 @@ def _documents_named(requests: DataFrame, objects: DataFrame) -> DataFrame:
     named = objects.where(F.col("object_key").between(lowest, highest)).join(
         requests.select("object_key").distinct(), "object_key", "left_semi"
     )
-    return parse_documents(keep_last(named, ["object_key"], ["landed_at", "file_id"]))
+    latest = keep_last(named, ["object_key"], ["landed_at", "file_id"])
+    return parse_documents(latest.withColumn("body", F.when(~_is_ignored(), F.col("body"))))
+
+
+def _is_ignored() -> Column:
+    key = F.col("object_key")
+    return key.startswith(f"{DIMENSIONS_FOLDER}/") | ~key.endswith(JSON_SUFFIX)
 
 
-def _log_entries(runs: DataFrame, is_ignored: Column) -> DataFrame:
+def _log_entries(runs: DataFrame) -> DataFrame:
     status = (
-        F.when(is_ignored, "ignored")
+        F.when(_is_ignored(), "ignored")
         .when(F.isnull("file_id"), "missing")
         .when(is_rejected(), "rejected")
         .otherwise("processed")

@@ -16,7 +16,7 @@ from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.documents import is_rejected, parse_documents
 from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone
-from tillhouse.storage import cached
+from tillhouse.storage import Location, cached
 from tillhouse.streaming.runner import Progress
 
 
@@ -29,6 +29,7 @@ def stream_process(
     stream. A file is known by its name, so a correction has to arrive under a new one.
     """
     zone = RawZone.under(spark, raw_root, suffix)
+    Location(spark, zone.root).make_folder()
     documents = parse_documents(zone.stream_delivered(max_files))
     landed = zone.stream_landed().withColumn("is_landed", F.lit(True))
     # In a streaming plan this is the batch's saved start time, so a replay stamps the same value.

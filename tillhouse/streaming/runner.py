@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import default_settings, parallelism
-from tillhouse.storage import Location
+from tillhouse.storage import Location, staged
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,12 +38,23 @@ class Progress:
         with default_settings(spark, state_settings):
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start a query that hands each batch to ``handle``, again if it was stopped half way."""
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def for_each_result(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """:meth:`for_each_batch` for a stateful stream.
+
+        Each batch is stored first, so state is updated once however often ``handle`` reads it. It is
+        read in the caller's session, as the stream's own has adaptive execution switched off.
+        """
+
+        def handle_stored(batch: DataFrame, batch_id: int) -> None:
+            with staged(batch, stream.sparkSession) as rows:
+                handle(rows, batch_id)
+
+        return self.for_each_batch(stream, handle_stored, mode)
+
     def begin_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Note that a batch is about to write. True if it has begun before and may have written."""
         marker = Location(spark, self.folder) / "begun" / str(batch_id)
