@@ -11,22 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
 from tillhouse.session import parallelism
+from tillhouse.sizing import fits_broadcast
 
 # Any other key holds under 1% of the rows and is left to adaptive skew handling.
 SALTED_KEYS = 100
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(table)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent values of a join key, by hash, and how many ways to split each."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import KEEP_NULLS
 from tillhouse.operators.payloads import PAGE_RECORDS, bundle_pages
-from tillhouse.session import default_settings
-from tillhouse.sinks.landing import MANY_FOLDERS
+from tillhouse.sizing import balanced_write
 from tillhouse.sources.csv_files import CSV_DIALECT
+from tillhouse.sources.feed import SALES_RESOURCE
 from tillhouse.storage import join_path
 
 # CSV with line breaks in values cannot be split when read, so files are kept near 100 MB.
@@ -39,5 +39,5 @@ def publish_feed(sales: DataFrame, address: str) -> None:
     by_day = sales.where(F.col("date_id").isNotNull()).withColumn("date", F.col("date_id"))
     writer = by_day.hint("rebalance", "date").write.partitionBy("date")
     writer = writer.options(partitionOverwriteMode="static", **KEEP_NULLS)
-    with default_settings(sales.sparkSession, MANY_FOLDERS):
-        writer.json(join_path(address, "sales"), mode="overwrite")
+    with balanced_write(sales):
+        writer.json(join_path(address, SALES_RESOURCE), mode="overwrite")

@@ -15,7 +15,8 @@ from tillhouse.functions.dates import folder_columns
 from tillhouse.functions.json_text import KEEP_NULLS
 from tillhouse.operators.payloads import to_json_records
 from tillhouse.schemas import FACT_SALES
-from tillhouse.session import default_settings, parallelism
+from tillhouse.session import parallelism
+from tillhouse.sizing import balanced_write
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.storage import Location
 
@@ -23,8 +24,6 @@ Layout = Literal["lines", "array"]
 
 # Keeps a landed part near 100 MB.
 PART_RECORDS = 400_000
-# A folder costs the same to create however little it holds, so small days are not left to one task.
-MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
 
 def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines") -> None:
@@ -44,7 +43,7 @@ def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layou
 
     observation = Observation()
     writer = _day_writer(rows.observe(observation, F.collect_set("day_key").alias("days")))
-    with default_settings(zone.spark, MANY_FOLDERS):
+    with balanced_write(rows):
         if layout == "lines":
             writer.options(maxRecordsPerFile=PART_RECORDS, **KEEP_NULLS).json(zone.root)
         else:

@@ -10,12 +10,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
+from tillhouse.sizing import balanced_write
 from tillhouse.storage import Location, OwnFolder, join_path
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -80,12 +81,11 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+        self._write(rows, self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that can be computed again if the write is stopped."""
-        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, self.path, "overwrite")
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[str] = ("",), file_number: Column | None = None
@@ -99,7 +99,7 @@ class ParquetTable:
         if not partitions:
             return
         rewrite = OwnFolder(self._meta("rewrites"), "rewrite")
-        self._writer(self._arranged(rows, file_number)).parquet((rewrite / "rows").path)
+        self._write(rows, (rewrite / "rows").path, "append", file_number)
         (rewrite / _READY).create(json.dumps(list(partitions)))
         self._publish(rewrite / "rows", partitions)
         rewrite.remove(_READY)
@@ -116,19 +116,19 @@ class ParquetTable:
     def _publish(self, staged: Location, partitions: Sequence[str]) -> None:
         rows = self.spark.read.schema(self.schema).parquet(staged.path)
         mode = "static" if "" in partitions else "dynamic"
-        self._writer(rows).option("partitionOverwriteMode", mode).mode("overwrite").parquet(self.path)
+        rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", list(self.partition_by))
         for emptied in self.stored([name for name in partitions if not (staged / name).exists()]):
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(join_path(self.path, emptied))
 
-    def _arranged(self, rows: DataFrame, file_number: Column | None = None) -> DataFrame:
-        """Group rows into few files per partition; the rebalance splits a hot one among tasks."""
+    def _write(self, rows: DataFrame, path: str, mode: str, file_number: Column | None = None) -> None:
+        """Write few files per partition; the rebalance splits a hot partition among tasks."""
         if file_number is None:
-            return conform(rows, self.schema).hint("rebalance", *self.partition_by)
-        return conform(rows.repartition(*self.partition_by, file_number), self.schema)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(list(self.partition_by))
+            arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        else:
+            arranged = conform(rows.repartition(*self.partition_by, file_number), self.schema)
+        with balanced_write(rows):
+            arranged.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(self.partition_by))
 
     def _meta(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.meta/{name}")

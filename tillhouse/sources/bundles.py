@@ -15,7 +15,8 @@ from tillhouse.functions.columns import evaluate_once
 from tillhouse.functions.json_text import STANDARD_JSON, parse_document, typed_record, wire_type
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.schemas import DIMENSIONS, STRING, combined, struct_of
-from tillhouse.sources.feed import Feed, fetch_bundle
+from tillhouse.sources.feed import BUNDLE_RESOURCE, Feed, fetch_bundle
+from tillhouse.storage import join_path
 
 # The order in which dimension records were fetched.
 FETCH_ORDER = ("fetched_at", "bundle_id", "position")
@@ -28,11 +29,11 @@ def read_pages(spark: SparkSession, bundle: BundleSource) -> DataFrame:
     """The pages of a bundle. Files under one path count as one fetch, in order of writing."""
     if isinstance(bundle, DataFrame):
         return bundle
-    if isinstance(bundle, Feed):
-        return fetch_bundle(spark, bundle)
-    if bundle.startswith(("http://", "https://")):
-        return fetch_bundle(spark, Feed(bundle))
-    return spark.read.text(bundle, wholetext=True).select(
+    feed = Feed(bundle) if isinstance(bundle, str) else bundle
+    if not feed.is_folder:
+        return fetch_bundle(spark, feed)
+    path = bundle if isinstance(bundle, str) else join_path(feed.address, BUNDLE_RESOURCE)
+    return spark.read.text(path, wholetext=True).select(
         F.unix_micros("_metadata.file_modification_time").alias("bundle_id"),
         F.lit(datetime.now(timezone.utc)).alias("fetched_at"),
         F.col("value").alias("body"),

@@ -15,11 +15,13 @@ from tillhouse.functions.dates import key_to_date
 from tillhouse.schemas import FACT_SALES
 from tillhouse.session import parallelism
 from tillhouse.sources import transport
-from tillhouse.storage import Location, materialize
+from tillhouse.storage import Location, join_path, materialize
 
 # Tasks carry the transport code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(transport)
 
+SALES_RESOURCE = "sales"
+BUNDLE_RESOURCE = "dimension_tables"
 REQUEST_TIMEOUT_SECONDS = 10.0
 RECORDS_PER_BATCH = 10_000
 
@@ -35,14 +37,16 @@ class Feed:
     timeout: float = REQUEST_TIMEOUT_SECONDS
     send: transport.Transport | None = None
 
+    @property
+    def is_folder(self) -> bool:
+        return self.send is None and not self.address.startswith(("http://", "https://"))
+
     def endpoint(self, spark: SparkSession, name: str) -> tuple[transport.Transport, str]:
         """The transport and the URL for one of the feed's resources."""
-        url = f"{self.address.rstrip('/')}/{name}"
-        if self.send is not None:
-            return self.send, url
-        if url.startswith(("http://", "https://")):
-            return transport.http_transport, url
-        return transport.folder_transport, Location(spark, url).uri
+        url = join_path(self.address, name)
+        if self.is_folder:
+            return transport.folder_transport, Location(spark, url).uri
+        return self.send or transport.http_transport, url
 
 
 # Where ingest jobs get their sales: a feed, a feed's address, or a table with the fact columns.
@@ -55,7 +59,7 @@ def fetch_days(spark: SparkSession, source: SalesSource, keys: Sequence[int]) ->
         wanted = F.expr(f"date_id IN ({', '.join(f'{key:d}' for key in keys) or 'NULL'})")
         return source.where(wanted).select(F.col("date_id").alias("day_key"), *FACT_SALES.names)
     feed = Feed(source) if isinstance(source, str) else source
-    send, url = feed.endpoint(spark, "sales")
+    send, url = feed.endpoint(spark, SALES_RESOURCE)
     timeout, keys = feed.timeout, list(keys)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ def read_daily_feed(spark: SparkSession, feed: Feed | str, first_day: date, last
 
 def fetch_bundle(spark: SparkSession, feed: Feed) -> DataFrame:
     """The feed's dimension bundle as one page. It is stored at once, so it is requested only once."""
-    send, url = feed.endpoint(spark, "dimension_tables")
+    send, url = feed.endpoint(spark, BUNDLE_RESOURCE)
     timeout = feed.timeout
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,12 +30,14 @@ class Progress:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. Unless the session says otherwise, its state is kept off the heap."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        state_settings = {
+        settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(parallelism(spark)),
+            # Otherwise each of a batch's files is looked up by a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
         }
-        with default_settings(spark, state_settings):
+        with default_settings(spark, settings):
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
