@@ -26,7 +26,7 @@ MIN_CONFIDENCE = 0.005
 SHRINKAGE = 20
 # Scores are summed as integers in these units, so the order of summing cannot change a rank.
 SCORE_UNITS = 10**15
-_RANKS_PER_ROW = 4096
+PLACES_PER_ROW = 4096
 
 
 def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
@@ -111,9 +111,9 @@ def _popular_ranks(history: DataFrame, top: int, catalogue_size: int) -> DataFra
     """For each customer, as many places of the popularity list as leave ``top`` they do not own."""
     last = F.least(F.col("products_total") + top, F.lit(catalogue_size)) - 1
     start = F.col("step")
-    is_last_row = start + _RANKS_PER_ROW >= F.col("products_total")
-    end = F.when(is_last_row, last).otherwise(start + _RANKS_PER_ROW - 1)
+    is_last_row = start + PLACES_PER_ROW >= F.col("products_total")
+    end = F.when(is_last_row, last).otherwise(start + PLACES_PER_ROW - 1)
     # A customer with a long history has the places shared out among their history rows.
-    return history.where(start % _RANKS_PER_ROW == 0).select(
+    return history.where(start % PLACES_PER_ROW == 0).select(
         "customer_id", F.explode(F.sequence(start, end)).alias("place")
     )

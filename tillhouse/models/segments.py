@@ -1,5 +1,9 @@
 """Customer segments by buying habits."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -9,14 +13,14 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.measures import sale_count
 from tillhouse.functions.money import is_finite
 from tillhouse.operators.dedupe import distinct_sales
-from tillhouse.storage import cached, materialize_counted
+from tillhouse.storage import cached, materialize, materialize_counted
 
 
-def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 3, seed: int = 42) -> DataFrame:
+def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 8, seed: int = 42) -> DataFrame:
     """Cluster buyers by activity and by their shares of discounted, mobile and credit card sales.
 
     k-means runs on the distinct standardised habits, weighted by their customers, which are far
-    fewer than the customers. The best of ``restarts`` runs is kept.
+    fewer than the customers. The ``restarts`` run side by side and the tightest is kept.
     """
     traits = {
         "discount_share": is_finite("discount") & (F.col("discount") > 0),
@@ -29,10 +33,11 @@ def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 3, se
 
     described = customers.withColumn("habits", array_to_vector(F.array(F.log("sales"), *traits)))
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(described)
-    distinct_habits = described.groupBy("habits").count()
-    with cached(scaler.transform(distinct_habits)) as points:
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
-        models = [kmeans.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]
+    distinct_habits = materialize(described.groupBy("habits").count())
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=50, tol=0.005)
+    with cached(scaler.transform(distinct_habits)) as points, ThreadPoolExecutor(restarts) as pool:
+        fit = inheritable_thread_target(sales.sparkSession)(partial(kmeans.fit, points))
+        models = list(pool.map(fit, [{kmeans.seed: seed + attempt} for attempt in range(restarts)]))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaler.transform(described)).select(*customers.columns, "segment")
 

@@ -18,6 +18,8 @@ from tillhouse.sinks.snapshots import snapshot_parquet
 from tillhouse.sources.csv_files import read_csv_table
 from tillhouse.sources.tables import read_dimensions, read_table
 
+FEED_PAGE_RECORDS = 500
+
 _DASHBOARD = """
     SELECT sales.year, sales.month, store.country AS store_country, product.subcategory,
            count(*) AS sales,
@@ -61,7 +63,7 @@ def publish_sales_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_paged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales as JSON arrays of at most 500 records, however large the day."""
-    return to_json_records(read_table(spark, data_dir, "fact_sales"), ["date_id"], page_records=500)
+    return to_json_records(read_table(spark, data_dir, "fact_sales"), ["date_id"], page_records=FEED_PAGE_RECORDS)
 
 
 def publish_dimension_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV tables, and exports from other systems whose lines have to be checked one by one."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,11 +12,12 @@ from tillhouse.schemas import BIGINT, DOUBLE, FACT_SALES, STRING, combined, stru
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 # With the default null text, the reader cannot tell a bare empty field from a quoted one.
-_TEXT_THAT_NEVER_OCCURS = "￿null￿"
+_TEXT_THAT_NEVER_OCCURS = f"null-{uuid.uuid4()}"
 
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _PLAIN_NUMBERS = {
