@@ -20,13 +20,23 @@ NAN, INFINITY = float("nan"), float("inf")
 
 ODD_TEXTS = [
     *["", " ", '""', '"', 'say "hi", twice', "back\\slash\\", '\\"', "#hash", "null", "\\N"],
-    *["two\nlines", "dos\r\nline", "lone\rreturn", " padded\t", "Möbel 椅子 🪑", "\U0000feffmark", "\0"],
+    *[
+        "two\nlines",
+        "dos\r\nline",
+        "lone\rreturn",
+        " padded\t",
+        "Möbel 椅子 🪑",
+        "\U0000feffmark",
+        "\0",
+    ],
 ]
 SALE_DAYS = [
     *[20240229, 20241220, 20241231, 20250101, 20250124, 20250125, 20250131, 20250207, 20250208],
     *[20250303, 20250602, 20250715, 20250930, 20251001, 20251129, 20251220, 20251231, 20260105],
 ]
-ODD_DATE_KEYS = [None, 0, -1, 2025011, 20250229, 20251301, 20250100, 202501150, 2**62, 19000228, 29991231]
+ODD_DATE_KEYS = [
+    None, 0, -1, 2025011, 20250229, 20251301, 20250100, 202501150, 2**62, 19000228, 29991231
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -58,30 +68,50 @@ def _mostly(rng: random.Random, usual, odd: list):
 
 def _sale(rng: random.Random, sale_id: int | None) -> dict:
     quantity = _mostly(rng, rng.randint(1, 4), [None, 0, -2, 40])
-    price = _mostly(rng, round(rng.uniform(50, 1000), 2), [None, 0.0, -0.0, -5.0, 99999.0, NAN, INFINITY])
-    discount = _mostly(rng, rng.choice([0.0, 0.05, 0.1, 0.2, 0.25, 0.3]), [None, 15.0, 1.0, -0.1, NAN])
+    price = _mostly(
+        rng, round(rng.uniform(50, 1000), 2), [None, 0.0, -0.0, -5.0, 99999.0, NAN, INFINITY]
+    )
+    discount = _mostly(
+        rng, rng.choice([0.0, 0.05, 0.1, 0.2, 0.25, 0.3]), [None, 15.0, 1.0, -0.1, NAN]
+    )
     exact = 0.0 if None in (quantity, price, discount) else quantity * price * (1 - discount)
     return {
         "sale_id": sale_id,
         "order_id": _mostly(rng, rng.randint(1, 260), [None, 1, 1, -7]),
         "date_id": _mostly(rng, rng.choice(SALE_DAYS), ODD_DATE_KEYS),
-        "product_id": _mostly(rng, min(rng.randint(1, 14), rng.randint(1, 14)), [None, -3, 2**53, 2**53 + 1]),
-        "customer_id": _mostly(rng, rng.choice([1, rng.randint(2, 30), rng.randint(2, 400)]), [None, -1]),
+        "product_id": _mostly(
+            rng, min(rng.randint(1, 14), rng.randint(1, 14)), [None, -3, 2**53, 2**53 + 1]
+        ),
+        "customer_id": _mostly(
+            rng, rng.choice([1, rng.randint(2, 30), rng.randint(2, 400)]), [None, -1]
+        ),
         "store_id": _mostly(rng, rng.randint(1, 6), [None, -1, 901]),
         "quantity": quantity,
         "unit_price": price,
         "discount": discount,
-        "total_amount": _mostly(rng, round(exact, 2), [None, NAN, -INFINITY, 0.125, -0.125, 1.005, 1e-7]),
-        "payment_method": _mostly(rng, rng.choice(["CreditCard", "DebitCard", " paypal "]), [None, *ODD_TEXTS]),
-        "device_type": _mostly(rng, rng.choice(["Mobile", "Desktop"]), [None, "Mobıle", "Mobile\xa0", "DESKTOP "]),
+        "total_amount": _mostly(
+            rng, round(exact, 2), [None, NAN, -INFINITY, 0.125, -0.125, 1.005, 1e-7]
+        ),
+        "payment_method": _mostly(
+            rng, rng.choice(["CreditCard", "DebitCard", " paypal "]), [None, *ODD_TEXTS]
+        ),
+        "device_type": _mostly(
+            rng, rng.choice(["Mobile", "Desktop"]), [None, "Mobıle", "Mobile\xa0", "DESKTOP "]
+        ),
     }
 
 
 def _sales(rng: random.Random) -> list[dict]:
     sales = [_sale(rng, sale_id) for sale_id in range(-5, 700)]
     for order in range(1000, 1025):
-        sales += [{**_sale(rng, order * 10 + item), "order_id": order, "product_id": item} for item in (1, 2, 9, 10)]
-    sales += [{**_sale(rng, 20_000 + n), "payment_method": text, "device_type": text} for n, text in enumerate(ODD_TEXTS)]
+        sales += [
+            {**_sale(rng, order * 10 + item), "order_id": order, "product_id": item}
+            for item in (1, 2, 9, 10)
+        ]
+    sales += [
+        {**_sale(rng, 20_000 + n), "payment_method": text, "device_type": text}
+        for n, text in enumerate(ODD_TEXTS)
+    ]
     sales += [{**_sale(rng, 30_000), "order_id": None, "product_id": 77}]
     sales += rng.sample(sales, 40) + [sales[10]] * 400
     rng.shuffle(sales)
@@ -119,11 +149,18 @@ def _dimensions(rng: random.Random) -> dict[str, list[dict]]:
             for number, name in enumerate(ODD_TEXTS, start=2)
         ],
         "dim_store": [
-            {"store_id": n, "store_name": text("Mall"), "city": text("A", "B"), "state": text("X"), "country": text("USA", "UK")}
+            {
+                "store_id": n,
+                "store_name": text("Mall"),
+                "city": text("A", "B"),
+                "state": text("X"),
+                "country": text("USA", "UK"),
+            }
             for n in range(2, 9)
         ],
         "dim_customer": [
-            {"customer_id": n, "country": text("USA", "UK"), "language": text("English")} for n in range(1, 60)
+            {"customer_id": n, "country": text("USA", "UK"), "language": text("English")}
+            for n in range(1, 60)
         ],
     }
 
@@ -147,30 +184,90 @@ def _roughened(rng: random.Random, row: dict) -> dict:
 def _raw_files(rng: random.Random, sales: list[dict]) -> list[dict]:
     def record() -> dict:
         known = rng.choice(sales)
-        row = rng.choice([known, {**known, "date_id": rng.choice(ODD_DATE_KEYS)}, _sale(rng, rng.randint(650, 800))])
-        extra = _mostly(rng, {}, [{"coupon_code": "SPRING"}, {"coupon_code": 5}, {"Sale_ID": 1}, {"tags": []}, {"gift": True}])
+        row = rng.choice(
+            [
+                known,
+                {**known, "date_id": rng.choice(ODD_DATE_KEYS)},
+                _sale(rng, rng.randint(650, 800)),
+            ]
+        )
+        extra = _mostly(
+            rng,
+            {},
+            [
+                {"coupon_code": "SPRING"},
+                {"coupon_code": 5},
+                {"Sale_ID": 1},
+                {"tags": []},
+                {"gift": True},
+            ],
+        )
         return _roughened(rng, row) | extra
 
     good = json.dumps([record(), record()])
-    bodies = ["", " \n", "[]", '{"array": []}', "null", "42", '{"error": "busy"}', '{"array": null}', '{"array": {}}']
-    bodies += [good[:-1], good[:-20], good + "]", good + good, good[:-1] + ", 5]", good[:-1] + ", null]", f"[{good}]"]
-    bodies += [f'{{"Array": {good}}}', f'{{"array": {good}', f'\n {{"note": [1], "array": {good}}} ']
+    bodies = [
+        "",
+        " \n",
+        "[]",
+        '{"array": []}',
+        "null",
+        "42",
+        '{"error": "busy"}',
+        '{"array": null}',
+        '{"array": {}}',
+    ]
+    bodies += [
+        good[:-1],
+        good[:-20],
+        good + "]",
+        good + good,
+        good[:-1] + ", 5]",
+        good[:-1] + ", null]",
+        f"[{good}]",
+    ]
+    bodies += [
+        f'{{"Array": {good}}}', f'{{"array": {good}', f'\n {{"note": [1], "array": {good}}} '
+    ]
     for _ in range(35):
         records = [record() for _ in range(rng.randint(1, 30))]
         document = rng.choice([records, records, {"array": records}])
-        bodies.append(json.dumps(document, indent=rng.choice([None, None, 2]), ensure_ascii=rng.random() < 0.5))
+        bodies.append(
+            json.dumps(
+                document, indent=rng.choice([None, None, 2]), ensure_ascii=rng.random() < 0.5
+            )
+        )
 
-    days = [f"year=2025/month={month:02d}/day={day:02d}/" for month in (1, 2, 11) for day in (1, 2, 3, 28, 29)]
-    odd_folders = ["", "year=2025/month=1/", "year=2024/month=12/day=31/", "Year=2025/", "year=2025/_old/../"]
-    odd_names = ["a b (%d).json", "c+[%d]{x,y}.json", "%d.json.tmp", "_%d.json", "é%%41:%d.json", "%d.JSON", "7@%d.json"]
-    keys = [_mostly(rng, rng.choice(days), odd_folders) + f"sales_{n}.json" for n in range(len(bodies))]
+    days = [
+        f"year=2025/month={month:02d}/day={day:02d}/"
+        for month in (1, 2, 11)
+        for day in (1, 2, 3, 28, 29)
+    ]
+    odd_folders = [
+        "", "year=2025/month=1/", "year=2024/month=12/day=31/", "Year=2025/", "year=2025/_old/../"
+    ]
+    odd_names = [
+        "a b (%d).json",
+        "c+[%d]{x,y}.json",
+        "%d.json.tmp",
+        "_%d.json",
+        "é%%41:%d.json",
+        "%d.JSON",
+        "7@%d.json",
+    ]
+    keys = [
+        _mostly(rng, rng.choice(days), odd_folders) + f"sales_{n}.json" for n in range(len(bodies))
+    ]
     for place, name in enumerate(odd_names, start=len(bodies) - 15):
         keys[place] = rng.choice(days) + name % place
     for place, folder in enumerate(odd_folders, start=len(bodies) - 7):
         keys[place] = f"{folder}odd.json"
     keys[-1] = "year=2025/month=11/day=29/sales_2025-11-29.json"
     start = datetime(2025, 1, 1, tzinfo=timezone.utc)
-    times = [start + timedelta(days=day, microseconds=shift) for day in (0, 31, 38, 243, 333) for shift in (-1, 0)]
+    times = [
+        start + timedelta(days=day, microseconds=shift)
+        for day in (0, 31, 38, 243, 333)
+        for shift in (-1, 0)
+    ]
     ids = rng.sample(range(-5, 200), len(bodies))
     return [
         {"file_id": file_id, "object_key": key, "landed_at": rng.choice(times), "body": body}
@@ -181,11 +278,17 @@ def _raw_files(rng: random.Random, sales: list[dict]) -> list[dict]:
 def _file_events(rng: random.Random, raw_files: list[dict]) -> list[dict]:
     delays = [-60.000001, -60, 0, 2.5, 3600, 3600.000001, 90_000]
     notices = [
-        (quote(file["object_key"], safe="/+"), file["landed_at"] + timedelta(seconds=rng.choice(delays)))
+        (
+            quote(file["object_key"], safe="/+"),
+            file["landed_at"] + timedelta(seconds=rng.choice(delays)),
+        )
         for file in raw_files
         for _ in range(rng.choice([0, 1, 1, 2]))
     ]
-    notices += [(key, notices[0][1]) for key in ("dimensions/dim_store.json", "100%+%zz%4.json", "%2541%C3%A9.json")]
+    notices += [
+        (key, notices[0][1])
+        for key in ("dimensions/dim_store.json", "100%+%zz%4.json", "%2541%C3%A9.json")
+    ]
     events = [
         {"event_id": event_id, "event_time": time, "bucket_name": "raw", "object_key": key}
         for event_id, (key, time) in enumerate(notices)
@@ -199,14 +302,17 @@ def _bundles(rng: random.Random, dimensions: dict[str, list[dict]]) -> list[dict
         fetched_at = datetime(2025, month, day, hour, tzinfo=timezone.utc)
         for page in range(4):
             data = {
-                name: [_roughened(rng, row) for row in rng.choices(rows, k=min(len(rows), 25))] + [None, 5]
+                name: [_roughened(rng, row) for row in rng.choices(rows, k=min(len(rows), 25))]
+                + [None, 5]
                 for name, rows in dimensions.items()
                 if rng.random() < 0.9
             }
             body = json.dumps({"tables": ["dim_store"], "data": data})
             is_damaged = page == 3 or month == 7
             pages.append((fetched_at, body[: -rng.choice([1, 2, 300])] if is_damaged else body))
-    pages += [(pages[-1][0], body) for body in ("", "[]", '{"data": null}', '{"data": {"dim_store": 5}}')]
+    pages += [
+        (pages[-1][0], body) for body in ("", "[]", '{"data": null}', '{"data": {"dim_store": 5}}')
+    ]
     rng.shuffle(pages)
     return [{"bundle_id": n, "fetched_at": at, "body": body} for n, (at, body) in enumerate(pages)]
 
@@ -214,12 +320,46 @@ def _bundles(rng: random.Random, dimensions: dict[str, list[dict]]) -> list[dict
 def _export_lines(rng: random.Random) -> list[dict]:
     good = ["1", "2", "20250101", "3", "4", "5", "1", "99.5", "0.1", "89.55", "PayPal", "Mobile"]
     odd_fields = [
-        *["", '""', '"7"', " 7", "7 ", "+7", "-0", "007", "7.", ".5", "1e3", "1.5E-3", "1e", "1e999", "NaN", "٣", "1d"],
-        *['"1,000"', str(2**63 - 1), str(2**63), str(-(2**63)), 'a"b', '"a"b', '"open', '"a""b"', '""""', '""""""'],
+        *[
+            "",
+            '""',
+            '"7"',
+            " 7",
+            "7 ",
+            "+7",
+            "-0",
+            "007",
+            "7.",
+            ".5",
+            "1e3",
+            "1.5E-3",
+            "1e",
+            "1e999",
+            "NaN",
+            "٣",
+            "1d",
+        ],
+        *[
+            '"1,000"',
+            str(2**63 - 1),
+            str(2**63),
+            str(-(2**63)),
+            'a"b',
+            '"a"b',
+            '"open',
+            '"a""b"',
+            '""""',
+            '""""""',
+        ],
         *[' "a"', '" a "', "back\\", '"back\\"', "#1", "x" * 20_000, '"' + 'y""' * 5000 + '"'],
     ]
-    texts = ["", " ", ",".join(FACT_SALES.names), "," * 11, "," * 12, ",".join(good[:-1]), ",".join(good)] * 2
+    texts = [
+        "", " ", ",".join(FACT_SALES.names), "," * 11, "," * 12, ",".join(good[:-1]), ",".join(good)
+    ] * 2
     for field in odd_fields:
         texts += [",".join([*good[:place], field, *good[place + 1 :]]) for place in (0, 7, 10, 11)]
     rng.shuffle(texts)
-    return [{"line_id": n, "file_name": f"export_{n // 50}.csv", "line_text": text} for n, text in enumerate(texts)]
+    return [
+        {"line_id": n, "file_name": f"export_{n // 50}.csv", "line_text": text}
+        for n, text in enumerate(texts)
+    ]

@@ -18,7 +18,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
+        connection.execute(
+            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)"
+        )
     return connection
 
 
@@ -40,13 +42,17 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows, strict=False):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(
+        expected_rows
+    ), f"{len(actual_rows)} != {len(expected_rows)} rows"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _signature(actual) == _signature(expected), f"{_signature(actual)} != {_signature(expected)}"
+    assert _signature(actual) == _signature(
+        expected
+    ), f"{_signature(actual)} != {_signature(expected)}"
     assert_same_rows(actual, expected)
 
 

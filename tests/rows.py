@@ -22,7 +22,9 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
-def sale(sale_id: int | None, order_id: int | None = 1, date_id: int | None = 20250131, **fields) -> dict:
+def sale(
+    sale_id: int | None, order_id: int | None = 1, date_id: int | None = 20250131, **fields
+) -> dict:
     return {
         "sale_id": sale_id,
         "order_id": order_id,
@@ -63,7 +65,12 @@ def columns(spark: SparkSession, **values: list) -> DataFrame:
 def objects(spark: SparkSession, *bodies: list | dict | str) -> DataFrame:
     """Raw objects with ids from 1, landed in the order given."""
     rows = [
-        {"file_id": number, "object_key": f"{number}.json", "landed_at": utc(2025, 1, 1), "body": _text(body)}
+        {
+            "file_id": number,
+            "object_key": f"{number}.json",
+            "landed_at": utc(2025, 1, 1),
+            "body": _text(body),
+        }
         for number, body in enumerate(bodies, start=1)
     ]
     return frame(spark, rows, RAW_FILES)
@@ -111,7 +118,9 @@ def stopped_at(owner, method: str, call: int = 1) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(owner, method, stop_or_call)
         yield
 

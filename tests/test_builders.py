@@ -54,11 +54,17 @@ def test_random_columns_are_uniform_and_independent(spark, large_dir):
 
 
 def test_test_dimensions_follow_the_value_domains(spark, large_dir):
-    tables = dict(iter(samples.build_test_dimensions(spark, large_dir).toPandas().groupby("table_name")))
+    tables = dict(
+        iter(samples.build_test_dimensions(spark, large_dir).toPandas().groupby("table_name"))
+    )
     for name, table in tables.items():
-        assert sorted(table.member_id) == list(range(1, read_table(spark, large_dir, name).count() + 1))
+        assert sorted(table.member_id) == list(
+            range(1, read_table(spark, large_dir, name).count() + 1)
+        )
     products, stores, customers = tables["dim_product"], tables["dim_store"], tables["dim_customer"]
-    assert (products.product_name == products.subcategory + " " + products.member_id.astype(str)).all()
+    assert (
+        products.product_name == products.subcategory + " " + products.member_id.astype(str)
+    ).all()
     assert products.unit_cost.between(20, 300).all()
     assert_uniform(products[["subcategory", "brand"]], 100)
     assert (stores.store_name == "Store_" + stores.member_id.astype(str)).all()
@@ -68,12 +74,16 @@ def test_test_dimensions_follow_the_value_domains(spark, large_dir):
 
 def test_test_sales_are_consistent(spark, medium_dir):
     sales = samples.build_test_sales(spark, medium_dir).toPandas().sort_values("sale_id")
-    assert list(sales.sale_id) == list(range(1, read_table(spark, medium_dir, "fact_sales").count() + 1))
+    assert list(sales.sale_id) == list(
+        range(1, read_table(spark, medium_dir, "fact_sales").count() + 1)
+    )
     assert sales.notna().all(axis=None)
     assert set(sales.date_id[:200]) == {20260105}
     assert set(sales.date_id[200:]) == set(day_keys(*whole_year(2025)))
     assert sales.order_id.between(1, math.ceil(len(sales) * 2 / 5)).all()
-    assert set(sales.store_id) == set(range(1, read_table(spark, medium_dir, "dim_store").count() + 1))
+    assert set(sales.store_id) == set(
+        range(1, read_table(spark, medium_dir, "dim_store").count() + 1)
+    )
     assert sales.discount.between(*domains.DISCOUNT_RANGE).all()
     assert_uniform(sales[["quantity", "payment_method", "device_type"]], 24)
     exact = sales.quantity * sales.unit_price * (1 - sales.discount)
@@ -84,7 +94,11 @@ def test_test_sales_are_consistent(spark, medium_dir):
 def test_each_store_gives_exactly_its_share_of_the_sample(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sample = samples.stratified_sales_sample(spark, data_dir).toPandas().fillna(0)
-    sales = run_sql("SELECT DISTINCT sale_id, store_id, date_id FROM fact_sales", data_dir).to_pandas().fillna(0)
+    sales = (
+        run_sql("SELECT DISTINCT sale_id, store_id, date_id FROM fact_sales", data_dir)
+        .to_pandas()
+        .fillna(0)
+    )
     assert sample.sale_id.is_unique
     assert len(sample.merge(sales)) == len(sample)
     sizes = sales.groupby("store_id").size()
@@ -98,4 +112,6 @@ def test_each_store_gives_exactly_its_share_of_the_sample(spark, request, tables
 
 def test_the_sample_does_not_depend_on_the_partitioning(spark):
     rows = spark.range(2000).selectExpr("id", "nullif(id div 900, 1) AS stratum")
-    assert_same_rows(*[stratified_sample(rows.repartition(tasks), "stratum", "id", 50, 42) for tasks in (1, 7)])
+    assert_same_rows(
+        *[stratified_sample(rows.repartition(tasks), "stratum", "id", 50, 42) for tasks in (1, 7)]
+    )

@@ -22,10 +22,15 @@ def test_dedupe_by_sale_loses_only_copies(spark):
 
 
 def test_cleaning_unwraps_stamps_and_dates(spark):
-    wrapped = frame(spark, [sale(1, 1), sale(2, 2, 20250229)]).agg(F.collect_list(F.struct("*")).alias("array"))
+    wrapped = frame(spark, [sale(1, 1), sale(2, 2, 20250229)]).agg(
+        F.collect_list(F.struct("*")).alias("array")
+    )
     cleaned = cleaning.clean_sales(wrapped, at=utc(2026, 1, 1))
     assert "date_id" not in cleaned.columns
-    assert rows_of(cleaned.select("sale_id", "date", "year", "month", "invalid_date_id", "processed_timestamp")) == [
+    result = cleaned.select(
+        "sale_id", "date", "year", "month", "invalid_date_id", "processed_timestamp"
+    )
+    assert rows_of(result) == [
         (1, date(2025, 1, 31), 2025, 1, None, utc(2026, 1, 1)),
         (2, None, None, None, 20250229, utc(2026, 1, 1)),
     ]
@@ -33,17 +38,29 @@ def test_cleaning_unwraps_stamps_and_dates(spark):
 
 def test_total_amount_on_the_values_that_builtin_rounding_misses(spark):
     cases = [(1, 559.26, 0.25), (2, 377.75, 0.27), (2, 618.75, 0.25), (3, 711.75, 0.02)]
-    sales = [sale(1, quantity=quantity, unit_price=price, discount=discount) for quantity, price, discount in cases]
+    sales = [
+        sale(1, quantity=quantity, unit_price=price, discount=discount)
+        for quantity, price, discount in cases
+    ]
     totals = values(cleaning.with_total_amount(frame(spark, sales)), "total_amount")
     assert totals == [419.44, 551.51, 928.12, 2092.55]
 
 
 @pytest.mark.parametrize(
     ("parameter", "expected"),
-    [(20250131, [1, 2, 3]), ("20250131", [1, 2, 3]), ("", [4, 5, 6, 7]), (None, [4, 5, 6, 7]), ("0", []), ("9" * 30, [])],
+    [
+        (20250131, [1, 2, 3]),
+        ("20250131", [1, 2, 3]),
+        ("", [4, 5, 6, 7]),
+        (None, [4, 5, 6, 7]),
+        ("0", []),
+        ("9" * 30, []),
+    ],
 )
 def test_sales_for_date_defaults_to_today(spark, parameter, expected):
-    assert values(cleaning.sales_for_date(frame(spark, TWO_DAYS), parameter, today=date(2025, 2, 1))) == expected
+    assert values(
+        cleaning.sales_for_date(frame(spark, TWO_DAYS), parameter, today=date(2025, 2, 1))
+    ) == expected
 
 
 @pytest.mark.parametrize("parameter", ["2025-01-31", "today", "1.5"])
@@ -53,4 +70,6 @@ def test_a_date_parameter_must_be_an_integer(spark, parameter):
 
 
 def test_batch_counts_include_repeats(spark):
-    assert rows_of(cleaning.batch_counts(frame(spark, TWO_DAYS * 2), ["date_id"])) == [(20250131, 6), (20250201, 8)]
+    assert rows_of(
+        cleaning.batch_counts(frame(spark, TWO_DAYS * 2), ["date_id"])
+    ) == [(20250131, 6), (20250201, 8)]

@@ -1,8 +1,9 @@
+import inspect
 import json
 
 import pytest
 
-from tillhouse.cli import COMMANDS, main
+from tillhouse.cli import COMMANDS, OPTIONS, main
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -13,6 +14,12 @@ def test_every_command_has_help(command, capsys):
     assert "usage: tillhouse" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_required_parameter_has_an_option(command):
+    _, *parameters = inspect.signature(COMMANDS[command]).parameters.values()
+    assert {each.name for each in parameters if each.default is each.empty} <= set(OPTIONS)
+
+
 def test_from_generated_tables_to_sql(spark, tmp_path, capsys):
     def run(command: str, **options) -> None:
         main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
@@ -24,8 +31,15 @@ def test_from_generated_tables_to_sql(spark, tmp_path, capsys):
     run("ingest-day", source=feed, raw_root=raw, now="2031-03-01T12:00", replay_year=2025)
     report = json.loads(capsys.readouterr().out)
     run("process", input_path=raw / "fact_sales", processed_root=processed, keys="sale_id")
-    joined = "SELECT sale_id FROM fact_sales JOIN dim_date ON date = full_date JOIN dim_store USING (store_id)"
+    joined = (
+        "SELECT sale_id FROM fact_sales JOIN dim_date ON date = full_date "
+        "JOIN dim_store USING (store_id)"
+    )
     run("sql", processed_root=processed, statement=joined, output=tmp_path / "answer")
 
-    generated = spark.read.csv(str(csv / "fact_sales"), header=True).where("date_id = '20250301'").count()
-    assert 0 < generated == report["records"] == spark.read.parquet(str(tmp_path / "answer")).count()
+    generated = (
+        spark.read.csv(str(csv / "fact_sales"), header=True).where("date_id = '20250301'").count()
+    )
+    assert (
+        0 < generated == report["records"] == spark.read.parquet(str(tmp_path / "answer")).count()
+    )

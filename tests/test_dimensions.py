@@ -13,25 +13,40 @@ from tillhouse.sources.bundles import member_records
 
 def customers(*countries: str | None) -> dict:
     """Customers numbered from 1; a dash leaves that number out."""
-    records = [{"customer_id": number, "country": country} for number, country in enumerate(countries, start=1)]
+    records = [
+        {"customer_id": number, "country": country}
+        for number, country in enumerate(countries, start=1)
+    ]
     return {"dim_customer": [record for record in records if record["country"] != "-"]}
 
 
 def test_loading_replaces_both_snapshots_and_lists_bad_pages(spark, raw_root, processed):
     tables = {"dim_customer": DIM_CUSTOMER}
-    dimensions.load_dimensions(spark, pages(spark, (1, customers("UK", "UK"))), raw_root, processed.root, tables)
-    later = pages(spark, (1, customers("UK", "UK")), (2, customers("USA")), (2, customers(None)), (2, '{"data": {'))
+    dimensions.load_dimensions(
+        spark, pages(spark, (1, customers("UK", "UK"))), raw_root, processed.root, tables
+    )
+    later = pages(
+        spark,
+        (1, customers("UK", "UK")),
+        (2, customers("USA")),
+        (2, customers(None)),
+        (2, '{"data": {'),
+    )
     for _ in range(2):
         dimensions.load_dimensions(spark, later, raw_root, processed.root, tables)
 
     assert rows_of(processed.dimension("dim_customer").read()) == [(1, None, None)]
-    text = "".join(Path(name).read_text() for name in files_below(raw_root, "dimensions/dim_customer"))
+    text = "".join(
+        Path(name).read_text() for name in files_below(raw_root, "dimensions/dim_customer")
+    )
     assert json.loads(text) == {"customer_id": 1, "country": None, "language": None}
     assert values(processed.rejected_pages.read(), "bundle_id") == [3]
 
 
 def test_a_page_that_is_cut_off_anywhere_gives_no_records(spark):
-    body = json.dumps({"data": {**customers("UK"), "dim_store": [{"store_id": 1}]}, "tables": ["dim_store"]})
+    body = json.dumps(
+        {"data": {**customers("UK"), "dim_store": [{"store_id": 1}]}, "tables": ["dim_store"]}
+    )
     assert member_records(pages(spark, *[(1, body[:end]) for end in range(len(body))])).isEmpty()
 
 
@@ -39,14 +54,24 @@ def test_merging_keeps_vanished_members_and_can_be_repeated(spark, processed):
     stored = frame(spark, customers("UK", "UK", "UK")["dim_customer"], DIM_CUSTOMER)
     snapshot_parquet(stored, processed.root, "dim_customer")
     fetch = pages(spark, (1, customers("UK", None, "-", "USA")))
-    for expected in (["unchanged", "updated", "retained", "inserted"], ["unchanged", "unchanged", "retained", "unchanged"]):
+    for expected in (
+        ["unchanged", "updated", "retained", "inserted"],
+        ["unchanged", "unchanged", "retained", "unchanged"],
+    ):
         actions = dimensions.merge_dimension(fetch, processed.root, "dim_customer")
         assert [action for _, action in rows_of(actions)] == expected
-        assert [row[1] for row in rows_of(processed.dimension("dim_customer").read())] == ["UK", None, "UK", "USA"]
+        assert [
+            row[1] for row in rows_of(processed.dimension("dim_customer").read())
+        ] == ["UK", None, "UK", "USA"]
 
 
 def test_history_is_the_same_fetch_by_fetch_and_all_at_once(spark, tmp_path):
-    fetches = [(1, customers("UK", None)), (2, customers("UK", "-")), (3, customers("UK", "-")), (4, customers("USA", None))]
+    fetches = [
+        (1, customers("UK", None)),
+        (2, customers("UK", "-")),
+        (3, customers("UK", "-")),
+        (4, customers("USA", None)),
+    ]
     stepwise, at_once = str(tmp_path / "stepwise"), str(tmp_path / "at once")
     for fetch in [*fetches, fetches[1], fetches[3]]:
         dimensions.update_history(pages(spark, fetch), stepwise, "dim_customer")
@@ -63,9 +88,14 @@ def test_history_is_the_same_fetch_by_fetch_and_all_at_once(spark, tmp_path):
 
 
 def test_extending_the_calendar_leaves_stored_days_alone(spark, processed):
-    snapshot_parquet(build_dim_date(spark, date(2024, 1, 1), date(2024, 1, 31)), processed.root, "dim_date")
+    snapshot_parquet(
+        build_dim_date(spark, date(2024, 1, 1), date(2024, 1, 31)), processed.root, "dim_date"
+    )
     before = files_below(processed.root)
     sales = frame(spark, [sale(1, 1, 20240615), sale(2, 2, 20250229)])
     assert [dimensions.extend_calendar(sales, processed.root).count() for _ in range(2)] == [335, 0]
-    assert_same_rows(processed.dimension("dim_date").read(), build_dim_date(spark, date(2024, 1, 1), date(2024, 12, 31)))
+    assert_same_rows(
+        processed.dimension("dim_date").read(),
+        build_dim_date(spark, date(2024, 1, 1), date(2024, 12, 31)),
+    )
     assert before.items() <= files_below(processed.root).items()

@@ -28,17 +28,40 @@ def is_document(body: str) -> bool:
 
 @pytest.mark.parametrize("template", ["%s", '{"array": %s, "more": {"x": [1]}}'])
 def test_damage_anywhere_is_judged_as_a_json_parser_would(spark, template):
-    body = template % json.dumps([{"sale_id": 1, "quantity": "n/a", "device_type": 'a"]}'}, {"x": [{}], "discount": 0.5}])
+    body = template % json.dumps(
+        [{"sale_id": 1, "quantity": "n/a", "device_type": 'a"]}'}, {"x": [{}], "discount": 0.5}]
+    )
     cut_off = [body[:end] for end in range(len(body) + 1)]
     with_gap = [body[:place] + body[place + 1 :] for place in range(len(body))]
-    with_noise = [body[:place] + noise + body[place:] for place in range(len(body) + 1) for noise in '[]{}",x\\\n']
+    with_noise = [
+        body[:place] + noise + body[place:]
+        for place in range(len(body) + 1)
+        for noise in '[]{}",x\\\n'
+    ]
     bodies = cut_off + with_gap + with_noise
-    assert [body for body, is_good in zip(bodies, accepted(spark, bodies), strict=True) if is_good != is_document(body)] == []
+    assert [
+        body
+        for body, is_good in zip(bodies, accepted(spark, bodies), strict=True)
+        if is_good != is_document(body)
+    ] == []
 
 
 def test_mistyped_fields_are_null_and_spare_their_neighbours(spark):
-    record = {"sale_id": 1, "order_id": "2", "date_id": 3.0, "product_id": 2**63, "Store_ID": 4, "quantity": True}
-    record |= {"unit_price": 5, "discount": "NaN", "total_amount": [6], "payment_method": 7, "device_type": "8"}
+    record = {
+        "sale_id": 1,
+        "order_id": "2",
+        "date_id": 3.0,
+        "product_id": 2**63,
+        "Store_ID": 4,
+        "quantity": True,
+    }
+    record |= {
+        "unit_price": 5,
+        "discount": "NaN",
+        "total_amount": [6],
+        "payment_method": 7,
+        "device_type": "8",
+    }
     records = documents.raw_records(objects(spark, [record])).select(FACT_SALES.names)
     assert rows_of(records) == [(1, None, None, None, None, None, None, 5.0, None, None, None, "8")]
 
@@ -47,13 +70,17 @@ def test_layouts_give_the_same_records(spark):
     bodies = [TWO_DAYS, {"array": TWO_DAYS}, json.dumps(TWO_DAYS, indent=2), [], {"array": []}]
     records = documents.raw_records(objects(spark, *bodies))
     assert rows_of(records.select("file_id", "wrapped", "position", "sale_id")) == [
-        (file_id, file_id == 2, position, position + 1) for file_id in (1, 2, 3) for position in range(7)
+        (file_id, file_id == 2, position, position + 1)
+        for file_id in (1, 2, 3)
+        for position in range(7)
     ]
 
 
 def test_each_document_is_deduplicated_on_its_own(spark):
     first = [sale(None, 1), sale(9, 1), sale(8, 1), sale(8, 1), sale(None, None), sale(None, None)]
-    kept = documents.first_in_each_document(documents.parse_documents(objects(spark, first, [sale(3, 1)])))
+    kept = documents.first_in_each_document(
+        documents.parse_documents(objects(spark, first, [sale(3, 1)]))
+    )
     assert rows_of(kept.select("file_id", "position")) == [(1, 2), (1, 4), (2, 0)]
 
 
@@ -65,7 +92,9 @@ def test_trusted_json_is_read_in_any_layout_and_fails_when_cut_off(spark, tmp_pa
     }
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-        records = documents.read_json_records(spark, str(tmp_path / name), multi_line=name == "pretty")
+        records = documents.read_json_records(
+            spark, str(tmp_path / name), multi_line=name == "pretty"
+        )
         assert values(records) == [1, 2, 3, 4, 5, 6, 7]
     (tmp_path / "cut").write_text(texts["array"][:-30])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -73,9 +102,17 @@ def test_trusted_json_is_read_in_any_layout_and_fails_when_cut_off(spark, tmp_pa
 
 
 def test_inference_tells_json_kinds_apart(spark):
-    first = '{"twice": "a", "twice": 1, "whole": -0, "exponent": 1e2, "huge": 9223372036854775808, "": "5"}'
-    second = '{"flag": false, "nest": {"k": 1, "k": 2}, "nothing": null, "mixed": 1, "quoted": "{\\"a\\\\"}'
-    fields = infer_fields(objects(spark, f'[{first}, {second}, {{}}, {{"mixed": true, "nest": []}}]'))
+    first = (
+        '{"twice": "a", "twice": 1, "whole": -0, "exponent": 1e2, '
+        '"huge": 9223372036854775808, "": "5"}'
+    )
+    second = (
+        '{"flag": false, "nest": {"k": 1, "k": 2}, "nothing": null, '
+        '"mixed": 1, "quoted": "{\\"a\\\\"}'
+    )
+    fields = infer_fields(
+        objects(spark, f'[{first}, {second}, {{}}, {{"mixed": true, "nest": []}}]')
+    )
     assert rows_of(fields.select("field_name", "inferred_type", "present", "absent")) == [
         ("", "string", 1, 3),
         ("exponent", "double", 1, 3),

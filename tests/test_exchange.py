@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_TEXTS, awkward_tables
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import columns, values
+from tests.rows import columns, objects, sale, values
 from tillhouse.builders.calendar import build_dim_date
 from tillhouse.jobs.imports import import_sales, read_export_lines
+from tillhouse.jobs.process import Cleaning, process_objects
 from tillhouse.plans import exchange
-from tillhouse.schemas import DIMENSIONS, FACT_SALES
+from tillhouse.schemas import DIMENSIONS, FACT_SALES, STRING, struct_of
+from tillhouse.sinks.catalog import register_tables
 from tillhouse.sinks.exports import publish_bundle, write_csv_table
 from tillhouse.sources.bundles import member_records, read_pages, read_table_bundle
 from tillhouse.sources.csv_files import read_csv_table
@@ -39,8 +41,12 @@ def sales_by(*keys: str) -> dict[tuple, list[dict]]:
 
 def test_payloads_hold_each_groups_rows_in_order(spark, awkward_dir):
     payloads = exchange.publish_sales_payloads(spark, awkward_dir).collect()
-    assert {(row.date_id, row.store_id): json.loads(row.payload) for row in payloads} == sales_by("date_id", "store_id")
-    assert all(row.records == len(json.loads(row.payload)) and "\n" not in row.payload for row in payloads)
+    assert {
+        (row.date_id, row.store_id): json.loads(row.payload) for row in payloads
+    } == sales_by("date_id", "store_id")
+    assert all(
+        row.records == len(json.loads(row.payload)) and "\n" not in row.payload for row in payloads
+    )
 
 
 def test_pages_are_full_and_join_up_to_the_whole_day(spark, awkward_dir, monkeypatch):
@@ -74,7 +80,9 @@ def test_a_published_bundle_loads_back_unchanged(spark, small_dir, tmp_path):
 
 
 def test_csv_keeps_any_text_in_any_column(spark, tmp_path):
-    texts = [None, *[first + second for first in ODD_TEXTS for second in ODD_TEXTS], "\r", "\n", ","]
+    texts = [
+        None, *[first + second for first in ODD_TEXTS for second in ODD_TEXTS], "\r", "\n", ","
+    ]
     table = columns(spark, first=texts, middle=texts, last=texts[::-1])
     for _ in range(2):
         write_csv_table(table, str(tmp_path))
@@ -100,6 +108,25 @@ def test_export_files_are_split_into_sales_and_a_quarantine(spark, tmp_path):
     # A made-up export with one good and two broken lines.
     lines = [",".join(FACT_SALES.names), "1,2,3,4,5,6,7,8,0,56,PayPal,", "", "1,2", "x" + "," * 11]
     (tmp_path / "export.csv").write_text("\n".join(lines))
-    sales, quarantine = import_sales(read_export_lines(spark, str(tmp_path / "export.csv")), str(tmp_path / "out"))
+    sales, quarantine = import_sales(
+        read_export_lines(spark, str(tmp_path / "export.csv")), str(tmp_path / "out")
+    )
     assert values(sales.where(F.isnull("device_type")), "total_amount") == [56.0]
-    assert rows_of(quarantine.drop("line_id")) == [("export.csv", lines[3], "bad_shape"), ("export.csv", lines[4], "bad_value")]
+    assert rows_of(quarantine.drop("line_id")) == [
+        ("export.csv", lines[3], "bad_shape"), ("export.csv", lines[4], "bad_value")
+    ]
+
+
+def test_catalog_tables_pick_up_new_months_and_columns(spark, processed):
+    register_tables(processed, "analysts")
+    assert spark.table("analysts.dim_store").isEmpty()
+    process_objects(objects(spark, [sale(1)]), processed.root)
+    register_tables(processed, "analysts")
+    assert values(spark.table("analysts.fact_sales")) == [1]
+
+    with_coupons = Cleaning(new_fields=struct_of(coupon_code=STRING))
+    later = objects(spark, [sale(2, 2), sale(3, 3, 20250901, coupon_code="AUTUMN")])
+    process_objects(later, processed.root, cleaning=with_coupons)
+    register_tables(processed, "analysts")
+    answer = spark.sql("SELECT sale_id, month, coupon_code FROM analysts.fact_sales")
+    assert rows_of(answer) == [(1, 1, None), (2, 1, None), (3, 9, "AUTUMN")]

@@ -16,8 +16,22 @@ from tillhouse.plans import (
 )
 from tillhouse.plans.catalog import PLANS
 
-SQL_MODULES = [loading_sql, upkeep_sql, dimensions_sql, exchange_sql, audits_sql, reports_sql, streams_sql, estimates_sql]
-EXPECTED = {name: getattr(module, name.upper()) for module in SQL_MODULES for name in PLANS if hasattr(module, name.upper())}
+SQL_MODULES = [
+    loading_sql,
+    upkeep_sql,
+    dimensions_sql,
+    exchange_sql,
+    audits_sql,
+    reports_sql,
+    streams_sql,
+    estimates_sql,
+]
+EXPECTED = {
+    name: getattr(module, name.upper())
+    for module in SQL_MODULES
+    for name in PLANS
+    if hasattr(module, name.upper())
+}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -26,20 +40,37 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["historical_load_monthly_revenue", "wide_sales_table", "price_outliers", "margin_at_historic_cost", "products_bought_together"]
+    "name",
+    [
+        "historical_load_monthly_revenue",
+        "wide_sales_table",
+        "price_outliers",
+        "margin_at_historic_cost",
+        "products_bought_together",
+    ],
 )
 def test_on_sample_tables_without_broadcasts(spark, small_dir, no_broadcasts, name):
     assert_matches_sql(PLANS[name](spark, small_dir), EXPECTED[name], small_dir)
 
 
-@pytest.mark.parametrize("name", ["recompute_total_amount", "raw_file_manifest", "brand_margin", "import_sales_csv"])
+@pytest.mark.parametrize(
+    "name", ["recompute_total_amount", "raw_file_manifest", "brand_margin", "import_sales_csv"]
+)
 def test_without_ansi_mode(spark, awkward_dir, configure, name):
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(PLANS[name](spark, awkward_dir), EXPECTED[name], awkward_dir)
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_day", "upsert_corrected_sales", "profile_sales_columns", "customer_rfm", "frequent_product_sets", "raw_zone_gaps"]
+    "name",
+    [
+        "ingest_day",
+        "upsert_corrected_sales",
+        "profile_sales_columns",
+        "customer_rfm",
+        "frequent_product_sets",
+        "raw_zone_gaps",
+    ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(PLANS[name](spark, empty_dir), EXPECTED[name], empty_dir)
@@ -65,5 +96,7 @@ def test_stamped_loads(spark, awkward_dir, name, sql, batch):
 
 def test_compaction(spark, awkward_dir):
     result = PLANS["compact_processed_sales"](spark, awkward_dir)
-    assert_matches_sql(result.drop("files_before", "files_after"), upkeep_sql.COMPACTED_ROWS, awkward_dir)
+    assert_matches_sql(
+        result.drop("files_before", "files_after"), upkeep_sql.COMPACTED_ROWS, awkward_dir
+    )
     assert all(1 == row.files_after <= row.files_before for row in result.collect())

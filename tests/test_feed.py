@@ -28,10 +28,14 @@ def fetch(blocks: list[bytes], status: int = 200) -> list[dict]:
 @pytest.mark.parametrize("records", [RECORDS, []])
 def test_answers_are_split_wherever_blocks_end(records, block_size):
     body = json.dumps(records, indent=1, ensure_ascii=False).encode()
-    assert fetch([body[start : start + block_size] for start in range(0, len(body), block_size)]) == records
+    assert fetch(
+        [body[start : start + block_size] for start in range(0, len(body), block_size)]
+    ) == records
 
 
-@pytest.mark.parametrize("body", [b"", b"[", b"[{}", b"[{},]", b"[{}] x", b"[{}, 5]", b'{"error": "busy"}'])
+@pytest.mark.parametrize(
+    "body", [b"", b"[", b"[{}", b"[{},]", b"[{}] x", b"[{}, 5]", b'{"error": "busy"}']
+)
 def test_an_incomplete_answer_is_no_empty_day(body):
     with pytest.raises(transport.FeedError, match="not a complete JSON array"):
         fetch([body])
@@ -72,7 +76,8 @@ def test_each_day_is_requested_once_with_a_ten_second_limit(spark):
 
     served = read_daily_feed(spark, Feed(ADDRESS, send=echo), date(2024, 2, 28), date(2024, 3, 1))
     assert rows_of(served.select("request_date", "device_type", "discount")) == [
-        (day, f"{ADDRESS}/sales?date={day:%Y%m%d}", 10.0) for day in (date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1))
+        (day, f"{ADDRESS}/sales?date={day:%Y%m%d}", 10.0)
+        for day in (date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1))
     ]
 
 

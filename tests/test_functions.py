@@ -21,7 +21,10 @@ def apply(spark, function, inputs: list) -> list:
 
 def test_round_money_equals_python_on_sale_amounts(spark):
     rng = random.Random(0)
-    amounts = [rng.randint(-4, 4) * (rng.randint(5000, 100_000) / 100) * (1 - rng.randint(0, 30) / 100) for _ in range(20_000)]
+    amounts = [
+        rng.randint(-4, 4) * (rng.randint(5000, 100_000) / 100) * (1 - rng.randint(0, 30) / 100)
+        for _ in range(20_000)
+    ]
     amounts += [rng.uniform(1, 2) * 2.0**power for power in range(-30, 70) for _ in range(50)]
     assert apply(spark, money.round_money, amounts) == [round(amount, 2) for amount in amounts]
 
@@ -34,7 +37,9 @@ def test_round_money_equals_python_on_any_double(spark, amounts):
 
 def test_cents_round_half_away_from_zero(spark):
     amounts = [0.125, -0.125, 0.005, 1.005, 2.675, 0.004999999999999999, 1e12 + 0.005, -0.0]
-    expected = [int(Decimal(amount * 100).quantize(Decimal(1), ROUND_HALF_UP)) for amount in amounts]
+    expected = [
+        int(Decimal(amount * 100).quantize(Decimal(1), ROUND_HALF_UP)) for amount in amounts
+    ]
     assert apply(spark, money.to_cents, amounts) == expected
 
 
@@ -51,7 +56,11 @@ def test_key_to_date_accepts_exactly_the_real_dates(spark):
         except ValueError:
             return None
 
-    keys = [year * 10_000 + rest for year in (999, 1000, 1582, 1900, 2000, 2025, 9999) for rest in range(1400)]
+    keys = [
+        year * 10_000 + rest
+        for year in (999, 1000, 1582, 1900, 2000, 2025, 9999)
+        for rest in range(1400)
+    ]
     keys += [0, -1, -2025013, 2025011, 202501150, 2**63 - 1, -(2**63)]
     assert apply(spark, dates.key_to_date, keys) == list(map(parsed, keys))
 
@@ -76,7 +85,9 @@ def test_replaying_a_leap_day_gives_a_key_that_is_no_date(spark):
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
-    instants = [utc(2025, 1, 31, 23, 59, 59, 999_999), utc(2025, 2, 1), utc(1969, 12, 31, 23, 59, 59, 1)]
+    instants = [
+        utc(2025, 1, 31, 23, 59, 59, 999_999), utc(2025, 2, 1), utc(1969, 12, 31, 23, 59, 59, 1)
+    ]
     assert apply(spark, dates.utc_date, instants) == [instant.date() for instant in instants]
 
 
@@ -86,15 +97,32 @@ def test_raw_paths_are_zero_padded(spark):
 
 
 def test_only_whole_leading_day_folders_have_a_date(spark):
-    keys = ["year=2025/month=01/day=05/a", "year=2025/month=1/day=05/a", "year=2025/month=02/day=29/a", "x/year=2025/month=01/day=05/", ""]
+    keys = [
+        "year=2025/month=01/day=05/a",
+        "year=2025/month=1/day=05/a",
+        "year=2025/month=02/day=29/a",
+        "x/year=2025/month=01/day=05/",
+        "",
+    ]
     assert apply(spark, dates.folder_date, keys) == [date(2025, 1, 5), None, None, None, None]
     assert apply(spark, dates.folder_key, keys) == [20250105, None, 20250229, None, None]
 
 
 def test_percent_decoding_equals_python(spark):
-    keys = ["year%3D2025/a+b%20%282%29", "%", "100%zz%4", "%2541", "%c3%a9%F0%9F%AA%91", "%FF", "%-1", "é%%20"]
+    keys = [
+        "year%3D2025/a+b%20%282%29",
+        "%",
+        "100%zz%4",
+        "%2541",
+        "%c3%a9%F0%9F%AA%91",
+        "%FF",
+        "%-1",
+        "é%%20",
+    ]
     assert apply(spark, text.percent_decode, keys) == list(map(unquote, keys))
 
 
 def test_folding_touches_only_ascii_letters_and_outer_spaces(spark):
-    assert apply(spark, text.folded, ["  u k ", "straße", "\tı\xa0"]) == ["U K", "STRAßE", "\tı\xa0"]
+    assert apply(
+        spark, text.folded, ["  u k ", "straße", "\tı\xa0"]
+    ) == ["U K", "STRAßE", "\tı\xa0"]

@@ -12,6 +12,7 @@ from tests.comparison import rows_of
 from tests.rows import columns
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.page_rank import page_rank
 from tillhouse.plans.reports import linked_customer_groups
 
 
@@ -40,7 +41,9 @@ def baskets(spark, contents) -> Baskets:
 
 def test_frequent_pairs(baskets, contents):
     pairs = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
-    assert dict(rows_of(baskets.frequent_sets(3, max_size=2))) == {pair: n for pair, n in pairs.items() if n >= 3}
+    assert dict(rows_of(baskets.frequent_sets(3, max_size=2))) == {
+        pair: n for pair, n in pairs.items() if n >= 3
+    }
 
 
 def test_frequent_sets_of_any_size(baskets, contents):
@@ -69,7 +72,7 @@ def test_page_rank(spark, baskets, contents):
     expected = np.full(size, 1 / size)
     for _ in range(5):
         expected = 0.15 / size + 0.85 * expected @ (weights / weights.sum(axis=1, keepdims=True))
-    scores = baskets.page_rank(spark.range(size).toDF("item"), damping=0.85, iterations=5)
+    scores = page_rank(baskets, spark.range(size).toDF("item"), damping=0.85, iterations=5)
     assert [score for _, score in rows_of(scores)] == pytest.approx(expected, rel=1e-12)
 
 

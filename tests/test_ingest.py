@@ -6,7 +6,13 @@ import pytest
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import TWO_DAYS, deliver, files_below, frame, sale, utc, values
-from tillhouse.jobs.ingest import IngestReport, backfill_raw, ingest_day, landed_manifest, resume_backfill
+from tillhouse.jobs.ingest import (
+    IngestReport,
+    backfill_raw,
+    ingest_day,
+    landed_manifest,
+    resume_backfill,
+)
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.feed import Feed
 
@@ -14,12 +20,16 @@ from tillhouse.sources.feed import Feed
 def test_the_day_is_the_clocks_utc_day_in_the_replay_year(spark, raw_root, raw):
     now = datetime(2027, 2, 1, 8, tzinfo=timezone(timedelta(hours=9)))
     report = ingest_day(spark, frame(spark, TWO_DAYS), raw_root, now, replay_year=2025)
-    assert report == IngestReport("success", 20250131, "year=2025/month=01/day=31/sales_2025-01-31.json", 3)
+    assert report == IngestReport(
+        "success", 20250131, "year=2025/month=01/day=31/sales_2025-01-31.json", 3
+    )
     assert values(raw.landed("year=2025/month=01/day=31")) == [1, 2, 3]
 
 
 def test_a_leap_day_can_be_replayed_in_a_common_year(spark, raw_root):
-    report = ingest_day(spark, frame(spark, [sale(1, 1, 20250229)]), raw_root, utc(2028, 2, 29), replay_year=2025)
+    report = ingest_day(
+        spark, frame(spark, [sale(1, 1, 20250229)]), raw_root, utc(2028, 2, 29), replay_year=2025
+    )
     assert (report.date_id, report.records) == (20250229, 1)
 
 
@@ -62,8 +72,16 @@ def test_a_reversed_range_lands_nothing(spark, raw_root):
 def test_resuming_touches_only_missing_and_damaged_days(spark, raw_root, raw):
     feed = frame(spark, [sale(day, day, 20250100 + day) for day in range(1, 7)])
     # The leftovers of a stopped backfill, made up for the test.
-    leftovers = {"01/a.json": [sale(8), sale(8)], "02/a.json": [], "03/a.json": "[{", "04/a.json": "", "05/a.json.tmp": []}
-    paths = [deliver(raw, f"year=2025/month=01/day={name}", body) for name, body in leftovers.items()]
+    leftovers = {
+        "01/a.json": [sale(8), sale(8)],
+        "02/a.json": [],
+        "03/a.json": "[{",
+        "04/a.json": "",
+        "05/a.json.tmp": [],
+    }
+    paths = [
+        deliver(raw, f"year=2025/month=01/day={name}", body) for name, body in leftovers.items()
+    ]
     before = files_below(raw.root)
 
     report = resume_backfill(spark, feed, raw_root, date(2025, 1, 1), date(2025, 1, 7))

@@ -26,7 +26,9 @@ def query(sql: str, data_dir: str) -> pd.DataFrame:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    return (
+        scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    ) / (positives * (~outcomes).sum())
 
 
 def k_means_cost(points: np.ndarray, seed: int) -> float:
@@ -38,8 +40,8 @@ def k_means_cost(points: np.ndarray, seed: int) -> float:
 
 
 def purchases(data_dir: str, when: str) -> pd.DataFrame:
-    pairs = f"SELECT DISTINCT customer_id, product_id FROM {CUSTOMER_SALES} WHERE product_id IS NOT NULL"
-    return query(f"{pairs} AND date {when} '{CUTOFF}'", data_dir)
+    pairs = f"SELECT DISTINCT customer_id, product_id FROM {CUSTOMER_SALES}"
+    return query(f"{pairs} WHERE product_id IS NOT NULL AND date {when} '{CUTOFF}'", data_dir)
 
 
 @pytest.mark.parametrize(
@@ -59,15 +61,21 @@ def test_later_sales_do_not_change_predictions(spark, awkward_dir, predict):
 def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     days = estimates.forecast_store_demand(spark, large_dir).toPandas()
     stores = query(
-        f"""SELECT store_id, count(*) FILTER (date_id BETWEEN 20250101 AND 20250930) / 273 AS baseline,
+        f"""SELECT store_id, count(*) FILTER (date_id BETWEEN 20250101 AND 20250930) / 273
+             AS baseline,
                    count(*) FILTER (date_id BETWEEN 20251001 AND 20251028) AS actual, 28 AS date
-            FROM {DATED_SALES} WHERE store_id IS NOT NULL GROUP BY 1 HAVING baseline > 0 ORDER BY 1""",
+            FROM {DATED_SALES} WHERE store_id IS NOT NULL GROUP BY 1
+            HAVING baseline > 0 ORDER BY 1""",
         large_dir,
     )
-    found = days.groupby("store_id", as_index=False).agg({"baseline": "max", "actual": "sum", "date": "count"})
+    found = days.groupby("store_id", as_index=False).agg(
+        {"baseline": "max", "actual": "sum", "date": "count"}
+    )
     assert found.to_numpy() == pytest.approx(stores.to_numpy())
     assert (days.forecast >= 0).all()
-    assert (days.forecast - days.actual).abs().sum() < 0.95 * (days.baseline - days.actual).abs().sum()
+    assert (
+        days.forecast - days.actual
+    ).abs().sum() < 0.95 * (days.baseline - days.actual).abs().sum()
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
@@ -91,12 +99,16 @@ def test_repeat_purchase_scores_without_any_training_history(spark):
 
 def test_recommendations_beat_the_most_popular_products(spark, large_dir):
     history, later = purchases(large_dir, "<="), purchases(large_dir, ">")
-    popular = list(history.groupby("product_id").size().sort_values(ascending=False, kind="stable").index)
+    popular = list(
+        history.groupby("product_id").size().sort_values(ascending=False, kind="stable").index
+    )
     rival = pd.DataFrame(
         [
             (customer, product)
             for customer, owned in history.groupby("customer_id").product_id.agg(set).items()
-            for product in [product for product in popular[: len(owned) + 10] if product not in owned][:10]
+            for product in [
+                product for product in popular[: len(owned) + 10] if product not in owned
+            ][:10]
         ],
         columns=history.columns,
     )
@@ -105,8 +117,7 @@ def test_recommendations_beat_the_most_popular_products(spark, large_dir):
     assert len(recommended.merge(later)) > 1.2 * len(rival.merge(later))
 
 
-def test_everyone_gets_as_many_new_products_as_exist(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(recommend, "PLACES_PER_ROW", 4)
+def test_everyone_gets_as_many_new_products_as_exist(spark, awkward_dir):
     history = purchases(awkward_dir, "<=")
     recommended = estimates.recommend_products(spark, awkward_dir).toPandas()
     assert recommended.merge(history).empty
@@ -121,7 +132,8 @@ def test_everyone_gets_as_many_new_products_as_exist(spark, awkward_dir, monkeyp
 def test_segments_are_as_tight_as_the_best_of_ten_k_means_runs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     customers = estimates.customer_segments(spark, data_dir)
-    habits = f"""SELECT customer_id, count(*), count(*) FILTER (isfinite(discount) AND discount > 0) / count(*),
+    habits = f"""SELECT customer_id, count(*),
+                        count(*) FILTER (isfinite(discount) AND discount > 0) / count(*),
                         count(*) FILTER (device_type = 'Mobile') / count(*),
                         count(*) FILTER (payment_method = 'CreditCard') / count(*)
                  FROM {SALES} WHERE customer_id IS NOT NULL GROUP BY 1"""

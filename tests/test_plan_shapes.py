@@ -30,7 +30,9 @@ def test_cleaning_a_batch_reduces_before_its_one_shuffle(spark, small_dir, plan_
 
 
 def test_cleaning_per_file_parses_once_and_never_shuffles(spark, small_dir, plan_of):
-    plan = plan_of(first_in_each_document(parse_documents(read_table(spark, small_dir, "raw_files"))))
+    plan = plan_of(
+        first_in_each_document(parse_documents(read_table(spark, small_dir, "raw_files")))
+    )
     assert shuffles(plan) == 0
     # One parser for bare documents and one for wrapped ones; each body meets only one.
     assert plan.count("from_json(") == 2
@@ -46,7 +48,9 @@ def test_reports_read_only_the_columns_they_use(spark, small_dir, plan_of):
     assert "struct<sale_id:bigint,product_id:bigint,quantity:bigint,total_amount:double>" in plan
 
 
-def test_a_dimension_over_the_limit_is_salted_and_not_broadcast(spark, small_dir, plan_of, configure):
+def test_a_dimension_over_the_limit_is_salted_and_not_broadcast(
+    spark, small_dir, plan_of, configure
+):
     assert "BroadcastHashJoin" in plan_of(PLANS["brand_margin"](spark, small_dir))
     configure("spark.sql.autoBroadcastJoinThreshold", "1kb")
     plan = plan_of(PLANS["brand_margin"](spark, small_dir))
@@ -55,12 +59,23 @@ def test_a_dimension_over_the_limit_is_salted_and_not_broadcast(spark, small_dir
 
 
 def test_top_products_are_cut_before_the_ranking_shuffle(spark, small_dir, plan_of):
-    assert "row_number(), 10, Partial" in plan_of(PLANS["top_products_per_country"](spark, small_dir))
+    assert "row_number(), 10, Partial" in plan_of(
+        PLANS["top_products_per_country"](spark, small_dir)
+    )
 
 
 @pytest.mark.parametrize(
     "name",
-    ["product_abc_classes", "rolling_active_customers", "store_day_anomalies", "approx_store_overlap", "dimension_changes", "sales_for_date"],
+    [
+        "product_abc_classes",
+        "rolling_active_customers",
+        "store_day_anomalies",
+        "approx_store_overlap",
+        "dimension_changes",
+        "sales_for_date",
+    ],
 )
 def test_no_cross_joins_and_no_python(spark, small_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan_of(PLANS[name](spark, small_dir)))
+    assert not re.search(
+        "CartesianProduct|NestedLoop|Python|InArrow", plan_of(PLANS[name](spark, small_dir))
+    )

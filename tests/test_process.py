@@ -18,7 +18,9 @@ def mixed_zone(spark, raw_root, raw, monkeypatch):
     monkeypatch.setattr(landing, "PART_RECORDS", 1)
     backfill_raw(spark, frame(spark, TWO_DAYS), raw_root, date(2025, 2, 1), date(2025, 2, 2))
     deliver(raw, JANUARY_FILE, {"array": TWO_DAYS[:3]})
-    for name, body in {"cut.json": '[{"sale_id": 8}, {', "blank.json": "", "upload.json.tmp": [sale(9, 9)]}.items():
+    for name, body in {
+        "cut.json": '[{"sale_id": 8}, {', "blank.json": "", "upload.json.tmp": [sale(9, 9)]
+    }.items():
         deliver(raw, f"year=2025/month=11/day=01/{name}", body)
     return raw
 
@@ -44,7 +46,14 @@ def test_the_batch_decides_which_sales_survive(spark, mixed_zone, processed, cle
 
 
 def test_paths_select_whole_folder_names_and_single_files(mixed_zone):
-    counts = {"": 3, "year=2025/": 3, "year=2025/month=1": 0, "year=2025/month=11": 2, JANUARY_FILE: 1, "gone.json": 0}
+    counts = {
+        "": 3,
+        "year=2025/": 3,
+        "year=2025/month=1": 0,
+        "year=2025/month=11": 2,
+        JANUARY_FILE: 1,
+        "gone.json": 0,
+    }
     assert {path: mixed_zone.delivered(path).count() for path in counts} == counts
 
 
@@ -84,7 +93,10 @@ def test_daily_load_reports_counts_and_processes_only_its_range(spark, raw_root,
 
 def test_restored_objects_keep_ids_and_keys_and_stay_inside_the_zone(spark, raw, tmp_path):
     keys = ["a.json", "a.json", "../../up.json", "_hidden/.x:%41.json", "5@b.json"]
-    rows = [{"file_id": number - 1, "object_key": key, "body": "é" * number} for number, key in enumerate(keys)]
+    rows = [
+        {"file_id": number - 1, "object_key": key, "body": "é" * number}
+        for number, key in enumerate(keys)
+    ]
     archived = frame(spark, rows, RAW_FILES).drop("landed_at")
     landing.restore_objects(archived, raw)
     assert_same_rows(raw.delivered().select(archived.columns), archived)

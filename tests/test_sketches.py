@@ -17,29 +17,43 @@ def data_dir(request) -> str:
 
 
 def test_distinct_customers(spark, data_dir):
-    exact = {row[:3]: row[3] for row in rows_of(run_sql(estimates_sql.EXACT_DISTINCT_CUSTOMERS, data_dir))}
-    estimated = {row[:3]: row[3] for row in rows_of(estimates.approx_distinct_customers(spark, data_dir))}
+    exact = {
+        row[:3]: row[3]
+        for row in rows_of(run_sql(estimates_sql.EXACT_DISTINCT_CUSTOMERS, data_dir))
+    }
+    estimated = {
+        row[:3]: row[3] for row in rows_of(estimates.approx_distinct_customers(spark, data_dir))
+    }
     assert estimated == pytest.approx(exact, rel=0.03, abs=1)
 
 
 def test_order_value_quantiles(spark, data_dir):
     exact = dict(rows_of(run_sql(estimates_sql.EXACT_ORDER_VALUES, data_dir)))
     quantiles = rows_of(estimates.approx_order_value_quantiles(spark, data_dir))
-    assert {row[:2] for row in quantiles} == {(country, percent) for country in exact for percent in (25, 50, 75, 90, 99)}
+    assert {row[:2] for row in quantiles} == {
+        (country, percent) for country in exact for percent in (25, 50, 75, 90, 99)
+    }
     for country, percent, orders, value in quantiles:
         assert orders == len(exact[country])
-        places = range(bisect_left(exact[country], value) + 1, bisect_right(exact[country], value) + 1)
+        places = range(
+            bisect_left(exact[country], value) + 1, bisect_right(exact[country], value) + 1
+        )
         assert min(abs(place - percent * orders / 100) for place in places) <= 0.002 * orders + 1
 
 
 def test_heavy_hitters(spark, data_dir):
     [(total,)] = rows_of(run_sql("SELECT count(*) FROM fact_sales", data_dir))
     exact = rows_of(run_sql(estimates_sql.EXACT_KEY_COUNTS, data_dir))
-    assert rows_of(estimates.approx_heavy_hitters(spark, data_dir)) == [row for row in exact if row[2] * 500 >= total]
+    assert rows_of(
+        estimates.approx_heavy_hitters(spark, data_dir)
+    ) == [row for row in exact if row[2] * 500 >= total]
 
 
 def test_store_overlap(spark, data_dir):
-    buyers = {store: set(ids) for store, ids in rows_of(run_sql(estimates_sql.EXACT_STORE_BUYERS, data_dir))}
+    buyers = {
+        store: set(ids)
+        for store, ids in rows_of(run_sql(estimates_sql.EXACT_STORE_BUYERS, data_dir))
+    }
     pairs = rows_of(estimates.approx_store_overlap(spark, data_dir))
     assert [pair[:2] for pair in pairs] == list(combinations(sorted(buyers), 2))
     for first, second, shared, either in pairs:
@@ -50,7 +64,10 @@ def test_store_overlap(spark, data_dir):
 
 def test_store_overlap_once_the_sketches_are_full(spark):
     spans = {1: (0, 200_000), 2: (100_000, 300_000), 3: (0, 200_000)}
-    sales = [spark.range(*span).selectExpr(f"{store}L AS store_id", "id AS customer_id") for store, span in spans.items()]
+    sales = [
+        spark.range(*span).selectExpr(f"{store}L AS store_id", "id AS customer_id")
+        for store, span in spans.items()
+    ]
     pairs = np.array(rows_of(store_overlap(sales[0].union(sales[1]).union(sales[2]))))
     exact = np.array([(1, 2, 100_000, 300_000), (1, 3, 200_000, 200_000), (2, 3, 100_000, 300_000)])
     assert (abs(pairs - exact) <= 0.02 * exact[:, 3:]).all()

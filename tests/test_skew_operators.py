@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import columns
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.running import with_running
+from tillhouse.session import parallelism
 
 ROWS = 6000
 
@@ -37,9 +38,14 @@ def test_running_aggregates_equal_a_plain_window(spark, skewed, partition_by):
     group = Window.partitionBy(partition_by)
     earlier = group.orderBy("day", "id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
-        "*", F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.sum("amount").over(group), F.max("id").over(earlier)
+        "*",
+        F.coalesce(F.sum("amount").over(earlier), F.lit(0)),
+        F.sum("amount").over(group),
+        F.max("id").over(earlier),
+    )
+    assert_same_rows(
+        with_running(skewed, partition_by, ["day", "id"], sums=["amount"], maxima=["id"]), expected
     )
-    assert_same_rows(with_running(skewed, partition_by, ["day", "id"], sums=["amount"], maxima=["id"]), expected)
 
 
 def test_running_aggregates_spread_hot_groups(spark, skewed, configure):
@@ -49,11 +55,14 @@ def test_running_aggregates_spread_hot_groups(spark, skewed, configure):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
-    table = columns(spark, key=list(range(1, 400)), label=[f"key {number}" for number in range(1, 400)])
+    table = columns(
+        spark, key=list(range(1, 400)), label=[f"key {number}" for number in range(1, 400)]
+    )
     assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
-def test_hot_and_null_keys_get_every_salt(skewed):
+def test_only_hot_keys_are_salted_and_no_piece_is_large(spark, skewed):
     hot = HotKeys.find(skewed, "key")
-    salts = dict(hot.spread(skewed).groupBy("key").agg(F.count_distinct("salt")).collect())
-    assert salts[1] == salts[None] == hot.salts
+    assert len(hot.salts) == 2
+    largest = hot.spread(skewed).groupBy(hot.join_keys).count().agg(F.max("count")).first()[0]
+    assert largest < ROWS / parallelism(spark) / 2

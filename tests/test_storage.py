@@ -15,7 +15,9 @@ from tillhouse.sinks.table import ParquetTable
 
 @pytest.fixture
 def table(spark, tmp_path) -> ParquetTable:
-    table = ParquetTable(spark, str(tmp_path / "table"), struct_of(id=BIGINT, value=BIGINT, part=INT), ("part",))
+    table = ParquetTable(
+        spark, str(tmp_path / "table"), struct_of(id=BIGINT, value=BIGINT, part=INT), ("part",)
+    )
     table.append(columns(spark, id=[1, 2, 3, None], value=[10, 20, 30, 40], part=[1, 1, 2, None]))
     return table
 
@@ -39,7 +41,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_upsert_rewrites_only_touched_partitions(spark, table):
     untouched = files_below(table.path, "part=2")
     upsert(table, columns(spark, id=[1, None, 5], value=[11, 41, 50], part=[1, None, 3]), ["id"])
-    assert rows_of(table.read()) == [(None, 41, None), (1, 11, 1), (2, 20, 1), (3, 30, 2), (5, 50, 3)]
+    assert rows_of(table.read()) == [
+        (None, 41, None), (1, 11, 1), (2, 20, 1), (3, 30, 2), (5, 50, 3)
+    ]
     assert files_below(table.path, "part=2") == untouched
     assert files_below(f"{table.path}.meta") == {}
 
@@ -80,11 +84,15 @@ def test_added_columns_survive_rewrites_by_jobs_that_do_not_know_them(spark, tab
     assert before.items() <= files_below(table.path).items()
 
     upsert(table, columns(spark, id=[1], value=[11], part=[1]), ["id"])
-    assert rows_of(table.read(["part=1"])) == [(1, 11, 1, None), (2, 20, 1, None), (7, 70, 1, "new")]
+    assert rows_of(table.read(["part=1"])) == [
+        (1, 11, 1, None), (2, 20, 1, None), (7, 70, 1, "new")
+    ]
 
 
 def test_totals_count_each_batch_once(spark, tmp_path):
-    totals = ParquetTable(spark, str(tmp_path / "totals"), struct_of(id=BIGINT, value=BIGINT, last_batch=BIGINT))
+    totals = ParquetTable(
+        spark, str(tmp_path / "totals"), struct_of(id=BIGINT, value=BIGINT, last_batch=BIGINT)
+    )
     for batch in (0, 0, 1, 1):
         add_totals(totals, columns(spark, id=[None, batch], value=[5, 7]), ["id"], batch)
     assert rows_of(totals.read().drop("last_batch")) == [(None, 10), (0, 7), (1, 7)]

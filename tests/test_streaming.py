@@ -1,4 +1,4 @@
-"""Streams that are restarted, fed out of order, or stopped after writing and before saving progress."""
+"""Streams that are restarted, fed out of order, or stopped before they save their progress."""
 
 import os
 from datetime import date
@@ -7,7 +7,18 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import rows_of
-from tests.rows import TWO_DAYS, deliver, files_below, frame, objects, pages, sale, stopped_at, utc, values
+from tests.rows import (
+    TWO_DAYS,
+    deliver,
+    files_below,
+    frame,
+    objects,
+    pages,
+    sale,
+    stopped_at,
+    utc,
+    values,
+)
 from tillhouse.jobs.ingest import ingest_day
 from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FILE_EVENTS
 from tillhouse.sinks.table import ParquetTable
@@ -39,7 +50,9 @@ def forget_last_batch(progress: Progress) -> None:
         path.unlink()
 
 
-def test_files_are_processed_once_across_restarts_and_replays(spark, raw_root, raw, processed, progress):
+def test_files_are_processed_once_across_restarts_and_replays(
+    spark, raw_root, raw, processed, progress
+):
     def run() -> list[tuple]:
         stream_process(spark, raw_root, processed.root, progress).awaitTermination()
         return rows_of(processed.sales.read().select("sale_id", "processed_timestamp"))
@@ -64,7 +77,9 @@ def test_files_are_processed_once_across_restarts_and_replays(spark, raw_root, r
 
 
 def test_a_running_stream_picks_up_new_files(spark, raw_root, raw, processed, tmp_path):
-    query = stream_process(spark, raw_root, processed.root, Progress(str(tmp_path / "progress"), "1 second"))
+    query = stream_process(
+        spark, raw_root, processed.root, Progress(str(tmp_path / "progress"), "1 second")
+    )
     try:
         ingest_day(spark, frame(spark, TWO_DAYS), raw_root, utc(2025, 2, 1))
         query.processAllAvailable()
@@ -73,19 +88,35 @@ def test_a_running_stream_picks_up_new_files(spark, raw_root, raw, processed, tm
     assert values(processed.sales.read()) == [4, 5, 6]
 
 
-def test_each_notification_runs_once_even_if_stopped_before_logging(spark, raw, processed, progress, arrive):
+def test_each_notification_runs_once_even_if_stopped_before_logging(
+    spark, raw, processed, progress, arrive
+):
     deliver(raw, "year=2025/a b+.json", TWO_DAYS)
-    keys = {1: "year%3D2025/a%20b+.json", 2: "year=2025/a b%2B.json", 3: "gone.json", 4: "dimensions/dim_date.json"}
-    events = arrive(frame(spark, [{"event_id": number, "object_key": key} for number, key in keys.items()] * 2, FILE_EVENTS))
+    keys = {
+        1: "year%3D2025/a%20b+.json",
+        2: "year=2025/a b%2B.json",
+        3: "gone.json",
+        4: "dimensions/dim_date.json",
+    }
+    events = arrive(
+        frame(
+            spark,
+            [{"event_id": number, "object_key": key} for number, key in keys.items()] * 2,
+            FILE_EVENTS,
+        )
+    )
 
     def run() -> None:
-        notifications.process_notified(events, lambda: raw.objects(""), processed.root, progress).awaitTermination()
+        notifications.process_notified(
+            events, lambda: raw.objects(""), processed.root, progress
+        ).awaitTermination()
 
     with stopped_at(notifications, "append_missing"):
         run()
     run()
     assert rows_of(processed.sales.read().groupBy("event_id").count()) == [(1, 4), (2, 4)]
-    assert rows_of(notifications.run_log(spark, processed.root).read().drop("object_key", "file_id")) == [
+    result = notifications.run_log(spark, processed.root).read().drop("object_key", "file_id")
+    assert rows_of(result) == [
         (1, "processed", 7, 4),
         (2, "processed", 7, 4),
         (3, "missing", 0, 0),
@@ -109,7 +140,9 @@ def test_a_replayed_batch_adds_no_weekly_demand(spark, tmp_path, progress, arriv
     dimensions = frame(spark, [], DIM_PRODUCT), frame(spark, [], DIM_STORE)
     stream = arrive(frame(spark, [sale(1), sale(2)]))
     for _ in range(2):
-        live_tables.track_weekly_demand(stream, *dimensions, str(tmp_path), progress).awaitTermination()
+        live_tables.track_weekly_demand(
+            stream, *dimensions, str(tmp_path), progress
+        ).awaitTermination()
         forget_last_batch(progress)
     assert values(live_tables.WEEKLY_DEMAND.read(spark, str(tmp_path)), "sales") == [2] * 7
 
@@ -117,18 +150,28 @@ def test_a_replayed_batch_adds_no_weekly_demand(spark, tmp_path, progress, arriv
 @pytest.mark.parametrize("write", [1, 2], ids=["before the totals", "between the two tables"])
 def test_a_correction_empties_its_old_day_despite_a_stop(spark, tmp_path, progress, arrive, write):
     files = objects(spark, [sale(1, 1, 20250131)], [sale(1, 1, 20250301, total_amount=7.0)])
-    live_tables.track_corrected_revenue(arrive(files.where("file_id = 1")), str(tmp_path), progress).awaitTermination()
+    live_tables.track_corrected_revenue(
+        arrive(files.where("file_id = 1")), str(tmp_path), progress
+    ).awaitTermination()
     stream = arrive(files.where("file_id = 2"))
     with stopped_at(ParquetTable, "_publish", call=write):
         live_tables.track_corrected_revenue(stream, str(tmp_path), progress).awaitTermination()
     live_tables.track_corrected_revenue(stream, str(tmp_path), progress).awaitTermination()
-    assert rows_of(live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path))) == [(date(2025, 3, 1), 1, 700)]
+    assert rows_of(
+        live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path))
+    ) == [(date(2025, 3, 1), 1, 700)]
 
 
 def test_an_older_page_never_overwrites_a_newer_one(spark, tmp_path, progress, arrive):
-    stored = frame(spark, [{"product_id": 1, "brand": "stored"}, {"product_id": 2, "brand": "stored"}], DIM_PRODUCT)
+    stored = frame(
+        spark,
+        [{"product_id": 1, "brand": "stored"}, {"product_id": 2, "brand": "stored"}],
+        DIM_PRODUCT,
+    )
     for month, brand in ((6, None), (3, "older")):
         stream = arrive(pages(spark, (month, {"dim_product": [{"product_id": 1, "brand": brand}]})))
         live_tables.track_products(stream, stored, str(tmp_path), progress).awaitTermination()
     products = live_tables.CURRENT_PRODUCTS.read(spark, str(tmp_path))
-    assert rows_of(products.select("product_id", "brand", "fetched_at")) == [(1, None, utc(2025, 6, 1)), (2, "stored", None)]
+    assert rows_of(
+        products.select("product_id", "brand", "fetched_at")
+    ) == [(1, None, utc(2025, 6, 1)), (2, "stored", None)]

@@ -12,7 +12,13 @@ from tillhouse.operators.cleaning import as_processed
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.storage import Location
 
-STORED = [sale(1, 1, 20250110), sale(2, 2, 20250131), sale(3, 3, 20250201), sale(4, 4, 20250301), sale(5, 5, 0)]
+STORED = [
+    sale(1, 1, 20250110),
+    sale(2, 2, 20250131),
+    sale(3, 3, 20250201),
+    sale(4, 4, 20250301),
+    sale(5, 5, 0),
+]
 
 
 @pytest.fixture
@@ -23,9 +29,17 @@ def zone(spark, processed):
 
 def test_corrections_move_sales_and_merging_again_rewrites_nothing(spark, zone):
     march = files_below(zone.sales.path, "year=2025/month=3")
-    files = objects(spark, [sale(3, 3, 20250202), STORED[3], sale(None)], [sale(3, 3, 20250401), sale(5, 5, -1), sale(6)])
-    assert rows_of(upsert_sales(files, zone.root)) == [(3, "updated"), (4, "unchanged"), (5, "updated"), (6, "inserted")]
-    assert dict(rows_of(zone.sales.read().select("sale_id", "month"))) == {1: 1, 2: 1, 3: 4, 4: 3, 5: None, 6: 1}
+    files = objects(
+        spark,
+        [sale(3, 3, 20250202), STORED[3], sale(None)],
+        [sale(3, 3, 20250401), sale(5, 5, -1), sale(6)],
+    )
+    assert rows_of(upsert_sales(files, zone.root)) == [
+        (3, "updated"), (4, "unchanged"), (5, "updated"), (6, "inserted")
+    ]
+    assert dict(
+        rows_of(zone.sales.read().select("sale_id", "month"))
+    ) == {1: 1, 2: 1, 3: 4, 4: 3, 5: None, 6: 1}
     assert files_below(zone.sales.path, "year=2025/month=3") == march
 
     merged = files_below(zone.sales.path)
@@ -38,7 +52,9 @@ def test_a_stopped_merge_is_completed_by_the_next_run(spark, zone):
     with stopped_at(ParquetTable, "_publish"):
         upsert_sales(files, zone.root)
     upsert_sales(files, zone.root)
-    assert rows_of(zone.sales.read().select("sale_id", "month")) == [(1, 2), (2, 1), (3, 2), (4, 3), (5, None)]
+    assert rows_of(
+        zone.sales.read().select("sale_id", "month")
+    ) == [(1, 2), (2, 1), (3, 2), (4, 3), (5, None)]
 
 
 def test_reprocessing_keeps_the_rest_of_the_touched_months(spark, zone):

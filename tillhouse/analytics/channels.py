@@ -29,13 +29,17 @@ def channel_cube(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """
     channels = _with_channel(sales, dim_date)
     names = list(CHANNEL_LABELS)
-    subsets = [list(subset) for size in range(len(names) + 1) for subset in combinations(names, size)]
+    subsets = [
+        list(subset) for size in range(len(names) + 1) for subset in combinations(names, size)
+    ]
 
     totals = _labelled(channels.groupBy("channel").agg(sale_count(), revenue()))
     totals = totals.cube(*names).agg(summed("sales"), summed("revenue_cents"))
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("channel"))
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda place: F.bit_get("mask", place) == 1)
+    set_bits = F.filter(
+        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda place: F.bit_get("mask", place) == 1
+    )
     masks = (
         channels.where(F.isnotnull("order_id"))
         .groupBy("order_id")

@@ -37,7 +37,11 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         .agg(F.unix_date(F.max("date")).cast("long").alias("last_day"), order_count(), revenue())
     )
     scored = {"r_score": "last_day", "f_score": "orders", "m_score": "revenue_cents"}
-    values = buyers.unpivot([], list(scored.values()), "measure", "value").groupBy("measure", "value").count()
+    values = (
+        buyers.unpivot([], list(scored.values()), "measure", "value")
+        .groupBy("measure", "value")
+        .count()
+    )
     level = 1 + quotient(RFM_LEVELS * F.col("count_before"), F.col("count_total"))
     bands = (
         with_running(values, ["measure"], ["value"], sums=["count"])
@@ -47,7 +51,11 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     )
 
     def score(measure: str) -> Column:
-        reached = [F.when(F.col(measure) >= band.lowest, band.level) for band in bands if band.measure == measure]
+        reached = [
+            F.when(F.col(measure) >= band.lowest, band.level)
+            for band in bands
+            if band.measure == measure
+        ]
         return F.array_max(F.array(F.lit(1), *reached))
 
     latest_day = max((band.highest for band in bands if band.measure == "last_day"), default=0)
@@ -86,7 +94,10 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def running_spend(sales: DataFrame) -> DataFrame:
     """Each sale's place in its customer's history, the spend so far and the days since the last."""
     history = customer_sales(sales, sale_cents().alias("cents")).withColumn("sales", F.lit(1))
-    return with_running(history, ["customer_id"], ["date", "sale_id"], sums=["sales", "cents"], maxima=["date"]).select(
+    ordered = with_running(
+        history, ["customer_id"], ["date", "sale_id"], sums=["sales", "cents"], maxima=["date"]
+    )
+    return ordered.select(
         "sale_id",
         "customer_id",
         "date",
@@ -116,7 +127,9 @@ def active_customers(sales: DataFrame, first_day: date, last_day: date) -> DataF
             F.lag("date").over(own_days).isNull().alias("is_first"),
             F.datediff(F.lead("date").over(own_days), "date").alias("days_to_next"),
         )
-        .groupBy("date", "is_first", F.least("days_to_next", F.lit(max(ACTIVE_PERIODS))).alias("days"))
+        .groupBy(
+            "date", "is_first", F.least("days_to_next", F.lit(max(ACTIVE_PERIODS))).alias("days")
+        )
         .count()
     )
     lengths = {
@@ -126,12 +139,24 @@ def active_customers(sales: DataFrame, first_day: date, last_day: date) -> DataF
     steps = [
         F.struct(day.alias("date"), F.lit(name).alias("measure"), change.alias("change"))
         for name, length in lengths.items()
-        for day, change in ((F.col("date"), F.col("count")), (F.date_add("date", length), -F.col("count")))
+        for day, change in (
+            (F.col("date"), F.col("count")), (F.date_add("date", length), -F.col("count"))
+        )
     ]
     daily_changes = (
-        union_all([spells.select(F.inline(F.array(steps))), date_range(sales.sparkSession, first_day, last_day)])
+        union_all(
+            [
+                spells.select(F.inline(F.array(steps))),
+                date_range(sales.sparkSession, first_day, last_day),
+            ]
+        )
         .groupBy("date")
-        .agg(*[F.sum(F.when(F.col("measure") == name, F.col("change"))).alias(name) for name in lengths])
+        .agg(
+            *[
+                F.sum(F.when(F.col("measure") == name, F.col("change"))).alias(name)
+                for name in lengths
+            ]
+        )
     )
     counts = [or_zero(F.sum(name).over(Window.orderBy("date"))).alias(name) for name in lengths]
     return daily_changes.select("date", *counts).where(F.col("date").between(first_day, last_day))

@@ -39,17 +39,24 @@ def brand_margin(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
             costed_sum(_cost_cents()).alias("cost_cents"),
             F.count_if(margin < 0).alias("loss_sales"),
         )
-        .withColumn("margin_rate", F.try_divide(F.col("revenue_cents") - F.col("cost_cents"), "revenue_cents"))
+        .withColumn(
+            "margin_rate",
+            F.try_divide(F.col("revenue_cents") - F.col("cost_cents"), "revenue_cents"),
+        )
     )
 
 
-def margin_at_historic_cost(sales: DataFrame, dim_product: DataFrame, fetched_products: DataFrame) -> DataFrame:
+def margin_at_historic_cost(
+    sales: DataFrame, dim_product: DataFrame, fetched_products: DataFrame
+) -> DataFrame:
     """Each dated sale's margin at the cost last fetched by its day, else at the stored cost.
 
     The as-of join is a plain lookup: a product's costs form one timeline with at most one entry
     per day, so no sale is multiplied by the number of fetches.
     """
-    fetched = fetched_products.select("product_id", utc_date("fetched_at").alias("known_from"), "fetched_at", "unit_cost")
+    fetched = fetched_products.select(
+        "product_id", utc_date("fetched_at").alias("known_from"), "fetched_at", "unit_cost"
+    )
     daily = keep_last(fetched, ["product_id", "known_from"], ["fetched_at"])
     entry = F.struct("known_from", "fetched_at", "unit_cost")
     timelines = materialize(
@@ -57,9 +64,13 @@ def margin_at_historic_cost(sales: DataFrame, dim_product: DataFrame, fetched_pr
         .groupBy("product_id")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("newest_first"))
     )
-    known = F.filter("newest_first", lambda cost: cost.known_from.isNull() | (cost.known_from <= F.col("date")))
+    known = F.filter(
+        "newest_first", lambda cost: cost.known_from.isNull() | (cost.known_from <= F.col("date"))
+    )
     return (
-        lookup(dated_sales(sales, "product_id", "quantity", "total_amount"), timelines, "product_id")
+        lookup(
+            dated_sales(sales, "product_id", "quantity", "total_amount"), timelines, "product_id"
+        )
         .withColumn("cost", F.get(known, 0))
         .withColumn("unit_cost", F.col("cost.unit_cost"))
         .select(
@@ -72,12 +83,23 @@ def margin_at_historic_cost(sales: DataFrame, dim_product: DataFrame, fetched_pr
 
 
 def discount_bands(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per subcategory and depth of discount: sales, mean quantity, list value and money given away."""
+    """Per subcategory and depth of discount: sales, quantity, list value and money given away."""
     quantity, price, discount = F.col("quantity"), F.col("unit_price"), F.col("discount")
-    plausible = sales.where((quantity > 0) & (price > 0) & is_finite(price) & discount.between(0, 1))
-    band = F.when(discount == 0, "none").when(discount <= 0.1, "low").when(discount <= 0.2, "medium").otherwise("high")
+    plausible = sales.where(
+        (quantity > 0) & (price > 0) & is_finite(price) & discount.between(0, 1)
+    )
+    band = (
+        F.when(discount == 0, "none")
+        .when(discount <= 0.1, "low")
+        .when(discount <= 0.2, "medium")
+        .otherwise("high")
+    )
     return (
-        with_attributes(distinct_sales(plausible, "product_id", quantity, price, discount), dim_product, "subcategory")
+        with_attributes(
+            distinct_sales(plausible, "product_id", quantity, price, discount),
+            dim_product,
+            "subcategory",
+        )
         .groupBy("subcategory", band.alias("band"))
         .agg(
             sale_count(),

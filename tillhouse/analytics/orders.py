@@ -10,6 +10,7 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.page_rank import page_rank
 from tillhouse.storage import materialize
 
 
@@ -20,7 +21,15 @@ def order_summaries(sales: DataFrame) -> DataFrame:
     """
     lines = sales.where(F.isnotnull("order_id"))
     totals = (
-        distinct_sales(lines, "order_id", "customer_id", "store_id", "quantity", "total_amount", key_to_date("date_id").alias("date"))
+        distinct_sales(
+            lines,
+            "order_id",
+            "customer_id",
+            "store_id",
+            "quantity",
+            "total_amount",
+            key_to_date("date_id").alias("date"),
+        )
         .groupBy("order_id")
         .agg(
             sale_count(),
@@ -32,8 +41,12 @@ def order_summaries(sales: DataFrame) -> DataFrame:
             F.count_distinct("store_id").alias("stores"),
         )
     )
-    products = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("product_ids"))
-    is_mixed = (F.greatest("customers", "stores") > 1) | ~F.col("first_date").eqNullSafe(F.col("last_date"))
+    products = lines.groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("product_ids")
+    )
+    is_mixed = (
+        F.greatest("customers", "stores") > 1
+    ) | ~F.col("first_date").eqNullSafe(F.col("last_date"))
     return totals.join(products, "order_id").select(
         "order_id",
         "sales",
@@ -86,13 +99,15 @@ def frequent_product_sets(sales: DataFrame, min_orders: int = 20) -> DataFrame:
 
 
 def product_centrality(sales: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Each product's neighbours and weighted PageRank in the network of products ordered together."""
+    """Each product's neighbours and weighted PageRank among the products ordered together."""
     baskets = _product_baskets(sales)
     products = sales.select(F.col("product_id").alias("item")).dropna().distinct()
     return (
-        baskets.page_rank(products, damping, iterations)
+        page_rank(baskets, products, damping, iterations)
         .join(baskets.neighbour_counts(), "item", "left")
-        .select(F.col("item").alias("product_id"), or_zero("neighbours").alias("neighbours"), "score")
+        .select(
+            F.col("item").alias("product_id"), or_zero("neighbours").alias("neighbours"), "score"
+        )
     )
 
 
@@ -111,7 +126,9 @@ def linked_customer_groups(sales: DataFrame) -> DataFrame:
     links = lookup(buyers, shared_orders, "order_id", "inner").select("lowest", "customer_id")
     linked = materialize(connected_components(links.toDF("node", "other")))
     groups = materialize(
-        linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+        linked.groupBy("component").agg(
+            F.min("node").alias("group_id"), F.count("*").alias("group_size")
+        )
     )
     members = lookup(linked, groups, "component").withColumnRenamed("node", "customer_id")
     return (

@@ -19,14 +19,25 @@ def top_products_per_country(
 
     Each task keeps only its own best ``top`` of a group before the ranking shuffle.
     """
-    sold = dated_sales(sales.where(F.isnotnull("product_id")), "product_id", "customer_id", "quantity", "total_amount")
+    sold = dated_sales(
+        sales.where(F.isnotnull("product_id")),
+        "product_id",
+        "customer_id",
+        "quantity",
+        "total_amount",
+    )
     group = ["country", "year", "quarter"]
     ranked = (
         with_attributes(sold, dim_customer, "country")
         .withColumns({"year": F.year("date"), "quarter": F.quarter("date")})
         .groupBy(*group, "product_id")
         .agg(units(), revenue())
-        .withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("revenue_cents"), "product_id")))
+        .withColumn(
+            "rank",
+            F.row_number().over(
+                Window.partitionBy(group).orderBy(F.desc("revenue_cents"), "product_id")
+            ),
+        )
         .where(F.col("rank") <= top)
     )
     return with_attributes(ranked, dim_product, "product_name").select(
@@ -43,9 +54,18 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         .where(F.col("revenue_cents") > 0)
         .withColumns({"descending": -F.col("revenue_cents"), "products": F.lit(1)})
     )
-    before, total = (F.col(f"revenue_cents_{part}").cast("decimal(25, 0)") for part in ("before", "total"))
-    abc_class = F.when(before * 100 < total * a_percent, "A").when(before * 100 < total * b_percent, "B").otherwise("C")
-    return with_running(products, [], ["descending", "product_id"], sums=["products", "revenue_cents"]).select(
+    before, total = (
+        F.col(f"revenue_cents_{part}").cast("decimal(25, 0)") for part in ("before", "total")
+    )
+    abc_class = (
+        F.when(before * 100 < total * a_percent, "A")
+        .when(before * 100 < total * b_percent, "B")
+        .otherwise("C")
+    )
+    ordered = with_running(
+        products, [], ["descending", "product_id"], sums=["products", "revenue_cents"]
+    )
+    return ordered.select(
         "product_id",
         "revenue_cents",
         (F.col("products_before") + 1).alias("rank"),
@@ -54,8 +74,10 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
 
-def slow_movers(sales: DataFrame, dim_product: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each catalogue product's selling days in a range, and its longest run of days without a sale."""
+def slow_movers(
+    sales: DataFrame, dim_product: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Each catalogue product's selling days in a range, and its longest run without a sale."""
     in_range = F.col("date_id").between(key_of(first_day), key_of(last_day))
     selling_days = with_real_date(sales.where(in_range)).select("product_id", "date").distinct()
     # A mark on the day after the range closes the last run and shows who is in the catalogue.
@@ -73,7 +95,9 @@ def slow_movers(sales: DataFrame, dim_product: DataFrame, first_day: date, last_
             F.count(sold_on).cast("int").alias("selling_days"),
             F.max(sold_on).alias("last_sold"),
             F.max("idle_days").alias("idle_days"),
-            F.min_by(F.when(F.col("idle_days") > 0, F.col("idle_from")), longest_first).alias("idle_from"),
+            F.min_by(
+                F.when(F.col("idle_days") > 0, F.col("idle_from")), longest_first
+            ).alias("idle_from"),
             F.bool_or(sold_on.isNull()).alias("is_listed"),
         )
         .where("is_listed")

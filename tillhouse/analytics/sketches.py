@@ -30,7 +30,7 @@ def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
 
 
 def estimated_buyers(daily_sketches: DataFrame) -> DataFrame:
-    """Distinct buyers per store and month, per store, per month and in total, from daily sketches."""
+    """Distinct buyers per store and month, per store, per month and in total."""
     monthly = daily_sketches.groupBy("store_id", month_start("date").alias("month")).agg(
         F.hll_union_agg("buyers").alias("buyers")
     )
@@ -48,14 +48,21 @@ def order_value_quantiles(
     sales: DataFrame, dim_store: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Per store country, its exact number of orders and estimated quantiles of their value."""
-    lines = distinct_sales(sales.where(F.isnotnull("order_id")), "order_id", "store_id", "total_amount")
-    quantiles = F.percentile_approx("revenue_cents", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    lines = distinct_sales(
+        sales.where(F.isnotnull("order_id")), "order_id", "store_id", "total_amount"
+    )
+    quantiles = F.percentile_approx(
+        "revenue_cents", [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
     return (
         with_attributes(lines, dim_store, "country")
         .groupBy("country", "order_id")
         .agg(revenue())
         .groupBy("country")
-        .agg(F.count("*").alias("orders"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
+        )
         .select("country", "orders", F.explode("quantiles").alias("percent", "value_cents"))
         .select("country", "percent", "orders", "value_cents")
     )
@@ -64,8 +71,8 @@ def order_value_quantiles(
 def heavy_hitters(table: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
     """The non-null values that fill at least ``min_share`` of the rows, for each of the columns.
 
-    A first pass keeps ``2 / min_share`` counters per column (Karp, Shenker and Papadimitriou, 2003),
-    which cannot miss such a value. A second pass counts just those candidates.
+    A first pass keeps ``2 / min_share`` counters per column (Karp, Shenker and Papadimitriou,
+    2003), which cannot miss such a value. A second pass counts just those candidates.
     """
     candidates = materialize(
         table.freqItems(list(columns), min_share / 2)

@@ -50,7 +50,9 @@ def geography_rollup(sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     )
 
 
-def cross_border_sales(sales: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
+def cross_border_sales(
+    sales: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
+) -> DataFrame:
     """Sales per pair of customer and store country, ignoring the case and padding of the names."""
 
     def tidied(dimension: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ def cross_border_sales(sales: DataFrame, dim_customer: DataFrame, dim_store: Dat
     is_cross_border = F.col("customer_country") != F.col("store_country")
     country_total = F.sum("revenue_cents").over(Window.partitionBy("store_country"))
     return (
-        located.groupBy("customer_country", "store_country", is_cross_border.alias("is_cross_border"))
+        located.groupBy(
+            "customer_country", "store_country", is_cross_border.alias("is_cross_border")
+        )
         .agg(sale_count(), customer_count(), revenue())
         .withColumn("store_country_share", F.try_divide("revenue_cents", country_total))
     )

@@ -37,7 +37,9 @@ def daily_kpis(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
 def subcategory_growth(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Monthly revenue per subcategory, its growth over the calendar month before and its share."""
     monthly = (
-        with_attributes(dated_sales(sales, "product_id", "total_amount"), dim_product, "subcategory")
+        with_attributes(
+            dated_sales(sales, "product_id", "total_amount"), dim_product, "subcategory"
+        )
         .groupBy(month_start("date").alias("month"), "subcategory")
         .agg(revenue())
     )
@@ -47,5 +49,7 @@ def subcategory_growth(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("previous_cents", or_zero(F.sum(current).over(month_before)))
         .withColumn("growth", F.try_divide(current - previous, previous))
-        .withColumn("month_share", F.try_divide(current, F.sum(current).over(Window.partitionBy("month"))))
+        .withColumn(
+            "month_share", F.try_divide(current, F.sum(current).over(Window.partitionBy("month")))
+        )
     )

@@ -10,12 +10,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.builders.calendar import build_dim_date
-from tillhouse.builders.synthetic import DEFAULT_SEED, DimensionSizes, synthesize_dimensions, synthesize_sales
+from tillhouse.builders.synthetic import (
+    DEFAULT_SEED,
+    DimensionSizes,
+    synthesize_dimensions,
+    synthesize_sales,
+)
 from tillhouse.days import whole_year
 from tillhouse.jobs import dimensions, imports, ingest, maintenance, process
 from tillhouse.plans.catalog import PLANS
 from tillhouse.schemas import STAR
 from tillhouse.session import build_session
+from tillhouse.sinks.catalog import register_tables, register_views
 from tillhouse.sinks.exports import export_csv, publish_bundle, publish_feed
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sources.csv_files import read_csv_table
@@ -47,8 +53,11 @@ def generate(
 
 
 def publish(spark: SparkSession, csv_root: str, feed_folder: str) -> None:
-    """Turn five CSV tables into a folder that serves as the sales feed and holds a dimension bundle."""
-    tables = {name: read_csv_table(spark, join_path(csv_root, name), schema) for name, schema in STAR.items()}
+    """Turn five CSV tables into a folder that serves as the feed of sales and dimensions."""
+    tables = {
+        name: read_csv_table(spark, join_path(csv_root, name), schema)
+        for name, schema in STAR.items()
+    }
     publish_feed(tables.pop("fact_sales"), feed_folder)
     publish_bundle(tables, join_path(feed_folder, BUNDLE_RESOURCE))
 
@@ -63,20 +72,32 @@ def process_raw(
     mode: str = process.Cleaning.mode,
 ) -> None:
     """Clean one raw file, or all below a folder, and append the result to the processed table."""
-    process.process_raw(spark, input_path, processed_root, at, process.Cleaning(scope, tuple(keys), mode))
+    process.process_raw(
+        spark, input_path, processed_root, at, process.Cleaning(scope, tuple(keys), mode)
+    )
 
 
 def stream(
-    spark: SparkSession, raw_root: str, processed_root: str, progress_folder: str, interval: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    processed_root: str,
+    progress_folder: str,
+    interval: str | None = None,
 ) -> None:
     """Clean each raw file that has arrived since the last run, exactly once."""
-    stream_process(spark, raw_root, processed_root, Progress(progress_folder, interval)).awaitTermination()
+    stream_process(
+        spark, raw_root, processed_root, Progress(progress_folder, interval)
+    ).awaitTermination()
 
 
 def upsert(spark: SparkSession, input_path: str, processed_root: str) -> DataFrame:
     """Merge corrected sales from raw files into the processed table."""
     root, path = split_input_path(input_path)
-    return maintenance.upsert_sales(RawZone(spark, root).objects(path), processed_root).groupBy("action").count()
+    return (
+        maintenance.upsert_sales(RawZone(spark, root).objects(path), processed_root)
+        .groupBy("action")
+        .count()
+    )
 
 
 def import_csv(spark: SparkSession, input_path: str, import_root: str) -> DataFrame:
@@ -85,9 +106,14 @@ def import_csv(spark: SparkSession, input_path: str, import_root: str) -> DataFr
     return quarantine.groupBy("status").count()
 
 
+def register(spark: SparkSession, processed_root: str, database: str) -> None:
+    """Enter the processed tables in the catalog, or pick up their new months and columns."""
+    register_tables(ProcessedZone(spark, processed_root), database)
+
+
 def sql(spark: SparkSession, processed_root: str, statement: str) -> DataFrame:
     """Run SQL over the processed fact_sales table and the four dimensions."""
-    ProcessedZone(spark, processed_root).register_views()
+    register_views(ProcessedZone(spark, processed_root))
     return spark.sql(statement)
 
 
@@ -117,6 +143,7 @@ COMMANDS = {
     "reprocess": maintenance.reprocess_days,
     "compact": maintenance.compact_sales,
     "import-csv": import_csv,
+    "register": register,
     "sql": sql,
     "plan": plan,
 }
@@ -127,6 +154,7 @@ OPTIONS = {
     "raw_root": {"help": "root of the raw zone"},
     "processed_root": {"help": "root of the processed zone"},
     "input_path": {"help": "one file, or a folder at any depth"},
+    "prefix": {"help": "a folder of the raw zone, such as a year's"},
     "csv_root": {"help": "folder with one CSV folder per table"},
     "feed_folder": {"help": "folder to publish to"},
     "import_root": {"help": "folder for the imported sales and the quarantine"},
@@ -135,6 +163,7 @@ OPTIONS = {
     "first_day": {"type": date.fromisoformat, "help": "yyyy-MM-dd, included"},
     "last_day": {"type": date.fromisoformat, "help": "yyyy-MM-dd, included"},
     "year": {"type": int},
+    "months": {"nargs": "+", "help": "partitions such as year=2025/month=1; by default all"},
     "replay_year": {"type": int, "help": "fetch today's month and day of this year"},
     "now": {"type": _instant, "help": "the clock, in UTC unless it has an offset"},
     "at": {"type": _instant, "help": "the processing time to stamp"},
@@ -143,6 +172,7 @@ OPTIONS = {
     "keys": {"nargs": "+", "help": "the columns that make records duplicates"},
     "mode": {"choices": ["append", "append_new"]},
     "interval": {"help": 'keep running and look for files this often, such as "1 minute"'},
+    "database": {"help": "the catalog database that holds the table names"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
     **{name: {"type": int} for name in ("sales", "products", "stores", "customers", "seed")},
@@ -150,11 +180,15 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Load, clean and analyse retail sales.")
+    parser = argparse.ArgumentParser(
+        prog="tillhouse", description="Load, clean and analyse retail sales."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
                 command.add_argument(
@@ -164,7 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
                     **OPTIONS[parameter.name],
                 )
         if inspect.signature(job).return_annotation is DataFrame:
-            command.add_argument("--output", help="write the result to this new Parquet folder, not the screen")
+            command.add_argument(
+                "--output", help="write the result to this new Parquet folder, not the screen"
+            )
     return parser
 
 

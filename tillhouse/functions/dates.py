@@ -86,7 +86,9 @@ def utc_date(instant: ColumnOrName) -> Column:
 def folder_columns(key: ColumnOrName) -> dict[str, Column]:
     """The zero-padded ``year``, ``month`` and ``day`` folder names of a day key."""
     year, month, day = (part.cast("string") for part in key_parts(key))
-    return {"year": F.lpad(year, 4, "0"), "month": F.lpad(month, 2, "0"), "day": F.lpad(day, 2, "0")}
+    return {
+        "year": F.lpad(year, 4, "0"), "month": F.lpad(month, 2, "0"), "day": F.lpad(day, 2, "0")
+    }
 
 
 def raw_path_of_key(key: ColumnOrName) -> Column:
@@ -102,7 +104,9 @@ def raw_path(day: ColumnOrName) -> Column:
 
 def folder_key(object_key: ColumnOrName) -> Column:
     """The day key in a leading zero-padded ``year=YYYY/month=MM/day=DD/``, else null."""
-    digits = [F.substring(object_key, start, length) for start, length in ((6, 4), (17, 2), (24, 2))]
+    digits = [
+        F.substring(object_key, start, length) for start, length in ((6, 4), (17, 2), (24, 2))
+    ]
     return F.when(as_column(object_key).rlike(_DAY_FOLDER), F.concat(*digits).try_cast("long"))
 
 

@@ -29,7 +29,7 @@ def parse_document(text: ColumnOrName, data_type: DataType) -> Column:
 
 
 def wire_type(schema: StructType) -> StructType:
-    """The type to parse a record with: text fields stay variants, which remember their JSON kind."""
+    """The type to parse a record with: text fields are variants, which keep their JSON kind."""
     return struct_of(
         **{
             field.name: VariantType() if field.dataType in (STRING, DATE) else field.dataType

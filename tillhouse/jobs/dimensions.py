@@ -39,7 +39,9 @@ def load_dimensions(
     Unparsable pages are skipped and listed in the processed zone's ``rejected_pages`` table.
     """
     pages = latest_fetch(read_pages(spark, bundle))
-    unparsable = pages.where(page_records(tables).isNull()).withColumn("size_bytes", F.octet_length("body"))
+    unparsable = pages.where(page_records(tables).isNull()).withColumn(
+        "size_bytes", F.octet_length("body")
+    )
     rejected_pages = ProcessedZone(spark, processed_root).rejected_pages
     append_missing(rejected_pages, unparsable, ["bundle_id", "fetched_at"])
 
@@ -58,11 +60,17 @@ def merge_dimension(pages: DataFrame, processed_root: str, name: str) -> DataFra
     table = ProcessedZone(pages.sparkSession, processed_root).dimension(name).recover()
     key, *attributes = DIMENSIONS[name].names
     stored = table.read().select(key, F.struct(attributes).alias("stored"))
-    fetched = fetched_table(latest_fetch(pages), name).select(key, F.struct(attributes).alias("fetched"))
+    fetched = fetched_table(latest_fetch(pages), name).select(
+        key, F.struct(attributes).alias("fetched")
+    )
     action = _comparison(only_fetched="inserted", only_stored="retained", different="updated")
     members = materialize(
         stored.join(fetched, key, "full")
-        .select(key, F.coalesce("fetched", "stored").alias("member"), action.otherwise("unchanged").alias("action"))
+        .select(
+            key,
+            F.coalesce("fetched", "stored").alias("member"),
+            action.otherwise("unchanged").alias("action"),
+        )
         .select(key, "member.*", "action")
     )
     table.replace(members)
@@ -78,20 +86,26 @@ def dimension_changes(stored: Mapping[str, DataFrame], pages: DataFrame) -> Data
     tables = {name: DIMENSIONS[name] for name in stored}
     keys = ["table_name", "member_id"]
     fetched = fetched_members(latest_fetch(pages), tables)
-    attributes = F.struct(list(dict.fromkeys(name for table in tables.values() for name in table.names[1:])))
+    attributes = F.struct(
+        list(dict.fromkeys(name for table in tables.values() for name in table.names[1:]))
+    )
 
     def changed_in(name: str) -> Column:
         differences = {
             column: ~F.col("stored")[column].eqNullSafe(F.col("fetched")[column])
             for column in tables[name].names[1:]
         }
-        return F.when((F.col("table_name") == name) & (F.col("change") == "altered"), names_where(differences))
+        return F.when(
+            (F.col("table_name") == name) & (F.col("change") == "altered"), names_where(differences)
+        )
 
     return (
         stack_members(stored)
         .select(*keys, attributes.alias("stored"))
         .join(fetched.select(*keys, attributes.alias("fetched")), keys, "full")
-        .withColumn("change", _comparison(only_fetched="added", only_stored="dropped", different="altered"))
+        .withColumn(
+            "change", _comparison(only_fetched="added", only_stored="dropped", different="altered")
+        )
         .where(F.col("change").isNotNull())
         .select(*keys, "change", F.coalesce(*map(changed_in, tables)).alias("changed_columns"))
     )
@@ -126,11 +140,15 @@ def update_history(pages: DataFrame, processed_root: str, name: str) -> None:
     last_change = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).scalar()
     pages = pages.where(F.coalesce(F.col("fetched_at") > last_change, F.lit(True)))
     next_fetch = F.lead("fetched_at").over(Window.orderBy("fetched_at"))
-    fetches, count = materialize_counted(pages.select("fetched_at").distinct().withColumn("valid_to", next_fetch))
+    fetches, count = materialize_counted(
+        pages.select("fetched_at").distinct().withColumn("valid_to", next_fetch)
+    )
     if count == 0:
         return
 
-    listings = lookup(fetched_table(pages, name), fetches, "fetched_at").withColumnRenamed("fetched_at", "valid_from")
+    listings = lookup(
+        fetched_table(pages, name), fetches, "fetched_at"
+    ).withColumnRenamed("fetched_at", "valid_from")
     first_fetch = fetches.agg(F.min("fetched_at")).scalar()
     earlier = stored.withColumn("valid_to", F.coalesce("valid_to", first_fetch))
     table.replace(_versions(listings.union(earlier.select(listings.columns)), DIMENSIONS[name]))
@@ -146,7 +164,10 @@ def _versions(periods: DataFrame, schema: StructType) -> DataFrame:
         periods.withColumn("is_new", is_new)
         .withColumn("version", F.count_if("is_new").over(timeline))
         .groupBy(key, "version", *attributes)
-        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+        )
         .withColumn("is_current", F.col("valid_to").isNull())
     )
 

@@ -13,7 +13,7 @@ QUARANTINED_LINES = combined(EXPORT_LINES, struct_of(status=STRING))
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of export files, each with its ``file_name`` and a ``line_id`` unique in this read."""
+    """The lines of export files, with ``file_name`` and a ``line_id`` unique in this read."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name"),

@@ -68,7 +68,9 @@ def backfill_raw(
     land_raw(fetch_days(spark, source, keys), RawZone.under(spark, raw_root), keys, layout)
 
 
-def landed_manifest(spark: SparkSession, raw_root: str, first_day: date, last_day: date) -> DataFrame:
+def landed_manifest(
+    spark: SparkSession, raw_root: str, first_day: date, last_day: date
+) -> DataFrame:
     """For each ``date`` of a range, its logical ``raw_path`` and what is landed there."""
     landed = RawZone.under(spark, raw_root).landed_days(day_keys(first_day, last_day))
     totals = landed.groupBy("day_key").agg(
@@ -102,7 +104,11 @@ def resume_backfill(
             F.sum(record_count()).alias("records_found"),
         )
     )
-    action = F.when(F.col("is_damaged"), "replaced").when(~F.col("is_damaged"), "kept").otherwise("landed")
+    action = (
+        F.when(F.col("is_damaged"), "replaced")
+        .when(~F.col("is_damaged"), "kept")
+        .otherwise("landed")
+    )
     days = materialize(_for_each_day(found, first_day, last_day).withColumn("action", action))
 
     is_kept = F.col("action") == "kept"

@@ -1,5 +1,6 @@
 """Corrections and repairs of the processed fact table. Each job can be stopped and run again."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DATED_SALES
 from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.processed_zone import BY_MONTH, ProcessedZone, month_partitions
-from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.documents import last_landed, raw_records
 from tillhouse.sources.feed import SalesSource, fetch_days
 from tillhouse.storage import materialize
@@ -39,7 +39,11 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
         .groupBy("sale_id")
         .agg(F.bool_and(F.col("stored").eqNullSafe(F.col("landed"))).alias("is_same"))
     )
-    action = F.when(F.col("is_same"), "unchanged").when(~F.col("is_same"), "updated").otherwise("inserted")
+    action = (
+        F.when(F.col("is_same"), "unchanged")
+        .when(~F.col("is_same"), "updated")
+        .otherwise("inserted")
+    )
     judged = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
     upsert(table, judged.where(F.col("action") != "unchanged"), ["sale_id"], keys_move=True)
     return judged.select("sale_id", "action")
@@ -68,21 +72,29 @@ def reprocess_days(
 
 
 def compact_sales(
-    spark: SparkSession, processed_root: str, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    processed_root: str,
+    months: Sequence[str] | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Keep the earliest copy of each sale and merge each month's files into few, and never more.
 
-    Returns each month's rows and files before and after, and its revenue after.
+    ``months`` limits the job to some partitions. Returns each month's rows and files before and
+    after, and its revenue after.
     """
     table = ProcessedZone(spark, processed_root).sales.recover()
-    before = materialize(_month_sizes(table))
+    before = materialize(_month_sizes(table.read(months)))
     wanted_files = F.least("files", F.ceil(F.col("rows") / rows_per_file)).alias("wanted_files")
-    unique = keep_first(table.read(), ["sale_id"], ["processed_timestamp", "file_id"])
-    sized = lookup(unique.withColumn("period", F.struct(*BY_MONTH)), before.select("period", wanted_files), "period")
-    months = table.partitions_of(before.select("period.*"))
-    table.replace(sized, months, file_number=F.pmod(F.xxhash64("sale_id"), "wanted_files"))
+    unique = keep_first(table.read(months), ["sale_id"], ["processed_timestamp", "file_id"])
+    sized = lookup(
+        unique.withColumn("period", F.struct(*BY_MONTH)),
+        before.select("period", wanted_files),
+        "period",
+    )
+    filled = table.partitions_of(before.select("period.*"))
+    table.replace(sized, filled, file_number=F.pmod(F.xxhash64("sale_id"), "wanted_files"))
 
-    after = _month_sizes(table)
+    after = _month_sizes(table.read(months))
     return before.join(after, "period", "left").select(
         "period.*",
         before.rows.alias("rows_before"),
@@ -93,11 +105,9 @@ def compact_sales(
     )
 
 
-def _month_sizes(table: ParquetTable) -> DataFrame:
-    files = (
-        table.read()
-        .groupBy(*BY_MONTH, F.input_file_name())
-        .agg(F.count("*").alias("rows"), F.sum(sale_cents()).alias("revenue_cents"))
+def _month_sizes(stored: DataFrame) -> DataFrame:
+    files = stored.groupBy(*BY_MONTH, F.input_file_name()).agg(
+        F.count("*").alias("rows"), F.sum(sale_cents()).alias("revenue_cents")
     )
     return files.groupBy(F.struct(*BY_MONTH).alias("period")).agg(
         F.count("*").alias("files"),

@@ -15,15 +15,21 @@ from tillhouse.sinks.table import ParquetTable
 def wide_sales(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Each sale once, with the attributes of all four dimensions; null where a key has no match."""
     wide = with_attributes(distinct_sales(sales), dimensions["dim_date"], "quarter", "is_weekend")
-    wide = with_attributes(wide, dimensions["dim_product"], "product_name", "subcategory", "brand", "unit_cost")
-    wide = with_attributes(wide, dimensions["dim_store"], "store_name", "city", "state", store_country="country")
-    wide = with_attributes(wide, dimensions["dim_customer"], customer_country="country", language="language")
+    wide = with_attributes(
+        wide, dimensions["dim_product"], "product_name", "subcategory", "brand", "unit_cost"
+    )
+    wide = with_attributes(
+        wide, dimensions["dim_store"], "store_name", "city", "state", store_country="country"
+    )
+    wide = with_attributes(
+        wide, dimensions["dim_customer"], customer_country="country", language="language"
+    )
     wide = with_date_partitions(wide)
     return wide.select(*DATED_SALES.names, *wide.drop(*DATED_SALES.names).columns)
 
 
 def build_wide_sales(sales: DataFrame, dimensions: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Replace the table at ``path`` with :func:`wide_sales`, partitioned by month, and return it."""
+    """Replace the table at ``path`` with :func:`wide_sales`, by month, and return it."""
     wide = wide_sales(sales, dimensions)
     table = ParquetTable(sales.sparkSession, path, wide.schema, BY_MONTH)
     table.overwrite(wide)

@@ -9,11 +9,13 @@ from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.analytics.trends import monthly_revenue
 from tillhouse.days import day_keys, whole_year
 from tillhouse.frames import union_all
+from tillhouse.functions.dates import utc_date
 from tillhouse.jobs.ingest import backfill_raw, landed_manifest
 from tillhouse.operators.cleaning import as_processed, clean_sales
 from tillhouse.operators.dedupe import dedupe
@@ -104,18 +106,26 @@ def process_objects(
     table = processed.sales.recover()
     table.widen(cleaning.new_fields)
     with cached(parse_documents(objects, cleaning.schema)) as documents:
-        append_missing(processed.rejected_files, documents.where(is_rejected()), ["file_id"])
+        list_rejected(documents, processed)
         kept = cleaning.kept_records(documents, landed)
         if cleaning.mode == "append":
             table.append(as_processed(kept, at))
         else:
-            append_missing(table, as_processed(first_landed(kept.drop("object_key")), at), ["sale_id"])
+            append_missing(
+                table, as_processed(first_landed(kept.drop("object_key")), at), ["sale_id"]
+            )
+
+
+def list_rejected(documents: DataFrame, processed: ProcessedZone) -> None:
+    """Add the rejected ones among parsed documents to the side output, each file only once."""
+    rejected = documents.where(is_rejected()).withColumn("year", F.year(utc_date("landed_at")))
+    append_missing(processed.rejected_files, rejected, ["file_id"])
 
 
 def backfill_processed(
     spark: SparkSession, prefix: str, processed_root: str, at: datetime | None = None
 ) -> None:
-    """Clean everything below a prefix as one batch, so one row per order survives across its days."""
+    """Clean everything below a prefix as one batch: one row per order across all its days."""
     process_raw(spark, prefix, processed_root, at, Cleaning(scope="batch"))
 
 

@@ -49,11 +49,13 @@ class MonthlySummary:
 
     def refresh(self, objects: DataFrame) -> None:
         """Count the unseen sales in raw objects, each as it first landed and in its own month."""
-        records = explode_records(parse_fields(objects.drop("object_key"), "sale_id", *_SALE_FIELDS))
+        records = explode_records(
+            parse_fields(objects.drop("object_key"), "sale_id", *_SALE_FIELDS)
+        )
         self._count(first_landed(records), is_added=True)
 
     def read(self) -> DataFrame:
-        """Per month and store: ``sales``, ``revenue_cents`` and the ``added_sales`` of refreshes."""
+        """Per month and store: ``sales``, ``revenue_cents`` and the refreshes' ``added_sales``."""
         return self._totals.read().drop("last_batch")
 
     @property
@@ -64,12 +66,16 @@ class MonthlySummary:
         self._totals.recover()
         ledger = Location(self.spark, self.path) / "counted"
         attempts = ledger.children()
-        recorded = {number: batch for number, batch in enumerate(attempts) if (batch / "_recorded").exists()}
+        recorded = {
+            number: batch for number, batch in enumerate(attempts) if (batch / "_recorded").exists()
+        }
         for number, batch in recorded.items():
             self._add(batch, number)
 
         unseen = sales.join(self._sales_of(*recorded.values()), "sale_id", "left_anti")
-        entries = with_date_partitions(unseen).withColumns({"cents": sale_cents(), "is_added": F.lit(is_added)})
+        entries = with_date_partitions(unseen).withColumns(
+            {"cents": sale_cents(), "is_added": F.lit(is_added)}
+        )
         batch = ledger / f"{len(attempts):08d}"
         conform(entries, _COUNTED_SALES).write.parquet(batch.path)
         (batch / "_recorded").create()

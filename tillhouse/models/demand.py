@@ -17,7 +17,9 @@ LEVEL_HALF_LIFE_DAYS = 28
 NEGLIGIBLE = 1e-9
 
 
-def forecast_store_demand(sales: DataFrame, first_day: date, cutoff: date, horizon_days: int = 28) -> DataFrame:
+def forecast_store_demand(
+    sales: DataFrame, first_day: date, cutoff: date, horizon_days: int = 28
+) -> DataFrame:
     """Forecast each store's daily sales after the cut-off, next to a flat baseline and the truth.
 
     The forecast is the whole chain's mean for that weekday times the store's share of it, with
@@ -27,7 +29,9 @@ def forecast_store_demand(sales: DataFrame, first_day: date, cutoff: date, horiz
     days = days.withColumn("weekday", F.weekday("date"))
     is_past = F.col("date") <= cutoff
     seven_weekdays = (
-        days.where(is_past).groupBy("weekday").agg((F.sum("sales") / F.count_distinct("date")).alias("chain_sales"))
+        days.where(is_past)
+        .groupBy("weekday")
+        .agg((F.sum("sales") / F.count_distinct("date")).alias("chain_sales"))
     )
     days = days.join(F.broadcast(seven_weekdays), "weekday", "left")
 
@@ -58,7 +62,8 @@ def discount_response(sales: DataFrame, dim_product: DataFrame, min_sales: int =
     The line is null for fewer than ``min_sales`` sales or a single discount value.
     """
     plausible = sales.where(
-        F.col("quantity").between(*domains.QUANTITY_RANGE) & F.col("discount").between(*domains.DISCOUNT_RANGE)
+        F.col("quantity").between(*domains.QUANTITY_RANGE)
+        & F.col("discount").between(*domains.DISCOUNT_RANGE)
     )
     can_fit = (F.count("*") >= min_sales) & (F.min("discount") < F.max("discount"))
 
@@ -66,7 +71,11 @@ def discount_response(sales: DataFrame, dim_product: DataFrame, min_sales: int =
         return F.when(can_fit, F.when(F.abs(coefficient) > NEGLIGIBLE, coefficient).otherwise(0.0))
 
     return (
-        with_attributes(distinct_sales(plausible, "product_id", "quantity", "discount"), dim_product, "subcategory")
+        with_attributes(
+            distinct_sales(plausible, "product_id", "quantity", "discount"),
+            dim_product,
+            "subcategory",
+        )
         .groupBy("subcategory")
         .agg(
             sale_count(),

@@ -16,7 +16,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.operators.dedupe import with_real_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_running
-from tillhouse.storage import materialize, materialize_counted
+from tillhouse.storage import materialize
 
 # Two first purchases are close together if they are at most this many apart.
 CONTEXT = 16
@@ -26,23 +26,24 @@ MIN_CONFIDENCE = 0.005
 SHRINKAGE = 20
 # Scores are summed as integers in these units, so the order of summing cannot change a rank.
 SCORE_UNITS = 10**15
-PLACES_PER_ROW = 4096
 
 
 def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
-    """Each customer's ``top`` products by score, among those that they had not bought by the cut-off.
+    """Each customer's ``top`` products, among those that they had not bought by the cut-off.
 
     Scoring the products that rules lead to, and enough of the most popular ones to outnumber the
     customer's own, finds exactly the best ``top``: any other product scores lower than these.
     """
     history = materialize(_history(sales, cutoff))
-    popular, catalogue_size = materialize_counted(_popularity(history))
+    popular = materialize(_popularity(history))
 
     rules = materialize(_rules(history))
-    suggested = lookup(history, rules, "product_id", "inner").select("customer_id", F.inline("rules"))
+    suggested = lookup(
+        history, rules, "product_id", "inner"
+    ).select("customer_id", F.inline("rules"))
     owned = history.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    ranks = _popular_ranks(history, top, catalogue_size)
-    fallback = lookup(ranks, popular.select("place", "product_id"), "place").drop("place")
+    places = _popular_places(history, top)
+    fallback = lookup(places, popular.select("place", "product_id"), "place", "inner")
     candidates = (
         union_all([suggested, owned, fallback])
         .groupBy("customer_id", "product_id")
@@ -61,23 +62,32 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
 
 def _history(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's different products, with the ``step`` at which they first bought each."""
-    known = sales.dropna(subset=["customer_id", "product_id"]).where(F.col("date_id") <= key_of(cutoff))
+    known = sales.dropna(
+        subset=["customer_id", "product_id"]
+    ).where(F.col("date_id") <= key_of(cutoff))
     first_purchases = (
         with_real_date(known)
         .groupBy("customer_id", "product_id")
         .agg(F.min("date").alias("date"), F.lit(1).alias("products"))
         .withColumn("tie_break", F.xxhash64("customer_id", "product_id"))
     )
-    ordered = with_running(first_purchases, ["customer_id"], ["date", "tie_break", "product_id"], sums=["products"])
-    return ordered.select("customer_id", "product_id", F.col("products_before").alias("step"), "products_total")
+    ordered = with_running(
+        first_purchases, ["customer_id"], ["date", "tie_break", "product_id"], sums=["products"]
+    )
+    return ordered.select(
+        "customer_id", "product_id", F.col("products_before").alias("step"), "products_total"
+    )
 
 
 def _popularity(history: DataFrame) -> DataFrame:
     """Each product's ``place`` by number of buyers, from 0, and its ``share`` of all purchases."""
     products = history.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), (-F.count("*")).alias("descending"), F.lit(1).alias("products")
+        F.count("*").alias("buyers"),
+        (-F.count("*")).alias("descending"),
+        F.lit(1).alias("products"),
     )
-    return with_running(products, [], ["descending", "product_id"], sums=["products", "buyers"]).select(
+    ordered = with_running(products, [], ["descending", "product_id"], sums=["products", "buyers"])
+    return ordered.select(
         "product_id",
         F.col("products_before").alias("place"),
         F.floor(F.col("buyers") / F.col("buyers_total") * SCORE_UNITS).alias("share"),
@@ -87,7 +97,9 @@ def _popularity(history: DataFrame) -> DataFrame:
 def _rules(history: DataFrame) -> DataFrame:
     """Per product, its ``rules``: the products it leads to and how confidently."""
     steps = history.select("customer_id", "step", "product_id")
-    ahead = steps.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)))
+    ahead = steps.withColumn(
+        "step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT))
+    )
     ends = F.col("product_id"), F.col("other")
     pairs = materialize(
         ahead.join(steps.withColumnRenamed("product_id", "other"), ["customer_id", "step"])
@@ -95,10 +107,14 @@ def _rules(history: DataFrame) -> DataFrame:
         .count()
     )
     both_ways = pairs.union(pairs.select("other", "product_id", "count"))
-    observations = materialize(both_ways.groupBy("product_id").agg(F.sum("count").alias("observations")))
+    observations = materialize(
+        both_ways.groupBy("product_id").agg(F.sum("count").alias("observations"))
+    )
     # A pair seen once is taken for chance.
     confidence = (F.col("count") - 1) / (F.col("observations") + SHRINKAGE)
-    rule = F.struct(F.col("other").alias("product_id"), F.floor(confidence * SCORE_UNITS).alias("confidence"))
+    rule = F.struct(
+        F.col("other").alias("product_id"), F.floor(confidence * SCORE_UNITS).alias("confidence")
+    )
     return (
         lookup(both_ways.where(F.col("count") > 1), observations, "product_id")
         .where(confidence >= MIN_CONFIDENCE)
@@ -107,13 +123,8 @@ def _rules(history: DataFrame) -> DataFrame:
     )
 
 
-def _popular_ranks(history: DataFrame, top: int, catalogue_size: int) -> DataFrame:
-    """For each customer, as many places of the popularity list as leave ``top`` they do not own."""
-    last = F.least(F.col("products_total") + top, F.lit(catalogue_size)) - 1
-    start = F.col("step")
-    is_last_row = start + PLACES_PER_ROW >= F.col("products_total")
-    end = F.when(is_last_row, last).otherwise(start + PLACES_PER_ROW - 1)
-    # A customer with a long history has the places shared out among their history rows.
-    return history.where(start % PLACES_PER_ROW == 0).select(
-        "customer_id", F.explode(F.sequence(start, end)).alias("place")
-    )
+def _popular_places(history: DataFrame, top: int) -> DataFrame:
+    """Each customer's places on the popularity list: one per owned product, and ``top`` more."""
+    step = F.col("step")
+    extra = F.when(step == F.col("products_total") - 1, top).otherwise(0)
+    return history.select("customer_id", F.explode(F.sequence(step, step + extra)).alias("place"))

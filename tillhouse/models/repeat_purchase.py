@@ -15,10 +15,11 @@ SMOOTHING_DAYS = 60
 
 
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 92) -> DataFrame:
-    """Each customer's ``probability`` of buying in the days after the cut-off, and whether they did.
+    """Each customer's ``probability`` of buying soon after the cut-off, and whether they did.
 
     A logistic regression learns on the same question asked one horizon earlier, so even its labels
-    end at the cut-off. It sees how often a customer buys and how overdue they are by their own pace.
+    end at the cut-off. It sees how often a customer buys and how overdue they are by their own
+    pace.
     """
     purchases = with_real_date(sales.where(F.isnotnull("customer_id")))
     purchase_days = materialize(purchases.select("customer_id", "date").distinct())
@@ -29,14 +30,16 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 9
 
 
 def _fitted_probability(customers: DataFrame) -> Column:
-    """The model as a plain expression of ``features``; a smoothed rate if an outcome never occurs."""
+    """The model as an expression of ``features``; a smoothed rate if an outcome never occurs."""
     label = F.col("bought_again").cast("double").alias("label")
     with cached(customers.select(array_to_vector("features").alias("features"), label)) as examples:
         total, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if returned in (0, total):
             return F.lit((returned + 1) / (total + 2))
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    terms = [F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
+    terms = [
+        F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)
+    ]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

@@ -16,7 +16,9 @@ from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.storage import cached, materialize, materialize_counted
 
 
-def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 8, seed: int = 42) -> DataFrame:
+def customer_segments(
+    sales: DataFrame, segments: int = 5, restarts: int = 8, seed: int = 42
+) -> DataFrame:
     """Cluster buyers by activity and by their shares of discounted, mobile and credit card sales.
 
     k-means runs on the distinct standardised habits, weighted by their customers, which are far
@@ -34,7 +36,9 @@ def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 8, se
     described = customers.withColumn("habits", array_to_vector(F.array(F.log("sales"), *traits)))
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(described)
     distinct_habits = materialize(described.groupBy("habits").count())
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=50, tol=0.005)
+    kmeans = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=50, tol=0.005
+    )
     with cached(scaler.transform(distinct_habits)) as points, ThreadPoolExecutor(restarts) as pool:
         fit = inheritable_thread_target(sales.sparkSession)(partial(kmeans.fit, points))
         models = list(pool.map(fit, [{kmeans.seed: seed + attempt} for attempt in range(restarts)]))

@@ -2,18 +2,17 @@
 
 Baskets stay (basket, item) rows and are never gathered into arrays. Each of the largest baskets
 becomes one bit in a per-item mask, so what items share through them is a bitwise AND rather than
-a list of pairs. PageRank needs no pairs at all: scores flow through the baskets themselves.
+a list of pairs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
-from tillhouse.operators.joins import HotKeys, lookup
-from tillhouse.storage import cached, materialize, materialize_counted
+from tillhouse.operators.joins import lookup
+from tillhouse.storage import materialize, materialize_counted
 
 MASK_BITS = 63
-ITERATIONS_PER_CHECKPOINT = 4
 
 
 class Baskets:
@@ -26,7 +25,9 @@ class Baskets:
     def __init__(self, rows: DataFrame):
         members = materialize(rows.select("basket", "item").dropna().distinct())
         self.sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        largest = [row.basket for row in self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
+        largest = [
+            row.basket for row in self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS)
+        ]
         place = F.array_position(F.lit(largest).cast("array<long>"), F.col("basket")).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
         self.members = members.withColumn("bit", F.when(place > 0, bit).otherwise(0))
@@ -60,15 +61,21 @@ class Baskets:
             levels.append(frequent)
             if size == max_size or found <= size:
                 return union_all(levels)
-            occurrences = materialize(lookup(candidates, frequent.select("items"), "items", "inner"))
+            occurrences = materialize(
+                lookup(candidates, frequent.select("items"), "items", "inner")
+            )
 
     def neighbour_counts(self) -> DataFrame:
         """For each ``item`` that shares a basket, its number of different ``neighbours``."""
         ordinary = lookup(self.members.where("bit = 0"), self.items.select("item", "mask"), "item")
-        others = ordinary.select("basket", F.col("item").alias("other"), F.col("mask").alias("theirs"))
+        others = ordinary.select(
+            "basket", F.col("item").alias("other"), F.col("mask").alias("theirs")
+        )
         through_ordinary = (
             ordinary.join(others, "basket")
-            .where((F.col("item") < F.col("other")) & (F.col("mask").bitwiseAND(F.col("theirs")) == 0))
+            .where(
+                (F.col("item") < F.col("other")) & (F.col("mask").bitwiseAND(F.col("theirs")) == 0)
+            )
             .select("item", "other")
             .distinct()
             .select(F.explode(F.array("item", "other")).alias("item"), F.lit(1).alias("neighbours"))
@@ -90,7 +97,9 @@ class Baskets:
         memberships = (
             self.items.groupBy("mask")
             .count()
-            .withColumn("bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0)))
+            .withColumn(
+                "bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0))
+            )
             .withColumn("larger", F.col("mask").bitwiseAND(F.col("bit") - 1))
         )
         classes = memberships.groupBy("bit", "larger").agg(F.sum("count").alias("size"))
@@ -107,65 +116,15 @@ class Baskets:
             .agg((F.sum("gain") - 1).alias("neighbours"))
         )
 
-    def page_rank(self, nodes: DataFrame, damping: float, iterations: int) -> DataFrame:
-        """The PageRank ``score`` of each ``item`` in ``nodes``, which must list all items once.
-
-        Two items are linked with the number of baskets they share. An item receives the shares of
-        all members of each of its baskets, less its own, so an iteration is linear in the rows.
-        Items without links spread their score evenly; they all have the same score, the floor.
-        """
-        links = materialize(self._links(nodes))
-        total, unlinked = links.where("own").agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-        floor = 1 / max(total, 1)
-        scores = links.where("own").select("item", "strength", F.lit(floor).alias("score"))
-
-        hot_items, hot_hubs = HotKeys.find(links, "item"), HotKeys.find(links, "hub")
-        item_keys, hub_keys = ["item", "salt"], ["hub", "own", "salt"]
-        with (
-            cached(hot_items.spread(links.select("item", "hub", "own")).repartition(*item_keys)) as outward,
-            cached(hot_hubs.spread(links).repartition(*hub_keys)) as inward,
-        ):
-            for iteration in range(1, iterations + 1):
-                floor = (1 - damping + damping * unlinked * floor) / max(total, 1)
-                shares = scores.select("item", (F.col("score") / F.greatest("strength", F.lit(1))).alias("share"))
-                pooled = (
-                    outward.join(hot_items.replicate(shares).hint("shuffle_hash"), item_keys)
-                    .groupBy("hub", "own")
-                    .agg(F.sum("share").alias("pool"))
-                )
-                scores = (
-                    inward.join(hot_hubs.replicate(pooled).hint("shuffle_hash"), hub_keys)
-                    .groupBy("item", "strength")
-                    .agg((floor + damping * F.sum(F.col("pool") * F.col("weight"))).alias("score"))
-                )
-                if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                    scores = materialize(scores)
-        return scores.select("item", "score")
-
-    def _links(self, nodes: DataFrame) -> DataFrame:
-        """Each item's ``hub`` rows: its shared baskets, and its ``own`` hub that takes its share back."""
-        sizes = materialize(self.sizes.where("size > 1"))
-        shared = lookup(self.members.select("basket", "item"), sizes, "basket", "inner")
-        degrees = materialize(
-            union_all([shared, nodes.select("item")])
-            .groupBy("item")
-            .agg(F.count("basket").alias("baskets"), F.sum(F.coalesce(F.col("size") - 1, F.lit(0))).alias("strength"))
-        )
-        to_baskets = lookup(shared, degrees, "item").select(
-            "item", "strength", F.col("basket").alias("hub"), F.lit(False).alias("own"), F.lit(1).alias("weight")
-        )
-        to_itself = degrees.select(
-            "item", "strength", F.col("item").alias("hub"), F.lit(True).alias("own"), (-F.col("baskets")).alias("weight")
-        )
-        return to_baskets.unionByName(to_itself)
-
 
 def _extended(occurrences: DataFrame, size: int) -> DataFrame:
     """Join the sets in a basket that differ only in their last item into sets of ``size`` items."""
     split = occurrences.withColumns(
         {"prefix": F.slice("items", 1, size - 2), "last": F.element_at("items", -1)}
     )
-    siblings = split.select("basket", "prefix", F.col("last").alias("next"), F.col("mask").alias("theirs"))
+    siblings = split.select(
+        "basket", "prefix", F.col("last").alias("next"), F.col("mask").alias("theirs")
+    )
     return (
         split.join(siblings, ["basket", "prefix"])
         .where(F.col("last") < F.col("next"))

@@ -54,7 +54,9 @@ def unwrap_records(rows: DataFrame, column: str = "array") -> DataFrame:
 
 def stamp_processed(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """Add ``processed_timestamp``: the given time, or the time at which the query starts."""
-    return rows.withColumn("processed_timestamp", F.current_timestamp() if at is None else F.lit(at))
+    return rows.withColumn(
+        "processed_timestamp", F.current_timestamp() if at is None else F.lit(at)
+    )
 
 
 def with_month(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
         for end in ("node", "other")
     ]
-    offers = links.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("best"))
+    offers = links.select(
+        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("best")
+    )
     return offers.groupBy("node").agg(F.min_by("best.id", "best.hash").alias("leader"))
 
 

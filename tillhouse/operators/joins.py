@@ -9,40 +9,54 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_of
 from tillhouse.session import parallelism
 from tillhouse.sizing import fits_broadcast
 
-# Any other key holds under 1% of the rows and is left to adaptive skew handling.
-SALTED_KEYS = 100
+# Any further key holds under 1% of the rows and is left to adaptive skew handling.
+MAX_HOT_KEYS = 100
+# A hot key is cut into pieces of at most a quarter of what one task should get.
+PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join key, by hash, and how many ways to split each."""
+    """The overfull values of a join key, by hash, each with its number of salts.
+
+    Salts are in proportion to a key's share of the rows, so the copies that they add to the other
+    side of a join are bounded by the size of the cluster.
+    """
 
     key: str
-    hashes: tuple[int, ...]
-    salts: int
+    salts: dict[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
         counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-        top = counts.orderBy(F.desc("count"), "hash").take(SALTED_KEYS)
-        return cls(key, tuple(row["hash"] for row in top), parallelism(rows.sparkSession))
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        salts = F.least("count", F.ceil(share * PIECES_PER_TASK * parallelism(rows.sparkSession)))
+        hot = counts.select("hash", salts.alias("salts")).where(F.col("salts") > 1)
+        return cls(key, dict(hot.orderBy(F.desc("salts"), "hash").take(MAX_HOT_KEYS)))
 
-    @cached_property
-    def _ways(self) -> Column:
-        is_hot = F.xxhash64(self.key).isin(*self.hashes)
-        return F.when(is_hot, self.salts).otherwise(1).cast("long")
+    @property
+    def join_keys(self) -> list[str]:
+        return [self.key, "salt"] if self.salts else [self.key]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Add a ``salt`` that shares out each hot key's rows, the same way on every retry."""
-        return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), self._ways))
+        """Share out each hot key's rows among its salts, the same way on every retry."""
+        if not self.salts:
+            return rows
+        return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), self._salt_count))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Copy each hot key's row once for every ``salt``."""
-        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._ways - 1)))
+        """Copy each hot key's row once for every one of its salts."""
+        if not self.salts:
+            return table
+        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+
+    @cached_property
+    def _salt_count(self) -> Column:
+        salts = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+        return F.coalesce(salts.cast("map<long, long>")[F.xxhash64(self.key)], F.lit(1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -54,10 +68,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = HotKeys.find(rows, key)
-    return hot.spread(rows).join(hot.replicate(table), [key, "salt"], how).drop("salt")
+    return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop("salt")
 
 
-def with_attributes(rows: DataFrame, dimension: DataFrame, *names: str, **renamed: str) -> DataFrame:
+def with_attributes(
+    rows: DataFrame, dimension: DataFrame, *names: str, **renamed: str
+) -> DataFrame:
     """Add columns of a dimension by its id; a null or unknown id leaves them null.
 
     ``store_country="country"`` adds the dimension's ``country`` under the name ``store_country``.
@@ -67,11 +83,6 @@ def with_attributes(rows: DataFrame, dimension: DataFrame, *names: str, **rename
     return lookup(rows, dimension.select(key, *names, *aliases), key)
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    known = others.select([F.col(key).alias(f"known_{key}") for key in keys]).distinct()
-    return rows.join(known, all_of(F.col(key).eqNullSafe(F.col(f"known_{key}")) for key in keys), how)
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others, null being equal to null."""
     return _filter_by_keys(rows, others, keys, "left_semi")
@@ -80,3 +91,8 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others, null being equal to null."""
     return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    known = others.select(F.struct(*keys).alias("known_key")).distinct()
+    return rows.join(known, F.struct(*keys) == F.col("known_key"), how)

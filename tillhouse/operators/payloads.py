@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import stack, union_all
 from tillhouse.functions.columns import quotient
-from tillhouse.functions.json_text import json_ready, record_json
+from tillhouse.functions.json_text import KEEP_NULLS, json_ready, record_json
 from tillhouse.operators.running import with_running
 from tillhouse.schemas import only
 
@@ -29,8 +29,9 @@ def to_json_records(
     which Spark limits to 2 GB. Objects hold ``fields``, by default all columns. Copies of a row
     travel through the shuffles as one row and a count.
     """
-    record = record_json(only(rows.schema, fields or rows.columns)).alias("record")
-    counted = rows.groupBy(*by, *order_by, record).agg(F.count("*").alias("copies"))
+    record = json_ready(only(rows.schema, fields or rows.columns)).alias("record")
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    counted = counted.select(*by, *order_by, record, "copies")
     if page_records is not None:
         counted = _with_pages(counted, by, [*order_by, "record"], page_records)
         by = [*by, "page"]
@@ -51,17 +52,19 @@ def _with_pages(
     return (
         with_running(counted, by, order_by, sums=["copies"])
         .withColumn("page", F.explode(pages))
-        .withColumn("copies", F.least(end, page_start + page_records) - F.greatest(start, page_start))
+        .withColumn(
+            "copies", F.least(end, page_start + page_records) - F.greatest(start, page_start)
+        )
     )
 
 
 def _json_array(entries: Column) -> Column:
-    texts = F.transform(entries, lambda entry: F.array_repeat(entry.record, entry.copies.cast("int")))
-    return F.concat(F.lit("["), F.array_join(F.flatten(texts), ","), F.lit("]"))
+    runs = F.transform(entries, lambda run: F.array_repeat(run.record, run.copies.cast("int")))
+    return F.to_json(F.flatten(runs), KEEP_NULLS)
 
 
 def bundle_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the tables as a JSON ``record``, with its table's name and place in the bundle."""
+    """Every row of the tables as a JSON ``record``, with its table's name and place."""
     return stack(
         {
             name: table.select(

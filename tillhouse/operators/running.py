@@ -33,7 +33,8 @@ def with_running(
     For each column in ``sums``, ``<column>_before`` is its sum over the earlier rows (0 for the
     first) and ``<column>_total`` its sum over the group. For each column in ``maxima``,
     ``<column>_before`` is its greatest earlier value (null for the first). ``order_by`` is
-    ascending and must have no ties within a group. Without ``partition_by``, all rows are one group.
+    ascending and must have no ties within a group. Without ``partition_by``, all rows are one
+    group.
     """
     group = F.struct(*partition_by) if partition_by else F.lit(0)
     stored, count = materialize_counted(rows.withColumn("_group", group))
@@ -44,7 +45,10 @@ def with_running(
     carried = (
         sliced.where("_is_cut")
         .groupBy("_group", "_slice")
-        .agg(*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima])
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            *[F.max(name).alias(name) for name in maxima],
+        )
         .select(
             "_group",
             "_slice",
@@ -58,7 +62,8 @@ def with_running(
     earlier_rows = own_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     added = {}
     for name in sums:
-        added[f"{name}_before"] = or_zero(f"_carried_{name}") + or_zero(F.sum(name).over(earlier_rows))
+        within_slice = F.sum(name).over(earlier_rows)
+        added[f"{name}_before"] = or_zero(f"_carried_{name}") + or_zero(within_slice)
         added[f"{name}_total"] = F.coalesce(f"_whole_{name}", F.sum(name).over(own_slice))
     for name in maxima:
         added[f"{name}_before"] = F.greatest(f"_carried_{name}", F.max(name).over(earlier_rows))
@@ -67,7 +72,7 @@ def with_running(
 
 
 def _with_slices(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which never falls along a group's order, and whether the group ``_is_cut``."""
+    """Add ``_slice``, which never falls along a group's order, and whether it ``_is_cut``."""
     wanted = max(count // ROWS_PER_SLICE, SLICES_PER_TASK * parallelism(rows.sparkSession))
     wanted = min(wanted, MAX_CUTS)
     place = F.struct(*order_by)

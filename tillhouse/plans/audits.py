@@ -22,7 +22,9 @@ AUDITED_PATHS = (
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sales into valid ones and a quarantine; each sale's verdict as stored."""
     work = Workspace(spark, data_dir)
-    stored = union_all(validation.split_valid_sales(work.table("fact_sales"), work.path("validated")))
+    stored = union_all(
+        validation.split_valid_sales(work.table("fact_sales"), work.path("validated"))
+    )
     return stored.select("sale_id", F.isnull("reasons").alias("is_valid"), "reasons", "copies")
 
 
@@ -33,7 +35,9 @@ def recompute_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values that match no dimension row, with the sales they affect."""
-    return validation.orphan_keys(read_table(spark, data_dir, "fact_sales"), read_dimensions(spark, data_dir))
+    return validation.orphan_keys(
+        read_table(spark, data_dir, "fact_sales"), read_dimensions(spark, data_dir)
+    )
 
 
 def dedupe_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily sales, scored against the same weekday of the eight weeks before."""
-    return outliers.store_day_anomalies(read_table(spark, data_dir, "fact_sales"), *whole_year(SALES_YEAR))
+    return outliers.store_day_anomalies(
+        read_table(spark, data_dir, "fact_sales"), *whole_year(SALES_YEAR)
+    )
 
 
 def raw_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +86,9 @@ def reconcile_raw_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's stretches of days without raw records, and the source sales that they hide."""
-    return raw_audit.coverage_gaps(*read_tables(spark, data_dir, "raw_files", "fact_sales"), *whole_year(SALES_YEAR))
+    return raw_audit.coverage_gaps(
+        *read_tables(spark, data_dir, "raw_files", "fact_sales"), *whole_year(SALES_YEAR)
+    )
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

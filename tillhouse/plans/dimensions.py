@@ -1,9 +1,14 @@
 """Loading the dimensions and following their changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.builders.calendar import build_dim_date
 from tillhouse.frames import stack_members
 from tillhouse.jobs import dimensions
+from tillhouse.operators.dedupe import with_real_date
 from tillhouse.plans.workspace import Workspace
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sinks.snapshots import snapshot_parquet
@@ -13,7 +18,9 @@ from tillhouse.sources.tables import read_table
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest fetch into both zones and return the four Parquet snapshots, stacked."""
     work = Workspace(spark, data_dir)
-    dimensions.load_dimensions(spark, work.table("dimension_bundles"), work.raw_root, work.processed.root)
+    dimensions.load_dimensions(
+        spark, work.table("dimension_bundles"), work.raw_root, work.processed.root
+    )
     return stack_members({name: work.processed.dimension(name).read() for name in DIMENSIONS})
 
 
@@ -21,13 +28,18 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers after merging in the latest fetch, with what happened to each."""
     work = Workspace(spark, data_dir)
     snapshot_parquet(work.table("dim_customer"), work.processed.root, "dim_customer")
-    actions = dimensions.merge_dimension(work.table("dimension_bundles"), work.processed.root, "dim_customer")
+    actions = dimensions.merge_dimension(
+        work.table("dimension_bundles"), work.processed.root, "dim_customer"
+    )
     return work.processed.dimension("dim_customer").read().join(actions, "customer_id")
 
 
 def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading the latest fetch would add, drop or alter among products, stores and customers."""
-    stored = {name: read_table(spark, data_dir, name) for name in ("dim_product", "dim_store", "dim_customer")}
+    """What the latest fetch would add, drop or alter among products, stores and customers."""
+    stored = {
+        name: read_table(spark, data_dir, name)
+        for name in ("dim_product", "dim_store", "dim_customer")
+    }
     return dimensions.dimension_changes(stored, read_table(spark, data_dir, "dimension_bundles"))
 
 
@@ -43,3 +55,10 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     snapshot_parquet(work.table("dim_date"), work.processed.root, "dim_date")
     return dimensions.extend_calendar(work.table("fact_sales"), work.processed.root)
+
+
+def build_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh date dimension from the first to the last day with a sale."""
+    dates = with_real_date(read_table(spark, data_dir, "fact_sales"))
+    first_day, last_day = dates.agg(F.min("date"), F.max("date")).first()
+    return build_dim_date(spark, first_day or date.max, last_day or date.min)

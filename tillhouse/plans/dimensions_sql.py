@@ -6,12 +6,16 @@ from tillhouse.schemas import DIM_PRODUCT, DIMENSIONS
 
 def _members(table: str) -> str:
     key = DIMENSIONS[table].names[0]
-    return f"SELECT '{table}' AS table_name, * RENAME ({key} AS member_id) FROM {last_fetched(table)}"
+    return (
+        f"SELECT '{table}' AS table_name, * RENAME ({key} AS member_id) FROM {last_fetched(table)}"
+    )
 
 
 def _changes(table: str) -> str:
     key, *attributes = DIMENSIONS[table].names
-    differing = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM f.{name} THEN '{name}' END" for name in attributes)
+    differing = ", ".join(
+        f"CASE WHEN s.{name} IS DISTINCT FROM f.{name} THEN '{name}' END" for name in attributes
+    )
     return f"""
         SELECT '{table}' AS table_name, coalesce(s.{key}, f.{key}) AS member_id,
                CASE WHEN s.{key} IS NULL THEN 'added' WHEN f.{key} IS NULL THEN 'dropped'
@@ -42,21 +46,33 @@ WITH fetches AS (
 listed AS (SELECT * FROM {fetched("dim_product")} JOIN fetches USING (fetched_at)),
 starts AS (
     SELECT a.* FROM listed AS a
-    ANTI JOIN listed AS b ON b.fetched_at = a.previous_at AND {same_fields("a", "b", DIM_PRODUCT.names)}),
+    ANTI JOIN listed AS b
+         ON b.fetched_at = a.previous_at AND {same_fields("a", "b", DIM_PRODUCT.names)}),
 ends AS (
     SELECT a.product_id, a.fetched_at, min(later.fetched_at) AS valid_to
     FROM starts AS a JOIN fetches AS later ON later.fetched_at > a.fetched_at
-    ANTI JOIN listed AS b ON b.fetched_at = later.fetched_at AND {same_fields("a", "b", DIM_PRODUCT.names)}
+    ANTI JOIN listed AS b
+         ON b.fetched_at = later.fetched_at AND {same_fields("a", "b", DIM_PRODUCT.names)}
     GROUP BY ALL)
-SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY fetched_at))::INT AS version,
+SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY fetched_at))::INT
+     AS version,
        product_name, category, subcategory, brand, unit_cost,
        fetched_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM starts LEFT JOIN ends USING (product_id, fetched_at)
 """
 
+_CALENDAR_COLUMNS = """
+strftime(d, '%Y%m%d')::BIGINT AS date_id, d AS full_date, day(d) AS day, month(d) AS month,
+year(d) AS year, quarter(d) AS quarter, isodow(d) - 1 AS day_of_week, isodow(d) > 5 AS is_weekend
+"""
+
+BUILD_SALES_CALENDAR = f"""
+SELECT {_CALENDAR_COLUMNS}
+FROM (SELECT min(date) + unnest(range(max(date) - min(date) + 1))::INT AS d FROM {DATED_SALES})
+"""
+
 EXTEND_CALENDAR = f"""
-SELECT strftime(d, '%Y%m%d')::BIGINT AS date_id, d AS full_date, day(d) AS day, month(d) AS month,
-       year(d) AS year, quarter(d) AS quarter, isodow(d) - 1 AS day_of_week, isodow(d) > 5 AS is_weekend
+SELECT {_CALENDAR_COLUMNS}
 FROM (SELECT y, make_date(y, 1, 1) + unnest(range(366))::INT AS d
       FROM (SELECT DISTINCT year(date) AS y FROM {DATED_SALES}))
 WHERE year(d) = y AND date_id NOT IN (SELECT stored.date_id FROM dim_date AS stored)

@@ -42,7 +42,9 @@ def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily sales, forecast four weeks past the cut-off."""
-    return demand.forecast_store_demand(read_table(spark, data_dir, "fact_sales"), date(SALES_YEAR, 1, 1), CUTOFF)
+    return demand.forecast_store_demand(
+        read_table(spark, data_dir, "fact_sales"), date(SALES_YEAR, 1, 1), CUTOFF
+    )
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Handing data to other systems and analysts, and taking in theirs."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import stack, union_all
+from tillhouse.frames import stack, stack_members, union_all
 from tillhouse.jobs.imports import import_sales
 from tillhouse.jobs.marts import build_wide_sales
 from tillhouse.operators.cleaning import answer_requests, as_processed
@@ -13,8 +14,10 @@ from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.payloads import bundle_tables, to_json_records
 from tillhouse.plans.workspace import SALES_YEAR, Workspace
 from tillhouse.schemas import DATED_SALES, FACT_SALES, STAR
+from tillhouse.sinks.catalog import register_tables
 from tillhouse.sinks.exports import export_csv, publish_bundle
 from tillhouse.sinks.snapshots import snapshot_parquet
+from tillhouse.sources.bundles import read_table_bundle
 from tillhouse.sources.csv_files import read_csv_table
 from tillhouse.sources.tables import read_dimensions, read_table
 
@@ -26,11 +29,11 @@ _DASHBOARD = """
            count_if(calendar.is_weekend) AS weekend_sales,
            count_if(customer.country <> store.country) AS visitor_sales,
            sum(coalesce(try_cast(round(sales.total_amount * 100) AS BIGINT), 0)) AS revenue_cents
-    FROM processed_fact_sales AS sales
-    LEFT JOIN processed_dim_date AS calendar ON calendar.full_date = sales.date
-    LEFT JOIN processed_dim_product AS product USING (product_id)
-    LEFT JOIN processed_dim_store AS store USING (store_id)
-    LEFT JOIN processed_dim_customer AS customer USING (customer_id)
+    FROM {database}.fact_sales AS sales
+    LEFT JOIN {database}.dim_date AS calendar ON calendar.full_date = sales.date
+    LEFT JOIN {database}.dim_product AS product USING (product_id)
+    LEFT JOIN {database}.dim_store AS store USING (store_id)
+    LEFT JOIN {database}.dim_customer AS customer USING (customer_id)
     GROUP BY ALL
 """
 
@@ -39,7 +42,12 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five tables as CSV and return them as read back, stacked."""
     work = Workspace(spark, data_dir)
     export_csv({name: work.table(name) for name in STAR}, work.path("csv"))
-    return stack({name: read_csv_table(spark, work.path("csv", name), schema) for name, schema in STAR.items()})
+    return stack(
+        {
+            name: read_csv_table(spark, work.path("csv", name), schema)
+            for name, schema in STAR.items()
+        }
+    )
 
 
 def import_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +61,23 @@ def import_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for an ordinary day, a day that does not exist, a holiday and today."""
     requests = ["20250131", "20250229", "20251225", ""]
-    return answer_requests(read_table(spark, data_dir, "fact_sales"), requests, today=date(2026, 1, 5))
+    return answer_requests(
+        read_table(spark, data_dir, "fact_sales"), requests, today=date(2026, 1, 5)
+    )
 
 
 def publish_sales_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales of each day as one JSON array."""
-    return to_json_records(read_table(spark, data_dir, "fact_sales"), ["date_id", "store_id"], page_records=None)
+    return to_json_records(
+        read_table(spark, data_dir, "fact_sales"), ["date_id", "store_id"], page_records=None
+    )
 
 
 def publish_paged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales as JSON arrays of at most 500 records, however large the day."""
-    return to_json_records(read_table(spark, data_dir, "fact_sales"), ["date_id"], page_records=FEED_PAGE_RECORDS)
+    return to_json_records(
+        read_table(spark, data_dir, "fact_sales"), ["date_id"], page_records=FEED_PAGE_RECORDS
+    )
 
 
 def publish_dimension_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,27 +87,39 @@ def publish_dimension_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle_tables(dimensions)
 
 
+def reload_published_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimensions as a loader reads them from published bundle pages, stacked."""
+    path = Workspace(spark, data_dir).path("bundle")
+    publish_bundle(read_dimensions(spark, data_dir), path)
+    return stack_members(read_table_bundle(spark, path))
+
+
 def read_processed_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all sales, then read the days around New Year from their two months alone."""
     work = Workspace(spark, data_dir)
     work.store_sales()
-    return work.processed.sales_between(date(2025, 12, 20), date(2026, 1, 5)).select(DATED_SALES.names)
+    return work.processed.sales_between(
+        date(2025, 12, 20), date(2026, 1, 5)
+    ).select(DATED_SALES.names)
 
 
 def wide_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flat table of sales with all dimension attributes."""
     work = Workspace(spark, data_dir)
-    return build_wide_sales(work.table("fact_sales"), read_dimensions(spark, data_dir), work.path("wide_sales"))
+    return build_wide_sales(
+        work.table("fact_sales"), read_dimensions(spark, data_dir), work.path("wide_sales")
+    )
 
 
 def sql_over_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard's SQL over the zone's named tables, including months appended after naming them."""
+    """A dashboard's SQL over the zone's catalog tables, including months appended later."""
     work = Workspace(spark, data_dir)
     for name, dimension in read_dimensions(spark, data_dir).items():
         snapshot_parquet(dimension, work.processed.root, name)
     sales = as_processed(distinct_sales(work.table("fact_sales")))
     is_recent = (F.col("year") > SALES_YEAR).eqNullSafe(True)
+    database = f"sales_{uuid.uuid4().hex}"
     for rows in (sales.where(~is_recent), sales.where(is_recent)):
         work.processed.sales.append(rows)
-        work.processed.register_views("processed_")
-    return spark.sql(_DASHBOARD)
+        register_tables(work.processed, database)
+    return spark.sql(_DASHBOARD.format(database=database))

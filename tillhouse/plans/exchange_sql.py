@@ -3,7 +3,9 @@
 from tillhouse.plans.shared_sql import DATED_COLUMNS, FACT_COLUMNS, SALES
 from tillhouse.schemas import BIGINT, DOUBLE, FACT_SALES, STAR
 
-EXPORT_STAR_CSV = " UNION ALL BY NAME ".join(f"SELECT '{name}' AS table_name, * FROM {name}" for name in STAR)
+EXPORT_STAR_CSV = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, * FROM {name}" for name in STAR
+)
 
 _NUMBER_PATTERNS = {BIGINT: r"-?\d+", DOUBLE: r"-?\d+(\.\d+)?([eE][-+]?\d+)?"}
 _TYPED_FIELDS = {
@@ -16,7 +18,9 @@ _NUMBERS_ARE_PLAIN = " AND ".join(
     for place, field in enumerate(FACT_SALES, start=1)
     if field.dataType in _NUMBER_PATTERNS
 )
-_FIELDS_IF_OK = ", ".join(f"CASE WHEN status = 'ok' THEN {typed} END AS {name}" for name, typed in _TYPED_FIELDS.items())
+_FIELDS_IF_OK = ", ".join(
+    f"CASE WHEN status = 'ok' THEN {typed} END AS {name}" for name, typed in _TYPED_FIELDS.items()
+)
 
 IMPORT_SALES_CSV = f"""
 WITH split AS (
@@ -25,7 +29,8 @@ WITH split AS (
             FOR f IN written] AS fields
     FROM export_lines WHERE line_text NOT IN ('', '{",".join(FACT_SALES.names)}')),
 judged AS (
-    SELECT *, CASE WHEN len(written) <> 12 OR array_to_string(written, ',') <> line_text THEN 'bad_shape'
+    SELECT *, CASE WHEN len(written) <> 12
+                   OR array_to_string(written, ',') <> line_text THEN 'bad_shape'
                    WHEN {_NUMBERS_ARE_PLAIN} THEN 'ok' ELSE 'bad_value' END AS status
     FROM split)
 SELECT line_id, status, {_FIELDS_IF_OK} FROM judged
@@ -38,6 +43,17 @@ FROM (VALUES ('20250131', 20250131), ('20250229', 20250229), ('20251225', 202512
 JOIN fact_sales ON date_id = wanted
 """
 
+RELOAD_PUBLISHED_BUNDLE = """
+SELECT * REPLACE (CASE WHEN isfinite(unit_cost) THEN unit_cost END AS unit_cost)
+FROM (SELECT 'dim_date' AS table_name, * RENAME (date_id AS member_id) FROM dim_date
+      UNION ALL BY NAME
+      SELECT 'dim_product' AS table_name, * RENAME (product_id AS member_id) FROM dim_product
+      UNION ALL BY NAME
+      SELECT 'dim_store' AS table_name, * RENAME (store_id AS member_id) FROM dim_store
+      UNION ALL BY NAME
+      SELECT 'dim_customer' AS table_name, * RENAME (customer_id AS member_id) FROM dim_customer)
+"""
+
 READ_PROCESSED_RANGE = f"""
 SELECT {DATED_COLUMNS} FROM {SALES} WHERE date BETWEEN '2025-12-20' AND '2026-01-05'
 """

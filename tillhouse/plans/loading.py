@@ -12,7 +12,7 @@ from tillhouse.plans.workspace import SALES_YEAR, Workspace
 from tillhouse.schemas import DATED_SALES, FACT_SALES
 from tillhouse.sinks.exports import publish_feed
 from tillhouse.sources import feed
-from tillhouse.sources.documents import raw_records
+from tillhouse.sources.documents import raw_records, read_json_records
 from tillhouse.sources.tables import read_table
 from tillhouse.storage import join_path
 
@@ -22,13 +22,17 @@ STAMPED_SALES = [*DATED_SALES.names, "processed_timestamp"]
 def historical_load_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the year as raw JSON, clean it as one batch and report revenue from the stored table."""
     work = Workspace(spark, data_dir)
-    return process.historical_load(spark, work.table("fact_sales"), work.raw_root, work.processed.root, SALES_YEAR)
+    return process.historical_load(
+        spark, work.table("fact_sales"), work.raw_root, work.processed.root, SALES_YEAR
+    )
 
 
 def daily_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after a year of daily loads, each day cleaned as its own batch."""
     work = Workspace(spark, data_dir)
-    process.daily_load(spark, work.table("fact_sales"), work.raw_root, work.processed.root, *whole_year(SALES_YEAR))
+    process.daily_load(
+        spark, work.table("fact_sales"), work.raw_root, work.processed.root, *whole_year(SALES_YEAR)
+    )
     return work.processed.sales.read().select(STAMPED_SALES)
 
 
@@ -38,7 +42,9 @@ def ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     now = datetime(2026, 11, 29, 23, 30, tzinfo=timezone.utc)
     report = ingest.ingest_day(spark, work.table("fact_sales"), work.raw_root, now, SALES_YEAR)
     return work.raw.landed_days([report.date_id]).select(
-        *FACT_SALES.names, F.lit(report.raw_path).alias("raw_path"), F.lit(report.records).cast("long").alias("records")
+        *FACT_SALES.names,
+        F.lit(report.raw_path).alias("raw_path"),
+        F.lit(report.records).cast("long").alias("records"),
     )
 
 
@@ -49,11 +55,23 @@ def backfill_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landed_manifest(spark, work.raw_root, *whole_year(SALES_YEAR))
 
 
+def land_array_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the year as JSON arrays; each day's record count as a whole-file reader sees it."""
+    work = Workspace(spark, data_dir)
+    ingest.backfill_raw(
+        spark, work.table("fact_sales"), work.raw_root, *whole_year(SALES_YEAR), layout="array"
+    )
+    records = read_json_records(spark, work.raw.root, FACT_SALES, multi_line=True)
+    return cleaning.batch_counts(records, ["date_id"])
+
+
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the year in a raw zone that holds the archived files; what each day needed."""
     work = Workspace(spark, data_dir)
     work.restore_raw_files()
-    return ingest.resume_backfill(spark, work.table("fact_sales"), work.raw_root, *whole_year(SALES_YEAR))
+    return ingest.resume_backfill(
+        spark, work.table("fact_sales"), work.raw_root, *whole_year(SALES_YEAR)
+    )
 
 
 def process_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +86,9 @@ def backfill_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after cleaning the year's ``.json`` files as one batch."""
     work = Workspace(spark, data_dir)
     work.restore_raw_files()
-    process.backfill_processed(spark, join_path(work.raw.root, f"year={SALES_YEAR}"), work.processed.root)
+    process.backfill_processed(
+        spark, join_path(work.raw.root, f"year={SALES_YEAR}"), work.processed.root
+    )
     return work.processed.sales.read().select(STAMPED_SALES)
 
 
@@ -86,7 +106,7 @@ def unwrap_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sales as a file-based feed and read fourteen months from it, one request a day."""
+    """Publish the sales as a file-based feed and read fourteen months from it, day by day."""
     work = Workspace(spark, data_dir)
     publish_feed(work.table("fact_sales"), work.path("feed"))
     return feed.read_daily_feed(spark, work.path("feed"), date(2024, 12, 1), date(2026, 1, 31))

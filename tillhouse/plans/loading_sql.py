@@ -38,6 +38,10 @@ FROM {DAYS_OF_2025} LEFT JOIN {FEED_ROWS} USING (date)
 GROUP BY ALL
 """
 
+LAND_ARRAY_PAGES = f"""
+SELECT date_id, count(*) AS records FROM {FEED_ROWS} WHERE year(date) = 2025 GROUP BY date_id
+"""
+
 RESUME_BACKFILL = f"""
 WITH found AS (
     SELECT date, count(file_id) AS files, sum(len(records)) AS kept_records,
@@ -45,8 +49,10 @@ WITH found AS (
     FROM {DAYS_OF_2025} LEFT JOIN {DOCUMENTS} ON date = {FOLDER_DATE}
     GROUP BY date),
 served AS (SELECT date, count(*) AS feed_records FROM {FEED_ROWS} GROUP BY date)
-SELECT date, CASE WHEN files = 0 THEN 'landed' WHEN damaged THEN 'replaced' ELSE 'kept' END AS action,
-       (CASE WHEN action = 'kept' THEN kept_records ELSE coalesce(feed_records, 0) END)::BIGINT AS records
+SELECT date, CASE WHEN files = 0 THEN 'landed' WHEN damaged THEN 'replaced'
+                  ELSE 'kept' END AS action,
+       (CASE WHEN action = 'kept' THEN kept_records ELSE coalesce(feed_records, 0) END)::BIGINT
+             AS records
 FROM found LEFT JOIN served USING (date)
 """
 

@@ -26,7 +26,9 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_border_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers for each pair of customer country and store country."""
-    return stores.cross_border_sales(*read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_store"))
+    return stores.cross_border_sales(
+        *read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_store")
+    )
 
 
 def channel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ def brand_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's margin at the product cost that was known on its day."""
-    sales, dim_product, pages = read_tables(spark, data_dir, "fact_sales", "dim_product", "dimension_bundles")
+    sales, dim_product, pages = read_tables(
+        spark, data_dir, "fact_sales", "dim_product", "dimension_bundles"
+    )
     return margins.margin_at_historic_cost(sales, dim_product, fetched_table(pages, "dim_product"))
 
 
@@ -52,7 +56,9 @@ def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most revenue in each customer country and quarter."""
-    return products.top_products_per_country(*read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_product"))
+    return products.top_products_per_country(
+        *read_tables(spark, data_dir, "fact_sales", "dim_customer", "dim_product")
+    )
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_moving_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's selling days and longest stretch without a sale in the year."""
-    return products.slow_movers(*read_tables(spark, data_dir, "fact_sales", "dim_product"), *whole_year(SALES_YEAR))
+    return products.slow_movers(
+        *read_tables(spark, data_dir, "fact_sales", "dim_product"), *whole_year(SALES_YEAR)
+    )
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +90,9 @@ def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact new, daily, 7-day and 28-day active buyers for every day of the year."""
-    return customers.active_customers(read_table(spark, data_dir, "fact_sales"), *whole_year(SALES_YEAR))
+    return customers.active_customers(
+        read_table(spark, data_dir, "fact_sales"), *whole_year(SALES_YEAR)
+    )
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """Expected results of the reports."""
 
-from tillhouse.plans.shared_sql import CUSTOMER_SALES, DATED_SALES, DAYS_OF_2025, SALES, fetched, utc_day
+from tillhouse.plans.shared_sql import (
+    CUSTOMER_SALES,
+    DATED_SALES,
+    DAYS_OF_2025,
+    SALES,
+    fetched,
+    utc_day,
+)
 
 _BASKETS = """(SELECT DISTINCT order_id, product_id FROM fact_sales
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL)"""
@@ -9,7 +16,9 @@ _COST_CENTS = f"CASE WHEN {_IS_COSTED} THEN quantity * round(unit_cost * 100)::B
 
 
 def _folded(text: str) -> str:
-    return f"translate(trim({text}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return (
+        f"translate(trim({text}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    )
 
 
 DAILY_SALES_KPIS = f"""
@@ -22,13 +31,15 @@ SELECT *,
        (SELECT sum(b.revenue_cents)::BIGINT FROM daily AS b
         WHERE b.full_date BETWEEN a.full_date - 6 AND a.full_date) AS revenue_7d_cents,
        (SELECT sum(b.revenue_cents)::BIGINT FROM daily AS b
-        WHERE b.full_date BETWEEN date_trunc('year', a.full_date) AND a.full_date) AS revenue_ytd_cents
+        WHERE b.full_date BETWEEN date_trunc('year', a.full_date) AND a.full_date)
+             AS revenue_ytd_cents
 FROM daily AS a
 """
 
 MONTHLY_SUBCATEGORY_GROWTH = f"""
 WITH monthly AS (
-    SELECT date_trunc('month', date)::DATE AS month, subcategory, sum(cents)::BIGINT AS revenue_cents
+    SELECT date_trunc('month', date)::DATE AS month, subcategory,
+           sum(cents)::BIGINT AS revenue_cents
     FROM {DATED_SALES} LEFT JOIN dim_product USING (product_id) GROUP BY ALL)
 SELECT a.*, coalesce(b.revenue_cents, 0) AS previous_cents,
        (a.revenue_cents - previous_cents) / nullif(previous_cents, 0) AS growth,
@@ -49,8 +60,10 @@ GROUP BY ROLLUP (country, state, city, store_id) HAVING count(*) > 0
 
 CROSS_BORDER_SALES = f"""
 SELECT customer_country, store_country, customer_country <> store_country AS is_cross_border,
-       count(*) AS sales, count(DISTINCT customer_id) AS customers, sum(cents)::BIGINT AS revenue_cents,
-       sum(cents) / nullif(sum(sum(cents)) OVER (PARTITION BY store_country), 0) AS store_country_share
+       count(*) AS sales, count(DISTINCT customer_id) AS customers,
+       sum(cents)::BIGINT AS revenue_cents,
+       sum(cents) / nullif(sum(sum(cents)) OVER (PARTITION BY store_country), 0)
+            AS store_country_share
 FROM (SELECT customer_id, cents, nullif({_folded("dim_customer.country")}, '') AS customer_country,
              nullif({_folded("dim_store.country")}, '') AS store_country
       FROM {SALES} LEFT JOIN dim_customer USING (customer_id) LEFT JOIN dim_store USING (store_id))
@@ -62,10 +75,12 @@ SELECT coalesce(p, 'All') AS payment, coalesce(d, 'All') AS device, coalesce(t,
        count(*) AS sales, count(DISTINCT order_id) AS orders, sum(cents)::BIGINT AS revenue_cents
 FROM (SELECT order_id, cents,
              CASE {_folded("payment_method")} WHEN 'CREDITCARD' THEN 'CreditCard'
-                  WHEN 'DEBITCARD' THEN 'DebitCard' WHEN 'PAYPAL' THEN 'PayPal' ELSE 'Other' END AS p,
+                  WHEN 'DEBITCARD' THEN 'DebitCard' WHEN 'PAYPAL' THEN 'PayPal'
+                  ELSE 'Other' END AS p,
              CASE {_folded("device_type")} WHEN 'MOBILE' THEN 'Mobile'
                   WHEN 'DESKTOP' THEN 'Desktop' ELSE 'Other' END AS d,
-             CASE is_weekend WHEN true THEN 'Weekend' WHEN false THEN 'Weekday' ELSE 'Other' END AS t
+             CASE is_weekend WHEN true THEN 'Weekend' WHEN false THEN 'Weekday'
+                             ELSE 'Other' END AS t
       FROM {SALES} LEFT JOIN dim_date USING (date_id))
 GROUP BY CUBE (p, d, t) HAVING count(*) > 0
 """
@@ -119,7 +134,8 @@ SELECT * EXCLUDE (total),
             WHEN (cumulative_cents - revenue_cents)::HUGEINT * 100 < total * 95 THEN 'B'
             ELSE 'C' END AS abc_class
 FROM (SELECT *, row_number() OVER ranked AS rank,
-             (sum(revenue_cents) OVER ranked)::BIGINT AS cumulative_cents, sum(revenue_cents) OVER () AS total
+             (sum(revenue_cents) OVER ranked)::BIGINT AS cumulative_cents,
+             sum(revenue_cents) OVER () AS total
       FROM (SELECT product_id, sum(cents)::BIGINT AS revenue_cents FROM {SALES}
             WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(cents) > 0)
       WINDOW ranked AS (ORDER BY revenue_cents DESC, product_id))
@@ -129,7 +145,8 @@ SLOW_MOVING_PRODUCTS = f"""
 WITH days AS (
     SELECT product_id, date, sold, count(sold) OVER (PARTITION BY product_id ORDER BY date) AS run
     FROM (SELECT product_id, DATE '2025-01-01' + unnest(range(365))::INT AS date FROM dim_product)
-    LEFT JOIN (SELECT DISTINCT product_id, date, date AS sold FROM {DATED_SALES}) USING (product_id, date)),
+    LEFT JOIN (SELECT DISTINCT product_id, date, date AS sold FROM {DATED_SALES})
+               USING (product_id, date)),
 longest AS (
     SELECT product_id, count(*) AS length, min(date) AS idle_from
     FROM days WHERE sold IS NULL GROUP BY product_id, run
@@ -140,7 +157,8 @@ FROM days LEFT JOIN longest USING (product_id) GROUP BY ALL
 """
 
 CUSTOMER_RFM = f"""
-SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+     AS r_score,
           (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS f_score,
           (1 + 5 * (rank() OVER (ORDER BY revenue_cents) - 1) // count(*) OVER ())::INT AS m_score
 FROM (SELECT customer_id, (max(max(date)) OVER () - max(date))::INT AS recency_days,
@@ -180,7 +198,8 @@ GROUP BY days.date
 
 ORDER_BASKETS = f"""
 SELECT order_id, count(*) AS sales, coalesce(sum(quantity), 0)::BIGINT AS units,
-       sum(cents)::BIGINT AS revenue_cents, list_sort(list_distinct(list(product_id))) AS product_ids,
+       sum(cents)::BIGINT AS revenue_cents,
+       list_sort(list_distinct(list(product_id))) AS product_ids,
        min(date) AS first_date, max(date) AS last_date,
        count(DISTINCT customer_id) AS customers, count(DISTINCT store_id) AS stores,
        customers > 1 OR stores > 1 OR count(DISTINCT date) > 1 AS is_mixed
@@ -211,7 +230,8 @@ PRODUCT_CENTRALITY = f"""
 WITH RECURSIVE edges AS MATERIALIZED (
     SELECT a.product_id AS source, b.product_id AS target,
            count(*) / sum(count(*)) OVER (PARTITION BY a.product_id) AS share
-    FROM {_BASKETS} AS a JOIN {_BASKETS} AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+    FROM {_BASKETS} AS a JOIN {_BASKETS} AS b
+         ON a.order_id = b.order_id AND a.product_id <> b.product_id
     GROUP BY a.product_id, b.product_id),
 nodes AS MATERIALIZED (
     SELECT product_id, count(target) AS neighbours, count(*) OVER () AS n

@@ -32,15 +32,19 @@ def build_test_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_test_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test fact table as large as the source's, with keys into dimensions of the source's sizes."""
+    """A test fact table as large as the source's, with keys into dimensions of the same sizes."""
     count = read_table(spark, data_dir, "fact_sales").count()
     sizes = _dimension_sizes(spark, data_dir)
-    return synthetic.synthesize_sales(spark, count, sizes, *whole_year(SALES_YEAR), today=date(2026, 1, 5))
+    return synthetic.synthesize_sales(
+        spark, count, sizes, *whole_year(SALES_YEAR), today=date(2026, 1, 5)
+    )
 
 
 def stratified_sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted 2% sample of each store's sales."""
-    sales = distinct_sales(read_table(spark, data_dir, "fact_sales"), "store_id", "date_id", "total_amount")
+    sales = distinct_sales(
+        read_table(spark, data_dir, "fact_sales"), "store_id", "date_id", "total_amount"
+    )
     return stratified_sample(sales, "store_id", "sale_id", one_in=50, seed=synthetic.DEFAULT_SEED)
 
 

@@ -8,14 +8,16 @@ from tillhouse.schemas import DIMENSIONS, FACT_SALES
 
 FACT_COLUMNS = ", ".join(FACT_SALES.names)
 DATED_COLUMNS = (
-    FACT_COLUMNS.replace("date_id, ", "") + ", date, year(date)::INT AS year, month(date)::INT AS month"
+    FACT_COLUMNS.replace("date_id, ", "")
+    + ", date, year(date)::INT AS year, month(date)::INT AS month"
 )
 
 SALE_DATE = """CASE WHEN date_id BETWEEN 10000000 AND 99999999
     THEN try(make_date(date_id // 10000, date_id // 100 % 100, date_id % 100)) END"""
 SALE_CENTS = "CASE WHEN isfinite(total_amount) THEN round(total_amount * 100)::BIGINT ELSE 0 END"
-FOLDER_DATE = r"""try_cast(nullif(regexp_replace(regexp_extract(object_key,
-    '^year=\d{4}/month=\d\d/day=\d\d/'), 'year=(.*)/month=(.*)/day=(.*)/', '\1-\2-\3'), '') AS DATE)"""
+FOLDER_DATE = r"""try_cast(regexp_replace(
+    regexp_extract(object_key, '^year=\d{4}/month=\d\d/day=\d\d/'),
+    'year=(.*)/month=(.*)/day=(.*)/', '\1-\2-\3') AS DATE)"""
 RAW_PATH = "strftime(date, 'year=%Y/month=%m/day=%d/sales_%Y-%m-%d.json')"
 
 _JSON_KINDS = {
@@ -72,7 +74,8 @@ RECORDS = f"""(
 
 FIRST_PER_FILE_AND_ORDER = f"""(
     SELECT * FROM {RECORDS}
-    QUALIFY row_number() OVER (PARTITION BY file_id, order_id ORDER BY sale_id NULLS LAST, position) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY file_id, order_id ORDER BY sale_id NULLS LAST,
+    position) = 1)"""
 
 LATEST_RECORDS = f"""(
     SELECT * FROM {RECORDS} WHERE sale_id IS NOT NULL

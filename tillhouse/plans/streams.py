@@ -1,9 +1,14 @@
 """The streaming jobs, each fed a whole table out of order with a stop and restart on the way."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.trends import monthly_revenue
+from tillhouse.days import whole_year
+from tillhouse.jobs.ingest import backfill_raw
 from tillhouse.plans.loading import STAMPED_SALES
-from tillhouse.plans.workspace import Workspace
+from tillhouse.plans.workspace import SALES_YEAR, Workspace
 from tillhouse.sinks.landing import restore_objects
 from tillhouse.streaming import live_tables, notifications
 from tillhouse.streaming.raw_files import stream_process
@@ -14,10 +19,22 @@ def stream_process_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     for objects in work.deliveries("raw_files"):
         restore_objects(objects, work.raw)
-        stream_process(spark, work.raw_root, work.processed.root, work.progress, suffix="").awaitTermination()
+        stream_process(
+            spark, work.raw_root, work.processed.root, work.progress, suffix=""
+        ).awaitTermination()
     return work.processed.sales.read().select("file_id", *STAMPED_SALES)
 
 
+def stream_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue after landing the year in two halves, with the stream cleaning each day."""
+    work = Workspace(spark, data_dir)
+    first_day, last_day = whole_year(SALES_YEAR)
+    for half in ((first_day, date(SALES_YEAR, 6, 30)), (date(SALES_YEAR, 7, 1), last_day)):
+        backfill_raw(spark, work.table("fact_sales"), work.raw_root, *half)
+        stream_process(spark, work.raw_root, work.processed.root, work.progress).awaitTermination()
+    return monthly_revenue(work.processed.sales.read())
+
+
 def process_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after running the cleaning job for every notification."""
     work = Workspace(spark, data_dir)
@@ -34,7 +51,9 @@ def stream_match_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files matched with their timely notifications, and those of either that stay alone."""
     work = Workspace(spark, data_dir)
     work.replay(
-        lambda files, events: notifications.match_notifications(files, events, work.root, work.progress),
+        lambda files, events: notifications.match_notifications(
+            files, events, work.root, work.progress
+        ),
         "raw_files",
         "file_events",
     )
@@ -44,7 +63,9 @@ def stream_match_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily revenue per store."""
     work = Workspace(spark, data_dir)
-    work.replay(lambda sales: live_tables.track_store_revenue(sales, work.root, work.progress), "fact_sales")
+    work.replay(
+        lambda sales: live_tables.track_store_revenue(sales, work.root, work.progress), "fact_sales"
+    )
     return live_tables.STORE_REVENUE.read(spark, work.root)
 
 
@@ -53,7 +74,8 @@ def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     dimensions = work.table("dim_product"), work.table("dim_store")
     work.replay(
-        lambda sales: live_tables.track_weekly_demand(sales, *dimensions, work.root, work.progress), "fact_sales"
+        lambda sales: live_tables.track_weekly_demand(sales, *dimensions, work.root, work.progress),
+        "fact_sales",
     )
     return live_tables.WEEKLY_DEMAND.read(spark, work.root).drop("last_batch")
 
@@ -61,14 +83,20 @@ def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of customer profiles."""
     work = Workspace(spark, data_dir)
-    work.replay(lambda sales: live_tables.track_customer_profiles(sales, work.root, work.progress), "fact_sales")
+    work.replay(
+        lambda sales: live_tables.track_customer_profiles(sales, work.root, work.progress),
+        "fact_sales",
+    )
     return live_tables.CUSTOMER_PROFILES.read(spark, work.root)
 
 
 def stream_corrected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily revenue in which only each sale's latest version counts."""
     work = Workspace(spark, data_dir)
-    work.replay(lambda objects: live_tables.track_corrected_revenue(objects, work.root, work.progress), "raw_files")
+    work.replay(
+        lambda objects: live_tables.track_corrected_revenue(objects, work.root, work.progress),
+        "raw_files",
+    )
     return live_tables.CORRECTED_REVENUE.read(spark, work.root)
 
 
@@ -76,7 +104,9 @@ def stream_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live product table after all bundle pages."""
     work = Workspace(spark, data_dir)
     work.replay(
-        lambda pages: live_tables.track_products(pages, work.table("dim_product"), work.root, work.progress),
+        lambda pages: live_tables.track_products(
+            pages, work.table("dim_product"), work.root, work.progress
+        ),
         "dimension_bundles",
     )
     return live_tables.CURRENT_PRODUCTS.read(spark, work.root).drop("bundle_id", "position")

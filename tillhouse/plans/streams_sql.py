@@ -1,6 +1,14 @@
 """Expected final results of the streaming jobs."""
 
-from tillhouse.plans.shared_sql import CUSTOMER_SALES, DATED_SALES, DOCUMENTS, LATEST_RECORDS, RECORDS, SALES, fetched
+from tillhouse.plans.shared_sql import (
+    CUSTOMER_SALES,
+    DATED_SALES,
+    DOCUMENTS,
+    LATEST_RECORDS,
+    RECORDS,
+    SALES,
+    fetched,
+)
 
 # Runs of escapes are decoded; every other character, ``+`` and a stray ``%`` included, stays.
 _EVENTS = """(
@@ -10,9 +18,18 @@ _EVENTS = """(
                            '') AS object_key
     FROM file_events)"""
 
+STREAM_LANDED_DAYS = f"""
+SELECT year(date)::INT AS year, month(date)::INT AS month, count(*) AS sales,
+       coalesce(sum(quantity), 0)::BIGINT AS units, sum(cents)::BIGINT AS revenue_cents
+FROM (SELECT * FROM {SALES} WHERE year(date) = 2025
+      QUALIFY row_number() OVER (PARTITION BY date, order_id ORDER BY sale_id) = 1)
+GROUP BY ALL
+"""
+
 PROCESS_NOTIFIED_FILES = f"""
 SELECT event_id, object_key, file_id,
-       CASE WHEN starts_with(object_key, 'dimensions/') OR NOT ends_with(object_key, '.json') THEN 'ignored'
+       CASE WHEN starts_with(object_key, 'dimensions/')
+            OR NOT ends_with(object_key, '.json') THEN 'ignored'
             WHEN file_id IS NULL THEN 'missing' WHEN records IS NULL THEN 'rejected'
             ELSE 'processed' END AS status,
        CASE WHEN status = 'processed' THEN len(records) ELSE 0 END AS records_read,
@@ -28,7 +45,8 @@ SELECT file_id, event_id,
             ELSE 'matched' END AS status,
        epoch_us(event_time) - epoch_us(landed_at) AS delay_micros
 FROM raw_files AS f FULL JOIN {_EVENTS} AS e
-  ON e.object_key = f.object_key AND epoch_us(event_time) - epoch_us(landed_at) BETWEEN -60e6 AND 3600e6
+  ON e.object_key = f.object_key
+       AND epoch_us(event_time) - epoch_us(landed_at) BETWEEN -60e6 AND 3600e6
 """
 
 STREAM_DAILY_STORE_REVENUE = f"""
@@ -38,7 +56,8 @@ FROM {SALES} GROUP BY ALL
 """
 
 STREAM_WEEKLY_DEMAND = f"""
-SELECT period_end, subcategory, country, count(*) AS sales, coalesce(sum(quantity), 0)::BIGINT AS units
+SELECT period_end, subcategory, country, count(*) AS sales,
+       coalesce(sum(quantity), 0)::BIGINT AS units
 FROM (SELECT *, date + unnest(range(7))::INT AS period_end FROM {DATED_SALES})
 LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_store USING (store_id)
 GROUP BY ALL
@@ -53,7 +72,8 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY date DESC, sale_id
 """
 
 STREAM_CORRECTED_REVENUE = f"""
-SELECT date, count(*) AS sales, sum(cents)::BIGINT AS revenue_cents FROM {LATEST_RECORDS} GROUP BY date
+SELECT date, count(*) AS sales, sum(cents)::BIGINT AS revenue_cents FROM {LATEST_RECORDS}
+GROUP BY date
 """
 
 STREAM_PRODUCT_UPDATES = f"""

@@ -18,7 +18,9 @@ def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales after processing the raw files so that no sale is stored twice."""
     work = Workspace(spark, data_dir)
     work.store_sales()
-    process_objects(work.table("raw_files"), work.processed.root, cleaning=Cleaning(mode="append_new"))
+    process_objects(
+        work.table("raw_files"), work.processed.root, cleaning=Cleaning(mode="append_new")
+    )
     return work.processed.sales.read().select(*DATED_SALES.names, "file_id")
 
 

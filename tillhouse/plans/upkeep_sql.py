@@ -28,7 +28,8 @@ UPSERT_CORRECTED_SALES = f"""
 WITH latest AS {LATEST_RECORDS}, stored AS {SALES}
 SELECT {DATED_COLUMNS}, action
 FROM (SELECT latest.*, CASE WHEN stored.sale_id IS NULL THEN 'inserted'
-                            WHEN {same_fields("latest", "stored", FACT_SALES.names)} THEN 'unchanged'
+                            WHEN {same_fields("latest", "stored", FACT_SALES.names)}
+                            THEN 'unchanged'
                             ELSE 'updated' END AS action
       FROM latest LEFT JOIN stored ON stored.sale_id = latest.sale_id)
 UNION ALL

@@ -58,5 +58,7 @@ class Workspace:
         for delivery in zip(*map(self.deliveries, names), strict=True):
             for name, rows in zip(names, delivery, strict=True):
                 rows.write.mode("append").parquet(self.path("inbox", name))
-            streams = [arriving_rows(self.spark, self.path("inbox", name), TABLES[name]) for name in names]
+            streams = [
+                arriving_rows(self.spark, self.path("inbox", name), TABLES[name]) for name in names
+            ]
             start(*streams).awaitTermination()

@@ -56,7 +56,9 @@ def infer_fields(objects: DataFrame) -> DataFrame:
 
 
 def _field_kinds(objects: DataFrame) -> DataFrame:
-    marked = objects.withColumn("body", F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1'))
+    marked = objects.withColumn(
+        "body", F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1')
+    )
     elements = document_elements("body", MapType(STRING, STRING), _STRING_MARK + WRAPPER_KEY)
     records = marked.select("landed_at", F.explode(elements).alias("record"))
     backwards = records.select(
@@ -69,7 +71,11 @@ def _field_kinds(objects: DataFrame) -> DataFrame:
     return (
         backwards.withColumn("name", F.explode(names))
         .withColumn("value", last_value)
-        .select("landed_at", F.substr("name", F.lit(2)).alias("field_name"), _kind(F.col("value")).alias("kind"))
+        .select(
+            "landed_at",
+            F.substr("name", F.lit(2)).alias("field_name"),
+            _kind(F.col("value")).alias("kind"),
+        )
     )
 
 

@@ -20,7 +20,9 @@ def price_outliers(sales: DataFrame, factor: float = 3, min_sales: int = 5) -> D
     Products with fewer than ``min_sales`` priced sales, or without a positive median, are left out.
     """
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = distinct_sales(sales.where(F.isnotnull("product_id") & is_finite(price)), "product_id", price)
+    priced = distinct_sales(
+        sales.where(F.isnotnull("product_id") & is_finite(price)), "product_id", price
+    )
     prices = priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("sales"))
     middle = quotient(F.col("sales_total") + 1, 2)
     medians = materialize(
@@ -37,13 +39,17 @@ def price_outliers(sales: DataFrame, factor: float = 3, min_sales: int = 5) -> D
     )
 
 
-def store_day_anomalies(sales: DataFrame, first_day: date, last_day: date, weeks: int = 8) -> DataFrame:
+def store_day_anomalies(
+    sales: DataFrame, first_day: date, last_day: date, weeks: int = 8
+) -> DataFrame:
     """Score each store's daily sales against the same weekday of the previous ``weeks``.
 
     The ``score`` is the distance from their mean in standard deviations, of at least one sale.
     Scores start ``weeks`` after ``first_day``. Lost loads and closures score far below zero.
     """
-    earlier = Window.partitionBy("store_id", F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
+    earlier = (
+        Window.partitionBy("store_id", F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
+    )
     spread = F.greatest(F.stddev_pop("sales").over(earlier), F.lit(1.0))
     expected = F.avg("sales").over(earlier)
     return (

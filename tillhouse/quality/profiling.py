@@ -70,7 +70,9 @@ def dedupe_losses(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows_kept"), F.sum("cents").alias("cents_kept"))
         for scope, keys in DEDUPE_SCOPES.items()
     ]
-    totals = {name: or_zero(F.sum(name)) for name in ("rows_in", "rows_kept", "cents_in", "cents_kept")}
+    totals = {
+        name: or_zero(F.sum(name)) for name in ("rows_in", "rows_kept", "cents_in", "cents_kept")
+    }
     totals["sales_lost"] = F.sum("sales_in") - totals["rows_kept"]
     return (
         union_all([incoming, *kept])

@@ -28,7 +28,9 @@ def file_manifest(objects: DataFrame) -> DataFrame:
     """Each raw object's state, size, records, orders and date span. Needs no shuffle."""
     dates = F.transform(F.array_distinct("records.date_id"), lambda key: key_to_date(key))
     orders = F.array_size(F.array_compact(F.array_distinct("records.order_id")))
-    status = F.when(is_rejected(), "rejected").when(record_count() == 0, "empty").otherwise("success")
+    status = (
+        F.when(is_rejected(), "rejected").when(record_count() == 0, "empty").otherwise("success")
+    )
     return parse_fields(objects, "order_id", "date_id").select(
         "file_id",
         folder_date("object_key").alias("folder_date"),
@@ -42,9 +44,11 @@ def file_manifest(objects: DataFrame) -> DataFrame:
 
 
 def path_totals(zone: RawZone, paths: Sequence[str]) -> DataFrame:
-    """For each file or folder path: the files below it, those rejected, their records and revenue."""
+    """For each file or folder path: its files, those rejected, their records and revenue."""
     cents = F.aggregate(
-        "records.total_amount", F.lit(0).cast("long"), lambda total, amount: total + sale_cents(amount)
+        "records.total_amount",
+        F.lit(0).cast("long"),
+        lambda total, amount: total + sale_cents(amount),
     )
     return union_all(
         parse_fields(zone.objects(path), "total_amount").agg(
@@ -62,7 +66,9 @@ def reconcile(sales: DataFrame, objects: DataFrame) -> DataFrame:
     """Compare each source sale with its latest raw record, and count the outcomes per date key."""
     fields = F.struct(FACT_SALES.names)
     source = distinct_sales(sales).select("sale_id", fields.alias("source"))
-    raw = last_landed(raw_records(objects.drop("object_key"))).select("sale_id", fields.alias("raw"))
+    raw = last_landed(
+        raw_records(objects.drop("object_key"))
+    ).select("sale_id", fields.alias("raw"))
     return (
         source.join(raw, "sale_id", "full")
         .groupBy(F.coalesce("source", "raw").date_id.alias("date_id"))
@@ -75,7 +81,9 @@ def reconcile(sales: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(objects: DataFrame, sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def coverage_gaps(
+    objects: DataFrame, sales: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each run of days whose folders hold no record, with the source sales of those days."""
     covered = (
         parse_fields(objects, "sale_id")
@@ -115,8 +123,14 @@ def late_arrivals(objects: DataFrame) -> DataFrame:
     )
     return (
         explode_records(parse_fields(objects, "date_id"))
-        .select("file_id", key_to_date("date_id").alias("date"), utc_date("landed_at").alias("landed_on"))
-        .withColumns({"lag_days": F.datediff("landed_on", "date"), "landed_month": month_start("landed_on")})
+        .select(
+            "file_id",
+            key_to_date("date_id").alias("date"),
+            utc_date("landed_at").alias("landed_on"),
+        )
+        .withColumns(
+            {"lag_days": F.datediff("landed_on", "date"), "landed_month": month_start("landed_on")}
+        )
         .groupBy("landed_month", band.alias("lag_band"))
         .agg(
             F.count("*").alias("records"),

@@ -17,7 +17,7 @@ from tillhouse.storage import join_path
 
 
 def broken_rules() -> Column:
-    """The names of the rules that a sale breaks; null if none. A null breaks only the first rule."""
+    """The names of the rules that a sale breaks; null if none. A null breaks only the first."""
     return names_where(
         {
             "missing_field": any_of(map(F.isnull, FACT_SALES.names)),
@@ -32,7 +32,7 @@ def broken_rules() -> Column:
 
 
 def split_valid_sales(sales: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame]:
-    """Write each sale once, with its ``copies``: to ``valid``, or with ``reasons`` to ``quarantine``.
+    """Write each sale once, with its ``copies``, to ``valid`` or to ``quarantine`` with reasons.
 
     Returns the two tables. The rules are applied at the scan, so each row is shuffled only once.
     """
@@ -60,13 +60,17 @@ def check_amounts(sales: DataFrame) -> DataFrame:
         .when(is_finite(charged) & computed.isNotNull(), "differs")
         .otherwise("unknown")
     )
-    return with_total_amount(inputs, "computed_amount").select("sale_id", charged, computed, status.alias("status"))
+    return with_total_amount(inputs, "computed_amount").select(
+        "sale_id", charged, computed, status.alias("status")
+    )
 
 
 def orphan_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each foreign key value, null included, that its dimension lacks, with the sales it affects."""
+    """Each foreign key value, null included, that its dimension lacks, with its sales."""
     ids = {dimension.columns[0]: dimension for dimension in dimensions.values()}
-    known = union_all(dimension.unpivot([], key, "column_name", "key_value") for key, dimension in ids.items())
+    known = union_all(
+        dimension.unpivot([], key, "column_name", "key_value") for key, dimension in ids.items()
+    )
     return (
         distinct_sales(sales, *ids, sale_cents().alias("cents"))
         .unpivot(["sale_id", "cents"], list(ids), "column_name", "key_value")

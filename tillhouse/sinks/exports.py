@@ -28,7 +28,9 @@ def export_csv(tables: Mapping[str, DataFrame], root: str) -> None:
         write_csv_table(table, join_path(root, name))
 
 
-def publish_bundle(tables: Mapping[str, DataFrame], path: str, page_records: int = PAGE_RECORDS) -> None:
+def publish_bundle(
+    tables: Mapping[str, DataFrame], path: str, page_records: int = PAGE_RECORDS
+) -> None:
     """Replace a folder with the tables as a bundle for the dimension loader, one page per file."""
     pages = bundle_pages(tables, page_records)
     pages.write.options(maxRecordsPerFile=1, **KEEP_NULLS).json(path, mode="overwrite")

@@ -24,9 +24,13 @@ Layout = Literal["lines", "array"]
 
 # Keeps a landed part near 100 MB.
 PART_RECORDS = 400_000
+# Dots and underscores are escaped only at the start of a folder or file name.
+_KEY_ESCAPES = {"%": "%25", ":": "%3A", "@": "%40", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F"}
 
 
-def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines") -> None:
+def land_raw(
+    sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines"
+) -> None:
     """Replace the folders of the given days with the sales, each row going to its ``day_key``.
 
     Other days are left alone, and nothing is replaced unless all rows could be written. A day
@@ -37,7 +41,9 @@ def land_raw(sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layou
     if layout == "lines":
         rows = sales.select("day_key", *FACT_SALES.names).hint("rebalance", "day_key")
     elif layout == "array":
-        rows = to_json_records(sales, ["day_key"], fields=FACT_SALES.names).select("day_key", "payload")
+        rows = to_json_records(
+            sales, ["day_key"], fields=FACT_SALES.names
+        ).select("day_key", "payload")
     else:
         raise ValueError(f"unknown layout {layout!r}")
 
@@ -69,9 +75,11 @@ def restore_objects(objects: DataFrame, zone: RawZone) -> None:
     appears whole, and a retried task writes the same bytes to the same name.
     """
     safe_key = F.col("object_key")
-    for pattern, escape in (("%", "%25"), (":", "%3A"), (r"(?<![^/])\.", "%2E"), ("(?<![^/])_", "%5F")):
+    for pattern, escape in _KEY_ESCAPES.items():
         safe_key = F.regexp_replace(safe_key, pattern, escape)
-    name = F.regexp_replace(safe_key, F.lit(r"(?s)\A(.*/)?"), F.concat(F.lit("$1"), "file_id", F.lit("@")))
+    name = F.regexp_replace(
+        safe_key, F.lit(r"(?s)\A(.*/)?"), F.concat(F.lit("$1"), "file_id", F.lit("@"))
+    )
     root_uri = re.sub(r"^s3a:", "s3:", Location(zone.spark, zone.root).uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,9 @@ def upsert(
 
     Set ``keys_move`` if a change can put a key in another partition than the one it is stored in.
     """
-    partitions = partitions_affected(table, changes, keys) if keys_move else table.partitions_of(changes)
+    partitions = (
+        partitions_affected(table, changes, keys) if keys_move else table.partitions_of(changes)
+    )
     if table.stored(partitions):
         table.replace(merged(table.read(partitions), changes, keys, newest_by), partitions)
     elif partitions:
@@ -72,6 +74,8 @@ def add_totals(table: ParquetTable, amounts: DataFrame, keys: Sequence[str], bat
     totals = (
         stored.unionByName(uncounted)
         .groupBy(*keys)
-        .agg(F.max("last_batch").alias("last_batch"), *[F.sum(name).alias(name) for name in measures])
+        .agg(
+            F.max("last_batch").alias("last_batch"), *[F.sum(name).alias(name) for name in measures]
+        )
     )
     table.replace(totals, partitions)

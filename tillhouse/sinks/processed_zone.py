@@ -11,6 +11,7 @@ from tillhouse.days import key_of, months_touched
 from tillhouse.schemas import (
     BIGINT,
     DIMENSIONS,
+    INT,
     PROCESSED_SALES,
     STRING,
     TIMESTAMP,
@@ -22,7 +23,9 @@ from tillhouse.storage import join_path
 BY_MONTH = ("year", "month")
 DIMENSIONS_FOLDER = "dimensions"
 
-REJECTED_FILES = struct_of(file_id=BIGINT, object_key=STRING, landed_at=TIMESTAMP, size_bytes=BIGINT)
+REJECTED_FILES = struct_of(
+    file_id=BIGINT, object_key=STRING, landed_at=TIMESTAMP, size_bytes=BIGINT, year=INT
+)
 REJECTED_PAGES = struct_of(bundle_id=BIGINT, fetched_at=TIMESTAMP, size_bytes=BIGINT)
 
 
@@ -33,7 +36,9 @@ class ProcessedZone:
     spark: SparkSession
     root: str
 
-    def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> ParquetTable:
+    def table(
+        self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()
+    ) -> ParquetTable:
         return ParquetTable(self.spark, join_path(self.root, name), schema, partition_by)
 
     @property
@@ -42,7 +47,7 @@ class ProcessedZone:
 
     @property
     def rejected_files(self) -> ParquetTable:
-        return self.table("rejected_files", REJECTED_FILES)
+        return self.table("rejected_files", REJECTED_FILES, ("year",))
 
     @property
     def rejected_pages(self) -> ParquetTable:
@@ -59,11 +64,9 @@ class ProcessedZone:
             & F.col("date").between(first_day, last_day)
         )
 
-    def register_views(self, prefix: str = "") -> None:
-        """Name the facts and dimensions for SQL. Call again to pick up what was written since."""
-        tables = {"fact_sales": self.sales, **{name: self.dimension(name) for name in DIMENSIONS}}
-        for name, table in tables.items():
-            table.read().createOrReplaceTempView(f"{prefix}{name}")
+    def star(self) -> dict[str, ParquetTable]:
+        """The fact table and the four dimensions by name."""
+        return {"fact_sales": self.sales, **{name: self.dimension(name) for name in DIMENSIONS}}
 
 
 def month_partitions(first_day: date, last_day: date) -> list[str]:

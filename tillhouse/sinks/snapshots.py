@@ -15,7 +15,9 @@ def snapshot_json(table: DataFrame, raw_root: str, name: str) -> None:
 
 def snapshot_parquet(table: DataFrame, processed_root: str, name: str) -> None:
     """Replace a dimension's processed snapshot. The old one stays until the new one is complete."""
-    stored = ProcessedZone(table.sparkSession, processed_root).dimension(name, table.schema).recover()
+    stored = (
+        ProcessedZone(table.sparkSession, processed_root).dimension(name, table.schema).recover()
+    )
     if stored.stored():
         stored.replace(table)
     else:

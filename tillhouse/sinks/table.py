@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
 from tillhouse.sizing import balanced_write
-from tillhouse.storage import Location, OwnFolder, join_path
+from tillhouse.storage import Location, OwnFolder, join_path, literal_path
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _READY = "ready.json"
@@ -54,7 +54,7 @@ class ParquetTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions. A table that is not there yet is empty."""
-        folders = [join_path(self.path, name) for name in self.stored(partitions)]
+        folders = [literal_path(join_path(self.path, name)) for name in self.stored(partitions)]
         if not folders:
             return no_rows(self.spark, self.schema)
         schema = self.schema
@@ -66,7 +66,9 @@ class ParquetTable:
         root = Location(self.spark, self.path)
         if not root.exists():
             return []
-        return [""] if partitions is None else [name for name in partitions if (root / name).exists()]
+        return (
+            [""] if partitions is None else [name for name in partitions if (root / name).exists()]
+        )
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong."""
@@ -106,7 +108,7 @@ class ParquetTable:
         rewrite.remove()
 
     def recover(self) -> ParquetTable:
-        """Finish a rewrite that an earlier run left half done. Writers call this before they read."""
+        """Finish a rewrite that an earlier run left half done. Writers call this first."""
         for rewrite in self._meta("rewrites").children():
             if (rewrite / _READY).exists() and not (rewrite / _PUBLISHED).exists():
                 self._publish(rewrite / "rows", json.loads((rewrite / _READY).read_text()))
@@ -114,21 +116,27 @@ class ParquetTable:
         return self
 
     def _publish(self, staged: Location, partitions: Sequence[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged.path)
+        rows = self.spark.read.schema(self.schema).parquet(literal_path(staged.path))
         mode = "static" if "" in partitions else "dynamic"
-        rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", list(self.partition_by))
+        rows.write.option("partitionOverwriteMode", mode).parquet(
+            self.path, "overwrite", list(self.partition_by)
+        )
         for emptied in self.stored([name for name in partitions if not (staged / name).exists()]):
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(join_path(self.path, emptied))
 
-    def _write(self, rows: DataFrame, path: str, mode: str, file_number: Column | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, path: str, mode: str, file_number: Column | None = None
+    ) -> None:
         """Write few files per partition; the rebalance splits a hot partition among tasks."""
         if file_number is None:
             arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
         else:
             arranged = conform(rows.repartition(*self.partition_by, file_number), self.schema)
         with balanced_write(rows):
-            arranged.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(self.partition_by))
+            arranged.write.option("partitionOverwriteMode", "static").parquet(
+                path, mode, list(self.partition_by)
+            )
 
     def _meta(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.meta/{name}")

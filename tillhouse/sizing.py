@@ -10,6 +10,8 @@ MEGABYTE = 1 << 20
 # Spark's own target for a shuffle partition, and the least that is worth a task of its own.
 MAX_TASK_BYTES = 64 * MEGABYTE
 MIN_TASK_BYTES = 1 * MEGABYTE
+# Parquet grows about tenfold when it is read into memory.
+STORED_BYTES_PER_TASK = 16 * MEGABYTE
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,7 +34,18 @@ def balanced_write(rows: DataFrame) -> AbstractContextManager:
     """
     share = input_bytes(rows) // parallelism(rows.sparkSession)
     settings = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(
+            min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+        ),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16kb",
     }
     return default_settings(rows.sparkSession, settings)
+
+
+def sized_shuffles(rows: DataFrame) -> AbstractContextManager:
+    """A number of shuffle partitions that suits the rows, unless the session has chosen one.
+
+    For work on cached partitions, whose number adaptive execution cannot change afterwards.
+    """
+    partitions = max(parallelism(rows.sparkSession), input_bytes(rows) // STORED_BYTES_PER_TASK)
+    return default_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)})

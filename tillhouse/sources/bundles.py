@@ -100,7 +100,7 @@ def members_of(members: DataFrame, name: str, schema: StructType, *extra: str) -
 
 
 def fetched_table(pages: DataFrame, name: str) -> DataFrame:
-    """One dimension as each fetch lists it, with ``fetched_at``. The other tables are not parsed."""
+    """One dimension as each fetch lists it, with ``fetched_at``. Other tables are skipped."""
     schema = DIMENSIONS[name]
     return members_of(fetched_members(pages, {name: schema}), name, schema, "fetched_at")
 

@@ -41,7 +41,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def parse_export_lines(lines: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:
-    """Add a ``status`` and the typed fields to each ``line_text``, dropping headers and empty lines.
+    """Add a ``status`` and the typed fields to each ``line_text`` but headers and empty lines.
 
     The status is ``bad_shape`` for broken quoting or a wrong number of fields, ``bad_value`` for a
     numeric field that is no plain number of its type, else ``ok``. Fields of bad lines are null.
@@ -55,7 +55,9 @@ def parse_export_lines(lines: DataFrame, schema: StructType = FACT_SALES) -> Dat
         {"columnNameOfCorruptRecord": "out_of_range", **CSV_DIALECT},
     )
     is_ok = F.col("parsed").isNotNull() & F.col("parsed.out_of_range").isNull()
-    status = F.when(is_ok, "ok").when(text.rlike(rf"\A{shape}\z"), "bad_value").otherwise("bad_shape")
+    status = (
+        F.when(is_ok, "ok").when(text.rlike(rf"\A{shape}\z"), "bad_value").otherwise("bad_shape")
+    )
     return (
         lines.where(~text.isin("", ",".join(schema.names)))
         .withColumn("parsed", F.when(text.rlike(rf"\A{values}\z"), parsed))

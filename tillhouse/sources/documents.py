@@ -34,7 +34,9 @@ def is_wrapped(body: ColumnOrName) -> Column:
     return as_column(body).rlike(r"\A[ \t\r\n]*+\{")
 
 
-def document_elements(body: ColumnOrName, element: DataType, wrapper_key: str = WRAPPER_KEY) -> Column:
+def document_elements(
+    body: ColumnOrName, element: DataType, wrapper_key: str = WRAPPER_KEY
+) -> Column:
     """The objects of a document; null if the body is anything but a whole array of objects."""
     array = ArrayType(element)
     unwrapped = parse_document(body, struct_of(**{wrapper_key: array}))[wrapper_key]
@@ -99,7 +101,9 @@ def first_in_each_document(documents: DataFrame, keys: Sequence[str] = ("order_i
         )
 
     def leaders(ranked: Column) -> Column:
-        return F.filter(ranked, lambda entry, place: ~entry.key.eqNullSafe(F.get(ranked, place - 1).key))
+        return F.filter(
+            ranked, lambda entry, place: ~entry.key.eqNullSafe(F.get(ranked, place - 1).key)
+        )
 
     kept = evaluate_once(F.sort_array(F.transform("records", rank)), leaders)
     rows = documents.select("*", F.explode_outer(kept).alias("kept"))
@@ -107,7 +111,9 @@ def first_in_each_document(documents: DataFrame, keys: Sequence[str] = ("order_i
 
 
 def _flattened(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("position").isNotNull()).select("*", "record.*").drop("records", "record")
+    return (
+        rows.where(F.col("position").isNotNull()).select("*", "record.*").drop("records", "record")
+    )
 
 
 def raw_records(objects: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:
@@ -116,7 +122,7 @@ def raw_records(objects: DataFrame, schema: StructType = FACT_SALES) -> DataFram
 
 
 def first_landed(records: DataFrame) -> DataFrame:
-    """The first record of each sale to reach the raw zone; records without a sale id are skipped."""
+    """The first version of each sale to land; records without a sale id are skipped."""
     return keep_first(records.where(F.col("sale_id").isNotNull()), ["sale_id"], LANDING_ORDER)
 
 

@@ -64,16 +64,22 @@ def fetch_days(spark: SparkSession, source: SalesSource, keys: Sequence[int]) ->
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key in (keys[place] for batch in batches for place in batch["id"].to_pylist()):
-            records = transport.array_elements(transport.request(send, f"{url}?date={key}", timeout))
+            records = transport.array_elements(
+                transport.request(send, f"{url}?date={key}", timeout)
+            )
             while texts := list(islice(records, RECORDS_PER_BATCH)):
                 yield pa.record_batch({"day_key": pa.repeat(key, len(texts)), "record": texts})
 
     tasks = max(min(len(keys), parallelism(spark)), 1)
-    served = spark.range(len(keys), numPartitions=tasks).mapInArrow(fetch, "day_key long, record string")
+    served = spark.range(len(keys), numPartitions=tasks).mapInArrow(
+        fetch, "day_key long, record string"
+    )
     return served.select("day_key", F.inline(F.array(F.from_json("record", FACT_SALES))))
 
 
-def read_daily_feed(spark: SparkSession, feed: Feed | str, first_day: date, last_day: date) -> DataFrame:
+def read_daily_feed(
+    spark: SparkSession, feed: Feed | str, first_day: date, last_day: date
+) -> DataFrame:
     """A date range of the feed as one table, each record under its ``request_date``.
 
     Executors make one request per day and stream the answers. A bad status, a timeout or a cut-off
@@ -84,7 +90,7 @@ def read_daily_feed(spark: SparkSession, feed: Feed | str, first_day: date, last
 
 
 def fetch_bundle(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The feed's dimension bundle as one page. It is stored at once, so it is requested only once."""
+    """The feed's dimension bundle as one page, stored at once so that it is requested once."""
     send, url = feed.endpoint(spark, BUNDLE_RESOURCE)
     timeout = feed.timeout
 

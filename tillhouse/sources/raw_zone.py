@@ -24,7 +24,7 @@ from tillhouse.frames import no_rows, union_all
 from tillhouse.functions.dates import folder_key
 from tillhouse.functions.text import percent_decode
 from tillhouse.schemas import BIGINT, FACT_SALES, RAW_FILES, combined, struct_of
-from tillhouse.storage import Location, join_path, literal_path
+from tillhouse.storage import Location, join_path, listed_files, literal_path
 
 SALES_FOLDER = "fact_sales"
 JSON_SUFFIX = ".json"
@@ -42,8 +42,8 @@ class RawZone:
     """The folder that holds the ``year=`` folders. Keys and paths are relative to it.
 
     A path that ends in ``.json`` is one file. Any other path is a folder at any depth, the empty
-    path being the root. Only the files below the path are listed and read. Delivered files count
-    if their name ends in ``suffix``, which keeps out unfinished uploads; the empty suffix takes all.
+    path being the root. Only the files below the path are listed and read. Delivered files count if
+    their name ends in ``suffix``, which keeps out unfinished uploads; the empty suffix takes all.
     """
 
     spark: SparkSession
@@ -83,7 +83,8 @@ class RawZone:
     def objects(self, *paths: str) -> DataFrame:
         """Landed and delivered files alike as raw objects.
 
-        ``is_landed`` tells the two kinds apart. The body of a landed part is its records as an array.
+        ``is_landed`` tells the two kinds apart. The body of a landed part is its records as an
+        array.
         """
         return self._objects(paths, f"{re.escape(self.suffix)}$|{_PART_FILE}")
 
@@ -113,7 +114,9 @@ class RawZone:
     def _objects(self, paths: Sequence[str], wanted: str, only_blank: bool = False) -> DataFrame:
         patterns = [self._pattern(path) for path in paths if self.exists(path)]
         files = _whole_files(self.spark.read, patterns) if patterns else None
-        listed = [name for name in files.inputFiles() if re.search(wanted, name)] if patterns else []
+        listed = (
+            [name for name in listed_files(files) if re.search(wanted, name)] if patterns else []
+        )
         if not listed:
             return no_rows(self.spark, RAW_FILES).withColumn("is_landed", F.lit(False))
         # Spark lists a file of zero bytes but gives no row for it, and a blank file must be seen.
@@ -180,7 +183,11 @@ def _whole_files(reader, paths: str | list[str]) -> DataFrame:
 
 def _landed_records(reader, paths: str | list[str], schema: StructType) -> DataFrame:
     records = reader.json(
-        paths, schema=schema, mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=_PART_FILE_GLOB
+        paths,
+        schema=schema,
+        mode="FAILFAST",
+        recursiveFileLookup=True,
+        pathGlobFilter=_PART_FILE_GLOB,
     )
     day_key = folder_key(F.substring_index("_metadata.file_path", "/", -4))
     write_id = F.substring_index(F.substring_index("_metadata.file_name", ".", 1), "-", -2)

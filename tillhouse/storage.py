@@ -24,6 +24,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path) if re.search(r"[\\*?\[\]{}]", path) else path
 
 
+def listed_files(rows: DataFrame) -> list[str]:
+    """The same as ``rows.inputFiles()``, fetched in one call rather than two for each file."""
+    scala = rows.sparkSession._jvm.scala
+    names = scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return names.split("\n") if names else []
+
+
 class Location:
     """A path on any file system that Spark can reach. For markers and listings, not for data."""
 
@@ -36,9 +43,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, join_path(self.path, name))
 
+    @property
+    def absolute(self) -> str:
+        """The full path, with its scheme."""
+        return self._files.makeQualified(self._handle).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
+        """The full path, percent-encoded."""
         return self._files.makeQualified(self._handle).toUri().toString()
 
     def exists(self) -> bool:
@@ -133,7 +145,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only for the block, so a long-running job leaves nothing behind.
+    """Like :func:`materialize`, but only for the block, so a long-running job leaves nothing.
 
     The copy is read in ``spark``, by default the session of the rows.
     """

@@ -12,7 +12,17 @@ from tillhouse.functions.dates import key_to_date
 from tillhouse.operators.cleaning import with_date_partitions, with_month
 from tillhouse.operators.dedupe import keep_last, with_real_date
 from tillhouse.operators.joins import with_attributes
-from tillhouse.schemas import BIGINT, DATE, DIM_PRODUCT, DOUBLE, INT, STRING, TIMESTAMP, combined, struct_of
+from tillhouse.schemas import (
+    BIGINT,
+    DATE,
+    DIM_PRODUCT,
+    DOUBLE,
+    INT,
+    STRING,
+    TIMESTAMP,
+    combined,
+    struct_of,
+)
 from tillhouse.sinks.merge import add_totals, append_missing, merged, partitions_affected, upsert
 from tillhouse.sinks.processed_zone import BY_MONTH
 from tillhouse.sinks.table import ParquetTable
@@ -49,7 +59,14 @@ STORE_REVENUE = LiveTable(
 )
 WEEKLY_DEMAND = LiveTable(
     "weekly_demand",
-    struct_of(period_end=DATE, subcategory=STRING, country=STRING, sales=BIGINT, units=BIGINT, last_batch=BIGINT),
+    struct_of(
+        period_end=DATE,
+        subcategory=STRING,
+        country=STRING,
+        sales=BIGINT,
+        units=BIGINT,
+        last_batch=BIGINT,
+    ),
     BY_MONTH,
 )
 CUSTOMER_PROFILES = LiveTable(
@@ -66,10 +83,19 @@ CUSTOMER_PROFILES = LiveTable(
     ),
     ("shard",),
 )
-CORRECTED_REVENUE = LiveTable("corrected_revenue", struct_of(date=DATE, sales=BIGINT, revenue_cents=BIGINT), BY_MONTH)
+CORRECTED_REVENUE = LiveTable(
+    "corrected_revenue", struct_of(date=DATE, sales=BIGINT, revenue_cents=BIGINT), BY_MONTH
+)
 LATEST_VERSIONS = LiveTable(
     "latest_sale_versions",
-    struct_of(sale_id=BIGINT, date=DATE, total_amount=DOUBLE, landed_at=TIMESTAMP, file_id=BIGINT, position=INT),
+    struct_of(
+        sale_id=BIGINT,
+        date=DATE,
+        total_amount=DOUBLE,
+        landed_at=TIMESTAMP,
+        file_id=BIGINT,
+        position=INT,
+    ),
     BY_MONTH,
 )
 CURRENT_PRODUCTS = LiveTable(
@@ -87,7 +113,9 @@ def track_store_revenue(sales: DataFrame, root: str, progress: Progress) -> Stre
         .groupBy(key_to_date("date_id").alias("date"), "store_id")
         .agg(sale_count(), units(), revenue())
     )
-    return progress.for_each_result(with_month(totals), _upserter(STORE_REVENUE, root, "date", "store_id"), "update")
+    return progress.for_each_result(
+        with_month(totals), _upserter(STORE_REVENUE, root, "date", "store_id"), "update"
+    )
 
 
 def track_customer_profiles(sales: DataFrame, root: str, progress: Progress) -> StreamingQuery:
@@ -95,18 +123,35 @@ def track_customer_profiles(sales: DataFrame, root: str, progress: Progress) ->
     wanted = sales.where(F.isnotnull("customer_id")).select(
         "sale_id", "date_id", "customer_id", "store_id", "total_amount", "device_type"
     )
-    latest = F.struct([F.col(name).alias(f"last_{name}") for name in ("date", "sale_id", "store_id", "device_type")])
+    latest = F.struct(
+        [
+            F.col(name).alias(f"last_{name}")
+            for name in ("date", "sale_id", "store_id", "device_type")
+        ]
+    )
     profiles = (
         with_real_date(first_arrivals(wanted, "sale_id"))
         .groupBy("customer_id")
-        .agg(sale_count(), revenue(), F.min("date").alias("first_date"), F.max(latest).alias("latest"))
+        .agg(
+            sale_count(),
+            revenue(),
+            F.min("date").alias("first_date"),
+            F.max(latest).alias("latest"),
+        )
         .select("*", "latest.*", _shard("customer_id").alias("shard"))
     )
-    return progress.for_each_result(profiles, _upserter(CUSTOMER_PROFILES, root, "customer_id"), "update")
+    return progress.for_each_result(
+        profiles, _upserter(CUSTOMER_PROFILES, root, "customer_id"), "update"
+    )
 
 
 def track_weekly_demand(
-    sales: DataFrame, dim_product: DataFrame, dim_store: DataFrame, root: str, progress: Progress, days: int = 7
+    sales: DataFrame,
+    dim_product: DataFrame,
+    dim_store: DataFrame,
+    root: str,
+    progress: Progress,
+    days: int = 7,
 ) -> StreamingQuery:
     """Keep :data:`WEEKLY_DEMAND` current: sliding totals per subcategory and store country.
 
@@ -146,16 +191,24 @@ def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -
         daily = CORRECTED_REVENUE.stored(batch.sparkSession, root).recover()
         with staged(with_date_partitions(last_landed(batch))) as changes:
             months = partitions_affected(versions, changes, ["sale_id"])
-            with staged(merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)) as current:
-                daily.replace(current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue()), months)
+            with staged(
+                merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)
+            ) as current:
+                daily.replace(
+                    current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue()), months
+                )
                 versions.replace(current, months)
 
-    records = explode_records(parse_fields(objects.drop("object_key"), "sale_id", "date_id", "total_amount"))
+    records = explode_records(
+        parse_fields(objects.drop("object_key"), "sale_id", "date_id", "total_amount")
+    )
     return progress.for_each_batch(records, correct)
 
 
-def track_products(pages: DataFrame, dim_product: DataFrame, root: str, progress: Progress) -> StreamingQuery:
-    """Keep :data:`CURRENT_PRODUCTS` current, starting from ``dim_product``. Older pages never win."""
+def track_products(
+    pages: DataFrame, dim_product: DataFrame, root: str, progress: Progress
+) -> StreamingQuery:
+    """Keep :data:`CURRENT_PRODUCTS` current, starting from ``dim_product``. Newer pages win."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = CURRENT_PRODUCTS.stored(batch.sparkSession, root).recover()
@@ -174,4 +227,6 @@ def _shard(key: str) -> Column:
 
 
 def _upserter(table: LiveTable, root: str, *keys: str) -> BatchHandler:
-    return lambda batch, batch_id: upsert(table.stored(batch.sparkSession, root).recover(), batch, keys)
+    return lambda batch, batch_id: upsert(
+        table.stored(batch.sparkSession, root).recover(), batch, keys
+    )

@@ -15,14 +15,24 @@ from tillhouse.schemas import BIGINT, STRING, struct_of
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import DIMENSIONS_FOLDER, ProcessedZone
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.sources.documents import first_in_each_document, is_rejected, parse_documents, record_count
+from tillhouse.sources.documents import (
+    first_in_each_document,
+    is_rejected,
+    parse_documents,
+    record_count,
+)
 from tillhouse.sources.raw_zone import JSON_SUFFIX
 from tillhouse.storage import cached, join_path
 from tillhouse.streaming.raw_files import append_batch
 from tillhouse.streaming.runner import Progress, first_arrivals
 
 RUN_LOG = struct_of(
-    event_id=BIGINT, object_key=STRING, file_id=BIGINT, status=STRING, records_read=BIGINT, rows_appended=BIGINT
+    event_id=BIGINT,
+    object_key=STRING,
+    file_id=BIGINT,
+    status=STRING,
+    records_read=BIGINT,
+    rows_appended=BIGINT,
 )
 SIGHTINGS = struct_of(file_id=BIGINT, event_id=BIGINT, delay_micros=BIGINT)
 MATCH_OUTCOMES = struct_of(file_id=BIGINT, event_id=BIGINT, status=STRING, delay_micros=BIGINT)
@@ -38,7 +48,10 @@ def run_log(spark: SparkSession, processed_root: str) -> ParquetTable:
 
 
 def process_notified(
-    events: DataFrame, current_objects: Callable[[], DataFrame], processed_root: str, progress: Progress
+    events: DataFrame,
+    current_objects: Callable[[], DataFrame],
+    processed_root: str,
+    progress: Progress,
 ) -> StreamingQuery:
     """Run the cleaning job once for every notification, and log each run.
 
@@ -46,7 +59,9 @@ def process_notified(
     A run's status is ``ignored`` for dimension snapshots and unfinished uploads, ``missing``,
     ``rejected`` or ``processed``. Appended rows carry their run's ``event_id``.
     """
-    requests = first_arrivals(events.select("event_id", percent_decode("object_key").alias("object_key")), "event_id")
+    requests = first_arrivals(
+        events.select("event_id", percent_decode("object_key").alias("object_key")), "event_id"
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,14 +69,18 @@ def process_notified(
         sales.widen(struct_of(event_id=BIGINT))
         with cached(_documents_named(batch, current_objects())) as documents:
             runs = lookup(batch, documents, "object_key")
-            append_batch(sales, first_in_each_document(runs), ["event_id", "order_id"], progress, batch_id)
+            append_batch(
+                sales, first_in_each_document(runs), ["event_id", "order_id"], progress, batch_id
+            )
             append_missing(run_log(spark, processed_root), _log_entries(runs), ["event_id"])
 
-    return progress.for_each_result(requests.withColumn("batch_time", F.current_timestamp()), process)
+    return progress.for_each_result(
+        requests.withColumn("batch_time", F.current_timestamp()), process
+    )
 
 
 def _documents_named(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each requested object, parsed once. Keys start with their date, so their range prunes the scan."""
+    """Each requested object, parsed once. Keys start with a date, so their range prunes well."""
     lowest, highest = requests.agg(F.min("object_key"), F.max("object_key")).first()
     named = objects.where(F.col("object_key").between(lowest, highest)).join(
         requests.select("object_key").distinct(), "object_key", "left_semi"
@@ -83,10 +102,14 @@ def _log_entries(runs: DataFrame) -> DataFrame:
         .otherwise("processed")
     )
     orders = or_zero(F.array_size(F.array_distinct("records.order_id")))
-    return runs.withColumns({"status": status, "records_read": record_count(), "rows_appended": orders})
+    return runs.withColumns(
+        {"status": status, "records_read": record_count(), "rows_appended": orders}
+    )
 
 
-def match_notifications(files: DataFrame, events: DataFrame, output_root: str, progress: Progress) -> StreamingQuery:
+def match_notifications(
+    files: DataFrame, events: DataFrame, output_root: str, progress: Progress
+) -> StreamingQuery:
     """Log every arriving file, every notification and every timely pair of the two.
 
     Whether something stays unmatched is never final, so :func:`write_match_outcomes` derives that
@@ -96,18 +119,28 @@ def match_notifications(files: DataFrame, events: DataFrame, output_root: str, p
     landings = files.select("file_id", "object_key", F.unix_micros("landed_at").alias("landed"))
     notices = first_arrivals(
         events.select(
-            "event_id", percent_decode("object_key").alias("object_key"), F.unix_micros("event_time").alias("notified")
+            "event_id",
+            percent_decode("object_key").alias("object_key"),
+            F.unix_micros("event_time").alias("notified"),
         ),
         "event_id",
     )
-    slots = [F.floor((F.col("landed") + shift) / slot_micros) for shift in (EARLIEST_MICROS, LATEST_MICROS)]
+    slots = [
+        F.floor((F.col("landed") + shift) / slot_micros)
+        for shift in (EARLIEST_MICROS, LATEST_MICROS)
+    ]
     pairs = (
         landings.withColumn("slot", F.explode(F.sequence(*slots)))
-        .join(notices.withColumn("slot", F.floor(F.col("notified") / slot_micros)), ["object_key", "slot"])
+        .join(
+            notices.withColumn("slot", F.floor(F.col("notified") / slot_micros)),
+            ["object_key", "slot"],
+        )
         .withColumn("delay_micros", F.col("notified") - F.col("landed"))
         .where(F.col("delay_micros").between(EARLIEST_MICROS, LATEST_MICROS))
     )
-    log = union_all([pairs.select(SIGHTINGS.names), files.select("file_id"), events.select("event_id")])
+    log = union_all(
+        [pairs.select(SIGHTINGS.names), files.select("file_id"), events.select("event_id")]
+    )
     writer = log.writeStream.format("parquet").option("path", join_path(output_root, "sightings"))
     return progress.start(files.sparkSession, writer)
 
@@ -122,5 +155,7 @@ def write_match_outcomes(spark: SparkSession, output_root: str) -> DataFrame:
 
     matched = log.dropna().withColumn("status", F.lit("matched"))
     outcomes = ParquetTable(spark, join_path(output_root, "outcomes"), MATCH_OUTCOMES)
-    outcomes.overwrite(union_all([matched, unmatched("file_id", "file_only"), unmatched("event_id", "event_only")]))
+    outcomes.overwrite(
+        union_all([matched, unmatched("file_id", "file_only"), unmatched("event_id", "event_only")])
+    )
     return outcomes.read()

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.frames import union_all
-from tillhouse.jobs.process import Cleaning
+from tillhouse.jobs.process import Cleaning, list_rejected
 from tillhouse.operators.cleaning import as_processed
 from tillhouse.operators.joins import not_matching
 from tillhouse.schemas import FACT_SALES
-from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.sources.documents import is_rejected, parse_documents
+from tillhouse.sources.documents import parse_documents
 from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone
 from tillhouse.storage import Location, cached
 from tillhouse.streaming.runner import Progress
 
 
 def stream_process(
-    spark: SparkSession, raw_root: str, processed_root: str, progress: Progress, max_files: int | None = None, suffix: str = JSON_SUFFIX
+    spark: SparkSession,
+    raw_root: str,
+    processed_root: str,
+    progress: Progress,
+    max_files: int | None = None,
+    suffix: str = JSON_SUFFIX,
 ) -> StreamingQuery:
     """Clean each arriving file on its own and append it to the processed table exactly once.
 
@@ -38,17 +42,21 @@ def stream_process(
     def process(batch: DataFrame, batch_id: int) -> None:
         processed = ProcessedZone(batch.sparkSession, processed_root)
         with cached(batch):
-            new_documents = batch.where(~F.col("is_landed")).select(*documents.columns, "batch_time")
+            new_documents = batch.where(~F.col("is_landed")).select(
+                *documents.columns, "batch_time"
+            )
             new_lines = batch.where("is_landed").select("file_id", "batch_time", *FACT_SALES.names)
-            rejected = union_all([new_documents.where(is_rejected()), parse_documents(zone.blank_files())])
-            append_missing(processed.rejected_files, rejected, ["file_id"])
+            blank_documents = parse_documents(zone.blank_files())
+            list_rejected(union_all([new_documents, blank_documents]), processed)
             kept = Cleaning().kept_records(new_documents, new_lines)
             append_batch(processed.sales, kept, ["file_id", "order_id"], progress, batch_id)
 
     return progress.for_each_batch(arrivals, process)
 
 
-def append_batch(table: ParquetTable, kept: DataFrame, keys: Sequence[str], progress: Progress, batch_id: int) -> None:
+def append_batch(
+    table: ParquetTable, kept: DataFrame, keys: Sequence[str], progress: Progress, batch_id: int
+) -> None:
     """Append a batch's sales, stamped with its ``batch_time``.
 
     Only a replayed batch looks at the table, and only at its own months, to skip the rows that it

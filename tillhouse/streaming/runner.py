@@ -29,7 +29,9 @@ class Progress:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. Unless the session says otherwise, its state is kept off the heap."""
-        trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        trigger = (
+            {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        )
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -40,15 +42,21 @@ class Progress:
         with default_settings(spark, settings):
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Start a query that hands each batch to ``handle``, again if it was stopped half way."""
-        return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
+        return self.start(
+            stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle)
+        )
 
-    def for_each_result(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def for_each_result(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """:meth:`for_each_batch` for a stateful stream.
 
-        Each batch is stored first, so state is updated once however often ``handle`` reads it. It is
-        read in the caller's session, as the stream's own has adaptive execution switched off.
+        Each batch is stored first, so state is updated once however often ``handle`` reads it. It
+        is read in the caller's session, as the stream's own has adaptive execution switched off.
         """
 
         def handle_stored(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +74,9 @@ class Progress:
         return False
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, at most ``max_files`` to a batch."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files is not None:
