@@ -8,6 +8,7 @@ from tillhouse.jobs.ingest import backfill_raw
 from tillhouse.jobs.process import Cleaning, daily_load, process_objects, process_raw
 from tillhouse.schemas import RAW_FILES
 from tillhouse.sinks import landing
+from tillhouse.sources.raw_zone import read_raw
 
 JANUARY_FILE = "year=2025/month=01/day=31/sales [1], (2)+.json"
 
@@ -45,16 +46,19 @@ def test_the_batch_decides_which_sales_survive(spark, mixed_zone, processed, cle
     ]
 
 
-def test_paths_select_whole_folder_names_and_single_files(mixed_zone):
-    counts = {
-        "": 3,
-        "year=2025/": 3,
-        "year=2025/month=1": 0,
-        "year=2025/month=11": 2,
-        JANUARY_FILE: 1,
-        "gone.json": 0,
-    }
-    assert {path: mixed_zone.delivered(path).count() for path in counts} == counts
+@pytest.mark.parametrize(
+    ("path", "expected"),
+    [
+        ("", [1, 2, 3, 4, 5, 6, 7]),
+        ("year=2025/", [1, 2, 3, 4, 5, 6, 7]),
+        ("year=2025/month=0", []),
+        ("year=2025/month=02", [4, 5, 6, 7]),
+        (JANUARY_FILE, [1, 2, 3]),
+        ("gone.json", []),
+    ],
+)
+def test_paths_select_whole_folder_names_and_single_files(spark, mixed_zone, path, expected):
+    assert values(read_raw(spark, f"{mixed_zone.root}/{path}")) == expected
 
 
 def test_a_missing_input_is_an_error(spark, raw, processed):
@@ -99,5 +103,5 @@ def test_restored_objects_keep_ids_and_keys_and_stay_inside_the_zone(spark, raw,
     ]
     archived = frame(spark, rows, RAW_FILES).drop("landed_at")
     landing.restore_objects(archived, raw)
-    assert_same_rows(raw.delivered().select(archived.columns), archived)
+    assert_same_rows(raw.objects("").select(archived.columns), archived)
     assert files_below(tmp_path) == files_below(raw.root)

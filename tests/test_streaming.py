@@ -54,7 +54,7 @@ def test_files_are_processed_once_across_restarts_and_replays(
     spark, raw_root, raw, processed, progress
 ):
     def run() -> list[tuple]:
-        stream_process(spark, raw_root, processed.root, progress).awaitTermination()
+        stream_process(spark, raw_root, processed.root, progress)
         return rows_of(processed.sales.read().select("sale_id", "processed_timestamp"))
 
     ingest_day(spark, frame(spark, TWO_DAYS), raw_root, utc(2025, 1, 31))
@@ -109,7 +109,7 @@ def test_each_notification_runs_once_even_if_stopped_before_logging(
     def run() -> None:
         notifications.process_notified(
             events, lambda: raw.objects(""), processed.root, progress
-        ).awaitTermination()
+        )
 
     with stopped_at(notifications, "append_missing"):
         run()
@@ -127,9 +127,9 @@ def test_each_notification_runs_once_even_if_stopped_before_logging(
 def test_store_revenue_counts_late_copies_once(spark, tmp_path, progress, arrive):
     for sales in ([sale(1), sale(2, 2, None)], [sale(1), sale(3)]):
         stream = arrive(frame(spark, sales))
-        live_tables.track_store_revenue(stream, str(tmp_path), progress).awaitTermination()
+        live_tables.track_store_revenue(stream, str(tmp_path), progress)
     forget_last_batch(progress)
-    live_tables.track_store_revenue(stream, str(tmp_path), progress).awaitTermination()
+    live_tables.track_store_revenue(stream, str(tmp_path), progress)
     assert rows_of(live_tables.STORE_REVENUE.read(spark, str(tmp_path))) == [
         (None, 1, 1, 1, 10_000),
         (date(2025, 1, 31), 1, 2, 2, 20_000),
@@ -142,7 +142,7 @@ def test_a_replayed_batch_adds_no_weekly_demand(spark, tmp_path, progress, arriv
     for _ in range(2):
         live_tables.track_weekly_demand(
             stream, *dimensions, str(tmp_path), progress
-        ).awaitTermination()
+        )
         forget_last_batch(progress)
     assert values(live_tables.WEEKLY_DEMAND.read(spark, str(tmp_path)), "sales") == [2] * 7
 
@@ -152,11 +152,11 @@ def test_a_correction_empties_its_old_day_despite_a_stop(spark, tmp_path, progre
     files = objects(spark, [sale(1, 1, 20250131)], [sale(1, 1, 20250301, total_amount=7.0)])
     live_tables.track_corrected_revenue(
         arrive(files.where("file_id = 1")), str(tmp_path), progress
-    ).awaitTermination()
+    )
     stream = arrive(files.where("file_id = 2"))
     with stopped_at(ParquetTable, "_publish", call=write):
-        live_tables.track_corrected_revenue(stream, str(tmp_path), progress).awaitTermination()
-    live_tables.track_corrected_revenue(stream, str(tmp_path), progress).awaitTermination()
+        live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
+    live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
     assert rows_of(
         live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path))
     ) == [(date(2025, 3, 1), 1, 700)]
@@ -170,7 +170,7 @@ def test_an_older_page_never_overwrites_a_newer_one(spark, tmp_path, progress, a
     )
     for month, brand in ((6, None), (3, "older")):
         stream = arrive(pages(spark, (month, {"dim_product": [{"product_id": 1, "brand": brand}]})))
-        live_tables.track_products(stream, stored, str(tmp_path), progress).awaitTermination()
+        live_tables.track_products(stream, stored, str(tmp_path), progress)
     products = live_tables.CURRENT_PRODUCTS.read(spark, str(tmp_path))
     assert rows_of(
         products.select("product_id", "brand", "fetched_at")

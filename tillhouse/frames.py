@@ -10,20 +10,17 @@ from pyspark.sql.types import StructType
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns with its types, in its order; those that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    sources = {name: f"`{name}`" for name in rows.columns}
+    casts = [
+        f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in schema
+    ]
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(0).select(), schema).limit(0)
+    return conform(spark.range(0).where("false").select(), schema)
 
 
 def literal_rows(spark: SparkSession, name: str, values: Iterable, data_type: str) -> DataFrame:

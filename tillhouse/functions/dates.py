@@ -49,6 +49,12 @@ def key_to_date(key: ColumnOrName, strict: bool = False) -> Column:
     return parsed.when(key.isNotNull(), F.raise_error(message))
 
 
+def text_to_date(text: ColumnOrName) -> Column:
+    """The date in a text that is exactly yyyy-MM-dd, else null."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def date_parts(day: ColumnOrName) -> Column:
     """A struct of the date's ``day``, ``month`` and ``year`` numbers."""
     return F.struct(
@@ -102,12 +108,16 @@ def raw_path(day: ColumnOrName) -> Column:
     return raw_path_of_key(date_to_key(day))
 
 
+def folder_digits(object_key: ColumnOrName) -> Column:
+    """:func:`folder_key` without the check, for keys that are known to start with a day folder."""
+    places = {6: 4, 17: 2, 24: 2}
+    digits = [F.substring(object_key, start, length) for start, length in places.items()]
+    return F.concat(*digits).try_cast("long")
+
+
 def folder_key(object_key: ColumnOrName) -> Column:
     """The day key in a leading zero-padded ``year=YYYY/month=MM/day=DD/``, else null."""
-    digits = [
-        F.substring(object_key, start, length) for start, length in ((6, 4), (17, 2), (24, 2))
-    ]
-    return F.when(as_column(object_key).rlike(_DAY_FOLDER), F.concat(*digits).try_cast("long"))
+    return F.when(as_column(object_key).rlike(_DAY_FOLDER), folder_digits(object_key))
 
 
 def folder_date(object_key: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ objects into text for a string column. These expressions close both gaps.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from tillhouse.functions.columns import ColumnOrName, evaluate_once
 from tillhouse.functions.money import finite_or_null
@@ -38,20 +38,16 @@ def wire_type(schema: StructType) -> StructType:
     )
 
 
-def typed_record(record: Column, schema: StructType) -> Column:
-    """Turn a record of :func:`wire_type` into one of ``schema``; mistyped fields become null."""
-    return F.struct(
-        [_typed_field(record[field.name], field.dataType).alias(field.name) for field in schema]
-    )
+def text_fields_checked(record: Column, wire: StructType) -> list[Column]:
+    """The fields of a record of :func:`wire_type`; a text field is null unless a JSON string."""
 
+    def checked(field: StructField) -> Column:
+        value = record[field.name]
+        if field.dataType != VariantType():
+            return value
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-def _typed_field(value: Column, data_type: DataType) -> Column:
-    if data_type not in (STRING, DATE):
-        return value
-    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    if data_type == STRING:
-        return text
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return [checked(field).alias(field.name) for field in wire]
 
 
 def json_ready(schema: StructType) -> Column:

@@ -89,8 +89,8 @@ def process_raw(
     zone = RawZone(spark, root, suffix)
     if not zone.exists(path):
         raise FileNotFoundError(input_path)
-    landed = zone.landed(path, schema=cleaning.schema)
-    process_objects(zone.delivered(path), processed_root, at, cleaning, landed)
+    delivered, landed = zone.read(path, cleaning.schema)
+    process_objects(delivered, processed_root, at, cleaning, landed)
 
 
 def process_objects(

@@ -4,6 +4,9 @@ Each item pays its share into the pool of each of its baskets, and receives thos
 it paid in itself. An iteration is therefore linear in the basket rows, whatever a basket's size.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import HotKeys, lookup
-from tillhouse.sizing import sized_shuffles
+from tillhouse.sizing import fits_broadcast, sized_shuffles
 from tillhouse.storage import cached, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -23,26 +26,27 @@ def page_rank(baskets: Baskets, nodes: DataFrame, damping: float, iterations: in
     The weight of a link is the number of baskets that its two items share. Items without links
     spread their score evenly; they all have the same score, the floor that every item gets.
     """
-    links = materialize(_links(baskets, nodes))
-    items = links.where("is_own").select("item", "strength")
+    sizes = materialize(baskets.sizes.where(F.col("size") > 1))
+    shared = lookup(baskets.members.select("basket", "item"), sizes, "basket", "inner")
+    items = materialize(_strengths(shared, nodes))
+    links = materialize(_links(shared, items))
     count, unlinked = items.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     floor = 1 / max(count, 1)
     scores = items.withColumn("score", F.lit(floor))
 
-    hot_items, hot_pools = HotKeys.find(links, "item"), HotKeys.find(links, "pool")
-    item_keys, pool_keys = hot_items.join_keys, [*hot_pools.join_keys, "is_own"]
+    hot_pools = HotKeys.find(links, "pool")
+    pool_keys = [*hot_pools.join_keys, "is_own"]
     share = F.col("score") / F.greatest("strength", F.lit(1))
     received = F.sum(F.col("paid") * F.col("weight"))
     with (
         sized_shuffles(links),
-        cached(hot_items.spread(links).repartition(*item_keys)) as by_item,
         cached(hot_pools.spread(links).repartition(*pool_keys)) as by_pool,
+        _joining_on_item(by_pool, fits_broadcast(items)) as join_links,
     ):
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * unlinked * floor) / max(count, 1)
-            shares = hot_items.replicate(scores.select("item", share.alias("share")))
             pools = (
-                by_item.join(shares.hint("shuffle_hash"), item_keys)
+                join_links(scores.select("item", share.alias("share")))
                 .groupBy("pool", "is_own")
                 .agg(F.sum("share").alias("paid"))
             )
@@ -57,19 +61,33 @@ def page_rank(baskets: Baskets, nodes: DataFrame, damping: float, iterations: in
     return scores.select("item", "score")
 
 
-def _links(baskets: Baskets, nodes: DataFrame) -> DataFrame:
-    """Each item's pools: its shared baskets, and a pool of its own that takes its payments back.
+@contextmanager
+def _joining_on_item(
+    links: DataFrame, items_fit_broadcast: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A way to join one row per item to the links again and again, shuffling them at most once."""
+    links = links.select("item", "pool", "is_own")
+    if items_fit_broadcast:
+        yield lambda shares: links.join(F.broadcast(shares), "item")
+        return
+    hot = HotKeys.find(links, "item")
+    with cached(hot.spread(links).repartition(*hot.join_keys)) as by_item:
+        yield lambda shares: by_item.join(hot.replicate(shares).hint("shuffle_hash"), hot.join_keys)
 
-    An item's ``strength`` is the summed weight of all its links.
-    """
-    sizes = materialize(baskets.sizes.where(F.col("size") > 1))
-    shared = lookup(baskets.members.select("basket", "item"), sizes, "basket", "inner")
-    items = materialize(
+
+def _strengths(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each item's number of shared ``baskets``, and the summed weight of its links."""
+    return (
         union_all([shared, nodes.select("item")])
         .groupBy("item")
-        .agg(F.count("basket").alias("baskets"), or_zero(F.sum("size")).alias("sizes"))
-        .withColumn("strength", F.col("sizes") - F.col("baskets"))
+        .agg(
+            F.count("basket").alias("baskets"), or_zero(F.sum(F.col("size") - 1)).alias("strength")
+        )
     )
+
+
+def _links(shared: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's pools: its shared baskets, and one of its own that takes its payments back."""
     basket_pools = lookup(shared, items, "item").select(
         "item", "strength", "basket", F.lit(False), F.lit(1)
     )

@@ -21,7 +21,7 @@ def stream_process_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_objects(objects, work.raw)
         stream_process(
             spark, work.raw_root, work.processed.root, work.progress, suffix=""
-        ).awaitTermination()
+        )
     return work.processed.sales.read().select("file_id", *STAMPED_SALES)
 
 
@@ -31,7 +31,7 @@ def stream_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day, last_day = whole_year(SALES_YEAR)
     for half in ((first_day, date(SALES_YEAR, 6, 30)), (date(SALES_YEAR, 7, 1), last_day)):
         backfill_raw(spark, work.table("fact_sales"), work.raw_root, *half)
-        stream_process(spark, work.raw_root, work.processed.root, work.progress).awaitTermination()
+        stream_process(spark, work.raw_root, work.processed.root, work.progress)
     return monthly_revenue(work.processed.sales.read())
 
 

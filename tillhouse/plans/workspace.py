@@ -61,4 +61,4 @@ class Workspace:
             streams = [
                 arriving_rows(self.spark, self.path("inbox", name), TABLES[name]) for name in names
             ]
-            start(*streams).awaitTermination()
+            start(*streams)

@@ -22,7 +22,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the data that the rows are computed from."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
 
 

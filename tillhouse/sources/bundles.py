@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.columns import evaluate_once
-from tillhouse.functions.json_text import STANDARD_JSON, parse_document, typed_record, wire_type
+from tillhouse.functions.dates import text_to_date
+from tillhouse.functions.json_text import (
+    STANDARD_JSON,
+    parse_document,
+    text_fields_checked,
+    wire_type,
+)
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.schemas import DIMENSIONS, STRING, combined, struct_of
+from tillhouse.schemas import DATE, DIMENSIONS, STRING, combined, struct_of
 from tillhouse.sources.feed import BUNDLE_RESOURCE, Feed, fetch_bundle
 from tillhouse.storage import join_path
 
@@ -63,10 +69,12 @@ def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIO
     and mistyped fields. Unparsable pages give no rows.
     """
     schema = combined(*tables.values())
-    parsed = F.from_json("text", wire_type(schema), STANDARD_JSON)
+    wire = wire_type(schema)
+    parsed = F.from_json("text", wire, STANDARD_JSON)
 
     def owned(name: str, owners: list[str]) -> Column:
-        return F.when(F.col("table_name").isin(owners), F.col("record")[name])
+        value = F.when(F.col("table_name").isin(owners), F.col("record")[name])
+        return text_to_date(value) if schema[name].dataType == DATE else value
 
     ids = [owned(table.names[0], [name]) for name, table in tables.items()]
     attributes = [
@@ -79,7 +87,7 @@ def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIO
         .select("*", F.posexplode("texts").alias("position", "text"))
         # The generator keeps the id filter from being pushed down and parsing each record again.
         .withColumn("wire", F.explode(F.array(parsed)))
-        .withColumn("record", typed_record(F.col("wire"), schema))
+        .withColumn("record", F.struct(text_fields_checked(F.col("wire"), wire)))
         .select(*FETCH_ORDER, "table_name", F.coalesce(*ids).alias("member_id"), *attributes)
         .where(F.col("member_id").isNotNull())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillhouse.functions.columns import ColumnOrName, as_column, evaluate_once
-from tillhouse.functions.json_text import parse_document, typed_record, wire_type
+from tillhouse.functions.json_text import parse_document, text_fields_checked, wire_type
 from tillhouse.operators.dedupe import keep_first, keep_last
 from tillhouse.schemas import FACT_SALES, only, struct_of
 
@@ -50,16 +50,14 @@ def parse_documents(objects: DataFrame, schema: StructType = FACT_SALES) -> Data
     """Replace ``body`` with ``size_bytes``, ``wrapped`` and ``records``, null for a rejected body.
 
     A body that is cut off or has another shape is rejected whole. In a good one, absent and
-    mistyped fields are null and fields outside the schema are dropped.
+    mistyped fields are null and fields outside the schema are dropped. Text fields stay variants
+    until the records become rows, where compiled code checks them much faster.
     """
-    records = F.transform(
-        document_elements("body", wire_type(schema)), lambda record: typed_record(record, schema)
-    )
     return objects.withColumns(
         {
             "size_bytes": F.octet_length("body").cast("long"),
             "wrapped": is_wrapped("body"),
-            "records": records,
+            "records": document_elements("body", wire_type(schema)),
         }
     ).drop("body")
 
@@ -90,14 +88,12 @@ def first_in_each_document(documents: DataFrame, keys: Sequence[str] = ("order_i
 
     A document is already in one row, so it is sorted in place and nothing is shuffled.
     """
+    record_type = documents.schema["records"].dataType.elementType
 
     def rank(record: Column, position: Column) -> Column:
+        key = F.struct(text_fields_checked(record, only(record_type, keys)))
         return F.struct(
-            F.struct([record[key] for key in keys]).alias("key"),
-            record.sale_id.isNull(),
-            record.sale_id,
-            position.alias("position"),
-            record.alias("record"),
+            key.alias("key"), record.sale_id.isNull(), record.sale_id, position.alias("position")
         )
 
     def leaders(ranked: Column) -> Column:
@@ -105,15 +101,14 @@ def first_in_each_document(documents: DataFrame, keys: Sequence[str] = ("order_i
             ranked, lambda entry, place: ~entry.key.eqNullSafe(F.get(ranked, place - 1).key)
         )
 
-    kept = evaluate_once(F.sort_array(F.transform("records", rank)), leaders)
-    rows = documents.select("*", F.explode_outer(kept).alias("kept"))
-    return _flattened(rows.select(*documents.columns, "kept.position", "kept.record"))
+    positions = evaluate_once(F.sort_array(F.transform("records", rank)), leaders).position
+    kept = F.transform(positions, lambda position: F.struct(position, F.get("records", position)))
+    return _flattened(documents.select("*", F.inline_outer(kept).alias("position", "record")))
 
 
 def _flattened(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("position").isNotNull()).select("*", "record.*").drop("records", "record")
-    )
+    fields = text_fields_checked(F.col("record"), rows.schema["record"].dataType)
+    return rows.where(F.isnotnull("position")).select("*", *fields).drop("records", "record")
 
 
 def raw_records(objects: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:

@@ -14,16 +14,28 @@ import re
 from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import no_rows, union_all
-from tillhouse.functions.dates import folder_key
+from tillhouse.frames import conform, no_rows, union_all
+from tillhouse.functions.dates import folder_digits
 from tillhouse.functions.text import percent_decode
-from tillhouse.schemas import BIGINT, FACT_SALES, RAW_FILES, combined, struct_of
+from tillhouse.schemas import (
+    BIGINT,
+    BOOLEAN,
+    FACT_SALES,
+    RAW_FILES,
+    STRING,
+    TIMESTAMP,
+    combined,
+    struct_of,
+)
+from tillhouse.session import default_settings
+from tillhouse.sources.documents import raw_records
 from tillhouse.storage import Location, join_path, listed_files, literal_path
 
 SALES_FOLDER = "fact_sales"
@@ -32,9 +44,12 @@ JSON_SUFFIX = ".json"
 _PART_FILE_GLOB = "part-*{.,-}c[0-9][0-9][0-9]*.{json,txt}"
 _PART_FILE = r"/part-[^/]*[.-]c[0-9]{3}[^/]*\.(json|txt)$"
 _RESTORED_NAME = r"(^|/)(-?[0-9]+)@(?=[^/]*\z)"
+_WHOLE_FILES = struct_of(file_path=STRING, landed_at=TIMESTAMP, body=STRING)
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-# The file stream skips files that are much older than the newest unless told otherwise.
-_ANY_AGE = {"maxFileAge": "36500d"}
+# No file is too old for a stream, and one that is gone has been replaced by a later landing.
+_STREAM_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
+# No level of the zone has the 32 folders from which Spark would list on the executors by default.
+_LIST_IN_PARALLEL = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "8"}
 
 
 @dataclass(frozen=True)
@@ -58,12 +73,19 @@ class RawZone:
     def exists(self, path: str) -> bool:
         return Location(self.spark, self._pattern(path)).has_matches()
 
+    def read(self, path: str, schema: StructType = FACT_SALES) -> tuple[DataFrame, DataFrame]:
+        """The delivered files below a path as raw objects, and the records of the landed ones."""
+        files, names = self._listing(path)
+        has_landed = any(re.search(_PART_FILE, name) for name in names)
+        landed = self.landed(*([path] if has_landed else []), schema=schema)
+        return self._objects(files, names, self._delivered_file), landed
+
     def landed(self, *paths: str, schema: StructType = FACT_SALES) -> DataFrame:
         """The records of landed files, with their folder's ``day_key`` and a ``file_id``.
 
         All parts of one landed day count as one file, however many tasks wrote them.
         """
-        patterns = [self._pattern(path) for path in paths if self.exists(path)]
+        patterns = self._patterns(paths)
         if not patterns:
             return no_rows(self.spark, combined(schema, struct_of(day_key=BIGINT, file_id=BIGINT)))
         return _landed_records(self.spark.read, patterns, schema)
@@ -72,30 +94,25 @@ class RawZone:
         """:meth:`landed` for the given day keys."""
         return self.landed(*covering_folders(keys))
 
-    def delivered(self, path: str = "") -> DataFrame:
-        """The delivered ``.json`` files as raw objects."""
-        return self._objects([path], self._delivered_file)
-
-    def blank_files(self) -> DataFrame:
-        """The delivered files of zero bytes as raw objects. A stream passes over these."""
-        return self._objects([""], self._delivered_file, only_blank=True)
-
     def objects(self, *paths: str) -> DataFrame:
-        """Landed and delivered files alike as raw objects.
+        """Landed and delivered files alike as raw objects, told apart by ``is_landed``.
 
-        ``is_landed`` tells the two kinds apart. The body of a landed part is its records as an
-        array.
+        The body of a landed part is its records as an array.
         """
-        return self._objects(paths, f"{re.escape(self.suffix)}$|{_PART_FILE}")
+        return self._objects(*self._listing(*paths), f"{re.escape(self.suffix)}$|{_PART_FILE}")
+
+    def blank_files(self) -> DataFrame:
+        """The delivered files of zero bytes as raw objects. A stream passes over these."""
+        return self._described(self._blank(*self._listing(""), self._delivered_file))
 
     def stream_landed(self, schema: StructType = FACT_SALES) -> DataFrame:
         """:meth:`landed` as a stream of arriving files."""
-        reader = self.spark.readStream.options(**_ANY_AGE)
+        reader = self.spark.readStream.options(**_STREAM_OPTIONS)
         return _landed_records(reader, self._pattern(""), schema)
 
     def stream_delivered(self, max_files: int | None = None) -> DataFrame:
-        """:meth:`delivered` as a stream of arriving files, at most ``max_files`` to a batch."""
-        reader = self.spark.readStream.options(**_ANY_AGE)
+        """The delivered files as a stream of raw objects, at most ``max_files`` to a batch."""
+        reader = self.spark.readStream.options(**_STREAM_OPTIONS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         files = _whole_files(reader, self._pattern(""))
@@ -105,30 +122,45 @@ class RawZone:
     def _delivered_file(self) -> str:
         return f"^(?!.*{_PART_FILE}).*{re.escape(self.suffix)}$"
 
+    @cached_property
+    def _name_in_zone(self) -> Column:
+        depth = len(list(filter(None, Location(self.spark, self.root).uri.split("/"))))
+        return percent_decode(F.regexp_replace("file_path", rf"^(?:[^/]+/+){{{depth}}}", ""))
+
     def _pattern(self, path: str) -> str:
+        pattern = literal_path(join_path(self.root, path))
         if not path.endswith(JSON_SUFFIX):
-            return literal_path(join_path(self.root, path))
-        folder, _, name = literal_path(join_path(self.root, path)).rpartition("/")
+            return pattern
+        folder, _, name = pattern.rpartition("/")
         return f"{folder}/{{,*[0-9]@}}{name}"
 
-    def _objects(self, paths: Sequence[str], wanted: str, only_blank: bool = False) -> DataFrame:
-        patterns = [self._pattern(path) for path in paths if self.exists(path)]
-        files = _whole_files(self.spark.read, patterns) if patterns else None
-        listed = (
-            [name for name in listed_files(files) if re.search(wanted, name)] if patterns else []
-        )
-        if not listed:
-            return no_rows(self.spark, RAW_FILES).withColumn("is_landed", F.lit(False))
-        # Spark lists a file of zero bytes but gives no row for it, and a blank file must be seen.
-        names = self.spark.createDataFrame(pa.table({"file_path": listed}))
-        scanned = files.select(self._relative("file_path").alias("scanned"))
-        blank = names.join(scanned, self._relative("file_path") == F.col("scanned"), "left_anti")
-        filled = files.limit(0) if only_blank else files.where(F.col("file_path").rlike(wanted))
-        return self._described(union_all([filled, blank.withColumn("body", F.lit(""))]))
-
-    def _relative(self, file_path: str) -> Column:
-        depth = len(list(filter(None, Location(self.spark, self.root).uri.split("/"))))
-        return percent_decode(F.regexp_replace(file_path, rf"^(?:[^/]+/+){{{depth}}}", ""))
+    def _patterns(self, paths: Sequence[str]) -> list[str]:
+        return [self._pattern(path) for path in paths if self.exists(path)]
+
+    def _listing(self, *paths: str) -> tuple[DataFrame, list[str]]:
+        """A scan of all files below the paths, and the names that Spark listed for it."""
+        patterns = self._patterns(paths)
+        if not patterns:
+            return no_rows(self.spark, _WHOLE_FILES), []
+        with default_settings(self.spark, _LIST_IN_PARALLEL):
+            files = _whole_files(self.spark.read, patterns)
+        return files, listed_files(files)
+
+    def _objects(self, files: DataFrame, names: list[str], wanted: str) -> DataFrame:
+        if not any(re.search(wanted, name) for name in names):
+            return no_rows(self.spark, combined(RAW_FILES, struct_of(is_landed=BOOLEAN)))
+        filled = files.where(F.col("file_path").rlike(wanted))
+        return self._described(filled.union(self._blank(files, names, wanted)))
+
+    def _blank(self, files: DataFrame, names: list[str], wanted: str) -> DataFrame:
+        """The wanted files of zero bytes, which Spark lists but gives no row for."""
+        names = [name for name in names if re.search(wanted, name)]
+        if not names:
+            return no_rows(self.spark, _WHOLE_FILES)
+        listed = self.spark.createDataFrame(pa.table({"file_path": names}))
+        scanned = files.select(self._name_in_zone.alias("scanned"))
+        blank = listed.join(scanned, self._name_in_zone == F.col("scanned"), "left_anti")
+        return conform(blank.withColumn("body", F.lit("")), _WHOLE_FILES)
 
     def _described(self, files: DataFrame) -> DataFrame:
         name, body = F.col("name"), F.col("body")
@@ -137,7 +169,7 @@ class RawZone:
         is_landed = F.col("file_path").rlike(_PART_FILE)
         lines = F.replace(F.btrim(body, F.lit("\n")), F.lit("\n"), F.lit(","))
         as_array = F.when(is_landed & body.startswith("{"), F.concat(F.lit("["), lines, F.lit("]")))
-        return files.withColumn("name", self._relative("file_path")).select(
+        return files.withColumn("name", self._name_in_zone).select(
             F.coalesce(restored_id, F.xxhash64(name, "landed_at")).alias("file_id"),
             F.when(restored_id.isNotNull(), restored_key).otherwise(name).alias("object_key"),
             "landed_at",
@@ -146,6 +178,13 @@ class RawZone:
         )
 
 
+def read_raw(spark: SparkSession, input_path: str, schema: StructType = FACT_SALES) -> DataFrame:
+    """The records of one raw file, or of all good files below a folder at any depth."""
+    root, path = split_input_path(input_path)
+    delivered, landed = RawZone(spark, root).read(path, schema)
+    return union_all([raw_records(delivered, schema), landed]).select(schema.names)
+
+
 def split_input_path(input_path: str) -> tuple[str, str]:
     """Split the full path of a file or folder into its zone's root and the path within the zone."""
     root, marker, rest = input_path.rpartition("/year=")
@@ -189,6 +228,11 @@ def _landed_records(reader, paths: str | list[str], schema: StructType) -> DataF
         recursiveFileLookup=True,
         pathGlobFilter=_PART_FILE_GLOB,
     )
-    day_key = folder_key(F.substring_index("_metadata.file_path", "/", -4))
-    write_id = F.substring_index(F.substring_index("_metadata.file_name", ".", 1), "-", -2)
-    return records.withColumns({"day_key": day_key, "file_id": F.xxhash64(day_key, write_id)})
+    # This runs for every record, so the path is cut once and without regular expressions.
+    write_id = F.substring_index(F.substring_index("key", "-", -2), ".", 1)
+    return (
+        records.withColumn("key", F.substring_index("_metadata.file_path", "/", -4))
+        .withColumn("day_key", folder_digits("key"))
+        .withColumn("file_id", F.xxhash64(F.substring_index("key", "/", 3), write_id))
+        .drop("key")
+    )

@@ -21,7 +21,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Progress:
     """Where a job saves its progress, and how often it looks for new input.
 
-    Without an ``interval`` such as ``"1 minute"``, the job handles what has arrived and stops.
+    Without an ``interval`` such as ``"1 minute"``, starting a job handles all that has arrived and
+    then returns. With one, it returns at once and the query keeps running.
     """
 
     folder: str
@@ -40,7 +41,10 @@ class Progress:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
         }
         with default_settings(spark, settings):
-            return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
+            query = writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
+            if self.interval is None:
+                query.awaitTermination()
+        return query
 
     def for_each_batch(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
