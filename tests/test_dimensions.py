@@ -6,9 +6,9 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.rows import files_below, frame, pages, sale, utc, values
 from tillhouse.builders.calendar import build_dim_date
 from tillhouse.jobs import dimensions
-from tillhouse.schemas import DIM_CUSTOMER
+from tillhouse.schemas import DIM_CUSTOMER, DIMENSIONS
 from tillhouse.sinks.snapshots import snapshot_parquet
-from tillhouse.sources.bundles import member_records
+from tillhouse.sources.bundles import member_records, read_table_bundle
 
 
 def customers(*countries: str | None) -> dict:
@@ -43,6 +43,27 @@ def test_loading_replaces_both_snapshots_and_lists_bad_pages(spark, raw_root, pr
     assert values(processed.rejected_pages.read(), "bundle_id") == [3]
 
 
+def test_a_fetch_without_a_good_page_keeps_the_snapshots(spark, raw_root, processed):
+    snapshot_parquet(
+        frame(spark, [{"customer_id": 1}], DIM_CUSTOMER), processed.root, "dim_customer"
+    )
+    report = dimensions.load_dimensions(spark, pages(spark, (1, "busy")), raw_root, processed.root)
+    assert report == dimensions.LoadReport("nothing_loaded", [], 1)
+    assert processed.dimension("dim_customer").read().count() == 1
+
+
+def test_undeclared_tables_get_an_inferred_schema(spark):
+    first = {"id": 1, "rate": 1, "note": None, "code": 5}
+    second = {"id": 2, "rate": 0.25, "active": True, "code": "x"}
+    fetch = pages(
+        spark, (1, {"dim_tax": [first, first], "../up": [first]}), (1, {"dim_tax": [second]})
+    )
+    tables = read_table_bundle(spark, fetch)
+    assert list(tables) == [*DIMENSIONS, "dim_tax"]
+    assert tables["dim_tax"].columns == ["active", "code", "id", "note", "rate"]
+    assert rows_of(tables["dim_tax"]) == [(None, "5", 1, None, 1.0), (True, "x", 2, None, 0.25)]
+
+
 def test_a_page_that_is_cut_off_anywhere_gives_no_records(spark):
     body = json.dumps(
         {"data": {**customers("UK"), "dim_store": [{"store_id": 1}]}, "tables": ["dim_store"]}

@@ -1,6 +1,7 @@
 """Loading, merging and comparing dimension snapshots, and keeping their history."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,36 +21,49 @@ from tillhouse.sources.bundles import (
     fetched_members,
     fetched_table,
     latest_fetch,
-    members_of,
     page_records,
     read_pages,
+    read_table_bundle,
 )
 from tillhouse.storage import materialize, materialize_counted
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    status: str
+    tables: list[str]
+    rejected_pages: int
+
+
 def load_dimensions(
     spark: SparkSession,
     bundle: BundleSource,
     raw_root: str,
     processed_root: str,
     tables: Mapping[str, StructType] = DIMENSIONS,
-) -> None:
+) -> LoadReport:
     """Replace each table's raw JSON and processed Parquet snapshot with the latest fetch.
 
-    Unparsable pages are skipped and listed in the processed zone's ``rejected_pages`` table.
+    Unparsable pages are skipped and listed in the processed zone's ``rejected_pages`` table. A
+    fetch without any good page leaves the snapshots alone and has the status ``nothing_loaded``.
     """
-    pages = latest_fetch(read_pages(spark, bundle))
-    unparsable = pages.where(page_records(tables).isNull()).withColumn(
-        "size_bytes", F.octet_length("body")
+    pages = read_pages(spark, bundle)
+    checked = materialize(
+        latest_fetch(pages)
+        .withColumn("is_good", page_records(tables).isNotNull())
+        .withColumn("size_bytes", F.octet_length("body"))
+        .drop("body")
     )
-    rejected_pages = ProcessedZone(spark, processed_root).rejected_pages
-    append_missing(rejected_pages, unparsable, ["bundle_id", "fetched_at"])
+    good, rejected = checked.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
+    if rejected:
+        rejected_pages = ProcessedZone(spark, processed_root).rejected_pages
+        append_missing(rejected_pages, checked.where("NOT is_good"), ["bundle_id", "fetched_at"])
 
-    members = materialize(fetched_members(pages, tables))
-    for name, schema in tables.items():
-        table = members_of(members, name, schema)
+    fetched = read_table_bundle(spark, pages, tables) if good else {}
+    for name, table in fetched.items():
         snapshot_json(table, raw_root, name)
         snapshot_parquet(table, processed_root, name)
+    return LoadReport("success" if good else "nothing_loaded", list(fetched), rejected)
 
 
 def merge_dimension(pages: DataFrame, processed_root: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """From the feed to the raw zone. Landing never starts any processing."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -34,6 +35,14 @@ class IngestReport:
     records: int
 
 
+def land_days(
+    source: SalesSource, zone: RawZone, keys: Sequence[int], layout: Layout = "lines"
+) -> None:
+    """Fetch the given day keys and replace their folders, in one write."""
+    if keys:
+        land_raw(fetch_days(zone.spark, source, keys), zone, keys, layout)
+
+
 def ingest_day(
     spark: SparkSession,
     source: SalesSource,
@@ -51,7 +60,7 @@ def ingest_day(
     wanted = date_to_key(today) if replay_year is None else replay_key(today, replay_year)
     key, path = spark.range(1, numPartitions=1).select(wanted, raw_path_of_key(wanted)).first()
     zone = RawZone.under(spark, raw_root)
-    land_raw(fetch_days(spark, source, [key]), zone, [key], layout)
+    land_days(source, zone, [key], layout)
     return IngestReport("success", key, path, zone.landed_days([key]).count())
 
 
@@ -62,10 +71,10 @@ def backfill_raw(
     first_day: date,
     last_day: date,
     layout: Layout = "lines",
-) -> None:
-    """Fetch and replace every day of a range, empty days too, in one write."""
-    keys = day_keys(first_day, last_day)
-    land_raw(fetch_days(spark, source, keys), RawZone.under(spark, raw_root), keys, layout)
+) -> DataFrame:
+    """Fetch and replace every day of a range, empty days too, and return their manifest."""
+    land_days(source, RawZone.under(spark, raw_root), day_keys(first_day, last_day), layout)
+    return landed_manifest(spark, raw_root, first_day, last_day)
 
 
 def landed_manifest(
@@ -78,7 +87,7 @@ def landed_manifest(
         F.count_distinct("sale_id").alias("distinct_sales"),
         F.sum(sale_cents()).alias("revenue_cents"),
     )
-    return _for_each_day(totals, first_day, last_day).select(
+    return for_each_day(totals, first_day, last_day).select(
         "date",
         raw_path("date").alias("raw_path"),
         *[or_zero(name).alias(name) for name in ("records", "distinct_sales", "revenue_cents")],
@@ -109,17 +118,17 @@ def resume_backfill(
         .when(~F.col("is_damaged"), "kept")
         .otherwise("landed")
     )
-    days = materialize(_for_each_day(found, first_day, last_day).withColumn("action", action))
+    days = materialize(for_each_day(found, first_day, last_day).withColumn("action", action))
 
     is_kept = F.col("action") == "kept"
     keys = [key_of(day) for (day,) in days.where(~is_kept).select("date").collect()]
-    if keys:
-        land_raw(fetch_days(spark, source, keys), zone, keys)
+    land_days(source, zone, keys)
     records = F.when(is_kept, F.col("records_found")).otherwise(or_zero("records"))
     landed = batch_counts(zone.landed_days(keys), ["day_key"])
     return days.join(landed, "day_key", "left").select("date", "action", records.alias("records"))
 
 
-def _for_each_day(by_day_key: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def for_each_day(by_day_key: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Spread figures per ``day_key`` over every ``date`` of a range; null where there are none."""
     days = date_range(by_day_key.sparkSession, first_day, last_day)
     return days.withColumn("day_key", date_to_key("date")).join(by_day_key, "day_key", "left")

@@ -5,7 +5,7 @@ with ``scope="file"`` an order that is in two files keeps two rows, with ``scope
 """
 
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from tillhouse.analytics.trends import monthly_revenue
 from tillhouse.days import day_keys, whole_year
 from tillhouse.frames import union_all
 from tillhouse.functions.dates import utc_date
-from tillhouse.jobs.ingest import backfill_raw, landed_manifest
-from tillhouse.operators.cleaning import as_processed, clean_sales
+from tillhouse.jobs.ingest import for_each_day, land_days
+from tillhouse.operators.cleaning import as_processed, batch_counts, clean_sales, stamp_processed
 from tillhouse.operators.dedupe import dedupe
 from tillhouse.schemas import FACT_SALES, combined
 from tillhouse.sinks.merge import append_missing
@@ -31,7 +31,7 @@ from tillhouse.sources.documents import (
 )
 from tillhouse.sources.feed import SalesSource
 from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone, split_input_path
-from tillhouse.storage import cached
+from tillhouse.storage import cached, join_path
 
 
 @dataclass(frozen=True)
@@ -140,13 +140,18 @@ def daily_load(
 ) -> DataFrame:
     """Land and process a range with the result of one run per day, in a single pass.
 
-    Returns each ``date`` with its ``records`` before cleaning.
+    Each ``date`` is logged in ``load_log`` with its ``records`` before cleaning. Returns this run's
+    entries.
     """
-    backfill_raw(spark, source, raw_root, first_day, last_day)
-    landed = RawZone.under(spark, raw_root).landed_days(day_keys(first_day, last_day))
-    cleaned = clean_sales(landed, at, keys=["day_key", "order_id"])
-    ProcessedZone(spark, processed_root).sales.recover().append(cleaned)
-    return landed_manifest(spark, raw_root, first_day, last_day).select("date", "records")
+    zone, processed = RawZone.under(spark, raw_root), ProcessedZone(spark, processed_root)
+    keys, at = day_keys(first_day, last_day), at or datetime.now(timezone.utc)
+    land_days(source, zone, keys)
+    landed = zone.landed_days(keys)
+    counts = for_each_day(batch_counts(landed, ["day_key"]), first_day, last_day).fillna(0)
+    processed.load_log.append(stamp_processed(counts, at))
+    processed.sales.recover().append(clean_sales(landed, at, keys=["day_key", "order_id"]))
+    entries = processed.load_log.read().where(F.col("processed_timestamp") == at)
+    return entries.select("date", "records")
 
 
 def historical_load(
@@ -158,7 +163,7 @@ def historical_load(
     at: datetime | None = None,
 ) -> DataFrame:
     """Land a year, process it as one batch and return the processed table's monthly revenue."""
-    backfill_raw(spark, source, raw_root, *whole_year(year))
-    prefix = f"{RawZone.under(spark, raw_root).root}/year={year:04d}"
-    backfill_processed(spark, prefix, processed_root, at)
+    zone = RawZone.under(spark, raw_root)
+    land_days(source, zone, day_keys(*whole_year(year)))
+    backfill_processed(spark, join_path(zone.root, f"year={year:04d}"), processed_root, at)
     return monthly_revenue(ProcessedZone(spark, processed_root).sales.read())

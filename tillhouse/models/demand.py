@@ -12,7 +12,8 @@ from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.joins import with_attributes
 from tillhouse.storage import materialize
 
-LEVEL_HALF_LIFE_DAYS = 28
+RECENT_WEEKS = 8
+SHARE_HALF_LIFE_DAYS = 56
 # Coefficients this close to zero are floating-point noise.
 NEGLIGIBLE = 1e-9
 
@@ -22,29 +23,32 @@ def forecast_store_demand(
 ) -> DataFrame:
     """Forecast each store's daily sales after the cut-off, next to a flat baseline and the truth.
 
-    The forecast is the whole chain's mean for that weekday times the store's share of it, with
-    recent days weighing most. Single stores sell too little to have weekday patterns of their own.
+    The forecast is the whole chain's recent median for that weekday times the store's usual share
+    of a day, with recent days weighing most. Single stores sell too little to have weekday patterns
+    of their own, and neither factor is moved by one freak day. The two broadcasts have at most one
+    row per day.
     """
     days = materialize(daily_store_sales(sales, first_day, cutoff + timedelta(days=horizon_days)))
-    days = days.withColumn("weekday", F.weekday("date"))
-    is_past = F.col("date") <= cutoff
-    seven_weekdays = (
-        days.where(is_past)
-        .groupBy("weekday")
-        .agg((F.sum("sales") / F.count_distinct("date")).alias("chain_sales"))
+    age = F.datediff(F.lit(cutoff), "date")
+    past, future = days.where(age >= 0), days.where(age < 0)
+    chain = past.groupBy("date").agg(F.sum("sales").alias("chain_sales"))
+    weekdays = (
+        chain.where(age < 7 * RECENT_WEEKS)
+        .groupBy(F.weekday("date").alias("weekday"))
+        .agg(F.median("chain_sales").alias("chain_sales"))
     )
-    days = days.join(F.broadcast(seven_weekdays), "weekday", "left")
 
-    weight = F.pow(F.lit(0.5), F.datediff(F.lit(cutoff), "date") / LEVEL_HALF_LIFE_DAYS)
-    share = F.try_divide(F.sum(weight * F.col("sales")), F.sum(weight * F.col("chain_sales")))
+    weight = F.when(F.col("chain_sales") > 0, F.pow(F.lit(0.5), age / SHARE_HALF_LIFE_DAYS))
+    share = F.try_divide(F.sum(weight * F.try_divide("sales", "chain_sales")), F.sum(weight))
     stores = (
-        days.where(is_past)
+        past.join(F.broadcast(chain), "date")
         .groupBy("store_id")
         .agg(share.alias("share"), F.avg("sales").alias("baseline"))
         .where(F.col("baseline") > 0)
     )
     return (
-        days.where(~is_past)
+        future.withColumn("weekday", F.weekday("date"))
+        .join(F.broadcast(weekdays), "weekday", "left")
         .join(stores, "store_id")
         .select(
             "store_id",

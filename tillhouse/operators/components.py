@@ -1,7 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ from tillhouse.storage import materialize, materialize_counted
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected links (``node``, ``other``) with its ``component``.
 
-    The label is one of the component's nodes. In each pass a node merges into whichever of itself
-    and its neighbours has the lowest hash. That shrinks any graph, long chains included, by a
-    constant factor on average, so the number of passes grows with the logarithm of its size.
+    The label is one of the component's nodes. In each pass a node merges into the lowest-hashed
+    node that any task sees it connected to. That shrinks any graph, long chains included, by at
+    least a constant factor on average, so the passes grow only with the logarithm of its size.
     """
     links, remaining = materialize_counted(_simplified(links))
     labels = links.select("node", F.col("node").alias("component"))
@@ -36,15 +39,29 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each node with the lowest-hashed end of all its links."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "other")
-    ]
-    offers = links.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("best")
+    """Each node with the lowest-hashed node that one batch of links connects it to."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = (batch[name].flatten().to_numpy() for name in ("ids", "hashes"))
+            nodes, firsts, ends = np.unique(ids, return_index=True, return_inverse=True)
+            by_hash = np.argsort(hashes[firsts])
+            ends = np.argsort(by_hash)[ends].reshape(-1, 2)
+            root = np.arange(len(nodes))
+            while np.ptp(root[ends], axis=1).any():
+                np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes, hashes = nodes[by_hash], hashes[firsts][by_hash]
+            yield pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
+
+    hashes = [F.xxhash64(F.lit(step), end) for end in ("node", "other")]
+    return (
+        links.select(F.array("node", "other").alias("ids"), F.array(hashes).alias("hashes"))
+        .mapInArrow(offers, "node long, leader long, hash long")
+        .groupBy("node")
+        .agg(F.min_by("leader", "hash").alias("leader"))
     )
-    return offers.groupBy("node").agg(F.min_by("best.id", "best.hash").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import whole_year
+from tillhouse.days import day_keys, whole_year
 from tillhouse.jobs import ingest, process
 from tillhouse.operators import cleaning
 from tillhouse.plans.workspace import SALES_YEAR, Workspace
@@ -51,16 +51,15 @@ def ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every day of the year and return the manifest of the raw zone as read back."""
     work = Workspace(spark, data_dir)
-    ingest.backfill_raw(spark, work.table("fact_sales"), work.raw_root, *whole_year(SALES_YEAR))
-    return ingest.landed_manifest(spark, work.raw_root, *whole_year(SALES_YEAR))
+    sales = work.table("fact_sales")
+    return ingest.backfill_raw(spark, sales, work.raw_root, *whole_year(SALES_YEAR))
 
 
 def land_array_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the year as JSON arrays; each day's record count as a whole-file reader sees it."""
     work = Workspace(spark, data_dir)
-    ingest.backfill_raw(
-        spark, work.table("fact_sales"), work.raw_root, *whole_year(SALES_YEAR), layout="array"
-    )
+    keys = day_keys(*whole_year(SALES_YEAR))
+    ingest.land_days(work.table("fact_sales"), work.raw, keys, layout="array")
     records = read_json_records(spark, work.raw.root, FACT_SALES, multi_line=True)
     return cleaning.batch_counts(records, ["date_id"])
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.trends import monthly_revenue
-from tillhouse.days import whole_year
-from tillhouse.jobs.ingest import backfill_raw
+from tillhouse.days import day_keys, whole_year
+from tillhouse.jobs.ingest import land_days
 from tillhouse.plans.loading import STAMPED_SALES
 from tillhouse.plans.workspace import SALES_YEAR, Workspace
 from tillhouse.sinks.landing import restore_objects
@@ -30,7 +30,7 @@ def stream_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     first_day, last_day = whole_year(SALES_YEAR)
     for half in ((first_day, date(SALES_YEAR, 6, 30)), (date(SALES_YEAR, 7, 1), last_day)):
-        backfill_raw(spark, work.table("fact_sales"), work.raw_root, *half)
+        land_days(work.table("fact_sales"), work.raw, day_keys(*half))
         stream_process(spark, work.raw_root, work.processed.root, work.progress)
     return monthly_revenue(work.processed.sales.read())
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.draws import integers, unit_draw
 from tillhouse.operators.cleaning import as_processed
 from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.schemas import TABLES
@@ -48,7 +49,10 @@ class Workspace:
 
     def deliveries(self, name: str, count: int = 2) -> Iterator[DataFrame]:
         """All rows of a table, dealt out in no particular order into ``count`` deliveries."""
-        yield from self.table(name).randomSplit([1.0] * count, seed=0)
+        # Unlike ``randomSplit``, this does not change when the cluster grows or shrinks meanwhile.
+        dealt_to = integers(1, count)(unit_draw(0, "delivery", "_metadata.row_index"))
+        for delivery in range(1, count + 1):
+            yield self.table(name).where(dealt_to == delivery)
 
     def replay(self, start: Callable[..., StreamingQuery], *names: str) -> None:
         """Deliver whole tables to a streaming job, which stops and restarts between deliveries.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillhouse.days import key_of, months_touched
 from tillhouse.schemas import (
     BIGINT,
+    DATE,
     DIMENSIONS,
     INT,
     PROCESSED_SALES,
@@ -26,7 +27,8 @@ DIMENSIONS_FOLDER = "dimensions"
 REJECTED_FILES = struct_of(
     file_id=BIGINT, object_key=STRING, landed_at=TIMESTAMP, size_bytes=BIGINT, year=INT
 )
-REJECTED_PAGES = struct_of(bundle_id=BIGINT, fetched_at=TIMESTAMP, size_bytes=BIGINT)
+REJECTED_PAGES = struct_of(bundle_id=BIGINT, fetched_at=TIMESTAMP, path=STRING, size_bytes=BIGINT)
+LOAD_LOG = struct_of(date=DATE, records=BIGINT, processed_timestamp=TIMESTAMP)
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class ProcessedZone:
     def rejected_pages(self) -> ParquetTable:
         return self.table("rejected_pages", REJECTED_PAGES)
 
+    @property
+    def load_log(self) -> ParquetTable:
+        return self.table("load_log", LOAD_LOG)
+
     def dimension(self, name: str, schema: StructType | None = None) -> ParquetTable:
         return self.table(f"{DIMENSIONS_FOLDER}/{name}", schema or DIMENSIONS[name])
 

@@ -4,12 +4,13 @@ Pages are rows with ``bundle_id``, ``fetched_at`` and ``body``; those that share
 one fetch. The ``tables`` list is unreliable and is ignored.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tillhouse.functions.columns import evaluate_once
 from tillhouse.functions.dates import text_to_date
@@ -22,7 +23,7 @@ from tillhouse.functions.json_text import (
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.schemas import DATE, DIMENSIONS, STRING, combined, struct_of
 from tillhouse.sources.feed import BUNDLE_RESOURCE, Feed, fetch_bundle
-from tillhouse.storage import join_path
+from tillhouse.storage import join_path, materialize
 
 # The order in which dimension records were fetched.
 FETCH_ORDER = ("fetched_at", "bundle_id", "position")
@@ -42,6 +43,7 @@ def read_pages(spark: SparkSession, bundle: BundleSource) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.unix_micros("_metadata.file_modification_time").alias("bundle_id"),
         F.lit(datetime.now(timezone.utc)).alias("fetched_at"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("body"),
     )
 
@@ -113,12 +115,40 @@ def fetched_table(pages: DataFrame, name: str) -> DataFrame:
     return members_of(fetched_members(pages, {name: schema}), name, schema, "fetched_at")
 
 
+def undeclared_tables(pages: DataFrame, declared: Iterable[str]) -> dict[str, DataFrame]:
+    """The pages' other tables, with inferred schemas. They have no known id, so only copies go.
+
+    Their names become folder names, so any that is not a plain identifier is passed over.
+    """
+    data = parse_document("body", struct_of(data=MapType(STRING, STRING)))["data"]
+    name = F.col("table_name")
+    records = (
+        pages.select(F.explode(data).alias("table_name", "records"))
+        .where(~name.isin(*declared) & name.rlike(r"\A[A-Za-z]\w*\z"))
+        .select(name, F.explode(F.from_json("records", ArrayType(STRING))).alias("text"))
+        .where(F.col("text").startswith('{"'))
+    )
+    schemas = records.groupBy(name).agg(F.schema_of_variant_agg(F.try_parse_json("text")))
+    return {
+        table: records.where(name == table)
+        .distinct()
+        .select(F.inline(F.array(F.from_json("text", _storable(schema)))))
+        for table, schema in schemas.collect()
+    }
+
+
+def _storable(variant_schema: str) -> str:
+    """An inferred schema with doubles for fractions, and text for fields that are always null."""
+    for inferred, stored in ((r"DECIMAL\(\d+,\d+\)", "DOUBLE"), ("VOID|VARIANT", "STRING")):
+        variant_schema = re.sub(rf"\b(?:{inferred})(?=[,>])", stored, variant_schema)
+    return variant_schema.replace("OBJECT<", "STRUCT<")
+
+
 def read_table_bundle(
     spark: SparkSession, bundle: BundleSource, tables: Mapping[str, StructType] = DIMENSIONS
 ) -> dict[str, DataFrame]:
-    """The tables of a bundle's latest fetch, by name, each with its declared schema."""
+    """Every table of a bundle's latest fetch, by name. The declared ones are parsed in one pass."""
     pages = latest_fetch(read_pages(spark, bundle))
-    return {
-        name: members_of(fetched_members(pages, {name: schema}), name, schema)
-        for name, schema in tables.items()
-    }
+    members = materialize(fetched_members(pages, tables))
+    declared = {name: members_of(members, name, schema) for name, schema in tables.items()}
+    return declared | undeclared_tables(pages, tables)

@@ -36,6 +36,7 @@ class Progress:
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(parallelism(spark)),
             # Otherwise each of a batch's files is looked up by a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
