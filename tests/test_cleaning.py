@@ -58,9 +58,10 @@ def test_total_amount_on_the_values_that_builtin_rounding_misses(spark):
     ],
 )
 def test_sales_for_date_defaults_to_today(spark, parameter, expected):
-    assert values(
+    result = values(
         cleaning.sales_for_date(frame(spark, TWO_DAYS), parameter, today=date(2025, 2, 1))
-    ) == expected
+    )
+    assert result == expected
 
 
 @pytest.mark.parametrize("parameter", ["2025-01-31", "today", "1.5"])
@@ -70,6 +71,5 @@ def test_a_date_parameter_must_be_an_integer(spark, parameter):
 
 
 def test_batch_counts_include_repeats(spark):
-    assert rows_of(
-        cleaning.batch_counts(frame(spark, TWO_DAYS * 2), ["date_id"])
-    ) == [(20250131, 6), (20250201, 8)]
+    result = rows_of(cleaning.batch_counts(frame(spark, TWO_DAYS * 2), ["date_id"]))
+    assert result == [(20250131, 6), (20250201, 8)]

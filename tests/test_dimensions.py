@@ -81,9 +81,8 @@ def test_merging_keeps_vanished_members_and_can_be_repeated(spark, processed):
     ):
         actions = dimensions.merge_dimension(fetch, processed.root, "dim_customer")
         assert [action for _, action in rows_of(actions)] == expected
-        assert [
-            row[1] for row in rows_of(processed.dimension("dim_customer").read())
-        ] == ["UK", None, "UK", "USA"]
+        result = [row[1] for row in rows_of(processed.dimension("dim_customer").read())]
+        assert result == ["UK", None, "UK", "USA"]
 
 
 def test_history_is_the_same_fetch_by_fetch_and_all_at_once(spark, tmp_path):

@@ -27,7 +27,7 @@ def is_document(body: str) -> bool:
 
 
 @pytest.mark.parametrize("template", ["%s", '{"array": %s, "more": {"x": [1]}}'])
-def test_damage_anywhere_is_judged_as_a_json_parser_would(spark, template):
+def test_damage_anywhere_is_treated_as_a_json_parser_would(spark, template):
     body = template % json.dumps(
         [{"sale_id": 1, "quantity": "n/a", "device_type": 'a"]}'}, {"x": [{}], "discount": 0.5}]
     )

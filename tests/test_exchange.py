@@ -2,19 +2,21 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import ODD_TEXTS, awkward_tables
-from tests.comparison import assert_same_rows, rows_of
+from tests.awkward_tables import ODD_TEXTS, awkward_tables, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import columns, objects, sale, values
 from tillhouse.builders.calendar import build_dim_date
 from tillhouse.jobs.imports import import_sales, read_export_lines
 from tillhouse.jobs.process import Cleaning, process_objects
 from tillhouse.plans import exchange
+from tillhouse.plans.exchange_sql import IMPORT_SALES_CSV
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, STRING, struct_of
 from tillhouse.sinks.catalog import register_tables
 from tillhouse.sinks.exports import publish_bundle, write_csv_table
@@ -41,9 +43,8 @@ def sales_by(*keys: str) -> dict[tuple, list[dict]]:
 
 def test_payloads_hold_each_groups_rows_in_order(spark, awkward_dir):
     payloads = exchange.publish_sales_payloads(spark, awkward_dir).collect()
-    assert {
-        (row.date_id, row.store_id): json.loads(row.payload) for row in payloads
-    } == sales_by("date_id", "store_id")
+    result = {(row.date_id, row.store_id): json.loads(row.payload) for row in payloads}
+    assert result == sales_by("date_id", "store_id")
     assert all(
         row.records == len(json.loads(row.payload)) and "\n" not in row.payload for row in payloads
     )
@@ -130,3 +131,20 @@ def test_catalog_tables_pick_up_new_months_and_columns(spark, processed):
     register_tables(processed, "analysts")
     answer = spark.sql("SELECT sale_id, month, coupon_code FROM analysts.fact_sales")
     assert rows_of(answer) == [(1, 1, None), (2, 1, None), (3, 9, "AUTUMN")]
+
+
+def test_random_lines_are_read_as_the_csv_rules_say(spark, tmp_path):
+    rng = random.Random(0)
+    pieces = [*'",\\#-.e a17\t\r\n\0é', '""', '"']
+
+    def line() -> str:
+        fields = [*["1"] * 10, "a", "b"]
+        noise = "".join(rng.choices(pieces, k=rng.randint(0, 4)))
+        fields[rng.choice([0, 7, 10, 11])] = rng.choice([noise, f'"{noise}"'])
+        return ",".join(fields)
+
+    lines = [
+        {"line_id": number, "file_name": "a.csv", "line_text": line()} for number in range(5000)
+    ]
+    data_dir = write_tables(tmp_path, {"export_lines": lines})
+    assert_matches_sql(exchange.import_sales_csv(spark, data_dir), IMPORT_SALES_CSV, data_dir)

@@ -28,9 +28,8 @@ def fetch(blocks: list[bytes], status: int = 200) -> list[dict]:
 @pytest.mark.parametrize("records", [RECORDS, []])
 def test_answers_are_split_wherever_blocks_end(records, block_size):
     body = json.dumps(records, indent=1, ensure_ascii=False).encode()
-    assert fetch(
-        [body[start : start + block_size] for start in range(0, len(body), block_size)]
-    ) == records
+    result = fetch([body[start : start + block_size] for start in range(0, len(body), block_size)])
+    assert result == records
 
 
 @pytest.mark.parametrize(

@@ -123,6 +123,5 @@ def test_percent_decoding_equals_python(spark):
 
 
 def test_folding_touches_only_ascii_letters_and_outer_spaces(spark):
-    assert apply(
-        spark, text.folded, ["  u k ", "straße", "\tı\xa0"]
-    ) == ["U K", "STRAßE", "\tı\xa0"]
+    result = apply(spark, text.folded, ["  u k ", "straße", "\tı\xa0"])
+    assert result == ["U K", "STRAßE", "\tı\xa0"]

@@ -26,9 +26,8 @@ def query(sql: str, data_dir: str) -> pd.DataFrame:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
-    return (
-        scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
-    ) / (positives * (~outcomes).sum())
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (~outcomes).sum())
 
 
 def k_means_cost(points: np.ndarray, seed: int) -> float:
@@ -73,9 +72,8 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     )
     assert found.to_numpy() == pytest.approx(stores.to_numpy())
     assert (days.forecast >= 0).all()
-    assert (
-        days.forecast - days.actual
-    ).abs().sum() < 0.95 * (days.baseline - days.actual).abs().sum()
+    errors = days[["forecast", "baseline"]].sub(days.actual, axis=0).abs().sum()
+    assert errors.forecast < 0.95 * errors.baseline
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])

@@ -19,9 +19,8 @@ def mixed_zone(spark, raw_root, raw, monkeypatch):
     monkeypatch.setattr(landing, "PART_RECORDS", 1)
     backfill_raw(spark, frame(spark, TWO_DAYS), raw_root, date(2025, 2, 1), date(2025, 2, 2))
     deliver(raw, JANUARY_FILE, {"array": TWO_DAYS[:3]})
-    for name, body in {
-        "cut.json": '[{"sale_id": 8}, {', "blank.json": "", "upload.json.tmp": [sale(9, 9)]
-    }.items():
+    unusable = {"cut.json": '[{"sale_id": 8}, {', "blank.json": "", "upload.json.tmp": [sale(9, 9)]}
+    for name, body in unusable.items():
         deliver(raw, f"year=2025/month=11/day=01/{name}", body)
     return raw
 

@@ -44,9 +44,8 @@ def test_order_value_quantiles(spark, data_dir):
 def test_heavy_hitters(spark, data_dir):
     [(total,)] = rows_of(run_sql("SELECT count(*) FROM fact_sales", data_dir))
     exact = rows_of(run_sql(estimates_sql.EXACT_KEY_COUNTS, data_dir))
-    assert rows_of(
-        estimates.approx_heavy_hitters(spark, data_dir)
-    ) == [row for row in exact if row[2] * 500 >= total]
+    result = rows_of(estimates.approx_heavy_hitters(spark, data_dir))
+    assert result == [row for row in exact if row[2] * 500 >= total]
 
 
 def test_store_overlap(spark, data_dir):

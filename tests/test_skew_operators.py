@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import columns
+from tillhouse.operators import joins
+from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.running import with_running
 from tillhouse.session import parallelism
+from tillhouse.sources.tables import read_table
 
 ROWS = 6000
 
@@ -61,6 +64,16 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
     assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+def test_hot_keys_of_a_large_input_are_found_from_part_of_it(spark, large_dir, monkeypatch):
+    sales = distinct_sales(read_table(spark, large_dir, "fact_sales"), "customer_id")
+    sales = sales.withColumn("customer_id", F.least("customer_id", F.lit(10_000)))
+    exact = HotKeys.find(sales, "customer_id").salts
+    monkeypatch.setattr(joins, "COUNTED_BYTES", 100_000)
+    hottest = max(exact, key=exact.get)
+    estimated = HotKeys.find(sales, "customer_id").salts
+    assert estimated[hottest] == pytest.approx(exact[hottest], rel=0.1, abs=1)
+
+
 def test_only_hot_keys_are_salted_and_no_piece_is_large(spark, skewed):
     hot = HotKeys.find(skewed, "key")
     assert len(hot.salts) == 2

@@ -66,6 +66,7 @@ def test_a_stop_while_publishing_is_finished_once(spark, table):
     # The worst moment to stop: the old files are gone and the new ones are not yet in place.
     for name in files_below(table.path, "part=1"):
         Path(name).unlink()
+    assert rows_of(table.read()) == [(None, 40, None), (1, 11, 1), (2, 20, 1), (3, 30, 2)]
     assert rows_of(table.recover().read(["part=1"])) == [(1, 11, 1), (2, 20, 1)]
 
     table.append(columns(spark, id=[6], value=[60], part=[1]))

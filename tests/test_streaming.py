@@ -157,9 +157,8 @@ def test_a_correction_empties_its_old_day_despite_a_stop(spark, tmp_path, progre
     with stopped_at(ParquetTable, "_publish", call=write):
         live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
     live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
-    assert rows_of(
-        live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path))
-    ) == [(date(2025, 3, 1), 1, 700)]
+    result = rows_of(live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path)))
+    assert result == [(date(2025, 3, 1), 1, 700)]
 
 
 def test_an_older_page_never_overwrites_a_newer_one(spark, tmp_path, progress, arrive):
@@ -172,6 +171,5 @@ def test_an_older_page_never_overwrites_a_newer_one(spark, tmp_path, progress, a
         stream = arrive(pages(spark, (month, {"dim_product": [{"product_id": 1, "brand": brand}]})))
         live_tables.track_products(stream, stored, str(tmp_path), progress)
     products = live_tables.CURRENT_PRODUCTS.read(spark, str(tmp_path))
-    assert rows_of(
-        products.select("product_id", "brand", "fetched_at")
-    ) == [(1, None, utc(2025, 6, 1)), (2, "stored", None)]
+    result = rows_of(products.select("product_id", "brand", "fetched_at"))
+    assert result == [(1, None, utc(2025, 6, 1)), (2, "stored", None)]

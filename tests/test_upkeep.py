@@ -37,9 +37,8 @@ def test_corrections_move_sales_and_merging_again_rewrites_nothing(spark, zone):
     assert rows_of(upsert_sales(files, zone.root)) == [
         (3, "updated"), (4, "unchanged"), (5, "updated"), (6, "inserted")
     ]
-    assert dict(
-        rows_of(zone.sales.read().select("sale_id", "month"))
-    ) == {1: 1, 2: 1, 3: 4, 4: 3, 5: None, 6: 1}
+    result = dict(rows_of(zone.sales.read().select("sale_id", "month")))
+    assert result == {1: 1, 2: 1, 3: 4, 4: 3, 5: None, 6: 1}
     assert files_below(zone.sales.path, "year=2025/month=3") == march
 
     merged = files_below(zone.sales.path)
@@ -52,9 +51,8 @@ def test_a_stopped_merge_is_completed_by_the_next_run(spark, zone):
     with stopped_at(ParquetTable, "_publish"):
         upsert_sales(files, zone.root)
     upsert_sales(files, zone.root)
-    assert rows_of(
-        zone.sales.read().select("sale_id", "month")
-    ) == [(1, 2), (2, 1), (3, 2), (4, 3), (5, None)]
+    result = rows_of(zone.sales.read().select("sale_id", "month"))
+    assert result == [(1, 2), (2, 1), (3, 2), (4, 3), (5, None)]
 
 
 def test_reprocessing_keeps_the_rest_of_the_touched_months(spark, zone):
@@ -74,6 +72,12 @@ def test_compaction_keeps_the_earliest_copy(spark, zone):
     assert compact_sales(spark, zone.root).where("rows_before <> rows_after").isEmpty()
 
 
+def test_stored_sales_go_back_to_the_feeds_shape_without_loss(spark, zone):
+    corrected = sale(1, 1, None, quantity=3)
+    zone.sales.append(as_processed(frame(spark, [corrected, sale(None)]), utc(2025, 7, 1)))
+    assert rows_of(zone.current_sales()) == rows_of(frame(spark, [corrected, *STORED[1:]]))
+
+
 def test_a_range_read_opens_only_its_months(zone):
     sales = zone.sales_between(date(2025, 1, 20), date(2025, 2, 1))
     assert values(sales) == [2, 3]

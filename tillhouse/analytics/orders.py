@@ -44,9 +44,8 @@ def order_summaries(sales: DataFrame) -> DataFrame:
     products = lines.groupBy("order_id").agg(
         F.sort_array(F.collect_set("product_id")).alias("product_ids")
     )
-    is_mixed = (
-        F.greatest("customers", "stores") > 1
-    ) | ~F.col("first_date").eqNullSafe(F.col("last_date"))
+    spans_days = ~F.col("first_date").eqNullSafe(F.col("last_date"))
+    is_mixed = spans_days | (F.greatest("customers", "stores") > 1)
     return totals.join(products, "order_id").select(
         "order_id",
         "sales",

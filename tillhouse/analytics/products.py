@@ -40,7 +40,7 @@ def top_products_per_country(
         )
         .where(F.col("rank") <= top)
     )
-    return with_attributes(ranked, dim_product, "product_name").select(
+    return ranked.join(dim_product, "product_id", "left").select(
         *group, "rank", "product_id", "product_name", "units", "revenue_cents"
     )
 
@@ -85,6 +85,7 @@ def slow_movers(
 
     previous_day = F.lag("date").over(Window.partitionBy("product_id").orderBy("date"))
     sold_on = F.when(F.col("date") <= last_day, F.col("date"))
+    idle_start = F.when(F.col("idle_days") > 0, F.col("idle_from"))
     longest_first = F.struct(-F.col("idle_days"), "idle_from")
     return (
         selling_days.union(end_marks)
@@ -95,9 +96,7 @@ def slow_movers(
             F.count(sold_on).cast("int").alias("selling_days"),
             F.max(sold_on).alias("last_sold"),
             F.max("idle_days").alias("idle_days"),
-            F.min_by(
-                F.when(F.col("idle_days") > 0, F.col("idle_from")), longest_first
-            ).alias("idle_from"),
+            F.min_by(idle_start, longest_first).alias("idle_from"),
             F.bool_or(sold_on.isNull()).alias("is_listed"),
         )
         .where("is_listed")

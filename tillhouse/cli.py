@@ -55,7 +55,7 @@ def generate(
 def publish(spark: SparkSession, csv_root: str, feed_folder: str) -> None:
     """Turn five CSV tables into a folder that serves as the feed of sales and dimensions."""
     tables = {
-        name: read_csv_table(spark, join_path(csv_root, name), schema)
+        name: read_csv_table(spark, join_path(csv_root, name + "{,.csv}"), schema)
         for name, schema in STAR.items()
     }
     publish_feed(tables.pop("fact_sales"), feed_folder)
@@ -85,9 +85,8 @@ def stream(
     interval: str | None = None,
 ) -> None:
     """Clean each raw file that has arrived since the last run, exactly once."""
-    stream_process(
-        spark, raw_root, processed_root, Progress(progress_folder, interval)
-    ).awaitTermination()
+    progress = Progress(progress_folder, interval)
+    stream_process(spark, raw_root, processed_root, progress).awaitTermination()
 
 
 def upsert(spark: SparkSession, input_path: str, processed_root: str) -> DataFrame:
@@ -155,7 +154,7 @@ OPTIONS = {
     "processed_root": {"help": "root of the processed zone"},
     "input_path": {"help": "one file, or a folder at any depth"},
     "prefix": {"help": "a folder of the raw zone, such as a year's"},
-    "csv_root": {"help": "folder with one CSV folder per table"},
+    "csv_root": {"help": "folder with one CSV folder or <table>.csv file per table"},
     "feed_folder": {"help": "folder to publish to"},
     "import_root": {"help": "folder for the imported sales and the quarantine"},
     "progress_folder": {"help": "where the stream saves its progress"},

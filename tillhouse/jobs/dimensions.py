@@ -160,9 +160,8 @@ def update_history(pages: DataFrame, processed_root: str, name: str) -> None:
     if count == 0:
         return
 
-    listings = lookup(
-        fetched_table(pages, name), fetches, "fetched_at"
-    ).withColumnRenamed("fetched_at", "valid_from")
+    listings = lookup(fetched_table(pages, name), fetches, "fetched_at")
+    listings = listings.withColumnRenamed("fetched_at", "valid_from")
     first_fetch = fetches.agg(F.min("fetched_at")).scalar()
     earlier = stored.withColumn("valid_to", F.coalesce("valid_to", first_fetch))
     table.replace(_versions(listings.union(earlier.select(listings.columns)), DIMENSIONS[name]))

@@ -40,7 +40,8 @@ def land_days(
 ) -> None:
     """Fetch the given day keys and replace their folders, in one write."""
     if keys:
-        land_raw(fetch_days(zone.spark, source, keys), zone, keys, layout)
+        sales = fetch_days(zone.spark, source, keys)
+        land_raw(sales, zone, keys, layout, is_by_day=not isinstance(source, DataFrame))
 
 
 def ingest_day(

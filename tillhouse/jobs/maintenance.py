@@ -30,7 +30,7 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
     old month. Returns each merged ``sale_id`` with its ``action``: inserted, updated or unchanged.
     """
     table = ProcessedZone(objects.sparkSession, processed_root).sales.recover()
-    latest = materialize(as_processed(last_landed(raw_records(objects.drop("object_key"))), at))
+    latest = materialize(as_processed(last_landed(raw_records(objects)), at))
     values = F.struct(*DATED_SALES.names, "invalid_date_id")
     known = (
         table.read()
@@ -44,9 +44,9 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
         .when(~F.col("is_same"), "updated")
         .otherwise("inserted")
     )
-    judged = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
-    upsert(table, judged.where(F.col("action") != "unchanged"), ["sale_id"], keys_move=True)
-    return judged.select("sale_id", "action")
+    compared = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
+    upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"], keys_move=True)
+    return compared.select("sale_id", "action")
 
 
 def reprocess_days(

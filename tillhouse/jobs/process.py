@@ -68,7 +68,7 @@ class Cleaning:
             by_file = [dedupe(records, ["file_id", *self.keys]) for records in lines]
             return union_all([first_in_each_document(documents, self.keys), *by_file])
         records = union_all([explode_records(documents), *lines])
-        return dedupe(records.drop("object_key"), self.keys, ["sale_id", "file_id", "position"])
+        return dedupe(records, self.keys, ["sale_id", "file_id", "position"])
 
 
 def process_raw(
@@ -111,9 +111,7 @@ def process_objects(
         if cleaning.mode == "append":
             table.append(as_processed(kept, at))
         else:
-            append_missing(
-                table, as_processed(first_landed(kept.drop("object_key")), at), ["sale_id"]
-            )
+            append_missing(table, as_processed(first_landed(kept), at), ["sale_id"])
 
 
 def list_rejected(documents: DataFrame, processed: ProcessedZone) -> None:

@@ -49,9 +49,7 @@ class MonthlySummary:
 
     def refresh(self, objects: DataFrame) -> None:
         """Count the unseen sales in raw objects, each as it first landed and in its own month."""
-        records = explode_records(
-            parse_fields(objects.drop("object_key"), "sale_id", *_SALE_FIELDS)
-        )
+        records = explode_records(parse_fields(objects, "sale_id", *_SALE_FIELDS))
         self._count(first_landed(records), is_added=True)
 
     def read(self) -> DataFrame:

@@ -36,24 +36,19 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
     """
     history = materialize(_history(sales, cutoff))
     popular = materialize(_popularity(history))
+    rules = materialize(_rules(history, popular))
 
-    rules = materialize(_rules(history))
-    suggested = lookup(
-        history, rules, "product_id", "inner"
-    ).select("customer_id", F.inline("rules"))
+    triggered = lookup(history, rules, "product_id", "inner")
+    suggested = triggered.select("customer_id", F.inline("rules"))
+    fallback = lookup(_popular_places(history, top), popular, "place", "inner")
     owned = history.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    places = _popular_places(history, top)
-    fallback = lookup(places, popular.select("place", "product_id"), "place", "inner")
-    candidates = (
-        union_all([suggested, owned, fallback])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("confidence").alias("confidence"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
-    )
+    score = (or_zero(F.sum("confidence")) + F.max("share")) / SCORE_UNITS
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(candidates, popular.select("product_id", "share"), "product_id")
-        .withColumn("score", (or_zero("confidence") + F.col("share")) / SCORE_UNITS)
+        union_all([suggested, fallback, owned])
+        .groupBy("customer_id", "product_id")
+        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(F.isnull("is_owned"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .select("customer_id", "rank", "product_id", "score")
@@ -62,9 +57,8 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
 
 def _history(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's different products, with the ``step`` at which they first bought each."""
-    known = sales.dropna(
-        subset=["customer_id", "product_id"]
-    ).where(F.col("date_id") <= key_of(cutoff))
+    past = sales.where(F.col("date_id") <= key_of(cutoff))
+    known = past.dropna(subset=["customer_id", "product_id"])
     first_purchases = (
         with_real_date(known)
         .groupBy("customer_id", "product_id")
@@ -94,8 +88,8 @@ def _popularity(history: DataFrame) -> DataFrame:
     )
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """Per product, its ``rules``: the products it leads to and how confidently."""
+def _rules(history: DataFrame, popular: DataFrame) -> DataFrame:
+    """Per product, its ``rules``: the products it leads to, how confidently, and their shares."""
     steps = history.select("customer_id", "step", "product_id")
     ahead = steps.withColumn(
         "step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT))
@@ -112,12 +106,14 @@ def _rules(history: DataFrame) -> DataFrame:
     )
     # A pair seen once is taken for chance.
     confidence = (F.col("count") - 1) / (F.col("observations") + SHRINKAGE)
-    rule = F.struct(
-        F.col("other").alias("product_id"), F.floor(confidence * SCORE_UNITS).alias("confidence")
-    )
-    return (
+    confident = (
         lookup(both_ways.where(F.col("count") > 1), observations, "product_id")
         .where(confidence >= MIN_CONFIDENCE)
+        .withColumn("confidence", F.floor(confidence * SCORE_UNITS))
+    )
+    rule = F.struct(F.col("other").alias("product_id"), "confidence", "share")
+    return (
+        lookup(confident, popular.withColumnRenamed("product_id", "other"), "other")
         .groupBy("product_id")
         .agg(F.collect_list(rule).alias("rules"))
     )

@@ -9,13 +9,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.draws import unit_draw
 from tillhouse.session import parallelism
-from tillhouse.sizing import fits_broadcast
+from tillhouse.sizing import MEGABYTE, fits_broadcast, input_bytes
 
 # Any further key holds under 1% of the rows and is left to adaptive skew handling.
 MAX_HOT_KEYS = 100
 # A hot key is cut into pieces of at most a quarter of what one task should get.
 PIECES_PER_TASK = 4
+COUNTED_BYTES = 64 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,15 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
+        """Count the keys in a few million rows. This decides the salts only, never any result.
+
+        The rows are picked by a hash of their identity, a filter that Spark moves ahead of
+        earlier shuffles, so finding the keys costs little more than a scan.
+        """
+        identity = "sale_id" if "sale_id" in rows.columns else F.struct(rows.columns)
+        rate = COUNTED_BYTES / max(input_bytes(rows), 1)
+        counted = rows if rate >= 1 else rows.where(unit_draw(0, "hot keys", identity) < rate)
+        counts = counted.groupBy(F.xxhash64(key).alias("hash")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         salts = F.least("count", F.ceil(share * PIECES_PER_TASK * parallelism(rows.sparkSession)))
         hot = counts.select("hash", salts.alias("salts")).where(F.col("salts") > 1)
@@ -62,8 +72,8 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join distinct rows to a table that has one row per key.
 
-    A table that passes the size check is broadcast. Beyond that, one extra pass over the key
-    column finds the hot keys and the shuffle join is salted for them.
+    A table that passes the size check is broadcast. Beyond that, the shuffle join is salted for
+    the hot keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)

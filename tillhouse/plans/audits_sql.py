@@ -46,6 +46,8 @@ ORPHAN_KEYS = " UNION ALL ".join(
     for table, schema in DIMENSIONS.items()
 )
 
+_DUPLICATE_KEYS = {"sale": "sale_id", "order_day": "order_id, date_id", "order": "order_id"}
+
 DEDUPE_LOSS_REPORT = " UNION ALL ".join(
     f"""SELECT '{scope}' AS scope, date_trunc('month', date)::DATE AS month, count(*) AS rows_in,
                count(*) FILTER (kept) AS rows_kept, sum(cents)::BIGINT AS cents_in,
@@ -54,9 +56,7 @@ DEDUPE_LOSS_REPORT = " UNION ALL ".join(
         FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY sale_id) = 1 AS kept
               FROM {FEED_ROWS})
         GROUP BY ALL"""
-    for scope, keys in {
-        "sale": "sale_id", "order_day": "order_id, date_id", "order": "order_id"
-    }.items()
+    for scope, keys in _DUPLICATE_KEYS.items()
 )
 
 

@@ -98,9 +98,8 @@ def read_processed_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all sales, then read the days around New Year from their two months alone."""
     work = Workspace(spark, data_dir)
     work.store_sales()
-    return work.processed.sales_between(
-        date(2025, 12, 20), date(2026, 1, 5)
-    ).select(DATED_SALES.names)
+    sales = work.processed.sales_between(date(2025, 12, 20), date(2026, 1, 5))
+    return sales.select(DATED_SALES.names)
 
 
 def wide_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:

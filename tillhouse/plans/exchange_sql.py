@@ -28,12 +28,12 @@ WITH split AS (
            [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
             FOR f IN written] AS fields
     FROM export_lines WHERE line_text NOT IN ('', '{",".join(FACT_SALES.names)}')),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(written) <> 12
                    OR array_to_string(written, ',') <> line_text THEN 'bad_shape'
                    WHEN {_NUMBERS_ARE_PLAIN} THEN 'ok' ELSE 'bad_value' END AS status
     FROM split)
-SELECT line_id, status, {_FIELDS_IF_OK} FROM judged
+SELECT line_id, status, {_FIELDS_IF_OK} FROM checked
 """
 
 SALES_FOR_DATE = f"""

@@ -66,9 +66,7 @@ def reconcile(sales: DataFrame, objects: DataFrame) -> DataFrame:
     """Compare each source sale with its latest raw record, and count the outcomes per date key."""
     fields = F.struct(FACT_SALES.names)
     source = distinct_sales(sales).select("sale_id", fields.alias("source"))
-    raw = last_landed(
-        raw_records(objects.drop("object_key"))
-    ).select("sale_id", fields.alias("raw"))
+    raw = last_landed(raw_records(objects)).select("sale_id", fields.alias("raw"))
     return (
         source.join(raw, "sale_id", "full")
         .groupBy(F.coalesce("source", "raw").date_id.alias("date_id"))

@@ -1,6 +1,5 @@
 """Writing to the raw zone."""
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import Literal
 
@@ -29,21 +28,25 @@ _KEY_ESCAPES = {"%": "%25", ":": "%3A", "@": "%40", r"(?<![^/])\.": "%2E", "(?<!
 
 
 def land_raw(
-    sales: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines"
+    sales: DataFrame,
+    zone: RawZone,
+    keys: Sequence[int],
+    layout: Layout = "lines",
+    is_by_day: bool = False,
 ) -> None:
     """Replace the folders of the given days with the sales, each row going to its ``day_key``.
 
     Other days are left alone, and nothing is replaced unless all rows could be written. A day
     without rows gets an empty array, which clears its older data and shows that it was landed.
     ``lines`` writes JSON Lines; ``array`` writes pages that are one JSON array each, for consumers
-    that read a file whole.
+    that read a file whole. Lines that already come day by day, ``is_by_day``, are not shuffled.
     """
     if layout == "lines":
-        rows = sales.select("day_key", *FACT_SALES.names).hint("rebalance", "day_key")
+        rows = sales.select("day_key", *FACT_SALES.names)
+        rows = rows if is_by_day else rows.hint("rebalance", "day_key")
     elif layout == "array":
-        rows = to_json_records(
-            sales, ["day_key"], fields=FACT_SALES.names
-        ).select("day_key", "payload")
+        pages = to_json_records(sales, ["day_key"], fields=FACT_SALES.names)
+        rows = pages.select("day_key", "payload")
     else:
         raise ValueError(f"unknown layout {layout!r}")
 
@@ -80,7 +83,9 @@ def restore_objects(objects: DataFrame, zone: RawZone) -> None:
     name = F.regexp_replace(
         safe_key, F.lit(r"(?s)\A(.*/)?"), F.concat(F.lit("$1"), "file_id", F.lit("@"))
     )
-    root_uri = re.sub(r"^s3a:", "s3:", Location(zone.spark, zone.root).uri)
+    destination = Location(zone.spark, zone.root)
+    destination.make_folder()
+    root_uri = destination.arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(root_uri)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.days import key_of, months_touched
+from tillhouse.functions.dates import date_to_key
+from tillhouse.operators.dedupe import keep_last
 from tillhouse.schemas import (
     BIGINT,
     DATE,
     DIMENSIONS,
+    FACT_SALES,
     INT,
     PROCESSED_SALES,
     STRING,
@@ -70,6 +73,16 @@ class ProcessedZone:
             & F.col("date").between(first_day, last_day)
         )
 
+    def current_sales(self) -> DataFrame:
+        """Each stored sale's latest version in the feed's own shape, as the reports take it."""
+        latest = keep_last(
+            self.sales.read().dropna(subset="sale_id"),
+            ["sale_id"],
+            ["processed_timestamp", "file_id"],
+        )
+        date_id = F.coalesce(date_to_key("date"), "invalid_date_id")
+        return latest.withColumn("date_id", date_id).select(FACT_SALES.names)
+
     def star(self) -> dict[str, ParquetTable]:
         """The fact table and the four dimensions by name."""
         return {"fact_sales": self.sales, **{name: self.dimension(name) for name in DIMENSIONS}}

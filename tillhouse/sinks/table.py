@@ -19,7 +19,10 @@ from tillhouse.schemas import combined
 from tillhouse.sizing import balanced_write
 from tillhouse.storage import Location, OwnFolder, join_path, literal_path
 
+WHOLE_TABLE = ""
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ROWS = "rows"
 _READY = "ready.json"
 _PUBLISHED = "published"
 
@@ -53,32 +56,23 @@ class ParquetTable:
             (self._meta("schemas") / f"{version:05d}.json").create(widened.json())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or only the named partitions. A table that is not there yet is empty."""
-        folders = [literal_path(join_path(self.path, name)) for name in self.stored(partitions)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        schema = self.schema
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(schema.names)
+        """The whole table, or only the named partitions. A table that is not there yet is empty.
+
+        After a stop half way through a rewrite, this reads as if the rewrite had finished.
+        """
+        rows = self._scan(Location(self.spark, self.path), partitions)
+        for rewrite, replaced in self._unfinished_rewrites():
+            is_replaced = F.lit(WHOLE_TABLE in replaced) | self._partition_name().isin(replaced)
+            rows = rows.where(~is_replaced).union(self._scan(rewrite / _ROWS, partitions))
+        return rows
 
     def stored(self, partitions: Sequence[str] | None = None) -> list[str]:
-        """Those of the partitions that exist. The empty name stands for the whole table."""
-        root = Location(self.spark, self.path)
-        if not root.exists():
-            return []
-        return (
-            [""] if partitions is None else [name for name in partitions if (root / name).exists()]
-        )
+        """Those of the partitions that exist; by default the whole table, if it does."""
+        return _existing(Location(self.spark, self.path), partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong."""
-        names = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
-            for name in self.partition_by
-        ]
-        if not names:
-            return [] if rows.isEmpty() else [""]
-        folders = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *names))
+        folders = rows.select(*self.partition_by).distinct().select(self._partition_name())
         return sorted(folder for (folder,) in folders.collect())
 
     def append(self, rows: DataFrame) -> None:
@@ -90,7 +84,10 @@ class ParquetTable:
         self._write(rows, self.path, "overwrite")
 
     def replace(
-        self, rows: DataFrame, partitions: Sequence[str] = ("",), file_number: Column | None = None
+        self,
+        rows: DataFrame,
+        partitions: Sequence[str] = (WHOLE_TABLE,),
+        file_number: Column | None = None,
     ) -> None:
         """Make the rows the new content of the partitions. The rows may be read from the table.
 
@@ -101,23 +98,44 @@ class ParquetTable:
         if not partitions:
             return
         rewrite = OwnFolder(self._meta("rewrites"), "rewrite")
-        self._write(rows, (rewrite / "rows").path, "append", file_number)
+        self._write(rows, (rewrite / _ROWS).path, "append", file_number)
         (rewrite / _READY).create(json.dumps(list(partitions)))
-        self._publish(rewrite / "rows", partitions)
+        self._publish(rewrite / _ROWS, partitions)
         rewrite.remove(_READY)
         rewrite.remove()
 
     def recover(self) -> ParquetTable:
         """Finish a rewrite that an earlier run left half done. Writers call this first."""
-        for rewrite in self._meta("rewrites").children():
-            if (rewrite / _READY).exists() and not (rewrite / _PUBLISHED).exists():
-                self._publish(rewrite / "rows", json.loads((rewrite / _READY).read_text()))
-                (rewrite / _PUBLISHED).create()
+        for rewrite, replaced in self._unfinished_rewrites():
+            self._publish(rewrite / _ROWS, replaced)
+            (rewrite / _PUBLISHED).create()
         return self
 
+    def _unfinished_rewrites(self) -> list[tuple[Location, list[str]]]:
+        return [
+            (rewrite, json.loads((rewrite / _READY).read_text()))
+            for rewrite in self._meta("rewrites").children()
+            if (rewrite / _READY).exists() and not (rewrite / _PUBLISHED).exists()
+        ]
+
+    def _scan(self, root: Location, partitions: Sequence[str] | None = None) -> DataFrame:
+        schema = self.schema
+        folders = [literal_path(join_path(root.path, name)) for name in _existing(root, partitions)]
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", root.path)
+        return reader.parquet(*folders).select(schema.names)
+
+    def _partition_name(self) -> Column:
+        levels = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", *levels)
+
     def _publish(self, staged: Location, partitions: Sequence[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(literal_path(staged.path))
-        mode = "static" if "" in partitions else "dynamic"
+        rows = self._scan(staged)
+        mode = "static" if WHOLE_TABLE in partitions else "dynamic"
         rows.write.option("partitionOverwriteMode", mode).parquet(
             self.path, "overwrite", list(self.partition_by)
         )
@@ -143,3 +161,8 @@ class ParquetTable:
 
     def _schema_versions(self) -> list[Location]:
         return [entry for entry in self._meta("schemas").children() if entry.path.endswith(".json")]
+
+
+def _existing(root: Location, partitions: Sequence[str] | None) -> list[str]:
+    wanted = [WHOLE_TABLE] if partitions is None else partitions
+    return [name for name in wanted if (root / name).exists()]

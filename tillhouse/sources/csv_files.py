@@ -26,7 +26,9 @@ _PLAIN_NUMBERS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files with a header. A bare empty field is null and a quoted one the empty string.
 
     With a schema, a wrong header or value fails the read. Without one, types are inferred in an
@@ -37,7 +39,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     )
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", lineSep="\n")
+    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
 
 
 def parse_export_lines(lines: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:

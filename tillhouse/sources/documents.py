@@ -77,7 +77,7 @@ def record_count() -> Column:
 
 
 def explode_records(documents: DataFrame) -> DataFrame:
-    """One row per record, with its document's columns and its ``position`` from 0."""
+    """One row per record, with its document's origin and its ``position`` from 0."""
     # An inner explode would make the planner add filters that each parse the body again.
     rows = documents.select("*", F.posexplode_outer("records").alias("position", "record"))
     return _flattened(rows)
@@ -108,7 +108,8 @@ def first_in_each_document(documents: DataFrame, keys: Sequence[str] = ("order_i
 
 def _flattened(rows: DataFrame) -> DataFrame:
     fields = text_fields_checked(F.col("record"), rows.schema["record"].dataType)
-    return rows.where(F.isnotnull("position")).select("*", *fields).drop("records", "record")
+    records = rows.where(F.isnotnull("position")).select("*", *fields)
+    return records.drop("object_key", "size_bytes", "records", "record")
 
 
 def raw_records(objects: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:

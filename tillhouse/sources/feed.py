@@ -45,7 +45,7 @@ class Feed:
         """The transport and the URL for one of the feed's resources."""
         url = join_path(self.address, name)
         if self.is_folder:
-            return transport.folder_transport, Location(spark, url).uri
+            return transport.folder_transport, Location(spark, url).arrow_uri
         return self.send or transport.http_transport, url
 
 

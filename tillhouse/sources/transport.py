@@ -42,7 +42,7 @@ def http_transport(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
 def folder_transport(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
     """Answer ``<folder>/sales?date=D`` from the JSON Lines files in ``<folder>/sales/date=D``."""
     resource, _, query = url.rpartition("?")
-    files, folder = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", resource))
+    files, folder = fs.FileSystem.from_uri(resource)
     if not files.get_file_info(f"{folder}/_SUCCESS").is_file:
         return HTTPStatus.SERVICE_UNAVAILABLE, iter(())
     entries = files.get_file_info(fs.FileSelector(f"{folder}/{query}", allow_not_found=True))

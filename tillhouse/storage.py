@@ -53,6 +53,12 @@ class Location:
         """The full path, percent-encoded."""
         return self._files.makeQualified(self._handle).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow finds the path from an executor, past any mount table."""
+        target = self._files.resolvePath(self._handle) if self.exists() else self._handle
+        return re.sub(r"^s3a:", "s3:", Location(self.spark, target.toString()).uri)
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

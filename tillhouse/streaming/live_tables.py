@@ -191,17 +191,13 @@ def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -
         daily = CORRECTED_REVENUE.stored(batch.sparkSession, root).recover()
         with staged(with_date_partitions(last_landed(batch))) as changes:
             months = partitions_affected(versions, changes, ["sale_id"])
-            with staged(
-                merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)
-            ) as current:
-                daily.replace(
-                    current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue()), months
-                )
+            winners = merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)
+            with staged(winners) as current:
+                totals = current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue())
+                daily.replace(totals, months)
                 versions.replace(current, months)
 
-    records = explode_records(
-        parse_fields(objects.drop("object_key"), "sale_id", "date_id", "total_amount")
-    )
+    records = explode_records(parse_fields(objects, "sale_id", "date_id", "total_amount"))
     return progress.for_each_batch(records, correct)
 
 
@@ -227,6 +223,7 @@ def _shard(key: str) -> Column:
 
 
 def _upserter(table: LiveTable, root: str, *keys: str) -> BatchHandler:
-    return lambda batch, batch_id: upsert(
-        table.stored(batch.sparkSession, root).recover(), batch, keys
-    )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        upsert(table.stored(batch.sparkSession, root).recover(), batch, keys)
+
+    return store

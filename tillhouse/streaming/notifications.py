@@ -10,7 +10,7 @@ from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.text import percent_decode
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.schemas import BIGINT, STRING, struct_of
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import DIMENSIONS_FOLDER, ProcessedZone
@@ -82,10 +82,13 @@ def process_notified(
 def _documents_named(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Each requested object, parsed once. Keys start with a date, so their range prunes well."""
     lowest, highest = requests.agg(F.min("object_key"), F.max("object_key")).first()
-    named = objects.where(F.col("object_key").between(lowest, highest)).join(
-        requests.select("object_key").distinct(), "object_key", "left_semi"
+    in_range = objects.where(F.col("object_key").between(lowest, highest))
+    named = matching(
+        in_range.select("object_key", "landed_at", "file_id"), requests, ["object_key"]
+    )
+    latest = matching(
+        in_range, keep_last(named, ["object_key"], ["landed_at", "file_id"]), ["file_id"]
     )
-    latest = keep_last(named, ["object_key"], ["landed_at", "file_id"])
     return parse_documents(latest.withColumn("body", F.when(~_is_ignored(), F.col("body"))))
 
 
