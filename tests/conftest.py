@@ -13,9 +13,9 @@ from tillhouse.sources.raw_zone import RawZone
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries tasks, in a time zone on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -6,7 +6,9 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.rows import values
 from tillhouse import domains
 from tillhouse.builders.calendar import build_dim_date
 from tillhouse.builders.synthetic import with_random_columns
@@ -90,6 +92,19 @@ def test_test_sales_are_consistent(spark, medium_dir):
     assert list(sales.total_amount) == [round(amount, 2) for amount in exact]
 
 
+def test_builders_take_their_sizes_from_awkward_tables(spark, awkward_dir):
+    tables = awkward_tables()
+    sale_ids = [row["sale_id"] for row in tables["fact_sales"]]
+    drawn = samples.seeded_random_columns(spark, awkward_dir).dropna()
+    assert values(drawn) == sorted(set(sale_ids))
+    built = samples.build_test_sales(spark, awkward_dir).dropna()
+    assert values(built) == list(range(1, len(sale_ids) + 1))
+    sizes = rows_of(samples.build_test_dimensions(spark, awkward_dir).groupBy("table_name").count())
+    assert sizes == [
+        (name, len(tables[name])) for name in ("dim_customer", "dim_product", "dim_store")
+    ]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_dir"])
 def test_each_store_gives_exactly_its_share_of_the_sample(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -4,6 +4,7 @@ import json
 import pytest
 
 from tillhouse.cli import COMMANDS, OPTIONS, main
+from tillhouse.schemas import DIMENSIONS
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -29,7 +30,8 @@ def test_from_generated_tables_to_sql(spark, tmp_path, capsys):
     run("publish", csv_root=csv, feed_folder=feed)
     run("load-dimensions", bundle=feed / "dimension_tables", raw_root=raw, processed_root=processed)
     run("ingest-day", source=feed, raw_root=raw, now="2031-03-01T12:00", replay_year=2025)
-    report = json.loads(capsys.readouterr().out)
+    loaded, report = map(json.loads, capsys.readouterr().out.splitlines())
+    assert loaded == {"status": "success", "tables": list(DIMENSIONS), "rejected_pages": 0}
     run("process", input_path=raw / "fact_sales", processed_root=processed, keys="sale_id")
     joined = (
         "SELECT sale_id FROM fact_sales JOIN dim_date ON date = full_date "

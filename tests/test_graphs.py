@@ -10,7 +10,7 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.comparison import rows_of
 from tests.rows import columns
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import TILE_ITEMS, Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.page_rank import page_rank
 from tillhouse.plans.reports import linked_customer_groups
@@ -32,11 +32,13 @@ def contents() -> list[set[int]]:
     return [*[set(rng.sample(range(60), size)) for size in sizes], {60}]
 
 
-@pytest.fixture(scope="module")
-def baskets(spark, contents) -> Baskets:
+@pytest.fixture(scope="module", params=[TILE_ITEMS, 2], ids=["whole", "tiled"])
+def baskets(spark, contents, request) -> Baskets:
     rows = [(number, item) for number, items in enumerate(contents) for item in items]
     numbers, items = zip(*rows, *rows[:50], (None, 1), (1, None), strict=True)
-    return Baskets(columns(spark, basket=numbers, item=items))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillhouse.operators.baskets.TILE_ITEMS", request.param)
+        return Baskets(columns(spark, basket=numbers, item=items))
 
 
 def test_frequent_pairs(baskets, contents):

@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import TWO_DAYS, deliver, files_below, frame, sale, utc, values
@@ -55,6 +56,21 @@ def test_a_failed_fetch_lands_nothing(spark, raw_root, raw):
     assert values(raw.landed("")) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_a_task_lost_in_mid_answer_is_retried_without_doubling(spark, raw_root, raw):
+    def break_off_once(url: str, timeout: float):
+        def blocks():
+            yield json.dumps([{"sale_id": number} for number in range(25_000)]).encode()[:-1]
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionResetError
+            yield b"]"
+
+        return 200, blocks()
+
+    feed = Feed("https://feed.invalid", send=break_off_once)
+    assert ingest_day(spark, feed, raw_root, utc(2025, 1, 31)).records == 25_000
+    assert values(raw.landed("")) == list(range(25_000))
+
+
 def test_the_array_layout_is_one_document_per_file(spark, raw_root, raw):
     days = date(2025, 1, 30), date(2025, 2, 1)
     backfill_raw(spark, frame(spark, TWO_DAYS), raw_root, *days, layout="array")

@@ -1,15 +1,18 @@
 """Models against held-out sales and simple rivals."""
 
 import random
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.rows import frame, sale, values
+from tillhouse.days import day_keys, key_of
 from tillhouse.models import recommend
 from tillhouse.models.demand import forecast_store_demand
 from tillhouse.models.repeat_purchase import repeat_purchase_scores
@@ -76,6 +79,21 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     assert errors.forecast < 0.95 * errors.baseline
 
 
+def test_the_forecast_learns_a_weekly_pattern_despite_odd_rows_and_a_freak_day(spark):
+    days = [date(2025, 7, 1) + timedelta(days=number) for number in range(120)]
+    sold = [
+        (store, key_of(day))
+        for day in days
+        for store in (1, 2)
+        for _ in range(store * (5 if day.weekday() == 5 else 1) * (50 if day == CUTOFF else 1))
+    ]
+    sold += [(None, 20250901), (1, None), (1, 20250931), (3, 20251002)]
+    sales = [sale(number, 1, key, store_id=store) for number, (store, key) in enumerate(sold)]
+    forecast = forecast_store_demand(frame(spark, sales + sales[:99]), days[0], CUTOFF).toPandas()
+    assert len(forecast) == 2 * 28
+    assert list(forecast.forecast) == pytest.approx(list(forecast.actual))
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
 def test_repeat_purchase_scores_rank_well_and_are_calibrated(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -115,6 +133,39 @@ def test_recommendations_beat_the_most_popular_products(spark, large_dir):
     assert len(recommended.merge(later)) > 1.2 * len(rival.merge(later))
 
 
+def test_recommendations_equal_scoring_every_product_for_everyone(spark):
+    rng = random.Random(0)
+    shelves = [range(start, start + 30) for start in (0, 25, 50)]
+    histories = [rng.sample(rng.choice(shelves), rng.choice([1, 3, 20])) for _ in range(40)]
+    days = day_keys(date(2025, 1, 1), CUTOFF)
+    sales = [
+        sale(customer * 100 + step, 1, days[step], customer_id=customer, product_id=product)
+        for customer, history in enumerate(histories)
+        for step, product in enumerate(history)
+    ]
+
+    buyers, near = Counter(row["product_id"] for row in sales), defaultdict(Counter)
+    for history in histories:
+        for (step, product), (other_step, other) in permutations(enumerate(history), 2):
+            near[product][other] += abs(step - other_step) <= recommend.CONTEXT
+
+    def score(history: list[int], product: int) -> int:
+        rules = [
+            (near[own][product] - 1) / (near[own].total() + recommend.SHRINKAGE) for own in history
+        ]
+        parts = [rule for rule in rules if rule >= recommend.MIN_CONFIDENCE]
+        return sum(
+            int(part * recommend.SCORE_UNITS) for part in [*parts, buyers[product] / len(sales)]
+        )
+
+    expected = []
+    for customer, history in enumerate(histories):
+        best = sorted((-score(history, product), product) for product in buyers.keys() - history)
+        expected += [(customer, rank, product) for rank, (_, product) in enumerate(best[:10], 1)]
+    recommended = recommend.recommend_products(frame(spark, sales), CUTOFF)
+    assert rows_of(recommended.drop("score")) == expected
+
+
 def test_everyone_gets_as_many_new_products_as_exist(spark, awkward_dir):
     history = purchases(awkward_dir, "<=")
     recommended = estimates.recommend_products(spark, awkward_dir).toPandas()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import domains
 from tillhouse.analytics.measures import revenue, sale_count, summed
 from tillhouse.frames import union_all
-from tillhouse.functions.columns import or_zero, quotient
+from tillhouse.functions.columns import or_zero, quotient, set_bits, single_bit
 from tillhouse.functions.text import choice_index
 from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.joins import with_attributes
@@ -18,7 +18,6 @@ CHANNEL_LABELS = {
     "device": ["Other", *domains.DEVICE_TYPES],
     "day_type": ["Other", "Weekday", "Weekend"],
 }
-_MASK_BITS = 64
 
 
 def channel_cube(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -36,17 +35,13 @@ def channel_cube(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     totals = _labelled(channels.groupBy("channel").agg(sale_count(), revenue()))
     totals = totals.cube(*names).agg(summed("sales"), summed("revenue_cents"))
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("channel"))
-    set_bits = F.filter(
-        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda place: F.bit_get("mask", place) == 1
-    )
     masks = (
         channels.where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(F.bit_or(bit).alias("mask"))
+        .agg(F.bit_or(single_bit(F.col("channel"))).alias("mask"))
         .groupBy("mask")
         .agg(F.count("*").alias("orders"))
-        .withColumn("channel", F.explode(set_bits))
+        .withColumn("channel", F.explode(set_bits("mask")))
     )
     orders = (
         _labelled(masks)

@@ -1,7 +1,7 @@
 """Expressions that combine several columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -37,6 +37,16 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def evaluate_once(value: Column, use) -> Column:
+def single_bit(place: Column) -> Column:
+    """The 64-bit mask with only the bit at ``place``, from 0."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def set_bits(mask: ColumnOrName) -> Column:
+    """The places of the bits that are set in a 64-bit mask."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(mask, place) == 1)
+
+
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

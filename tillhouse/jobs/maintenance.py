@@ -64,10 +64,11 @@ def reprocess_days(
     """
     table = ProcessedZone(spark, processed_root).sales.recover()
     months = month_partitions(first_day, last_day)
-    in_range = F.col("date").between(first_day, last_day)
-    fetched = fetch_days(spark, source, day_keys(first_day, last_day))
-    reloaded = clean_sales(fetched, at, keys=["day_key", "order_id"]).where(in_range)
-    other_days = table.read(months).where(~in_range)
+    keys = day_keys(first_day, last_day)
+    # A record that the feed dates outside the range would be added again by every rerun.
+    fetched = fetch_days(spark, source, keys).where(F.col("date_id").isin(keys))
+    reloaded = clean_sales(fetched, at, keys=["day_key", "order_id"])
+    other_days = table.read(months).where(~F.col("date").between(first_day, last_day))
     table.replace(other_days.unionByName(reloaded, allowMissingColumns=True), months)
 
 

@@ -2,35 +2,44 @@
 
 Baskets stay (basket, item) rows and are never gathered into arrays. Each of the largest baskets
 becomes one bit in a per-item mask, so what items share through them is a bitwise AND rather than
-a list of pairs.
+a list of pairs. Should even more baskets be large, they are cut into tiles for separate tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.columns import set_bits, single_bit
 from tillhouse.operators.joins import lookup
 from tillhouse.storage import materialize, materialize_counted
 
 MASK_BITS = 63
+TILE_ITEMS = 256
 
 
 class Baskets:
     """Baskets given as (``basket``, ``item``) rows. Repeated rows and nulls are ignored.
 
-    ``members`` has the distinct rows, each with its basket's ``bit``: lower for larger baskets and
-    0 for all but the largest. ``items`` has each item's ``support`` and the ``mask`` of its bits.
+    Attributes:
+        sizes: each basket's ``size``.
+        members: the distinct rows, each with its basket's number of ``tiles`` and its ``bit``,
+            which is lower for larger baskets and 0 for all but the largest.
+        items: each item's ``support`` and the ``mask`` of its bits.
     """
 
     def __init__(self, rows: DataFrame):
         members = materialize(rows.select("basket", "item").dropna().distinct())
         self.sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        largest = [
-            row.basket for row in self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS)
-        ]
-        place = F.array_position(F.lit(largest).cast("array<long>"), F.col("basket")).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
-        self.members = members.withColumn("bit", F.when(place > 0, bit).otherwise(0))
+        largest = dict(self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS))
+        if min(largest.values(), default=0) > TILE_ITEMS:
+            tiles = self.sizes.select("basket", F.ceil(F.col("size") / TILE_ITEMS).alias("tiles"))
+            members = lookup(members, materialize(tiles.where("tiles > 1")), "basket").fillna(1)
+        else:
+            members = members.withColumn("tiles", F.lit(1))
+        place = F.array_position(F.lit(list(largest)).cast("array<long>"), F.col("basket"))
+        self.members = members.withColumn(
+            "bit", F.when(place > 0, single_bit(place - 1)).otherwise(0)
+        )
         self.items = materialize(
             self.members.groupBy("item").agg(
                 F.count("*").alias("support"), F.bit_or("bit").alias("mask")
@@ -44,41 +53,34 @@ class Baskets:
         share a basket (Agrawal and Srikant, 1994). A large basket proposes only items that are
         also in ``min_support - 1`` larger ones: any other frequent set is proposed elsewhere.
         """
-        larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
         frequent_items = self.items.where(F.col("support") >= min_support)
         occurrences = (
             lookup(self.members, frequent_items, "item", "inner")
-            .where((F.col("bit") == 0) | (larger_baskets >= min_support - 1))
-            .select("basket", "bit", "mask", F.array("item").alias("items"))
+            .where((F.col("bit") == 0) | (F.bit_count(_larger_baskets()) >= min_support - 1))
+            .select("basket", "tiles", "bit", "mask", F.array("item").alias("items"))
         )
+        support = F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))
         levels = []
         while True:
             size = len(levels) + 2
             candidates = _extended(occurrences, size)
-            support = F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))
             counted = candidates.groupBy("items").agg(support.alias("support"))
             frequent, found = materialize_counted(counted.where(F.col("support") >= min_support))
             levels.append(frequent)
             if size == max_size or found <= size:
                 return union_all(levels)
-            occurrences = materialize(
-                lookup(candidates, frequent.select("items"), "items", "inner")
-            )
+            survivors = lookup(candidates, frequent.select("items"), "items", "inner")
+            occurrences = materialize(survivors)
 
     def neighbour_counts(self) -> DataFrame:
         """For each ``item`` that shares a basket, its number of different ``neighbours``."""
         ordinary = lookup(self.members.where("bit = 0"), self.items.select("item", "mask"), "item")
-        others = ordinary.select(
-            "basket", F.col("item").alias("other"), F.col("mask").alias("theirs")
-        )
         through_ordinary = (
-            ordinary.join(others, "basket")
-            .where(
-                (F.col("item") < F.col("other")) & (F.col("mask").bitwiseAND(F.col("theirs")) == 0)
-            )
-            .select("item", "other")
+            _with_later_items(ordinary)
+            .where(F.col("mask") == 0)
+            .select("item", "later")
             .distinct()
-            .select(F.explode(F.array("item", "other")).alias("item"), F.lit(1).alias("neighbours"))
+            .select(F.explode(F.array("item", "later")).alias("item"), F.lit(1).alias("neighbours"))
         )
         through_large = lookup(self.items, materialize(self._reach_of_masks()), "mask", "inner")
         return (
@@ -93,14 +95,11 @@ class Baskets:
         A neighbour counts in the largest basket that holds both items. Within a basket, items
         that are in the same larger baskets behave alike and are handled as one class.
         """
-        bits = F.lit([1 << place for place in range(MASK_BITS)]).cast("array<long>")
         memberships = (
             self.items.groupBy("mask")
             .count()
-            .withColumn(
-                "bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0))
-            )
-            .withColumn("larger", F.col("mask").bitwiseAND(F.col("bit") - 1))
+            .withColumn("bit", F.explode(F.transform(set_bits("mask"), single_bit)))
+            .withColumn("larger", _larger_baskets())
         )
         classes = memberships.groupBy("bit", "larger").agg(F.sum("count").alias("size"))
         gains = (
@@ -117,21 +116,35 @@ class Baskets:
         )
 
 
+def _larger_baskets() -> Column:
+    """The part of ``mask`` for baskets that are larger than the one of ``bit``."""
+    return F.col("mask").bitwiseAND(F.col("bit") - 1)
+
+
+def _with_later_items(members: DataFrame, *keys: str) -> DataFrame:
+    """Join each ``item`` to the ``later`` ones of its basket and keys, and their masks too."""
+    others = members.select(
+        "basket",
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.col("item").alias("later"),
+        F.col("mask").alias("later_mask"),
+    )
+    return (
+        members.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+        .join(others, ["basket", *keys, "tile"])
+        .where(F.col("item") < F.col("later"))
+        .withColumn("mask", F.col("mask").bitwiseAND(F.col("later_mask")))
+    )
+
+
 def _extended(occurrences: DataFrame, size: int) -> DataFrame:
     """Join the sets in a basket that differ only in their last item into sets of ``size`` items."""
     split = occurrences.withColumns(
-        {"prefix": F.slice("items", 1, size - 2), "last": F.element_at("items", -1)}
-    )
-    siblings = split.select(
-        "basket", "prefix", F.col("last").alias("next"), F.col("mask").alias("theirs")
+        {"prefix": F.slice("items", 1, size - 2), "item": F.element_at("items", -1)}
     )
     return (
-        split.join(siblings, ["basket", "prefix"])
-        .where(F.col("last") < F.col("next"))
-        .select(
-            "basket",
-            "bit",
-            F.col("mask").bitwiseAND(F.col("theirs")).alias("mask"),
-            F.concat("items", F.array("next")).alias("items"),
-        )
+        _with_later_items(split, "prefix")
+        .withColumn("items", F.concat("items", F.array("later")))
+        .select(occurrences.columns)
     )

@@ -23,19 +23,23 @@ from tillhouse.sources.tables import read_dimensions, read_table
 
 FEED_PAGE_RECORDS = 500
 
-_DASHBOARD = """
-    SELECT sales.year, sales.month, store.country AS store_country, product.subcategory,
-           count(*) AS sales,
-           count_if(calendar.is_weekend) AS weekend_sales,
-           count_if(customer.country <> store.country) AS visitor_sales,
-           sum(coalesce(try_cast(round(sales.total_amount * 100) AS BIGINT), 0)) AS revenue_cents
-    FROM {database}.fact_sales AS sales
-    LEFT JOIN {database}.dim_date AS calendar ON calendar.full_date = sales.date
-    LEFT JOIN {database}.dim_product AS product USING (product_id)
-    LEFT JOIN {database}.dim_store AS store USING (store_id)
-    LEFT JOIN {database}.dim_customer AS customer USING (customer_id)
+# One panel of a dashboard. Summing before the join leaves a hot key only one row per month.
+_PANEL = """
+    SELECT totals.year, totals.month, '{table}.{label}' AS panel,
+           CAST(members.{label} AS STRING) AS label,
+           sum(sales) AS sales, sum(cents) AS revenue_cents
+    FROM (SELECT year, month, {key}, count(*) AS sales,
+                 sum(coalesce(try_cast(round(total_amount * 100) AS BIGINT), 0)) AS cents
+          FROM {database}.fact_sales GROUP BY ALL) AS totals
+    LEFT JOIN {database}.{table} AS members ON members.{member_key} = totals.{key}
     GROUP BY ALL
 """
+_PANELS = [
+    ("dim_date", "date", "full_date", "is_weekend"),
+    ("dim_product", "product_id", "product_id", "subcategory"),
+    ("dim_store", "store_id", "store_id", "country"),
+    ("dim_customer", "customer_id", "customer_id", "language"),
+]
 
 
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +115,7 @@ def wide_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard's SQL over the zone's catalog tables, including months appended later."""
+    """Monthly revenue by each dimension, in SQL over catalog tables that gain months meanwhile."""
     work = Workspace(spark, data_dir)
     for name, dimension in read_dimensions(spark, data_dir).items():
         snapshot_parquet(dimension, work.processed.root, name)
@@ -121,4 +125,8 @@ def sql_over_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     for rows in (sales.where(~is_recent), sales.where(is_recent)):
         work.processed.sales.append(rows)
         register_tables(work.processed, database)
-    return spark.sql(_DASHBOARD.format(database=database))
+    panels = [
+        _PANEL.format(database=database, table=table, key=key, member_key=member_key, label=label)
+        for table, key, member_key, label in _PANELS
+    ]
+    return spark.sql("UNION ALL".join(panels))

@@ -67,10 +67,11 @@ LEFT JOIN dim_store USING (store_id) LEFT JOIN dim_customer USING (customer_id)
 """
 
 SQL_OVER_PROCESSED_ZONE = f"""
-SELECT year, month, store_country, subcategory, count(*) AS sales,
-       count(*) FILTER (is_weekend) AS weekend_sales,
-       count(*) FILTER (customer_country <> store_country) AS visitor_sales,
-       sum(cents)::BIGINT AS revenue_cents
-FROM ({WIDE_SALES_TABLE}) JOIN {SALES} USING (sale_id)
+SELECT year, month, panel, label, count(*) AS sales, sum(cents)::BIGINT AS revenue_cents
+FROM (SELECT year, month, cents,
+             unnest(['dim_date.is_weekend', 'dim_product.subcategory', 'dim_store.country',
+                     'dim_customer.language']) AS panel,
+             unnest([is_weekend::VARCHAR, subcategory, store_country, language]) AS label
+      FROM ({WIDE_SALES_TABLE}) JOIN {SALES} USING (sale_id))
 GROUP BY ALL
 """
