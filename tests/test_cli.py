@@ -3,10 +3,15 @@ import json
 
 import pytest
 
+from tests.rows import TWO_DAYS, deliver, values
 from tillhouse.cli import COMMANDS, OPTIONS, main
 from tillhouse.schemas import DIMENSIONS
 
 
+def run(command: str, **options) -> None:
+    main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -22,9 +27,6 @@ def test_every_required_parameter_has_an_option(command):
 
 
 def test_from_generated_tables_to_sql(spark, tmp_path, capsys):
-    def run(command: str, **options) -> None:
-        main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
-
     csv, feed, raw, processed = (tmp_path / name for name in ("csv", "feed", "raw", "processed"))
     run("generate", csv_root=csv, year=2025, sales=2000)
     run("publish", csv_root=csv, feed_folder=feed)
@@ -45,3 +47,23 @@ def test_from_generated_tables_to_sql(spark, tmp_path, capsys):
     assert (
         0 < generated == report["records"] == spark.read.parquet(str(tmp_path / "answer")).count()
     )
+
+
+def test_upkeep_commands(spark, raw, processed, tmp_path):
+    path = deliver(raw, "year=2025/month=02/day=01/sales.json", TWO_DAYS)
+    (tmp_path / "page.json").write_text(json.dumps({"data": {"dim_store": [{"store_id": 4}]}}))
+    run("upsert", input_path=path, processed_root=processed.root)
+    run("compact", processed_root=processed.root, months="year=2025/month=2")
+    run("extend-calendar", processed_root=processed.root)
+    run(
+        "merge-dimension",
+        bundle=tmp_path / "page.json",
+        processed_root=processed.root,
+        table="dim_store",
+    )
+    run("refresh-summary", input_path=path, processed_root=processed.root, output=tmp_path / "out")
+
+    assert values(processed.sales.read()) == [1, 2, 3, 4, 5, 6, 7]
+    assert processed.dimension("dim_date").read().count() == 365
+    assert values(processed.dimension("dim_store").read(), "store_id") == [4]
+    assert values(spark.read.parquet(str(tmp_path / "out")), "sales") == [3, 4]

@@ -17,17 +17,20 @@ from tillhouse.builders.synthetic import (
     synthesize_sales,
 )
 from tillhouse.days import whole_year
+from tillhouse.functions.dates import date_to_key
 from tillhouse.jobs import dimensions, imports, ingest, maintenance, process
+from tillhouse.jobs.summary import MonthlySummary
 from tillhouse.plans.catalog import PLANS
-from tillhouse.schemas import STAR
+from tillhouse.schemas import DIMENSIONS, STAR
 from tillhouse.session import build_session
 from tillhouse.sinks.catalog import register_tables, register_views
 from tillhouse.sinks.exports import export_csv, publish_bundle, publish_feed
 from tillhouse.sinks.processed_zone import ProcessedZone
+from tillhouse.sources.bundles import read_pages
 from tillhouse.sources.csv_files import read_csv_table
 from tillhouse.sources.feed import BUNDLE_RESOURCE
 from tillhouse.sources.raw_zone import RawZone, split_input_path
-from tillhouse.storage import join_path
+from tillhouse.storage import Location, join_path
 from tillhouse.streaming.raw_files import stream_process
 from tillhouse.streaming.runner import Progress
 
@@ -54,10 +57,11 @@ def generate(
 
 def publish(spark: SparkSession, csv_root: str, feed_folder: str) -> None:
     """Turn five CSV tables into a folder that serves as the feed of sales and dimensions."""
-    tables = {
-        name: read_csv_table(spark, join_path(csv_root, name + "{,.csv}"), schema)
-        for name, schema in STAR.items()
-    }
+    tables = {}
+    for name, schema in STAR.items():
+        folder = Location(spark, csv_root) / name
+        path = folder.path if folder.exists() else f"{folder.path}.csv"
+        tables[name] = read_csv_table(spark, path, schema)
     publish_feed(tables.pop("fact_sales"), feed_folder)
     publish_bundle(tables, join_path(feed_folder, BUNDLE_RESOURCE))
 
@@ -91,11 +95,29 @@ def stream(
 
 def upsert(spark: SparkSession, input_path: str, processed_root: str) -> DataFrame:
     """Merge corrected sales from raw files into the processed table."""
-    root, path = split_input_path(input_path)
-    return (
-        maintenance.upsert_sales(RawZone(spark, root).objects(path), processed_root)
-        .groupBy("action")
-        .count()
+    actions = maintenance.upsert_sales(_raw_objects(spark, input_path), processed_root)
+    return actions.groupBy("action").count()
+
+
+def refresh_summary(spark: SparkSession, input_path: str, processed_root: str) -> DataFrame:
+    """Add the unseen sales in raw files to the stored summary per month and store."""
+    summary = MonthlySummary(spark, join_path(processed_root, "monthly_summary"))
+    summary.refresh(_raw_objects(spark, input_path))
+    return summary.read()
+
+
+def merge_dimension(spark: SparkSession, bundle: str, processed_root: str, table: str) -> DataFrame:
+    """Merge a bundle into one stored dimension, keeping vanished members, and into its history."""
+    pages = read_pages(spark, bundle)
+    dimensions.update_history(pages, processed_root, table)
+    return dimensions.merge_dimension(pages, processed_root, table).groupBy("action").count()
+
+
+def extend_calendar(spark: SparkSession, processed_root: str) -> DataFrame:
+    """Add to the date dimension the days that it lacks in any year with stored sales."""
+    stored = ProcessedZone(spark, processed_root).sales.read()
+    return dimensions.extend_calendar(
+        stored.select(date_to_key("date").alias("date_id")), processed_root
     )
 
 
@@ -121,6 +143,14 @@ def plan(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return PLANS[name](spark, data_dir)
 
 
+def _raw_objects(spark: SparkSession, input_path: str) -> DataFrame:
+    root, path = split_input_path(input_path)
+    zone = RawZone(spark, root)
+    if not zone.exists(path):
+        raise FileNotFoundError(input_path)
+    return zone.objects(path)
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
@@ -137,10 +167,13 @@ COMMANDS = {
     "daily-load": process.daily_load,
     "historical-load": process.historical_load,
     "load-dimensions": dimensions.load_dimensions,
+    "merge-dimension": merge_dimension,
+    "extend-calendar": extend_calendar,
     "stream": stream,
     "upsert": upsert,
     "reprocess": maintenance.reprocess_days,
     "compact": maintenance.compact_sales,
+    "refresh-summary": refresh_summary,
     "import-csv": import_csv,
     "register": register,
     "sql": sql,
@@ -166,6 +199,7 @@ OPTIONS = {
     "replay_year": {"type": int, "help": "fetch today's month and day of this year"},
     "now": {"type": _instant, "help": "the clock, in UTC unless it has an offset"},
     "at": {"type": _instant, "help": "the processing time to stamp"},
+    "table": {"choices": list(DIMENSIONS)},
     "layout": {"choices": ["lines", "array"]},
     "scope": {"choices": ["file", "batch"], "help": "what is deduplicated together"},
     "keys": {"nargs": "+", "help": "the columns that make records duplicates"},

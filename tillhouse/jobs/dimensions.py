@@ -12,6 +12,7 @@ from tillhouse.frames import stack_members
 from tillhouse.functions.columns import names_where
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import BOOLEAN, DIMENSIONS, INT, TIMESTAMP, combined, only, struct_of
+from tillhouse.session import side_by_side
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.snapshots import snapshot_json, snapshot_parquet
@@ -60,9 +61,12 @@ def load_dimensions(
         append_missing(rejected_pages, checked.where("NOT is_good"), ["bundle_id", "fetched_at"])
 
     fetched = read_table_bundle(spark, pages, tables) if good else {}
-    for name, table in fetched.items():
-        snapshot_json(table, raw_root, name)
-        snapshot_parquet(table, processed_root, name)
+
+    def snapshot(name: str) -> None:
+        snapshot_json(fetched[name], raw_root, name)
+        snapshot_parquet(fetched[name], processed_root, name)
+
+    side_by_side(spark, snapshot, fetched)
     return LoadReport("success" if good else "nothing_loaded", list(fetched), rejected)
 
 

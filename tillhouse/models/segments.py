@@ -1,9 +1,7 @@
 """Customer segments by buying habits."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.measures import sale_count
 from tillhouse.functions.money import is_finite
 from tillhouse.operators.dedupe import distinct_sales
+from tillhouse.session import side_by_side
 from tillhouse.storage import cached, materialize, materialize_counted
 
 
@@ -39,9 +38,9 @@ def customer_segments(
     kmeans = KMeans(
         k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=50, tol=0.005
     )
-    with cached(scaler.transform(distinct_habits)) as points, ThreadPoolExecutor(restarts) as pool:
-        fit = inheritable_thread_target(sales.sparkSession)(partial(kmeans.fit, points))
-        models = list(pool.map(fit, [{kmeans.seed: seed + attempt} for attempt in range(restarts)]))
+    seeds = [{kmeans.seed: seed + attempt} for attempt in range(restarts)]
+    with cached(scaler.transform(distinct_habits)) as points:
+        models = side_by_side(sales.sparkSession, partial(kmeans.fit, points), seeds)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaler.transform(described)).select(*customers.columns, "segment")
 

@@ -58,7 +58,7 @@ def with_running(
         )
     )
 
-    own_slice = Window.partitionBy("_group", "_slice")
+    own_slice = Window.partitionBy(*partition_by, "_slice")
     earlier_rows = own_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     added = {}
     for name in sums:

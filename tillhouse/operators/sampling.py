@@ -1,22 +1,44 @@
 """Repeatable samples of an exact size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quotient
 from tillhouse.functions.draws import unit_draw
-from tillhouse.operators.running import with_running
+from tillhouse.operators.joins import lookup
+from tillhouse.storage import materialize
+
+BUCKETS = 4096
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int, seed: int) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each stratum's n rows, with a ``weight`` summing to n.
 
     The rows with the lowest hash of their unique ``key`` are taken, so the choice depends on
-    neither row order nor cluster size. Null is a stratum like any other.
+    neither row order nor cluster size. A histogram of the hashes shows in which bucket a stratum's
+    quota is reached, so only rows up to there are ever sorted, a bucket at a time. Null is a
+    stratum like any other.
     """
-    drawn = rows.withColumns({"draw": unit_draw(seed, "sample", key), "rows": F.lit(1)})
-    ranked = with_running(drawn, [stratum], ["draw", key], sums=["rows"])
-    quota = quotient(F.col("rows_total") + (one_in - 1), one_in)
-    return ranked.where(F.col("rows_before") < quota).select(
-        *rows.columns, (F.col("rows_total") / quota).alias("weight")
+    drawn = rows.withColumns({"group": F.struct(stratum), "draw": unit_draw(seed, "sample", key)})
+    drawn = drawn.withColumn("bucket", F.floor(F.col("draw") * BUCKETS))
+
+    buckets = Window.partitionBy(stratum)
+    total = F.sum("count").over(buckets)
+    quota = quotient(total + (one_in - 1), one_in)
+    taken_before = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
+    last_buckets = materialize(
+        drawn.groupBy(stratum, "bucket")
+        .count()
+        .withColumns({"needed": quota - taken_before, "weight": total / quota})
+        .where(F.col("needed").between(1, F.col("count")))
+        .select(F.struct(stratum).alias("group"), F.col("bucket").alias("last"), "needed", "weight")
+    )
+
+    place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("draw", key))
+    return (
+        lookup(drawn, last_buckets, "group", "inner")
+        .where(F.col("bucket") <= F.col("last"))
+        .withColumn("place", place)
+        .where((F.col("bucket") < F.col("last")) | (F.col("place") <= F.col("needed")))
+        .select(*rows.columns, "weight")
     )

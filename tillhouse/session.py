@@ -1,8 +1,10 @@
 """Spark session set-up. Library functions also work on any session the caller brings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -37,6 +39,13 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+    """Run an action for each of a few arguments at once, as none alone would fill the cluster."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
+        return [run.result() for run in runs]
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not set itself."""

@@ -71,7 +71,7 @@ class RawZone:
         return cls(spark, join_path(raw_root, SALES_FOLDER), suffix)
 
     def exists(self, path: str) -> bool:
-        return Location(self.spark, self._pattern(path)).has_matches()
+        return bool(self._resolved([path]))
 
     def read(self, path: str, schema: StructType = FACT_SALES) -> tuple[DataFrame, DataFrame]:
         """The delivered files below a path as raw objects, and the records of the landed ones."""
@@ -85,10 +85,10 @@ class RawZone:
 
         All parts of one landed day count as one file, however many tasks wrote them.
         """
-        patterns = self._patterns(paths)
-        if not patterns:
+        found = self._resolved(paths)
+        if not found:
             return no_rows(self.spark, combined(schema, struct_of(day_key=BIGINT, file_id=BIGINT)))
-        return _landed_records(self.spark.read, patterns, schema)
+        return _landed_records(self.spark.read, found, schema)
 
     def landed_days(self, keys: Sequence[int]) -> DataFrame:
         """:meth:`landed` for the given day keys."""
@@ -134,16 +134,18 @@ class RawZone:
         folder, _, name = pattern.rpartition("/")
         return f"{folder}/{{,*[0-9]@}}{name}"
 
-    def _patterns(self, paths: Sequence[str]) -> list[str]:
-        return [self._pattern(path) for path in paths if self.exists(path)]
+    def _resolved(self, paths: Sequence[str]) -> list[str]:
+        """The files and folders that the paths select, ready for a reader."""
+        patterns = [Location(self.spark, self._pattern(path)) for path in paths]
+        return [literal_path(match) for pattern in patterns for match in pattern.matches()]
 
     def _listing(self, *paths: str) -> tuple[DataFrame, list[str]]:
         """A scan of all files below the paths, and the names that Spark listed for it."""
-        patterns = self._patterns(paths)
-        if not patterns:
+        found = self._resolved(paths)
+        if not found:
             return no_rows(self.spark, _WHOLE_FILES), []
         with default_settings(self.spark, _LIST_IN_PARALLEL):
-            files = _whole_files(self.spark.read, patterns)
+            files = _whole_files(self.spark.read, found)
         return files, listed_files(files)
 
     def _objects(self, files: DataFrame, names: list[str], wanted: str) -> DataFrame:

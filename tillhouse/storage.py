@@ -65,9 +65,9 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def has_matches(self) -> bool:
-        """Whether the path, read as a glob pattern, selects anything."""
-        return bool(self._files.globStatus(self._handle))
+    def matches(self) -> list[str]:
+        """The paths that this one selects when it is read as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._handle) or []]
 
     def children(self) -> list[Location]:
         """The folder's entries in name order; none if the folder is missing."""
