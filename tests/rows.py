@@ -118,11 +118,10 @@ def stopped_at(owner, method: str, call: int = 1) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped by the test"
-    ):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, stop_or_call)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def _text(body: list | dict | str) -> str:

@@ -47,8 +47,10 @@ def test_a_fetch_without_a_good_page_keeps_the_snapshots(spark, raw_root, proces
     snapshot_parquet(
         frame(spark, [{"customer_id": 1}], DIM_CUSTOMER), processed.root, "dim_customer"
     )
-    report = dimensions.load_dimensions(spark, pages(spark, (1, "busy")), raw_root, processed.root)
-    assert report == dimensions.LoadReport("nothing_loaded", [], 1)
+    # Error answers, made up for the test.
+    errors = pages(spark, (1, "busy"), (1, '{"error": "busy"}'))
+    report = dimensions.load_dimensions(spark, errors, raw_root, processed.root)
+    assert report == dimensions.LoadReport("nothing_loaded", [], 2)
     assert processed.dimension("dim_customer").read().count() == 1
 
 

@@ -73,6 +73,13 @@ def test_a_stop_while_publishing_is_finished_once(spark, table):
     assert table.recover().read(["part=1"]).count() == 3
 
 
+def test_a_rewrite_cannot_reach_partitions_that_it_did_not_name(spark, table):
+    before = files_below(table.path)
+    with pytest.raises(ValueError, match="part=2"):
+        table.replace(columns(spark, id=[1, 9], value=[0, 0], part=[1, 2]), ["part=1"])
+    assert files_below(table.recover().path) == before
+
+
 def test_append_missing_skips_known_keys_in_any_partition(spark, table):
     append_missing(table, columns(spark, id=[3, None, 4], value=[0, 0, 0], part=[1, 1, 1]), ["id"])
     assert rows_of(table.read().where("value = 0")) == [(4, 0, 1)]

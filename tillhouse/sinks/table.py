@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
 from tillhouse.sizing import balanced_write
-from tillhouse.storage import Location, OwnFolder, join_path, literal_path
+from tillhouse.storage import Location, OwnFolder, join_path, listed_files, literal_path
 
 WHOLE_TABLE = ""
 
@@ -99,6 +99,8 @@ class ParquetTable:
             return
         rewrite = OwnFolder(self._meta("rewrites"), "rewrite")
         self._write(rows, (rewrite / _ROWS).path, "append", file_number)
+        if WHOLE_TABLE not in partitions:
+            self._refuse_other_partitions(rewrite / _ROWS, partitions)
         (rewrite / _READY).create(json.dumps(list(partitions)))
         self._publish(rewrite / _ROWS, partitions)
         rewrite.remove(_READY)
@@ -133,7 +135,17 @@ class ParquetTable:
         ]
         return F.concat_ws("/", *levels)
 
+    def _refuse_other_partitions(self, staged: Location, partitions: Sequence[str]) -> None:
+        """A stray row would replace everything that is stored in its partition."""
+        depth = len(self.partition_by)
+        files = listed_files(self._scan(staged))
+        written = {"/".join(name.split("/")[-depth - 1 : -1]) for name in files}
+        if strays := written.difference(partitions):
+            raise ValueError(f"rows belong in partitions that are not replaced: {sorted(strays)}")
+
     def _publish(self, staged: Location, partitions: Sequence[str]) -> None:
+        if not staged.exists():
+            raise FileNotFoundError(staged.path)
         rows = self._scan(staged)
         mode = "static" if WHOLE_TABLE in partitions else "dynamic"
         rows.write.option("partitionOverwriteMode", mode).parquet(

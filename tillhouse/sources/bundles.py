@@ -54,14 +54,14 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
 
 
 def page_records(tables: Mapping[str, StructType] = DIMENSIONS) -> Column:
-    """Per table, the record texts in a page's ``body``; null if the body is no JSON object."""
+    """Per table, the record texts in a page's ``body``; null unless it is JSON with ``data``."""
     lists = struct_of(**dict.fromkeys(tables, ArrayType(STRING)))
 
-    def by_table(page: Column) -> Column:
-        entries = [part for name in tables for part in (F.lit(name), page["data"][name])]
-        return F.when(page.isNotNull(), F.create_map(entries))
+    def by_table(data: Column) -> Column:
+        entries = [part for name in tables for part in (F.lit(name), data[name])]
+        return F.when(data.isNotNull(), F.create_map(entries))
 
-    return evaluate_once(parse_document("body", struct_of(data=lists)), by_table)
+    return evaluate_once(parse_document("body", struct_of(data=lists))["data"], by_table)
 
 
 def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> DataFrame:
@@ -126,7 +126,7 @@ def undeclared_tables(pages: DataFrame, declared: Iterable[str]) -> dict[str, Da
         pages.select(F.explode(data).alias("table_name", "records"))
         .where(~name.isin(*declared) & name.rlike(r"\A[A-Za-z]\w*\z"))
         .select(name, F.explode(F.from_json("records", ArrayType(STRING))).alias("text"))
-        .where(F.col("text").startswith('{"'))
+        .where(F.col("text").startswith('{"') & F.try_parse_json("text").isNotNull())
     )
     schemas = records.groupBy(name).agg(F.schema_of_variant_agg(F.try_parse_json("text")))
     return {
