@@ -1,8 +1,10 @@
 """Spark session set-up. Library functions also work on any session the caller brings."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many open blocks rely on each default, by session and setting.
+_default_holders: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +45,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run an action for each of a few arguments at once, as none alone would fill the cluster."""
     with ThreadPoolExecutor() as pool:
@@ -48,12 +59,25 @@ def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) ->
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of the block, those settings that the session has not set itself.
+
+    Blocks of several threads may overlap: the first value holds until the last of them has ended.
+    """
+    held = []
+    with _defaults_lock:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+            elif not _default_holders[spark, name]:
+                continue
+            _default_holders[spark, name] += 1
+            held.append(name)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in held:
+                _default_holders[spark, name] -= 1
+                if not _default_holders[spark, name]:
+                    del _default_holders[spark, name]
+                    spark.conf.unset(name)

@@ -8,10 +8,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STORED_STEP_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files can go as soon as it has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -163,6 +170,45 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         folder.remove()
 
 
+class Scratch:
+    """The intermediate tables of one computation, in the shared folder until its block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(Location(spark, shared_folder(spark)), "tillhouse-scratch")
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back, as :func:`materialize` does."""
+        name = uuid.uuid4().hex
+        with default_settings(self._spark, STORED_STEP_SETTINGS):
+            stored = _written(rows, (self._folder / name).path, self._spark)
+        self._names[stored] = name
+        return stored
+
+    def store_measured(self, rows: DataFrame, *totals: Column) -> tuple:
+        """The stored rows and whole-number aggregates from the same pass, 0 without rows."""
+        observation = Observation()
+        named = [total.alias(f"total_{place}") for place, total in enumerate(totals)]
+        stored = self.store(rows.observe(observation, *named))
+        return stored, *(value or 0 for value in observation.get.values())
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a stored table before the block ends."""
+        self._folder.remove(self._names.pop(stored))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result so that it outlives the block, until the application ends."""
+        with default_settings(self._spark, STORED_STEP_SETTINGS):
+            return materialize(rows)
+
+
 def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
