@@ -1,14 +1,19 @@
 """Shards of near equal bytes that keep similar documents together: the leaves of a k-d tree.
 
 A node stands for a range of shard numbers. It is split along the dimension in which it is widest,
-at the byte-weighted median, or at the quantile that fits where its number of shards is odd. All
-nodes of a level are split in one distributed pass, and no task holds a whole node. Ties are cut by
-a hash, so one source that holds most of the corpus spreads over as many shards as it fills.
+at the byte-weighted median, or at the quantile that fits where its number of shards is odd. The
+medians of a level are found together, exactly, by narrowing histograms, so building the tree sorts
+and shuffles no rows. Ties are cut by a hash: a source that holds most of the corpus spreads over as
+many shards as it fills.
 """
 
+import json
 import math
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
@@ -20,8 +25,11 @@ from tillhouse.storage import Scratch
 
 # A stored document takes this much beside its text, for its id.
 ROW_OVERHEAD_BYTES = 8
-# Bounds the broadcast of one row for each node.
-MAX_SHARDS = 1_000_000
+# These bound the tree and the histograms of a level, which are collected.
+MAX_SHARDS = 1 << 17
+MAX_BINS = 1 << 10
+HISTOGRAM_CELLS = 1 << 20
+COORDINATE_BITS, TIE_BITS = 24, 38
 # A double holds this many leading bytes of a string exactly.
 STRING_COORDINATE_BYTES = 6
 
@@ -43,7 +51,7 @@ def assign_shards(
     ``rows`` should hold metadata only, as all columns are carried along; columns named ``shard``
     or ``slot`` are replaced. Give the number of ``shards``, or the ``target_bytes`` that their mean
     size must not exceed. Rows that are equal in ``together`` share a shard, unless they would more
-    than fill one. A shard misses the mean by little more than the largest such group.
+    than fill one. Slots are in pseudorandom order. A shard misses the mean by little more than the largest such group.
 
     Dimensions may be numbers, dates, times or strings, which count by their leading bytes. A width
     is measured against that of the whole table. Nulls come first, and a null size is 0. Repeated
@@ -65,11 +73,9 @@ def assign_shards(
         shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
         if not 0 < shards <= MAX_SHARDS:
             raise ValueError(f"cannot make {shards} shards")
-        members = scratch.store(_with_units(measured, total / shards))
-        units = members.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("point"))
-        placed = members.drop("size", "point").join(_leaves(units, shards, scratch), "unit")
-        counted = placed.withColumn("slot", F.lit(1))
-        slotted = with_running(counted, ["shard"], ["unit", "turn", "number"], sums=["slot"])
+        placed = _leaves(scratch.store(_with_units(measured, total / shards)), len(kinds), shards)
+        counted = placed.select("row", "shard", "turn", "number", F.lit(1).alias("slot"))
+        slotted = with_running(counted, ["shard"], ["turn", "number"], sums=["slot"])
         carried = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
         return scratch.keep(slotted.select(*carried, "shard", F.col("slot_before").alias("slot")))
 
@@ -116,45 +122,80 @@ def _coordinate(dimension: ColumnOrName, kind: DataType) -> Column:
 
 def _with_units(rows: DataFrame, shard_bytes: float) -> DataFrame:
     """Add the ``unit`` that moves as one: the row's group, or the row if no shard holds that."""
-    totals = rows.groupBy("group").agg(F.sum("size").alias("total"))
-    # Fewer groups than there are shards can exceed a shard.
-    overfull = F.broadcast(totals.where(F.col("total") > shard_bytes))
-    unit = F.when(F.col("total").isNull(), F.col("group")).otherwise(F.col("turn"))
-    return (
-        rows.join(overfull, "group", "left")
-        .withColumn("turn", F.xxhash64(F.col("row").cast("string")))
-        .select("row", "size", "point", "number", "turn", unit.alias("unit"))
+    groups = rows.groupBy("group").agg(F.sum("size").alias("total"), F.min("point").alias("least"))
+    fits, turn = F.col("total") <= shard_bytes, F.xxhash64(F.col("row").cast("string"))
+    return rows.join(groups.hint("rebalance"), "group").select(
+        "row",
+        "size",
+        "number",
+        turn.alias("turn"),
+        F.when(fits, F.col("least")).otherwise(F.col("point")).alias("point"),
+        F.when(fits, F.col("group")).otherwise(turn).alias("unit"),
     )
 
 
-def _leaves(units: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
-    """The ``shard`` of each ``unit``."""
-    nodes = scratch.store(units.withColumns({"shard": F.lit(0), "shards": F.lit(shards)}))
-    axes = nodes.select(F.size("point")).first()
-    axes = range(axes[0] if axes else 1)
-    extents = [F.max(F.get("point", axis)) - F.min(F.get("point", axis)) for axis in axes]
-    scales = nodes.agg(*extents).first()
-    widths = F.array([or_zero(extents[axis]) / (scales[axis] or 1) for axis in axes])
-    widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("axis")
-    for _ in range((shards - 1).bit_length()):
-        parents, nodes = nodes, scratch.store(_split(nodes, widest))
-        scratch.release(parents)
-    return nodes.select("unit", "shard")
-
-
-def _split(nodes: DataFrame, widest: Column) -> DataFrame:
-    """Move each unit to the child of its node in which its middle byte falls. Leaves stay."""
-    axes = F.broadcast(nodes.groupBy("shard").agg(widest))
-    along = nodes.join(axes, "shard").withColumn("coordinate", F.get("point", "axis"))
-    ordered = with_running(along, ["shard"], ["coordinate", "unit"], sums=["size"])
-    first, count = F.col("shard"), F.col("shards")
-    left = quotient(count, 2).cast("int")
-    goes_left = (F.col("size_before") + F.col("size") / 2) / F.greatest("size_total", F.lit(1))
-    goes_left = goes_left < left / count
-    return ordered.select(
-        "unit",
-        "size",
-        "point",
-        F.when(goes_left, first).otherwise(first + left).alias("shard"),
-        F.when(goes_left, left).otherwise(count - left).alias("shards"),
-    )
+def _leaves(units: DataFrame, dimensions: int, shards: int) -> DataFrame:
+    """Add the ``shard`` in which each row's ``point`` and ``unit`` lie.
+
+    The nodes of a level are numbered from 0. A node's children follow each other on the next level,
+    where a leaf is its own right child.
+    """
+    nodes, counts, scales = units.withColumn("node", F.lit(0)), np.array([shards]), None
+    while counts.max() > 1:
+        lows, widths, sizes = _boxes(nodes, len(counts), dimensions)
+        scales = np.where(widths > 0, widths, 1) if scales is None else scales
+        widest = np.arange(len(counts)), (widths / scales).argmax(axis=1)
+        keyed = nodes.withColumn("key", _sort_key(widest[1], lows[widest], widths[widest]))
+        cuts = _weighted_quantiles(keyed, sizes * (counts // 2) / counts)
+        child = 2 * F.col("node") + (F.col("key") >= _by_node(cuts, "long")).cast("int")
+        nodes = keyed.withColumn("node", child)
+        counts = np.column_stack([counts // 2, counts - counts // 2]).ravel()
+    return nodes.withColumn("shard", _by_node(np.cumsum(counts) - counts, "int"))
+
+
+def _by_node(values: np.ndarray, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{kind}>")[F.col("node")]
+
+
+def _boxes(nodes: DataFrame, count: int, dimensions: int) -> tuple[np.ndarray, ...]:
+    """For each node, its least coordinates, its widths and its bytes."""
+    coordinates = [F.get("point", axis) for axis in range(dimensions)]
+    corners = [F.array([or_zero(end(each)) for each in coordinates]) for end in (F.min, F.max)]
+    (lows, highs), sizes = np.zeros((2, count, dimensions)), np.zeros(count)
+    for node, *box in nodes.groupBy("node").agg(*corners, F.sum("size")).collect():
+        lows[node], highs[node], sizes[node] = box
+    return lows, highs - lows, sizes
+
+
+def _sort_key(axes: np.ndarray, lows: np.ndarray, widths: np.ndarray) -> Column:
+    """An integer in the order of the node's chosen coordinate, nulls first, and then of a hash."""
+    steps = ((1 << COORDINATE_BITS) - 2) / np.where(widths > 0, widths, 1)
+    offset = F.get("point", _by_node(axes, "int")) - _by_node(lows, "double")
+    step = or_zero(F.floor(offset * _by_node(steps, "double")) + 1)
+    return F.shiftleft(step, TIE_BITS) + F.shiftrightunsigned("unit", 64 - TIE_BITS)
+
+
+def _weighted_quantiles(nodes: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """For each node, the ``key`` below which its bytes come nearest to those ``wanted``.
+
+    Each pass sums the bytes of equal bins of the keys still in question, and keeps the bin in which
+    the wanted sum is reached, until that is a single key.
+    """
+    bins = min(MAX_BINS, HISTOGRAM_CELLS // len(wanted))
+    low, high = np.zeros(len(wanted), np.int64), np.where(wanted > 0, 1 << 62, -1)
+    wanted = wanted.copy()
+    while (high > low).any():
+        least, widths = _by_node(low, "long"), np.maximum(high - low, 0) // bins + 1
+        histograms = (
+            nodes.where(F.col("key").between(least, _by_node(high, "long")))
+            .groupBy("node", quotient(F.col("key") - least, _by_node(widths, "long")))
+            .agg(F.sum("size"), F.min("key"), F.max("key"))
+        )
+        for node, cells in groupby(sorted(histograms.collect()), itemgetter(0)):
+            for _, _, size, low[node], high[node] in cells:
+                if wanted[node] <= size:
+                    break
+                wanted[node] -= size
+            if low[node] == high[node]:
+                low[node], high[node] = low[node] + (2 * wanted[node] > size), -1
+    return low
