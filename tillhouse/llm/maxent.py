@@ -90,7 +90,7 @@ class MaxEntModel:
         parts = spread(docs.select(F.col("doc_id").cast("long"), version(), "text")).mapInArrow(
             lambda batches: _score(batches, settings, vocabulary, weights),
             """doc_id long, version int, token long, n_tokens long, n_known long,
-            log_counts double, log_ratio double""",
+            log_counts double, log_rates double""",
         )
         smoothed_total = self.train_tokens + SMOOTHING * (self.distinct_tokens + 1)
         with Scratch(docs.sparkSession) as scratch:
@@ -112,7 +112,7 @@ class MaxEntModel:
                     F.max("n_tokens").alias("n_tokens"),
                     quotient(F.sum("n_known"), copies).alias("n_known"),
                     (F.sum("log_counts") / copies).alias("log_counts"),
-                    F.max("log_ratio").alias("log_ratio"),
+                    F.max("log_rates").alias("log_rates"),
                 )
             )
             base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(smoothed_total))
@@ -122,7 +122,7 @@ class MaxEntModel:
                     "n_tokens",
                     "n_known",
                     base.alias("base_score"),
-                    (base + F.col("log_ratio")).alias("score"),
+                    (F.col("log_counts") + F.col("log_rates")).alias("score"),
                 )
             )
 
@@ -133,7 +133,7 @@ def train_maxent(docs: DataFrame, settings: MaxEntSettings | None = None) -> Max
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each
     text, also a null one. They are told apart by 64-bit hashes. In each round, every task descends
     the gradient over its documents from the same weights, and the steps are merged. Without any
-    text, every token is unknown and has probability 1.
+    text, every token is unknown and all endings are equally likely.
     """
     settings = settings or MaxEntSettings()
     context, texts = docs.sparkSession.sparkContext, spread(docs.select("text"))
@@ -239,7 +239,7 @@ class _Predictor:
         masses = masses.reshape(settings.classes, settings.class_size)
         # Outputs that no word has get a vanishing share.
         masses = np.maximum(masses, 1e-12)
-        self.log_unigram = np.log(masses / masses.sum()).ravel()
+        self.log_masses = np.log(masses).ravel()
         self.biases = [
             np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
             for table in (masses.sum(axis=1)[None], masses)
@@ -350,20 +350,20 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     """A row of sums for each text, and a row for each ``token`` whose count has to be joined.
 
-    ``log_ratio`` is the log10 of the model's probability over the unigram model's.
+    A token's probability is its smoothed count times a rate: its output's probability per count.
     """
     predictor = _Predictor(settings, vocabulary.value, weights.value)
     log_counts = np.append(np.log10(predictor.counts + SMOOTHING), 0)
     for batch in small_batches(batches):
         tokens, ranks, outputs = predictor.encode(batch["text"])
-        gains = -predictor.log_unigram[outputs.values]
+        rates = -predictor.log_masses[outputs.values]
         for part, _, probabilities, chosen in predictor.choices(outputs):
-            gains[part] += np.log(probabilities[chosen])
+            rates[part] += np.log(probabilities[chosen])
         sums = {
             "n_tokens": tokens.lengths,
             "n_known": tokens.sums(ranks >= 0),
             "log_counts": tokens.sums(log_counts[ranks]),
-            "log_ratio": tokens.sums(gains) / np.log(10),
+            "log_rates": tokens.sums(rates) / np.log(10),
         }
         named = {"doc_id": batch["doc_id"], "version": batch["version"]}
         texts = pa.table(named | {"token": pa.nulls(len(batch), pa.int64())} | sums)
