@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import single_bit
+from tillhouse.functions.columns import evaluate_once, single_bit
 from tillhouse.llm.corpus import code_points, gram_hashes, or_empty, spread, version
 from tillhouse.llm.union_find import find_roots, with_roots
 from tillhouse.session import shuffle_partitions
@@ -38,10 +38,9 @@ class LineMatching:
 
     def shingles(self, line: str) -> Column:
         """The hashes of the line's shingles, with repeats."""
-        return F.flatten(
-            F.transform(
-                F.array(code_points(line)), lambda points: gram_hashes(points, self.shingle_chars)
-            )
+        # As a column, the encoded line would be copied out of its row for every shingle.
+        return evaluate_once(
+            code_points(line), lambda points: gram_hashes(points, self.shingle_chars)
         )
 
     def with_bands(self, lines: DataFrame) -> DataFrame:
@@ -59,8 +58,7 @@ class LineMatching:
         ]
         bands = [F.xxhash64(F.lit(band), *samples[band :: self.bands]) for band in range(self.bands)]
         return (
-            lines.withColumn("points", code_points("line"))
-            .withColumn("ring", F.sort_array(gram_hashes(F.col("points"), self.shingle_chars)))
+            lines.withColumn("ring", F.sort_array(self.shingles("line")))
             .withColumn("marked", F.sort_array(marked))
             .select(*lines.drop("line").columns, F.array(bands).alias("bands"))
         )
