@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose
-from tillhouse.llm.syncmers import Syncmers, borrowed_spans, fingerprints, likeness
+from tillhouse.llm.syncmers import WHOLE_TEXT, Syncmers, borrowed_spans, fingerprints, likeness
 
 SPARK_HASH_SEED = 42
 
@@ -21,10 +21,10 @@ def closed_syncmers(text: str | None, k: int, s: int) -> list[tuple]:
         for start in range(len(text) - k + 1)
         if min(inner[start : start + k - s + 1]) in (inner[start], inner[start + k - s])
     ]
-    return anchors or [(0, signed_hash(text))] * bool(text)
+    return [(WHOLE_TEXT, signed_hash(text))] * (0 < len(text) < 2 * k - s - 1) + anchors
 
 
-@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(9, 3, stretch=17), Syncmers(4, 3)], ids=str)
+@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(9, 3), Syncmers(4, 3)], ids=str)
 def test_anchors_equal_brute_force(spark, syncmers):
     texts = [*ODD_TEXTS, "a" * 60, "🪑椅é " * 20, prose(0, 8000)]
     texts += [prose(1, 20)[:length] for length in range(20, 45)]
@@ -37,11 +37,12 @@ def test_anchors_equal_brute_force(spark, syncmers):
 
 
 def test_likeness_follows_the_shared_part(spark):
-    text, anchors = prose(0, 600), Syncmers().anchors
+    text = prose(0, 600)
     third = len(text) // 3
-    others = [text, text[:-third] + prose(1, 600)[:third], prose(2, 600), None, None]
-    pairs = corpus(spark, [text] * 4 + [""], other=others)
-    found = pairs.select("doc_id", likeness(anchors("text").hash, anchors("other").hash))
+    texts = [text, text, text[:-third] + prose(1, 600)[:third], prose(2, 600), None, ""]
+    hashes = fingerprints(corpus(spark, texts)).select("doc_id", "anchors.hash")
+    following = hashes.selectExpr("doc_id - 1 AS doc_id", "hash AS other")
+    found = hashes.join(following, "doc_id").select("doc_id", likeness("hash", "other"))
     assert [near for _, near in rows_of(found)] == pytest.approx([1, 0.5, 0, 0, 1], abs=0.06)
 
 

@@ -28,12 +28,14 @@ def code_points(text: ColumnOrName) -> Column:
     return F.encode(or_empty(text), "UTF-32")
 
 
-def gram_hashes(points: Column, length: int) -> Column:
-    """The hashes of all runs of ``length`` code points, in order; a shorter text is one run."""
-    width = length * CODE_POINT_BYTES
-    last = F.greatest(F.length(points) - width + 1, F.lit(1))
-    starts = F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
+def gram_hash(points: ColumnOrName, offset: Column, length: int) -> Column:
+    """The hash of up to ``length`` code points from a byte offset, which counts from 1."""
+    return F.xxhash64(F.substring(points, offset, length * CODE_POINT_BYTES))
+
+
+def last_gram_offset(points: ColumnOrName, length: int) -> Column:
+    """The byte offset of the last run of ``length`` code points; a shorter text is one run."""
+    return F.greatest(F.length(points) - length * CODE_POINT_BYTES + 1, F.lit(1))
 
 
 def version() -> Column:

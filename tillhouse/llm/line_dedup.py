@@ -13,54 +13,79 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import evaluate_once, single_bit
-from tillhouse.llm.corpus import code_points, gram_hashes, or_empty, spread, version
+from tillhouse.functions.columns import evaluate_once, quotient, single_bit
+from tillhouse.llm.corpus import (
+    CODE_POINT_BYTES,
+    code_points,
+    gram_hash,
+    last_gram_offset,
+    or_empty,
+    spread,
+    version,
+)
 from tillhouse.llm.union_find import find_roots, with_roots
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage import Scratch
 
 OUTER_SPACE = " \t\v\f\r"
 PARITY_WORDS = 16
+# This many hashes for each sample leave it empty one time in fifty.
+THROWS_PER_SAMPLE = 4
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """What makes two lines near duplicates, and how candidates are found.
 
-    The default bands propose 99.8% of the pairs at the threshold, and more of the closer ones.
+    The default bands propose over 99% of the pairs at the threshold, and more of the closer ones.
     """
 
     threshold_percent: int = 80
     shingle_chars: int = 8
-    bands: int = 12
+    bands: int = 10
     rows_per_band: int = 4
     lines_per_tile: int = 256
 
-    def shingles(self, line: str) -> Column:
-        """The hashes of the line's shingles, with repeats."""
+    def shingle_set(self, line: str) -> Column:
+        """The distinct hashes of the line's shingles."""
+
+        def hashes(points: Column) -> Column:
+            last = last_gram_offset(points, self.shingle_chars)
+            offsets = F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))
+            return F.transform(offsets, lambda offset: gram_hash(points, offset, self.shingle_chars))
+
         # As a column, the encoded line would be copied out of its row for every shingle.
-        return evaluate_once(
-            code_points(line), lambda points: gram_hashes(points, self.shingle_chars)
-        )
+        return F.array_distinct(evaluate_once(code_points(line), hashes))
 
-    def with_bands(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by the keys of its ``bands``.
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        """For each distinct ``node`` and ``line``, the ``bucket`` of each band of its signature.
 
-        Each sample is the least hash after a rotation of the hash range, which is the first hash
-        past a fixed mark. So one sort yields all samples, and short lines leave none empty.
+        This is MinHash with one permutation: a shingle competes for one sample only. The shingles
+        of a short line are hashed again, in rounds of lower rank, to fill the samples that are left
+        (Dahlgaard, Knudsen and Thorup, 2017). Shingles are made and reduced in the task that holds
+        their line, in compiled code, and are never shuffled.
         """
-        count = self.bands * self.rows_per_band
-        marks = [place * 2**64 // count - 2**63 + 1 for place in range(count)]
-        marked = F.concat("ring", F.array([F.lit(mark).cast("long") for mark in marks]))
-        samples = [
-            F.get("ring", (F.array_position("marked", mark) - 1 - place) % F.size("ring"))
-            for place, mark in enumerate(marks)
-        ]
-        bands = [F.xxhash64(F.lit(band), *samples[band :: self.bands]) for band in range(self.bands)]
+        throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
+        count = quotient(last_gram_offset("points", self.shingle_chars), CODE_POINT_BYTES) + 1
+        shingles, throw, hashed = F.col("shingles"), F.col("throw"), F.col("hash")
+        turn = F.when(throw < shingles, 0).otherwise(quotient(throw, shingles))
+        offset = (throw - turn.cast("int") * shingles) * CODE_POINT_BYTES + 1
+        row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
+        band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
+        rank = F.shiftleft(row, 58) + F.shiftleft(turn, 44) + F.shiftrightunsigned(hashed, 20)
+        # The XOR puts a sample's own shingles first. One that has none borrows from its band.
+        minima = [F.min(F.col("rank").bitwiseXOR(own << 58)) for own in range(self.rows_per_band)]
+        rounds = F.ceil(throws / shingles).cast("int")
         return (
-            lines.withColumn("ring", F.sort_array(self.shingles("line")))
-            .withColumn("marked", F.sort_array(marked))
-            .select(*lines.drop("line").columns, F.array(bands).alias("bands"))
+            lines.dropDuplicates(["node"])
+            .select("node", code_points("line").alias("points"))
+            .withColumn("shingles", count.cast("int"))
+            .withColumn("throw", F.explode(F.sequence(F.lit(0), shingles * rounds - 1)))
+            .withColumn("hash", F.xxhash64(gram_hash("points", offset, self.shingle_chars), turn))
+            .select("node", band.alias("band"), rank.alias("rank"))
+            .groupBy("node", "band")
+            .agg(F.xxhash64(*minima).alias("bucket"))
+            .drop("band")
         )
 
     def is_within(self, differing: Column, sizes: Column) -> Column:
@@ -84,17 +109,9 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching | None = None) -> DataF
     docs = docs.select("doc_id", "text")
     lines = _lines(spread(docs))
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.store(
-            matching.with_bands(lines)
-            .groupBy("node")
-            .agg(
-                F.min("place").alias("first"),
-                F.count("*").alias("copies"),
-                F.any_value("bands").alias("bands"),
-            )
-        )
-        roots = _components(distinct, lines, matching, scratch)
-        removals = scratch.keep(_removals(lines, distinct, roots))
+        banded = scratch.store(matching.buckets(lines.drop("place")))
+        roots = _components(banded, lines, matching, scratch)
+        removals = scratch.keep(_removals(scratch.store(with_roots(lines.drop("line"), roots))))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return (
@@ -123,7 +140,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``place`` and its hash as ``node``."""
     named = docs.where("doc_id IS NOT NULL").select("*", version())
     split = named.select("doc_id", "version", F.posexplode(_split("text")).alias("number", "line"))
-    line = F.btrim("line", F.lit(OUTER_SPACE))
+    # Trimming a set of characters scans the whole line, so it is done only where it can matter.
+    edges = [F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1)]
+    line = F.when(F.least(*edges) > b" ", F.col("line")).otherwise(F.btrim("line", F.lit(OUTER_SPACE)))
     return split.where(line != "").select(
         F.xxhash64(line).alias("node"),
         F.struct("doc_id", "version", "number").alias("place"),
@@ -132,11 +151,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _components(
-    distinct: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
+    banded: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
-    banded = distinct.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1").hint("rebalance")
-    members = scratch.store(banded.join(shared, "bucket"))
+    members = scratch.store(banded.join(shared.hint("shuffle_hash"), "bucket"))
     wanted = lines.select("node", "line").join(members.select("node"), "node", "left_semi")
     texts = scratch.store(wanted.distinct())
 
@@ -150,7 +168,7 @@ def _components(
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    sets = [F.array_distinct(matching.shingles(line)).alias(line) for line in ("line", "other")]
+    sets = [matching.shingle_set(line).alias(line) for line in ("line", "other")]
     sizes = F.size("line").cast("long") + F.size("other")
     is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("line", "other")), sizes)
     return (
@@ -202,7 +220,7 @@ def _parities(texts: DataFrame, matching: LineMatching) -> DataFrame:
     Two bitmaps differ in no more bits than their sets do in shingles, so this bound loses no pair.
     """
     shingles = texts.repartition(shuffle_partitions(texts.sparkSession), "node").select(
-        "node", F.explode(F.array_distinct(matching.shingles("line"))).alias("shingle")
+        "node", F.explode(matching.shingle_set("line")).alias("shingle")
     )
     word, bit = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS), single_bit(F.pmod("shingle", 64))
     bitmap = [
@@ -212,11 +230,9 @@ def _parities(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return shingles.groupBy("node").agg(F.count("*").alias("size"), *bitmap)
 
 
-def _removals(lines: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each document, the numbers of its lines that are not the first of their component."""
-    rooted = with_roots(distinct.drop("bands"), roots)
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))
-    repeated = rooted.join(firsts.where("lines > 1").hint("rebalance"), "root")
-    later = lines.join(repeated.select("node", "kept"), "node").where("place != kept")
+def _removals(lines: DataFrame) -> DataFrame:
+    """For each document, the numbers of its lines that are not the first of their ``root``."""
+    firsts = lines.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
+    later = lines.join(firsts.where("lines > 1").hint("rebalance"), "root").where("place != kept")
     numbers = F.sort_array(F.collect_set("place.number")).alias("removed_lines")
     return later.groupBy("place.doc_id", "place.version").agg(numbers)

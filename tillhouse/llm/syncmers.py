@@ -10,67 +10,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, evaluate_once
-from tillhouse.llm.corpus import CODE_POINT_BYTES, code_points, gram_hashes, spread
+from tillhouse.functions.columns import ColumnOrName, any_of
+from tillhouse.llm.corpus import CODE_POINT_BYTES, code_points, gram_hash, spread, version
 from tillhouse.storage import Scratch
 
+WHOLE_TEXT = -1
+
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths k and s. Texts that share 2k - s - 1 characters always share an anchor.
-
-    A text is worked through ``stretch`` positions at a time, which bounds the temporary arrays.
-    """
+    """The lengths k and s. Texts that share 2k - s - 1 characters always share an anchor."""
 
     k: int = 24
     s: int = 8
-    stretch: int = 1 << 14
 
     def __post_init__(self):
         if not 0 < self.s < self.k:
             raise ValueError("s must lie between 0 and k")
 
-    def anchors(self, text: ColumnOrName) -> Column:
-        """The text's fingerprint: the ``position`` (in code points) and ``hash`` of each anchor.
+    def anchors(self, texts: DataFrame) -> DataFrame:
+        """Replace each ``text`` by a row for each anchor's ``position`` (in code points) and ``hash``.
 
-        An edge that ties for the least hash counts as least. A null or empty text has no anchors.
-        Any other text that is too short to have one is its own anchor, at position 0.
+        An edge that ties for the least hash counts as least. Every text also gets one row at
+        position ``WHOLE_TEXT``. If it is too short to be sure of an anchor, but not null or empty,
+        that row has the hash of the whole text; else it has none.
         """
-
-        def of_points(points: Column) -> Column:
-            chars = (F.length(points) / CODE_POINT_BYTES).cast("int")
-            firsts = F.sequence(F.lit(0), chars - self.k, F.lit(self.stretch))
-            found = F.flatten(F.transform(firsts, lambda first: self._in_stretch(points, first)))
-            whole = F.array_repeat(_anchor(F.lit(0), points), F.least(chars, F.lit(1)))
-            return evaluate_once(
-                F.when(chars >= self.k, found),
-                lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole),
-            )
-
-        return evaluate_once(code_points(text), of_points)
-
-    def _in_stretch(self, points: Column, first: Column) -> Column:
-        def chars(position: Column, count: int) -> Column:
-            return F.substring(points, position * CODE_POINT_BYTES + 1, count * CODE_POINT_BYTES)
-
-        hashes = gram_hashes(chars(first, self.stretch + self.k - 1), self.s)
-        return F.transform(
-            evaluate_once(hashes, self._closed_places),
-            lambda place: _anchor(first + place, chars(first + place, self.k)),
+        offset, chars = F.col("_offset"), F.length("_points") / CODE_POINT_BYTES
+        first = WHOLE_TEXT * CODE_POINT_BYTES + 1
+        last = F.greatest(F.length("_points") - self.k * CODE_POINT_BYTES + 1, F.lit(first))
+        inner = [
+            gram_hash("_points", offset + step * CODE_POINT_BYTES, self.s)
+            for step in range(self.k - self.s + 1)
+        ]
+        # The test stops at the first smaller hash, after a few on average whatever k is.
+        is_closed = ~any_of(each < F.col("_edge") for each in inner[1:-1])
+        is_short = chars.between(1, 2 * self.k - self.s - 2)
+        anchor = F.when(offset > 0, gram_hash("_points", offset, self.k))
+        return (
+            texts.withColumn("_points", code_points("text"))
+            .withColumn("_offset", F.explode(F.sequence(F.lit(first), last, F.lit(CODE_POINT_BYTES))))
+            # The generator keeps the filter from hashing the edges again for each comparison.
+            .withColumn("_edge", F.explode(F.array(F.least(inner[0], inner[-1]))))
+            .where((offset < 0) | is_closed)
+            .withColumn("position", F.shiftright(offset - 1, 2))
+            .withColumn("hash", anchor.when(is_short, F.xxhash64("_points")))
+            .drop("text", "_points", "_offset", "_edge")
         )
 
-    def _closed_places(self, hashes: Column) -> Column:
-        """The places of the k-mers whose least inner hash is at an edge."""
-        last = self.k - self.s
-
-        def closed(minima: Column) -> Column:
-            return F.filter(
-                F.sequence(F.lit(0), F.size(hashes) - last - 1),
-                lambda place: F.least(hashes[place], hashes[place + last]) <= minima[place],
-            )
-
-        return evaluate_once(_sliding_minima(hashes, last), closed)
-
 
 def likeness(hashes: ColumnOrName, others: ColumnOrName) -> Column:
     """The Jaccard similarity of two arrays of anchor hashes, as sets; 1 if both are empty."""
@@ -79,9 +65,14 @@ def likeness(hashes: ColumnOrName, others: ColumnOrName) -> Column:
 
 
 def fingerprints(docs: DataFrame, syncmers: Syncmers | None = None) -> DataFrame:
-    """``doc_id`` and ``anchors`` for each row, repeated rows and null ids included."""
-    anchors = (syncmers or Syncmers()).anchors("text")
-    return spread(docs.select("doc_id", "text")).select("doc_id", anchors.alias("anchors"))
+    """Each ``doc_id`` with its text's ``anchors`` in order; none for a null or empty text.
+
+    Repeated rows give one row. Different texts give one each, also under one id or without any.
+    """
+    texts = docs.select("doc_id", version(), "text").dropDuplicates(["doc_id", "version"])
+    anchor = F.when(F.isnotnull("hash"), F.struct("position", "hash"))
+    by_text = (syncmers or Syncmers()).anchors(texts).groupBy("doc_id", "version")
+    return by_text.agg(F.sort_array(F.collect_list(anchor)).alias("anchors")).drop("version")
 
 
 def borrowed_spans(
@@ -96,8 +87,8 @@ def borrowed_spans(
     """
     syncmers = syncmers or Syncmers()
     with Scratch(docs.sparkSession) as scratch:
-        stored = scratch.store(fingerprints(docs.where("doc_id IS NOT NULL"), syncmers))
-        anchors = stored.select("doc_id", F.inline("anchors"))
+        texts = spread(docs.select("doc_id", "text").dropna())
+        anchors = scratch.store(syncmers.anchors(texts).where(F.col("position") != WHOLE_TEXT))
         origins = anchors.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("origin"))
         matches = anchors.join(origins.hint("rebalance"), "hash").where("origin.doc_id < doc_id")
         shift = (F.col("position") - F.col("origin.position")).alias("shift")
@@ -108,19 +99,3 @@ def borrowed_spans(
             F.count_distinct("position").alias("anchors"),
         )
         return scratch.keep(spans.where(F.col("anchors") >= min_anchors).drop("shift"))
-
-
-def _anchor(position: Column, points: Column) -> Column:
-    return F.struct(position.alias("position"), F.xxhash64(points).alias("hash"))
-
-
-def _sliding_minima(values: Column, width: int) -> Column:
-    """For each place, the least of ``width`` values from there, in logarithmically many passes."""
-    if width == 1:
-        return values
-
-    def widened(minima: Column) -> Column:
-        later = F.slice(minima, width // 2 + 1, F.size(minima))
-        return F.zip_with(minima, later, lambda left, right: F.least(left, right))
-
-    return evaluate_once(_sliding_minima(values, width - width // 2), widened)
