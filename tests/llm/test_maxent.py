@@ -9,7 +9,9 @@ from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, prose, words_of
 from tillhouse.llm.maxent import MaxEntSettings, train_maxent
 
-SMALL = MaxEntSettings(classes=8, class_size=12, shared_outputs=16, head_words=150, batch_tokens=64)
+SMALL = MaxEntSettings(
+    width=10, shared_outputs=16, word_contexts=((1,), (3,)), head_words=150, batch_tokens=64
+)
 
 
 def walk(seed: int, lag: int) -> str:

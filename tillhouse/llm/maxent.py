@@ -25,7 +25,6 @@ from tillhouse.llm.batches import (
     GOLDEN,
     Ragged,
     mix,
-    run_starts,
     small_batches,
     span_hashes,
     word_spans,
@@ -43,29 +42,33 @@ TOKENS_PER_FLUSH = 1 << 21
 class MaxEntSettings:
     """The model's shape and training. All sizes are fixed, whatever the corpus.
 
-    Each of the ``contexts`` lists how far back its tokens stand, so ``(1, 2)`` is a trigram and
-    ``(2,)`` skips one word. Tasks hold the counts of the ``head_words`` most frequent words; all
+    There are ``width`` classes of ``width`` outputs. Each context lists how far back its tokens
+    stand, so ``(1, 2)`` is a trigram and ``(2,)`` skips one word. Tasks hold the counts of the ``head_words`` most frequent words; all
     other counts are joined. Training makes one pass, a share of the documents in each round.
     """
 
-    classes: int = 64
-    class_size: int = 64
-    shared_outputs: int = 1024
-    contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    rows_per_feature: int = 1 << 13
+    width: int = 48
+    shared_outputs: int = 512
+    class_contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    word_contexts: tuple[tuple[int, ...], ...] = ((1,),)
+    rows_per_feature: int = 1 << 14
     head_words: int = 1 << 19
     rounds: int = 2
     batch_tokens: int = 1024
     learning_rate: float = 0.12
     prior_visits: float = 200.0
 
+    def __post_init__(self):
+        if self.width % 2 or not 0 < self.shared_outputs < self.width**2:
+            raise ValueError("the width must be even, and leave room beside the shared outputs")
+
     @property
     def own_outputs(self) -> int:
-        return self.classes * self.class_size - self.shared_outputs
+        return self.width**2 - self.shared_outputs
 
     @property
     def table_shape(self) -> tuple[int, int]:
-        return 2 * len(self.contexts) * self.rows_per_feature, max(self.classes, self.class_size)
+        return len(self.class_contexts + self.word_contexts) * self.rows_per_feature, self.width
 
 
 @dataclass(frozen=True)
@@ -165,7 +168,7 @@ def _head(counts: DataFrame, settings: MaxEntSettings) -> tuple:
     tokens, endings, head_counts = (column.to_numpy() for column in head.columns)
 
     by_ending = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    masses = np.zeros(settings.classes * settings.class_size)
+    masses = np.zeros(settings.width**2)
     own, shared = np.split(masses, [settings.own_outputs])
     for ending, occurrences, distinct in by_ending:
         shared[ending] = occurrences + SMOOTHING * distinct
@@ -236,7 +239,7 @@ class _Predictor:
     def __init__(self, settings: MaxEntSettings, vocabulary: tuple, weights: np.ndarray):
         tokens, self.counts, masses = vocabulary
         self.settings, self.weights, self.head = settings, weights, pd.Index(tokens)
-        masses = masses.reshape(settings.classes, settings.class_size)
+        masses = masses.reshape(settings.width, settings.width)
         # Outputs that no word has get a vanishing share.
         masses = np.maximum(masses, 1e-12)
         self.log_masses = np.log(masses).ravel()
@@ -255,25 +258,26 @@ class _Predictor:
     def choices(self, outputs: Ragged) -> Iterator[tuple[slice, np.ndarray, np.ndarray, tuple]]:
         """For each batch of tokens and each softmax: its rows, probabilities and chosen cells."""
         settings = self.settings
-        classes, members = np.divmod(outputs.values, settings.class_size)
-        contexts = np.array([self._context(outputs, lags) for lags in settings.contexts])
-        features = np.stack([contexts, mix(contexts + classes.astype(np.uint64))])
-        segments = np.arange(2 * len(contexts)).reshape(2, -1, 1) * settings.rows_per_feature
-        features = ((features >> 32) * settings.rows_per_feature >> 32).view(np.int64) + segments
+        classes, members = np.divmod(outputs.values, settings.width)
+        hashes = [self._context(outputs, lags, -1) for lags in settings.class_contexts]
+        hashes += [self._context(outputs, lags, classes) for lags in settings.word_contexts]
+        rows = ((np.array(hashes) >> 32) * settings.rows_per_feature >> 32).view(np.int64)
+        rows += np.arange(len(rows))[:, None] * settings.rows_per_feature
+        features = np.split(rows, [len(settings.class_contexts)])
         levels = list(zip(features, self.biases, [classes * 0, classes], [classes, members]))
         for start in range(0, len(classes), settings.batch_tokens):
             part = slice(start, start + settings.batch_tokens)
             for rows, bias, given, chosen in levels:
                 logits = bias.take(given[part], axis=0)
                 for feature in rows[:, part]:
-                    logits += self.weights.take(feature, axis=0)[:, : bias.shape[1]]
+                    logits += self.weights.take(feature, axis=0)
                 odds = np.exp(logits, out=logits)
                 odds /= np.einsum("ij->i", odds)[:, None]
                 yield part, rows[:, part], odds, (np.arange(len(odds)), chosen[part])
 
     @staticmethod
-    def _context(outputs: Ragged, lags: tuple[int, ...]) -> np.ndarray:
-        places, hashes = outputs.places, np.zeros(len(outputs.values), np.uint64)
+    def _context(outputs: Ragged, lags: tuple[int, ...], given: np.ndarray | int) -> np.ndarray:
+        places, hashes = outputs.places, np.full_like(outputs.values, given).view(np.uint64)
         for lag in lags:
             earlier = (np.roll(outputs.values, lag) + 1) * (places >= lag)
             hashes = hashes * GOLDEN + earlier.view(np.uint64)
@@ -290,31 +294,22 @@ def _descend(
     for batch in small_batches(batches):
         for _, rows, gradient, chosen in predictor.choices(predictor.encode(batch["text"])[2]):
             gradient[chosen] -= 1
-            touched, counts, sums = _sums_by_row(rows, gradient)
-            visits[touched] += counts
-            rates = settings.learning_rate * np.sqrt(settings.prior_visits / visits[touched])
+            earlier = visits[rows]
+            np.add.at(visits, rows.ravel(), 1.0)
+            rates = settings.learning_rate * np.sqrt(settings.prior_visits / visits[rows])
             # Many tokens of one batch must not push a row past its optimum together.
-            sums *= np.minimum(rates, 1 / counts).astype(np.float32)[:, None]
-            weights[touched, : sums.shape[1]] -= sums
+            rates = np.minimum(rates, 1 / (visits[rows] - earlier)).astype(np.float32)
+            for feature, rate in zip(rows, rates, strict=True):
+                _add_rows(weights, feature, gradient * -rate[:, None])
     rows = np.flatnonzero(visits > first_visits)
     yield _packed(rows, (visits - first_visits)[rows], weights[rows] - first_weights[rows])
 
 
-def _sums_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows, how many tokens have each, and the sum of those tokens' gradients.
-
-    Equal rows are added pairwise, a whole array at a time, which is faster than scattered adds.
-    """
-    keyed = np.sort((rows << 32 | np.arange(rows.shape[1])).ravel())
-    starts = np.flatnonzero(run_starts(keyed >> 32))
-    runs = Ragged(gradient.take(keyed & 0xFFFFFFFF, axis=0), np.append(starts, len(keyed)))
-    places = runs.places
-    later = np.flatnonzero(places)
-    gaps = places[later] & -places[later]
-    for gap in 1 << np.arange(int(gaps.max(initial=0)).bit_length()):
-        added = later[gaps == gap]
-        runs.values[added - gap] += runs.values.take(added, axis=0)
-    return keyed[starts] >> 32, runs.lengths, runs.values.take(starts, axis=0)
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. Scattering is fastest into a flat array, two cells at once."""
+    table, amounts = table.view(np.complex64), amounts.view(np.complex64)
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), cells.ravel(), amounts.ravel())
 
 
 def _merge(batches: Iterator[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -327,9 +322,7 @@ def _merge(batches: Iterator[pa.RecordBatch], start: Broadcast) -> Iterator[pa.R
     sums, visits = np.zeros(weights.shape, np.float32), np.zeros(len(weights))
     for batch in batches:
         rows, own, step = _unpacked(batch, weights.shape[1])
-        weighted = step * (first_visits[rows] + own).astype(np.float32)[:, None]
-        touched, _, totals = _sums_by_row(rows[None].astype(np.int64), weighted)
-        sums[touched] += totals
+        _add_rows(sums, rows, step * (first_visits[rows] + own).astype(np.float32)[:, None])
         np.add.at(visits, rows, own)
     rows = np.flatnonzero(visits)
     yield _packed(rows, visits[rows], sums[rows] / (first_visits + visits)[rows, None])
