@@ -59,6 +59,19 @@ def test_frequent_sets_of_any_size(baskets, contents):
     assert dict(rows_of(baskets.frequent_sets(5))) == expected
 
 
+def test_a_few_giants_among_small_baskets_are_tiled(spark):
+    rng = random.Random(1)
+    sizes = [TILE_ITEMS + 20] * 40 + [rng.randint(1, 6) for _ in range(200)]
+    contents = [sorted(rng.sample(range(4000), size)) for size in sizes]
+    numbers, items = zip(*((number, item) for number, own in enumerate(contents) for item in own))
+    baskets = Baskets(columns(spark, basket=numbers, item=items))
+    assert rows_of(baskets.members.selectExpr("basket < 40", "tiles").distinct()) == [(False, 1), (True, 2)]
+    pairs = Counter(pair for own in contents for pair in combinations(own, 2))
+    frequent = {pair: count for pair, count in pairs.items() if count >= 3}
+    assert dict(rows_of(baskets.frequent_sets(3, max_size=2))) == frequent
+    assert dict(rows_of(baskets.neighbour_counts())) == Counter(item for pair in pairs for item in pair)
+
+
 def test_neighbour_counts(baskets, contents):
     neighbours = {pair for items in contents for pair in permutations(items, 2)}
     assert dict(rows_of(baskets.neighbour_counts())) == Counter(item for item, _ in neighbours)

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import revenue
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.dedupe import distinct_sales, with_real_date
-from tillhouse.operators.joins import lookup, with_attributes
-from tillhouse.session import parallelism
-from tillhouse.storage import materialize
+from tillhouse.operators.joins import with_attributes
+from tillhouse.storage import materialize, materialize_counted
 
 # 2^14 entries per sketch, for a standard error of about 0.8%.
 SKETCH_PRECISION = 14
+# Two blocks of sketches take about 50 MB.
+STORES_PER_BLOCK = 128
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 5000
 # Named by the grouping id of a cube over store and month.
@@ -93,23 +94,22 @@ def store_overlap(sales: DataFrame) -> DataFrame:
     """For every pair of stores, estimated buyers of both and of either, from one theta sketch each.
 
     Only the sketches are paired, so this part grows with the stores and not with their sales.
+    Stores meet block by block, so a sketch is shuffled once for each block and not for each pair.
     """
-    sketches = materialize(
+    sketches, stores = materialize_counted(
         sales.dropna(subset=["store_id", "customer_id"])
         .groupBy("store_id")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyers"))
-        .withColumn("place", F.row_number().over(Window.orderBy("store_id")))
-    )
-    later = (
-        sketches.where(F.col("place") > 1)
-        .toDF("store_b", "buyers_b", "place_b")
-        .repartition(parallelism(sales.sparkSession), "store_b")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
     )
+    blocks = stores // STORES_PER_BLOCK + 1
+    own, each = F.pmod(F.hash("store_id"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = sketches.select("*", own.alias("row"), each.alias("column"))
+    later = dealt.toDF("store_b", "buyers_b", "column", "row")
     shared = F.theta_sketch_estimate(F.theta_intersection("buyers", "buyers_b"))
     either = F.theta_sketch_estimate(F.theta_union("buyers", "buyers_b", SKETCH_PRECISION))
     return (
-        lookup(later, sketches, "place")
+        dealt.join(later, ["row", "column"])
+        .where(F.col("store_id") < F.col("store_b"))
         .withColumn("either_customers", either)
         .select(
             F.col("store_id").alias("store_a"),

@@ -2,7 +2,7 @@
 
 Baskets stay (basket, item) rows and are never gathered into arrays. Each of the largest baskets
 becomes one bit in a per-item mask, so what items share through them is a bitwise AND rather than
-a list of pairs. Should even more baskets be large, they are cut into tiles for separate tasks.
+a list of pairs. Every large basket is also cut into tiles, by its own size, for separate tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ class Baskets:
         members = materialize(rows.select("basket", "item").dropna().distinct())
         self.sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         largest = dict(self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS))
-        if min(largest.values(), default=0) > TILE_ITEMS:
+        if max(largest.values(), default=0) > TILE_ITEMS:
             tiles = self.sizes.select("basket", F.ceil(F.col("size") / TILE_ITEMS).alias("tiles"))
             members = lookup(members, materialize(tiles.where("tiles > 1")), "basket").fillna(1)
         else:
@@ -50,20 +50,21 @@ class Baskets:
         """Every set of two or more ``items`` whose ``support`` is at least ``min_support`` baskets.
 
         Sets grow one item at a time, from two frequent sets that differ in their last item and
-        share a basket (Agrawal and Srikant, 1994). A large basket proposes only items that are
+        share a basket (Agrawal and Srikant, 1994). A large basket proposes only sets that are
         also in ``min_support - 1`` larger ones: any other frequent set is proposed elsewhere.
         """
         frequent_items = self.items.where(F.col("support") >= min_support)
+        is_proposed = (F.col("bit") == 0) | (F.bit_count(_larger_baskets()) >= min_support - 1)
         occurrences = (
             lookup(self.members, frequent_items, "item", "inner")
-            .where((F.col("bit") == 0) | (F.bit_count(_larger_baskets()) >= min_support - 1))
+            .where(is_proposed)
             .select("basket", "tiles", "bit", "mask", F.array("item").alias("items"))
         )
         support = F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))
         levels = []
         while True:
             size = len(levels) + 2
-            candidates = _extended(occurrences, size)
+            candidates = _extended(occurrences, size).where(is_proposed)
             counted = candidates.groupBy("items").agg(support.alias("support"))
             frequent, found = materialize_counted(counted.where(F.col("support") >= min_support))
             levels.append(frequent)
@@ -102,9 +103,13 @@ class Baskets:
             .withColumn("larger", _larger_baskets())
         )
         classes = memberships.groupBy("bit", "larger").agg(F.sum("count").alias("size"))
+        classes = materialize(classes)
+        tiles = classes.groupBy("bit").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles"))
+        classes = classes.join(F.broadcast(tiles), "bit")
+        theirs = classes.select("bit", _every_tile(), F.col("larger").alias("theirs"), "size")
         gains = (
-            classes.drop("size")
-            .join(classes.withColumnRenamed("larger", "theirs"), "bit")
+            classes.select("bit", F.pmod(F.xxhash64("larger"), "tiles").alias("tile"), "larger")
+            .join(theirs, ["bit", "tile"])
             .where(F.col("larger").bitwiseAND(F.col("theirs")) == 0)
             .groupBy("bit", "larger")
             .agg(F.sum("size").alias("gain"))
@@ -121,12 +126,16 @@ def _larger_baskets() -> Column:
     return F.col("mask").bitwiseAND(F.col("bit") - 1)
 
 
+def _every_tile() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+
+
 def _with_later_items(members: DataFrame, *keys: str) -> DataFrame:
     """Join each ``item`` to the ``later`` ones of its basket and keys, and their masks too."""
     others = members.select(
         "basket",
         *keys,
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        _every_tile(),
         F.col("item").alias("later"),
         F.col("mask").alias("later_mask"),
     )
