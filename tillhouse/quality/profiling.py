@@ -9,9 +9,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.dates import key_to_date, month_start
 from tillhouse.functions.money import finite_or_null, sale_cents
 from tillhouse.operators.dedupe import dedupe
-
-# The columns that make two rows duplicates under each way of cleaning.
-DEDUPE_SCOPES = {"sale": ["sale_id"], "order_day": ["order_id", "date_id"], "order": ["order_id"]}
+from tillhouse.storage import materialize
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -54,28 +52,35 @@ def _cell(field: StructField) -> Column:
 def dedupe_losses(sales: DataFrame) -> DataFrame:
     """Per way of cleaning and month: the rows and cents that go in and stay, and the sales lost."""
     rows = sales.select("sale_id", "order_id", "date_id", sale_cents().alias("cents"))
+    # Each scope's groups are unions of those before it, so each step reduces the last one's result
+    # and carries along what every earlier step has counted.
     month = month_start(key_to_date("date_id")).alias("month")
-    incoming = (
-        rows.groupBy(month)
-        .agg(
-            F.count("*").alias("rows_in"),
-            F.sum("cents").alias("cents_in"),
-            F.count_distinct("sale_id").alias("sales_in"),
-        )
-        .withColumn("scope", F.explode(F.lit(list(DEDUPE_SCOPES))))
+    single = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    by_day = single.groupBy("order_id", "date_id").agg(
+        F.sum("copies").alias("rows_in"),
+        F.sum(F.col("copies") * F.col("cents")).alias("cents_in"),
+        F.count("*").alias("sales_in"),
+        F.sum("cents").alias("sale_cents"),
+        F.min("sale_id").alias("sale_id"),
+        F.min_by("cents", "sale_id").alias("cents"),
     )
-    kept = [
-        dedupe(rows, keys)
-        .groupBy(F.lit(scope).alias("scope"), month)
-        .agg(F.count("*").alias("rows_kept"), F.sum("cents").alias("cents_kept"))
-        for scope, keys in DEDUPE_SCOPES.items()
-    ]
-    totals = {
-        name: or_zero(F.sum(name)) for name in ("rows_in", "rows_kept", "cents_in", "cents_kept")
-    }
-    totals["sales_lost"] = F.sum("sales_in") - totals["rows_kept"]
-    return (
-        union_all([incoming, *kept])
-        .groupBy("scope", "month")
-        .agg(*[total.alias(name) for name, total in totals.items()])
+    by_day = materialize(by_day)
+    by_order = dedupe(by_day.select("order_id", "sale_id", "date_id", F.col("cents").alias("order_cents")))
+    monthly = union_all([by_day, by_order]).groupBy(month).agg(
+        *[F.sum(name).alias(name) for name in ("rows_in", "cents_in", "sales_in")],
+        F.array(
+            _kept("sale", F.sum("sales_in"), "sale_cents"),
+            _kept("order_day", F.count("cents"), "cents"),
+            _kept("order", F.count("order_cents"), "order_cents"),
+        ).alias("scopes"),
+    )
+    return monthly.select("*", F.inline("scopes")).select(
+        *["scope", "month", "rows_in", "rows_kept", "cents_in", "cents_kept"],
+        (F.col("sales_in") - F.col("rows_kept")).alias("sales_lost"),
+    )
+
+
+def _kept(scope: str, rows: Column, cents: str) -> Column:
+    return F.struct(
+        F.lit(scope).alias("scope"), rows.alias("rows_kept"), or_zero(F.sum(cents)).alias("cents_kept")
     )
