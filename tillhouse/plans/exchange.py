@@ -48,7 +48,7 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export_csv({name: work.table(name) for name in STAR}, work.path("csv"))
     return stack(
         {
-            name: read_csv_table(spark, work.path("csv", name), schema)
+            name: read_csv_table(spark, work.path("csv", name), schema, line_end="\n")
             for name, schema in STAR.items()
         }
     )

@@ -27,18 +27,22 @@ _PLAIN_NUMBERS = {
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files with a header. A bare empty field is null and a quoted one the empty string.
 
     With a schema, a wrong header or value fails the read. Without one, types are inferred in an
-    extra pass. Values may hold line breaks, so each file is read by one task.
+    extra pass. Values may hold line breaks, so each file is read by one task. Unless it is given,
+    the ``line_end`` is that of the first file's header.
     """
     reader = spark.read.options(
         header=True, multiLine=True, nullValue=_TEXT_THAT_NEVER_OCCURS, **CSV_DIALECT
     )
     if schema is None:
         return reader.csv(path, inferSchema=True)
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
 
 
