@@ -2,13 +2,16 @@ import json
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import files_below, frame, pages, sale, utc, values
 from tillhouse.builders.calendar import build_dim_date
+from tillhouse.functions.text import original_name
 from tillhouse.jobs import dimensions
 from tillhouse.schemas import DIM_CUSTOMER, DIMENSIONS
 from tillhouse.sinks.snapshots import snapshot_parquet
-from tillhouse.sources.bundles import member_records, read_table_bundle
+from tillhouse.sources.bundles import member_records, read_table_bundle, split_pages
 
 
 def customers(*countries: str | None) -> dict:
@@ -57,20 +60,51 @@ def test_a_fetch_without_a_good_page_keeps_the_snapshots(spark, raw_root, proces
 def test_undeclared_tables_get_an_inferred_schema(spark):
     first = {"id": 1, "rate": 1, "note": None, "code": 5}
     second = {"id": 2, "rate": 0.25, "active": True, "code": "x"}
-    fetch = pages(
-        spark, (1, {"dim_tax": [first, first], "../up": [first]}), (1, {"dim_tax": [second]})
-    )
-    tables = read_table_bundle(spark, fetch)
-    assert list(tables) == [*DIMENSIONS, "dim_tax"]
+    repeated = (1, {"dim_tax": [first, first], "../up": [first]})
+    tables = read_table_bundle(spark, pages(spark, repeated, repeated, (1, {"dim_tax": [second]})))
+    assert list(tables) == [*DIMENSIONS, "../up", "dim_tax"]
     assert tables["dim_tax"].columns == ["active", "code", "id", "note", "rate"]
-    assert rows_of(tables["dim_tax"]) == [(None, "5", 1, None, 1.0), (True, "x", 2, None, 0.25)]
+    assert rows_of(tables["dim_tax"]) == [*[(None, "5", 1, None, 1.0)] * 2, (True, "x", 2, None, 0.25)]
 
 
 def test_a_page_that_is_cut_off_anywhere_gives_no_records(spark):
     body = json.dumps(
         {"data": {**customers("UK"), "dim_store": [{"store_id": 1}]}, "tables": ["dim_store"]}
     )
-    assert member_records(pages(spark, *[(1, body[:end]) for end in range(len(body))])).isEmpty()
+    cut = pages(spark, *[(1, body[:end]) for end in range(len(body))])
+    assert member_records(split_pages(cut)).isEmpty()
+
+
+def test_a_string_that_holds_json_is_no_record_and_no_table(spark):
+    data = {"dim_store": ['{"store_id":3}', {"store_id": 4}, [5]], "dim_product": '[{"product_id":1}]'}
+    records = member_records(split_pages(pages(spark, (1, data))))
+    assert rows_of(records.select("member_id", "position")) == [(4, 1)]
+
+
+def test_any_table_is_stored_under_any_name(spark, raw_root, processed):
+    rows = [{"a.b": 1, "A": 2**63, "a": [1], "": 1.0, "`": True}, {}]
+    fetch = pages(spark, (1, {"../_up": rows, "dim-empty": [{}], "none": []}))
+    dimensions.load_dimensions(spark, fetch, raw_root, processed.root, {})
+    stored = {
+        original_name(folder.name): spark.read.parquet(str(folder))
+        for folder in Path(processed.root, "dimensions").iterdir()
+    }
+    assert {name: table.count() for name, table in stored.items()} == {"../_up": 2, "dim-empty": 1, "none": 0}
+    assert list(map(original_name, stored["../_up"].columns)) == ["", "A", "`", "a", "a.b"]
+    assert rows_of(stored["../_up"].where(F.isnotnull("a"))) == [(1.0, 2.0**63, True, "[1]", 1)]
+
+
+def test_missing_members_are_added_once(spark, processed):
+    snapshot_parquet(frame(spark, [{"customer_id": 1}], DIM_CUSTOMER), processed.root, "dim_customer")
+    before = files_below(processed.root)
+    sales = frame(spark, [sale(1, customer_id=number) for number in (1, 2, 2, -3, None)])
+    fetches = pages(spark, (1, customers("UK", "UK", "UK")), (2, customers("USA", "USA")), (3, {}))
+    for _ in range(2):
+        dimensions.add_missing_members(sales, fetches, processed.root)
+    assert rows_of(processed.dimension("dim_customer").read().drop("language")) == [
+        (-3, None, "placeholder"), (1, None, None), (2, "USA", "fetched")
+    ]
+    assert before.items() <= files_below(processed.root).items()
 
 
 def test_merging_keeps_vanished_members_and_can_be_repeated(spark, processed):

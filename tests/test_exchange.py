@@ -20,7 +20,7 @@ from tillhouse.plans.exchange_sql import IMPORT_SALES_CSV
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, STRING, struct_of
 from tillhouse.sinks.catalog import register_tables
 from tillhouse.sinks.exports import publish_bundle, write_csv_table
-from tillhouse.sources.bundles import member_records, read_pages, read_table_bundle
+from tillhouse.sources.bundles import member_records, read_pages, split_pages, read_table_bundle
 from tillhouse.sources.csv_files import read_csv_table
 from tillhouse.sources.tables import read_dimensions
 
@@ -75,7 +75,7 @@ def test_a_published_bundle_loads_back_unchanged(spark, small_dir, tmp_path):
     publish_bundle(dimensions, str(tmp_path), page_records=100)
     pages = read_pages(spark, str(tmp_path))
     assert pages.count() > 5
-    assert member_records(pages).count() == sum(table.count() for table in dimensions.values())
+    assert member_records(split_pages(pages)).count() == sum(table.count() for table in dimensions.values())
     for name, table in read_table_bundle(spark, str(tmp_path)).items():
         assert_same_rows(table, dimensions[name])
 

@@ -1,9 +1,11 @@
 """Every plan whose result SQL can state, against that SQL."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tillhouse.plans import (
     audits_sql,
     dimensions_sql,
@@ -15,6 +17,7 @@ from tillhouse.plans import (
     upkeep_sql,
 )
 from tillhouse.plans.catalog import PLANS
+from tillhouse.plans.shared_sql import RECORDS
 
 SQL_MODULES = [
     loading_sql,
@@ -100,3 +103,12 @@ def test_compaction(spark, awkward_dir):
         result.drop("files_before", "files_after"), upkeep_sql.COMPACTED_ROWS, awkward_dir
     )
     assert all(1 == row.files_after <= row.files_before for row in result.collect())
+
+
+def test_landed_answers(spark, awkward_dir):
+    result = PLANS["land_feed_unchanged"](spark, awkward_dir)
+    assert_matches_sql(result.drop("record"), loading_sql.KEPT_OF_LANDED_RECORDS, awkward_dir)
+    sent = run_sql(f"SELECT file_id, position, record::VARCHAR FROM {RECORDS}", awkward_dir)
+    landed = result.select("file_id", "position", "record")
+    for own, expected in zip(rows_of(landed), rows_of(sent), strict=True):
+        assert json.loads(own[2]) == json.loads(expected[2])

@@ -10,18 +10,20 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.comparison import rows_of
-from tests.rows import values
+from tests.rows import files_below, frame, sale, utc, values
+from tillhouse.jobs.ingest import ingest_day
+from tillhouse.sinks.exports import publish_feed
 from tillhouse.sources import transport
 from tillhouse.sources.bundles import read_table_bundle
-from tillhouse.sources.feed import Feed, read_daily_feed
+from tillhouse.sources.feed import Feed, fetch_days, read_daily_feed
 
 ADDRESS = "https://feed.invalid"
-RECORDS = [{"sale_id": 1, "device_type": 'tricky "},{" 椅'}, {"nested": [{"a": {}}]}, {}]
+RECORDS = [{"sale_id": 1, "device_type": 'tricky "},{" 椅'}, {"slash": "\\"}, {"nested": [{"a": {}}]}, {}]
 
 
 def fetch(blocks: list[bytes], status: int = 200) -> list[dict]:
     text = transport.request(lambda url, timeout: (status, iter(blocks)), ADDRESS, 10)
-    return list(map(json.loads, transport.array_elements(text)))
+    return list(map(json.loads, b"".join(transport.as_json_lines(text)).splitlines()))
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
@@ -54,6 +56,38 @@ def test_a_stalled_answer_times_out():
         list(transport.request(lambda url, timeout: (200, stalling()), ADDRESS, 0.1))
 
 
+def test_a_dripping_answer_fails_only_under_a_deadline():
+    def dripping(url: str, timeout: float):
+        return 200, (time.sleep(0.05) or b" " for _ in range(10))
+
+    assert len(list(transport.request(dripping, ADDRESS, 5))) == 10
+    with pytest.raises(transport.FeedError, match="did not finish within 0.2"):
+        list(transport.request(dripping, ADDRESS, 5, deadline=0.2))
+
+
+def test_a_long_record_passes_unless_it_exceeds_its_own_limit():
+    blocks = [b'[{"note": "', *[b"x" * 2**20] * 20, b'"}]']
+    assert len(json.loads(b"".join(transport.as_json_lines(iter(blocks))))["note"]) == 20 * 2**20
+    with pytest.raises(transport.FeedError, match="longer than the limit"):
+        list(transport.as_json_lines(iter(blocks), max_record_bytes=2**22))
+
+
+def test_a_large_day_is_parsed_and_written_by_several_tasks(spark, raw_root, raw, monkeypatch):
+    def serve(url: str, timeout: float):
+        return 200, iter([b"[{}", *(b', {"sale_id": %d}' % number for number in range(300)), b"]"])
+
+    monkeypatch.setattr("tillhouse.sources.feed.BYTES_PER_SHARE", 1000)
+    ingest_day(spark, Feed(ADDRESS, send=serve), raw_root, utc(2025, 1, 31))
+    assert len({name.split("part-")[1][:5] for name in files_below(raw.root)}) > 1
+    assert values(raw.landed("")) == [None, *range(300)]
+
+
+def test_keys_that_are_no_dates_are_published_too(spark, tmp_path):
+    keys = [-1, 0, 20251301]
+    publish_feed(frame(spark, [sale(1, 1, key) for key in [*keys, None]]), str(tmp_path))
+    assert values(fetch_days(spark, str(tmp_path), keys), "date_id") == keys
+
+
 def test_http_requests_pass_on_the_limit_and_the_status(monkeypatch):
     def answer(url: str, timeout: float):
         assert timeout == 10
@@ -64,7 +98,7 @@ def test_http_requests_pass_on_the_limit_and_the_status(monkeypatch):
         return response
 
     monkeypatch.setattr(transport, "urlopen", answer)
-    assert "".join(transport.request(transport.http_transport, ADDRESS, 10)) == "[]"
+    assert b"".join(transport.request(transport.http_transport, ADDRESS, 10)) == b"[]"
     with pytest.raises(transport.FeedError, match="status 404"):
         list(transport.request(transport.http_transport, f"{ADDRESS}/gone", 10))
 

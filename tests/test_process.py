@@ -1,4 +1,6 @@
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,7 @@ from tillhouse.jobs.ingest import backfill_raw
 from tillhouse.jobs.process import Cleaning, daily_load, process_objects, process_raw
 from tillhouse.schemas import RAW_FILES
 from tillhouse.sinks import landing
+from tillhouse.sources.feed import Feed
 from tillhouse.sources.raw_zone import read_raw
 
 JANUARY_FILE = "year=2025/month=01/day=31/sales [1], (2)+.json"
@@ -42,6 +45,7 @@ def test_the_batch_decides_which_sales_survive(spark, mixed_zone, processed, cle
     assert values(processed.rejected_files.read(), "object_key") == [
         "year=2025/month=11/day=01/blank.json",
         "year=2025/month=11/day=01/cut.json",
+        "year=2025/month=11/day=01/upload.json.tmp",
     ]
 
 
@@ -60,6 +64,29 @@ def test_paths_select_whole_folder_names_and_single_files(spark, mixed_zone, pat
     assert values(read_raw(spark, f"{mixed_zone.root}/{path}")) == expected
 
 
+def test_foreign_and_damaged_part_files_are_unwrapped_or_rejected(spark, raw_root, raw, processed):
+    backfill_raw(spark, frame(spark, TWO_DAYS), raw_root, date(2025, 1, 31), date(2025, 1, 31))
+    # Names of other writers and cut-off files, made up for the test.
+    part = "year=2025/month=03/day=01/part-0000{}-00000000-0000-0000-0000-000000000000{}"
+    deliver(raw, part.format(0, "-c000.json"), {"array": [sale(8, 8), sale(9, 9)]})
+    deliver(raw, part.format(1, ".c000.json"), '[{"sale_id": 10}, {')
+    deliver(raw, part.format(2, ".c000.txt"), '{"sale_id": 11}\n{"sale_')
+    process_raw(spark, raw.root, processed.root)
+    assert values(processed.sales.read()) == [1, 3, 8, 9]
+    assert processed.rejected_files.read().count() == 2
+
+
+def test_a_feeds_unknown_and_mistyped_fields_survive(spark, raw_root, raw, processed):
+    sent = [sale(1, quantity="n/a", payment_method=5, coupon_code="A", Sale_ID=[1], unset=None)]
+    answer = json.dumps(sent, indent=1).encode()
+    feed = Feed("https://feed.invalid", send=lambda url, timeout: (200, iter([answer])))
+    daily_load(spark, feed, raw_root, processed.root, date(2025, 1, 31), date(2025, 1, 31))
+    assert [json.loads(Path(name).read_text()) for name in files_below(raw.root)] == sent
+    (row,) = processed.sales.read().collect()
+    assert (row.sale_id, row.quantity, row.payment_method) == (1, None, None)
+    assert json.loads(row.other_fields) == {"coupon_code": "A", "Sale_ID": [1]}
+
+
 def test_a_missing_input_is_an_error(spark, raw, processed):
     with pytest.raises(FileNotFoundError):
         process_raw(spark, f"{raw.root}/year=2031", processed.root)

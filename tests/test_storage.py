@@ -49,7 +49,7 @@ def test_upsert_rewrites_only_touched_partitions(spark, table):
 
 
 def test_a_partition_can_be_emptied_by_moving_its_keys(spark, table):
-    upsert(table, columns(spark, id=[3, None], value=[30, 40], part=[1, 1]), ["id"], keys_move=True)
+    upsert(table, columns(spark, id=[3, None], value=[30, 40], part=[1, 1]), ["id"])
     assert rows_of(spark.read.parquet(table.path).groupBy("part").count()) == [(1, 4)]
 
 

@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.rows import (
     TWO_DAYS,
+    columns,
     deliver,
     files_below,
     frame,
@@ -20,11 +21,13 @@ from tests.rows import (
     values,
 )
 from tillhouse.jobs.ingest import ingest_day
-from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FILE_EVENTS
+from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FILE_EVENTS, RAW_FILES
+from tillhouse.sinks import batch_log, landing
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.streaming import live_tables, notifications
-from tillhouse.streaming.raw_files import stream_process
+from tillhouse.streaming.raw_files import reject_blank_files, stream_process
 from tillhouse.streaming.runner import Progress, arriving_rows
+from tillhouse.streaming.uploads import stream_uploads
 
 
 @pytest.fixture
@@ -73,6 +76,7 @@ def test_files_are_processed_once_across_restarts_and_replays(
     for name in files_below(processed.sales.path, "year=2025/month=2"):
         Path(name).unlink()
     assert run() == second
+    reject_blank_files(spark, raw_root, processed.root)
     assert values(processed.rejected_files.read(), "object_key") == ["blank.json", "cut.json"]
 
 
@@ -108,7 +112,7 @@ def test_each_notification_runs_once_even_if_stopped_before_logging(
 
     def run() -> None:
         notifications.process_notified(
-            events, lambda: raw.objects(""), processed.root, progress
+            events, raw.named, processed.root, progress
         )
 
     with stopped_at(notifications, "append_missing"):
@@ -147,14 +151,16 @@ def test_a_replayed_batch_adds_no_weekly_demand(spark, tmp_path, progress, arriv
     assert values(live_tables.WEEKLY_DEMAND.read(spark, str(tmp_path)), "sales") == [2] * 7
 
 
-@pytest.mark.parametrize("write", [1, 2], ids=["before the totals", "between the two tables"])
+@pytest.mark.parametrize(
+    "write", ["_publish", "overwrite"], ids=["before the totals", "between the two tables"]
+)
 def test_a_correction_empties_its_old_day_despite_a_stop(spark, tmp_path, progress, arrive, write):
     files = objects(spark, [sale(1, 1, 20250131)], [sale(1, 1, 20250301, total_amount=7.0)])
     live_tables.track_corrected_revenue(
         arrive(files.where("file_id = 1")), str(tmp_path), progress
     )
     stream = arrive(files.where("file_id = 2"))
-    with stopped_at(ParquetTable, "_publish", call=write):
+    with stopped_at(ParquetTable, write):
         live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
     live_tables.track_corrected_revenue(stream, str(tmp_path), progress)
     result = rows_of(live_tables.CORRECTED_REVENUE.read(spark, str(tmp_path)))
@@ -170,6 +176,72 @@ def test_an_older_page_never_overwrites_a_newer_one(spark, tmp_path, progress, a
     for month, brand in ((6, None), (3, "older")):
         stream = arrive(pages(spark, (month, {"dim_product": [{"product_id": 1, "brand": brand}]})))
         live_tables.track_products(stream, stored, str(tmp_path), progress)
+    forget_last_batch(progress)
+    live_tables.track_products(stream, stored, str(tmp_path), progress)
     products = live_tables.CURRENT_PRODUCTS.read(spark, str(tmp_path))
     result = rows_of(products.select("product_id", "brand", "fetched_at"))
     assert result == [(1, None, utc(2025, 6, 1)), (2, "stored", None)]
+
+
+def test_a_landed_day_is_one_batch_however_few_files_a_batch_takes(
+    spark, raw_root, processed, progress, monkeypatch
+):
+    monkeypatch.setattr(landing, "PART_RECORDS", 1)
+    ingest_day(spark, frame(spark, TWO_DAYS[:2]), raw_root, utc(2025, 1, 31))
+    query = stream_process(spark, raw_root, processed.root, progress, max_files=1)
+    assert query.lastProgress.batchId == 1
+    assert values(processed.sales.read()) == [1]
+
+
+def test_a_file_sent_again_under_its_key_replaces_its_rows(spark, raw_root, raw, processed, progress):
+    def send(second: int, body: list | str) -> list[int]:
+        os.utime(deliver(raw, "year=2025/day.json", body), (second, second))
+        stream_uploads(spark, raw_root, processed.root, progress.folder)
+        return values(processed.sales.read())
+
+    deliver(raw, "other.json", [sale(9)])
+    # The cut-off uploads are made up for the test.
+    assert send(1, "[{") == [9]
+    assert send(2, TWO_DAYS) == send(3, "[{") == [1, 3, 5, 6, 9]
+    with stopped_at(batch_log.BatchLog, "add"):
+        send(4, [sale(1, 1, 20250301)])
+    assert send(4, [sale(1, 1, 20250301)]) == [1, 9]
+    assert processed.rejected_files.read().count() == 2
+
+
+def test_profiles_survive_a_replay_and_a_batch_touches_no_stored_file(spark, tmp_path, progress, arrive):
+    root = str(tmp_path / "tables")
+    first = [sale(1, 1, 20250301, store_id=7), sale(2, customer_id=2)]
+    live_tables.track_customer_profiles(arrive(frame(spark, first)), root, progress)
+    before = files_below(root)
+    stream = arrive(frame(spark, [first[0], sale(3)]))
+    for _ in range(2):
+        live_tables.track_customer_profiles(stream, root, progress)
+        forget_last_batch(progress)
+    assert rows_of(live_tables.CUSTOMER_PROFILES.read(spark, root))[0] == (
+        1, 2, 20_000, date(2025, 1, 31), date(2025, 3, 1), 1, 7, "Mobile"
+    )
+    assert before.items() < files_below(root).items()
+
+
+def test_a_log_merges_its_batches_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log = batch_log.BatchLog(spark, str(tmp_path / "log"), columns(spark, id=[0]).schema, "id")
+    for batch in (0, 1, 2, 3, 4, 4):
+        log.add(columns(spark, id=[batch]), batch)
+    assert values(spark.read.parquet(log.path), "batch") == [3, 3, 3, 3, 4]
+    assert values(log.read(), "id") == [0, 1, 2, 3, 4]
+    assert values(log.look_up(columns(spark, id=[1, 4, 9]), before=4), "id") == [1]
+
+
+def test_a_replayed_batch_matches_no_notification_twice(spark, tmp_path, progress, arrive):
+    objects(spark, [], []).write.parquet(str(tmp_path / "files"))
+    files = arriving_rows(spark, str(tmp_path / "files"), RAW_FILES)
+    notice = {"event_id": 5, "object_key": "1.json", "event_time": utc(2025, 1, 1)}
+    events = arrive(frame(spark, [notice] * 3, FILE_EVENTS))
+    for _ in range(2):
+        notifications.match_notifications(files, events, str(tmp_path), progress)
+        forget_last_batch(progress)
+    assert rows_of(notifications.write_match_outcomes(spark, str(tmp_path))) == [
+        (1, 5, "matched", 0), (2, None, "file_only", None)
+    ]

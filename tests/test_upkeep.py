@@ -1,14 +1,19 @@
 """Corrections, reloads, compaction and summaries, each run twice or stopped half way."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import rows_of
-from tests.rows import files_below, frame, objects, sale, stopped_at, utc, values
+from tests.rows import deliver, files_below, frame, objects, sale, stopped_at, utc, values
+from tillhouse.jobs.erasure import erase_customers
+from tillhouse.jobs.ingest import ingest_day
 from tillhouse.jobs.maintenance import compact_sales, reprocess_days, upsert_sales
 from tillhouse.jobs.summary import MonthlySummary
 from tillhouse.operators.cleaning import as_processed
+from tillhouse.schemas import DIM_CUSTOMER
+from tillhouse.sinks.snapshots import snapshot_json, snapshot_parquet
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.storage import Location
 
@@ -46,6 +51,51 @@ def test_corrections_move_sales_and_merging_again_rewrites_nothing(spark, zone):
     assert files_below(zone.sales.path) == merged
 
 
+@pytest.mark.parametrize("newest", [20.0, 100.0], ids=["a correction", "the stored values"])
+def test_an_older_file_never_wins_over_one_merged_earlier(spark, zone, newest):
+    files = objects(spark, *([sale(2, 2, total_amount=amount)] for amount in (10.0, newest)))
+    upsert_sales(files.where("file_id = 2"), zone.root)
+    assert rows_of(upsert_sales(files.where("file_id = 1"), zone.root)) == [(2, "unchanged")]
+    assert values(zone.sales.read().where("sale_id = 2"), "total_amount") == [newest]
+
+
+@pytest.mark.parametrize("months", [None, ["year=2025/month=1"]], ids=["all", "one month"])
+def test_compaction_keeps_corrections_and_sales_without_an_id(spark, zone, months):
+    corrections = [sale(1, 1, 20250110, quantity=2), sale(2, 2, 20250202), *[sale(None)] * 2]
+    zone.sales.append(as_processed(frame(spark, corrections), utc(2025, 7, 1)))
+    zone.sales.append(as_processed(frame(spark, STORED[:2]), utc(2025, 8, 1)))
+    current = rows_of(zone.current_sales())
+    compact_sales(spark, zone.root, months)
+    assert values(zone.sales.read()) == [None, None, 1, 1, 2, 2, 3, 4, 5]
+    assert rows_of(zone.current_sales()) == current
+
+
+def test_erasure_changes_only_the_ids_and_survives_a_stop(spark, raw_root, raw, zone):
+    theirs = sale(9, 9, 20250301, customer_id=77, device_type='"customer_id": 77', store_id=77)
+    zone.sales.append(as_processed(frame(spark, [theirs])))
+    customers = frame(spark, [{"customer_id": 1}, {"customer_id": 77}], DIM_CUSTOMER)
+    snapshot_json(customers, raw_root, "dim_customer")
+    snapshot_parquet(customers, zone.root, "dim_customer")
+    ingest_day(spark, frame(spark, [theirs]), raw_root, utc(2025, 3, 1))
+    wrapped = Path(deliver(raw, "a.json", {"array": [theirs, sale(8, customer_id=770)]}))
+    expected = wrapped.read_text().replace(' "customer_id": 77,', ' "customer_id": null,')
+    # The second file is cut off for the test.
+    others = [deliver(raw, "b.json", STORED), deliver(raw, "c.json", '[{"customer_id": 77')]
+    untouched = files_below(zone.sales.path, "year=2025/month=1")
+    untouched |= {name: files_below(raw.root)[name] for name in others}
+
+    with stopped_at(ParquetTable, "_publish"):
+        erase_customers(customers.where("customer_id = 77"), raw_root, zone.root)
+    unreadable = erase_customers(customers.where("customer_id = 77"), raw_root, zone.root)
+    assert values(unreadable, "object_key") == ["c.json"]
+    assert wrapped.read_text() == expected
+    assert rows_of(raw.landed("").select("customer_id", "store_id")) == [(None, 77)]
+    assert values(zone.sales.read(), "customer_id") == [None, 1, 1, 1, 1, 1]
+    assert values(zone.dimension("dim_customer").read(), "customer_id") == [1]
+    assert values(spark.read.json(f"{raw_root}/dimensions/dim_customer"), "customer_id") == [1]
+    assert untouched.items() <= (files_below(zone.root) | files_below(raw.root)).items()
+
+
 def test_a_stopped_merge_is_completed_by_the_next_run(spark, zone):
     files = objects(spark, [sale(1, 1, 20250202)])
     with stopped_at(ParquetTable, "_publish"):

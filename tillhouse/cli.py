@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.builders.calendar import build_dim_date
 from tillhouse.builders.synthetic import (
@@ -18,10 +19,10 @@ from tillhouse.builders.synthetic import (
 )
 from tillhouse.days import whole_year
 from tillhouse.functions.dates import date_to_key
-from tillhouse.jobs import dimensions, imports, ingest, maintenance, process
+from tillhouse.jobs import dimensions, erasure, imports, ingest, maintenance, process
 from tillhouse.jobs.summary import MonthlySummary
 from tillhouse.plans.catalog import PLANS
-from tillhouse.schemas import DIMENSIONS, STAR
+from tillhouse.schemas import DIM_CUSTOMER, DIMENSIONS, FILE_EVENTS, STAR, only
 from tillhouse.session import build_session
 from tillhouse.sinks.catalog import register_tables, register_views
 from tillhouse.sinks.exports import export_csv, publish_bundle, publish_feed
@@ -31,8 +32,10 @@ from tillhouse.sources.csv_files import read_csv_table
 from tillhouse.sources.feed import BUNDLE_RESOURCE
 from tillhouse.sources.raw_zone import RawZone, split_input_path
 from tillhouse.storage import Location, join_path
-from tillhouse.streaming.raw_files import stream_process
-from tillhouse.streaming.runner import Progress
+from tillhouse.streaming import notifications
+from tillhouse.streaming.raw_files import reject_blank_files, stream_process
+from tillhouse.streaming.runner import Progress, arriving_rows
+from tillhouse.streaming.uploads import stream_uploads
 
 
 def generate(
@@ -74,11 +77,13 @@ def process_raw(
     scope: str = process.Cleaning.scope,
     keys: Sequence[str] = process.Cleaning.keys,
     mode: str = process.Cleaning.mode,
+    new_fields: str | None = None,
+    keep_other_fields: bool = False,
 ) -> None:
     """Clean one raw file, or all below a folder, and append the result to the processed table."""
-    process.process_raw(
-        spark, input_path, processed_root, at, process.Cleaning(scope, tuple(keys), mode)
-    )
+    added = StructType.fromDDL(new_fields) if new_fields else StructType()
+    cleaning = process.Cleaning(scope, tuple(keys), mode, added, keep_other_fields)
+    process.process_raw(spark, input_path, processed_root, at, cleaning)
 
 
 def stream(
@@ -87,10 +92,41 @@ def stream(
     processed_root: str,
     progress_folder: str,
     interval: str | None = None,
+    max_files: int | None = None,
+    keep_other_fields: bool = False,
 ) -> None:
     """Clean each raw file that has arrived since the last run, exactly once."""
     progress = Progress(progress_folder, interval)
-    stream_process(spark, raw_root, processed_root, progress).awaitTermination()
+    cleaning = process.Cleaning(keep_other_fields=keep_other_fields)
+    query = stream_process(spark, raw_root, processed_root, progress, max_files, cleaning)
+    reject_blank_files(spark, raw_root, processed_root)
+    query.awaitTermination()
+
+
+def process_notified(
+    spark: SparkSession,
+    events_folder: str,
+    raw_root: str,
+    processed_root: str,
+    progress_folder: str,
+    interval: str | None = None,
+) -> None:
+    """Clean the file that each new notification names, and log the runs."""
+    events = arriving_rows(spark, events_folder, FILE_EVENTS)
+    zone, progress = RawZone.under(spark, raw_root), Progress(progress_folder, interval)
+    notifications.process_notified(events, zone.named, processed_root, progress).awaitTermination()
+
+
+def add_missing_members(spark: SparkSession, bundle: str, processed_root: str) -> None:
+    """Add the products, stores and customers that stored sales name but the dimensions lack."""
+    sales = ProcessedZone(spark, processed_root).sales.read()
+    dimensions.add_missing_members(sales, read_pages(spark, bundle), processed_root)
+
+
+def erase(spark: SparkSession, customers_csv: str, raw_root: str, processed_root: str) -> DataFrame:
+    """Erase customers from both zones, and show the raw files that could not be searched."""
+    customers = read_csv_table(spark, customers_csv, only(DIM_CUSTOMER, ["customer_id"]))
+    return erasure.erase_customers(customers, raw_root, processed_root)
 
 
 def upsert(spark: SparkSession, input_path: str, processed_root: str) -> DataFrame:
@@ -170,6 +206,10 @@ COMMANDS = {
     "merge-dimension": merge_dimension,
     "extend-calendar": extend_calendar,
     "stream": stream,
+    "stream-uploads": stream_uploads,
+    "process-notified": process_notified,
+    "add-missing-members": add_missing_members,
+    "erase": erase,
     "upsert": upsert,
     "reprocess": maintenance.reprocess_days,
     "compact": maintenance.compact_sales,
@@ -204,6 +244,11 @@ OPTIONS = {
     "scope": {"choices": ["file", "batch"], "help": "what is deduplicated together"},
     "keys": {"nargs": "+", "help": "the columns that make records duplicates"},
     "mode": {"choices": ["append", "append_new"]},
+    "new_fields": {"help": 'further feed fields to store as columns, such as "coupon_code string"'},
+    "keep_other_fields": {"action": "store_true", "help": "store all undeclared fields as JSON"},
+    "max_files": {"type": int, "help": "the most files in one batch"},
+    "events_folder": {"help": "folder in which notifications arrive as Parquet files"},
+    "customers_csv": {"help": "CSV with the one column customer_id"},
     "interval": {"help": 'keep running and look for files this often, such as "1 minute"'},
     "database": {"help": "the catalog database that holds the table names"},
     "statement": {"help": "Spark SQL"},

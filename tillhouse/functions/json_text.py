@@ -13,17 +13,19 @@ from tillhouse.functions.money import finite_or_null
 from tillhouse.schemas import DATE, DOUBLE, STRING, struct_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark writes numbers that are not finite as strings, which only it reads back as numbers.
+SPARK_JSON = {**STANDARD_JSON, "allowNonNumericNumbers": "true"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def parse_document(text: ColumnOrName, data_type: DataType) -> Column:
+def parse_document(text: ColumnOrName, data_type: DataType, dialect: dict = STANDARD_JSON) -> Column:
     """The one JSON value in the text; null if it is blank, cut off or followed by anything.
 
     The text is parsed as the first of two array elements, so the parser has to pass its end.
     """
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
     return evaluate_once(
-        F.from_json(framed, ArrayType(data_type), STANDARD_JSON),
+        F.from_json(framed, ArrayType(data_type), dialect),
         lambda values: F.when(F.size(values) == 2, F.get(values, 0)),
     )
 

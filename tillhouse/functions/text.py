@@ -1,7 +1,9 @@
 """Decoding and normalising text."""
 
+import re
 import string
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,17 @@ def percent_decode(text: ColumnOrName) -> Column:
     return F.url_decode(F.replace(well_formed, F.lit("+"), F.lit("%2B")))
 
 
+def storable_name(name: str, keep_capitals: bool = True) -> str:
+    """The name percent-encoded so that it is safe for a folder or a column. The empty one is ``%``."""
+    unsafe = r"\A_|[^A-Za-z0-9_-]" if keep_capitals else r"\A_|[^a-z0-9_-]"
+    return re.sub(unsafe, lambda match: "%" + match[0].encode().hex("%").upper(), name) or "%"
+
+
+def original_name(stored: str) -> str:
+    """The inverse of :func:`storable_name`."""
+    return "" if stored == "%" else unquote(stored)
+
+
 def folded(text: ColumnOrName) -> Column:
     """The text without outer spaces and with ASCII letters, and only those, in upper case."""
     return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)

@@ -10,23 +10,30 @@ from pyspark.sql.types import StructType
 from tillhouse.builders.calendar import missing_calendar_days
 from tillhouse.frames import stack_members
 from tillhouse.functions.columns import names_where
+from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import BOOLEAN, DIMENSIONS, INT, TIMESTAMP, combined, only, struct_of
+from tillhouse.schemas import BOOLEAN, DIMENSIONS, INT, STRING, TIMESTAMP, combined, only, struct_of
 from tillhouse.session import side_by_side
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.snapshots import snapshot_json, snapshot_parquet
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.bundles import (
+    FETCH_ORDER,
     BundleSource,
     fetched_members,
     fetched_table,
     latest_fetch,
-    page_records,
+    member_records,
+    members_of,
     read_pages,
-    read_table_bundle,
+    split_pages,
+    tables_of,
 )
-from tillhouse.storage import materialize, materialize_counted
+from tillhouse.storage import materialize, materialize_counted, materialize_measured, staged
+
+# The dimensions whose members sales name by id.
+MEMBER_TABLES = ("dim_product", "dim_store", "dim_customer")
 
 
 @dataclass(frozen=True)
@@ -45,22 +52,20 @@ def load_dimensions(
 ) -> LoadReport:
     """Replace each table's raw JSON and processed Parquet snapshot with the latest fetch.
 
+    Tables that are not among the declared ``tables`` are loaded too, with inferred schemas.
     Unparsable pages are skipped and listed in the processed zone's ``rejected_pages`` table. A
     fetch without any good page leaves the snapshots alone and has the status ``nothing_loaded``.
     """
-    pages = read_pages(spark, bundle)
-    checked = materialize(
-        latest_fetch(pages)
-        .withColumn("is_good", page_records(tables).isNotNull())
-        .withColumn("size_bytes", F.octet_length("body"))
-        .drop("body")
+    split, good, rejected = materialize_measured(
+        split_pages(latest_fetch(read_pages(spark, bundle))),
+        F.count_if("is_good"),
+        F.count_if(~F.col("is_good")),
     )
-    good, rejected = checked.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
     if rejected:
         rejected_pages = ProcessedZone(spark, processed_root).rejected_pages
-        append_missing(rejected_pages, checked.where("NOT is_good"), ["bundle_id", "fetched_at"])
+        append_missing(rejected_pages, split.where("NOT is_good"), ["bundle_id", "fetched_at"])
 
-    fetched = read_table_bundle(spark, pages, tables) if good else {}
+    fetched = tables_of(split, tables) if good else {}
 
     def snapshot(name: str) -> None:
         snapshot_json(fetched[name], raw_root, name)
@@ -95,6 +100,28 @@ def merge_dimension(pages: DataFrame, processed_root: str, name: str) -> DataFra
     return members.select(key, "action")
 
 
+def add_missing_members(sales: DataFrame, pages: DataFrame, processed_root: str) -> None:
+    """Add the products, stores and customers that sales name but the stored dimensions lack.
+
+    A member gets the attributes of its last record in any fetch and the ``origin`` ``fetched``, or
+    else nulls and ``placeholder``. Stored files are not touched, and their rows have no origin.
+    """
+    processed = ProcessedZone(sales.sparkSession, processed_root)
+    schemas = {name: DIMENSIONS[name] for name in MEMBER_TABLES}
+    tables = {name: processed.dimension(name).recover() for name in schemas}
+    keys = ["table_name", "member_id"]
+    ids = F.create_map([part for name in schemas for part in (F.lit(name), schemas[name].names[0])])
+    named = sales.select(F.explode(ids).alias(*keys)).dropna().distinct()
+    stored = stack_members({name: table.read() for name, table in tables.items()})
+    fetched = keep_last(member_records(split_pages(pages), schemas), keys, FETCH_ORDER)
+    origin = F.when(F.isnull("position"), "placeholder").otherwise("fetched")
+    missing = named.join(stored, keys, "left_anti").join(fetched, keys, "left")
+    with staged(missing.withColumn("origin", origin)) as members:
+        for name, table in tables.items():
+            table.widen(struct_of(origin=STRING))
+            table.append(members_of(members, name, schemas[name], "origin"))
+
+
 def dimension_changes(stored: Mapping[str, DataFrame], pages: DataFrame) -> DataFrame:
     """What loading the latest fetch would do to the stored tables, without doing it.
 
@@ -103,7 +130,7 @@ def dimension_changes(stored: Mapping[str, DataFrame], pages: DataFrame) -> Data
     """
     tables = {name: DIMENSIONS[name] for name in stored}
     keys = ["table_name", "member_id"]
-    fetched = fetched_members(latest_fetch(pages), tables)
+    fetched = fetched_members(split_pages(latest_fetch(pages)), tables)
     attributes = F.struct(
         list(dict.fromkeys(name for table in tables.values() for name in table.names[1:]))
     )

@@ -20,9 +20,10 @@ from tillhouse.functions.dates import (
 )
 from tillhouse.functions.money import sale_cents
 from tillhouse.operators.cleaning import batch_counts
-from tillhouse.sinks.landing import Layout, land_raw
+from tillhouse.schemas import FACT_SALES, only
+from tillhouse.sinks.landing import Layout, land_raw, restore_objects
 from tillhouse.sources.documents import is_rejected, parse_fields, record_count
-from tillhouse.sources.feed import SalesSource, fetch_days
+from tillhouse.sources.feed import SalesSource, fetch_records
 from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone, covering_folders
 from tillhouse.storage import materialize
 
@@ -37,11 +38,28 @@ class IngestReport:
 
 def land_days(
     source: SalesSource, zone: RawZone, keys: Sequence[int], layout: Layout = "lines"
-) -> None:
-    """Fetch the given day keys and replace their folders, in one write."""
-    if keys:
-        sales = fetch_days(zone.spark, source, keys)
-        land_raw(sales, zone, keys, layout, is_by_day=not isinstance(source, DataFrame))
+) -> dict[int, int]:
+    """Fetch the given day keys and replace their folders, in one write; count each one's lines.
+
+    Records land as they were sent, with unknown and mistyped fields. They get types when read.
+    """
+    return land_raw(fetch_records(zone.spark, source, keys), zone, keys, layout) if keys else {}
+
+
+def land_answers(answers: DataFrame, zone: RawZone) -> DataFrame:
+    """Land recorded answers of the feed, which are raw objects, byte for byte as one file each.
+
+    Returns each ``file_id`` with its ``status`` and ``records``. A damaged answer has ``failed``
+    and lands nothing, whereas an empty one has ``landed`` with no records.
+    """
+    documents = parse_fields(answers, "sale_id")
+    status = F.when(is_rejected(), "failed").otherwise("landed").alias("status")
+    report = materialize(documents.select("file_id", status, F.array_size("records").alias("records")))
+    good = answers.join(report.where("status = 'failed'"), "file_id", "left_anti")
+    key = F.col("object_key")
+    finished = F.when(key.endswith(JSON_SUFFIX), key).otherwise(F.concat(key, F.lit(JSON_SUFFIX)))
+    restore_objects(good.withColumn("object_key", finished), zone)
+    return report
 
 
 def ingest_day(
@@ -61,8 +79,9 @@ def ingest_day(
     wanted = date_to_key(today) if replay_year is None else replay_key(today, replay_year)
     key, path = spark.range(1, numPartitions=1).select(wanted, raw_path_of_key(wanted)).first()
     zone = RawZone.under(spark, raw_root)
-    land_days(source, zone, [key], layout)
-    return IngestReport("success", key, path, zone.landed_days([key]).count())
+    lines = land_days(source, zone, [key], layout)[key]
+    records = lines if layout == "lines" else zone.landed_days([key]).count()
+    return IngestReport("success", key, path, records)
 
 
 def backfill_raw(
@@ -82,7 +101,8 @@ def landed_manifest(
     spark: SparkSession, raw_root: str, first_day: date, last_day: date
 ) -> DataFrame:
     """For each ``date`` of a range, its logical ``raw_path`` and what is landed there."""
-    landed = RawZone.under(spark, raw_root).landed_days(day_keys(first_day, last_day))
+    fields = only(FACT_SALES, ["sale_id", "total_amount"])
+    landed = RawZone.under(spark, raw_root).landed_days(day_keys(first_day, last_day), fields)
     totals = landed.groupBy("day_key").agg(
         F.count("*").alias("records"),
         F.count_distinct("sale_id").alias("distinct_sales"),
@@ -103,8 +123,8 @@ def resume_backfill(
     Returns each ``date`` with its ``records`` afterwards and the ``action``: ``landed`` if it had
     no file, ``replaced`` if it had a rejected or half-written one, else ``kept``.
     """
-    zone = RawZone.under(spark, raw_root, suffix="")
-    files = zone.objects(*covering_folders(day_keys(first_day, last_day)))
+    zone = RawZone.under(spark, raw_root)
+    files = zone.objects(*covering_folders(day_keys(first_day, last_day)), unfinished=True)
     is_unfinished = ~(F.col("object_key").endswith(JSON_SUFFIX) | F.col("is_landed"))
     found = (
         parse_fields(files, "sale_id")

@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.days import day_keys
+from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.money import sale_cents
 from tillhouse.operators.cleaning import as_processed, clean_sales
-from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DATED_SALES
 from tillhouse.sinks.merge import upsert
-from tillhouse.sinks.processed_zone import BY_MONTH, ProcessedZone, month_partitions
+from tillhouse.sinks.processed_zone import BY_MONTH, VERSION_ORDER, ProcessedZone, month_partitions
 from tillhouse.sources.documents import last_landed, raw_records
 from tillhouse.sources.feed import SalesSource, fetch_days
 from tillhouse.storage import materialize
@@ -27,25 +27,32 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
     """Merge raw objects into the processed table, the latest landed version of each sale winning.
 
     Only months in which something changes are rewritten, and a sale whose date changes leaves its
-    old month. Returns each merged ``sale_id`` with its ``action``: inserted, updated or unchanged.
+    old month. A version that landed before one that is stored or was merged earlier changes
+    nothing, so files may be merged in any order. Returns each merged ``sale_id`` with its
+    ``action``: inserted, updated or unchanged.
     """
-    table = ProcessedZone(objects.sparkSession, processed_root).sales.recover()
+    processed = ProcessedZone(objects.sparkSession, processed_root)
+    table, versions = processed.sales.recover(), processed.merged_versions
     latest = materialize(as_processed(last_landed(raw_records(objects)), at))
     values = F.struct(*DATED_SALES.names, "invalid_date_id")
+    landing = F.struct("landed_at", "file_id")
+    stored = table.read().select(*versions.declared.names, values.alias("stored"))
+    is_same = F.when(F.isnotnull("stored"), F.col("stored").eqNullSafe(F.col("landed")))
     known = (
-        table.read()
-        .select("sale_id", values.alias("stored"))
+        union_all([stored, versions.read()])
         .join(latest.select("sale_id", values.alias("landed")), "sale_id")
         .groupBy("sale_id")
-        .agg(F.bool_and(F.col("stored").eqNullSafe(F.col("landed"))).alias("is_same"))
+        .agg(F.bool_and(is_same).alias("is_same"), F.max(landing).alias("newest"))
     )
     action = (
-        F.when(F.col("is_same"), "unchanged")
+        F.when(F.col("is_same") | (landing < F.col("newest")), "unchanged")
         .when(~F.col("is_same"), "updated")
         .otherwise("inserted")
     )
     compared = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
-    upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"], keys_move=True)
+    # A newer version with the stored values rewrites no month, so it is remembered beside the table.
+    versions.append(compared.where(F.col("is_same") & (landing > F.col("newest"))))
+    upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"])
     return compared.select("sale_id", "action")
 
 
@@ -80,20 +87,25 @@ def compact_sales(
 ) -> DataFrame:
     """Keep the earliest copy of each sale and merge each month's files into few, and never more.
 
+    Copies agree in every field of the source. Corrections are no copies and stay, and so do all
+    rows without a sale id. Of a corrected sale's copies the latest is kept instead, so that its
+    versions stay in order.
+
     ``months`` limits the job to some partitions. Returns each month's rows and files before and
     after, and its revenue after.
     """
     table = ProcessedZone(spark, processed_root).sales.recover()
     before = materialize(_month_sizes(table.read(months)))
     wanted_files = F.least("files", F.ceil(F.col("rows") / rows_per_file)).alias("wanted_files")
-    unique = keep_first(table.read(months), ["sale_id"], ["processed_timestamp", "file_id"])
+    others = [] if months is None else sorted(set(table.partitions()).difference(months))
+    unique = _without_copies(table.read(months), table.read(others))
     sized = lookup(
         unique.withColumn("period", F.struct(*BY_MONTH)),
         before.select("period", wanted_files),
         "period",
     )
     filled = table.partitions_of(before.select("period.*"))
-    table.replace(sized, filled, file_number=F.pmod(F.xxhash64("sale_id"), "wanted_files"))
+    table.replace(sized, filled, file_number=F.pmod(F.xxhash64("sale_id", "order_id"), "wanted_files"))
 
     after = _month_sizes(table.read(months))
     return before.join(after, "period", "left").select(
@@ -106,6 +118,21 @@ def compact_sales(
     )
 
 
+def _without_copies(stored: DataFrame, elsewhere: DataFrame) -> DataFrame:
+    audit = [name for name in VERSION_ORDER if name not in DATED_SALES.names]
+    fields = [name for name in stored.columns if name not in audit]
+    origins = F.min(F.struct(audit)).alias("earliest"), F.max(F.struct(audit)).alias("latest")
+    versions = stored.dropna(subset="sale_id").groupBy(fields).agg(*origins)
+    is_corrected = F.count("*").over(Window.partitionBy("sale_id")) > 1
+    return (
+        union_all([versions, elsewhere.select("sale_id").dropna().distinct()])
+        .withColumn("origin", F.when(is_corrected, F.col("latest")).otherwise(F.col("earliest")))
+        .dropna(subset="origin")
+        .select(*fields, "origin.*")
+        .unionByName(stored.where(F.isnull("sale_id")))
+    )
+
+
 def _month_sizes(stored: DataFrame) -> DataFrame:
     files = stored.groupBy(*BY_MONTH, F.input_file_name()).agg(
         F.count("*").alias("rows"), F.sum(sale_cents()).alias("revenue_cents")

@@ -4,6 +4,8 @@ Cleaning keeps one row per order *within a batch*, so what counts as a batch cha
 with ``scope="file"`` an order that is in two files keeps two rows, with ``scope="batch"`` one.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from typing import Literal
@@ -16,10 +18,10 @@ from tillhouse.analytics.trends import monthly_revenue
 from tillhouse.days import day_keys, whole_year
 from tillhouse.frames import union_all
 from tillhouse.functions.dates import utc_date
-from tillhouse.jobs.ingest import for_each_day, land_days
-from tillhouse.operators.cleaning import as_processed, batch_counts, clean_sales, stamp_processed
+from tillhouse.jobs.ingest import for_each_day, land_answers, land_days
+from tillhouse.operators.cleaning import as_processed, clean_sales, stamp_processed
 from tillhouse.operators.dedupe import dedupe
-from tillhouse.schemas import FACT_SALES, combined
+from tillhouse.schemas import FACT_SALES, OTHER_FIELDS, STRING, combined, struct_of
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sources.documents import (
@@ -30,8 +32,8 @@ from tillhouse.sources.documents import (
     parse_documents,
 )
 from tillhouse.sources.feed import SalesSource
-from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone, split_input_path
-from tillhouse.storage import cached, join_path
+from tillhouse.sources.raw_zone import RawZone, split_input_path
+from tillhouse.storage import Scratch
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,14 @@ class Cleaning:
         mode: ``append`` stores every kept record, so a rerun doubles them. ``append_new`` stores a
             sale only if its id is in no month yet, and skips records without an id.
         new_fields: fields that the feed has added; the table is widened to hold them.
+        keep_other_fields: whether all further fields are kept too, as JSON in ``other_fields``.
     """
 
     scope: Literal["file", "batch"] = "file"
     keys: tuple[str, ...] = ("order_id",)
     mode: Literal["append", "append_new"] = "append"
     new_fields: StructType = field(default_factory=StructType)
+    keep_other_fields: bool = False
 
     def __post_init__(self) -> None:
         if self.scope not in ("file", "batch"):
@@ -57,18 +61,44 @@ class Cleaning:
         if self.mode not in ("append", "append_new"):
             raise ValueError(f"unknown mode {self.mode!r}")
 
+    @property
+    def added_columns(self) -> StructType:
+        others = {OTHER_FIELDS: STRING} if self.keep_other_fields else {}
+        return combined(self.new_fields, struct_of(**others))
+
     @property
     def schema(self) -> StructType:
-        return combined(FACT_SALES, self.new_fields)
+        return combined(FACT_SALES, self.added_columns)
+
+    def outcomes(self, objects: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+        """From one pass over raw objects and parsed landed lines, all that becomes of them.
 
-    def kept_records(self, documents: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-        """The records of parsed documents and of landed files that survive deduplication."""
-        lines = [] if landed is None else [landed]
+        A row ``is_sale`` if it is a record that survives deduplication. Any other row stands for
+        a document without records, and describes it in ``rejection`` if it was rejected.
+        """
+        documents = _with_stand_ins(parse_documents(objects, self.schema))
+        landed = [] if lines is None else [explode_records(_with_stand_ins(lines))]
+        keys = [*self.keys, "stands_for"]
         if self.scope == "file":
-            by_file = [dedupe(records, ["file_id", *self.keys]) for records in lines]
-            return union_all([first_in_each_document(documents, self.keys), *by_file])
-        records = union_all([explode_records(documents), *lines])
-        return dedupe(records, self.keys, ["sale_id", "file_id", "position"])
+            by_file = [dedupe(records, ["file_id", *keys]) for records in landed]
+            kept = union_all([first_in_each_document(documents, self.keys), *by_file])
+        else:
+            records = union_all([explode_records(documents), *landed])
+            kept = dedupe(records, keys, ["sale_id", "file_id", "position"])
+        return kept.withColumn("is_sale", F.isnull("stands_for"))
+
+
+def _with_stand_ins(documents: DataFrame) -> DataFrame:
+    has_records = F.size("records") > 0
+    stand_in = F.array(F.lit(None).cast(documents.schema["records"].dataType.elementType))
+    described = F.struct("file_id", "object_key", "landed_at", "size_bytes")
+    return documents.withColumns(
+        {
+            "records": F.when(has_records, F.col("records")).otherwise(stand_in),
+            "rejection": F.when(is_rejected(), described),
+            "stands_for": F.when(has_records, None).otherwise(F.xxhash64("file_id", is_rejected())),
+        }
+    )
 
 
 def process_raw(
@@ -77,20 +107,21 @@ def process_raw(
     processed_root: str,
     at: datetime | None = None,
     cleaning: Cleaning | None = None,
-    suffix: str = JSON_SUFFIX,
 ) -> None:
     """Clean one raw file, or all below a folder, and append the result to the processed table.
 
-    Of a folder's delivered files, those whose name ends in ``suffix`` are read. Rejected files are
-    listed in the processed zone's ``rejected_files`` table and do not stop the run.
+    Damaged files and unfinished uploads, whose name does not end in ``.json``, are listed in the
+    processed zone's ``rejected_files`` table and do not stop the run.
     """
     cleaning = cleaning or Cleaning()
     root, path = split_input_path(input_path)
-    zone = RawZone(spark, root, suffix)
+    zone = RawZone(spark, root)
     if not zone.exists(path):
         raise FileNotFoundError(input_path)
-    delivered, landed = zone.read(path, cleaning.schema)
-    process_objects(delivered, processed_root, at, cleaning, landed)
+    with Scratch(spark) as scratch:
+        listing = zone.measured(zone.files(path), scratch)
+        lines = zone.landed_lines(path, schema=cleaning.schema) if listing.landed else None
+        process_objects(zone.delivered(listing), processed_root, at, cleaning, lines)
 
 
 def process_objects(
@@ -98,26 +129,52 @@ def process_objects(
     processed_root: str,
     at: datetime | None = None,
     cleaning: Cleaning | None = None,
-    landed: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> None:
-    """:func:`process_raw` for raw objects that are already rows, plus any ``landed`` records."""
+    """:func:`process_raw` for raw objects that are already rows, plus any landed ``lines``."""
     cleaning = cleaning or Cleaning()
     processed = ProcessedZone(objects.sparkSession, processed_root)
     table = processed.sales.recover()
-    table.widen(cleaning.new_fields)
-    with cached(parse_documents(objects, cleaning.schema)) as documents:
-        list_rejected(documents, processed)
-        kept = cleaning.kept_records(documents, landed)
+    table.widen(cleaning.added_columns)
+    with Scratch(objects.sparkSession) as scratch:
+        kept = sort_out(objects, lines, cleaning, processed, scratch)
         if cleaning.mode == "append":
             table.append(as_processed(kept, at))
         else:
             append_missing(table, as_processed(first_landed(kept), at), ["sale_id"])
 
 
-def list_rejected(documents: DataFrame, processed: ProcessedZone) -> None:
-    """Add the rejected ones among parsed documents to the side output, each file only once."""
-    rejected = documents.where(is_rejected()).withColumn("year", F.year(utc_date("landed_at")))
-    append_missing(processed.rejected_files, rejected, ["file_id"])
+def sort_out(
+    objects: DataFrame,
+    lines: DataFrame | None,
+    cleaning: Cleaning,
+    processed: ProcessedZone,
+    scratch: Scratch,
+) -> DataFrame:
+    """List the rejected files and return the records to keep. Every file is parsed once."""
+    outcomes, rejected = scratch.store_measured(cleaning.outcomes(objects, lines), F.count("rejection"))
+    kept, rejections = outcomes.where("is_sale"), outcomes.dropna(subset="rejection")
+    if rejected:
+        list_rejected(rejections.select("rejection.*"), processed)
+    # One damaged line rejects its whole landed day.
+    return kept.join(rejections, "file_id", "left_anti") if rejected and lines is not None else kept
+
+
+def list_rejected(files: DataFrame, processed: ProcessedZone) -> None:
+    """Add files to the side output of rejected ones, each only once."""
+    dated = files.dropDuplicates(["file_id"]).withColumn("year", F.year(utc_date("landed_at")))
+    append_missing(processed.rejected_files, dated, ["file_id"])
+
+
+def load_answers(answers: DataFrame, raw_root: str, processed_root: str) -> DataFrame:
+    """Land recorded feed answers unchanged in an empty raw zone, and clean them with every field.
+
+    Returns whether each answer has ``landed`` or ``failed``.
+    """
+    zone = RawZone.under(answers.sparkSession, raw_root)
+    report = land_answers(answers, zone)
+    process_raw(zone.spark, zone.root, processed_root, cleaning=Cleaning(keep_other_fields=True))
+    return report
 
 
 def backfill_processed(
@@ -143,11 +200,10 @@ def daily_load(
     """
     zone, processed = RawZone.under(spark, raw_root), ProcessedZone(spark, processed_root)
     keys, at = day_keys(first_day, last_day), at or datetime.now(timezone.utc)
-    land_days(source, zone, keys)
-    landed = zone.landed_days(keys)
-    counts = for_each_day(batch_counts(landed, ["day_key"]), first_day, last_day).fillna(0)
-    processed.load_log.append(stamp_processed(counts, at))
-    processed.sales.recover().append(clean_sales(landed, at, keys=["day_key", "order_id"]))
+    counts = F.from_json(F.lit(json.dumps(land_days(source, zone, keys))), "map<string, long>")
+    counts = spark.range(1, numPartitions=1).select(F.explode(counts).alias("day_key", "records"))
+    processed.load_log.append(stamp_processed(for_each_day(counts, first_day, last_day), at))
+    _clean_landed(source, zone, keys, processed, ["day_key", "order_id"], at)
     entries = processed.load_log.read().where(F.col("processed_timestamp") == at)
     return entries.select("date", "records")
 
@@ -161,7 +217,23 @@ def historical_load(
     at: datetime | None = None,
 ) -> DataFrame:
     """Land a year, process it as one batch and return the processed table's monthly revenue."""
-    zone = RawZone.under(spark, raw_root)
-    land_days(source, zone, day_keys(*whole_year(year)))
-    backfill_processed(spark, join_path(zone.root, f"year={year:04d}"), processed_root, at)
-    return monthly_revenue(ProcessedZone(spark, processed_root).sales.read())
+    zone, processed = RawZone.under(spark, raw_root), ProcessedZone(spark, processed_root)
+    keys = day_keys(*whole_year(year))
+    land_days(source, zone, keys)
+    _clean_landed(source, zone, keys, processed, ["order_id"], at)
+    return monthly_revenue(processed.sales.read())
+
+
+def _clean_landed(
+    source: SalesSource,
+    zone: RawZone,
+    days: Sequence[int],
+    processed: ProcessedZone,
+    keys: Sequence[str],
+    at: datetime | None,
+) -> None:
+    """Append days that have just been landed. Whatever further fields a feed sent are kept."""
+    cleaning = Cleaning(keep_other_fields=not isinstance(source, DataFrame))
+    table = processed.sales.recover()
+    table.widen(cleaning.added_columns)
+    table.append(clean_sales(zone.landed_days(days, cleaning.schema), at, keys))

@@ -34,12 +34,22 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.processed.dimension("dim_customer").read().join(actions, "customer_id")
 
 
+def add_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products, stores and customers, stacked, once every id in the sales has a row."""
+    work = Workspace(spark, data_dir)
+    for name in dimensions.MEMBER_TABLES:
+        snapshot_parquet(work.table(name), work.processed.root, name)
+    dimensions.add_missing_members(
+        work.table("fact_sales"), work.table("dimension_bundles"), work.processed.root
+    )
+    stored = {name: work.processed.dimension(name).read() for name in dimensions.MEMBER_TABLES}
+    members, leading = stack_members(stored), ["table_name", "member_id", "origin"]
+    return members.select(*leading, *members.drop(*leading).columns).fillna({"origin": "stored"})
+
+
 def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest fetch would add, drop or alter among products, stores and customers."""
-    stored = {
-        name: read_table(spark, data_dir, name)
-        for name in ("dim_product", "dim_store", "dim_customer")
-    }
+    stored = {name: read_table(spark, data_dir, name) for name in dimensions.MEMBER_TABLES}
     return dimensions.dimension_changes(stored, read_table(spark, data_dir, "dimension_bundles"))
 
 

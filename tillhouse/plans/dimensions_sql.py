@@ -25,6 +25,23 @@ def _changes(table: str) -> str:
         WHERE change IS NOT NULL"""
 
 
+def _completed(table: str) -> str:
+    key = DIMENSIONS[table].names[0]
+    return f"""
+        SELECT '{table}' AS table_name, {key} AS member_id, origin, * EXCLUDE ({key}, origin)
+        FROM (SELECT *, 'stored' AS origin FROM {table}
+              UNION ALL
+              SELECT * EXCLUDE (fetched_at), if(fetched_at IS NULL, 'placeholder', 'fetched')
+              FROM (SELECT {key} FROM fact_sales WHERE {key} IS NOT NULL
+                    EXCEPT SELECT {key} FROM {table})
+              LEFT JOIN {fetched(table)} USING ({key})
+              QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC) = 1)"""
+
+
+ADD_MISSING_MEMBERS = " UNION ALL BY NAME ".join(
+    map(_completed, ["dim_product", "dim_store", "dim_customer"])
+)
+
 LOAD_DIMENSIONS = " UNION ALL BY NAME ".join(map(_members, DIMENSIONS))
 
 DIMENSION_CHANGES = " UNION ALL ".join(map(_changes, ["dim_product", "dim_store", "dim_customer"]))

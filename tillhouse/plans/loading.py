@@ -9,10 +9,10 @@ from tillhouse.days import day_keys, whole_year
 from tillhouse.jobs import ingest, process
 from tillhouse.operators import cleaning
 from tillhouse.plans.workspace import SALES_YEAR, Workspace
-from tillhouse.schemas import DATED_SALES, FACT_SALES
+from tillhouse.schemas import DATED_SALES, FACT_SALES, OTHER_FIELDS, STRING
 from tillhouse.sinks.exports import publish_feed
 from tillhouse.sources import feed
-from tillhouse.sources.documents import raw_records, read_json_records
+from tillhouse.sources.documents import document_elements, raw_records, read_json_records
 from tillhouse.sources.tables import read_table
 from tillhouse.storage import join_path
 
@@ -77,10 +77,29 @@ def process_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after cleaning every file of the raw zone as its own batch."""
     work = Workspace(spark, data_dir)
     work.restore_raw_files()
-    process.process_raw(spark, work.raw.root, work.processed.root, suffix="")
+    process.process_raw(spark, work.raw.root, work.processed.root)
     return work.processed.sales.read().select("file_id", *STAMPED_SALES)
 
 
+def land_feed_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived feed answers; each record as read back, and what was stored of it."""
+    work = Workspace(spark, data_dir)
+    process.load_answers(work.table("raw_files"), work.raw_root, work.processed.root)
+    texts = F.posexplode_outer(document_elements("body", STRING)).alias("position", "record")
+    landed = work.raw.objects("").select("file_id", texts).dropna(subset="position")
+    coupon = F.try_variant_get(F.parse_json(OTHER_FIELDS), "$.coupon_code", "variant")
+    stored = work.processed.sales.read().withColumn("kept", F.lit(True))
+    return landed.join(stored, ["file_id", "position"], "left").select(
+        *landed.columns,
+        F.isnotnull("kept").alias("kept"),
+        *["sale_id", "order_id", "quantity", "total_amount", "payment_method"],
+        F.when(F.schema_of_variant(coupon) == "STRING", coupon.cast("string")).alias("coupon_code"),
+        F.when(
+            F.col("kept"), F.sort_array(F.json_object_keys(F.coalesce(OTHER_FIELDS, F.lit("{}"))))
+        ).alias("new_fields"),
+    )
+
+
 def backfill_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after cleaning the year's ``.json`` files as one batch."""
     work = Workspace(spark, data_dir)

@@ -11,7 +11,9 @@ from tillhouse.plans.shared_sql import (
     RAW_PATH,
     RECORDS,
     SALES,
+    json_field,
 )
+from tillhouse.schemas import FACT_SALES
 
 HISTORICAL_LOAD_MONTHLY_REVENUE = f"""
 SELECT year(date)::INT AS year, month(date)::INT AS month, count(*) AS sales,
@@ -56,7 +58,21 @@ SELECT date, CASE WHEN files = 0 THEN 'landed' WHEN damaged THEN 'replaced'
 FROM found LEFT JOIN served USING (date)
 """
 
-FILES_PROCESSED_UNSTAMPED = f"SELECT file_id, {DATED_COLUMNS} FROM {FIRST_PER_FILE_AND_ORDER}"
+FILES_PROCESSED_UNSTAMPED = f"""
+SELECT file_id, {DATED_COLUMNS} FROM {FIRST_PER_FILE_AND_ORDER} WHERE ends_with(object_key, '.json')
+"""
+
+# The spelling of the landed texts is open, so they are left out.
+KEPT_OF_LANDED_RECORDS = f"""
+SELECT file_id, position, kept IS NOT NULL AS kept, stored.* EXCLUDE (file_id, position, kept)
+FROM (SELECT file_id, position FROM {RECORDS})
+LEFT JOIN (
+    SELECT file_id, position, true AS kept, sale_id, order_id, quantity, total_amount,
+           payment_method, {json_field("coupon_code", "string")},
+           list_sort([name FOR name IN json_keys(record) IF name NOT IN {FACT_SALES.names}
+                      AND json_type(record, '/' || name) <> 'NULL']) AS new_fields
+    FROM {FIRST_PER_FILE_AND_ORDER}) AS stored USING (file_id, position)
+"""
 
 YEAR_PROCESSED_UNSTAMPED = f"""
 SELECT {DATED_COLUMNS} FROM {RECORDS}

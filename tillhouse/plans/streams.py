@@ -1,17 +1,18 @@
 """The streaming jobs, each fed a whole table out of order with a stop and restart on the way."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.trends import monthly_revenue
-from tillhouse.days import day_keys, whole_year
 from tillhouse.jobs.ingest import land_days
+from tillhouse.operators.dedupe import with_real_date
 from tillhouse.plans.loading import STAMPED_SALES
-from tillhouse.plans.workspace import SALES_YEAR, Workspace
+from tillhouse.plans.workspace import Workspace
+from tillhouse.schemas import DATED_SALES
 from tillhouse.sinks.landing import restore_objects
 from tillhouse.streaming import live_tables, notifications
-from tillhouse.streaming.raw_files import stream_process
+from tillhouse.streaming.raw_files import reject_blank_files, stream_process
+from tillhouse.streaming.uploads import accepted_versions, track_uploads
 
 
 def stream_process_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,28 +20,46 @@ def stream_process_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     for objects in work.deliveries("raw_files"):
         restore_objects(objects, work.raw)
-        stream_process(
-            spark, work.raw_root, work.processed.root, work.progress, suffix=""
-        )
+        stream_process(spark, work.raw_root, work.processed.root, work.progress)
+    reject_blank_files(spark, work.raw_root, work.processed.root)
     return work.processed.sales.read().select("file_id", *STAMPED_SALES)
 
 
 def stream_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue after landing the year in two halves, with the stream cleaning each day."""
+    """Monthly revenue after landing all days with sales in two halves, as the stream cleans each."""
     work = Workspace(spark, data_dir)
-    first_day, last_day = whole_year(SALES_YEAR)
-    for half in ((first_day, date(SALES_YEAR, 6, 30)), (date(SALES_YEAR, 7, 1), last_day)):
-        land_days(work.table("fact_sales"), work.raw, day_keys(*half))
+    days = with_real_date(work.table("fact_sales").select("date_id").distinct())
+    keys = sorted(day.date_id for day in days.collect())
+    for half in (keys[: len(keys) // 2], keys[len(keys) // 2 :]):
+        land_days(work.table("fact_sales"), work.raw, half)
         stream_process(spark, work.raw_root, work.processed.root, work.progress)
     return monthly_revenue(work.processed.sales.read())
 
 
+def stream_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table when the uploads of a folder are versions of one object."""
+    work = Workspace(spark, data_dir)
+    folder = F.regexp_extract("object_key", r"(?s)\A(.*/)?", 1)
+    work.replay(
+        lambda objects: track_uploads(objects, work.processed.root, work.progress, folder),
+        "raw_files",
+    )
+    accepted = accepted_versions(spark, work.processed.root).read()
+    current = accepted.groupBy(F.col("object_key").alias("folder")).agg(
+        F.max(F.struct("landed_at", "file_id")).file_id.alias("file_id"),
+        F.count("*").alias("versions"),
+    )
+    stored = work.processed.sales.read().join(current.hint("rebalance"), "file_id", "left")
+    return stored.select(*current.columns, *DATED_SALES.names)
+
+
 def process_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after running the cleaning job for every notification."""
     work = Workspace(spark, data_dir)
+    archive = notifications.in_archive(work.table("raw_files"))
     work.replay(
         lambda events: notifications.process_notified(
-            events, lambda: work.table("raw_files"), work.processed.root, work.progress
+            events, archive, work.processed.root, work.progress
         ),
         "file_events",
     )

@@ -2,8 +2,10 @@
 
 from tillhouse.plans.shared_sql import (
     CUSTOMER_SALES,
+    DATED_COLUMNS,
     DATED_SALES,
     DOCUMENTS,
+    FIRST_PER_FILE_AND_ORDER,
     LATEST_RECORDS,
     RECORDS,
     SALES,
@@ -21,11 +23,19 @@ _EVENTS = """(
 STREAM_LANDED_DAYS = f"""
 SELECT year(date)::INT AS year, month(date)::INT AS month, count(*) AS sales,
        coalesce(sum(quantity), 0)::BIGINT AS units, sum(cents)::BIGINT AS revenue_cents
-FROM (SELECT * FROM {SALES} WHERE year(date) = 2025
+FROM (SELECT * FROM {DATED_SALES}
       QUALIFY row_number() OVER (PARTITION BY date, order_id ORDER BY sale_id) = 1)
 GROUP BY ALL
 """
 
+STREAM_RESENT_FILES = f"""
+SELECT folder, file_id, versions, {DATED_COLUMNS}
+FROM (SELECT regexp_extract(object_key, '(?s)^.*/') AS folder, count(*) AS versions,
+             last(file_id ORDER BY landed_at, file_id) AS file_id
+      FROM {DOCUMENTS} WHERE records IS NOT NULL AND ends_with(object_key, '.json') GROUP BY 1)
+JOIN {FIRST_PER_FILE_AND_ORDER} USING (file_id)
+"""
+
 PROCESS_NOTIFIED_FILES = f"""
 SELECT event_id, object_key, file_id,
        CASE WHEN starts_with(object_key, 'dimensions/')
@@ -34,7 +44,9 @@ SELECT event_id, object_key, file_id,
             ELSE 'processed' END AS status,
        CASE WHEN status = 'processed' THEN len(records) ELSE 0 END AS records_read,
        CASE WHEN status = 'processed' THEN coalesce(orders, 0) ELSE 0 END AS rows_appended
-FROM {_EVENTS} LEFT JOIN {DOCUMENTS} USING (object_key)
+FROM {_EVENTS}
+LEFT JOIN (SELECT * FROM {DOCUMENTS} QUALIFY row_number() OVER (
+    PARTITION BY object_key ORDER BY landed_at DESC, file_id DESC) = 1) USING (object_key)
 LEFT JOIN (SELECT file_id, count(DISTINCT [order_id]) AS orders FROM {RECORDS} GROUP BY file_id)
      USING (file_id)
 """

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import revenue, sale_count
-from tillhouse.jobs import maintenance
+from tillhouse.frames import union_all
+from tillhouse.functions.columns import or_zero
+from tillhouse.functions.money import sale_cents
+from tillhouse.jobs import erasure, maintenance
 from tillhouse.jobs.process import Cleaning, process_objects
 from tillhouse.jobs.summary import MonthlySummary
 from tillhouse.operators.cleaning import as_processed
 from tillhouse.plans.workspace import Workspace
 from tillhouse.schemas import DATED_SALES, STRING, struct_of
+from tillhouse.sinks.snapshots import snapshot_parquet
+from tillhouse.sources.documents import explode_records, parse_fields
 
 
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +74,30 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.load(work.table("fact_sales"))
     summary.refresh(work.table("raw_files"))
     return summary.read()
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both zones still hold of each customer id after those in Sweden have been erased."""
+    work = Workspace(spark, data_dir)
+    work.restore_raw_files()
+    work.store_sales()
+    customers = work.table("dim_customer")
+    snapshot_parquet(customers, work.processed.root, "dim_customer")
+    erasure.erase_customers(customers.where("country = 'Sweden'"), work.raw_root, work.processed.root)
+
+    raw = explode_records(parse_fields(work.raw.objects("", unfinished=True), "customer_id"))
+    mentions = [
+        work.processed.dimension("dim_customer").read().select("customer_id", F.lit(1).alias("member")),
+        raw.select("customer_id", "position"),
+        work.processed.sales.read().select("customer_id", sale_cents().alias("cents")),
+    ]
+    return (
+        union_all(mentions)
+        .groupBy("customer_id")
+        .agg(
+            (F.count("member") > 0).alias("in_dimension"),
+            F.count("position").alias("raw_records"),
+            F.count("cents").alias("sales"),
+            or_zero(F.sum("cents")).alias("revenue_cents"),
+        )
+    )

@@ -69,3 +69,15 @@ FROM (SELECT date, store_id, cents, 0 AS added FROM {SALES}
 WHERE date IS NOT NULL
 GROUP BY ALL
 """
+
+ERASE_CUSTOMERS = f"""
+WITH erased AS (SELECT customer_id AS erased_id FROM dim_customer WHERE country = 'Sweden'),
+mentions AS (
+    SELECT customer_id, 1 AS member FROM dim_customer WHERE country IS DISTINCT FROM 'Sweden'
+    UNION ALL BY NAME SELECT customer_id, position FROM {RECORDS}
+    UNION ALL BY NAME SELECT customer_id, cents FROM {SALES})
+SELECT CASE WHEN erased_id IS NULL THEN customer_id END AS customer_id,
+       count(member) > 0 AS in_dimension, count(position) AS raw_records, count(cents) AS sales,
+       coalesce(sum(cents), 0)::BIGINT AS revenue_cents
+FROM mentions LEFT JOIN erased ON customer_id = erased_id GROUP BY 1
+"""

@@ -109,6 +109,16 @@ DATED_SALES = combined(
 )
 
 # The stored fact table. ``invalid_date_id`` keeps a key that is no date, so cleaning loses nothing.
+# ``landed_at``, ``file_id`` and ``position`` say where in the raw zone a row came from.
 PROCESSED_SALES = combined(
-    DATED_SALES, struct_of(processed_timestamp=TIMESTAMP, file_id=BIGINT, invalid_date_id=BIGINT)
+    DATED_SALES,
+    struct_of(
+        processed_timestamp=TIMESTAMP,
+        file_id=BIGINT,
+        invalid_date_id=BIGINT,
+        landed_at=TIMESTAMP,
+        position=INT,
+    ),
 )
+# An optional column of it: the non-null feed fields that nobody declared, as one JSON object.
+OTHER_FIELDS = "other_fields"

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import key_parts
 from tillhouse.functions.json_text import KEEP_NULLS
 from tillhouse.operators.payloads import PAGE_RECORDS, bundle_pages
 from tillhouse.sizing import balanced_write
@@ -38,10 +37,11 @@ def publish_bundle(
 
 
 def publish_feed(sales: DataFrame, address: str) -> None:
-    """Lay out sales by day, so that the folder can be read as a feed without any server."""
-    year, month, day = key_parts("date_id")
-    can_be_requested = year.between(1000, 9999) & month.between(1, 12) & day.between(1, 31)
-    by_day = sales.where(can_be_requested).withColumn("date", F.col("date_id"))
+    """Lay out sales by date key, so that the folder can be read as a feed without any server.
+
+    Every key is served, also one that is no date. Only a sale without a key cannot be asked for.
+    """
+    by_day = sales.dropna(subset="date_id").withColumn("date", F.col("date_id"))
     writer = by_day.hint("rebalance", "date").write.partitionBy("date")
     writer = writer.options(partitionOverwriteMode="static", **KEEP_NULLS)
     with balanced_write(sales):

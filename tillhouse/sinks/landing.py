@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
+from tillhouse.functions.columns import quotient
 from tillhouse.functions.dates import folder_columns
-from tillhouse.functions.json_text import KEEP_NULLS
-from tillhouse.operators.payloads import to_json_records
-from tillhouse.schemas import FACT_SALES
+from tillhouse.operators.payloads import PAGE_RECORDS
 from tillhouse.session import parallelism
 from tillhouse.sizing import balanced_write
 from tillhouse.sources.raw_zone import RawZone
-from tillhouse.storage import Location
+from tillhouse.storage import Location, materialize
 
 Layout = Literal["lines", "array"]
 
@@ -28,40 +27,39 @@ _KEY_ESCAPES = {"%": "%25", ":": "%3A", "@": "%40", r"(?<![^/])\.": "%2E", "(?<!
 
 
 def land_raw(
-    sales: DataFrame,
-    zone: RawZone,
-    keys: Sequence[int],
-    layout: Layout = "lines",
-    is_by_day: bool = False,
-) -> None:
-    """Replace the folders of the given days with the sales, each row going to its ``day_key``.
+    records: DataFrame, zone: RawZone, keys: Sequence[int], layout: Layout = "lines"
+) -> dict[int, int]:
+    """Replace the folders of the given days with the ``record`` texts, each under its ``day_key``.
 
     Other days are left alone, and nothing is replaced unless all rows could be written. A day
     without rows gets an empty array, which clears its older data and shows that it was landed.
     ``lines`` writes JSON Lines; ``array`` writes pages that are one JSON array each, for consumers
-    that read a file whole. Lines that already come day by day, ``is_by_day``, are not shuffled.
+    that read a file whole. Returns each day's number of lines or pages.
     """
-    if layout == "lines":
-        rows = sales.select("day_key", *FACT_SALES.names)
-        rows = rows if is_by_day else rows.hint("rebalance", "day_key")
-    elif layout == "array":
-        pages = to_json_records(sales, ["day_key"], fields=FACT_SALES.names)
-        rows = pages.select("day_key", "payload")
-    else:
+    if layout not in ("lines", "array"):
         raise ValueError(f"unknown layout {layout!r}")
-
+    lines = records if layout == "lines" else _pages(records)
+    # The sketch has room for every day, so its counts are exact.
+    counts = F.expr(f"approx_top_k(day_key, {len(keys)}, {2 * len(keys) + 8}) AS days")
     observation = Observation()
-    writer = _day_writer(rows.observe(observation, F.collect_set("day_key").alias("days")))
-    with balanced_write(rows):
-        if layout == "lines":
-            writer.options(maxRecordsPerFile=PART_RECORDS, **KEEP_NULLS).json(zone.root)
-        else:
-            writer.option("maxRecordsPerFile", 1).text(zone.root)
-
-    if empty_days := sorted(set(keys).difference(observation.get["days"])):
+    writer = _day_writer(lines.observe(observation, counts))
+    with balanced_write(records):
+        writer.option("maxRecordsPerFile", PART_RECORDS if layout == "lines" else 1).text(zone.root)
+
+    landed = dict.fromkeys(keys, 0) | dict(observation.get["days"])
+    if empty_days := [key for key in keys if not landed[key]]:
         days = literal_rows(zone.spark, "day_key", empty_days, "long")
         days = days.repartition(min(len(empty_days), parallelism(zone.spark)))
-        _day_writer(days.withColumn("payload", F.lit("[]"))).text(zone.root)
+        _day_writer(days.withColumn("record", F.lit("[]"))).text(zone.root)
+    return landed
+
+
+def _pages(records: DataFrame) -> DataFrame:
+    """Runs of a day's records as arrays. They are numbered once and stored, so retries agree."""
+    numbered = materialize(records.withColumn("number", F.monotonically_increasing_id()))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "record"))).record
+    page = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("record")
+    return numbered.groupBy("day_key", quotient("number", PAGE_RECORDS)).agg(page).select(records.columns)
 
 
 def _day_writer(rows: DataFrame) -> DataFrameWriter:
@@ -74,8 +72,7 @@ def restore_objects(objects: DataFrame, zone: RawZone) -> None:
     """Write archived raw objects back as files, from the executors, so they can be processed again.
 
     Each goes to its key's folder as ``<file_id>@<name>``, so ids survive and equal keys do not
-    collide. Characters that would hide a file or lead out of the zone are percent-encoded. A file
-    appears whole, and a retried task writes the same bytes to the same name.
+    collide. Characters that would hide a file or lead out of the zone are percent-encoded.
     """
     safe_key = F.col("object_key")
     for pattern, escape in _KEY_ESCAPES.items():
@@ -83,6 +80,14 @@ def restore_objects(objects: DataFrame, zone: RawZone) -> None:
     name = F.regexp_replace(
         safe_key, F.lit(r"(?s)\A(.*/)?"), F.concat(F.lit("$1"), "file_id", F.lit("@"))
     )
+    write_files(objects.select(name.alias("name"), "body"), zone)
+
+
+def write_files(texts: DataFrame, zone: RawZone) -> None:
+    """Write each ``body`` under its ``name``, from the executors.
+
+    A file appears or changes whole, and a retried task writes the same bytes to the same name.
+    """
     destination = Location(zone.spark, zone.root)
     destination.make_folder()
     root_uri = destination.arrow_uri
@@ -92,12 +97,14 @@ def restore_objects(objects: DataFrame, zone: RawZone) -> None:
         draft_name = f".draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"], strict=True):
-                folder = f"{root}/{name}".rpartition("/")[0]
+                folder, _, base = f"{root}/{name}".rpartition("/")
                 files.create_dir(folder)
                 with files.open_output_stream(f"{folder}/{draft_name}") as stream:
                     stream.write(body.as_buffer())
+                # On a local disk Spark keeps a checksum beside its files, and ignores an empty one.
+                if base.startswith("part-") and files.get_file_info(f"{folder}/.{base}.crc").is_file:
+                    files.open_output_stream(f"{folder}/.{base}.crc").close()
                 files.move(f"{folder}/{draft_name}", f"{root}/{name}")
             yield batch.select(["name"])
 
-    written = objects.select(name.alias("name"), "body").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    texts.mapInArrow(write, "name string").write.format("noop").mode("append").save()

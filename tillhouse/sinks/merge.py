@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import conform
-from tillhouse.operators.dedupe import keep_last
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.sinks.table import ParquetTable
 
@@ -20,39 +19,14 @@ def append_missing(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) ->
     table.append(not_matching(rows, table.read(), keys))
 
 
-def partitions_affected(table: ParquetTable, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The partitions that the changes go to, and those in which their keys are stored now."""
+def upsert(table: ParquetTable, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Insert or replace rows; ``changes`` has one row per key, which may move to another partition."""
     columns = table.partition_by
     leaving = matching(table.read(), changes, keys)
-    return table.partitions_of(changes.select(*columns).union(leaving.select(*columns)))
-
-
-def merged(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
-) -> DataFrame:
-    """Stored rows after the changes. With ``newest_by``, a change only wins if it is newer."""
-    changes = conform(changes, stored.schema)
-    if newest_by:
-        return keep_last(stored.union(changes), keys, newest_by)
-    return not_matching(stored, changes, keys).union(changes)
-
-
-def upsert(
-    table: ParquetTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    newest_by: Sequence[str] = (),
-    keys_move: bool = False,
-) -> None:
-    """Insert or replace rows; ``changes`` has one row per key.
-
-    Set ``keys_move`` if a change can put a key in another partition than the one it is stored in.
-    """
-    partitions = (
-        partitions_affected(table, changes, keys) if keys_move else table.partitions_of(changes)
-    )
+    partitions = table.partitions_of(changes.select(*columns).union(leaving.select(*columns)))
     if table.stored(partitions):
-        table.replace(merged(table.read(partitions), changes, keys, newest_by), partitions)
+        staying = not_matching(table.read(partitions), changes, keys)
+        table.replace(staying.union(conform(changes, staying.schema)), partitions)
     elif partitions:
         table.append(changes)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.days import key_of, months_touched
 from tillhouse.functions.dates import date_to_key
+from tillhouse.functions.text import storable_name
 from tillhouse.operators.dedupe import keep_last
 from tillhouse.schemas import (
     BIGINT,
@@ -26,11 +27,14 @@ from tillhouse.storage import join_path
 
 BY_MONTH = ("year", "month")
 DIMENSIONS_FOLDER = "dimensions"
+# The order of the stored versions of a sale.
+VERSION_ORDER = ("processed_timestamp", "landed_at", "file_id", "position", "order_id")
 
 REJECTED_FILES = struct_of(
     file_id=BIGINT, object_key=STRING, landed_at=TIMESTAMP, size_bytes=BIGINT, year=INT
 )
 REJECTED_PAGES = struct_of(bundle_id=BIGINT, fetched_at=TIMESTAMP, path=STRING, size_bytes=BIGINT)
+MERGED_VERSIONS = struct_of(sale_id=BIGINT, landed_at=TIMESTAMP, file_id=BIGINT)
 LOAD_LOG = struct_of(date=DATE, records=BIGINT, processed_timestamp=TIMESTAMP)
 
 
@@ -62,8 +66,12 @@ class ProcessedZone:
     def load_log(self) -> ParquetTable:
         return self.table("load_log", LOAD_LOG)
 
+    @property
+    def merged_versions(self) -> ParquetTable:
+        return self.table("merged_versions", MERGED_VERSIONS)
+
     def dimension(self, name: str, schema: StructType | None = None) -> ParquetTable:
-        return self.table(f"{DIMENSIONS_FOLDER}/{name}", schema or DIMENSIONS[name])
+        return self.table(dimension_folder(name), schema or DIMENSIONS[name])
 
     def sales_between(self, first_day: date, last_day: date) -> DataFrame:
         """The stored sales of a date range. Other months are neither listed nor opened."""
@@ -75,11 +83,7 @@ class ProcessedZone:
 
     def current_sales(self) -> DataFrame:
         """Each stored sale's latest version in the feed's own shape, as the reports take it."""
-        latest = keep_last(
-            self.sales.read().dropna(subset="sale_id"),
-            ["sale_id"],
-            ["processed_timestamp", "file_id"],
-        )
+        latest = keep_last(self.sales.read().dropna(subset="sale_id"), ["sale_id"], VERSION_ORDER)
         date_id = F.coalesce(date_to_key("date"), "invalid_date_id")
         return latest.withColumn("date_id", date_id).select(FACT_SALES.names)
 
@@ -88,6 +92,11 @@ class ProcessedZone:
         return {"fact_sales": self.sales, **{name: self.dimension(name) for name in DIMENSIONS}}
 
 
+def dimension_folder(name: str) -> str:
+    """Where a table of any name is stored below a zone's root."""
+    return f"{DIMENSIONS_FOLDER}/{storable_name(name)}"
+
+
 def month_partitions(first_day: date, last_day: date) -> list[str]:
     """The month partitions that a date range touches."""
     return [f"year={year}/month={month}" for year, month in months_touched(first_day, last_day)]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.json_text import KEEP_NULLS
-from tillhouse.sinks.processed_zone import DIMENSIONS_FOLDER, ProcessedZone
+from tillhouse.sinks.processed_zone import ProcessedZone, dimension_folder
 from tillhouse.storage import join_path
 
 
 def snapshot_json(table: DataFrame, raw_root: str, name: str) -> None:
     """Replace a dimension's raw snapshot with JSON Lines in which nulls are written out."""
-    path = join_path(raw_root, DIMENSIONS_FOLDER, name)
+    path = join_path(raw_root, dimension_folder(name))
     table.write.options(**KEEP_NULLS).mode("overwrite").json(path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
 from tillhouse.sizing import balanced_write
-from tillhouse.storage import Location, OwnFolder, join_path, listed_files, literal_path
+from tillhouse.storage import Location, OwnFolder, join_path, literal_path
 
 WHOLE_TABLE = ""
 
@@ -38,6 +38,7 @@ class ParquetTable:
     path: str
     declared: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -70,6 +71,10 @@ class ParquetTable:
         """Those of the partitions that exist; by default the whole table, if it does."""
         return _existing(Location(self.spark, self.path), partitions)
 
+    def partitions(self) -> list[str]:
+        """All stored partitions."""
+        return self._partitions_below(Location(self.spark, self.path))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong."""
         folders = rows.select(*self.partition_by).distinct().select(self._partition_name())
@@ -135,12 +140,14 @@ class ParquetTable:
         ]
         return F.concat_ws("/", *levels)
 
+    def _partitions_below(self, root: Location) -> list[str]:
+        levels = [f"{name}=*" for name in self.partition_by]
+        folders = Location(self.spark, join_path(literal_path(root.path), *levels)).matches()
+        return ["/".join(folder.split("/")[-len(levels) :]) for folder in folders]
+
     def _refuse_other_partitions(self, staged: Location, partitions: Sequence[str]) -> None:
         """A stray row would replace everything that is stored in its partition."""
-        depth = len(self.partition_by)
-        files = listed_files(self._scan(staged))
-        written = {"/".join(name.split("/")[-depth - 1 : -1]) for name in files}
-        if strays := written.difference(partitions):
+        if strays := set(self._partitions_below(staged)).difference(partitions):
             raise ValueError(f"rows belong in partitions that are not replaced: {sorted(strays)}")
 
     def _publish(self, staged: Location, partitions: Sequence[str]) -> None:
@@ -160,9 +167,12 @@ class ParquetTable:
     ) -> None:
         """Write few files per partition; the rebalance splits a hot partition among tasks."""
         if file_number is None:
-            arranged = conform(rows, self.schema).hint("rebalance", *self.partition_by)
+            keys = *self.partition_by, *self.sort_by[:1]
+            arranged = conform(rows, self.schema).hint("rebalance", *keys)
         else:
             arranged = conform(rows.repartition(*self.partition_by, file_number), self.schema)
+        if self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with balanced_write(rows):
             arranged.write.option("partitionOverwriteMode", "static").parquet(
                 path, mode, list(self.partition_by)

@@ -4,15 +4,14 @@ Pages are rows with ``bundle_id``, ``fetched_at`` and ``body``; those that share
 one fetch. The ``tables`` list is unreliable and is ignored.
 """
 
-import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from tillhouse.functions.columns import evaluate_once
 from tillhouse.functions.dates import text_to_date
 from tillhouse.functions.json_text import (
     STANDARD_JSON,
@@ -20,13 +19,20 @@ from tillhouse.functions.json_text import (
     text_fields_checked,
     wire_type,
 )
+from tillhouse.functions.text import storable_name
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.schemas import DATE, DIMENSIONS, STRING, combined, struct_of
+from tillhouse.schemas import BIGINT, BOOLEAN, DATE, DIMENSIONS, DOUBLE, STRING, combined, struct_of
 from tillhouse.sources.feed import BUNDLE_RESOURCE, Feed, fetch_bundle
 from tillhouse.storage import join_path, materialize
 
 # The order in which dimension records were fetched.
 FETCH_ORDER = ("fetched_at", "bundle_id", "position")
+# Parquet cannot store a table without columns, so one whose rows have no fields gets this one.
+NO_COLUMNS = "%%"
+
+# The kinds of variant that each inferred type can hold, the narrowest first.
+_KINDS_OF_TYPES = {BIGINT: {"BIGINT"}, DOUBLE: {"BIGINT", "DECIMAL", "DOUBLE"}, BOOLEAN: {"BOOLEAN"}}
+_STRING_THAT_LOOKS_NESTED = r'[\[,:]\s*+"(?: |\\[nrt])*+(?:[{\[]|\\u00[0257])'
 
 # Pages as a table, a feed, an HTTP(S) address, or the path of files that hold one page each.
 BundleSource = DataFrame | Feed | str
@@ -53,19 +59,37 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("fetched_at") == pages.agg(F.max("fetched_at")).scalar())
 
 
-def page_records(tables: Mapping[str, StructType] = DIMENSIONS) -> Column:
-    """Per table, the record texts in a page's ``body``; null unless it is JSON with ``data``."""
-    lists = struct_of(**dict.fromkeys(tables, ArrayType(STRING)))
+def split_pages(pages: DataFrame) -> DataFrame:
+    """One row for each page and ``table_name``, with the ``texts`` of that array's objects.
+
+    An element that is no object is null, so the others keep their positions. A page without tables
+    has one row without a name. A page ``is_good`` if it is JSON with ``data``, and equal pages have
+    the same ``digest``.
+    """
 
-    def by_table(data: Column) -> Column:
-        entries = [part for name in tables for part in (F.lit(name), data[name])]
-        return F.when(data.isNotNull(), F.create_map(entries))
+    def data_as(value_type: DataType) -> Column:
+        return parse_document("body", struct_of(data=MapType(STRING, value_type)))["data"]
 
-    return evaluate_once(parse_document("body", struct_of(data=lists))["data"], by_table)
+    # Read as text, a string that holds JSON looks like that JSON. The few pages that have such a
+    # string are read once more as variants, which tell the two apart.
+    kinds = F.when(F.col("body").rlike(_STRING_THAT_LOOKS_NESTED), data_as(VariantType()))
+    elements = F.try_variant_get(F.col("kinds")[F.col("table_name")], "$", "array<variant>")
+    texts = F.from_json("array_text", ArrayType(STRING), STANDARD_JSON)
+    checked = F.zip_with(
+        texts, elements, lambda text, element: F.when(F.to_json(element).startswith("{"), text)
+    )
+    return (
+        pages.withColumns({"data": data_as(STRING), "kinds": kinds})
+        .withColumns({"digest": F.sha2("body", 256), "size_bytes": F.octet_length("body")})
+        .withColumn("is_good", F.isnotnull("data"))
+        .select("*", F.explode_outer("data").alias("table_name", "array_text"))
+        .withColumn("texts", F.when(F.isnull("kinds"), texts).otherwise(checked))
+        .drop("body", "data", "kinds", "array_text")
+    )
 
 
-def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> DataFrame:
-    """Every record with an integer id: its origin, ``table_name``, ``member_id`` and attributes.
+def member_records(split: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> DataFrame:
+    """Each record of split pages with an integer id: origin, ``table_name``, ``member_id``, fields.
 
     All tables are parsed in one pass and stacked; columns of other tables are null, as are absent
     and mistyped fields. Unparsable pages give no rows.
@@ -85,8 +109,8 @@ def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIO
         if (owners := [owner for owner, table in tables.items() if name in table.names[1:]])
     ]
     return (
-        pages.select("*", F.explode(page_records(tables)).alias("table_name", "texts"))
-        .select("*", F.posexplode("texts").alias("position", "text"))
+        split.where(F.col("table_name").isin(*tables))
+        .select("*", F.posexplode_outer("texts").alias("position", "text"))
         # The generator keeps the id filter from being pushed down and parsing each record again.
         .withColumn("wire", F.explode(F.array(parsed)))
         .withColumn("record", F.struct(text_fields_checked(F.col("wire"), wire)))
@@ -95,10 +119,10 @@ def member_records(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIO
     )
 
 
-def fetched_members(pages: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> DataFrame:
+def fetched_members(split: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> DataFrame:
     """One row per fetch, table and member: the member's last record in that fetch."""
     keys = ["fetched_at", "table_name", "member_id"]
-    return keep_last(member_records(pages, tables), keys, FETCH_ORDER)
+    return keep_last(member_records(split, tables), keys, FETCH_ORDER)
 
 
 def members_of(members: DataFrame, name: str, schema: StructType, *extra: str) -> DataFrame:
@@ -112,43 +136,57 @@ def members_of(members: DataFrame, name: str, schema: StructType, *extra: str) -
 def fetched_table(pages: DataFrame, name: str) -> DataFrame:
     """One dimension as each fetch lists it, with ``fetched_at``. Other tables are skipped."""
     schema = DIMENSIONS[name]
-    return members_of(fetched_members(pages, {name: schema}), name, schema, "fetched_at")
+    members = fetched_members(split_pages(pages), {name: schema})
+    return members_of(members, name, schema, "fetched_at")
 
 
-def undeclared_tables(pages: DataFrame, declared: Iterable[str]) -> dict[str, DataFrame]:
-    """The pages' other tables, with inferred schemas. They have no known id, so only copies go.
+def undeclared_tables(split: DataFrame, declared: Iterable[str]) -> dict[str, DataFrame]:
+    """The other tables of split pages, whole: equal pages count once, but equal rows all stay.
 
-    Their names become folder names, so any that is not a plain identifier is passed over.
+    A table has a column for every field name in any of its rows. By its non-null values, a column is
+    bigint, double or boolean, or else text in which other values are JSON. Names that Spark could
+    not store or tell apart are percent-encoded.
     """
-    data = parse_document("body", struct_of(data=MapType(STRING, STRING)))["data"]
     name = F.col("table_name")
-    records = (
-        pages.select(F.explode(data).alias("table_name", "records"))
-        .where(~name.isin(*declared) & name.rlike(r"\A[A-Za-z]\w*\z"))
-        .select(name, F.explode(F.from_json("records", ArrayType(STRING))).alias("text"))
-        .where(F.col("text").startswith('{"') & F.try_parse_json("text").isNotNull())
-    )
-    schemas = records.groupBy(name).agg(F.schema_of_variant_agg(F.try_parse_json("text")))
-    return {
-        table: records.where(name == table)
-        .distinct()
-        .select(F.inline(F.array(F.from_json("text", _storable(schema)))))
-        for table, schema in schemas.collect()
-    }
+    arrays = split.where(F.isnotnull("texts") & ~name.isin(list(declared)))
+    names = sorted(table for (table,) in arrays.select(name).distinct().collect())
+    if not names:
+        return {}
+    fields = F.from_json("text", MapType(STRING, VariantType()), STANDARD_JSON).alias("fields")
+    once = arrays.dropDuplicates(["digest", "table_name"]).select(name, F.explode("texts").alias("text"))
+    records = materialize(once.where(F.col("text").startswith("{"))).select(name, fields)
+
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    kinds = records.select(name, F.explode("fields")).groupBy(name, "key").agg(F.collect_set(kind))
+    columns: dict[str, dict[str, DataType]] = {table: {} for table in names}
+    for table, field, found in sorted(kinds.collect()):
+        columns[table][field] = _column_type(set(found) - {"VOID"})
+    return {table: records.where(name == table).select(_typed(columns[table])) for table in names}
+
+
+def _column_type(kinds: set[str]) -> DataType:
+    fitting = [data_type for data_type, held in _KINDS_OF_TYPES.items() if kinds and kinds <= held]
+    return fitting[0] if fitting else STRING
+
+
+def _typed(columns: Mapping[str, DataType]) -> list[Column]:
+    spellings = Counter(field.lower() for field in columns)
+    typed = [
+        F.col("fields").getItem(field).cast(data_type).alias(storable_name(field, spellings[field.lower()] == 1))
+        for field, data_type in columns.items()
+    ]
+    return typed or [F.lit(None).cast(STRING).alias(NO_COLUMNS)]
 
 
-def _storable(variant_schema: str) -> str:
-    """An inferred schema with doubles for fractions, and text for fields that are always null."""
-    for inferred, stored in ((r"DECIMAL\(\d+,\d+\)", "DOUBLE"), ("VOID|VARIANT", "STRING")):
-        variant_schema = re.sub(rf"\b(?:{inferred})(?=[,>])", stored, variant_schema)
-    return variant_schema.replace("OBJECT<", "STRUCT<")
+def tables_of(split: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> dict[str, DataFrame]:
+    """Every table of one fetch's split pages, by name. The declared ones are parsed in one pass."""
+    members = materialize(fetched_members(split, tables)) if tables else None
+    declared = {name: members_of(members, name, schema) for name, schema in tables.items()}
+    return declared | undeclared_tables(split, tables)
 
 
 def read_table_bundle(
     spark: SparkSession, bundle: BundleSource, tables: Mapping[str, StructType] = DIMENSIONS
 ) -> dict[str, DataFrame]:
-    """Every table of a bundle's latest fetch, by name. The declared ones are parsed in one pass."""
-    pages = latest_fetch(read_pages(spark, bundle))
-    members = materialize(fetched_members(pages, tables))
-    declared = {name: members_of(members, name, schema) for name, schema in tables.items()}
-    return declared | undeclared_tables(pages, tables)
+    """Every table of a bundle's latest fetch, by name."""
+    return tables_of(materialize(split_pages(latest_fetch(read_pages(spark, bundle)))), tables)

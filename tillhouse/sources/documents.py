@@ -8,12 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tillhouse.functions.columns import ColumnOrName, as_column, evaluate_once
-from tillhouse.functions.json_text import parse_document, text_fields_checked, wire_type
+from tillhouse.functions.json_text import (
+    STANDARD_JSON,
+    parse_document,
+    text_fields_checked,
+    wire_type,
+)
 from tillhouse.operators.dedupe import keep_first, keep_last
-from tillhouse.schemas import FACT_SALES, only, struct_of
+from tillhouse.schemas import FACT_SALES, OTHER_FIELDS, STRING, only, struct_of
 
 WRAPPER_KEY = "array"
 # The order in which records reached the raw zone.
@@ -35,29 +40,44 @@ def is_wrapped(body: ColumnOrName) -> Column:
 
 
 def document_elements(
-    body: ColumnOrName, element: DataType, wrapper_key: str = WRAPPER_KEY
+    body: ColumnOrName, element: DataType, wrapper_key: str = WRAPPER_KEY, dialect: dict = STANDARD_JSON
 ) -> Column:
     """The objects of a document; null if the body is anything but a whole array of objects."""
     array = ArrayType(element)
-    unwrapped = parse_document(body, struct_of(**{wrapper_key: array}))[wrapper_key]
+    unwrapped = parse_document(body, struct_of(**{wrapper_key: array}), dialect)[wrapper_key]
     return evaluate_once(
-        F.when(is_wrapped(body), unwrapped).otherwise(parse_document(body, array)),
+        F.when(is_wrapped(body), unwrapped).otherwise(parse_document(body, array, dialect)),
         lambda elements: F.when(~F.exists(elements, F.isnull), elements),
     )
 
 
-def parse_documents(objects: DataFrame, schema: StructType = FACT_SALES) -> DataFrame:
+def parse_documents(
+    objects: DataFrame, schema: StructType = FACT_SALES, dialect: dict = STANDARD_JSON
+) -> DataFrame:
     """Replace ``body`` with ``size_bytes``, ``wrapped`` and ``records``, null for a rejected body.
 
     A body that is cut off or has another shape is rejected whole. In a good one, absent and
-    mistyped fields are null and fields outside the schema are dropped. Text fields stay variants
-    until the records become rows, where compiled code checks them much faster.
+    mistyped fields are null. Fields outside the schema are dropped, unless it has the column
+    ``other_fields`` for them. Text fields stay variants until the records become rows, where
+    compiled code checks them much faster.
     """
+    declared = [name for name in schema.names if name != OTHER_FIELDS]
+    records = document_elements("body", wire_type(only(schema, declared)), dialect=dialect)
+
+    def with_others(record: Column, fields: Column) -> Column:
+        others = F.map_filter(
+            fields, lambda name, value: ~name.isin(declared) & (F.schema_of_variant(value) != "VOID")
+        )
+        return record.withField(OTHER_FIELDS, F.nullif(F.to_json(others), F.lit("{}")))
+
+    if OTHER_FIELDS in schema.names:
+        every_field = document_elements("body", MapType(STRING, VariantType()), dialect=dialect)
+        records = F.zip_with(records, every_field, with_others)
     return objects.withColumns(
         {
             "size_bytes": F.octet_length("body").cast("long"),
             "wrapped": is_wrapped("body"),
-            "records": document_elements("body", wire_type(schema)),
+            "records": records,
         }
     ).drop("body")
 

@@ -3,18 +3,20 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.days import day_keys
 from tillhouse.functions.dates import key_to_date
-from tillhouse.schemas import FACT_SALES
+from tillhouse.functions.json_text import KEEP_NULLS, SPARK_JSON
+from tillhouse.schemas import FACT_SALES, only
 from tillhouse.session import parallelism
 from tillhouse.sources import transport
+from tillhouse.sources.documents import explode_records, parse_documents
 from tillhouse.storage import Location, join_path, materialize
 
 # Tasks carry the transport code with them, so executors need not have the package installed.
@@ -23,19 +25,26 @@ cloudpickle.register_pickle_by_value(transport)
 SALES_RESOURCE = "sales"
 BUNDLE_RESOURCE = "dimension_tables"
 REQUEST_TIMEOUT_SECONDS = 10.0
-RECORDS_PER_BATCH = 10_000
+# Each day is a task of its own until every core has this many; then days share tasks.
+TASKS_PER_CORE = 4
+# An answer is dealt out for parsing and writing in shares of this size.
+BYTES_PER_SHARE = 32 << 20
 
 
 @dataclass(frozen=True)
 class Feed:
     """An HTTP(S) address, or a folder that ``publish_feed`` wrote.
 
-    ``send`` replaces the built-in transports, for instance to add authentication.
+    ``timeout`` limits each wait for the feed, so a large, healthy day never fails; ``deadline``
+    limits all waits of a request together. ``send`` replaces the built-in transports, for instance
+    to add authentication.
     """
 
     address: str
     timeout: float = REQUEST_TIMEOUT_SECONDS
     send: transport.Transport | None = None
+    deadline: float | None = None
+    max_record_bytes: int = transport.MAX_RECORD_BYTES
 
     @property
     def is_folder(self) -> bool:
@@ -58,23 +67,54 @@ def fetch_days(spark: SparkSession, source: SalesSource, keys: Sequence[int]) ->
     if isinstance(source, DataFrame):
         wanted = F.expr(f"date_id IN ({', '.join(f'{key:d}' for key in keys) or 'NULL'})")
         return source.where(wanted).select(F.col("date_id").alias("day_key"), *FACT_SALES.names)
+    records = explode_records(_parsed(_served_records(spark, source, keys), FACT_SALES))
+    return records.select("day_key", *FACT_SALES.names)
+
+
+def fetch_records(spark: SparkSession, source: SalesSource, keys: Sequence[int]) -> DataFrame:
+    """:func:`fetch_days` with each sale as the JSON text that was sent, its ``record``.
+
+    The rows are arranged by day, and a large day is shared among tasks.
+    """
+    if isinstance(source, DataFrame):
+        sales = fetch_days(spark, source, keys).hint("rebalance", "day_key")
+        return sales.select("day_key", F.to_json(F.struct(FACT_SALES.names), KEEP_NULLS).alias("record"))
+    checked = _parsed(_served_records(spark, source, keys), only(FACT_SALES, ["sale_id"]))
+    return checked.select("day_key", F.when(F.size("records") > 0, F.col("text")).alias("record"))
+
+
+def _served_records(spark: SparkSession, source: Feed | str, keys: Sequence[int]) -> DataFrame:
+    """Each record's ``text``. Only the download of a day is one task; its blocks are dealt out."""
     feed = Feed(source) if isinstance(source, str) else source
     send, url = feed.endpoint(spark, SALES_RESOURCE)
-    timeout, keys = feed.timeout, list(keys)
+    limits, longest, keys = (feed.timeout, feed.deadline), feed.max_record_bytes, list(keys)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key in (keys[place] for batch in batches for place in batch["id"].to_pylist()):
-            records = transport.array_elements(
-                transport.request(send, f"{url}?date={key}", timeout)
-            )
-            while texts := list(islice(records, RECORDS_PER_BATCH)):
-                yield pa.record_batch({"day_key": pa.repeat(key, len(texts)), "record": texts})
-
-    tasks = max(min(len(keys), parallelism(spark)), 1)
-    served = spark.range(len(keys), numPartitions=tasks).mapInArrow(
-        fetch, "day_key long, record string"
+            answer = transport.request(send, f"{url}?date={key}", *limits)
+            sent = 0
+            for lines in transport.as_json_lines(answer, longest):
+                share = pa.array([sent // BYTES_PER_SHARE], pa.int32())
+                yield pa.record_batch({"day_key": [key], "share": share, "lines": [lines[:-1].decode()]})
+                sent += len(lines)
+
+    workers = parallelism(spark)
+    tasks = max(min(len(keys), TASKS_PER_CORE * workers), 1)
+    return (
+        spark.range(len(keys), numPartitions=tasks)
+        .mapInArrow(fetch, "day_key long, share int, lines string")
+        .repartitionById(workers, F.pmod(F.hash("day_key"), workers) + F.col("share"))
+        .select("day_key", F.explode(F.split("lines", "\n")).alias("text"))
+        .withColumn("text", F.trim("text"))
     )
-    return served.select("day_key", F.inline(F.array(F.from_json("record", FACT_SALES))))
+
+
+def _parsed(served: DataFrame, schema: StructType) -> DataFrame:
+    """Each record as a document of its own. One that is not valid JSON fails the read."""
+    documents = served.withColumn("body", F.concat(F.lit("["), "text", F.lit("]")))
+    damage = F.raise_error(F.concat(F.lit("the feed sent a damaged record for "), "day_key"))
+    parsed = parse_documents(documents, schema, SPARK_JSON)
+    return parsed.withColumn("records", F.coalesce("records", damage))
 
 
 def read_daily_feed(
@@ -92,11 +132,11 @@ def read_daily_feed(
 def fetch_bundle(spark: SparkSession, feed: Feed) -> DataFrame:
     """The feed's dimension bundle as one page, stored at once so that it is requested once."""
     send, url = feed.endpoint(spark, BUNDLE_RESOURCE)
-    timeout = feed.timeout
+    limits = feed.timeout, feed.deadline
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            body = "".join(transport.request(send, url, timeout))
+            body = b"".join(transport.request(send, url, *limits)).decode()
             yield pa.record_batch({"bundle_id": batch["id"], "body": [body]})
 
     page = spark.range(1, numPartitions=1).mapInArrow(fetch, "bundle_id long, body string")

@@ -2,54 +2,56 @@
 
 Its ``year=YYYY/month=MM/day=DD/`` folders hold two kinds of file:
 
-* *landed* part files, written by the ingest jobs. They are line-based, so Spark splits them freely;
-* *delivered* documents from other producers, one JSON array each, which may be damaged.
+* *landed* part files, written by the ingest jobs: ``part-<number>-<write id>.c<number>.txt``, with
+  one record, or one page of records, of JSON on each line, so that Spark splits them freely;
+* *delivered* documents from other producers, one JSON array each, which may be damaged. They count
+  only if their name ends in ``.json``, so none is ever taken for a landed part.
 
 A delivered file named ``<id>@<name>`` was restored from an archive and keeps its id and key.
 """
 
 from __future__ import annotations
 
-import re
 from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.frames import conform, no_rows, union_all
+from tillhouse.frames import no_rows, union_all
 from tillhouse.functions.dates import folder_digits
+from tillhouse.functions.json_text import SPARK_JSON
 from tillhouse.functions.text import percent_decode
-from tillhouse.schemas import (
-    BIGINT,
-    BOOLEAN,
-    FACT_SALES,
-    RAW_FILES,
-    STRING,
-    TIMESTAMP,
-    combined,
-    struct_of,
-)
-from tillhouse.session import default_settings
-from tillhouse.sources.documents import raw_records
-from tillhouse.storage import Location, join_path, listed_files, literal_path
+from tillhouse.schemas import FACT_SALES, STRING, TIMESTAMP, struct_of
+from tillhouse.session import default_settings, parallelism
+from tillhouse.sizing import MAX_TASK_BYTES
+from tillhouse.sources.documents import explode_records, parse_documents, raw_records
+from tillhouse.sources.files import list_files, look_up_files, with_bodies
+from tillhouse.storage import Location, Scratch, join_path, literal_path, materialize_measured
 
 SALES_FOLDER = "fact_sales"
 JSON_SUFFIX = ".json"
 
-_PART_FILE_GLOB = "part-*{.,-}c[0-9][0-9][0-9]*.{json,txt}"
-_PART_FILE = r"/part-[^/]*[.-]c[0-9]{3}[^/]*\.(json|txt)$"
+_PART_FILE_GLOB = "part-[0-9]*-????????-????-????-????-????????????.c[0-9]*.txt"
+_PART_FILE = r"(^|/)part-[0-9][^/]*-[^/]{8}(-[^/]{4}){3}-[^/]{12}\.c[0-9][^/]*\.txt\z"
 _RESTORED_NAME = r"(^|/)(-?[0-9]+)@(?=[^/]*\z)"
-_WHOLE_FILES = struct_of(file_path=STRING, landed_at=TIMESTAMP, body=STRING)
+_LINES = struct_of(object_key=STRING, landed_at=TIMESTAMP, body=STRING)
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 # No file is too old for a stream, and one that is gone has been replaced by a later landing.
 _STREAM_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": "true"}
-# No level of the zone has the 32 folders from which Spark would list on the executors by default.
-_LIST_IN_PARALLEL = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "8"}
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A stored table of files, with their total size and the number of either kind."""
+
+    files: DataFrame
+    size_bytes: int
+    landed: int
+    delivered: int
 
 
 @dataclass(frozen=True)
@@ -57,134 +59,153 @@ class RawZone:
     """The folder that holds the ``year=`` folders. Keys and paths are relative to it.
 
     A path that ends in ``.json`` is one file. Any other path is a folder at any depth, the empty
-    path being the root. Only the files below the path are listed and read. Delivered files count if
-    their name ends in ``suffix``, which keeps out unfinished uploads; the empty suffix takes all.
+    path being the root. Only the files below the path are listed and read.
     """
 
     spark: SparkSession
     root: str
-    suffix: str = JSON_SUFFIX
 
     @classmethod
-    def under(cls, spark: SparkSession, raw_root: str, suffix: str = JSON_SUFFIX) -> RawZone:
+    def under(cls, spark: SparkSession, raw_root: str) -> RawZone:
         """The sales part of a raw root, which is kept apart from its dimension snapshots."""
-        return cls(spark, join_path(raw_root, SALES_FOLDER), suffix)
+        return cls(spark, join_path(raw_root, SALES_FOLDER))
 
     def exists(self, path: str) -> bool:
         return bool(self._resolved([path]))
 
-    def read(self, path: str, schema: StructType = FACT_SALES) -> tuple[DataFrame, DataFrame]:
-        """The delivered files below a path as raw objects, and the records of the landed ones."""
-        files, names = self._listing(path)
-        has_landed = any(re.search(_PART_FILE, name) for name in names)
-        landed = self.landed(*([path] if has_landed else []), schema=schema)
-        return self._objects(files, names, self._delivered_file), landed
+    def files(self, *paths: str) -> DataFrame:
+        """The files below the paths, as the executors list them."""
+        return list_files(self._location, self._resolved(paths), share_at="day=")
 
-    def landed(self, *paths: str, schema: StructType = FACT_SALES) -> DataFrame:
-        """The records of landed files, with their folder's ``day_key`` and a ``file_id``.
+    def stream_files(self, max_files: int | None = None) -> DataFrame:
+        """:meth:`files` as a stream of new names, at most ``max_files`` to a batch."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **_STREAM_OPTIONS)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        depth = len(list(filter(None, self._location.uri.split("/"))))
+        name = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", "")
+        return reader.load(literal_path(self.root), "binaryFile", _BINARY_FILE).select(
+            percent_decode(name).alias("name"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("length").alias("size_bytes"),
+        )
 
-        All parts of one landed day count as one file, however many tasks wrote them.
-        """
-        found = self._resolved(paths)
-        if not found:
-            return no_rows(self.spark, combined(schema, struct_of(day_key=BIGINT, file_id=BIGINT)))
-        return _landed_records(self.spark.read, found, schema)
+    def measured(self, files: DataFrame, scratch: Scratch | None = None) -> Listing:
+        """Store a table of files, so that retried tasks see the same ones, and size it up."""
+        store = scratch.store_measured if scratch else materialize_measured
+        kinds = F.count_if(_is_landed()), F.count_if(~_is_landed())
+        return Listing(*store(files, F.sum("size_bytes"), *kinds))
 
-    def landed_days(self, keys: Sequence[int]) -> DataFrame:
-        """:meth:`landed` for the given day keys."""
-        return self.landed(*covering_folders(keys))
+    def texts(self, listing: Listing) -> DataFrame:
+        """Every listed file with its ``body`` as it is stored, and whether it ``is_landed``."""
+        return self._texts(listing.files, listing, F.lit(True))
 
-    def objects(self, *paths: str) -> DataFrame:
-        """Landed and delivered files alike as raw objects, told apart by ``is_landed``.
+    def opened(self, listing: Listing) -> DataFrame:
+        """Every listed file as a raw object. The body of a landed part is its records as an array."""
+        return _as_objects(self.texts(listing))
 
-        The body of a landed part is its records as an array.
-        """
-        return self._objects(*self._listing(*paths), f"{re.escape(self.suffix)}$|{_PART_FILE}")
+    def objects(self, *paths: str, unfinished: bool = False) -> DataFrame:
+        """:meth:`opened` for the files below the paths; for ``unfinished`` uploads on request."""
+        files = self.files(*paths).where(_is_landed() | _is_document() | F.lit(unfinished))
+        return self.opened(self.measured(files))
+
+    def delivered(self, listing: Listing) -> DataFrame:
+        """The delivered files as raw objects. Unfinished uploads get no body, which rejects them."""
+        files = listing.files.where(~_is_landed())
+        objects = _as_objects(self._texts(files, listing, _is_document())).drop("name", "is_landed")
+        return objects if listing.delivered else no_rows(self.spark, objects.schema)
+
+    def named(self, keys: DataFrame) -> DataFrame:
+        """The files that are now stored under some ``object_key`` values, as raw objects."""
+        files = look_up_files(self._location, keys.select(F.col("object_key").alias("name")))
+        return _as_objects(with_bodies(files, self._location, _is_document())).drop("name")
 
     def blank_files(self) -> DataFrame:
-        """The delivered files of zero bytes as raw objects. A stream passes over these."""
-        return self._described(self._blank(*self._listing(""), self._delivered_file))
+        """The files of zero bytes, described as raw objects."""
+        blank = self.files("").where("size_bytes = 0").withColumn("body", F.lit(""))
+        return _as_objects(blank).withColumn("size_bytes", F.lit(0))
 
-    def stream_landed(self, schema: StructType = FACT_SALES) -> DataFrame:
-        """:meth:`landed` as a stream of arriving files."""
-        reader = self.spark.readStream.options(**_STREAM_OPTIONS)
-        return _landed_records(reader, self._pattern(""), schema)
+    def landed_lines(self, *paths: str, schema: StructType = FACT_SALES) -> DataFrame:
+        """Each line of the landed files as a parsed document, with its folder's ``day_key``.
 
-    def stream_delivered(self, max_files: int | None = None) -> DataFrame:
-        """The delivered files as a stream of raw objects, at most ``max_files`` to a batch."""
-        reader = self.spark.readStream.options(**_STREAM_OPTIONS)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        files = _whole_files(reader, self._pattern(""))
-        return self._described(files.where(F.col("file_path").rlike(self._delivered_file)))
+        All parts of one landed day have one ``file_id``, however many tasks wrote them.
+        """
+        return parse_documents(self._lines(paths), schema, SPARK_JSON)
 
-    @property
-    def _delivered_file(self) -> str:
-        return f"^(?!.*{_PART_FILE}).*{re.escape(self.suffix)}$"
+    def landed(self, *paths: str, schema: StructType = FACT_SALES) -> DataFrame:
+        """The records of landed files that are known to be sound. A damaged line fails the read."""
+        damage = F.raise_error(F.concat(F.lit("a landed line is damaged in "), "object_key"))
+        lines = self.landed_lines(*paths, schema=schema)
+        records = explode_records(lines.withColumn("records", F.coalesce("records", damage)))
+        return records.select(*schema.names, "day_key", "file_id", "landed_at")
+
+    def landed_days(self, keys: Sequence[int], schema: StructType = FACT_SALES) -> DataFrame:
+        """:meth:`landed` for the given day keys."""
+        return self.landed(*covering_folders(keys), schema=schema)
+
+    def landings_opened_by(self, listing: Listing, schema: StructType) -> DataFrame | None:
+        """:meth:`landed_lines` of the whole days whose first part is listed, if there can be any.
 
-    @cached_property
-    def _name_in_zone(self) -> Column:
-        depth = len(list(filter(None, Location(self.spark, self.root).uri.split("/"))))
-        return percent_decode(F.regexp_replace("file_path", rf"^(?:[^/]+/+){{{depth}}}", ""))
+        So each landed day belongs to exactly one batch, however its parts fall into batches.
+        """
+        if not listing.landed:
+            return None
+        parts = listing.files.where(_is_landed()).select(F.col("name").alias("object_key"))
+        folders = parts.select(F.substring_index("object_key", "/", 3)).distinct()
+        lines = self._lines([folder for (folder,) in folders.collect()])
+        firsts = lines.groupBy("file_id").agg(F.min("object_key").alias("object_key"))
+        # There is one landing for each day of the calendar at most.
+        opened = F.broadcast(firsts.join(parts, "object_key", "left_semi"))
+        return parse_documents(lines.join(opened, "file_id", "left_semi"), schema, SPARK_JSON)
 
-    def _pattern(self, path: str) -> str:
-        pattern = literal_path(join_path(self.root, path))
-        if not path.endswith(JSON_SUFFIX):
-            return pattern
-        folder, _, name = pattern.rpartition("/")
-        return f"{folder}/{{,*[0-9]@}}{name}"
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.root)
 
     def _resolved(self, paths: Sequence[str]) -> list[str]:
-        """The files and folders that the paths select, ready for a reader."""
-        patterns = [Location(self.spark, self._pattern(path)) for path in paths]
-        return [literal_path(match) for pattern in patterns for match in pattern.matches()]
-
-    def _listing(self, *paths: str) -> tuple[DataFrame, list[str]]:
-        """A scan of all files below the paths, and the names that Spark listed for it."""
-        found = self._resolved(paths)
-        if not found:
-            return no_rows(self.spark, _WHOLE_FILES), []
-        with default_settings(self.spark, _LIST_IN_PARALLEL):
-            files = _whole_files(self.spark.read, found)
-        return files, listed_files(files)
-
-    def _objects(self, files: DataFrame, names: list[str], wanted: str) -> DataFrame:
-        if not any(re.search(wanted, name) for name in names):
-            return no_rows(self.spark, combined(RAW_FILES, struct_of(is_landed=BOOLEAN)))
-        filled = files.where(F.col("file_path").rlike(wanted))
-        return self._described(filled.union(self._blank(files, names, wanted)))
-
-    def _blank(self, files: DataFrame, names: list[str], wanted: str) -> DataFrame:
-        """The wanted files of zero bytes, which Spark lists but gives no row for."""
-        names = [name for name in names if re.search(wanted, name)]
-        if not names:
-            return no_rows(self.spark, _WHOLE_FILES)
-        listed = self.spark.createDataFrame(pa.table({"file_path": names}))
-        scanned = files.select(self._name_in_zone.alias("scanned"))
-        blank = listed.join(scanned, self._name_in_zone == F.col("scanned"), "left_anti")
-        return conform(blank.withColumn("body", F.lit("")), _WHOLE_FILES)
-
-    def _described(self, files: DataFrame) -> DataFrame:
-        name, body = F.col("name"), F.col("body")
-        restored_id = F.regexp_extract(name, _RESTORED_NAME, 2).try_cast("long")
-        restored_key = percent_decode(F.regexp_replace(name, _RESTORED_NAME, "$1"))
-        is_landed = F.col("file_path").rlike(_PART_FILE)
-        lines = F.replace(F.btrim(body, F.lit("\n")), F.lit("\n"), F.lit(","))
-        as_array = F.when(is_landed & body.startswith("{"), F.concat(F.lit("["), lines, F.lit("]")))
-        return files.withColumn("name", self._name_in_zone).select(
-            F.coalesce(restored_id, F.xxhash64(name, "landed_at")).alias("file_id"),
-            F.when(restored_id.isNotNull(), restored_key).otherwise(name).alias("object_key"),
-            "landed_at",
-            as_array.otherwise(body).alias("body"),
-            is_landed.alias("is_landed"),
-        )
+        """The files and folders that the paths select. A file may have been restored with an id."""
+        found = []
+        for path in (path.strip("/") for path in paths):
+            folder, slash, name = path.rpartition("/")
+            if name.endswith(JSON_SUFFIX):
+                pattern = f"{literal_path(join_path(self.root, folder))}/{{,*[0-9]@}}{literal_path(name)}"
+                matches = Location(self.spark, pattern).matches()
+                found += [folder + slash + match.rpartition("/")[2] for match in matches]
+            elif (self._location / path).exists():
+                found.append(path)
+        return found
+
+    def _texts(self, files: DataFrame, listing: Listing, wanted: Column) -> DataFrame:
+        tasks = max(parallelism(self.spark), listing.size_bytes // MAX_TASK_BYTES)
+        dealt = files.repartition(max(min(tasks, listing.landed + listing.delivered), 1))
+        return with_bodies(dealt, self._location, wanted).withColumn("is_landed", _is_landed())
+
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        found = [literal_path(join_path(self.root, path)) for path in self._resolved(paths)]
+        lines = no_rows(self.spark, _LINES)
+        if found:
+            tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)}
+            with default_settings(self.spark, tasks):
+                text = self.spark.read.text(found, recursiveFileLookup=True, pathGlobFilter=_PART_FILE_GLOB)
+            line = F.col("value")
+            lines = text.select(
+                F.substring_index("_metadata.file_path", "/", -4),
+                "_metadata.file_modification_time",
+                F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]"))),
+            ).toDF(*_LINES.names)
+        # This runs for every record, so the path is cut without regular expressions.
+        write_id = F.substring_index(F.substring_index("object_key", "-", -2), ".", 1)
+        file_id = F.xxhash64(F.substring_index("object_key", "/", 3), write_id)
+        return lines.withColumns({"day_key": folder_digits("object_key"), "file_id": file_id})
 
 
 def read_raw(spark: SparkSession, input_path: str, schema: StructType = FACT_SALES) -> DataFrame:
     """The records of one raw file, or of all good files below a folder at any depth."""
     root, path = split_input_path(input_path)
-    delivered, landed = RawZone(spark, root).read(path, schema)
-    return union_all([raw_records(delivered, schema), landed]).select(schema.names)
+    zone = RawZone(spark, root)
+    listing = zone.measured(zone.files(path))
+    landed = [zone.landed(path, schema=schema)] if listing.landed else []
+    return union_all([raw_records(zone.delivered(listing), schema), *landed]).select(schema.names)
 
 
 def split_input_path(input_path: str) -> tuple[str, str]:
@@ -213,28 +234,25 @@ def covering_folders(keys: Sequence[int]) -> list[str]:
     return folders
 
 
-def _whole_files(reader, paths: str | list[str]) -> DataFrame:
-    files = reader.load(paths, format="binaryFile", schema=_BINARY_FILE, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _is_landed() -> Column:
+    return F.col("name").rlike(_PART_FILE)
 
 
-def _landed_records(reader, paths: str | list[str], schema: StructType) -> DataFrame:
-    records = reader.json(
-        paths,
-        schema=schema,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-        pathGlobFilter=_PART_FILE_GLOB,
-    )
-    # This runs for every record, so the path is cut once and without regular expressions.
-    write_id = F.substring_index(F.substring_index("key", "-", -2), ".", 1)
-    return (
-        records.withColumn("key", F.substring_index("_metadata.file_path", "/", -4))
-        .withColumn("day_key", folder_digits("key"))
-        .withColumn("file_id", F.xxhash64(F.substring_index("key", "/", 3), write_id))
-        .drop("key")
+def _is_document() -> Column:
+    return F.col("name").endswith(JSON_SUFFIX)
+
+
+def _as_objects(texts: DataFrame) -> DataFrame:
+    name, body = F.col("name"), F.col("body")
+    restored_id = F.regexp_extract(name, _RESTORED_NAME, 2).try_cast("long")
+    restored_key = percent_decode(F.regexp_replace(name, _RESTORED_NAME, "$1"))
+    lines = F.replace(F.btrim(body, F.lit("\n")), F.lit("\n"), F.lit(","))
+    as_array = F.when(_is_landed() & body.startswith("{"), F.concat(F.lit("["), lines, F.lit("]")))
+    return texts.select(
+        F.coalesce(restored_id, F.xxhash64(name, "landed_at")).alias("file_id"),
+        F.when(restored_id.isNotNull(), restored_key).otherwise(name).alias("object_key"),
+        "landed_at",
+        as_array.otherwise(body).alias("body"),
+        _is_landed().alias("is_landed"),
+        name,
     )

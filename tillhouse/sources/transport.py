@@ -3,9 +3,8 @@
 A transport takes a URL and a time limit and returns the status code and the body's blocks.
 """
 
-import codecs
-import json
 import re
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -13,18 +12,17 @@ from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
+import numpy as np
 from pyarrow import fs
 
 Transport = Callable[[str, float], tuple[int, Iterator[bytes]]]
 
 BLOCK_BYTES = 1 << 20
-# Far above any real record; reaching it means that the answer is not JSON.
-MAX_RECORD_CHARS = 16 << 20
+MAX_RECORD_BYTES = 64 << 20
 
-_FIRST_OBJECT = re.compile(r"\s*\[\s*(?=\{)")
-_NEXT_OBJECT = re.compile(r"\s*,\s*(?=\{)")
-_EMPTY_ARRAY = re.compile(r"\s*\[\s*\]\s*")
-_ARRAY_END = re.compile(r"\s*\]\s*")
+_NESTING = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
+_OBJECT_LINES = re.compile(rb"(?: *+\{.*\} *+\n)*+")
+_BREAKS_AS_SPACES = bytes.maketrans(b"\t\r\n", b"   ")
 
 
 class FeedError(RuntimeError):
@@ -64,38 +62,77 @@ def _blocks(stream) -> Iterator[bytes]:
         yield from iter(partial(stream.read, BLOCK_BYTES), b"")
 
 
-def request(transport: Transport, url: str, timeout: float) -> Iterator[str]:
-    """The text of a successful answer, block by block. No wait may last longer than ``timeout``."""
-    waiter = ThreadPoolExecutor(max_workers=1)
+def request(
+    transport: Transport, url: str, timeout: float, deadline: float | None = None
+) -> Iterator[bytes]:
+    """The blocks of a successful answer.
+
+    No wait may last longer than ``timeout`` seconds. With a ``deadline``, all waits together may not
+    last longer than that; the time that the caller spends on the blocks does not count.
+    """
+    waiter, left = ThreadPoolExecutor(max_workers=1), float("inf") if deadline is None else deadline
+
+    def awaited(call: Callable, *arguments):
+        nonlocal left
+        limit, start = min(timeout, left), time.monotonic()
+        try:
+            return waiter.submit(call, *arguments).result(max(limit, 0))
+        except TimeoutError as error:
+            if limit < timeout:
+                raise FeedError(f"{url} did not finish within {deadline} seconds") from error
+            raise FeedError(f"{url} did not answer within {timeout} seconds") from error
+        finally:
+            left -= time.monotonic() - start
+
     try:
-        status, blocks = waiter.submit(transport, url, timeout).result(timeout)
+        status, blocks = awaited(transport, url, timeout)
         if status != HTTPStatus.OK:
             raise FeedError(f"{url} answered with status {status}")
-        awaited = iter(lambda: waiter.submit(next, blocks, None).result(timeout), None)
-        yield from codecs.iterdecode(awaited, "utf-8")
-    except TimeoutError as error:
-        raise FeedError(f"{url} did not answer within {timeout} seconds") from error
+        yield from iter(lambda: awaited(next, blocks, None), None)
     finally:
         waiter.shutdown(wait=False)
 
 
-def array_elements(blocks: Iterator[str]) -> Iterator[str]:
-    """The text of each object in a JSON array, holding only about one block in memory."""
-    decoder = json.JSONDecoder()
-    next_object, ending = _FIRST_OBJECT, _EMPTY_ARRAY
-    text = ""
+def as_json_lines(blocks: Iterator[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[bytes]:
+    """A JSON array of objects as blocks of lines, one object on each, without parsing them.
+
+    Only the commas between the objects and the white space around values change. About one block,
+    or one longer record, is held in memory.
+    """
+    rest, searched, is_open, is_empty = b"", 0, False, True
     for block in blocks:
-        text += block
-        done = 0
-        while separator := next_object.match(text, done):
-            try:
-                _, done = decoder.raw_decode(text, separator.end())
-            except json.JSONDecodeError:
-                break
-            yield text[separator.end() : done]
-            next_object, ending = _NEXT_OBJECT, _ARRAY_END
-        text = text[done:]
-        if len(text) > MAX_RECORD_CHARS:
-            break
-    if not ending.fullmatch(text):
-        raise FeedError(f"the answer is not a complete JSON array of objects near {text[:60]!r}")
+        rest += block
+        if not is_open and (rest := rest.lstrip()):
+            _expect(rest.startswith(b"["), rest)
+            rest, is_open = rest[1:], True
+        # A long record is searched again only when it has doubled.
+        if len(rest) >= min(2 * searched, max_record_bytes):
+            lines, rest = _leading_records(rest)
+            if (searched := len(rest)) > max_record_bytes:
+                raise FeedError(f"a record is longer than the limit of {max_record_bytes} bytes")
+            if lines:
+                is_empty = False
+                yield lines
+    _expect(rest.rstrip().endswith(b"]"), rest)
+    if (rest := rest.rstrip()[:-1].strip()) or not is_empty:
+        lines, rest = _leading_records(rest + b",")
+        _expect(not rest, rest)
+        yield lines
+
+
+def _leading_records(text: bytes) -> tuple[bytes, bytes]:
+    """The values that a comma follows, as lines, and the text after them."""
+    plain = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+    quoted = np.logical_xor.accumulate(plain == ord('"'))
+    depths = np.cumsum(_NESTING.take(plain) * ~quoted, dtype=np.int32)
+    commas = np.flatnonzero((plain == ord(",")) & ~quoted & (depths == 0))
+    end = commas.max(initial=-1) + 1
+    lines = bytearray(text[:end].translate(_BREAKS_AS_SPACES))
+    np.frombuffer(lines, np.uint8)[commas] = ord("\n")
+    _expect(_OBJECT_LINES.fullmatch(lines) and not (quoted & (plain < ord(" "))).any(), text)
+    return bytes(lines), text[end:]
+
+
+def _expect(condition: object, near: bytes) -> None:
+    if not condition:
+        raise FeedError(f"the answer is not a complete JSON array of objects near {near[:60]!r}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,13 +31,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path) if re.search(r"[\\*?\[\]{}]", path) else path
 
 
-def listed_files(rows: DataFrame) -> list[str]:
-    """The same as ``rows.inputFiles()``, fetched in one call rather than two for each file."""
-    scala = rows.sparkSession._jvm.scala
-    names = scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
-    return names.split("\n") if names else []
-
-
 class Location:
     """A path on any file system that Spark can reach. For markers and listings, not for data."""
 
@@ -151,9 +144,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also counting the rows in the same pass."""
+    return materialize_measured(rows, F.count("*"))
+
+
+def materialize_measured(
+    rows: DataFrame, *totals: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple:
+    """The stored rows, and whole-number aggregates from the same pass that are 0 without rows."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    named = [total.alias(f"total_{place}") for place, total in enumerate(totals)]
+    stored = store(rows.observe(observation, *named))
+    return stored, *(value or 0 for value in observation.get.values())
 
 
 @contextmanager
@@ -193,11 +194,8 @@ class Scratch:
         return stored
 
     def store_measured(self, rows: DataFrame, *totals: Column) -> tuple:
-        """The stored rows and whole-number aggregates from the same pass, 0 without rows."""
-        observation = Observation()
-        named = [total.alias(f"total_{place}") for place, total in enumerate(totals)]
-        stored = self.store(rows.observe(observation, *named))
-        return stored, *(value or 0 for value in observation.get.values())
+        """:func:`materialize_measured` for a table that lasts as long as the block."""
+        return materialize_measured(rows, *totals, store=self.store)
 
     def release(self, stored: DataFrame) -> None:
         """Remove a stored table before the block ends."""

@@ -1,75 +1,107 @@
-"""Stored tables that streams keep current. Each batch rewrites only the partitions it changes."""
+"""Stored tables that streams keep current, at a cost that follows the batch and not the history.
 
+Small tables of totals get each batch's amounts added. Large tables with a row for each customer,
+product or sale get only a batch's own rows, in a :class:`~tillhouse.sinks.batch_log.BatchLog`.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.analytics.measures import revenue, sale_count, summed, units
 from tillhouse.functions.dates import key_to_date
-from tillhouse.operators.cleaning import with_date_partitions, with_month
+from tillhouse.functions.money import sale_cents
 from tillhouse.operators.dedupe import keep_last, with_real_date
 from tillhouse.operators.joins import with_attributes
 from tillhouse.schemas import (
     BIGINT,
     DATE,
     DIM_PRODUCT,
-    DOUBLE,
     INT,
     STRING,
     TIMESTAMP,
     combined,
     struct_of,
 )
-from tillhouse.sinks.merge import add_totals, append_missing, merged, partitions_affected, upsert
+from tillhouse.sinks.batch_log import BatchLog
+from tillhouse.sinks.merge import add_totals
 from tillhouse.sinks.processed_zone import BY_MONTH
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.sources.bundles import FETCH_ORDER, member_records, members_of
+from tillhouse.sources.bundles import FETCH_ORDER, member_records, members_of, split_pages
 from tillhouse.sources.documents import LANDING_ORDER, explode_records, last_landed, parse_fields
 from tillhouse.storage import join_path, staged
-from tillhouse.streaming.runner import BatchHandler, Progress, first_arrivals
+from tillhouse.streaming.runner import Progress
 
-# Tables keyed by an id are partitioned by runs of ids, wrapped around a fixed number of folders.
-IDS_PER_SHARD = 1_000_000
-SHARDS = 1024
+_LAST_PURCHASE = ["last_date", "last_sale_id", "last_store_id", "last_device_type"]
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A live table's name, its columns, and the partition columns that it adds for storage."""
+class LiveTotals:
+    """Sums by a date and further ``keys``, stored by month."""
 
     name: str
-    columns: StructType
-    partition_by: tuple[str, ...]
+    keys: StructType
+    measures: tuple[str, ...]
 
     def stored(self, spark: SparkSession, root: str) -> ParquetTable:
-        schema = combined(self.columns, struct_of(**dict.fromkeys(self.partition_by, INT)))
-        return ParquetTable(spark, join_path(root, self.name), schema, self.partition_by)
+        measures = dict.fromkeys([*self.measures, "last_batch"], BIGINT)
+        schema = combined(self.keys, struct_of(**measures, year=INT, month=INT))
+        return ParquetTable(spark, join_path(root, self.name), schema, BY_MONTH)
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The totals, without those whose sales have all been withdrawn."""
+        totals = self.stored(spark, root).read().where("sales != 0")
+        return totals.select(*self.keys.names, *self.measures)
+
+    def add(self, amounts: DataFrame, root: str, batch_id: int) -> None:
+        """Add a batch's amounts, which have one row for each key. A replay adds nothing."""
+        day = self.keys.names[0]
+        by_month = amounts.withColumns({"year": F.year(day), "month": F.month(day)})
+        with staged(by_month) as rows:
+            table = self.stored(rows.sparkSession, root).recover()
+            add_totals(table, rows, [*self.keys.names, *BY_MONTH], batch_id)
+
+
+@dataclass(frozen=True)
+class LiveRows:
+    """One row for each value of the first column, which ``reduce`` makes of all batches' rows."""
+
+    name: str
+    columns: StructType
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def stored(self, spark: SparkSession, root: str) -> BatchLog:
+        path = join_path(root, self.name)
+        return BatchLog(spark, path, self.columns, self.columns.names[0], self.reduce)
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
-        return self.stored(spark, root).read().select(self.columns.names)
+        return self.stored(spark, root).read()
+
+
+def _merged_profiles(profiles: DataFrame) -> DataFrame:
+    merged = profiles.groupBy("customer_id").agg(
+        summed("sales"),
+        summed("revenue_cents"),
+        F.min("first_date").alias("first_date"),
+        F.max(F.struct(_LAST_PURCHASE)).alias("latest"),
+    )
+    return merged.select("*", "latest.*")
 
 
-STORE_REVENUE = LiveTable(
-    "daily_store_revenue",
-    struct_of(date=DATE, store_id=BIGINT, sales=BIGINT, units=BIGINT, revenue_cents=BIGINT),
-    BY_MONTH,
+STORE_REVENUE = LiveTotals(
+    "daily_store_revenue", struct_of(date=DATE, store_id=BIGINT), ("sales", "units", "revenue_cents")
 )
-WEEKLY_DEMAND = LiveTable(
+WEEKLY_DEMAND = LiveTotals(
     "weekly_demand",
-    struct_of(
-        period_end=DATE,
-        subcategory=STRING,
-        country=STRING,
-        sales=BIGINT,
-        units=BIGINT,
-        last_batch=BIGINT,
-    ),
-    BY_MONTH,
+    struct_of(period_end=DATE, subcategory=STRING, country=STRING),
+    ("sales", "units"),
 )
-CUSTOMER_PROFILES = LiveTable(
+CORRECTED_REVENUE = LiveTotals("corrected_revenue", struct_of(date=DATE), ("sales", "revenue_cents"))
+CUSTOMER_PROFILES = LiveRows(
     "customer_profiles",
     struct_of(
         customer_id=BIGINT,
@@ -81,68 +113,51 @@ CUSTOMER_PROFILES = LiveTable(
         last_store_id=BIGINT,
         last_device_type=STRING,
     ),
-    ("shard",),
+    _merged_profiles,
 )
-CORRECTED_REVENUE = LiveTable(
-    "corrected_revenue", struct_of(date=DATE, sales=BIGINT, revenue_cents=BIGINT), BY_MONTH
-)
-LATEST_VERSIONS = LiveTable(
+LATEST_VERSIONS = LiveRows(
     "latest_sale_versions",
     struct_of(
-        sale_id=BIGINT,
-        date=DATE,
-        total_amount=DOUBLE,
-        landed_at=TIMESTAMP,
-        file_id=BIGINT,
-        position=INT,
+        sale_id=BIGINT, date=DATE, cents=BIGINT, landed_at=TIMESTAMP, file_id=BIGINT, position=INT
     ),
-    BY_MONTH,
+    last_landed,
 )
-CURRENT_PRODUCTS = LiveTable(
+CURRENT_PRODUCTS = LiveRows(
     "current_products",
     combined(DIM_PRODUCT, struct_of(fetched_at=TIMESTAMP, bundle_id=BIGINT, position=INT)),
-    ("shard",),
+    lambda products: keep_last(products, ["product_id"], FETCH_ORDER),
 )
 
 
 def track_store_revenue(sales: DataFrame, root: str, progress: Progress) -> StreamingQuery:
     """Keep :data:`STORE_REVENUE` current, counting repeats once and late sales in their own day."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.groupBy(key_to_date("date_id").alias("date"), "store_id")
+        STORE_REVENUE.add(by_day.agg(sale_count(), units(), revenue()), root, batch_id)
+
     wanted = sales.select("sale_id", "date_id", "store_id", "quantity", "total_amount")
-    totals = (
-        first_arrivals(wanted, "sale_id")
-        .groupBy(key_to_date("date_id").alias("date"), "store_id")
-        .agg(sale_count(), units(), revenue())
-    )
-    return progress.for_each_result(
-        with_month(totals), _upserter(STORE_REVENUE, root, "date", "store_id"), "update"
-    )
+    return progress.for_each_new(wanted, "sale_id", add)
 
 
 def track_customer_profiles(sales: DataFrame, root: str, progress: Progress) -> StreamingQuery:
     """Keep :data:`CUSTOMER_PROFILES` current: lifetime spend and the latest purchase by date."""
+    profiles = CUSTOMER_PROFILES.stored(sales.sparkSession, root)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        of_single_sales = with_real_date(batch).select(
+            "customer_id",
+            F.lit(1).alias("sales"),
+            sale_cents().alias("revenue_cents"),
+            F.col("date").alias("first_date"),
+            *[F.col(name.removeprefix("last_")).alias(name) for name in _LAST_PURCHASE],
+        )
+        profiles.add(_merged_profiles(of_single_sales), batch_id)
+
     wanted = sales.where(F.isnotnull("customer_id")).select(
         "sale_id", "date_id", "customer_id", "store_id", "total_amount", "device_type"
     )
-    latest = F.struct(
-        [
-            F.col(name).alias(f"last_{name}")
-            for name in ("date", "sale_id", "store_id", "device_type")
-        ]
-    )
-    profiles = (
-        with_real_date(first_arrivals(wanted, "sale_id"))
-        .groupBy("customer_id")
-        .agg(
-            sale_count(),
-            revenue(),
-            F.min("date").alias("first_date"),
-            F.max(latest).alias("latest"),
-        )
-        .select("*", "latest.*", _shard("customer_id").alias("shard"))
-    )
-    return progress.for_each_result(
-        profiles, _upserter(CUSTOMER_PROFILES, root, "customer_id"), "update"
-    )
+    return progress.for_each_new(wanted, "sale_id", add)
 
 
 def track_weekly_demand(
@@ -166,36 +181,38 @@ def track_weekly_demand(
             .groupBy("date", *group)
             .agg(sale_count(), units())
             .withColumn("offset", F.explode(F.lit(list(range(days)))))
-            .withColumn("date", F.date_add("date", "offset"))
-            .transform(with_month)
-            .groupBy(F.col("date").alias("period_end"), *BY_MONTH, *group)
+            .groupBy(F.date_add("date", "offset").alias("period_end"), *group)
             .agg(summed("sales"), summed("units"))
         )
-        table = WEEKLY_DEMAND.stored(batch.sparkSession, root).recover()
-        with staged(periods) as amounts:
-            add_totals(table, amounts, ["period_end", *BY_MONTH, *group], batch_id)
+        WEEKLY_DEMAND.add(periods, root, batch_id)
 
     wanted = sales.select("sale_id", "date_id", "product_id", "store_id", "quantity")
-    return progress.for_each_result(first_arrivals(wanted, "sale_id"), add)
+    return progress.for_each_new(wanted, "sale_id", add)
 
 
 def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -> StreamingQuery:
     """Keep :data:`CORRECTED_REVENUE` right as raw objects arrive, in any order.
 
-    :data:`LATEST_VERSIONS` holds the version of each sale that counts. The daily totals are
-    written before it, so a replayed batch can still see which months its sales are leaving.
+    :data:`LATEST_VERSIONS` holds the version of each sale that counts. A newer version adds its
+    amount to its day and takes that of the version it replaces from that one's day.
     """
+    spark = objects.sparkSession
+    versions = LATEST_VERSIONS.stored(spark, root)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        versions = LATEST_VERSIONS.stored(batch.sparkSession, root).recover()
-        daily = CORRECTED_REVENUE.stored(batch.sparkSession, root).recover()
-        with staged(with_date_partitions(last_landed(batch))) as changes:
-            months = partitions_affected(versions, changes, ["sale_id"])
-            winners = merged(versions.read(months), changes, ["sale_id"], LANDING_ORDER)
-            with staged(winners) as current:
-                totals = current.groupBy("date", *BY_MONTH).agg(sale_count(), revenue())
-                daily.replace(totals, months)
-                versions.replace(current, months)
+        dated = batch.withColumns({"date": key_to_date("date_id"), "cents": sale_cents()})
+        with staged(last_landed(dated.select(versions.columns.names)), spark) as arrived:
+            landing = F.struct(*LANDING_ORDER)
+            earlier = versions.look_up(arrived, before=batch_id).select(
+                "sale_id", F.struct(landing.alias("landing"), "date", "cents").alias("old")
+            )
+            is_newer = F.isnull("old") | (landing > F.col("old.landing"))
+            with staged(arrived.join(earlier, "sale_id", "left").where(is_newer)) as winners:
+                added = winners.selectExpr("date", "1 AS sales", "cents AS revenue_cents")
+                withdrawn = winners.dropna(subset="old").selectExpr("old.date", "-1", "-old.cents")
+                by_day = added.union(withdrawn).groupBy("date")
+                CORRECTED_REVENUE.add(by_day.agg(summed("sales"), summed("revenue_cents")), root, batch_id)
+                versions.add(winners, batch_id)
 
     records = explode_records(parse_fields(objects, "sale_id", "date_id", "total_amount"))
     return progress.for_each_batch(records, correct)
@@ -205,25 +222,10 @@ def track_products(
     pages: DataFrame, dim_product: DataFrame, root: str, progress: Progress
 ) -> StreamingQuery:
     """Keep :data:`CURRENT_PRODUCTS` current, starting from ``dim_product``. Newer pages win."""
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        table = CURRENT_PRODUCTS.stored(batch.sparkSession, root).recover()
-        with staged(keep_last(batch, ["product_id"], FETCH_ORDER)) as changes:
-            upsert(table, changes, ["product_id"], newest_by=FETCH_ORDER)
-
-    table = CURRENT_PRODUCTS.stored(pages.sparkSession, root).recover()
-    append_missing(table, dim_product.withColumn("shard", _shard("product_id")), ["product_id"])
-    records = member_records(pages, {"dim_product": DIM_PRODUCT})
-    products = members_of(records, "dim_product", DIM_PRODUCT, *FETCH_ORDER)
-    return progress.for_each_batch(products.withColumn("shard", _shard("product_id")), update)
-
-
-def _shard(key: str) -> Column:
-    return F.pmod(F.floor(F.col(key) / IDS_PER_SHARD), F.lit(SHARDS)).cast("int")
-
-
-def _upserter(table: LiveTable, root: str, *keys: str) -> BatchHandler:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        upsert(table.stored(batch.sparkSession, root).recover(), batch, keys)
-
-    return store
+    products = CURRENT_PRODUCTS.stored(pages.sparkSession, root)
+    products.start_with(dim_product)
+    records = member_records(split_pages(pages), {"dim_product": DIM_PRODUCT})
+    return progress.for_each_batch(
+        members_of(records, "dim_product", DIM_PRODUCT, *FETCH_ORDER),
+        lambda batch, batch_id: products.add(products.reduce(batch), batch_id),
+    )

@@ -10,7 +10,7 @@ from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.text import percent_decode
 from tillhouse.operators.dedupe import keep_last
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import BIGINT, STRING, struct_of
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import DIMENSIONS_FOLDER, ProcessedZone
@@ -24,7 +24,7 @@ from tillhouse.sources.documents import (
 from tillhouse.sources.raw_zone import JSON_SUFFIX
 from tillhouse.storage import cached, join_path
 from tillhouse.streaming.raw_files import append_batch
-from tillhouse.streaming.runner import Progress, first_arrivals
+from tillhouse.streaming.runner import Progress
 
 RUN_LOG = struct_of(
     event_id=BIGINT,
@@ -40,6 +40,12 @@ MATCH_OUTCOMES = struct_of(file_id=BIGINT, event_id=BIGINT, status=STRING, delay
 # A notification is timely from a minute before its file lands until an hour after.
 EARLIEST_MICROS = -60 * 10**6
 LATEST_MICROS = 3600 * 10**6
+# Up to this many keys become a filter on the archive's scan; more are joined.
+MAX_PUSHED_KEYS = 200
+COPY_SALTS = 256
+
+# From a table of distinct ``object_key`` values to the raw object that each has now, if any.
+ObjectLookup = Callable[[DataFrame], DataFrame]
 
 
 def run_log(spark: SparkSession, processed_root: str) -> ParquetTable:
@@ -49,47 +55,47 @@ def run_log(spark: SparkSession, processed_root: str) -> ParquetTable:
 
 def process_notified(
     events: DataFrame,
-    current_objects: Callable[[], DataFrame],
+    objects_named: ObjectLookup,
     processed_root: str,
     progress: Progress,
 ) -> StreamingQuery:
     """Run the cleaning job once for every notification, and log each run.
 
-    ``current_objects`` gives the raw objects as they are now, such as ``lambda: zone.objects("")``.
+    ``objects_named`` is ``RawZone.named``, which opens just the named files, or :func:`in_archive`.
     A run's status is ``ignored`` for dimension snapshots and unfinished uploads, ``missing``,
     ``rejected`` or ``processed``. Appended rows carry their run's ``event_id``.
     """
-    requests = first_arrivals(
-        events.select("event_id", percent_decode("object_key").alias("object_key")), "event_id"
-    )
+    requests = events.select("event_id", percent_decode("object_key").alias("object_key"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sales = ProcessedZone(spark, processed_root).sales
         sales.widen(struct_of(event_id=BIGINT))
-        with cached(_documents_named(batch, current_objects())) as documents:
+        objects = objects_named(batch.select("object_key").distinct())
+        wanted = objects.withColumn("body", F.when(~_is_ignored(), F.col("body")))
+        with cached(parse_documents(wanted)) as documents:
             runs = lookup(batch, documents, "object_key")
             append_batch(
                 sales, first_in_each_document(runs), ["event_id", "order_id"], progress, batch_id
             )
             append_missing(run_log(spark, processed_root), _log_entries(runs), ["event_id"])
 
-    return progress.for_each_result(
-        requests.withColumn("batch_time", F.current_timestamp()), process
-    )
+    stamped = requests.withColumn("batch_time", F.current_timestamp())
+    return progress.for_each_new(stamped, "event_id", process)
 
 
-def _documents_named(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each requested object, parsed once. Keys start with a date, so their range prunes well."""
-    lowest, highest = requests.agg(F.min("object_key"), F.max("object_key")).first()
-    in_range = objects.where(F.col("object_key").between(lowest, highest))
-    named = matching(
-        in_range.select("object_key", "landed_at", "file_id"), requests, ["object_key"]
-    )
-    latest = matching(
-        in_range, keep_last(named, ["object_key"], ["landed_at", "file_id"]), ["file_id"]
-    )
-    return parse_documents(latest.withColumn("body", F.when(~_is_ignored(), F.col("body"))))
+def in_archive(objects: DataFrame) -> ObjectLookup:
+    """Look keys up in a table of raw objects. Of several with one key, the last to land counts."""
+
+    def objects_named(keys: DataFrame) -> DataFrame:
+        few = [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)]
+        if len(few) <= MAX_PUSHED_KEYS:
+            named = objects.where(F.col("object_key").isin(few))
+        else:
+            named = objects.join(keys, "object_key", "left_semi")
+        return keep_last(named, ["object_key"], ["landed_at", "file_id"])
+
+    return objects_named
 
 
 def _is_ignored() -> Column:
@@ -120,14 +126,14 @@ def match_notifications(
     """
     slot_micros = LATEST_MICROS - EARLIEST_MICROS
     landings = files.select("file_id", "object_key", F.unix_micros("landed_at").alias("landed"))
-    notices = first_arrivals(
-        events.select(
-            "event_id",
-            percent_decode("object_key").alias("object_key"),
-            F.unix_micros("event_time").alias("notified"),
-        ),
+    notices = events.select(
         "event_id",
+        percent_decode("object_key").alias("object_key"),
+        F.unix_micros("event_time").alias("notified"),
+        F.pmod(F.spark_partition_id(), COPY_SALTS).alias("salt"),
     )
+    # Streaming deduplication has no map-side step, so a flood of copies is first spread by a salt.
+    notices = notices.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"])
     slots = [
         F.floor((F.col("landed") + shift) / slot_micros)
         for shift in (EARLIEST_MICROS, LATEST_MICROS)

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.frames import union_all
-from tillhouse.jobs.process import Cleaning, list_rejected
+from tillhouse.jobs.process import Cleaning, list_rejected, sort_out
 from tillhouse.operators.cleaning import as_processed
 from tillhouse.operators.joins import not_matching
-from tillhouse.schemas import FACT_SALES
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.sources.documents import parse_documents
-from tillhouse.sources.raw_zone import JSON_SUFFIX, RawZone
-from tillhouse.storage import Location, cached
+from tillhouse.sources.raw_zone import RawZone
+from tillhouse.storage import Location, Scratch
 from tillhouse.streaming.runner import Progress
 
 
@@ -25,35 +22,40 @@ def stream_process(
     processed_root: str,
     progress: Progress,
     max_files: int | None = None,
-    suffix: str = JSON_SUFFIX,
+    cleaning: Cleaning | None = None,
 ) -> StreamingQuery:
     """Clean each arriving file on its own and append it to the processed table exactly once.
 
-    Files share no state. Rejected ones are listed in ``rejected_files`` and do not stop the
-    stream. A file is known by its name, so a correction has to arrive under a new one.
+    A batch is at most ``max_files`` new names, and opens only those files. Files share no state.
+    Rejected ones are listed in ``rejected_files`` and do not stop the stream. A file is known by
+    its name; :mod:`tillhouse.streaming.uploads` follows files that are written again.
     """
-    zone = RawZone.under(spark, raw_root, suffix)
+    zone, processed = RawZone.under(spark, raw_root), ProcessedZone(spark, processed_root)
+    cleaning = cleaning or Cleaning()
+    if (cleaning.scope, cleaning.mode) != ("file", "append"):
+        raise ValueError("a stream cleans each file on its own and appends it")
     Location(spark, zone.root).make_folder()
-    documents = parse_documents(zone.stream_delivered(max_files))
-    landed = zone.stream_landed().withColumn("is_landed", F.lit(True))
-    # In a streaming plan this is the batch's saved start time, so a replay stamps the same value.
-    arrivals = union_all([documents, landed]).withColumn("batch_time", F.current_timestamp())
+    processed.sales.widen(cleaning.added_columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        processed = ProcessedZone(batch.sparkSession, processed_root)
-        with cached(batch):
-            new_documents = batch.where(~F.col("is_landed")).select(
-                *documents.columns, "batch_time"
-            )
-            new_lines = batch.where("is_landed").select("file_id", "batch_time", *FACT_SALES.names)
-            blank_documents = parse_documents(zone.blank_files())
-            list_rejected(union_all([new_documents, blank_documents]), processed)
-            kept = Cleaning().kept_records(new_documents, new_lines)
-            append_batch(processed.sales, kept, ["file_id", "order_id"], progress, batch_id)
+        with Scratch(spark) as scratch:
+            listing = zone.measured(batch, scratch)
+            lines = zone.landings_opened_by(listing, cleaning.schema)
+            kept = sort_out(zone.delivered(listing), lines, cleaning, processed, scratch)
+            stamped = kept.withColumn("batch_time", listing.files.agg(F.max("batch_time")).scalar())
+            append_batch(processed.sales, stamped, ["file_id", *cleaning.keys], progress, batch_id)
 
+    # In a streaming plan this is the batch's saved start time, so a replay stamps the same value.
+    arrivals = zone.stream_files(max_files).withColumn("batch_time", F.current_timestamp())
     return progress.for_each_batch(arrivals, process)
 
 
+def reject_blank_files(spark: SparkSession, raw_root: str, processed_root: str) -> None:
+    """List the raw files of zero bytes as rejected. A stream passes over these."""
+    blank = RawZone.under(spark, raw_root).blank_files()
+    list_rejected(blank, ProcessedZone(spark, processed_root))
+
+
 def append_batch(
     table: ParquetTable, kept: DataFrame, keys: Sequence[str], progress: Progress, batch_id: int
 ) -> None:

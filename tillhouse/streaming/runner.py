@@ -1,16 +1,16 @@
 """What the streaming jobs share: sources, triggers and state settings."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import only
 from tillhouse.session import default_settings, parallelism
-from tillhouse.storage import Location, staged
+from tillhouse.sinks.batch_log import BatchLog
+from tillhouse.storage import Location, Scratch, join_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -47,28 +47,28 @@ class Progress:
                 query.awaitTermination()
         return query
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start a query that hands each batch to ``handle``, again if it was stopped half way."""
-        return self.start(
-            stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle)
-        )
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
-    def for_each_result(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
-        """:meth:`for_each_batch` for a stateful stream.
+    def for_each_new(self, stream: DataFrame, key: str, handle: BatchHandler) -> StreamingQuery:
+        """:meth:`for_each_batch` with each non-null ``key`` once, however late its copies arrive.
 
-        Each batch is stored first, so state is updated once however often ``handle`` reads it. It
-        is read in the caller's session, as the stream's own has adaptive execution switched off.
+        A batch's own copies are reduced before any shuffle. The keys of earlier batches are kept
+        beside the progress, and only those near the batch's own are read.
         """
+        spark = stream.sparkSession
+        seen = BatchLog(spark, join_path(self.folder, "seen"), only(stream.schema, [key]), key)
 
-        def handle_stored(batch: DataFrame, batch_id: int) -> None:
-            with staged(batch, stream.sparkSession) as rows:
-                handle(rows, batch_id)
+        def handle_new(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(spark) as scratch:
+                new = scratch.store(batch.dropna(subset=key).dropDuplicates([key]))
+                if batch_id:
+                    new = scratch.store(new.join(seen.look_up(new, batch_id), key, "left_anti"))
+                handle(new, batch_id)
+                seen.add(new, batch_id)
 
-        return self.for_each_batch(stream, handle_stored, mode)
+        return self.for_each_batch(stream, handle_new)
 
     def begin_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Note that a batch is about to write. True if it has begun before and may have written."""
@@ -87,18 +87,3 @@ def arriving_rows(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
-
-
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each non-null ``key`` once, however far apart its copies arrive.
-
-    Streaming deduplication has no map-side step, so a flood of copies of one row would all go to
-    one task. They are therefore thinned within each Arrow batch before the shuffle.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.dropna(subset=key).mapInArrow(thin, stream.schema).dropDuplicates([key])
