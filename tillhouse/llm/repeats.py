@@ -283,9 +283,9 @@ def _shared_anchors(
         "bucket int, anchor array<long>, doc_id array<long>, documents array<int>",
     )
     shared = dealt.repartitionById(buckets, "bucket").mapInArrow(
-        _count_anchors, "doc_id long, shared array<long>, documents array<long>"
+        _count_anchors, "doc_id long, anchor long, documents long"
     )
-    return scratch.store_measured(shared, F.sum(F.size("shared")))
+    return scratch.store_measured(shared, F.count("*"))
 
 
 def _packed_anchors(anchors: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -313,7 +313,7 @@ def _packed_anchors(anchors: np.ndarray, owners: np.ndarray, buckets: int) -> pa
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, its ``shared`` anchors of one bucket and their numbers of ``documents``."""
+    """The entries of one bucket whose anchor is shared, with the ``documents`` counted here."""
     names = "anchor", "doc_id", "documents"
     parts = [[batch[name].flatten().to_numpy() for name in names] for batch in batches]
     if not parts:
@@ -323,14 +323,8 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     totals = np.bincount(groups, documents).astype(np.int64)[groups]
     shared = np.flatnonzero((totals > 1) | (documents == 0))
     shared = shared[np.argsort(owners[shared])]
-    firsts = np.flatnonzero(run_starts(owners[shared]))
-    bounds = np.append(firsts, len(shared))
     yield pa.record_batch(
-        {
-            "doc_id": owners[shared[firsts]],
-            "shared": Ragged(anchors[shared], bounds).to_lists(),
-            "documents": Ragged(totals[shared], bounds).to_lists(),
-        }
+        {"doc_id": owners[shared], "anchor": anchors[shared], "documents": totals[shared]}
     )
 
 
@@ -340,13 +334,11 @@ def _sorted_marks(texts: DataFrame, shared: DataFrame, pieces: int, search: Repe
     tasks = max(math.ceil(pieces / PIECES_PER_TASK), shuffle_partitions(spark))
     # Fewer anchors than there are tasks can exceed a task's share.
     limit = max(pieces // tasks, search.min_hot_documents)
-    counted = shared.where(F.array_max("documents") > limit)
-    counted = counted.select(F.inline(F.arrays_zip("shared", "documents")))
-    hot = counted.where(F.col("documents") > limit).select("shared").distinct()
-    hot = [row.shared for row in hot.collect()]
+    hot = shared.where(F.col("documents") > limit).select("anchor").distinct()
+    hot = [row.anchor for row in hot.collect()]
     spill_uri = Location(spark, shared_folder(spark)).arrow_uri
 
-    anchors = F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")
+    anchors = F.collect_list("anchor").alias("shared")
     wanted = _segments(texts.join(shared.groupBy("doc_id").agg(anchors), "doc_id"), search)
     return (
         wanted.mapInArrow(
