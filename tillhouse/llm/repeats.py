@@ -6,16 +6,17 @@ the neighbouring windows of one anchor travel together as a *piece*.
 
 1. Whole copies of a document are set aside, and the anchors of all others are counted. A window
    whose anchor is in no second document cannot repeat, and its text is never shuffled.
-2. The other pieces are routed to shards by their anchor. Equal pieces are combined before the
-   shuffle, and those of an anchor too frequent for one task go window by window.
+2. The other pieces are routed to shards by their anchor. Equal pieces are combined on both sides of
+   the shuffle, and those of an anchor too frequent for one task go window by window.
 3. Each shard's suffixes are sorted by external induction. Among suffixes that share a whole
    window, all that are not from the earliest document are marked.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.corpus import or_empty, version
 from tillhouse.llm.induced_sort import BYTE_SYMBOLS, END, sorted_suffixes
-from tillhouse.llm.spill_queue import QueueLimits, SpillSpace
+from tillhouse.llm.spill_queue import QueueLimits, SpillQueue, SpillSpace
 from tillhouse.session import shuffle_partitions
 from tillhouse.sizing import MEGABYTE
 from tillhouse.storage import Location, Scratch, shared_folder
@@ -49,7 +50,8 @@ ANCHORS_PER_FLUSH = 1 << 19
 OFFSET_BITS = 32
 # A mark says that ``windows`` windows from ``position`` repeat. With an ``origin``, it says that
 # they do if those from that position of the same document do.
-MARK_SCHEMA = "doc_id long, position long, windows long, origin long"
+MARK_COLUMNS = ["doc_id", "position", "windows", "origin"]
+MARK_SCHEMA = ", ".join(f"{name} long" for name in MARK_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -146,20 +148,24 @@ class RepeatSearch:
     def mark_repeats(self, batches: Iterator[pa.RecordBatch], spill_uri: str) -> Iterator:
         """Sort the suffixes of pieces that come in the order of their routes; marks pass through."""
         with SpillSpace(spill_uri, self.queues) as space:
-            for shard, parts in groupby(self._by_shard(batches), lambda part: part[0]):
-                if shard is None:
-                    yield from (rows.drop_columns(["route", "text"]) for _, rows in parts)
-                else:
-                    strings = (_symbols(rows) for _, rows in parts)
-                    yield from self._later_windows(sorted_suffixes(strings, space, self.window))
+            marks = SpillQueue(space)
+
+            def note(found: pa.RecordBatch) -> None:
+                marks.push(found.select(MARK_COLUMNS).append_column("key", found["position"]))
+
+            for _, parts in groupby(self._by_shard(_contested(batches, note)), itemgetter(0)):
+                strings = (_symbols(pieces) for _, pieces in parts)
+                for found in self._later_windows(sorted_suffixes(strings, space, self.window)):
+                    note(found)
+            for block in marks:
+                own = block.filter(block["origin"].is_null())
+                yield _joined_marks(*(own[name].to_numpy() for name in MARK_COLUMNS[:3]))
+                yield block.select(MARK_COLUMNS).drop_null()
 
     def _by_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Runs of pieces with their shard's number. Marks, which are sorted first, have none."""
+        """Runs of pieces with their shard's number."""
         shard, size, route = 0, 0, None
-        for batch in small_batches(batches):
-            if marks := batch["text"].null_count:
-                yield None, batch[:marks]
-            batch = batch[marks:]
+        for batch in batches:
             while len(batch):
                 routes, bounds = batch["route"].to_numpy(), Ragged.of_bytes(batch["text"]).bounds
                 opens = run_starts(routes) & (size + bounds[:-1] >= self.shard_bytes)
@@ -345,7 +351,7 @@ def _sorted_marks(texts: DataFrame, shared: DataFrame, pieces: int, search: Repe
             lambda batches: search.cut_pieces(batches, hot), f"{MARK_SCHEMA}, route long, text binary"
         )
         .repartition(tasks, "route")
-        .sortWithinPartitions(F.when(F.col("text").isNotNull(), F.col("route")))
+        .sortWithinPartitions("route")
         .mapInArrow(lambda batches: search.mark_repeats(batches, spill_uri), MARK_SCHEMA)
     )
 
@@ -373,7 +379,7 @@ def _routed(marks: pa.RecordBatch, routes: np.ndarray, contents: pa.Array) -> pa
 
 def _combine(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch, pa.RecordBatch]:
     """The pieces without a copy, the earliest of each set of equal ones, and marks for the rest."""
-    owners, positions, windows = (pieces[name].to_numpy() for name in pieces.schema.names[:3])
+    owners, positions, windows = (pieces[name].to_numpy() for name in MARK_COLUMNS[:3])
     codes = pieces["text"].dictionary_encode().indices.to_numpy()
     order = np.lexsort((positions, owners, codes))
     first = order[run_starts(codes[order])][codes]
@@ -388,6 +394,19 @@ def _combine(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch, pa
     return single, pieces.filter(is_first & has_copy), pa.concat_batches(marks)
 
 
+def _contested(batches: Iterator[pa.RecordBatch], note: Callable) -> Iterator[pa.RecordBatch]:
+    """The distinct pieces that may have another on their route. All marks go to ``note``."""
+    for batch in batches:
+        note(batch.filter(batch["text"].is_null()))
+        *distinct, marks = _combine(batch.filter(batch["text"].is_valid()))
+        note(marks)
+        pieces = pa.concat_batches(distinct).sort_by("route")
+        opens = run_starts(pieces["route"].to_numpy())
+        # The first and the last route may go on in another batch.
+        opens[:1] = False
+        yield pieces.filter(~(opens & np.roll(opens, -1)))
+
+
 def _symbols(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """The pieces as strings to sort. The highest byte values, which UTF-8 never uses, make room."""
     contents = Ragged.of_bytes(pieces["text"])
