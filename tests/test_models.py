@@ -1,9 +1,8 @@
 """Models against held-out sales and simple rivals."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
-from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -11,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.rows import frame, sale, values
+from tests.rows import columns, frame, sale, values
 from tillhouse.days import day_keys, key_of
 from tillhouse.models import recommend
 from tillhouse.models.demand import forecast_store_demand
@@ -21,6 +20,7 @@ from tillhouse.plans import estimates
 from tillhouse.plans.estimates import CUTOFF
 from tillhouse.plans.shared_sql import CUSTOMER_SALES, DATED_SALES, SALES
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import Scratch
 
 
 def query(sql: str, data_dir: str) -> pd.DataFrame:
@@ -137,33 +137,39 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark):
     rng = random.Random(0)
     shelves = [range(start, start + 30) for start in (0, 25, 50)]
     histories = [rng.sample(rng.choice(shelves), rng.choice([1, 3, 20])) for _ in range(40)]
-    days = day_keys(date(2025, 1, 1), CUTOFF)
-    sales = [
-        sale(customer * 100 + step, 1, days[step], customer_id=customer, product_id=product)
-        for customer, history in enumerate(histories)
-        for step, product in enumerate(history)
-    ]
-
-    buyers, near = Counter(row["product_id"] for row in sales), defaultdict(Counter)
-    for history in histories:
-        for (step, product), (other_step, other) in permutations(enumerate(history), 2):
-            near[product][other] += abs(step - other_step) <= recommend.CONTEXT
+    customers, bought = zip(*((own, item) for own, items in enumerate(histories) for item in items))
+    buyers = Counter(bought)
+    sizes = Counter(product // 25 for product in bought)
 
-    def score(history: list[int], product: int) -> int:
-        rules = [
-            (near[own][product] - 1) / (near[own].total() + recommend.SHRINKAGE) for own in history
-        ]
-        parts = [rule for rule in rules if rule >= recommend.MIN_CONFIDENCE]
-        return sum(
-            int(part * recommend.SCORE_UNITS) for part in [*parts, buyers[product] / len(sales)]
-        )
+    def score(history: list[int], product: int) -> float:
+        affinity = sum(own // 25 == product // 25 for own in history)
+        prior = recommend.PRIOR_PURCHASES * (buyers[product] / len(bought))
+        return affinity * (buyers[product] / sizes[product // 25]) + prior
 
     expected = []
     for customer, history in enumerate(histories):
         best = sorted((-score(history, product), product) for product in buyers.keys() - history)
         expected += [(customer, rank, product) for rank, (_, product) in enumerate(best[:10], 1)]
-    recommended = recommend.recommend_products(frame(spark, sales), CUTOFF)
-    assert rows_of(recommended.drop("score")) == expected
+    history = columns(spark, customer_id=customers, product_id=bought)
+    products = history.groupBy("product_id", F.expr("product_id DIV 25 AS cluster"))
+    with Scratch(spark) as scratch:
+        best = recommend.best_products(history, products.agg(F.count("*").alias("buyers")), 10, scratch)
+        assert rows_of(best.drop("score")) == expected
+
+
+def test_purchases_far_apart_lead_to_recommendations(spark):
+    rng, days = random.Random(0), day_keys(date(2025, 1, 1), CUTOFF)
+    # Buyers of product 1000 or 1001 come back for 2000 or 2001, forty purchases later.
+    histories = [
+        [1000 + side, *rng.sample(range(side, 240, 2), 40), 2000 + side] for side in [0, 1] * 40
+    ]
+    sales = [
+        sale(customer * 100 + step, 1, days[step], customer_id=customer, product_id=product)
+        for customer, history in enumerate([[1000], [1001], *histories])
+        for step, product in enumerate(history)
+    ]
+    best = recommend.recommend_products(frame(spark, sales), CUTOFF, top=1).where("customer_id < 2")
+    assert rows_of(best.select("customer_id", "product_id")) == [(0, 2000), (1, 2001)]
 
 
 def test_everyone_gets_as_many_new_products_as_exist(spark, awkward_dir):

@@ -1,126 +1,129 @@
-"""Product recommendations from association rules and popularity.
+"""Product recommendations from clusters of products that the same customers buy.
 
-A product's score for a customer is its share of all purchases, plus the confidence of every rule
-that leads to it from something they own. A rule says that two products tend to be bought close
-together in a customer's history.
+Products are placed in a space by a few rounds of averaging over their buyers' whole histories,
+which finds the leading singular vectors of the purchase graph, and are clustered there. A product's
+score is the customer's affinity for its cluster times the product's share of that cluster's
+purchases. Every purchase counts, and the work grows in proportion to them.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.days import key_of
 from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
+from tillhouse.functions.draws import unit_draw
 from tillhouse.operators.dedupe import with_real_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_running
-from tillhouse.storage import materialize
+from tillhouse.storage import Scratch
 
-# Two first purchases are close together if they are at most this many apart.
-CONTEXT = 16
-# A product's confidences sum to under 1, so it has fewer than 1 / MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.005
-# Added to a product's number of observations, so that rare products give no confident rules.
-SHRINKAGE = 20
-# Scores are summed as integers in these units, so the order of summing cannot change a rank.
-SCORE_UNITS = 10**15
+AXES = [f"axis_{number}" for number in range(24)]
+ROUNDS = 4
+PRODUCTS_PER_CLUSTER = 100
+MAX_CLUSTERS = 256
+# Added to the divisor of each average, so that those of few purchases say little.
+SHRINKAGE = 8
+# A customer's affinities start from the clusters' popularity, as if seen in this many purchases.
+PRIOR_PURCHASES = 20
 
 
 def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
-    """Each customer's ``top`` products, among those that they had not bought by the cut-off.
-
-    Scoring the products that rules lead to, and enough of the most popular ones to outnumber the
-    customer's own, finds exactly the best ``top``: any other product scores lower than these.
+    """Each customer's ``top`` products, among those that they had not bought by the cut-off."""
+    past = with_real_date(sales.where(F.col("date_id") <= key_of(cutoff)))
+    with Scratch(sales.sparkSession) as scratch:
+        history = scratch.store(past.select("customer_id", "product_id").dropna().distinct())
+        return scratch.keep(best_products(history, product_clusters(history, scratch), top, scratch))
+
+
+def product_clusters(history: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each product of the distinct purchases with its number of ``buyers`` and its ``cluster``."""
+    start = {axis: unit_draw(0, axis, "product_id") - 0.5 for axis in AXES}
+    purchases, points = history.withColumns(start), None
+    for number in range(ROUNDS):
+        tastes = scratch.store(_averages(purchases, "customer_id").drop("buyers"))
+        points, count = scratch.store_measured(
+            _averages(lookup(history, tastes, "customer_id"), "product_id"), F.count("*")
+        )
+        if count < 2 * PRODUCTS_PER_CLUSTER:
+            return points.select("product_id", "buyers", F.lit(0).alias("cluster"))
+        # In the end the axes keep their spread, which is large only where tastes really differ.
+        points = _centred(points)
+        points = scratch.store(_whitened(points) if number < ROUNDS - 1 else points)
+        purchases = lookup(history, points, "product_id")
+    directions = points.withColumn("features", array_to_vector(F.array(*AXES, F.lit(1e-9))))
+    clusters = min(count // PRODUCTS_PER_CLUSTER, MAX_CLUSTERS)
+    means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="buyers", maxIter=10, seed=0)
+    clustered = means.fit(directions).transform(directions)
+    return scratch.store(clustered.select("product_id", "buyers", F.col("prediction").alias("cluster")))
+
+
+def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Scratch) -> DataFrame:
+    """Each customer's ``top`` unowned products by score, exactly.
+
+    In each cluster that a customer has bought from, and in the whole catalogue, the best are among
+    as many of the most popular as the customer owns there and ``top`` more. Only those are scored.
     """
-    history = materialize(_history(sales, cutoff))
-    popular = materialize(_popularity(history))
-    rules = materialize(_rules(history, popular))
-
-    triggered = lookup(history, rules, "product_id", "inner")
-    suggested = triggered.select("customer_id", F.inline("rules"))
-    fallback = lookup(_popular_places(history, top), popular, "place", "inner")
-    owned = history.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    score = (or_zero(F.sum("confidence")) + F.max("share")) / SCORE_UNITS
+    shelves = F.explode(F.array("cluster", F.lit(-1))).alias("shelf")
+    listed = products.select("*", shelves, F.lit(1).alias("place"), (-F.col("buyers")).alias("order"))
+    listed = with_running(listed, ["shelf"], ["order", "product_id"], sums=["place", "buyers"])
+    share = (F.col("buyers") / F.col("buyers_total")).alias("share")
+    spot = F.struct("shelf", F.col("place_before").alias("place")).alias("spot")
+    listed = scratch.store(listed.select("product_id", spot, share))
+
+    owned = lookup(history, products, "product_id").select(*history.columns, shelves, F.lit(1).alias("owned"))
+    owned = with_running(owned, ["customer_id", "shelf"], ["product_id"], sums=["owned"])
+    step, count = F.col("owned_before"), F.col("owned_total")
+    places = F.sequence(step, step + F.when(step == count - 1, top).otherwise(0))
+    wanted = owned.withColumn("place", F.explode(places)).withColumn("spot", F.struct("shelf", "place"))
+    suggested = lookup(scratch.store(wanted.select("customer_id", "spot", count)), listed, "spot", "inner")
+    own_part = F.when(F.col("spot.shelf") >= 0, count * F.col("share")).alias("own_part")
+    candidates = (
+        union_all(
+            [
+                suggested.select(*history.columns, own_part),
+                history.withColumn("is_owned", F.lit(True)),
+            ]
+        )
+        .groupBy(history.columns)
+        .agg(*[F.max(name).alias(name) for name in ("own_part", "is_owned")])
+        .where(F.isnull("is_owned"))
+    )
+    popularity = F.col("buyers") / products.agg(F.sum("buyers")).scalar()
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all([suggested, fallback, owned])
-        .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
+        lookup(candidates, products, "product_id")
+        .withColumn("score", or_zero("own_part") + PRIOR_PURCHASES * popularity)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .select("customer_id", "rank", "product_id", "score")
     )
 
 
-def _history(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer's different products, with the ``step`` at which they first bought each."""
-    past = sales.where(F.col("date_id") <= key_of(cutoff))
-    known = past.dropna(subset=["customer_id", "product_id"])
-    first_purchases = (
-        with_real_date(known)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("date").alias("date"), F.lit(1).alias("products"))
-        .withColumn("tie_break", F.xxhash64("customer_id", "product_id"))
-    )
-    ordered = with_running(
-        first_purchases, ["customer_id"], ["date", "tie_break", "product_id"], sums=["products"]
-    )
-    return ordered.select(
-        "customer_id", "product_id", F.col("products_before").alias("step"), "products_total"
-    )
+def _averages(purchases: DataFrame, key: str) -> DataFrame:
+    means = [F.expr(f"sum({axis}) / (count(*) + {SHRINKAGE}) AS {axis}") for axis in AXES]
+    return purchases.groupBy(key).agg(F.count("*").alias("buyers"), *means)
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, from 0, and its ``share`` of all purchases."""
-    products = history.groupBy("product_id").agg(
-        F.count("*").alias("buyers"),
-        (-F.count("*")).alias("descending"),
-        F.lit(1).alias("products"),
-    )
-    ordered = with_running(products, [], ["descending", "product_id"], sums=["products", "buyers"])
-    return ordered.select(
-        "product_id",
-        F.col("products_before").alias("place"),
-        F.floor(F.col("buyers") / F.col("buyers_total") * SCORE_UNITS).alias("share"),
-    )
+def _centred(points: DataFrame) -> DataFrame:
+    centre = points.groupBy().avg(*AXES).first()
+    return points.withColumns({axis: F.col(axis) - centre[place] for place, axis in enumerate(AXES)})
 
 
-def _rules(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per product, its ``rules``: the products it leads to, how confidently, and their shares."""
-    steps = history.select("customer_id", "step", "product_id")
-    ahead = steps.withColumn(
-        "step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT))
-    )
-    ends = F.col("product_id"), F.col("other")
-    pairs = materialize(
-        ahead.join(steps.withColumnRenamed("product_id", "other"), ["customer_id", "step"])
-        .groupBy(F.least(*ends).alias("product_id"), F.greatest(*ends).alias("other"))
-        .count()
-    )
-    both_ways = pairs.union(pairs.select("other", "product_id", "count"))
-    observations = materialize(
-        both_ways.groupBy("product_id").agg(F.sum("count").alias("observations"))
-    )
-    # A pair seen once is taken for chance.
-    confidence = (F.col("count") - 1) / (F.col("observations") + SHRINKAGE)
-    confident = (
-        lookup(both_ways.where(F.col("count") > 1), observations, "product_id")
-        .where(confidence >= MIN_CONFIDENCE)
-        .withColumn("confidence", F.floor(confidence * SCORE_UNITS))
-    )
-    rule = F.struct(F.col("other").alias("product_id"), "confidence", "share")
-    return (
-        lookup(confident, popular.withColumnRenamed("product_id", "other"), "other")
-        .groupBy("product_id")
-        .agg(F.collect_list(rule).alias("rules"))
-    )
+def _whitened(points: DataFrame) -> DataFrame:
+    """Centred points on uncorrelated axes of equal spread, so that averaging keeps them apart."""
+    rows = points.select(F.posexplode(F.array(AXES)).alias("row", "value"), *AXES).groupBy("row")
+    covariances = sorted(rows.agg(*[F.expr(f"avg(value * {axis})") for axis in AXES]).collect())
+    variances, directions = np.linalg.eigh(np.array(covariances)[:, 1:])
+    weights = directions / np.sqrt(variances.clip(1e-18))
 
+    def combination(own: np.ndarray) -> Column:
+        terms = [f"{axis} * {weight:.6e}" for axis, weight in zip(AXES, own, strict=True)]
+        return F.expr(" + ".join(terms))
 
-def _popular_places(history: DataFrame, top: int) -> DataFrame:
-    """Each customer's places on the popularity list: one per owned product, and ``top`` more."""
-    step = F.col("step")
-    extra = F.when(step == F.col("products_total") - 1, top).otherwise(0)
-    return history.select("customer_id", F.explode(F.sequence(step, step + extra)).alias("place"))
+    return points.withColumns(dict(zip(AXES, map(combination, weights.T), strict=True)))
