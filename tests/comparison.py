@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import TABLES
-
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each source table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
+    for path in Path(data_dir).glob("*.parquet"):
+        name, files = path.stem, path / "*.parquet" if path.is_dir() else path
         connection.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)"
         )

@@ -90,6 +90,14 @@ def test_csv_keeps_any_text_in_any_column(spark, tmp_path):
     assert rows_of(read_csv_table(spark, str(tmp_path), table.schema)) == rows_of(table)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_line_ends_are_taken_from_the_header(spark, tmp_path, line_end):
+    lines = ["customer_id,country,language", '1,"U\nK",en', "2,,", ""]
+    (tmp_path / "customers.csv").write_bytes(line_end.join(lines).encode())
+    table = read_csv_table(spark, str(tmp_path), DIMENSIONS["dim_customer"])
+    assert rows_of(table) == [(1, "U\nK", "en"), (2, None, None)]
+
+
 def test_csv_keeps_doubles_exactly(spark, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e23, math.nan, math.inf, -math.inf, None]
     table = columns(spark, id=list(range(len(numbers))), number=numbers)

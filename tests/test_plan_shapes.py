@@ -73,9 +73,9 @@ def test_top_products_are_cut_before_the_ranking_shuffle(spark, small_dir, plan_
         "approx_store_overlap",
         "dimension_changes",
         "sales_for_date",
+        "stream_daily_store_revenue",
     ],
 )
-def test_no_cross_joins_and_no_python(spark, small_dir, plan_of, name):
-    assert not re.search(
-        "CartesianProduct|NestedLoop|Python|InArrow", plan_of(PLANS[name](spark, small_dir))
-    )
+def test_no_step_has_a_cross_join_or_python(spark, small_dir, written_plans, tmp_path, name):
+    PLANS[name](spark, small_dir).write.parquet(str(tmp_path / "result"))
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", "".join(written_plans))

@@ -48,7 +48,8 @@ def test_heavy_hitters(spark, data_dir):
     assert result == [row for row in exact if row[2] * 500 >= total]
 
 
-def test_store_overlap(spark, data_dir):
+def test_store_overlap(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("tillhouse.analytics.sketches.STORES_PER_BLOCK", 5)
     buyers = {
         store: set(ids)
         for store, ids in rows_of(run_sql(estimates_sql.EXACT_STORE_BUYERS, data_dir))

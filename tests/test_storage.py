@@ -9,6 +9,7 @@ from tests.comparison import rows_of
 from tests.rows import columns, files_below, stopped_at
 from tillhouse import storage
 from tillhouse.schemas import BIGINT, INT, STRING, struct_of
+from tillhouse.session import default_settings
 from tillhouse.sinks.merge import add_totals, append_missing, upsert
 from tillhouse.sinks.table import ParquetTable
 
@@ -104,3 +105,20 @@ def test_totals_count_each_batch_once(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         add_totals(totals, columns(spark, id=[None, batch], value=[5, 7]), ["id"], batch)
     assert rows_of(totals.read().drop("last_batch")) == [(None, 10), (0, 7), (1, 7)]
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with storage.Scratch(spark) as scratch:
+        stored = scratch.store(columns(spark, id=[1]))
+        kept, files = scratch.keep(stored), stored.inputFiles()
+    assert rows_of(kept) == [(1,)]
+    assert not any(storage.Location(spark, name).exists() for name in files)
+
+
+def test_a_default_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (default_settings(spark, {"tillhouse.trial": value}) for value in "12")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("tillhouse.trial") == "1"
+    assert spark.conf.get("tillhouse.trial", None) is None
