@@ -4,7 +4,6 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -58,17 +57,10 @@ def test_held_out_quality(spark, medium_dir):
     ],
     ids=["mixing", "lines", "fingerprints"],
 )
-def test_no_step_of_a_built_in_operator_runs_python(spark, small_dir, monkeypatch, tmp_path, plan):
-    steps, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments):
-        steps.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+def test_no_step_of_a_built_in_operator_runs_python(spark, small_dir, written_plans, tmp_path, plan):
     plan(spark, small_dir).write.parquet(str(tmp_path / "result"))
     for operator in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop"):
-        assert not any(operator in step for step in steps)
+        assert not any(operator in step for step in written_plans)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir):
