@@ -9,6 +9,7 @@ that then lie outside its largest component are compared with the others, in til
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,16 +162,21 @@ def _components(
     pivots = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("bucket", "node")))
     stars = members.join(pivots.toDF("bucket", "root").hint("rebalance"), "bucket")
     roots = find_roots(_verified(stars, texts, matching), scratch)
-    rest = _pairs_with_strays(with_roots(members, roots), texts, matching, scratch)
+    untested = stars.where("node != root AND count > 2").drop("root")
+    rest = _pairs_with_strays(with_roots(untested, roots), texts, matching, scratch)
     return find_roots(roots.unionByName(_verified(rest, texts, matching)), scratch)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    sets = [matching.shingle_set(line).alias(line) for line in ("line", "other")]
-    sizes = F.size("line").cast("long") + F.size("other")
-    is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("line", "other")), sizes)
+    is_longer = F.octet_length("line") > F.octet_length("other")
+    longer, shorter = (F.when(is_longer, F.col(one)).otherwise(F.col(two)) for one, two in permutations(["line", "other"]))
+    # The shorter line has no more shingles than bytes, which often settles it without its set.
+    can_be_near = F.size("own") * float(matching.threshold_percent) <= F.octet_length("shorter") * 100.0
+    theirs = F.when(can_be_near, matching.shingle_set("shorter"))
+    sizes = F.size("own").cast("long") + F.size("theirs")
+    is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
     return (
         pairs.where("node != root")
         .select(*ends)
@@ -178,7 +184,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
         .join(texts.toDF("root", "other"), "root")
         .join(texts, "node")
         .repartition(shuffle_partitions(pairs.sparkSession), "node", "root")
-        .select("node", "root", *sets)
+        .withColumns({"longer": longer, "shorter": shorter})
+        .withColumn("own", matching.shingle_set("longer"))
+        .withColumn("theirs", theirs)
         # A plain filter would be pushed into the join, where the sets are built for each mention.
         .select("node", F.explode(F.array_repeat("root", is_near.cast("int"))).alias("root"))
     )
