@@ -14,7 +14,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import evaluate_once, quotient, single_bit
+from tillhouse.functions.columns import any_of, evaluate_once, quotient, single_bit
 from tillhouse.llm.corpus import (
     CODE_POINT_BYTES,
     code_points,
@@ -32,6 +32,7 @@ OUTER_SPACE = " \t\v\f\r"
 PARITY_WORDS = 16
 # This many hashes for each sample leave it empty one time in fifty.
 THROWS_PER_SAMPLE = 4
+PROBE_CHARS = 12
 
 
 @dataclass(frozen=True)
@@ -61,28 +62,29 @@ class LineMatching:
     def buckets(self, lines: DataFrame) -> DataFrame:
         """For each distinct ``node`` and ``line``, the ``bucket`` of each band of its signature.
 
-        This is MinHash with one permutation: a shingle competes for one sample only. The shingles
-        of a short line are hashed again, in rounds of lower rank, to fill the samples that are left
-        (Dahlgaard, Knudsen and Thorup, 2017). Shingles are made and reduced in the task that holds
-        their line, in compiled code, and are never shuffled.
+        This is MinHash with one permutation: a shingle competes for one sample only. Just enough of
+        a line's least hashes are thrown to fill the samples. A short line is hashed again for that,
+        in rounds of lower rank (Dahlgaard, Knudsen and Thorup, 2017). Shingles are made and reduced
+        in the task that holds their line, in compiled code, and are never shuffled.
         """
+        last = last_gram_offset("points", self.shingle_chars)
         throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
-        count = quotient(last_gram_offset("points", self.shingle_chars), CODE_POINT_BYTES) + 1
-        shingles, throw, hashed = F.col("shingles"), F.col("throw"), F.col("hash")
-        turn = F.when(throw < shingles, 0).otherwise(quotient(throw, shingles))
-        offset = (throw - turn.cast("int") * shingles) * CODE_POINT_BYTES + 1
+        wanted = throws / (quotient(last, CODE_POINT_BYTES) + 1)
+        cutoff = F.when(_repeats_itself("line"), 1.0).otherwise(wanted) * 2.0**44
+        rounds = F.array_repeat(cutoff.cast("long"), F.ceil(wanted).cast("int"))
+        hashed, turn = F.col("hash"), F.col("turn").cast("long")
         row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
         band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
         rank = F.shiftleft(row, 58) + F.shiftleft(turn, 44) + F.shiftrightunsigned(hashed, 20)
         # The XOR puts a sample's own shingles first. One that has none borrows from its band.
         minima = [F.min(F.col("rank").bitwiseXOR(own << 58)) for own in range(self.rows_per_band)]
-        rounds = F.ceil(throws / shingles).cast("int")
         return (
             lines.dropDuplicates(["node"])
-            .select("node", code_points("line").alias("points"))
-            .withColumn("shingles", count.cast("int"))
-            .withColumn("throw", F.explode(F.sequence(F.lit(0), shingles * rounds - 1)))
-            .withColumn("hash", F.xxhash64(gram_hash("points", offset, self.shingle_chars), turn))
+            .withColumn("points", code_points("line"))
+            .select("node", "points", F.posexplode(rounds).alias("turn", "cutoff"))
+            .withColumn("offset", F.explode(F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))))
+            .withColumn("hash", F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn))
+            .where(F.shiftrightunsigned(hashed, 20) < F.col("cutoff"))
             .select("node", band.alias("band"), rank.alias("rank"))
             .groupBy("node", "band")
             .agg(F.xxhash64(*minima).alias("bucket"))
@@ -132,6 +134,12 @@ def _split(text: str) -> Column:
     return F.split(text, "\n")
 
 
+def _repeats_itself(line: str) -> Column:
+    """Whether any of a few stretches has come before, so that the line may have few shingles."""
+    places = [(F.length(line) * share).cast("int") + 1 for share in (0.3, 0.55, 0.8)]
+    return any_of(F.position(F.substring(line, at, PROBE_CHARS), line) < at for at in places)
+
+
 def _rest() -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     return F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
