@@ -103,7 +103,9 @@ def quality_model(spark):
 
 def test_held_out_quality(spark, quality_model):
     texts = [*map(sentences, range(500, 520)), sentences(0, 8000), *map(junk, range(500, 521))]
-    scores = [score for _, score in rows_of(quality_model.score(corpus(spark, texts)).drop("lines"))]
+    scores = [
+        score for _, score in rows_of(quality_model.score(corpus(spark, texts)).drop("lines"))
+    ]
     assert min(scores[:21]) > 0.8 and max(scores[21:]) < 0.2
 
 

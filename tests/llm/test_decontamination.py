@@ -34,7 +34,9 @@ def test_batched_alignment_equals_the_textbook_recurrence():
         [rng.choices(range(2, 8), k=rng.randint(1, longest)) for _ in range(150)]
         for longest in (50, 20)
     )
-    scores, starts, ends = LeakSearch().align(*map(Ragged.of_lists, map(pa.array, (texts, patterns))))
+    scores, starts, ends = LeakSearch().align(
+        *map(Ragged.of_lists, map(pa.array, (texts, patterns)))
+    )
     assert scores.tolist() == list(map(best_local_score, texts, patterns))
     spans = [text[start:end] for text, start, end in zip(texts, starts, ends, strict=True)]
     assert np.array_equal(scores, list(map(best_local_score, spans, patterns)))
@@ -45,8 +47,12 @@ def test_copies_edits_and_excerpts_are_found_and_chance_overlaps_are_not(spark):
     leaks = {
         "exact": (ITEMS[0], 0),
         "case and punctuation": ("“" + ",\n".join(words).upper() + "”", 0),
-        "reworded": (" ".join("other" if at % 4 == 3 else word for at, word in enumerate(words)), 0),
-        "cut and padded": (" ".join(words[:9] + words[12:20] + ["so", "to", "say"] + words[20:]), 0),
+        "reworded": (
+            " ".join("other" if at % 4 == 3 else word for at, word in enumerate(words)), 0
+        ),
+        "cut and padded": (
+            " ".join(words[:9] + words[12:20] + ["so", "to", "say"] + words[20:]), 0
+        ),
         "short item": (ITEMS[1], 1),
         "item of four words": (ITEMS[7], 7),
         "excerpt": (" ".join(ITEMS[2].split()[180:200]), 2),

@@ -33,7 +33,9 @@ def test_lines_equal_brute_force(spark):
     for seed in range(8):
         drifting.append(edited(drifting[-1], seed, 1))
     lines = [*(edited(base, seed, seed % 5) for seed in range(80)), *drifting]
-    lines += [*(prose(seed, 12) for seed in range(2, 60)), *["Home", " Home\r", "home", "", " "] * 4]
+    lines += [
+        *(prose(seed, 12) for seed in range(2, 60)), *["Home", " Home\r", "home", "", " "] * 4
+    ]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)] + ODD_TEXTS
     result = dedupe_lines(corpus(spark, texts), LineMatching(lines_per_tile=8))

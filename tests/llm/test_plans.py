@@ -25,7 +25,9 @@ def test_fixed_results(spark, small_dir, no_broadcasts, plan, sql):
         connection.read_parquet(str(Path(small_dir, "documents.parquet"))).create_view("documents")
         expected = connection.sql(sql).to_arrow_table()
     result = plan(spark, small_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (result.schema.names, result.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_same_rows(result, expected)
 
 
@@ -57,7 +59,9 @@ def test_held_out_quality(spark, medium_dir):
     ],
     ids=["mixing", "lines", "fingerprints"],
 )
-def test_no_step_of_a_built_in_operator_runs_python(spark, small_dir, written_plans, tmp_path, plan):
+def test_no_step_of_a_built_in_operator_runs_python(
+    spark, small_dir, written_plans, tmp_path, plan
+):
     plan(spark, small_dir).write.parquet(str(tmp_path / "result"))
     for operator in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop"):
         assert not any(operator in step for step in written_plans)

@@ -36,7 +36,9 @@ def test_leaves_are_separate_boxes_of_the_target_size(spark):
 
 
 def test_hot_sources_and_floods_of_copies_are_split_but_small_groups_are_not(spark, tmp_path):
-    texts = [*(prose(seed % 150, 10) for seed in range(300)), *[prose(-1, 10) + "!"] * 200, *ODD_TEXTS]
+    texts = [
+        *(prose(seed % 150, 10) for seed in range(300)), *[prose(-1, 10) + "!"] * 200, *ODD_TEXTS
+    ]
     sources = [["hot", "hot", "cold", None, ""][number % 5] for number in range(len(texts))]
     docs = corpus(spark, texts, [None, *range(1, len(texts))], source=sources, lang=sources[::-1])
     docs = docs.union(docs.where(F.col("doc_id") == 7))
@@ -44,7 +46,9 @@ def test_hot_sources_and_floods_of_copies_are_split_but_small_groups_are_not(spa
     assert_same_rows(sharded.drop("shard", "slot"), docs.drop("shard", "slot"))
 
     rows = sharded.collect()
-    sizes = [sum(len((row.text or "").encode()) + 8 for row in own) for own in by_shard(rows).values()]
+    sizes = [
+        sum(len((row.text or "").encode()) + 8 for row in own) for own in by_shard(rows).values()
+    ]
     assert len(sizes) == 4 and max(sizes) < 1.05 * min(sizes)
     homes = defaultdict(set)
     for row in rows:

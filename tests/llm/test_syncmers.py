@@ -10,7 +10,9 @@ SPARK_HASH_SEED = 42
 
 
 def signed_hash(text: str) -> int:
-    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-32-be"), SPARK_HASH_SEED), signed=True)
+    return int.from_bytes(
+        xxhash.xxh64_digest(text.encode("utf-32-be"), SPARK_HASH_SEED), signed=True
+    )
 
 
 def closed_syncmers(text: str | None, k: int, s: int) -> list[tuple]:

@@ -1,9 +1,10 @@
 """Find test items in training documents, also edited or reworded: seed, then align.
 
-An item's *seeds* are those of its word n-grams that the corpus would rarely produce by chance, going
-by the frequencies of their words. How often a seed itself occurs plays no part, so an item that has
-leaked into thousands of documents is found in all of them. The passages around seeds are joined to
-the items that have those seeds, and a local alignment (Smith and Waterman, 1981) scores each pair.
+An item's *seeds* are those of its word n-grams that the corpus would rarely produce by chance,
+going by the frequencies of their words. How often a seed itself occurs plays no part, so an item
+that has leaked into thousands of documents is found in all of them. The passages around seeds are
+joined to the items that have those seeds, and a local alignment (Smith and Waterman, 1981) scores
+each pair.
 """
 
 from collections.abc import Iterator
@@ -54,7 +55,9 @@ class LeakSearch:
         stride = self.part_words // 2
         for batch in small_batches(batches):
             items = _words(batch["text"])
-            counts = np.maximum((items.lengths - 1) // stride, 1) * (items.lengths >= self.seed_words)
+            counts = np.maximum(
+                (items.lengths - 1) // stride, 1
+            ) * (items.lengths >= self.seed_words)
             owners = Ragged.of_lengths(np.repeat(np.arange(len(counts)), counts), counts)
             offsets, sizes = owners.places * stride, items.lengths[owners.values]
             lengths = np.minimum(sizes - offsets, self.part_words)
@@ -65,7 +68,9 @@ class LeakSearch:
             bits = is_whole * sum(np.roll(word_bits, -step) for step in range(self.seed_words))
             # A part made of common words alone falls back on its rarest n-grams.
             rarest = np.maximum.reduceat(bits, parts.bounds[:-1])
-            needed = np.minimum(self.min_seed_bits, np.where(sizes < self.min_words, np.inf, 0.9 * rarest))
+            needed = np.minimum(
+                self.min_seed_bits, np.where(sizes < self.min_words, np.inf, 0.9 * rarest)
+            )
             is_seed = is_whole & (bits >= needed[parts.rows])
             yield pa.record_batch(
                 {
@@ -122,7 +127,9 @@ class LeakSearch:
         for batch in batches:
             for first in range(0, len(batch), ALIGNED_AT_ONCE):
                 pairs = batch[first : first + ALIGNED_AT_ONCE]
-                score, start, end = self.align(*map(Ragged.of_lists, (pairs["passage"], pairs["words"])))
+                score, start, end = self.align(
+                    *map(Ragged.of_lists, (pairs["passage"], pairs["words"]))
+                )
                 offsets = pairs["first_word"].to_numpy()
                 named = {name: pairs[name] for name in ("doc_id", "item_id", "item_words")}
                 yield pa.record_batch(
@@ -130,7 +137,9 @@ class LeakSearch:
                 )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None
+) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` of the benchmark that has leaked into it.
 
     The row has the best alignment's ``score``, its ``similarity`` (the score as a share of an exact
@@ -170,7 +179,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None
         return scratch.keep(_leaks(aligned, search))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None
+) -> DataFrame:
     """The rows, with all their columns, of the documents into which no item has leaked."""
     leaks = find_leaks(docs, benchmark, search).select("doc_id")
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
@@ -186,7 +197,9 @@ def _leaks(aligned: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), IN_WORD)
+    return word_hashes(
+        pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), IN_WORD
+    )
 
 
 def _word_surprisals(texts: DataFrame) -> np.ndarray:
@@ -208,7 +221,9 @@ def _word_surprisals(texts: DataFrame) -> np.ndarray:
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bitmap with a bit set for every seed. Whatever else passes it drops out in the join."""
     word = F.pmod(F.shiftright("seed", 6), FILTER_WORDS)
-    words, bits = seeds.groupBy(word).agg(F.bit_or(single_bit(F.pmod("seed", 64)))).toArrow().columns
+    words, bits = seeds.groupBy(word).agg(
+        F.bit_or(single_bit(F.pmod("seed", 64)))
+    ).toArrow().columns
     bitmap = np.zeros(FILTER_WORDS, np.int64)
     bitmap[words.to_numpy()] = bits.to_numpy()
     return bitmap.view(np.uint64)

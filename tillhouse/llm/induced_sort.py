@@ -32,10 +32,10 @@ def sorted_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     """All suffixes of some strings in descending order, in blocks.
 
-    The input has one row per ``symbol``, from 1 to ``alphabet`` - 1, and one with ``END`` after each
-    string; a block holds whole strings. ``position`` rises by one along a string, and any further
-    column is constant along it. The output has those columns and ``common``: how many symbols, up
-    to ``depth`` (at most 254), the suffix shares with the one before it.
+    The input has one row per ``symbol``, from 1 to ``alphabet`` - 1, and one with ``END`` after
+    each string; a block holds whole strings. ``position`` rises by one along a string, and any
+    further column is constant along it. The output has those columns and ``common``: how many
+    symbols, up to ``depth`` (at most 254), the suffix shares with the one before it.
     """
     kind = np.dtype(np.uint8) if alphabet <= BYTE_SYMBOLS else NAME
     substrings, seeds, ordered = SpillQueue(space), SpillQueue(space), SpillQueue(space)
@@ -156,7 +156,9 @@ class _Pass:
     unless that symbol is smaller than its own.
     """
 
-    def __init__(self, space: SpillSpace, alphabet: int, kind: np.dtype, depth: int, descending: bool):
+    def __init__(
+        self, space: SpillSpace, alphabet: int, kind: np.dtype, depth: int, descending: bool
+    ):
         self.queue = SpillQueue(space)
         self.kind, self.depth = kind, depth
         self.mirror = (1 << alphabet.bit_length()) - 1 if descending else 0
@@ -173,7 +175,7 @@ class _Pass:
         self.queue.push(_with(tuples, key=keys).drop_columns("symbol"))
 
     def run(self) -> Iterator[pa.RecordBatch]:
-        """All suffixes in order, with their rank as ``key`` and what they have ``left`` to induce."""
+        """All suffixes in order, with their rank as ``key`` and what is ``left`` to induce."""
         for popped in self.queue:
             source, steps, keys, runs, next_symbols, child = self._expand(popped)
             symbols, ranks = keys >> self.time_bits, self.emitted + np.arange(len(keys))
@@ -224,7 +226,9 @@ class _Pass:
         before = Ragged.of_bytes(popped["before"])
         carried = np.append(before.values.view(self.kind).astype(np.int64) ^ self.mirror, -1)
         firsts, left = before.bounds // self.kind.itemsize, popped["left"].to_numpy()
-        source, keys, runs = np.arange(len(popped)), popped["key"].to_numpy(), popped["run"].to_numpy()
+        source, keys, runs = (
+            np.arange(len(popped)), popped["key"].to_numpy(), popped["run"].to_numpy()
+        )
         bound, parents, generations, total = keys[-1], source, [], 0
         while len(source):
             steps = np.full(len(source), len(generations), np.int32)
@@ -235,7 +239,9 @@ class _Pass:
             symbols = keys >> self.time_bits
             due = np.flatnonzero((earlier >= symbols) & (next_keys < bound))
             runs = self._next_runs(runs[due], symbols[due], earlier[due])
-            source, keys, parents, total = source[due], next_keys[due], total + due, total + len(keys)
+            source, keys, parents, total = (
+                source[due], next_keys[due], total + due, total + len(keys)
+            )
         *columns, parents = map(np.concatenate, zip(*generations, strict=True))
 
         ranks = _chain_ranks(columns[2], parents)
@@ -284,7 +290,9 @@ class _Pass:
                 break
             common[targets] = values
         handed_on = np.zeros(len(keys), np.uint8)
-        handed_on[inducers] = np.minimum(_Spans(starts, inducers, len(keys)).minima(table), limits) + 1
+        handed_on[inducers] = np.minimum(
+            _Spans(starts, inducers, len(keys)).minima(table), limits
+        ) + 1
 
         is_last = np.roll(is_first, -1)
         least_after = np.append(np.minimum.accumulate(common[::-1])[::-1], np.uint8(self.depth))

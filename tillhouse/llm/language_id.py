@@ -80,7 +80,7 @@ class LanguageSettings:
         return features, values / np.repeat(np.sqrt(features.sums(values**2)), features.lengths)
 
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """The regularised leader for summed gradients and their squares; exactly 0 for weak pulls."""
+        """The regularised leader for summed gradients and their squares; 0 for weak pulls."""
         stiffness = (self.rate_offset + np.sqrt(squares)) / self.learning_rate + self.l2
         return -np.sign(pulls) * np.maximum(np.abs(pulls) - self.l1, 0) / stiffness
 
@@ -107,7 +107,9 @@ class LanguageModel:
         Repeated rows and those without an id are predicted like any other.
         """
         settings, names = self.settings, np.array(self.languages or [UNDETERMINED], object)
-        model = docs.sparkSession.sparkContext.broadcast((self.idf, self.weights / self.temperature))
+        model = docs.sparkSession.sparkContext.broadcast(
+            (self.idf, self.weights / self.temperature)
+        )
 
         def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -126,7 +128,9 @@ class LanguageModel:
         return texts.mapInArrow(classify, "doc_id long, lang_pred string, score double")
 
 
-def train_language_model(docs: DataFrame, settings: LanguageSettings | None = None) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, settings: LanguageSettings | None = None
+) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter teach nothing."""
     settings = settings or LanguageSettings()
     context, size = docs.sparkSession.sparkContext, 1 << settings.feature_bits

@@ -1,9 +1,9 @@
 """Remove lines that repeat across a corpus, exactly or nearly, with built-in functions only.
 
 Every distinct line gets a MinHash signature of its character shingles. Lines that agree in a band
-are candidates, and the exact Jaccard similarity of their shingle sets decides on each link. A bucket
-is never expanded into its pairs. Its lines are first compared with one of them, and only those
-that then lie outside its largest component are compared with the others, in tiles.
+are candidates, and the exact Jaccard similarity of their shingle sets decides on each link. A
+bucket is never expanded into its pairs. Its lines are first compared with one of them, and only
+those that then lie outside its largest component are compared with the others, in tiles.
 """
 
 import operator
@@ -54,7 +54,9 @@ class LineMatching:
         def hashes(points: Column) -> Column:
             last = last_gram_offset(points, self.shingle_chars)
             offsets = F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))
-            return F.transform(offsets, lambda offset: gram_hash(points, offset, self.shingle_chars))
+            return F.transform(
+                offsets, lambda offset: gram_hash(points, offset, self.shingle_chars)
+            )
 
         # As a column, the encoded line would be copied out of its row for every shingle.
         return F.array_distinct(evaluate_once(code_points(line), hashes))
@@ -83,7 +85,9 @@ class LineMatching:
             .withColumn("points", code_points("line"))
             .select("node", "points", F.posexplode(rounds).alias("turn", "cutoff"))
             .withColumn("offset", F.explode(F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))))
-            .withColumn("hash", F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn))
+            .withColumn(
+                "hash", F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn)
+            )
             .where(F.shiftrightunsigned(hashed, 20) < F.col("cutoff"))
             .select("node", band.alias("band"), rank.alias("rank"))
             .groupBy("node", "band")
@@ -151,7 +155,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     split = named.select("doc_id", "version", F.posexplode(_split("text")).alias("number", "line"))
     # Trimming a set of characters scans the whole line, so it is done only where it can matter.
     edges = [F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1)]
-    line = F.when(F.least(*edges) > b" ", F.col("line")).otherwise(F.btrim("line", F.lit(OUTER_SPACE)))
+    line = F.when(
+        F.least(*edges) > b" ", F.col("line")
+    ).otherwise(F.btrim("line", F.lit(OUTER_SPACE)))
     return split.where(line != "").select(
         F.xxhash64(line).alias("node"),
         F.struct("doc_id", "version", "number").alias("place"),
@@ -179,9 +185,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     is_longer = F.octet_length("line") > F.octet_length("other")
-    longer, shorter = (F.when(is_longer, F.col(one)).otherwise(F.col(two)) for one, two in permutations(["line", "other"]))
+    longer, shorter = (
+        F.when(is_longer, F.col(one)).otherwise(F.col(two))
+        for one, two in permutations(["line", "other"])
+    )
     # The shorter line has no more shingles than bytes, which often settles it without its set.
-    can_be_near = F.size("own") * float(matching.threshold_percent) <= F.octet_length("shorter") * 100.0
+    can_be_near = F.size("own") * float(
+        matching.threshold_percent
+    ) <= F.octet_length("shorter") * 100.0
     theirs = F.when(can_be_near, matching.shingle_set("shorter"))
     sizes = F.size("own").cast("long") + F.size("theirs")
     is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
@@ -219,7 +230,10 @@ def _pairs_with_strays(
     others = members.withColumn("tile", F.pmod("node", tiles)).alias("other")
     differing = reduce(
         operator.add,
-        [F.expr(f"bit_count(stray.bits_{word} ^ other.bits_{word})") for word in range(PARITY_WORDS)],
+        [
+            F.expr(f"bit_count(stray.bits_{word} ^ other.bits_{word})")
+            for word in range(PARITY_WORDS)
+        ],
     )
     in_question = F.expr(
         """stray.bucket = other.bucket AND stray.tile = other.tile AND stray.root != other.root

@@ -43,8 +43,9 @@ class MaxEntSettings:
     """The model's shape and training. All sizes are fixed, whatever the corpus.
 
     There are ``width`` classes of ``width`` outputs. Each context lists how far back its tokens
-    stand, so ``(1, 2)`` is a trigram and ``(2,)`` skips one word. Tasks hold the counts of the ``head_words`` most frequent words; all
-    other counts are joined. Training makes one pass, a share of the documents in each round.
+    stand, so ``(1, 2)`` is a trigram and ``(2,)`` skips one word. Tasks hold the counts of the
+    ``head_words`` most frequent words; all other counts are joined. Training makes one pass, a
+    share of the documents in each round.
     """
 
     width: int = 48
@@ -285,9 +286,11 @@ class _Predictor:
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], settings: MaxEntSettings, vocabulary: Broadcast, start: Broadcast
+    batches: Iterator[
+        pa.RecordBatch
+    ], settings: MaxEntSettings, vocabulary: Broadcast, start: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Minibatch gradient descent over one partition; the result is the change of each visited row."""
+    """Minibatch gradient descent over one partition, giving the change of each visited row."""
     first_weights, first_visits = start.value
     weights, visits = first_weights.copy(), first_visits.copy()
     predictor = _Predictor(settings, vocabulary.value, weights)
@@ -339,7 +342,9 @@ def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], settings: MaxEntSettings, vocabulary: Broadcast, weights: Broadcast
+    batches: Iterator[
+        pa.RecordBatch
+    ], settings: MaxEntSettings, vocabulary: Broadcast, weights: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """A row of sums for each text, and a row for each ``token`` whose count has to be joined.
 

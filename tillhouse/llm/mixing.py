@@ -91,10 +91,12 @@ class Mix:
         )
         in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))
         cut = self._with_rows(wanted).select("source", F.inline(parts))
-        return cut.groupBy("shard", "slot", "source").agg(F.flatten(in_order.tokens).alias("tokens"))
+        return cut.groupBy("shard", "slot", "source").agg(
+            F.flatten(in_order.tokens).alias("tokens")
+        )
 
     def documents(self) -> DataFrame:
-        """The mix as whole input rows: one for each epoch that takes at least half of a document."""
+        """The mix as whole rows: one for each epoch that takes half of a document or more."""
         passes = self.spans.groupBy(*DOCUMENT, "epoch").agg(F.sum("n_tokens").alias("taken"))
         return self._with_rows(passes).where("2 * taken >= size").select("row.*")
 

@@ -79,7 +79,9 @@ class OddSketching:
         starts, permuted = sets.bounds[:-1][filled], np.empty(len(shingles), np.uint32)
         minima = np.zeros((self.samples, len(filled)), np.uint64)
         for sample, multiplier in zip(minima, seeds.astype(np.uint32) | 1, strict=True):
-            sample[filled] = np.minimum.reduceat(np.multiply(shingles, multiplier, permuted), starts)
+            sample[filled] = np.minimum.reduceat(
+                np.multiply(shingles, multiplier, permuted), starts
+            )
         return mix(np.ascontiguousarray(minima.T) + seeds)
 
     def band_keys(self, samples: np.ndarray) -> np.ndarray:

@@ -72,7 +72,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, in shards of near equal bytes by source, language and size."""
+    """Each document's place in shards of near equal bytes by source, language and size."""
     metadata = spread(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "source",

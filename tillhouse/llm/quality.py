@@ -102,11 +102,13 @@ def train_quality_model(
     """Fit the field to a bounded sample of the documents that ``labels`` gives a ``quality``.
 
     Quality 1 is good, any other value bad, and null teaches nothing; an id's lowest label counts.
-    Documents are drawn by a hash of their id and taken whole, equal texts once. Without any labelled
-    line, every line scores one half.
+    Documents are drawn by a hash of their id and taken whole, equal texts once. Without any
+    labelled line, every line scores one half.
     """
     settings = settings or QualitySettings()
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(
+        F.min("quality").alias("quality")
+    )
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_documents)
     with Scratch(docs.sparkSession) as scratch:
         sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -137,7 +139,9 @@ def line_features(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     starts, lengths = word_spans(data)
     breaks = np.searchsorted(np.flatnonzero(data.values == ord("\n")), starts.values)
     firsts = np.flatnonzero(run_starts(starts.rows, breaks))
-    words = Ragged(span_hashes(data.values, starts.values, lengths), np.append(firsts, len(lengths)))
+    words = Ragged(
+        span_hashes(data.values, starts.values, lengths), np.append(firsts, len(lengths))
+    )
     begins, ends = starts.values[firsts], (starts.values + lengths)[words.bounds[1:] - 1]
     lines = Ragged(words.sums(words.values), np.searchsorted(firsts, starts.bounds))
 
@@ -153,14 +157,16 @@ def line_features(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
             (1 - _distinct_counts(lines) / np.maximum(lines.lengths, 1))[lines.rows],
         ]
     )
-    sizes = np.column_stack([words.lengths, (ends - begins) / words.lengths, starts.lengths[lines.rows]])
+    sizes = np.column_stack(
+        [words.lengths, (ends - begins) / words.lengths, starts.lengths[lines.rows]]
+    )
     features = np.column_stack([shares, np.sqrt(shares), np.log10(sizes), np.ones(len(shares))])
     origins = data.bounds[lines.rows]
     return Ragged(features.astype(np.float32), lines.bounds), begins - origins, ends - origins
 
 
 def _kind_counts(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """How many bytes of each kind every span has. The gaps between spans are counted and dropped."""
+    """How many bytes of each kind every span has. The counts of the gaps are dropped."""
     kinds, edges = len(BYTE_KINDS) + 1, np.column_stack([begins, ends]).ravel()
     stretches = np.diff(edges, prepend=0, append=len(data))
     cells = np.repeat(np.arange(len(stretches)) * kinds, stretches) + KIND_OF_BYTE.take(data)

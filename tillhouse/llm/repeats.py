@@ -146,7 +146,7 @@ class RepeatSearch:
         yield from recurring
 
     def mark_repeats(self, batches: Iterator[pa.RecordBatch], spill_uri: str) -> Iterator:
-        """Sort the suffixes of pieces that come in the order of their routes; marks pass through."""
+        """Sort the suffixes of pieces, which come by route, and add their marks to the others."""
         with SpillSpace(spill_uri, self.queues) as space:
             marks = SpillQueue(space)
 
@@ -194,11 +194,13 @@ class RepeatSearch:
             owners, positions = owners[waiting], positions[waiting]
 
     def cut_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each ``text`` and its ``marks`` by the ``kept`` bytes and the removed ``spans``."""
+        """Turn each ``text`` and its ``marks`` into ``kept`` bytes and removed ``spans``."""
         for batch in small_batches(batches):
             texts, marks = Ragged.of_bytes(batch["text"]), batch["marks"].flatten()
             bases = np.repeat(texts.bounds[:-1], batch["marks"].value_lengths().fill_null(0))
-            starts, windows = bases + marks.field("start").to_numpy(), marks.field("windows").to_numpy()
+            starts, windows = (
+                bases + marks.field("start").to_numpy(), marks.field("windows").to_numpy()
+            )
             origins = marks.field("origin").fill_null(-1).to_numpy()
             own, size = origins < 0, len(texts.values)
             repeats = _covered(starts[own], windows[own], size)
@@ -258,7 +260,9 @@ def _first_position() -> Column:
     return F.shiftleft(F.col("version").cast("long"), OFFSET_BITS)
 
 
-def _whole_copies(texts: DataFrame, search: RepeatSearch, scratch: Scratch) -> tuple[DataFrame, int]:
+def _whole_copies(
+    texts: DataFrame, search: RepeatSearch, scratch: Scratch
+) -> tuple[DataFrame, int]:
     """A mark for each text that an earlier document has too, and the bytes of all texts."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = texts.select("doc_id", "version", digest, F.length("text").cast("long").alias("size"))
@@ -282,7 +286,7 @@ def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _shared_anchors(
     texts: DataFrame, total: int, search: RepeatSearch, scratch: Scratch
 ) -> tuple[DataFrame, int]:
-    """Each ``doc_id`` and ``anchor`` that another document has too, and the number of these rows."""
+    """Each ``doc_id`` and ``anchor`` that another document has too, and how many there are."""
     buckets = max(math.ceil(total / TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
     dealt = _segments(texts, search).mapInArrow(
         lambda batches: search.deal_anchors(batches, buckets),
@@ -298,7 +302,8 @@ def _packed_anchors(anchors: np.ndarray, owners: np.ndarray, buckets: int) -> pa
     """One entry for each anchor and document, in one row for each bucket.
 
     An anchor's first entry carries the number of its documents to the anchor's bucket. The others
-    are known to be shared. They carry 0 and go by their document, so a frequent anchor is no burden.
+    are known to be shared. They carry 0 and go by their document, so a frequent anchor is no
+    burden.
     """
     order = np.argsort(anchors)
     groups = np.cumsum(run_starts(anchors[order]))
@@ -334,7 +339,9 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def _sorted_marks(texts: DataFrame, shared: DataFrame, pieces: int, search: RepeatSearch) -> DataFrame:
+def _sorted_marks(
+    texts: DataFrame, shared: DataFrame, pieces: int, search: RepeatSearch
+) -> DataFrame:
     """Route the pieces of the shared anchors to shards, and mark the repeats in each."""
     spark = texts.sparkSession
     tasks = max(math.ceil(pieces / PIECES_PER_TASK), shuffle_partitions(spark))
@@ -348,7 +355,9 @@ def _sorted_marks(texts: DataFrame, shared: DataFrame, pieces: int, search: Repe
     wanted = _segments(texts.join(shared.groupBy("doc_id").agg(anchors), "doc_id"), search)
     return (
         wanted.mapInArrow(
-            lambda batches: search.cut_pieces(batches, hot), f"{MARK_SCHEMA}, route long, text binary"
+            lambda batches: search.cut_pieces(
+                batches, hot
+            ), f"{MARK_SCHEMA}, route long, text binary"
         )
         .repartition(tasks, "route")
         .sortWithinPartitions("route")
@@ -357,7 +366,10 @@ def _sorted_marks(texts: DataFrame, shared: DataFrame, pieces: int, search: Repe
 
 
 def _marks(
-    owners: np.ndarray, positions: np.ndarray, windows: np.ndarray, origins: np.ndarray | None = None
+    owners: np.ndarray,
+    positions: np.ndarray,
+    windows: np.ndarray,
+    origins: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     origins = pa.nulls(len(owners), pa.int64()) if origins is None else origins
     return pa.record_batch(

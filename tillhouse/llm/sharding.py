@@ -51,7 +51,8 @@ def assign_shards(
     ``rows`` should hold metadata only, as all columns are carried along; columns named ``shard``
     or ``slot`` are replaced. Give the number of ``shards``, or the ``target_bytes`` that their mean
     size must not exceed. Rows that are equal in ``together`` share a shard, unless they would more
-    than fill one. Slots are in pseudorandom order. A shard misses the mean by little more than the largest such group.
+    than fill one. Slots are in pseudorandom order. A shard misses the mean by little more than the
+    largest such group.
 
     Dimensions may be numbers, dates, times or strings, which count by their leading bytes. A width
     is measured against that of the whole table. Nulls come first, and a null size is 0. Repeated
@@ -101,7 +102,9 @@ def shard_documents(
     places = assign_shards(metadata, "size", axes, "text_key", shards, target_bytes)
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     carried = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
-    return places.join(rows.dropDuplicates(["identity"]), "identity").select(*carried, "shard", "slot")
+    return places.join(
+        rows.dropDuplicates(["identity"]), "identity"
+    ).select(*carried, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

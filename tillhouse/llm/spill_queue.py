@@ -44,7 +44,9 @@ class SpillSpace:
         if self.spilled_runs:
             self._files.delete_dir(self._folder)
 
-    def spill(self, blocks: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def spill(
+        self, blocks: Iterable[pa.RecordBatch], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
         """Write the blocks now. The result reads them back once, in frames."""
         if not self.spilled_runs:
             self._files, root = FileSystem.from_uri(self._uri)

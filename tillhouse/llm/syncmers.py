@@ -29,7 +29,7 @@ class Syncmers:
             raise ValueError("s must lie between 0 and k")
 
     def anchors(self, texts: DataFrame) -> DataFrame:
-        """Replace each ``text`` by a row for each anchor's ``position`` (in code points) and ``hash``.
+        """Replace each ``text`` by its anchors: rows of ``position``, in code points, and ``hash``.
 
         An edge that ties for the least hash counts as least. Every text also gets one row at
         position ``WHOLE_TEXT``. If it is too short to be sure of an anchor, but not null or empty,
@@ -48,7 +48,9 @@ class Syncmers:
         anchor = F.when(offset > 0, gram_hash("_points", offset, self.k))
         return (
             texts.withColumn("_points", code_points("text"))
-            .withColumn("_offset", F.explode(F.sequence(F.lit(first), last, F.lit(CODE_POINT_BYTES))))
+            .withColumn(
+                "_offset", F.explode(F.sequence(F.lit(first), last, F.lit(CODE_POINT_BYTES)))
+            )
             # The generator keeps the filter from hashing the edges again for each comparison.
             .withColumn("_edge", F.explode(F.array(F.least(inner[0], inner[-1]))))
             .where((offset < 0) | is_closed)

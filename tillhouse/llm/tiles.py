@@ -81,7 +81,7 @@ def _strays_against_blocks(members: DataFrame, block_values: int) -> DataFrame:
 def _spanning_forests(
     tiles: DataFrame, keys: list[str], order: Column, matcher: Matcher
 ) -> DataFrame:
-    """For each ``root`` in each tile, as ``node``, the first ``root`` that matches connect it to."""
+    """For each ``root`` in each tile, as ``node``, the first ``root`` connected to it."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
@@ -90,7 +90,9 @@ def _spanning_forests(
             values, bounds = Ragged.of_lists(batch["values"])
             merged = np.empty_like(root)
             for low, high in pairwise([*np.flatnonzero(run_starts(tile)), len(tile)]):
-                own = Ragged(values[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low])
+                own = Ragged(
+                    values[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
+                )
                 merged[low:high] = _merge(root[low:high], probes[low:high], matcher(own))
             yield pa.record_batch({"group": batch["group"], "node": root, "root": merged})
 

@@ -49,5 +49,7 @@ def _hook_smaller(links: DataFrame) -> DataFrame:
 def _is_flat(forest: DataFrame) -> bool:
     """Whether every node has a single root, and no root has one itself."""
     roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)")
-    counted = roles.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    counted = roles.groupBy("node").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("n")
+    )
     return counted.where("is_child = 1 AND n > 1").count() == 0
