@@ -64,7 +64,9 @@ def test_undeclared_tables_get_an_inferred_schema(spark):
     tables = read_table_bundle(spark, pages(spark, repeated, repeated, (1, {"dim_tax": [second]})))
     assert list(tables) == [*DIMENSIONS, "../up", "dim_tax"]
     assert tables["dim_tax"].columns == ["active", "code", "id", "note", "rate"]
-    assert rows_of(tables["dim_tax"]) == [*[(None, "5", 1, None, 1.0)] * 2, (True, "x", 2, None, 0.25)]
+    assert rows_of(tables["dim_tax"]) == [
+        *[(None, "5", 1, None, 1.0)] * 2, (True, "x", 2, None, 0.25)
+    ]
 
 
 def test_a_page_that_is_cut_off_anywhere_gives_no_records(spark):
@@ -76,7 +78,9 @@ def test_a_page_that_is_cut_off_anywhere_gives_no_records(spark):
 
 
 def test_a_string_that_holds_json_is_no_record_and_no_table(spark):
-    data = {"dim_store": ['{"store_id":3}', {"store_id": 4}, [5]], "dim_product": '[{"product_id":1}]'}
+    data = {
+        "dim_store": ['{"store_id":3}', {"store_id": 4}, [5]], "dim_product": '[{"product_id":1}]'
+    }
     records = member_records(split_pages(pages(spark, (1, data))))
     assert rows_of(records.select("member_id", "position")) == [(4, 1)]
 
@@ -89,13 +93,17 @@ def test_any_table_is_stored_under_any_name(spark, raw_root, processed):
         original_name(folder.name): spark.read.parquet(str(folder))
         for folder in Path(processed.root, "dimensions").iterdir()
     }
-    assert {name: table.count() for name, table in stored.items()} == {"../_up": 2, "dim-empty": 1, "none": 0}
+    assert {
+        name: table.count() for name, table in stored.items()
+    } == {"../_up": 2, "dim-empty": 1, "none": 0}
     assert list(map(original_name, stored["../_up"].columns)) == ["", "A", "`", "a", "a.b"]
     assert rows_of(stored["../_up"].where(F.isnotnull("a"))) == [(1.0, 2.0**63, True, "[1]", 1)]
 
 
 def test_missing_members_are_added_once(spark, processed):
-    snapshot_parquet(frame(spark, [{"customer_id": 1}], DIM_CUSTOMER), processed.root, "dim_customer")
+    snapshot_parquet(
+        frame(spark, [{"customer_id": 1}], DIM_CUSTOMER), processed.root, "dim_customer"
+    )
     before = files_below(processed.root)
     sales = frame(spark, [sale(1, customer_id=number) for number in (1, 2, 2, -3, None)])
     fetches = pages(spark, (1, customers("UK", "UK", "UK")), (2, customers("USA", "USA")), (3, {}))

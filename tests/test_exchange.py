@@ -75,7 +75,9 @@ def test_a_published_bundle_loads_back_unchanged(spark, small_dir, tmp_path):
     publish_bundle(dimensions, str(tmp_path), page_records=100)
     pages = read_pages(spark, str(tmp_path))
     assert pages.count() > 5
-    assert member_records(split_pages(pages)).count() == sum(table.count() for table in dimensions.values())
+    assert member_records(split_pages(pages)).count() == sum(
+        table.count() for table in dimensions.values()
+    )
     for name, table in read_table_bundle(spark, str(tmp_path)).items():
         assert_same_rows(table, dimensions[name])
 

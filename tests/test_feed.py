@@ -18,7 +18,9 @@ from tillhouse.sources.bundles import read_table_bundle
 from tillhouse.sources.feed import Feed, fetch_days, read_daily_feed
 
 ADDRESS = "https://feed.invalid"
-RECORDS = [{"sale_id": 1, "device_type": 'tricky "},{" 椅'}, {"slash": "\\"}, {"nested": [{"a": {}}]}, {}]
+RECORDS = [
+    {"sale_id": 1, "device_type": 'tricky "},{" 椅'}, {"slash": "\\"}, {"nested": [{"a": {}}]}, {}
+]
 
 
 def fetch(blocks: list[bytes], status: int = 200) -> list[dict]:

@@ -153,7 +153,9 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark):
     history = columns(spark, customer_id=customers, product_id=bought)
     products = history.groupBy("product_id", F.expr("product_id DIV 25 AS cluster"))
     with Scratch(spark) as scratch:
-        best = recommend.best_products(history, products.agg(F.count("*").alias("buyers")), 10, scratch)
+        best = recommend.best_products(
+            history, products.agg(F.count("*").alias("buyers")), 10, scratch
+        )
         assert rows_of(best.drop("score")) == expected
 
 

@@ -193,7 +193,9 @@ def test_a_landed_day_is_one_batch_however_few_files_a_batch_takes(
     assert values(processed.sales.read()) == [1]
 
 
-def test_a_file_sent_again_under_its_key_replaces_its_rows(spark, raw_root, raw, processed, progress):
+def test_a_file_sent_again_under_its_key_replaces_its_rows(
+    spark, raw_root, raw, processed, progress
+):
     def send(second: int, body: list | str) -> list[int]:
         os.utime(deliver(raw, "year=2025/day.json", body), (second, second))
         stream_uploads(spark, raw_root, processed.root, progress.folder)
@@ -209,7 +211,9 @@ def test_a_file_sent_again_under_its_key_replaces_its_rows(spark, raw_root, raw,
     assert processed.rejected_files.read().count() == 2
 
 
-def test_profiles_survive_a_replay_and_a_batch_touches_no_stored_file(spark, tmp_path, progress, arrive):
+def test_profiles_survive_a_replay_and_a_batch_touches_no_stored_file(
+    spark, tmp_path, progress, arrive
+):
     root = str(tmp_path / "tables")
     first = [sale(1, 1, 20250301, store_id=7), sale(2, customer_id=2)]
     live_tables.track_customer_profiles(arrive(frame(spark, first)), root, progress)

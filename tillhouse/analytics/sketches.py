@@ -102,7 +102,9 @@ def store_overlap(sales: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyers"))
     )
     blocks = stores // STORES_PER_BLOCK + 1
-    own, each = F.pmod(F.hash("store_id"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    own, each = F.pmod(F.hash("store_id"), blocks), F.explode(
+        F.sequence(F.lit(0), F.lit(blocks - 1))
+    )
     dealt = sketches.select("*", own.alias("row"), each.alias("column"))
     later = dealt.toDF("store_b", "buyers_b", "column", "row")
     shared = F.theta_sketch_estimate(F.theta_intersection("buyers", "buyers_b"))

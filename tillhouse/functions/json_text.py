@@ -18,7 +18,9 @@ SPARK_JSON = {**STANDARD_JSON, "allowNonNumericNumbers": "true"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def parse_document(text: ColumnOrName, data_type: DataType, dialect: dict = STANDARD_JSON) -> Column:
+def parse_document(
+    text: ColumnOrName, data_type: DataType, dialect: dict = STANDARD_JSON
+) -> Column:
     """The one JSON value in the text; null if it is blank, cut off or followed by anything.
 
     The text is parsed as the first of two array elements, so the parser has to pass its end.

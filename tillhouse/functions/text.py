@@ -18,7 +18,7 @@ def percent_decode(text: ColumnOrName) -> Column:
 
 
 def storable_name(name: str, keep_capitals: bool = True) -> str:
-    """The name percent-encoded so that it is safe for a folder or a column. The empty one is ``%``."""
+    """The name percent-encoded for use as a folder or a column. The empty one is ``%``."""
     unsafe = r"\A_|[^A-Za-z0-9_-]" if keep_capitals else r"\A_|[^a-z0-9_-]"
     return re.sub(unsafe, lambda match: "%" + match[0].encode().hex("%").upper(), name) or "%"
 

@@ -30,7 +30,8 @@ def erase_customers(customers: DataFrame, raw_root: str, processed_root: str) ->
 
     Only the raw files and months that hold such an id are written, and nothing else in them
     changes. Each is replaced whole, so a stop loses no sale and a rerun does what is left. Returns
-    the raw files that cannot be parsed and so may still hold an id; they are listed as rejected too.
+    the raw files that cannot be parsed and so may still hold an id; they are listed as rejected
+    too.
     """
     spark = customers.sparkSession
     processed = ProcessedZone(spark, processed_root)
@@ -78,8 +79,12 @@ def _erase_in_raw_files(erased: DataFrame, zone: RawZone, scratch: Scratch) -> D
                     if json.loads(field) == KEY:
                         parts += [body[copied : token.start(2)], b"null"]
                         copied = token.end(2)
-            yield pa.record_batch({"name": [file["name"]], "body": [b"".join([*parts, body[copied:]])]})
+            yield pa.record_batch(
+                {"name": [file["name"]], "body": [b"".join([*parts, body[copied:]])]}
+            )
 
-    texts = zone.texts(zone.measured(affected, scratch)).withColumn("body", F.col("body").cast("binary"))
+    texts = zone.texts(zone.measured(affected, scratch)).withColumn(
+        "body", F.col("body").cast("binary")
+    )
     write_files(texts.mapInArrow(anonymise, "name string, body binary"), zone)
     return scratch.keep(inspected.where(F.isnull("customers")).select(files[1:]))

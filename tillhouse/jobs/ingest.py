@@ -54,7 +54,9 @@ def land_answers(answers: DataFrame, zone: RawZone) -> DataFrame:
     """
     documents = parse_fields(answers, "sale_id")
     status = F.when(is_rejected(), "failed").otherwise("landed").alias("status")
-    report = materialize(documents.select("file_id", status, F.array_size("records").alias("records")))
+    report = materialize(
+        documents.select("file_id", status, F.array_size("records").alias("records"))
+    )
     good = answers.join(report.where("status = 'failed'"), "file_id", "left_anti")
     key = F.col("object_key")
     finished = F.when(key.endswith(JSON_SUFFIX), key).otherwise(F.concat(key, F.lit(JSON_SUFFIX)))

@@ -50,7 +50,8 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
         .otherwise("inserted")
     )
     compared = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
-    # A newer version with the stored values rewrites no month, so it is remembered beside the table.
+    # A newer version with the stored values rewrites no month, so it is remembered beside the
+    # table.
     versions.append(compared.where(F.col("is_same") & (landing > F.col("newest"))))
     upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"])
     return compared.select("sale_id", "action")
@@ -105,7 +106,9 @@ def compact_sales(
         "period",
     )
     filled = table.partitions_of(before.select("period.*"))
-    table.replace(sized, filled, file_number=F.pmod(F.xxhash64("sale_id", "order_id"), "wanted_files"))
+    table.replace(
+        sized, filled, file_number=F.pmod(F.xxhash64("sale_id", "order_id"), "wanted_files")
+    )
 
     after = _month_sizes(table.read(months))
     return before.join(after, "period", "left").select(

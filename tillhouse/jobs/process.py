@@ -152,7 +152,9 @@ def sort_out(
     scratch: Scratch,
 ) -> DataFrame:
     """List the rejected files and return the records to keep. Every file is parsed once."""
-    outcomes, rejected = scratch.store_measured(cleaning.outcomes(objects, lines), F.count("rejection"))
+    outcomes, rejected = scratch.store_measured(
+        cleaning.outcomes(objects, lines), F.count("rejection")
+    )
     kept, rejections = outcomes.where("is_sale"), outcomes.dropna(subset="rejection")
     if rejected:
         list_rejected(rejections.select("rejection.*"), processed)

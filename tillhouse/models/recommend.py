@@ -38,7 +38,9 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
     past = with_real_date(sales.where(F.col("date_id") <= key_of(cutoff)))
     with Scratch(sales.sparkSession) as scratch:
         history = scratch.store(past.select("customer_id", "product_id").dropna().distinct())
-        return scratch.keep(best_products(history, product_clusters(history, scratch), top, scratch))
+        return scratch.keep(
+            best_products(history, product_clusters(history, scratch), top, scratch)
+        )
 
 
 def product_clusters(history: DataFrame, scratch: Scratch) -> DataFrame:
@@ -60,7 +62,9 @@ def product_clusters(history: DataFrame, scratch: Scratch) -> DataFrame:
     clusters = min(count // PRODUCTS_PER_CLUSTER, MAX_CLUSTERS)
     means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="buyers", maxIter=10, seed=0)
     clustered = means.fit(directions).transform(directions)
-    return scratch.store(clustered.select("product_id", "buyers", F.col("prediction").alias("cluster")))
+    return scratch.store(
+        clustered.select("product_id", "buyers", F.col("prediction").alias("cluster"))
+    )
 
 
 def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Scratch) -> DataFrame:
@@ -70,18 +74,26 @@ def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Sc
     as many of the most popular as the customer owns there and ``top`` more. Only those are scored.
     """
     shelves = F.explode(F.array("cluster", F.lit(-1))).alias("shelf")
-    listed = products.select("*", shelves, F.lit(1).alias("place"), (-F.col("buyers")).alias("order"))
+    listed = products.select(
+        "*", shelves, F.lit(1).alias("place"), (-F.col("buyers")).alias("order")
+    )
     listed = with_running(listed, ["shelf"], ["order", "product_id"], sums=["place", "buyers"])
     share = (F.col("buyers") / F.col("buyers_total")).alias("share")
     spot = F.struct("shelf", F.col("place_before").alias("place")).alias("spot")
     listed = scratch.store(listed.select("product_id", spot, share))
 
-    owned = lookup(history, products, "product_id").select(*history.columns, shelves, F.lit(1).alias("owned"))
+    owned = lookup(history, products, "product_id").select(
+        *history.columns, shelves, F.lit(1).alias("owned")
+    )
     owned = with_running(owned, ["customer_id", "shelf"], ["product_id"], sums=["owned"])
     step, count = F.col("owned_before"), F.col("owned_total")
     places = F.sequence(step, step + F.when(step == count - 1, top).otherwise(0))
-    wanted = owned.withColumn("place", F.explode(places)).withColumn("spot", F.struct("shelf", "place"))
-    suggested = lookup(scratch.store(wanted.select("customer_id", "spot", count)), listed, "spot", "inner")
+    wanted = owned.withColumn("place", F.explode(places)).withColumn(
+        "spot", F.struct("shelf", "place")
+    )
+    suggested = lookup(
+        scratch.store(wanted.select("customer_id", "spot", count)), listed, "spot", "inner"
+    )
     own_part = F.when(F.col("spot.shelf") >= 0, count * F.col("share")).alias("own_part")
     candidates = (
         union_all(
@@ -112,7 +124,9 @@ def _averages(purchases: DataFrame, key: str) -> DataFrame:
 
 def _centred(points: DataFrame) -> DataFrame:
     centre = points.groupBy().avg(*AXES).first()
-    return points.withColumns({axis: F.col(axis) - centre[place] for place, axis in enumerate(AXES)})
+    return points.withColumns(
+        {axis: F.col(axis) - centre[place] for place, axis in enumerate(AXES)}
+    )
 
 
 def _whitened(points: DataFrame) -> DataFrame:

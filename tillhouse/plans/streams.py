@@ -26,7 +26,7 @@ def stream_process_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue after landing all days with sales in two halves, as the stream cleans each."""
+    """Monthly revenue after landing all days with sales in two halves, for the stream to clean."""
     work = Workspace(spark, data_dir)
     days = with_real_date(work.table("fact_sales").select("date_id").distinct())
     keys = sorted(day.date_id for day in days.collect())

@@ -83,11 +83,15 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     work.store_sales()
     customers = work.table("dim_customer")
     snapshot_parquet(customers, work.processed.root, "dim_customer")
-    erasure.erase_customers(customers.where("country = 'Sweden'"), work.raw_root, work.processed.root)
+    erasure.erase_customers(
+        customers.where("country = 'Sweden'"), work.raw_root, work.processed.root
+    )
 
     raw = explode_records(parse_fields(work.raw.objects("", unfinished=True), "customer_id"))
     mentions = [
-        work.processed.dimension("dim_customer").read().select("customer_id", F.lit(1).alias("member")),
+        work.processed.dimension("dim_customer").read().select(
+            "customer_id", F.lit(1).alias("member")
+        ),
         raw.select("customer_id", "position"),
         work.processed.sales.read().select("customer_id", sale_cents().alias("cents")),
     ]

@@ -65,7 +65,9 @@ def dedupe_losses(sales: DataFrame) -> DataFrame:
         F.min_by("cents", "sale_id").alias("cents"),
     )
     by_day = materialize(by_day)
-    by_order = dedupe(by_day.select("order_id", "sale_id", "date_id", F.col("cents").alias("order_cents")))
+    by_order = dedupe(
+        by_day.select("order_id", "sale_id", "date_id", F.col("cents").alias("order_cents"))
+    )
     monthly = union_all([by_day, by_order]).groupBy(month).agg(
         *[F.sum(name).alias(name) for name in ("rows_in", "cents_in", "sales_in")],
         F.array(
@@ -82,5 +84,7 @@ def dedupe_losses(sales: DataFrame) -> DataFrame:
 
 def _kept(scope: str, rows: Column, cents: str) -> Column:
     return F.struct(
-        F.lit(scope).alias("scope"), rows.alias("rows_kept"), or_zero(F.sum(cents)).alias("cents_kept")
+        F.lit(scope).alias("scope"), rows.alias("rows_kept"), or_zero(
+            F.sum(cents)
+        ).alias("cents_kept")
     )

@@ -40,7 +40,9 @@ class BatchLog:
     def look_up(self, rows: DataFrame, before: int) -> DataFrame:
         """What the batches before the given one have stored under the keys of the rows."""
         buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-        earlier = self._table.read().where((F.col("batch") < before) & F.col("bucket").isin(buckets))
+        earlier = self._table.read().where(
+            (F.col("batch") < before) & F.col("bucket").isin(buckets)
+        )
         return self._reduced(matching(earlier, rows, [self.key]))
 
     def start_with(self, rows: DataFrame) -> None:
@@ -55,7 +57,9 @@ class BatchLog:
             level += 1
         if level:
             target = _slot(level, batch // FAN_IN**level - 1)
-            full = [target, *(_slot(lower, turn) for lower in range(level) for turn in range(FAN_IN))]
+            full = [
+                target, *(_slot(lower, turn) for lower in range(level) for turn in range(FAN_IN))
+            ]
             merged = self._reduced(table.read(full).where(F.col("batch") < batch))
             number = F.lit(int(target.removeprefix("slot=")))
             table.replace(self._placed(merged, batch - 1).withColumn("slot", number), full)

@@ -59,7 +59,9 @@ def _pages(records: DataFrame) -> DataFrame:
     numbered = materialize(records.withColumn("number", F.monotonically_increasing_id()))
     in_order = F.sort_array(F.collect_list(F.struct("number", "record"))).record
     page = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("record")
-    return numbered.groupBy("day_key", quotient("number", PAGE_RECORDS)).agg(page).select(records.columns)
+    return numbered.groupBy(
+        "day_key", quotient("number", PAGE_RECORDS)
+    ).agg(page).select(records.columns)
 
 
 def _day_writer(rows: DataFrame) -> DataFrameWriter:
@@ -102,7 +104,9 @@ def write_files(texts: DataFrame, zone: RawZone) -> None:
                 with files.open_output_stream(f"{folder}/{draft_name}") as stream:
                     stream.write(body.as_buffer())
                 # On a local disk Spark keeps a checksum beside its files, and ignores an empty one.
-                if base.startswith("part-") and files.get_file_info(f"{folder}/.{base}.crc").is_file:
+                if base.startswith("part-") and files.get_file_info(
+                    f"{folder}/.{base}.crc"
+                ).is_file:
                     files.open_output_stream(f"{folder}/.{base}.crc").close()
                 files.move(f"{folder}/{draft_name}", f"{root}/{name}")
             yield batch.select(["name"])

@@ -20,7 +20,7 @@ def append_missing(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) ->
 
 
 def upsert(table: ParquetTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Insert or replace rows; ``changes`` has one row per key, which may move to another partition."""
+    """Insert or replace rows; ``changes`` has one row per key, which may change its partition."""
     columns = table.partition_by
     leaving = matching(table.read(), changes, keys)
     partitions = table.partitions_of(changes.select(*columns).union(leaving.select(*columns)))

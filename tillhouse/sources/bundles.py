@@ -31,7 +31,9 @@ FETCH_ORDER = ("fetched_at", "bundle_id", "position")
 NO_COLUMNS = "%%"
 
 # The kinds of variant that each inferred type can hold, the narrowest first.
-_KINDS_OF_TYPES = {BIGINT: {"BIGINT"}, DOUBLE: {"BIGINT", "DECIMAL", "DOUBLE"}, BOOLEAN: {"BOOLEAN"}}
+_KINDS_OF_TYPES = {
+    BIGINT: {"BIGINT"}, DOUBLE: {"BIGINT", "DECIMAL", "DOUBLE"}, BOOLEAN: {"BOOLEAN"}
+}
 _STRING_THAT_LOOKS_NESTED = r'[\[,:]\s*+"(?: |\\[nrt])*+(?:[{\[]|\\u00[0257])'
 
 # Pages as a table, a feed, an HTTP(S) address, or the path of files that hold one page each.
@@ -143,9 +145,9 @@ def fetched_table(pages: DataFrame, name: str) -> DataFrame:
 def undeclared_tables(split: DataFrame, declared: Iterable[str]) -> dict[str, DataFrame]:
     """The other tables of split pages, whole: equal pages count once, but equal rows all stay.
 
-    A table has a column for every field name in any of its rows. By its non-null values, a column is
-    bigint, double or boolean, or else text in which other values are JSON. Names that Spark could
-    not store or tell apart are percent-encoded.
+    A table has a column for every field name in any of its rows. By its non-null values, a column
+    is bigint, double or boolean, or else text in which other values are JSON. Names that Spark
+    could not store or tell apart are percent-encoded.
     """
     name = F.col("table_name")
     arrays = split.where(F.isnotnull("texts") & ~name.isin(list(declared)))
@@ -153,7 +155,9 @@ def undeclared_tables(split: DataFrame, declared: Iterable[str]) -> dict[str, Da
     if not names:
         return {}
     fields = F.from_json("text", MapType(STRING, VariantType()), STANDARD_JSON).alias("fields")
-    once = arrays.dropDuplicates(["digest", "table_name"]).select(name, F.explode("texts").alias("text"))
+    once = arrays.dropDuplicates(["digest", "table_name"]).select(
+        name, F.explode("texts").alias("text")
+    )
     records = materialize(once.where(F.col("text").startswith("{"))).select(name, fields)
 
     kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
@@ -172,13 +176,17 @@ def _column_type(kinds: set[str]) -> DataType:
 def _typed(columns: Mapping[str, DataType]) -> list[Column]:
     spellings = Counter(field.lower() for field in columns)
     typed = [
-        F.col("fields").getItem(field).cast(data_type).alias(storable_name(field, spellings[field.lower()] == 1))
+        F.col("fields").getItem(field).cast(data_type).alias(
+            storable_name(field, spellings[field.lower()] == 1)
+        )
         for field, data_type in columns.items()
     ]
     return typed or [F.lit(None).cast(STRING).alias(NO_COLUMNS)]
 
 
-def tables_of(split: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS) -> dict[str, DataFrame]:
+def tables_of(
+    split: DataFrame, tables: Mapping[str, StructType] = DIMENSIONS
+) -> dict[str, DataFrame]:
     """Every table of one fetch's split pages, by name. The declared ones are parsed in one pass."""
     members = materialize(fetched_members(split, tables)) if tables else None
     declared = {name: members_of(members, name, schema) for name, schema in tables.items()}

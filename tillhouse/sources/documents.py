@@ -40,7 +40,10 @@ def is_wrapped(body: ColumnOrName) -> Column:
 
 
 def document_elements(
-    body: ColumnOrName, element: DataType, wrapper_key: str = WRAPPER_KEY, dialect: dict = STANDARD_JSON
+    body: ColumnOrName,
+    element: DataType,
+    wrapper_key: str = WRAPPER_KEY,
+    dialect: dict = STANDARD_JSON,
 ) -> Column:
     """The objects of a document; null if the body is anything but a whole array of objects."""
     array = ArrayType(element)
@@ -66,7 +69,9 @@ def parse_documents(
 
     def with_others(record: Column, fields: Column) -> Column:
         others = F.map_filter(
-            fields, lambda name, value: ~name.isin(declared) & (F.schema_of_variant(value) != "VOID")
+            fields, lambda name, value: ~name.isin(declared) & (
+                F.schema_of_variant(value) != "VOID"
+            )
         )
         return record.withField(OTHER_FIELDS, F.nullif(F.to_json(others), F.lit("{}")))
 

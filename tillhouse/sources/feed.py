@@ -78,7 +78,9 @@ def fetch_records(spark: SparkSession, source: SalesSource, keys: Sequence[int])
     """
     if isinstance(source, DataFrame):
         sales = fetch_days(spark, source, keys).hint("rebalance", "day_key")
-        return sales.select("day_key", F.to_json(F.struct(FACT_SALES.names), KEEP_NULLS).alias("record"))
+        return sales.select(
+            "day_key", F.to_json(F.struct(FACT_SALES.names), KEEP_NULLS).alias("record")
+        )
     checked = _parsed(_served_records(spark, source, keys), only(FACT_SALES, ["sale_id"]))
     return checked.select("day_key", F.when(F.size("records") > 0, F.col("text")).alias("record"))
 
@@ -95,7 +97,9 @@ def _served_records(spark: SparkSession, source: Feed | str, keys: Sequence[int]
             sent = 0
             for lines in transport.as_json_lines(answer, longest):
                 share = pa.array([sent // BYTES_PER_SHARE], pa.int32())
-                yield pa.record_batch({"day_key": [key], "share": share, "lines": [lines[:-1].decode()]})
+                yield pa.record_batch(
+                    {"day_key": [key], "share": share, "lines": [lines[:-1].decode()]}
+                )
                 sent += len(lines)
 
     workers = parallelism(spark)

@@ -41,7 +41,7 @@ def look_up_files(root: Location, names: DataFrame) -> DataFrame:
 
 
 def with_bodies(files: DataFrame, root: Location, wanted: Column) -> DataFrame:
-    """Add the text of the ``wanted`` files as ``body``, null for others. Vanished files drop out."""
+    """Add the text of the ``wanted`` files as ``body``, else null. Vanished files drop out."""
     root_uri = root.arrow_uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def with_bodies(files: DataFrame, root: Location, wanted: Column) -> DataFrame:
 
 
 def _walk(entries: DataFrame, root: Location, stop_at: tuple[str, ...]) -> DataFrame:
-    """Replace folders by their content, but for those with a prefix to stop at; they have no size."""
+    """Replace folders by their content, but for those to stop at, which get no size."""
     root_uri = root.arrow_uri
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

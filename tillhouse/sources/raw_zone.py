@@ -101,7 +101,7 @@ class RawZone:
         return self._texts(listing.files, listing, F.lit(True))
 
     def opened(self, listing: Listing) -> DataFrame:
-        """Every listed file as a raw object. The body of a landed part is its records as an array."""
+        """Every listed file as a raw object. A landed part's body is its records as an array."""
         return _as_objects(self.texts(listing))
 
     def objects(self, *paths: str, unfinished: bool = False) -> DataFrame:
@@ -110,7 +110,7 @@ class RawZone:
         return self.opened(self.measured(files))
 
     def delivered(self, listing: Listing) -> DataFrame:
-        """The delivered files as raw objects. Unfinished uploads get no body, which rejects them."""
+        """The delivered files as raw objects. Unfinished uploads get no body, to be rejected."""
         files = listing.files.where(~_is_landed())
         objects = _as_objects(self._texts(files, listing, _is_document())).drop("name", "is_landed")
         return objects if listing.delivered else no_rows(self.spark, objects.schema)
@@ -168,7 +168,8 @@ class RawZone:
         for path in (path.strip("/") for path in paths):
             folder, slash, name = path.rpartition("/")
             if name.endswith(JSON_SUFFIX):
-                pattern = f"{literal_path(join_path(self.root, folder))}/{{,*[0-9]@}}{literal_path(name)}"
+                parent = literal_path(join_path(self.root, folder))
+                pattern = f"{parent}/{{,*[0-9]@}}{literal_path(name)}"
                 matches = Location(self.spark, pattern).matches()
                 found += [folder + slash + match.rpartition("/")[2] for match in matches]
             elif (self._location / path).exists():
@@ -184,14 +185,20 @@ class RawZone:
         found = [literal_path(join_path(self.root, path)) for path in self._resolved(paths)]
         lines = no_rows(self.spark, _LINES)
         if found:
-            tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)}
+            tasks = {
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)
+            }
             with default_settings(self.spark, tasks):
-                text = self.spark.read.text(found, recursiveFileLookup=True, pathGlobFilter=_PART_FILE_GLOB)
+                text = self.spark.read.text(
+                    found, recursiveFileLookup=True, pathGlobFilter=_PART_FILE_GLOB
+                )
             line = F.col("value")
             lines = text.select(
                 F.substring_index("_metadata.file_path", "/", -4),
                 "_metadata.file_modification_time",
-                F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]"))),
+                F.when(line.startswith("["), line).otherwise(
+                    F.concat(F.lit("["), line, F.lit("]"))
+                ),
             ).toDF(*_LINES.names)
         # This runs for every record, so the path is cut without regular expressions.
         write_id = F.substring_index(F.substring_index("object_key", "-", -2), ".", 1)

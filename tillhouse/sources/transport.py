@@ -67,8 +67,8 @@ def request(
 ) -> Iterator[bytes]:
     """The blocks of a successful answer.
 
-    No wait may last longer than ``timeout`` seconds. With a ``deadline``, all waits together may not
-    last longer than that; the time that the caller spends on the blocks does not count.
+    No wait may last longer than ``timeout`` seconds. With a ``deadline``, all waits together may
+    not last longer than that; the time that the caller spends on the blocks does not count.
     """
     waiter, left = ThreadPoolExecutor(max_workers=1), float("inf") if deadline is None else deadline
 
@@ -93,7 +93,9 @@ def request(
         waiter.shutdown(wait=False)
 
 
-def as_json_lines(blocks: Iterator[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[bytes]:
+def as_json_lines(
+    blocks: Iterator[bytes], max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[bytes]:
     """A JSON array of objects as blocks of lines, one object on each, without parsing them.
 
     Only the commas between the objects and the white space around values change. About one block,

@@ -93,14 +93,18 @@ def _merged_profiles(profiles: DataFrame) -> DataFrame:
 
 
 STORE_REVENUE = LiveTotals(
-    "daily_store_revenue", struct_of(date=DATE, store_id=BIGINT), ("sales", "units", "revenue_cents")
+    "daily_store_revenue", struct_of(date=DATE, store_id=BIGINT), (
+        "sales", "units", "revenue_cents"
+    )
 )
 WEEKLY_DEMAND = LiveTotals(
     "weekly_demand",
     struct_of(period_end=DATE, subcategory=STRING, country=STRING),
     ("sales", "units"),
 )
-CORRECTED_REVENUE = LiveTotals("corrected_revenue", struct_of(date=DATE), ("sales", "revenue_cents"))
+CORRECTED_REVENUE = LiveTotals(
+    "corrected_revenue", struct_of(date=DATE), ("sales", "revenue_cents")
+)
 CUSTOMER_PROFILES = LiveRows(
     "customer_profiles",
     struct_of(
@@ -211,7 +215,9 @@ def track_corrected_revenue(objects: DataFrame, root: str, progress: Progress) -
                 added = winners.selectExpr("date", "1 AS sales", "cents AS revenue_cents")
                 withdrawn = winners.dropna(subset="old").selectExpr("old.date", "-1", "-old.cents")
                 by_day = added.union(withdrawn).groupBy("date")
-                CORRECTED_REVENUE.add(by_day.agg(summed("sales"), summed("revenue_cents")), root, batch_id)
+                CORRECTED_REVENUE.add(
+                    by_day.agg(summed("sales"), summed("revenue_cents")), root, batch_id
+                )
                 versions.add(winners, batch_id)
 
     records = explode_records(parse_fields(objects, "sale_id", "date_id", "total_amount"))

@@ -73,7 +73,9 @@ def track_uploads(
     Only finished uploads count, whose key ends in ``.json``.
     """
     spark = uploads.sparkSession
-    processed, versions = ProcessedZone(spark, processed_root), accepted_versions(spark, processed_root)
+    processed, versions = (
+        ProcessedZone(spark, processed_root), accepted_versions(spark, processed_root)
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
@@ -85,7 +87,9 @@ def track_uploads(
             known = versions.look_up(accepted, before=batch_id).withColumn("is_new", F.lit(False))
             changes = scratch.store(_changes(known, accepted.withColumn("is_new", F.lit(True))))
             rows = matching(outcomes.where("is_sale"), changes, ["file_id"])
-            _exchange(processed.sales.recover(), rows, changes, progress.begin_batch(spark, batch_id))
+            _exchange(
+                processed.sales.recover(), rows, changes, progress.begin_batch(spark, batch_id)
+            )
             versions.add(accepted, batch_id)
 
     return progress.for_each_batch(uploads, apply)
@@ -95,7 +99,9 @@ def _accepted(outcomes: DataFrame) -> DataFrame:
     months = F.collect_set(F.when(F.col("is_sale"), F.struct(*BY_MONTH))).alias("months")
     key = F.col("upload_key").alias("object_key")
     good = outcomes.where(F.isnull("rejection"))
-    return good.groupBy(F.xxhash64("upload_key").alias("object_id"), key, "landed_at", "file_id").agg(months)
+    return good.groupBy(
+        F.xxhash64("upload_key").alias("object_id"), key, "landed_at", "file_id"
+    ).agg(months)
 
 
 def _changes(known: DataFrame, accepted: DataFrame) -> DataFrame:
