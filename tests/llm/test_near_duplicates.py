@@ -33,7 +33,9 @@ def components_of(texts: list) -> list[tuple]:
     return [(node, len(sets[node]), root, node == root) for node, root in least.items()]
 
 
-def test_union_find_on_a_shuffled_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("few_links", [0, 1000], ids=["shuffled", "in one task"])
+def test_union_find_on_a_shuffled_chain_a_star_and_loops(spark, monkeypatch, few_links):
+    monkeypatch.setattr("tillhouse.llm.union_find.FEW_LINKS", few_links)
     chain = random.Random(0).sample(range(-30, 30), 60)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(100, 200))]
     links += [(700, 700), (801, 800), (800, 801)]

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage import Scratch
 
+# One task takes a round over this many links in less time than its shuffles would need to start.
+FEW_LINKS = 250_000
+
 
 def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of the links (``node``, ``root``) with the least node connected to it.
@@ -15,9 +18,12 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     to their minimum before the shuffle, and adaptive execution splits the joins of hot nodes.
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    forest = scratch.store(links.where("node != root").select(*ends).distinct())
-    while not _is_flat(forest):
-        earlier, forest = forest, scratch.store(_hook_smaller(_hook_larger(forest)))
+    distinct = links.where("node != root").select(*ends).distinct()
+    forest, count = scratch.store_measured(distinct, F.count("*"))
+    are_few = count <= FEW_LINKS
+    while not _is_flat(current := forest.coalesce(1) if are_few else forest):
+        hooked = _hook_smaller(_hook_larger(current, are_few), are_few)
+        earlier, forest = forest, scratch.store(hooked)
         scratch.release(earlier)
     return forest
 
@@ -27,22 +33,23 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
+def _least_roots(links: DataFrame, are_few: bool) -> DataFrame:
+    least = links.groupBy("node").agg(F.min("root").alias("least"))
     # The rebalance lets adaptive execution split the join that follows, which it will not do
     # directly above an aggregation.
-    return links.groupBy("node").agg(F.min("root").alias("least")).hint("rebalance")
+    return F.broadcast(least) if are_few else least.hint("rebalance")
 
 
-def _hook_larger(links: DataFrame) -> DataFrame:
+def _hook_larger(links: DataFrame, are_few: bool) -> DataFrame:
     """Move each node's larger neighbours to the least of its neighbours and itself."""
-    moved = links.join(_least_roots(links).toDF("root", "least"), "root", "left")
+    moved = links.join(_least_roots(links, are_few).toDF("root", "least"), "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _hook_smaller(links: DataFrame) -> DataFrame:
+def _hook_smaller(links: DataFrame, are_few: bool) -> DataFrame:
     """Move each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_roots(links), "node")
+    joined = links.join(_least_roots(links, are_few), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
