@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, evaluate_once, quotient, single_bit
@@ -214,7 +214,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
 def _pairs_with_strays(
     members: DataFrame, texts: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
-    """The pairs within buckets that lie in different components and may still be near."""
+    """The pairs within buckets that lie in different components and may be near, each once."""
     components = members.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
     cores = components.groupBy("bucket").agg(
         F.max(F.struct("lines", "root")).root.alias("core"), F.count("*").alias("components")
@@ -222,7 +222,10 @@ def _pairs_with_strays(
     cores = cores.where("components > 1").drop("components").hint("rebalance")
     members = scratch.store(members.join(cores, "bucket"))
     parities = scratch.store(_parities(texts.join(members, "node", "left_semi"), matching))
-    members = members.join(parities, "node")
+    lower = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumn(
+        "lower", F.collect_list("bucket").over(lower)
+    ).join(parities, "node")
 
     tiles = F.ceil(F.col("count") / matching.lines_per_tile)
     strays = members.where("root != core")
@@ -240,7 +243,8 @@ def _pairs_with_strays(
         AND (other.root = other.core OR stray.node < other.node)"""
     )
     may_be_near = matching.is_within(differing, F.col("stray.size") + F.col("other.size"))
-    pairs = strays.join(others, in_question & may_be_near)
+    meet_first_here = ~F.arrays_overlap("stray.lower", "other.lower")
+    pairs = strays.join(others, in_question & may_be_near & meet_first_here)
     return pairs.select("stray.node", F.col("other.node").alias("root"))
 
 
