@@ -170,8 +170,8 @@ def _components(
 ) -> DataFrame:
     shared = banded.groupBy("bucket").count().where("count > 1").hint("rebalance")
     members = scratch.store(banded.join(shared.hint("shuffle_hash"), "bucket"))
-    wanted = lines.select("node", "line").join(members.select("node"), "node", "left_semi")
-    texts = scratch.store(wanted.distinct())
+    distinct = lines.select("node", "line").dropDuplicates(["node"])
+    texts = scratch.store(distinct.join(members.select("node"), "node", "left_semi"))
 
     pivots = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("bucket", "node")))
     stars = members.join(pivots.toDF("bucket", "root").hint("rebalance"), "bucket")
