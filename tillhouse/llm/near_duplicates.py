@@ -174,7 +174,7 @@ def near_duplicate_components(docs: DataFrame, sketching: OddSketching | None =
         copies = linkable.join(firsts, "digest").where("node != root")
         copies = scratch.store(copies.select("node", "digest", "root"))
 
-        originals = linkable.join(copies, ["node", "digest"], "left_anti")
+        originals = linkable.join(_growing(copies), ["node", "digest"], "left_anti")
         clusters = _sketch_clusters(originals, sketching, scratch)
         links = _confirmed_links(texts, clusters, sketching, scratch)
         roots = find_roots(links.unionByName(copies.drop("digest")), scratch)
@@ -202,12 +202,17 @@ def drop_near_duplicates(docs: DataFrame, sketching: OddSketching | None = None)
     return rows.dropDuplicates(["doc_id", "unnamed"]).select("row.*")
 
 
+def _growing(rows: DataFrame) -> DataFrame:
+    """The smaller side of a join that grows with the corpus, so that no size has another plan."""
+    return rows.hint("shuffle_hash")
+
+
 def _sketch_clusters(sketches: DataFrame, sketching: OddSketching, scratch: Scratch) -> DataFrame:
     """The ``group`` of each ``node`` that shares a band with another whose sketch is near."""
     banded = sketches.select("node", F.explode("bands").alias("group"))
     shared = banded.groupBy("group").count().where("count > 1").select("group").hint("rebalance")
     values = sketches.select("node", F.col("sketch").alias("values"))
-    candidates = banded.join(shared, "group", "left_semi").join(values, "node")
+    candidates = banded.join(_growing(shared), "group", "left_semi").join(values, "node")
     block_values = sketching.sketches_per_block * sketching.sketch_words
     links = link_within_groups(candidates, sketching.sketch_matcher, block_values, scratch)
     members = F.explode(F.array("node", "root")).alias("node")
@@ -217,6 +222,8 @@ def _sketch_clusters(sketches: DataFrame, sketching: OddSketching, scratch: Scra
 def _confirmed_links(
     texts: DataFrame, clusters: DataFrame, sketching: OddSketching, scratch: Scratch
 ) -> DataFrame:
-    clustered = clusters.join(texts.toDF("node", "text"), "node").select("group", "node", "text")
+    clustered = _growing(clusters).join(
+        texts.toDF("node", "text"), "node"
+    ).select("group", "node", "text")
     sets = clustered.mapInArrow(sketching.expand, "group long, node long, values array<long>")
     return link_within_groups(sets, sketching.set_matcher, sketching.shingles_per_block, scratch)
