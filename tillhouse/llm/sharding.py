@@ -151,7 +151,8 @@ def _leaves(units: DataFrame, dimensions: int, shards: int) -> DataFrame:
         keyed = nodes.withColumn("key", _sort_key(widest[1], lows[widest], widths[widest]))
         cuts = _weighted_quantiles(keyed, sizes * (counts // 2) / counts)
         child = 2 * F.col("node") + (F.col("key") >= _by_node(cuts, "long")).cast("int")
-        nodes = keyed.withColumn("node", child)
+        # Without the generator, a filter on the key would inline all levels above, many times over.
+        nodes = keyed.withColumn("node", F.explode(F.array(child)))
         counts = np.column_stack([counts // 2, counts - counts // 2]).ravel()
     return nodes.withColumn("shard", _by_node(np.cumsum(counts) - counts, "int"))
 
