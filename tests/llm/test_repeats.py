@@ -122,6 +122,12 @@ def test_very_long_and_periodic_texts(spark):
     assert found(corpus(spark, texts)) == without_repeats(list(enumerate(texts)))
 
 
+def test_a_repeat_is_removed_at_both_ends_of_a_text_of_several_slices(spark):
+    passage = prose(0, 40)
+    texts = [passage[100:155], f"{passage * 2}{prose(1, 300_000)}{passage * 2}"]
+    assert found(corpus(spark, texts)) == without_repeats(list(enumerate(texts)))
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["no rows", "no windows"])
 def test_nothing_to_compare(spark, texts):
     assert found(corpus(spark, texts)) == without_repeats(list(enumerate(texts)))

@@ -204,8 +204,12 @@ class RepeatSearch:
             origins = marks.field("origin").fill_null(-1).to_numpy()
             own, size = origins < 0, len(texts.values)
             repeats = _covered(starts[own], windows[own], size)
-            like = Ragged.of_spans(repeats, (bases + origins)[~own], windows[~own])
-            repeats[(starts[~own][like.rows] + like.places)[like.values]] = True
+            like = Ragged.of_lengths(np.repeat(starts[~own], windows[~own]), windows[~own])
+            copies = like.values + like.places
+            sources = copies + (bases + origins - starts)[~own][like.rows]
+            # An origin may itself have been combined with an earlier piece.
+            while (pending := repeats[sources] & ~repeats[copies]).any():
+                repeats[copies[pending]] = True
 
             removed = _covered(np.flatnonzero(repeats), self.window, size)
             firsts, lengths = true_spans(Ragged(removed, texts.bounds))
