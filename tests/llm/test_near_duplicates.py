@@ -77,9 +77,8 @@ def test_components_equal_brute_force(spark, sketching):
     texts = [*(edited(base, seed, seed % 4) for seed in range(90)), *drifting, *borderline]
     texts += [*ODD_TEXTS, None, "", "Tie\tTIE", "tie tie tie", "äb c 椅子 🪑\x00"]
     random.Random(0).shuffle(texts)
-    assert rows_of(
-        near_duplicate_components(corpus(spark, texts), sketching)
-    ) == components_of(texts)
+    result = near_duplicate_components(corpus(spark, texts), sketching)
+    assert rows_of(result) == components_of(texts)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -38,9 +38,8 @@ def forward_backward(evidence: Ragged, switch_cost: float) -> tuple[np.ndarray,
     switching = np.logaddexp(before, after) - switch_cost - np.logaddexp(before + after, 0)
     log_partition = np.logaddexp(before - switch_cost, 0).sum()
     log_partition += np.logaddexp(forward[evidence.bounds[1:][lengths > 0] - 1], 0).sum()
-    return _logistic(
-        forward + backward - evidence.values
-    ), _logistic(switching).sum(), log_partition
+    marginals = _logistic(forward + backward - evidence.values)
+    return marginals, _logistic(switching).sum(), log_partition
 
 
 def fit_chains(

@@ -55,9 +55,8 @@ class LeakSearch:
         stride = self.part_words // 2
         for batch in small_batches(batches):
             items = _words(batch["text"])
-            counts = np.maximum(
-                (items.lengths - 1) // stride, 1
-            ) * (items.lengths >= self.seed_words)
+            counts = np.maximum((items.lengths - 1) // stride, 1)
+            counts[items.lengths < self.seed_words] = 0
             owners = Ragged.of_lengths(np.repeat(np.arange(len(counts)), counts), counts)
             offsets, sizes = owners.places * stride, items.lengths[owners.values]
             lengths = np.minimum(sizes - offsets, self.part_words)

@@ -290,9 +290,8 @@ class _Pass:
                 break
             common[targets] = values
         handed_on = np.zeros(len(keys), np.uint8)
-        handed_on[inducers] = np.minimum(
-            _Spans(starts, inducers, len(keys)).minima(table), limits
-        ) + 1
+        between = _Spans(starts, inducers, len(keys)).minima(table)
+        handed_on[inducers] = np.minimum(between, limits) + 1
 
         is_last = np.roll(is_first, -1)
         least_after = np.append(np.minimum.accumulate(common[::-1])[::-1], np.uint8(self.depth))

@@ -9,7 +9,6 @@ those that then lie outside its largest component are compared with the others,
 import operator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,8 @@ PARITY_WORDS = 16
 # This many hashes for each sample leave it empty one time in fifty.
 THROWS_PER_SAMPLE = 4
 PROBE_CHARS = 12
+# A rank holds, from its highest bits down, the row in the band, the round and a part of the hash.
+ROW_SHIFT, HASH_BITS = 58, 44
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,17 @@ class LineMatching:
         last = last_gram_offset("points", self.shingle_chars)
         throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
         wanted = throws / (quotient(last, CODE_POINT_BYTES) + 1)
-        cutoff = F.when(_repeats_itself("line"), 1.0).otherwise(wanted) * 2.0**44
+        cutoff = F.when(_repeats_itself("line"), 1.0).otherwise(wanted) * 2.0**HASH_BITS
         rounds = F.array_repeat(cutoff.cast("long"), F.ceil(wanted).cast("int"))
         hashed, turn = F.col("hash"), F.col("turn").cast("long")
         row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
         band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
-        rank = F.shiftleft(row, 58) + F.shiftleft(turn, 44) + F.shiftrightunsigned(hashed, 20)
+        value = F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+        rank = F.shiftleft(row, ROW_SHIFT) + F.shiftleft(turn, HASH_BITS) + value
         # The XOR puts a sample's own shingles first. One that has none borrows from its band.
-        minima = [F.min(F.col("rank").bitwiseXOR(own << 58)) for own in range(self.rows_per_band)]
+        minima = [
+            F.min(F.col("rank").bitwiseXOR(own << ROW_SHIFT)) for own in range(self.rows_per_band)
+        ]
         return (
             lines.dropDuplicates(["node"])
             .withColumn("points", code_points("line"))
@@ -88,7 +92,7 @@ class LineMatching:
             .withColumn(
                 "hash", F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn)
             )
-            .where(F.shiftrightunsigned(hashed, 20) < F.col("cutoff"))
+            .where(value < F.col("cutoff"))
             .select("node", band.alias("band"), rank.alias("rank"))
             .groupBy("node", "band")
             .agg(F.xxhash64(*minima).alias("bucket"))
@@ -155,9 +159,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     split = named.select("doc_id", "version", F.posexplode(_split("text")).alias("number", "line"))
     # Trimming a set of characters scans the whole line, so it is done only where it can matter.
     edges = [F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1)]
-    line = F.when(
-        F.least(*edges) > b" ", F.col("line")
-    ).otherwise(F.btrim("line", F.lit(OUTER_SPACE)))
+    trimmed = F.btrim("line", F.lit(OUTER_SPACE))
+    line = F.when(F.least(*edges) > b" ", F.col("line")).otherwise(trimmed)
     return split.where(line != "").select(
         F.xxhash64(line).alias("node"),
         F.struct("doc_id", "version", "number").alias("place"),
@@ -185,14 +188,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     is_longer = F.octet_length("line") > F.octet_length("other")
-    longer, shorter = (
-        F.when(is_longer, F.col(one)).otherwise(F.col(two))
-        for one, two in permutations(["line", "other"])
-    )
+    longer = F.when(is_longer, F.col("line")).otherwise(F.col("other"))
+    shorter = F.when(is_longer, F.col("other")).otherwise(F.col("line"))
     # The shorter line has no more shingles than bytes, which often settles it without its set.
-    can_be_near = F.size("own") * float(
-        matching.threshold_percent
-    ) <= F.octet_length("shorter") * 100.0
+    needed = F.size("own").cast("long") * matching.threshold_percent
+    can_be_near = F.octet_length("shorter").cast("long") * 100 >= needed
     theirs = F.when(can_be_near, matching.shingle_set("shorter"))
     sizes = F.size("own").cast("long") + F.size("theirs")
     is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
@@ -223,9 +223,8 @@ def _pairs_with_strays(
     members = scratch.store(members.join(cores, "bucket"))
     parities = scratch.store(_parities(texts.join(members, "node", "left_semi"), matching))
     lower = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    members = members.withColumn(
-        "lower", F.collect_list("bucket").over(lower)
-    ).join(parities, "node")
+    members = members.withColumn("lower", F.collect_list("bucket").over(lower))
+    members = members.join(parities, "node")
 
     tiles = F.ceil(F.col("count") / matching.lines_per_tile)
     strays = members.where("root != core")

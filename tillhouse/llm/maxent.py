@@ -286,9 +286,10 @@ class _Predictor:
 
 
 def _descend(
-    batches: Iterator[
-        pa.RecordBatch
-    ], settings: MaxEntSettings, vocabulary: Broadcast, start: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    settings: MaxEntSettings,
+    vocabulary: Broadcast,
+    start: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """Minibatch gradient descent over one partition, giving the change of each visited row."""
     first_weights, first_visits = start.value
@@ -342,9 +343,10 @@ def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _score(
-    batches: Iterator[
-        pa.RecordBatch
-    ], settings: MaxEntSettings, vocabulary: Broadcast, weights: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    settings: MaxEntSettings,
+    vocabulary: Broadcast,
+    weights: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """A row of sums for each text, and a row for each ``token`` whose count has to be joined.
 

@@ -222,8 +222,6 @@ def _sketch_clusters(sketches: DataFrame, sketching: OddSketching, scratch: Scra
 def _confirmed_links(
     texts: DataFrame, clusters: DataFrame, sketching: OddSketching, scratch: Scratch
 ) -> DataFrame:
-    clustered = _growing(clusters).join(
-        texts.toDF("node", "text"), "node"
-    ).select("group", "node", "text")
-    sets = clustered.mapInArrow(sketching.expand, "group long, node long, values array<long>")
+    clustered = _growing(clusters).join(texts.toDF("node", "text"), "node")
+    sets = clustered.mapInArrow(sketching.expand, "node long, group long, values array<long>")
     return link_within_groups(sets, sketching.set_matcher, sketching.shingles_per_block, scratch)

@@ -359,9 +359,8 @@ def _sorted_marks(
     wanted = _segments(texts.join(shared.groupBy("doc_id").agg(anchors), "doc_id"), search)
     return (
         wanted.mapInArrow(
-            lambda batches: search.cut_pieces(
-                batches, hot
-            ), f"{MARK_SCHEMA}, route long, text binary"
+            lambda batches: search.cut_pieces(batches, hot),
+            f"{MARK_SCHEMA}, route long, text binary",
         )
         .repartition(tasks, "route")
         .sortWithinPartitions("route")

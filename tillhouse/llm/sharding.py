@@ -102,9 +102,8 @@ def shard_documents(
     places = assign_shards(metadata, "size", axes, "text_key", shards, target_bytes)
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     carried = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
-    return places.join(
-        rows.dropDuplicates(["identity"]), "identity"
-    ).select(*carried, "shard", "slot")
+    joined = places.join(rows.dropDuplicates(["identity"]), "identity")
+    return joined.select(*carried, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
