@@ -65,9 +65,8 @@ def test_a_few_giants_among_small_baskets_are_tiled(spark):
     contents = [sorted(rng.sample(range(4000), size)) for size in sizes]
     numbers, items = zip(*((number, item) for number, own in enumerate(contents) for item in own))
     baskets = Baskets(columns(spark, basket=numbers, item=items))
-    assert rows_of(
-        baskets.members.selectExpr("basket < 40", "tiles").distinct()
-    ) == [(False, 1), (True, 2)]
+    tiles = baskets.members.selectExpr("basket < 40", "tiles").distinct()
+    assert rows_of(tiles) == [(False, 1), (True, 2)]
     pairs = Counter(pair for own in contents for pair in combinations(own, 2))
     frequent = {pair: count for pair, count in pairs.items() if count >= 3}
     assert dict(rows_of(baskets.frequent_sets(3, max_size=2))) == frequent

@@ -31,6 +31,8 @@ MAX_CLUSTERS = 256
 SHRINKAGE = 8
 # A customer's affinities start from the clusters' popularity, as if seen in this many purchases.
 PRIOR_PURCHASES = 20
+# Every product stands on two shelves: its cluster's and this one.
+WHOLE_CATALOGUE = -1
 
 
 def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
@@ -38,9 +40,8 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
     past = with_real_date(sales.where(F.col("date_id") <= key_of(cutoff)))
     with Scratch(sales.sparkSession) as scratch:
         history = scratch.store(past.select("customer_id", "product_id").dropna().distinct())
-        return scratch.keep(
-            best_products(history, product_clusters(history, scratch), top, scratch)
-        )
+        products = product_clusters(history, scratch)
+        return scratch.keep(best_products(history, products, top, scratch))
 
 
 def product_clusters(history: DataFrame, scratch: Scratch) -> DataFrame:
@@ -73,7 +74,7 @@ def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Sc
     In each cluster that a customer has bought from, and in the whole catalogue, the best are among
     as many of the most popular as the customer owns there and ``top`` more. Only those are scored.
     """
-    shelves = F.explode(F.array("cluster", F.lit(-1))).alias("shelf")
+    shelves = F.explode(F.array("cluster", F.lit(WHOLE_CATALOGUE))).alias("shelf")
     listed = products.select(
         "*", shelves, F.lit(1).alias("place"), (-F.col("buyers")).alias("order")
     )
@@ -88,13 +89,11 @@ def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Sc
     owned = with_running(owned, ["customer_id", "shelf"], ["product_id"], sums=["owned"])
     step, count = F.col("owned_before"), F.col("owned_total")
     places = F.sequence(step, step + F.when(step == count - 1, top).otherwise(0))
-    wanted = owned.withColumn("place", F.explode(places)).withColumn(
-        "spot", F.struct("shelf", "place")
-    )
-    suggested = lookup(
-        scratch.store(wanted.select("customer_id", "spot", count)), listed, "spot", "inner"
-    )
-    own_part = F.when(F.col("spot.shelf") >= 0, count * F.col("share")).alias("own_part")
+    wanted = owned.withColumn("place", F.explode(places))
+    wanted = wanted.select("customer_id", F.struct("shelf", "place").alias("spot"), count)
+    suggested = lookup(scratch.store(wanted), listed, "spot", "inner")
+    in_cluster = F.col("spot.shelf") != WHOLE_CATALOGUE
+    own_part = F.when(in_cluster, count * F.col("share")).alias("own_part")
     candidates = (
         union_all(
             [

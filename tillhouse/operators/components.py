@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage import materialize, materialize_counted
+from tillhouse.storage import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,18 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     node that any task sees it connected to. That shrinks any graph, long chains included, by at
     least a constant factor on average, so the passes grow only with the logarithm of its size.
     """
-    links, remaining = materialize_counted(_simplified(links))
-    labels = links.select("node", F.col("node").alias("component"))
-    for step in count():
-        if remaining == 0:
-            return labels
-        leaders = materialize(_leaders(links, step))
-        if step == 0:
-            labels = leaders.toDF("node", "component")
-        else:
-            labels = _follow(labels, "component", leaders)
-        contracted = _follow(_follow(links, "node", leaders), "other", leaders)
-        links, remaining = materialize_counted(_simplified(contracted))
+    with Scratch(links.sparkSession) as scratch:
+        links, remaining = scratch.store_measured(_simplified(links), F.count("*"))
+        labels = links.select("node", F.col("node").alias("component"))
+        for step in count():
+            if remaining == 0:
+                return scratch.keep(labels)
+            leaders = scratch.store(_leaders(links, step))
+            if step == 0:
+                labels = leaders.toDF("node", "component")
+            else:
+                labels = _follow(labels, "component", leaders)
+            earlier, contracted = links, _follow(_follow(links, "node", leaders), "other", leaders)
+            links, remaining = scratch.store_measured(_simplified(contracted), F.count("*"))
+            scratch.release(earlier)
 
 
 def _simplified(links: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def dedupe_losses(sales: DataFrame) -> DataFrame:
 
 def _kept(scope: str, rows: Column, cents: str) -> Column:
     return F.struct(
-        F.lit(scope).alias("scope"), rows.alias("rows_kept"), or_zero(
-            F.sum(cents)
-        ).alias("cents_kept")
+        F.lit(scope).alias("scope"),
+        rows.alias("rows_kept"),
+        or_zero(F.sum(cents)).alias("cents_kept"),
     )

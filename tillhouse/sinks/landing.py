@@ -59,9 +59,8 @@ def _pages(records: DataFrame) -> DataFrame:
     numbered = materialize(records.withColumn("number", F.monotonically_increasing_id()))
     in_order = F.sort_array(F.collect_list(F.struct("number", "record"))).record
     page = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("record")
-    return numbered.groupBy(
-        "day_key", quotient("number", PAGE_RECORDS)
-    ).agg(page).select(records.columns)
+    runs = numbered.groupBy("day_key", quotient("number", PAGE_RECORDS))
+    return runs.agg(page).select(records.columns)
 
 
 def _day_writer(rows: DataFrame) -> DataFrameWriter:
