@@ -1,11 +1,13 @@
 import inspect
 import json
+from pathlib import Path
 
 import pytest
 
-from tests.rows import TWO_DAYS, deliver, values
+from tests.comparison import rows_of
+from tests.rows import TWO_DAYS, deliver, frame, sale, values
 from tillhouse.cli import COMMANDS, OPTIONS, main
-from tillhouse.schemas import DIMENSIONS
+from tillhouse.schemas import DIMENSIONS, FILE_EVENTS
 
 
 def run(command: str, **options) -> None:
@@ -67,3 +69,20 @@ def test_upkeep_commands(spark, raw, processed, tmp_path):
     assert processed.dimension("dim_date").read().count() == 365
     assert values(processed.dimension("dim_store").read(), "store_id") == [4]
     assert values(spark.read.parquet(str(tmp_path / "out")), "sales") == [3, 4]
+
+
+def test_commands_for_new_fields_notifications_and_erasure(
+    spark, tmp_path, raw_root, raw, processed
+):
+    path = deliver(raw, "a.json", [sale(1, customer_id=7, coupon_code="A", note=1)])
+    roots = ["--raw-root", raw_root, "--processed-root", processed.root]
+    fields = ["--new-fields", "coupon_code string", "--keep-other-fields"]
+    main(["process", "--input-path", path, *roots[2:], *fields])
+
+    events, progress, erased = (str(tmp_path / name) for name in ("events", "progress", "ids.csv"))
+    frame(spark, [{"event_id": 1, "object_key": "a.json"}], FILE_EVENTS).write.parquet(events)
+    main(["process-notified", "--events-folder", events, "--progress-folder", progress, *roots])
+    Path(erased).write_text("customer_id\n7\n")
+    main(["erase", "--customers-csv", erased, *roots])
+    stored = processed.sales.read().select("event_id", "customer_id", "coupon_code", "other_fields")
+    assert rows_of(stored) == [(None, None, "A", '{"note":1}'), (1, None, None, None)]

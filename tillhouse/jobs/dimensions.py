@@ -1,7 +1,9 @@
 """Loading, merging and comparing dimension snapshots, and keeping their history."""
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,12 +68,12 @@ def load_dimensions(
         append_missing(rejected_pages, split.where("NOT is_good"), ["bundle_id", "fetched_at"])
 
     fetched = tables_of(split, tables) if good else {}
-
-    def snapshot(name: str) -> None:
-        snapshot_json(fetched[name], raw_root, name)
-        snapshot_parquet(fetched[name], processed_root, name)
-
-    side_by_side(spark, snapshot, fetched)
+    writes = [
+        partial(snapshot, table, root, name)
+        for name, table in fetched.items()
+        for snapshot, root in ((snapshot_json, raw_root), (snapshot_parquet, processed_root))
+    ]
+    side_by_side(spark, operator.call, writes)
     return LoadReport("success" if good else "nothing_loaded", list(fetched), rejected)
 
 

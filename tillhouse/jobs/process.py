@@ -5,9 +5,11 @@ with ``scope="file"`` an order that is in two files keeps two rows, with ``scope
 """
 
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from tillhouse.jobs.ingest import for_each_day, land_answers, land_days
 from tillhouse.operators.cleaning import as_processed, clean_sales, stamp_processed
 from tillhouse.operators.dedupe import dedupe
 from tillhouse.schemas import FACT_SALES, OTHER_FIELDS, STRING, combined, struct_of
+from tillhouse.session import side_by_side
 from tillhouse.sinks.merge import append_missing
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sources.documents import (
@@ -136,30 +139,35 @@ def process_objects(
     processed = ProcessedZone(objects.sparkSession, processed_root)
     table = processed.sales.recover()
     table.widen(cleaning.added_columns)
-    with Scratch(objects.sparkSession) as scratch:
-        kept = sort_out(objects, lines, cleaning, processed, scratch)
+
+    def append(kept: DataFrame) -> None:
         if cleaning.mode == "append":
             table.append(as_processed(kept, at))
         else:
             append_missing(table, as_processed(first_landed(kept), at), ["sale_id"])
 
+    sort_out(objects, lines, cleaning, processed, append)
+
 
 def sort_out(
     objects: DataFrame,
     lines: DataFrame | None,
     cleaning: Cleaning,
     processed: ProcessedZone,
-    scratch: Scratch,
-) -> DataFrame:
-    """List the rejected files and return the records to keep. Every file is parsed once."""
-    outcomes, rejected = scratch.store_measured(
-        cleaning.outcomes(objects, lines), F.count("rejection")
-    )
-    kept, rejections = outcomes.where("is_sale"), outcomes.dropna(subset="rejection")
-    if rejected:
-        list_rejected(rejections.select("rejection.*"), processed)
-    # One damaged line rejects its whole landed day.
-    return kept.join(rejections, "file_id", "left_anti") if rejected and lines is not None else kept
+    append: Callable[[DataFrame], None],
+) -> None:
+    """Parse every file once; then ``append`` the kept records while the rejects are listed."""
+    with Scratch(processed.spark) as scratch:
+        parsed = cleaning.outcomes(objects, lines)
+        outcomes, rejected = scratch.store_measured(parsed, F.count("rejection"))
+        kept, rejections = outcomes.where("is_sale"), outcomes.dropna(subset="rejection")
+        if rejected and lines is not None:
+            # One damaged line rejects its whole landed day.
+            kept = kept.join(rejections, "file_id", "left_anti")
+        writes = [partial(append, kept)]
+        if rejected:
+            writes.append(partial(list_rejected, rejections.select("rejection.*"), processed))
+        side_by_side(processed.spark, operator.call, writes)
 
 
 def list_rejected(files: DataFrame, processed: ProcessedZone) -> None:

@@ -38,12 +38,14 @@ def stream_process(
     processed.sales.widen(cleaning.added_columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        def append(kept: DataFrame) -> None:
+            stamped = kept.withColumn("batch_time", listing.files.agg(F.max("batch_time")).scalar())
+            append_batch(processed.sales, stamped, ["file_id", *cleaning.keys], progress, batch_id)
+
         with Scratch(spark) as scratch:
             listing = zone.measured(batch, scratch)
             lines = zone.landings_opened_by(listing, cleaning.schema)
-            kept = sort_out(zone.delivered(listing), lines, cleaning, processed, scratch)
-            stamped = kept.withColumn("batch_time", listing.files.agg(F.max("batch_time")).scalar())
-            append_batch(processed.sales, stamped, ["file_id", *cleaning.keys], progress, batch_id)
+            sort_out(zone.delivered(listing), lines, cleaning, processed, append)
 
     # In a streaming plan this is the batch's saved start time, so a replay stamps the same value.
     arrivals = zone.stream_files(max_files).withColumn("batch_time", F.current_timestamp())
