@@ -73,13 +73,13 @@ class LineMatching:
         last = last_gram_offset("points", self.shingle_chars)
         throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
         wanted = throws / (quotient(last, CODE_POINT_BYTES) + 1)
-        cutoff = F.when(_repeats_itself("line"), 1.0).otherwise(wanted) * 2.0**HASH_BITS
+        cutoff = F.greatest(wanted, _repeats_itself("line").cast("double")) * 2.0**HASH_BITS
         rounds = F.array_repeat(cutoff.cast("long"), F.ceil(wanted).cast("int"))
         hashed, turn = F.col("hash"), F.col("turn").cast("long")
         row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
         band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
-        value = F.shiftrightunsigned(hashed, 64 - HASH_BITS)
-        rank = F.shiftleft(row, ROW_SHIFT) + F.shiftleft(turn, HASH_BITS) + value
+        value = F.shiftleft(turn, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
+        rank = F.shiftleft(row, ROW_SHIFT).bitwiseOR(value)
         # The XOR puts a sample's own shingles first. One that has none borrows from its band.
         minima = [
             F.min(F.col("rank").bitwiseXOR(own << ROW_SHIFT)) for own in range(self.rows_per_band)
@@ -145,7 +145,10 @@ def _split(text: str) -> Column:
 def _repeats_itself(line: str) -> Column:
     """Whether any of a few stretches has come before, so that the line may have few shingles."""
     places = [(F.length(line) * share).cast("int") + 1 for share in (0.3, 0.55, 0.8)]
-    return any_of(F.position(F.substring(line, at, PROBE_CHARS), line) < at for at in places)
+    return any_of(
+        F.substring(line, 1, at + (PROBE_CHARS - 2)).contains(F.substring(line, at, PROBE_CHARS))
+        for at in places
+    )
 
 
 def _rest() -> Column:
