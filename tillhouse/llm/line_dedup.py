@@ -180,7 +180,8 @@ def _components(
     texts = scratch.store(distinct.join(members.select("node"), "node", "left_semi"))
 
     pivots = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("bucket", "node")))
-    stars = members.join(pivots.toDF("bucket", "root").hint("rebalance"), "bucket")
+    # Stored, as a later grouping by bucket would keep the join of a hot bucket from being split.
+    stars = scratch.store(members.join(pivots.toDF("bucket", "root").hint("rebalance"), "bucket"))
     roots = find_roots(_verified(stars, texts, matching), scratch)
     untested = stars.where("node != root AND count > 2").drop("root")
     rest = _pairs_with_strays(with_roots(untested, roots), texts, matching, scratch)
