@@ -1,10 +1,17 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 from tests.comparison import rows_of
 from tests.llm.texts import ODD_TEXTS, corpus, edited, least_members, prose
+from tillhouse.llm.line_batches import BatchedLineMatching
 from tillhouse.llm.line_dedup import OUTER_SPACE, LineMatching, dedupe_lines
 
+either_matching = pytest.mark.parametrize("matching", [LineMatching, BatchedLineMatching])
+
 
 def without_near_lines(texts: list) -> list[tuple]:
     sets = {
@@ -28,7 +35,8 @@ def without_near_lines(texts: list) -> list[tuple]:
     return results
 
 
-def test_lines_equal_brute_force(spark):
+@either_matching
+def test_lines_equal_brute_force(spark, matching):
     rng, base, drifting = random.Random(0), prose(0, 45), [prose(1, 40)]
     for seed in range(8):
         drifting.append(edited(drifting[-1], seed, 1))
@@ -38,18 +46,49 @@ def test_lines_equal_brute_force(spark):
     ]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)] + ODD_TEXTS
-    result = dedupe_lines(corpus(spark, texts), LineMatching(lines_per_tile=8))
+    result = dedupe_lines(corpus(spark, texts), matching(lines_per_tile=8))
     assert rows_of(result) == without_near_lines(texts)
 
 
-def test_long_lines_repeated_rows_and_missing_ids(spark):
+@either_matching
+def test_long_lines_repeated_rows_and_missing_ids(spark, matching):
     long = prose(0, 20_000)
     texts = [f"{long}\nend", f"start\n{edited(long, 0, 50)}", "end\nown", "end\nown", "end"]
-    result = dedupe_lines(corpus(spark, texts, [1, 2, 3, 3, None]))
+    result = dedupe_lines(corpus(spark, texts, [1, 2, 3, 3, None]), matching())
     assert rows_of(result.select("doc_id", "text")) == [
         (None, "end"), (1, texts[0]), (2, "start"), (3, "own"), (3, "own")
     ]
 
 
-def test_an_empty_table(spark):
-    assert dedupe_lines(corpus(spark, [])).isEmpty()
+@either_matching
+def test_an_empty_table(spark, matching):
+    assert dedupe_lines(corpus(spark, []), matching()).isEmpty()
+
+
+@either_matching
+def test_the_threshold_counts_shingles_of_characters_exactly(spark, matching):
+    wide = "".join(chr(0x4E00 + step) for step in range(107))
+    cases = [(wide, wide[:87]), (wide, wide[:86]), ("ab", "ab\x00"), ("ab" * 9, "ab" * 90)]
+    rows = [(number, 0, *lines) for number, lines in enumerate(cases)]
+    pairs = spark.createDataFrame(rows, "node long, root long, line string, other string")
+    assert rows_of(matching().near_pairs(pairs)) == [(0, 0), (3, 0)]
+
+
+def test_batches_take_bytes_that_are_not_utf8(spark):
+    # The damaged line is made up for the test.
+    line = F.lit(prose(0, 40).encode() + b"\xff").cast("string")
+    pairs = spark.range(1).toDF("node").withColumns(
+        {"root": F.col("node"), "line": line, "other": F.lit(prose(0, 40))}
+    )
+    assert BatchedLineMatching().near_pairs(pairs).count() == 1
+    assert BatchedLineMatching().buckets(pairs).count() == BatchedLineMatching.bands
+
+
+@pytest.mark.parametrize("shingles", [10, 50, 400])
+def test_batched_bands_propose_pairs_at_the_threshold(shingles):
+    rng = random.Random(shingles)
+    lines = ["".join(rng.choices("abcdefghé 椅", k=shingles + 7)) for _ in range(5000)]
+    own = BatchedLineMatching().band_keys(pa.array(lines))
+    cut = BatchedLineMatching().band_keys(pa.array([line[shingles // 5 :] for line in lines]))
+    assert (own == cut).any(axis=1).mean() > 0.99
+    assert not (own[1:] == own[:-1]).any()

@@ -29,6 +29,7 @@ from tillhouse.storage import Scratch
 
 OUTER_SPACE = " \t\v\f\r"
 PARITY_WORDS = 16
+PARITY_COLUMNS = [f"bits_{word}" for word in range(PARITY_WORDS)]
 # This many hashes for each sample leave it empty one time in fifty.
 THROWS_PER_SAMPLE = 4
 PROBE_CHARS = 12
@@ -99,6 +100,38 @@ class LineMatching:
             .drop("band")
         )
 
+    def near_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The ``node`` and ``root`` of the rows whose ``line`` and ``other`` are near."""
+        is_longer = F.octet_length("line") > F.octet_length("other")
+        longer = F.when(is_longer, F.col("line")).otherwise(F.col("other"))
+        shorter = F.when(is_longer, F.col("other")).otherwise(F.col("line"))
+        # The shorter line has no more shingles than bytes, which often settles it without its set.
+        needed = F.size("own").cast("long") * self.threshold_percent
+        can_be_near = F.octet_length("shorter").cast("long") * 100 >= needed
+        sizes = F.size("own").cast("long") + F.size("theirs")
+        is_near = self.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
+        return (
+            pairs.withColumns({"longer": longer, "shorter": shorter})
+            .withColumn("own", self.shingle_set("longer"))
+            .withColumn("theirs", F.when(can_be_near, self.shingle_set("shorter")))
+            # A plain filter would be pushed into the join, which builds the sets for each mention.
+            .select("node", F.explode(F.array_repeat("root", is_near.cast("int"))).alias("root"))
+        )
+
+    def parities(self, lines: DataFrame) -> DataFrame:
+        """Each ``node`` with its set's ``size``, and a bitmap in which every shingle flips one bit.
+
+        Two bitmaps differ in no more bits than their sets in shingles, so this bound loses no pair.
+        """
+        shingles = lines.select("node", F.explode(self.shingle_set("line")).alias("shingle"))
+        word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS)
+        bit = single_bit(F.pmod("shingle", 64))
+        bitmap = [
+            F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
+            for place, name in enumerate(PARITY_COLUMNS)
+        ]
+        return shingles.groupBy("node").agg(F.count("*").alias("size"), *bitmap)
+
     def is_within(self, differing: Column, sizes: Column) -> Column:
         """Whether two sets are near, from the sum of their sizes and their symmetric difference."""
         return differing * (100 + self.threshold_percent) <= sizes * (100 - self.threshold_percent)
@@ -191,27 +224,13 @@ def _components(
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    is_longer = F.octet_length("line") > F.octet_length("other")
-    longer = F.when(is_longer, F.col("line")).otherwise(F.col("other"))
-    shorter = F.when(is_longer, F.col("other")).otherwise(F.col("line"))
-    # The shorter line has no more shingles than bytes, which often settles it without its set.
-    needed = F.size("own").cast("long") * matching.threshold_percent
-    can_be_near = F.octet_length("shorter").cast("long") * 100 >= needed
-    theirs = F.when(can_be_near, matching.shingle_set("shorter"))
-    sizes = F.size("own").cast("long") + F.size("theirs")
-    is_near = matching.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
-    return (
+    return matching.near_pairs(
         pairs.where("node != root")
         .select(*ends)
         .distinct()
         .join(texts.toDF("root", "other"), "root")
         .join(texts, "node")
         .repartition(shuffle_partitions(pairs.sparkSession), "node", "root")
-        .withColumns({"longer": longer, "shorter": shorter})
-        .withColumn("own", matching.shingle_set("longer"))
-        .withColumn("theirs", theirs)
-        # A plain filter would be pushed into the join, where the sets are built for each mention.
-        .select("node", F.explode(F.array_repeat("root", is_near.cast("int"))).alias("root"))
     )
 
 
@@ -225,7 +244,9 @@ def _pairs_with_strays(
     )
     cores = cores.where("components > 1").drop("components").hint("rebalance")
     members = scratch.store(members.join(cores, "bucket"))
-    parities = scratch.store(_parities(texts.join(members, "node", "left_semi"), matching))
+    texts = texts.join(members, "node", "left_semi")
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
+    parities = scratch.store(matching.parities(texts))
     lower = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     members = members.withColumn("lower", F.collect_list("bucket").over(lower))
     members = members.join(parities, "node")
@@ -235,11 +256,7 @@ def _pairs_with_strays(
     strays = strays.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("stray")
     others = members.withColumn("tile", F.pmod("node", tiles)).alias("other")
     differing = reduce(
-        operator.add,
-        [
-            F.expr(f"bit_count(stray.bits_{word} ^ other.bits_{word})")
-            for word in range(PARITY_WORDS)
-        ],
+        operator.add, [F.expr(f"bit_count(stray.{bits} ^ other.{bits})") for bits in PARITY_COLUMNS]
     )
     in_question = F.expr(
         """stray.bucket = other.bucket AND stray.tile = other.tile AND stray.root != other.root
@@ -251,22 +268,6 @@ def _pairs_with_strays(
     return pairs.select("stray.node", F.col("other.node").alias("root"))
 
 
-def _parities(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's set ``size``, and a bitmap in which every shingle flips one bit.
-
-    Two bitmaps differ in no more bits than their sets do in shingles, so this bound loses no pair.
-    """
-    shingles = texts.repartition(shuffle_partitions(texts.sparkSession), "node").select(
-        "node", F.explode(matching.shingle_set("line")).alias("shingle")
-    )
-    word, bit = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS), single_bit(F.pmod("shingle", 64))
-    bitmap = [
-        F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(f"bits_{place}")
-        for place in range(PARITY_WORDS)
-    ]
-    return shingles.groupBy("node").agg(F.count("*").alias("size"), *bitmap)
-
-
 def _removals(lines: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that are not the first of their ``root``."""
     firsts = lines.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))

@@ -11,7 +11,8 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.llm.corpus import fold, or_empty, spread
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.language_id import train_language_model
-from tillhouse.llm.line_dedup import dedupe_lines
+from tillhouse.llm.line_batches import BatchedLineMatching
+from tillhouse.llm.line_dedup import LineMatching, dedupe_lines
 from tillhouse.llm.maxent import train_maxent
 from tillhouse.llm.mixing import Mixing, mix_sources, repeating_weights
 from tillhouse.llm.near_duplicates import near_duplicate_components
@@ -121,8 +122,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that nearly repeat an earlier line of the corpus."""
-    cleaned = dedupe_lines(read_corpus_table(spark, data_dir))
-    return cleaned.withColumn("n_removed", F.size("removed_lines"))
+    return _without_repeated_lines(read_corpus_table(spark, data_dir), LineMatching())
+
+
+def texts_without_repeated_lines_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`texts_without_repeated_lines` for less CPU time, on executors that run Python."""
+    return _without_repeated_lines(read_corpus_table(spark, data_dir), BatchedLineMatching())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +141,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_repeated_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    return dedupe_lines(docs, matching).withColumn("n_removed", F.size("removed_lines"))
+
+
 def _is_quality_test() -> Column:
     return fold(5) == 0
