@@ -67,6 +67,21 @@ def test_whole_documents_come_once_for_each_epoch(docs, mix):
     assert counts == {"B": 4, "a": 16, None: 6}
 
 
+@pytest.mark.parametrize("fraction", [0.2, 0.8, 1.2])
+def test_whole_documents_reach_the_targets_whatever_their_length(spark, fraction):
+    sizes = {"long": [400] * 100, "mixed": [400, 8] * 200}
+    rows = [(source, size) for source, own in sizes.items() for size in own]
+    docs = corpus(spark, ["w " * size for _, size in rows], source=[source for source, _ in rows])
+    totals = {source: float(sum(own)) for source, own in sizes.items()}
+    mixing = Mixing(named_weights(totals), volume=fraction, block_tokens=16)
+    mixed = mix_sources(docs, mixing).documents().collect()
+    for source, own in sizes.items():
+        taken = [len(row.text.split()) for row in mixed if row.source == source]
+        assert abs(sum(taken) - fraction * totals[source]) <= max(own) / 2
+        for size in set(own):
+            assert taken.count(size) / own.count(size) == pytest.approx(fraction, abs=0.1)
+
+
 def test_repeated_rows_missing_ids_and_partitioning_change_nothing(docs, mix):
     nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert_same_rows(mix_sources(docs.union(docs).union(nameless), MIXING).spans, mix.spans)

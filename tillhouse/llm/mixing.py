@@ -96,9 +96,17 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix as whole rows: one for each epoch that takes half of a document or more."""
-        passes = self.spans.groupBy(*DOCUMENT, "epoch").agg(F.sum("n_tokens").alias("taken"))
-        return self._with_rows(passes).where("2 * taken >= size").select("row.*")
+        """The mix as whole rows, one for each epoch that takes the document.
+
+        Drawn blocks hold only parts of documents, so each source's target is filled anew with its
+        documents in their shuffled order, long and short alike. A document is taken if its middle
+        lies within the target, which is thus missed by at most half of the document at its edge.
+        """
+        middle = F.col("size_before") + F.col("size") / 2
+        epochs = F.ceil(F.try_divide(F.col("target") - middle, "source_size")).cast("int")
+        copies = F.explode(F.array_repeat(F.lit(0), epochs))
+        wanted = self.placed.where((F.col("size") > 0) & (epochs > 0)).select(DOCUMENT)
+        return self._with_rows(wanted).withColumn("copy", copies).select("row.*")
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
         def identity(text_version: Column) -> Column:
