@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations, product
 
 import pytest
 
@@ -54,6 +55,22 @@ def test_held_out_text_is_likelier_than_the_same_words_shuffled(spark, lag):
     assert natural > 0.7 * base > base > shuffled
 
 
+@pytest.mark.parametrize("gap", ["", "so to "], ids=["bigram", "skip"])
+def test_words_of_one_ending_are_told_apart_as_history_and_as_target(spark, gap):
+    def pair(first: int, second: int) -> str:
+        return f"a{first}ing {gap}b{second}ing"
+
+    # These words outnumber both the groups and the head, and are more frequent than the pairs.
+    frequent = " ".join(f"w{number}" for number in range(200))
+    training = [frequent] * 60 + [pair(number, number) for number in range(20)] * 50
+    model = train_maxent(corpus(spark, training), SMALL)
+    pairs = list(product(range(20), repeat=2))
+    scored = model.score(corpus(spark, [pair(*numbers) for numbers in pairs])).collect()
+    score = {pairs[row.doc_id]: row.score for row in scored}
+    for one, other in combinations(range(20), 2):
+        assert score[one, one] + score[other, other] > score[one, other] + score[other, one] + 1
+
+
 def test_probabilities_of_all_short_texts_sum_to_nearly_one(spark):
     model = train_maxent(corpus(spark, ["", "", "a", "b a", "b"] * 200), SMALL)
     texts = [

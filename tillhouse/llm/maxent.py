@@ -1,16 +1,19 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-The probability of a token is that of its class, times that of its output within the class, times
-its share of that output. Frequent words have an output each. Rare and unseen words share outputs by
-their ending, in proportion to their counts. Both softmaxes add up rows of one hashed weight table,
-picked by n-gram and skip features of the history, on top of the unigram log-probabilities. So an
-untrained model is the smoothed unigram model, and a trained one still sums to one.
+The probability of a token is that of its class, times that of its group within the class, times
+that of its output within the group. The most frequent words are a group each. The others are
+grouped by their ending, and a tree of further softmaxes, as deep as the group needs, leads to an
+output for each word of the vocabulary. Words outside it share one more output of their group, in
+proportion to their counts. All softmaxes add up rows of one hashed weight table, picked by n-gram
+and skip features of the history's tokens, on top of the unigram log-probabilities. So an untrained
+model is the smoothed unigram model, and a trained one still sums to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,26 +37,34 @@ from tillhouse.storage import Scratch
 
 SMOOTHING = 0.5
 END_TOKEN = 0
+ROOT = -1
 ENDING_BYTES = 3
 TOKENS_PER_FLUSH = 1 << 21
+ROWS_PER_FLUSH = 1 << 14
 
 
 @dataclass(frozen=True)
 class MaxEntSettings:
-    """The model's shape and training. All sizes are fixed, whatever the corpus.
+    """The model's shape and training. The vocabulary grows with the corpus, the weights do not.
 
-    There are ``width`` classes of ``width`` outputs. Each context lists how far back its tokens
-    stand, so ``(1, 2)`` is a trigram and ``(2,)`` skips one word. Tasks hold the counts of the
-    ``head_words`` most frequent words; all other counts are joined. Training makes one pass, a
-    share of the documents in each round.
+    There are ``width`` classes of ``width`` groups, of which ``shared_outputs`` stand for endings.
+    Each context lists how far back its tokens stand, so ``(1, 2)`` is a trigram and ``(2,)`` skips
+    one word. The ``backoff_contexts`` predict the class from the groups of the history, which helps
+    after words that were seldom seen.
+
+    The vocabulary has the ``head_words`` most frequent words, and beyond them every word that was
+    seen ``min_count`` times, however many those are. Tasks hold it; all other counts are joined.
+    Training makes one pass, a share of the documents in each round.
     """
 
     width: int = 48
     shared_outputs: int = 512
     class_contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     word_contexts: tuple[tuple[int, ...], ...] = ((1,),)
-    rows_per_feature: int = 1 << 14
+    backoff_contexts: tuple[tuple[int, ...], ...] = ((1,),)
+    rows_per_feature: int = 1 << 16
     head_words: int = 1 << 19
+    min_count: int = 5
     rounds: int = 2
     batch_tokens: int = 1024
     learning_rate: float = 0.12
@@ -64,12 +75,29 @@ class MaxEntSettings:
             raise ValueError("the width must be even, and leave room beside the shared outputs")
 
     @property
-    def own_outputs(self) -> int:
+    def word_groups(self) -> int:
         return self.width**2 - self.shared_outputs
 
     @property
     def table_shape(self) -> tuple[int, int]:
-        return len(self.class_contexts + self.word_contexts) * self.rows_per_feature, self.width
+        features = self.class_contexts + self.backoff_contexts + 2 * self.word_contexts
+        return len(features) * self.rows_per_feature, self.width
+
+
+class Vocabulary(NamedTuple):
+    """The ``tokens`` with their ``counts`` and ``outputs``, and the tree that leads to those.
+
+    A node of the tree is a row of ``masses``, the smoothed counts of its cells. Cells are numbered
+    through all rows. The first nodes are the classes, and each later one lies below its cell in
+    ``parents``. ``others`` has each ending's output for the words that are not listed.
+    """
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    outputs: np.ndarray
+    others: np.ndarray
+    masses: np.ndarray
+    parents: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -147,64 +175,87 @@ def train_maxent(docs: DataFrame, settings: MaxEntSettings | None = None) -> Max
         )
         totals = F.min("ending").alias("ending"), F.sum("count").alias("count")
         counts = scratch.keep(partial.groupBy("token").agg(*totals))
-        head, masses, tokens, distinct = _head(counts, settings)
-        vocabulary = context.broadcast((*head, masses))
+        head, tokens, distinct = _head(counts, settings)
+        vocabulary = context.broadcast(head)
 
-        weights = np.zeros(settings.table_shape, np.float32)
-        visits = np.full(len(weights), settings.prior_visits)
+        table = []
         for number in range(settings.rounds):
             share = texts.where(F.pmod(F.hash("text"), settings.rounds) == number)
-            weights, visits = _train_round(share, weights, visits, settings, vocabulary, scratch)
-    return MaxEntModel(settings, counts, tokens, distinct, vocabulary, context.broadcast(weights))
+            table = _train_round(share, table, settings, vocabulary, scratch)
+    return MaxEntModel(settings, counts, tokens, distinct, vocabulary, context.broadcast(table))
 
 
-def _head(counts: DataFrame, settings: MaxEntSettings) -> tuple:
-    """The frequent tokens with their counts, each output's smoothed count, and both totals."""
+def _head(counts: DataFrame, settings: MaxEntSettings) -> tuple[Vocabulary, int, int]:
+    """The vocabulary, and the numbers of all tokens and of the distinct ones."""
     # There are fewer distinct counts than the square root of twice the number of tokens.
     frequencies = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).collect()
     reached = np.cumsum([row[1] for row in frequencies]) > settings.head_words
     floor = frequencies[reached.argmax()][0] if reached.any() else 0
-    head = counts.where(F.col("count") > floor).toArrow()
+    head = counts.where(F.col("count") > min(floor, settings.min_count - 1)).toArrow()
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, endings, head_counts = (column.to_numpy() for column in head.columns)
 
     by_ending = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    masses = np.zeros(settings.width**2)
-    own, shared = np.split(masses, [settings.own_outputs])
+    unlisted = np.full(settings.shared_outputs, SMOOTHING)
     for ending, occurrences, distinct in by_ending:
-        shared[ending] = occurrences + SMOOTHING * distinct
-    owners = min(len(tokens), len(own))
-    own[:owners] = head_counts[:owners] + SMOOTHING
-    np.subtract.at(shared, endings[:owners], own[:owners])
-    shared += SMOOTHING
-    return (tokens, head_counts), masses, *(sum(row[at] for row in by_ending) for at in (1, 2))
+        unlisted[ending] += occurrences + SMOOTHING * distinct
+    np.subtract.at(unlisted, endings, head_counts + SMOOTHING)
+    tree = _tree(head_counts + SMOOTHING, endings, unlisted, settings)
+    totals = (sum(row[at] for row in by_ending) for at in (1, 2))
+    return Vocabulary(tokens, head_counts, *tree), *totals
+
+
+def _tree(
+    listed: np.ndarray, endings: np.ndarray, unlisted: np.ndarray, settings: MaxEntSettings
+) -> tuple[np.ndarray, ...]:
+    """A vocabulary's tree, from its words' smoothed counts, largest first, and each ending's rest.
+
+    Each ending gets a complete tree, laid out as a heap, with its frequent words nearest the top.
+    """
+    width, alone = settings.width, min(len(listed), settings.word_groups)
+    outputs, others = np.arange(len(listed)), np.zeros(len(unlisted), np.int64)
+    groups = np.pad(listed[:alone], (0, width**2 - alone))
+    masses, parents, used = [groups], [np.full(width, -1)], width**2
+    ordered = alone + np.argsort(endings[alone:], kind="stable")
+    bounds = np.searchsorted(endings[ordered], np.arange(1, len(unlisted)))
+    for ending, words in enumerate(np.split(ordered, bounds)):
+        group, nodes = settings.word_groups + ending, -(-len(words) // (width - 1))
+        cells = np.append(group, used + np.arange(nodes * width))
+        heap, last = np.zeros(len(cells)), nodes + len(words)
+        heap[nodes:last], heap[last] = listed[words], unlisted[ending]
+        outputs[words], others[ending] = cells[nodes:last], cells[last]
+        for node in reversed(range(nodes)):
+            heap[node] = heap[1 + node * width :][:width].sum()
+        groups[group] = heap[0]
+        masses.append(heap[1:])
+        parents.append(cells[:nodes])
+        used += nodes * width
+    return outputs, others, np.concatenate(masses).reshape(-1, width), np.concatenate(parents)
 
 
 def _train_round(
     texts: DataFrame,
-    weights: np.ndarray,
-    visits: np.ndarray,
+    table: list[pa.RecordBatch],
     settings: MaxEntSettings,
     vocabulary: Broadcast,
     scratch: Scratch,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights after one round, and how often each of their rows has been visited by then."""
-    start = texts.sparkSession.sparkContext.broadcast((weights, visits))
-    schema = "row int, visits double, step binary"
+) -> list[pa.RecordBatch]:
+    """The table after one round: the visited rows of the weights, packed with their visits."""
+    start = texts.sparkSession.sparkContext.broadcast(table)
+    schema = "row int, visits double, unit float, step binary"
     steps = texts.mapInArrow(lambda batches: _descend(batches, settings, vocabulary, start), schema)
-    merged = steps.repartition("row").mapInArrow(lambda batches: _merge(batches, start), schema)
-    merged = scratch.store(merged).toArrow()
+    steps = steps.repartition("row")
+    merged = steps.mapInArrow(lambda batches: _merge(batches, settings, start), schema)
+    merged = scratch.store(merged)
+    table = table + merged.toArrow().to_batches()
+    scratch.release(merged)
     start.destroy()
-    weights, visits = weights.copy(), visits.copy()
-    for batch in merged.to_batches():
-        rows, new_visits, step = _unpacked(batch, weights.shape[1])
-        weights[rows] += step
-        visits[rows] += new_visits
-    return weights, visits
+    weights, visits = _weights(table, settings), _visits(table, settings)
+    return [_packed(rows, visits[rows], weights[rows]) for rows in _visited(visits)]
 
 
 def _tokens(texts: pa.Array, settings: MaxEntSettings) -> tuple[Ragged, np.ndarray]:
-    """Each text's tokens, and for each token the shared output that its ending picks."""
+    """Each text's tokens, and for each token the group that its ending picks."""
     data = Ragged.of_bytes(pc.ascii_lower(texts))
     starts, lengths = word_spans(data)
     tails = np.minimum(lengths, ENDING_BYTES)
@@ -237,52 +288,68 @@ def _count(batches: Iterator[pa.RecordBatch], settings: MaxEntSettings) -> Itera
 class _Predictor:
     """A task's view of the model."""
 
-    def __init__(self, settings: MaxEntSettings, vocabulary: tuple, weights: np.ndarray):
-        tokens, self.counts, masses = vocabulary
-        self.settings, self.weights, self.head = settings, weights, pd.Index(tokens)
-        masses = masses.reshape(settings.width, settings.width)
-        # Outputs that no word has get a vanishing share.
-        masses = np.maximum(masses, 1e-12)
+    def __init__(self, settings: MaxEntSettings, vocabulary: Vocabulary, weights: np.ndarray):
+        self.settings, self.vocabulary, self.weights = settings, vocabulary, weights
+        self.head = pd.Index(vocabulary.tokens)
+        # Cells that no word has get a vanishing share.
+        masses = np.maximum(vocabulary.masses, 1e-12)
         self.log_masses = np.log(masses).ravel()
-        self.biases = [
-            np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-            for table in (masses.sum(axis=1)[None], masses)
-        ]
+        # The last row, that of ROOT, chooses among the classes.
+        table = np.vstack([masses, masses[: settings.width].sum(axis=1)])
+        self.biases = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, Ragged]:
-        """The texts' tokens, their ranks among the frequent ones (else -1) and their outputs."""
+    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The texts' tokens, their ranks in the vocabulary (else -1) and their outputs."""
         tokens, endings = _tokens(texts, self.settings)
-        ranks, own = self.head.get_indexer(tokens.values), self.settings.own_outputs
-        outputs = np.where((ranks >= 0) & (ranks < own), ranks, own + endings)
-        return tokens, ranks, Ragged(outputs, tokens.bounds)
-
-    def choices(self, outputs: Ragged) -> Iterator[tuple[slice, np.ndarray, np.ndarray, tuple]]:
-        """For each batch of tokens and each softmax: its rows, probabilities and chosen cells."""
-        settings = self.settings
-        classes, members = np.divmod(outputs.values, settings.width)
-        hashes = [self._context(outputs, lags, -1) for lags in settings.class_contexts]
-        hashes += [self._context(outputs, lags, classes) for lags in settings.word_contexts]
-        rows = ((np.array(hashes) >> 32) * settings.rows_per_feature >> 32).view(np.int64)
-        rows += np.arange(len(rows))[:, None] * settings.rows_per_feature
-        features = np.split(rows, [len(settings.class_contexts)])
-        levels = list(zip(features, self.biases, [classes * 0, classes], [classes, members]))
-        for start in range(0, len(classes), settings.batch_tokens):
-            part = slice(start, start + settings.batch_tokens)
-            for rows, bias, given, chosen in levels:
-                logits = bias.take(given[part], axis=0)
+        ranks, outputs = self.head.get_indexer(tokens.values), self.vocabulary.others[endings]
+        listed = np.flatnonzero(ranks >= 0)
+        outputs[listed] = self.vocabulary.outputs[ranks[listed]]
+        return tokens, ranks, outputs
+
+    def choices(self, tokens: Ragged, outputs: np.ndarray) -> Iterator[tuple]:
+        """For each level and batch: the tokens' places, rows, probabilities and chosen cells."""
+        for places, rows, nodes, chosen in self._levels(tokens, outputs):
+            for start in range(0, len(places), self.settings.batch_tokens):
+                part = slice(start, start + self.settings.batch_tokens)
+                logits = self.biases.take(nodes[part], axis=0)
                 for feature in rows[:, part]:
                     logits += self.weights.take(feature, axis=0)
                 odds = np.exp(logits, out=logits)
                 odds /= np.einsum("ij->i", odds)[:, None]
-                yield part, rows[:, part], odds, (np.arange(len(odds)), chosen[part])
+                yield places[part], rows[:, part], odds, (np.arange(len(odds)), chosen[part])
+
+    def _levels(self, tokens: Ragged, outputs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """From the outputs up: the places of a level's tokens, their rows, nodes and cells."""
+        settings, width = self.settings, self.settings.width
+        histories = self._histories(tokens, settings.word_contexts)
+        cells, everywhere = outputs.copy(), np.arange(len(outputs))
+        below = everywhere
+        while len(below := below[cells[below] >= width**2]):
+            nodes, members = np.divmod(cells[below], width)
+            yield below, self._rows(histories[:, below], nodes, 0), nodes, members
+            cells[below] = self.vocabulary.parents[nodes]
+        classes, members = np.divmod(cells, width)
+        yield everywhere, self._rows(histories, classes, len(histories)), classes, members
+
+        exact = self._histories(tokens, settings.class_contexts)
+        coarse = self._histories(Ragged(cells, tokens.bounds), settings.backoff_contexts)
+        roots = np.full_like(classes, ROOT)
+        rows = self._rows(np.vstack([exact, coarse]), roots, 2 * len(histories))
+        yield everywhere, rows, roots, classes
+
+    def _rows(self, histories: np.ndarray, nodes: np.ndarray, first_feature: int) -> np.ndarray:
+        size, hashes = self.settings.rows_per_feature, mix(histories + nodes.view(np.uint64))
+        features = first_feature + np.arange(len(histories))[:, None]
+        return ((hashes >> 32) * size >> 32).view(np.int64) + features * size
 
     @staticmethod
-    def _context(outputs: Ragged, lags: tuple[int, ...], given: np.ndarray | int) -> np.ndarray:
-        places, hashes = outputs.places, np.full_like(outputs.values, given).view(np.uint64)
-        for lag in lags:
-            earlier = (np.roll(outputs.values, lag) + 1) * (places >= lag)
-            hashes = hashes * GOLDEN + earlier.view(np.uint64)
-        return mix(hashes)
+    def _histories(tokens: Ragged, contexts: tuple[tuple[int, ...], ...]) -> np.ndarray:
+        places, hashes = tokens.places, np.zeros((len(contexts), len(tokens.values)), np.uint64)
+        for history, lags in zip(hashes, contexts, strict=True):
+            for lag in lags:
+                history += ((np.roll(tokens.values, lag) + 1) * (places >= lag)).view(np.uint64)
+                history *= GOLDEN
+        return hashes
 
 
 def _descend(
@@ -292,11 +359,13 @@ def _descend(
     start: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """Minibatch gradient descent over one partition, giving the change of each visited row."""
-    first_weights, first_visits = start.value
+    first_weights = _weights(start.value, settings)
+    first_visits = _visits(start.value, settings) + settings.prior_visits
     weights, visits = first_weights.copy(), first_visits.copy()
     predictor = _Predictor(settings, vocabulary.value, weights)
     for batch in small_batches(batches):
-        for _, rows, gradient, chosen in predictor.choices(predictor.encode(batch["text"])[2]):
+        tokens, _, outputs = predictor.encode(batch["text"])
+        for _, rows, gradient, chosen in predictor.choices(tokens, outputs):
             gradient[chosen] -= 1
             earlier = visits[rows]
             np.add.at(visits, rows.ravel(), 1.0)
@@ -305,8 +374,9 @@ def _descend(
             rates = np.minimum(rates, 1 / (visits[rows] - earlier)).astype(np.float32)
             for feature, rate in zip(rows, rates, strict=True):
                 _add_rows(weights, feature, gradient * -rate[:, None])
-    rows = np.flatnonzero(visits > first_visits)
-    yield _packed(rows, (visits - first_visits)[rows], weights[rows] - first_weights[rows])
+    visits -= first_visits
+    for rows in _visited(visits):
+        yield _packed(rows, visits[rows], weights[rows] - first_weights[rows])
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
@@ -316,30 +386,59 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     np.add.at(table.ravel(), cells.ravel(), amounts.ravel())
 
 
-def _merge(batches: Iterator[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
+def _merge(
+    batches: Iterator[pa.RecordBatch], settings: MaxEntSettings, start: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """Combine the tasks' steps by the evidence behind them.
 
     Steps of a rarely visited row add up, as they would in one task. Those of a row that each task
     has fitted on its own are averaged.
     """
-    weights, first_visits = start.value
-    sums, visits = np.zeros(weights.shape, np.float32), np.zeros(len(weights))
+    first_visits = _visits(start.value, settings) + settings.prior_visits
+    sums, visits = np.zeros(settings.table_shape, np.float32), np.zeros(len(first_visits))
     for batch in batches:
-        rows, own, step = _unpacked(batch, weights.shape[1])
+        rows, own, step = _unpacked(batch, settings.width)
         _add_rows(sums, rows, step * (first_visits[rows] + own).astype(np.float32)[:, None])
         np.add.at(visits, rows, own)
+    evidence = first_visits + visits
+    for rows in _visited(visits):
+        yield _packed(rows, visits[rows], sums[rows] / evidence[rows, None])
+
+
+def _visited(visits: np.ndarray) -> list[np.ndarray]:
+    """The visited rows in runs, so that sending them takes no further copy of the whole table."""
     rows = np.flatnonzero(visits)
-    yield _packed(rows, visits[rows], sums[rows] / (first_visits + visits)[rows, None])
+    return np.split(rows, range(ROWS_PER_FLUSH, len(rows), ROWS_PER_FLUSH))
 
 
 def _packed(rows: np.ndarray, visits: np.ndarray, step: np.ndarray) -> pa.RecordBatch:
-    steps = Ragged.of_matrix(step.astype(np.float16)).to_binaries()
-    return pa.record_batch({"row": rows.astype(np.int32), "visits": visits, "step": steps})
+    """Rows as they are sent: a byte for each cell, in a ``unit`` that fits the row's largest."""
+    units = np.abs(step).max(axis=1, initial=1e-12).astype(np.float32) / np.iinfo(np.int8).max
+    steps = Ragged.of_matrix(np.rint(step / units[:, None]).astype(np.int8)).to_binaries()
+    return pa.record_batch(
+        {"row": rows.astype(np.int32), "visits": visits, "unit": units, "step": steps}
+    )
 
 
 def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    step = Ragged.of_bytes(batch["step"]).values.view(np.float16).reshape(-1, width)
-    return batch["row"].to_numpy(), batch["visits"].to_numpy(), step.astype(np.float32)
+    step = Ragged.of_bytes(batch["step"]).values.view(np.int8).reshape(-1, width)
+    rows, visits, units = (batch[name].to_numpy() for name in ("row", "visits", "unit"))
+    return rows, visits, step * units[:, None]
+
+
+def _weights(table: list[pa.RecordBatch], settings: MaxEntSettings) -> np.ndarray:
+    weights = np.zeros(settings.table_shape, np.float32)
+    for batch in table:
+        rows, _, step = _unpacked(batch, settings.width)
+        weights[rows] += step
+    return weights
+
+
+def _visits(table: list[pa.RecordBatch], settings: MaxEntSettings) -> np.ndarray:
+    visits = np.zeros(settings.table_shape[0])
+    for batch in table:
+        visits[batch["row"].to_numpy()] += batch["visits"].to_numpy()
+    return visits
 
 
 def _score(
@@ -352,12 +451,12 @@ def _score(
 
     A token's probability is its smoothed count times a rate: its output's probability per count.
     """
-    predictor = _Predictor(settings, vocabulary.value, weights.value)
-    log_counts = np.append(np.log10(predictor.counts + SMOOTHING), 0)
+    predictor = _Predictor(settings, vocabulary.value, _weights(weights.value, settings))
+    log_counts = np.append(np.log10(predictor.vocabulary.counts + SMOOTHING), 0)
     for batch in small_batches(batches):
         tokens, ranks, outputs = predictor.encode(batch["text"])
-        rates = -predictor.log_masses[outputs.values]
-        for part, _, probabilities, chosen in predictor.choices(outputs):
+        rates = -predictor.log_masses[outputs]
+        for part, _, probabilities, chosen in predictor.choices(tokens, outputs):
             rates[part] += np.log(probabilities[chosen])
         sums = {
             "n_tokens": tokens.lengths,
