@@ -92,3 +92,11 @@ def test_batched_bands_propose_pairs_at_the_threshold(shingles):
     cut = BatchedLineMatching().band_keys(pa.array([line[shingles // 5 :] for line in lines]))
     assert (own == cut).any(axis=1).mean() > 0.99
     assert not (own[1:] == own[:-1]).any()
+
+
+def test_batched_bands_miss_about_two_pairs_in_a_thousand_at_the_threshold():
+    rng = random.Random(0)
+    lines = ["".join(rng.choices("abcdefghé 椅", k=57)) for _ in range(40_000)]
+    own = BatchedLineMatching().band_keys(pa.array(lines))
+    cut = BatchedLineMatching().band_keys(pa.array([line[10:] for line in lines]))
+    assert (own != cut).all(axis=1).mean() < 0.003

@@ -46,7 +46,7 @@ class LineMatching:
 
     threshold_percent: int = 80
     shingle_chars: int = 8
-    bands: int = 10
+    bands: int = 12
     rows_per_band: int = 4
     lines_per_tile: int = 256
 
