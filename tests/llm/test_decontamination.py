@@ -67,6 +67,17 @@ def test_copies_edits_and_excerpts_are_found_and_chance_overlaps_are_not(spark):
     assert rows_of(found)[0] == (0, 0, 60, 1.0, 150, 180)
 
 
+def test_short_items_of_common_words_are_found_if_copied_whole(spark):
+    items = [[f"w{size}x{place}" for place in range(size)] for size in range(3, 8)]
+    common = " ".join(f"{word} " * 200 for item in items for word in item)
+    copies = [f"so {' '.join(item)} to" for item in items]
+    texts = [*copies, *(" ".join(item[:-1]) for item in items), common]
+    found = find_leaks(corpus(spark, texts), benchmark(spark, list(map(" ".join, items))))
+    assert rows_of(found) == [
+        (number, number, 2 * len(item), 1.0, 1, 1 + len(item)) for number, item in enumerate(items)
+    ]
+
+
 def test_a_widely_leaked_item_is_dropped_wherever_it_stands(spark):
     texts = [*(f"{seed} {ITEMS[1]}" for seed in range(500)), f"{prose(0, 150_000)} {ITEMS[0]}"]
     docs = corpus(spark, [*texts, "clean", "clean", None], [None, *range(500), 600, 600, 601])

@@ -65,10 +65,11 @@ class LeakSearch:
             hashes, is_whole = ngram_hashes(parts, self.seed_words)
             word_bits = surprisals.value[parts.values % FREQUENCY_CELLS]
             bits = is_whole * sum(np.roll(word_bits, -step) for step in range(self.seed_words))
-            # A part made of common words alone falls back on its rarest n-grams.
+            # A part made of common words alone falls back on its rarest n-grams. A short item must
+            # be copied whole, so the very rarest is enough.
             rarest = np.maximum.reduceat(bits, parts.bounds[:-1])
             needed = np.minimum(
-                self.min_seed_bits, np.where(sizes < self.min_words, np.inf, 0.9 * rarest)
+                self.min_seed_bits, np.where(sizes < self.min_words, rarest, 0.9 * rarest)
             )
             is_seed = is_whole & (bits >= needed[parts.rows])
             yield pa.record_batch(
