@@ -35,6 +35,15 @@ def test_leaves_are_separate_boxes_of_the_target_size(spark):
     assert len({max(row.y for row in own) < max(y) / 4 for own in shards.values()}) == 2
 
 
+def test_strings_with_a_long_common_prefix_are_separated_in_order(spark):
+    names = [None, *(f"crawl_of_the_year_{end}" for end in ("2023", "2024", "é"))]
+    docs = corpus(spark, [f"text {number:03}" for number in range(200)], source=names * 50)
+    shards = by_shard(shard_documents(docs, ["source"], shards=4).collect())
+    assert [{row.source for row in shards[shard]} for shard in range(4)] == [
+        {name} for name in names
+    ]
+
+
 def test_hot_sources_and_floods_of_copies_are_split_but_small_groups_are_not(spark, tmp_path):
     texts = [
         *(prose(seed % 150, 10) for seed in range(300)), *[prose(-1, 10) + "!"] * 200, *ODD_TEXTS

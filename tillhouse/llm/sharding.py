@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, DateType, StringType
 
 from tillhouse.functions.columns import ColumnOrName, as_column, or_zero, quotient
 from tillhouse.llm.corpus import or_empty, spread, version
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_running
 from tillhouse.storage import Scratch
 
@@ -30,8 +31,6 @@ MAX_SHARDS = 1 << 17
 MAX_BINS = 1 << 10
 HISTOGRAM_CELLS = 1 << 20
 COORDINATE_BITS, TIE_BITS = 24, 38
-# A double holds this many leading bytes of a string exactly.
-STRING_COORDINATE_BYTES = 6
 
 
 def stored_size(text: ColumnOrName) -> Column:
@@ -54,18 +53,17 @@ def assign_shards(
     than fill one. Slots are in pseudorandom order. A shard misses the mean by little more than the
     largest such group.
 
-    Dimensions may be numbers, dates, times or strings, which count by their leading bytes. A width
-    is measured against that of the whole table. Nulls come first, and a null size is 0. Repeated
-    rows get slots of their own, and an empty table gives no rows.
+    Dimensions may be numbers, dates, times or strings, which count by their rank among the
+    column's distinct values. A width is measured against that of the whole table. Nulls come first,
+    and a null size is 0. Repeated rows get slots of their own, and an empty table gives no rows.
     """
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")
-    kinds = [field.dataType for field in rows.select(*dimensions).schema]
-    point = F.array([_coordinate(*pair) for pair in zip(dimensions, kinds, strict=True)])
+    axes = [f"axis_{number}" for number in range(len(dimensions))]
     measured = rows.select(
         F.struct("*").alias("row"),
         or_zero(size).cast("long").alias("size"),
-        point.alias("point"),
+        *[as_column(value).alias(axis) for value, axis in zip(dimensions, axes, strict=True)],
         F.xxhash64(together).alias("group"),
         F.monotonically_increasing_id().alias("number"),
     )
@@ -74,7 +72,8 @@ def assign_shards(
         shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
         if not 0 < shards <= MAX_SHARDS:
             raise ValueError(f"cannot make {shards} shards")
-        placed = _leaves(scratch.store(_with_units(measured, total / shards)), len(kinds), shards)
+        units = _with_units(_with_points(measured, axes, scratch), total / shards)
+        placed = _leaves(scratch.store(units), len(axes), shards)
         counted = placed.select("row", "shard", "turn", "number", F.lit(1).alias("slot"))
         slotted = with_running(counted, ["shard"], ["turn", "number"], sums=["slot"])
         carried = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
@@ -112,12 +111,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _coordinate(dimension: ColumnOrName, kind: DataType) -> Column:
+def _with_points(rows: DataFrame, axes: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Replace the columns of the axes by a ``point``, in which a string stands as its rank."""
+    ranked = rows
+    for axis in axes:
+        if isinstance(rows.schema[axis].dataType, StringType):
+            distinct = rows.select(axis).dropna().distinct().withColumn("rank", F.lit(1))
+            ranks = with_running(distinct, [], [axis], sums=["rank"]).select(axis, "rank_before")
+            ranked = lookup(ranked, scratch.store(ranks), axis)
+            ranked = ranked.drop(axis).withColumnRenamed("rank_before", axis)
+    point = F.array([_coordinate(F.col(axis), ranked.schema[axis].dataType) for axis in axes])
+    return ranked.withColumn("point", point).drop(*axes)
+
+
+def _coordinate(value: Column, kind: DataType) -> Column:
     """A finite double that keeps the order of the values; null for any that has none."""
-    value = as_column(dimension)
-    if isinstance(kind, StringType):
-        leading = F.hex(F.substring(value.cast("binary"), 1, STRING_COORDINATE_BYTES))
-        value = F.conv(F.rpad(leading, 2 * STRING_COORDINATE_BYTES, "0"), 16, 10)
     number = (F.unix_date(value) if isinstance(kind, DateType) else value).cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
