@@ -11,6 +11,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import distinct_sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.page_rank import page_rank
+from tillhouse.sizing import small_tasks
 from tillhouse.storage import materialize
 
 
@@ -46,7 +47,7 @@ def order_summaries(sales: DataFrame) -> DataFrame:
     )
     spans_days = ~F.col("first_date").eqNullSafe(F.col("last_date"))
     is_mixed = spans_days | (F.greatest("customers", "stores") > 1)
-    return totals.join(products, "order_id").select(
+    summaries = totals.join(products, "order_id").select(
         "order_id",
         "sales",
         "units",
@@ -58,6 +59,8 @@ def order_summaries(sales: DataFrame) -> DataFrame:
         "stores",
         is_mixed.alias("is_mixed"),
     )
+    with small_tasks(sales):
+        return materialize(summaries)
 
 
 def _product_baskets(sales: DataFrame) -> Baskets:

@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import default_settings, parallelism
+from tillhouse.session import default_settings, parallelism, shuffle_partitions
 
 MEGABYTE = 1 << 20
 # Spark's own target for a shuffle partition, and the least that is worth a task of its own.
@@ -12,6 +12,8 @@ MAX_TASK_BYTES = 64 * MEGABYTE
 MIN_TASK_BYTES = 1 * MEGABYTE
 # Parquet grows about tenfold when it is read into memory.
 STORED_BYTES_PER_TASK = 16 * MEGABYTE
+# Rows take about this many times more room in a shuffle than in Parquet.
+SHUFFLE_GROWTH = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -49,3 +51,21 @@ def sized_shuffles(rows: DataFrame) -> AbstractContextManager:
     """
     partitions = max(parallelism(rows.sparkSession), input_bytes(rows) // STORED_BYTES_PER_TASK)
     return default_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager:
+    """Settings under which more rows make more tasks rather than larger ones.
+
+    For aggregations with nearly as many groups as rows, whose hash tables take some twenty times
+    the bytes that a task reads. Settings that the session has chosen hold.
+    """
+    spark = rows.sparkSession
+    partitions = input_bytes(rows) * SHUFFLE_GROWTH // STORED_BYTES_PER_TASK
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(STORED_BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(STORED_BYTES_PER_TASK),
+    }
+    # The planner gives a source of unknown size the largest size there is.
+    if shuffle_partitions(spark) < partitions < 2**24:
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    return default_settings(spark, settings)
