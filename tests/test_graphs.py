@@ -10,10 +10,12 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.comparison import rows_of
 from tests.rows import columns
+from tillhouse import sizing
 from tillhouse.operators.baskets import TILE_ITEMS, Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.page_rank import page_rank
 from tillhouse.plans.reports import linked_customer_groups
+from tillhouse.session import shuffle_partitions
 
 
 def groups_of(links: list[tuple]) -> set[frozenset]:
@@ -75,6 +77,15 @@ def test_a_few_giants_among_small_baskets_are_tiled(spark):
     )
 
 
+def test_more_baskets_are_counted_by_more_tasks(spark, monkeypatch, configure):
+    baskets = Baskets(spark.range(12_000).selectExpr("id DIV 4 AS basket", "id % 4000 AS item"))
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.input_bytes(baskets.members) // 8)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    pairs = baskets.frequent_sets(3, max_size=2)
+    assert len(pairs.inputFiles()) > shuffle_partitions(spark)
+    assert rows_of(pairs.groupBy("support").count()) == [(3, 6000)]
+
+
 def test_neighbour_counts(baskets, contents):
     neighbours = {pair for items in contents for pair in permutations(items, 2)}
     assert dict(rows_of(baskets.neighbour_counts())) == Counter(item for item, _ in neighbours)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import union_all
 from tillhouse.functions.columns import set_bits, single_bit
 from tillhouse.operators.joins import lookup
+from tillhouse.sizing import small_tasks
 from tillhouse.storage import materialize, materialize_counted
 
 MASK_BITS = 63
@@ -28,12 +29,16 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame):
-        members = materialize(rows.select("basket", "item").dropna().distinct())
+        with small_tasks(rows):
+            members = materialize(rows.select("basket", "item").dropna().distinct())
         self.sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        largest = dict(self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS))
+        with small_tasks(members):
+            largest = dict(self.sizes.orderBy(F.desc("size"), "basket").take(MASK_BITS))
         if max(largest.values(), default=0) > TILE_ITEMS:
             tiles = self.sizes.select("basket", F.ceil(F.col("size") / TILE_ITEMS).alias("tiles"))
-            members = lookup(members, materialize(tiles.where("tiles > 1")), "basket").fillna(1)
+            with small_tasks(members):
+                tiled = materialize(tiles.where("tiles > 1"))
+            members = lookup(members, tiled, "basket").fillna(1)
         else:
             members = members.withColumn("tiles", F.lit(1))
         place = F.array_position(F.lit(list(largest)).cast("array<long>"), F.col("basket"))
@@ -53,7 +58,8 @@ class Baskets:
         share a basket (Agrawal and Srikant, 1994). A large basket proposes only sets that are
         also in ``min_support - 1`` larger ones: any other frequent set is proposed elsewhere.
         """
-        frequent_items = self.items.where(F.col("support") >= min_support)
+        is_frequent = F.col("support") >= min_support
+        frequent_items = self.items.where(is_frequent)
         is_proposed = (F.col("bit") == 0) | (F.bit_count(_larger_baskets()) >= min_support - 1)
         occurrences = (
             lookup(self.members, frequent_items, "item", "inner")
@@ -62,16 +68,17 @@ class Baskets:
         )
         support = F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))
         levels = []
-        while True:
-            size = len(levels) + 2
-            candidates = _extended(occurrences, size).where(is_proposed)
-            counted = candidates.groupBy("items").agg(support.alias("support"))
-            frequent, found = materialize_counted(counted.where(F.col("support") >= min_support))
-            levels.append(frequent)
-            if size == max_size or found <= size:
-                return union_all(levels)
-            survivors = lookup(candidates, frequent.select("items"), "items", "inner")
-            occurrences = materialize(survivors)
+        with small_tasks(self.members):
+            while True:
+                size = len(levels) + 2
+                candidates = _extended(occurrences, size).where(is_proposed)
+                counted = candidates.groupBy("items").agg(support.alias("support"))
+                frequent, found = materialize_counted(counted.where(is_frequent))
+                levels.append(frequent)
+                if size == max_size or found <= size:
+                    return union_all(levels)
+                survivors = lookup(candidates, frequent.select("items"), "items", "inner")
+                occurrences = materialize(survivors)
 
     def neighbour_counts(self) -> DataFrame:
         """For each ``item`` that shares a basket, its number of different ``neighbours``."""
