@@ -15,6 +15,7 @@ from tillhouse.jobs.ingest import (
     resume_backfill,
 )
 from tillhouse.schemas import FACT_SALES
+from tillhouse.sinks import landing
 from tillhouse.sources.feed import Feed
 
 
@@ -80,6 +81,23 @@ def test_the_array_layout_is_one_document_per_file(spark, raw_root, raw):
     assert values(landed_manifest(spark, raw_root, *days), "records") == [0, 3, 4]
 
 
+def test_pages_are_filled_in_order_without_storing_the_records_first(
+    spark, raw, monkeypatch, written_plans
+):
+    monkeypatch.setattr(landing, "PAGE_RECORDS", 3)
+    records = spark.range(10, numPartitions=1).selectExpr(
+        "20250101 + id % 2 AS day_key", "to_json(struct(id AS sale_id)) AS record"
+    )
+    assert landing.land_raw(records, raw, [20250101, 20250102], "array") == {
+        20250101: 2, 20250102: 2
+    }
+    pages = [json.loads(Path(name).read_text()) for name in sorted(files_below(raw.root))]
+    assert [[each["sale_id"] for each in page] for page in pages] == [
+        [0, 2, 4], [6, 8], [1, 3, 5], [7, 9]
+    ]
+    assert written_plans == []
+
+
 def test_a_reversed_range_lands_nothing(spark, raw_root):
     backfill_raw(spark, frame(spark, TWO_DAYS), raw_root, date(2025, 2, 1), date(2025, 1, 31))
     assert files_below(raw_root) == {}

@@ -1,6 +1,8 @@
 """Writing to the raw zone."""
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Literal
 
 import pyarrow as pa
@@ -10,13 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
-from tillhouse.functions.columns import quotient
 from tillhouse.functions.dates import folder_columns
 from tillhouse.operators.payloads import PAGE_RECORDS
 from tillhouse.session import parallelism
 from tillhouse.sizing import balanced_write
 from tillhouse.sources.raw_zone import RawZone
-from tillhouse.storage import Location, materialize
+from tillhouse.storage import Location
 
 Layout = Literal["lines", "array"]
 
@@ -55,12 +56,23 @@ def land_raw(
 
 
 def _pages(records: DataFrame) -> DataFrame:
-    """Runs of a day's records as arrays. They are numbered once and stored, so retries agree."""
-    numbered = materialize(records.withColumn("number", F.monotonically_increasing_id()))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "record"))).record
-    page = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("record")
-    runs = numbered.groupBy("day_key", quotient("number", PAGE_RECORDS))
-    return runs.agg(page).select(records.columns)
+    """Runs of a day's records as arrays, made without a shuffle.
+
+    No page spans two tasks, so a retried task neither loses nor doubles a record.
+    """
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([each.to_numpy(False).tolist() for each in batch.columns] for batch in batches)
+        rows = (row for keys, texts in columns for row in zip(keys, texts, strict=True))
+        for key, day in groupby(rows, itemgetter(0)):
+            texts = map(itemgetter(1), day)
+            while run := list(islice(texts, PAGE_RECORDS)):
+                page = f"[{','.join(filter(None, run))}]"
+                yield pa.record_batch({"day_key": [key], "record": [page]})
+
+    numbered = records.withColumn("number", F.monotonically_increasing_id())
+    by_day = numbered.sortWithinPartitions("day_key", "number").select("day_key", "record")
+    return by_day.mapInArrow(bind, "day_key long, record string")
 
 
 def _day_writer(rows: DataFrame) -> DataFrameWriter:
