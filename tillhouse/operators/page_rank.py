@@ -26,39 +26,38 @@ def page_rank(baskets: Baskets, nodes: DataFrame, damping: float, iterations: in
     The weight of a link is the number of baskets that its two items share. Items without links
     spread their score evenly; they all have the same score, the floor that every item gets.
     """
-    sizes = materialize(baskets.sizes.where(F.col("size") > 1))
-    shared = lookup(baskets.members.select("basket", "item"), sizes, "basket", "inner")
-    items = materialize(_strengths(shared, nodes))
+    # Pools are numbered once and stored. One integer is the cheapest key to group and join by.
+    number = F.monotonically_increasing_id()
+    sizes = materialize(baskets.sizes.where(F.col("size") > 1).withColumn("pool", number))
+    members = lookup(baskets.members.select("basket", "item"), sizes, "basket", "inner")
+    shared = materialize(members.drop("basket"))
+    items = materialize(_strengths(shared, nodes).withColumn("own_pool", -1 - number))
     links = materialize(_links(shared, items))
     count, unlinked = items.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     floor = 1 / max(count, 1)
-    scores = items.withColumn("score", F.lit(floor))
+    scores = items.select("item", F.lit(floor).alias("score"))
 
     hot_pools = HotKeys.find(links, "pool")
-    pool_keys = [*hot_pools.join_keys, "is_own"]
-    share = F.col("score") / F.greatest("strength", F.lit(1))
-    received = F.sum(F.col("paid") * F.col("weight"))
+    pool_keys = hot_pools.join_keys
+    # In this order, a pool's links follow each other and find its sum in the processor's cache.
+    arranged = hot_pools.spread(links).repartition(*pool_keys).sortWithinPartitions("pool")
+    paid = F.sum(F.col("score") * F.col("part")).alias("paid")
     with (
         sized_shuffles(links),
-        cached(hot_pools.spread(links).repartition(*pool_keys)) as by_pool,
-        _joining_on_item(by_pool, fits_broadcast(items)) as join_links,
+        cached(arranged) as by_pool,
+        _joining_on_item(by_pool, fits_broadcast(scores)) as join_links,
     ):
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * unlinked * floor) / max(count, 1)
-            pools = (
-                join_links(scores.select("item", share.alias("share")))
-                .groupBy("pool", "is_own")
-                .agg(F.sum("share").alias("paid"))
-            )
+            pools = join_links(scores).groupBy("pool").agg(paid)
             scores = (
                 by_pool.join(hot_pools.replicate(pools).hint("shuffle_hash"), pool_keys)
                 .groupBy("item")
-                .agg(F.max("strength").alias("strength"), received.alias("received"))
-                .select("item", "strength", (floor + damping * F.col("received")).alias("score"))
+                .agg((floor + damping * F.sum("paid")).alias("score"))
             )
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return scores.select("item", "score")
+    return scores
 
 
 @contextmanager
@@ -66,12 +65,13 @@ def _joining_on_item(
     links: DataFrame, items_fit_broadcast: bool
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A way to join one row per item to the links again and again, shuffling them at most once."""
-    links = links.select("item", "pool", "is_own")
+    links = links.select("item", "pool", "part")
     if items_fit_broadcast:
         yield lambda shares: links.join(F.broadcast(shares), "item")
         return
     hot = HotKeys.find(links, "item")
-    with cached(hot.spread(links).repartition(*hot.join_keys)) as by_item:
+    arranged = hot.spread(links).repartition(*hot.join_keys).sortWithinPartitions("item")
+    with cached(arranged) as by_item:
         yield lambda shares: by_item.join(hot.replicate(shares).hint("shuffle_hash"), hot.join_keys)
 
 
@@ -80,16 +80,16 @@ def _strengths(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         union_all([shared, nodes.select("item")])
         .groupBy("item")
-        .agg(
-            F.count("basket").alias("baskets"), or_zero(F.sum(F.col("size") - 1)).alias("strength")
-        )
+        .agg(F.count("pool").alias("baskets"), or_zero(F.sum(F.col("size") - 1)).alias("strength"))
     )
 
 
 def _links(shared: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item's pools: its shared baskets, and one of its own that takes its payments back."""
-    basket_pools = lookup(shared, items, "item").select(
-        "item", "strength", "basket", F.lit(False), F.lit(1)
-    )
-    own_pools = items.select("item", "strength", "item", F.lit(True), -F.col("baskets"))
-    return basket_pools.union(own_pools).toDF("item", "strength", "pool", "is_own", "weight")
+    """The ``part`` of its score that each item pays into each of its pools.
+
+    These are its shared baskets, and one of its own that takes its payments back.
+    """
+    part = 1 / F.greatest("strength", F.lit(1))
+    basket_pools = lookup(shared.select("item", "pool"), items.select("item", "strength"), "item")
+    own_pools = items.select("item", "own_pool", -F.col("baskets") * part)
+    return basket_pools.select("item", "pool", part.alias("part")).union(own_pools)
