@@ -15,24 +15,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.days import key_of
-from tillhouse.frames import union_all
 from tillhouse.functions.columns import or_zero
-from tillhouse.functions.draws import unit_draw
+from tillhouse.models.tastes import AXES, averaging
 from tillhouse.operators.dedupe import with_real_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import with_running
+from tillhouse.session import parallelism
 from tillhouse.storage import Scratch
 
-AXES = [f"axis_{number}" for number in range(24)]
 ROUNDS = 4
 PRODUCTS_PER_CLUSTER = 100
 MAX_CLUSTERS = 256
-# Added to the divisor of each average, so that those of few purchases say little.
-SHRINKAGE = 8
 # A customer's affinities start from the clusters' popularity, as if seen in this many purchases.
 PRIOR_PURCHASES = 20
 # Every product stands on two shelves: its cluster's and this one.
 WHOLE_CATALOGUE = -1
+# A spot is a shelf and, in these low bits, a place on it by popularity.
+PLACE_BITS = 40
+CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
@@ -46,19 +46,14 @@ def recommend_products(sales: DataFrame, cutoff: date, top: int = 10) -> DataFra
 
 def product_clusters(history: DataFrame, scratch: Scratch) -> DataFrame:
     """Each product of the distinct purchases with its number of ``buyers`` and its ``cluster``."""
-    start = {axis: unit_draw(0, axis, "product_id") - 0.5 for axis in AXES}
-    purchases, points = history.withColumns(start), None
+    averaged, points = averaging(history, scratch), None
     for number in range(ROUNDS):
-        tastes = scratch.store(_averages(purchases, "customer_id").drop("buyers"))
-        points, count = scratch.store_measured(
-            _averages(lookup(history, tastes, "customer_id"), "product_id"), F.count("*")
-        )
+        points, count = scratch.store_measured(averaged(points), F.count("*"))
         if count < 2 * PRODUCTS_PER_CLUSTER:
             return points.select("product_id", "buyers", F.lit(0).alias("cluster"))
         # In the end the axes keep their spread, which is large only where tastes really differ.
         points = _centred(points)
         points = scratch.store(_whitened(points) if number < ROUNDS - 1 else points)
-        purchases = lookup(history, points, "product_id")
     directions = points.withColumn("features", array_to_vector(F.array(*AXES, F.lit(1e-9))))
     clusters = min(count // PRODUCTS_PER_CLUSTER, MAX_CLUSTERS)
     means = KMeans(k=clusters, distanceMeasure="cosine", weightCol="buyers", maxIter=10, seed=0)
@@ -72,7 +67,8 @@ def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Sc
     """Each customer's ``top`` unowned products by score, exactly.
 
     In each cluster that a customer has bought from, and in the whole catalogue, the best are among
-    as many of the most popular as the customer owns there and ``top`` more. Only those are scored.
+    the ``top`` most popular that the customer does not own. Only those are scored, and they travel
+    as runs of spots until they are in their customer's task.
     """
     shelves = F.explode(F.array("cluster", F.lit(WHOLE_CATALOGUE))).alias("shelf")
     listed = products.select(
@@ -80,45 +76,53 @@ def best_products(history: DataFrame, products: DataFrame, top: int, scratch: Sc
     )
     listed = with_running(listed, ["shelf"], ["order", "product_id"], sums=["place", "buyers"])
     share = (F.col("buyers") / F.col("buyers_total")).alias("share")
-    spot = F.struct("shelf", F.col("place_before").alias("place")).alias("spot")
-    listed = scratch.store(listed.select("product_id", spot, share))
-
-    owned = lookup(history, products, "product_id").select(
-        *history.columns, shelves, F.lit(1).alias("owned")
-    )
-    owned = with_running(owned, ["customer_id", "shelf"], ["product_id"], sums=["owned"])
-    step, count = F.col("owned_before"), F.col("owned_total")
-    places = F.sequence(step, step + F.when(step == count - 1, top).otherwise(0))
-    wanted = owned.withColumn("place", F.explode(places))
-    wanted = wanted.select("customer_id", F.struct("shelf", "place").alias("spot"), count)
-    suggested = lookup(scratch.store(wanted), listed, "spot", "inner")
-    in_cluster = F.col("spot.shelf") != WHOLE_CATALOGUE
-    own_part = F.when(in_cluster, count * F.col("share")).alias("own_part")
-    candidates = (
-        union_all(
-            [
-                suggested.select(*history.columns, own_part),
-                history.withColumn("is_owned", F.lit(True)),
-            ]
-        )
-        .groupBy(history.columns)
-        .agg(*[F.max(name).alias(name) for name in ("own_part", "is_owned")])
-        .where(F.isnull("is_owned"))
-    )
+    spot = (_first_spot() + F.col("place_before")).alias("spot")
+    listed = scratch.store(listed.select("product_id", "buyers", spot, share))
+
+    runs, count = scratch.store_measured(_unowned_runs(history, listed, top, scratch), F.count("*"))
+    spots = F.explode(F.sequence("first", "last")).alias("spot")
+    wanted = runs.select("first", "last").distinct().select(spots)
+    offered = scratch.store(listed.join(wanted, "spot", "left_semi"))
+    tasks = max(parallelism(history.sparkSession), count * top // CANDIDATES_PER_TASK)
+    candidates = runs.repartition(tasks, "customer_id").select("customer_id", "owned_total", spots)
+    in_cluster = F.shiftright("spot", PLACE_BITS) != WHOLE_CATALOGUE
+    own_part = F.when(in_cluster, F.col("owned_total") * F.col("share"))
     popularity = F.col("buyers") / products.agg(F.sum("buyers")).scalar()
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(candidates, products, "product_id")
-        .withColumn("score", or_zero("own_part") + PRIOR_PURCHASES * popularity)
+        lookup(candidates, offered, "spot", "inner")
+        .withColumn("score", or_zero(own_part) + PRIOR_PURCHASES * popularity)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .select("customer_id", "rank", "product_id", "score")
     )
 
 
-def _averages(purchases: DataFrame, key: str) -> DataFrame:
-    means = [F.expr(f"sum({axis}) / (count(*) + {SHRINKAGE}) AS {axis}") for axis in AXES]
-    return purchases.groupBy(key).agg(F.count("*").alias("buyers"), *means)
+def _first_spot() -> Column:
+    return F.shiftleft(F.col("shelf").cast("long"), PLACE_BITS)
+
+
+def _unowned_runs(history: DataFrame, listed: DataFrame, top: int, scratch: Scratch) -> DataFrame:
+    """The first ``top`` unowned spots of each customer's shelves, from ``first`` to ``last``."""
+    spots = scratch.store(listed.groupBy("product_id").agg(F.collect_list("spot").alias("spots")))
+    owned = (
+        lookup(history, spots, "product_id")
+        .select("customer_id", F.explode("spots").alias("spot"), F.lit(1).alias("owned"))
+        .withColumn("shelf", F.shiftright("spot", PLACE_BITS))
+    )
+    owned = with_running(owned, ["customer_id", "shelf"], ["spot"], ["owned"], ["spot"])
+    spot, earlier, count = F.col("spot"), F.col("owned_before"), F.col("owned_total")
+    # Each owned product pushes the last spot that is wanted one further.
+    reach = _first_spot() + (top - 1)
+    gap = F.struct(
+        F.coalesce(F.col("spot_before") + 1, _first_spot()).alias("first"),
+        F.least(spot - 1, reach + earlier).alias("last"),
+    )
+    rest = F.struct((spot + 1).alias("first"), (reach + count).alias("last"))
+    runs = F.inline(F.array(gap, F.when(earlier == count - 1, rest)))
+    return owned.select("customer_id", count, runs).where(F.col("first") <= F.col("last"))
 
 
 def _centred(points: DataFrame) -> DataFrame:
