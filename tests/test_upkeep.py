@@ -1,5 +1,6 @@
 """Corrections, reloads, compaction and summaries, each run twice or stopped half way."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,10 +13,11 @@ from tillhouse.jobs.ingest import ingest_day
 from tillhouse.jobs.maintenance import compact_sales, reprocess_days, upsert_sales
 from tillhouse.jobs.summary import MonthlySummary
 from tillhouse.operators.cleaning import as_processed
+from tillhouse.operators.sieve import KeySieve
 from tillhouse.schemas import DIM_CUSTOMER
 from tillhouse.sinks.snapshots import snapshot_json, snapshot_parquet
 from tillhouse.sinks.table import ParquetTable
-from tillhouse.storage import Location
+from tillhouse.storage import Location, Scratch
 
 STORED = [
     sale(1, 1, 20250110),
@@ -51,6 +53,35 @@ def test_corrections_move_sales_and_merging_again_rewrites_nothing(spark, zone):
     assert files_below(zone.sales.path) == merged
 
 
+def test_untouched_rows_of_a_large_table_are_copied_without_a_shuffle(
+    spark, zone, no_broadcasts, written_plans
+):
+    files = objects(spark, [sale(2, 2, 20250401), STORED[3], sale(5, 5, -1), sale(6)])
+    with stopped_at(ParquetTable, "_publish"):
+        upsert_sales(files, zone.root)
+    assert "hashpartitioning" not in written_plans[-1]
+    months = [(1, 1), (2, 4), (3, 2), (4, 3), (5, None), (6, 1)]
+    assert rows_of(zone.sales.read().select("sale_id", "month")) == months
+    assert set(values(upsert_sales(files, zone.root), "action")) == {"unchanged"}
+    assert rows_of(zone.sales.read().select("sale_id", "month")) == months
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id % 10 = 0 AS is_known")
+    with Scratch(spark) as scratch:
+        passed, held = KeySieve(rows.where("is_known"), ["key"], scratch).split(rows)
+        passed, held = (dict(rows_of(part.groupBy("is_known").count())) for part in (passed, held))
+    assert passed[True] == 5000
+    assert passed[False] < 4500
+    assert held == {False: 45_000 - passed[False]}
+
+
+def test_distinct_sales_are_stored_with_one_shuffle(spark, processed, written_plans):
+    processed.sales.append_distinct(as_processed(frame(spark, STORED * 2)), "sale_id")
+    assert values(processed.sales.read()) == [1, 2, 3, 4, 5]
+    assert len(re.findall("Exchange", written_plans[-1])) == 1
+
+
 @pytest.mark.parametrize("newest", [20.0, 100.0], ids=["a correction", "the stored values"])
 def test_an_older_file_never_wins_over_one_merged_earlier(spark, zone, newest):
     files = objects(spark, *([sale(2, 2, total_amount=amount)] for amount in (10.0, newest)))

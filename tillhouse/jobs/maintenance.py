@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.days import day_keys
@@ -12,12 +12,14 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.money import sale_cents
 from tillhouse.operators.cleaning import as_processed, clean_sales
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import KeySieve
 from tillhouse.schemas import DATED_SALES
 from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.processed_zone import BY_MONTH, VERSION_ORDER, ProcessedZone, month_partitions
 from tillhouse.sources.documents import last_landed, raw_records
 from tillhouse.sources.feed import SalesSource, fetch_days
-from tillhouse.storage import materialize
+from tillhouse.sizing import fits_broadcast
+from tillhouse.storage import Scratch, materialize
 
 # About 100 MB of Parquet.
 ROWS_PER_FILE = 4_000_000
@@ -34,27 +36,38 @@ def upsert_sales(objects: DataFrame, processed_root: str, at: datetime | None =
     processed = ProcessedZone(objects.sparkSession, processed_root)
     table, versions = processed.sales.recover(), processed.merged_versions
     latest = materialize(as_processed(last_landed(raw_records(objects)), at))
+    stored = table.read()
+    with Scratch(processed.spark) as scratch:
+        if not fits_broadcast(stored):
+            stored, _ = KeySieve(latest, ["sale_id"], scratch).split(stored)
+        compared = materialize(_with_actions(latest, stored, versions.read()))
+    # A newer version with the stored values rewrites no month, so it is remembered beside the
+    # table.
+    versions.append(compared.where(F.col("is_same") & (_landing() > F.col("newest"))))
+    upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"])
+    return compared.select("sale_id", "action")
+
+
+def _landing() -> Column:
+    return F.struct("landed_at", "file_id")
+
+
+def _with_actions(latest: DataFrame, stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add whether each sale ``is_same`` as stored, its ``newest`` known landing and its action."""
     values = F.struct(*DATED_SALES.names, "invalid_date_id")
-    landing = F.struct("landed_at", "file_id")
-    stored = table.read().select(*versions.declared.names, values.alias("stored"))
     is_same = F.when(F.isnotnull("stored"), F.col("stored").eqNullSafe(F.col("landed")))
     known = (
-        union_all([stored, versions.read()])
+        union_all([stored.select(*versions.columns, values.alias("stored")), versions])
         .join(latest.select("sale_id", values.alias("landed")), "sale_id")
         .groupBy("sale_id")
-        .agg(F.bool_and(is_same).alias("is_same"), F.max(landing).alias("newest"))
+        .agg(F.bool_and(is_same).alias("is_same"), F.max(_landing()).alias("newest"))
     )
     action = (
-        F.when(F.col("is_same") | (landing < F.col("newest")), "unchanged")
+        F.when(F.col("is_same") | (_landing() < F.col("newest")), "unchanged")
         .when(~F.col("is_same"), "updated")
         .otherwise("inserted")
     )
-    compared = materialize(latest.join(known, "sale_id", "left").withColumn("action", action))
-    # A newer version with the stored values rewrites no month, so it is remembered beside the
-    # table.
-    versions.append(compared.where(F.col("is_same") & (landing > F.col("newest"))))
-    upsert(table, compared.where(F.col("action") != "unchanged"), ["sale_id"])
-    return compared.select("sale_id", "action")
+    return latest.join(known, "sale_id", "left").withColumn("action", action)
 
 
 def reprocess_days(

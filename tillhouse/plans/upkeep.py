@@ -34,8 +34,11 @@ def upsert_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.store_sales()
     actions = maintenance.upsert_sales(work.table("raw_files"), work.processed.root)
-    stored = work.processed.sales.read().select(DATED_SALES.names)
-    return stored.join(actions, "sale_id", "left").fillna({"action": "unchanged"})
+    stored = work.processed.sales.read()
+    # Every row that the merge writes has its position in a raw file; the others need no join.
+    merged = stored.where(F.isnotnull("position")).join(actions, "sale_id", "left")
+    sales = union_all([merged, stored.where(F.isnull("position"))])
+    return sales.select(*DATED_SALES.names, "action").fillna({"action": "unchanged"})
 
 
 def reprocess_days(spark: SparkSession, data_dir: str) -> DataFrame:

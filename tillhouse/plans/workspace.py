@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.draws import integers, unit_draw
 from tillhouse.operators.cleaning import as_processed
 from tillhouse.operators.dedupe import distinct_sales
+from tillhouse.operators.joins import HotKeys
 from tillhouse.schemas import TABLES
 from tillhouse.sinks.landing import restore_objects
 from tillhouse.sinks.processed_zone import ProcessedZone
@@ -45,7 +46,11 @@ class Workspace:
 
     def store_sales(self) -> None:
         """Fill the processed table with every source sale once."""
-        self.processed.sales.append(as_processed(distinct_sales(self.table("fact_sales"))))
+        sales = self.table("fact_sales")
+        if HotKeys.find(sales.selectExpr("sale_id AS id", "_metadata.row_index"), "id").salts:
+            # Copies that would overfill a task are reduced where they lie first.
+            sales = distinct_sales(sales)
+        self.processed.sales.append_distinct(as_processed(sales), "sale_id")
 
     def deliveries(self, name: str, count: int = 2) -> Iterator[DataFrame]:
         """All rows of a table, dealt out in no particular order into ``count`` deliveries."""

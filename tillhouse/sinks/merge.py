@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import conform
 from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.sieve import KeySieve
 from tillhouse.sinks.table import ParquetTable
+from tillhouse.sizing import fits_broadcast
+from tillhouse.storage import Scratch
 
 
 def append_missing(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -20,15 +23,22 @@ def append_missing(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) ->
 
 
 def upsert(table: ParquetTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Insert or replace rows; ``changes`` has one row per key, which may change its partition."""
-    columns = table.partition_by
-    leaving = matching(table.read(), changes, keys)
-    partitions = table.partitions_of(changes.select(*columns).union(leaving.select(*columns)))
-    if table.stored(partitions):
-        staying = not_matching(table.read(partitions), changes, keys)
-        table.replace(staying.union(conform(changes, staying.schema)), partitions)
-    elif partitions:
-        table.append(changes)
+    """Insert or replace rows; ``changes`` has one row per key, which may change its partition.
+
+    Of a large table, only the rows that may have a changed key are shuffled.
+    """
+    columns, changes = table.partition_by, conform(changes, table.schema)
+    with Scratch(table.spark) as scratch:
+        sieve = None if fits_broadcast(table.read()) else KeySieve(changes, keys, scratch)
+        split = sieve.split if sieve else lambda rows: (rows, None)
+        leaving = matching(split(table.read())[0], changes, keys)
+        partitions = table.partitions_of(changes.select(*columns).union(leaving.select(*columns)))
+        if table.stored(partitions):
+            in_question, untouched = split(table.read(partitions))
+            staying = not_matching(in_question, changes, keys)
+            table.replace(staying.union(changes), partitions, carried=untouched)
+        elif partitions:
+            table.append(changes)
 
 
 def add_totals(table: ParquetTable, amounts: DataFrame, keys: Sequence[str], batch: int) -> None:

@@ -10,12 +10,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
+from tillhouse.session import default_settings
 from tillhouse.sizing import balanced_write
 from tillhouse.storage import Location, OwnFolder, join_path, literal_path
 
@@ -25,6 +26,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ROWS = "rows"
 _READY = "ready.json"
 _PUBLISHED = "published"
+# A task that copies stored files meets few partitions, so it need not sort and spill its rows.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,15 @@ class ParquetTable:
         """Add rows as new files."""
         self._write(rows, self.path, "append")
 
+    def append_distinct(self, rows: DataFrame, key: str) -> None:
+        """Add each different row once. ``key`` is a column whose values rarely repeat.
+
+        One shuffle, by ranges of partition and key, both brings copies together and arranges files.
+        """
+        order = *self.partition_by, *self.sort_by, key
+        arranged = conform(rows, self.schema).repartitionByRange(*order).distinct()
+        self._write_arranged(arranged, self.path, "append")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that can be computed again if the write is stopped."""
         self._write(rows, self.path, "overwrite")
@@ -93,17 +105,22 @@ class ParquetTable:
         rows: DataFrame,
         partitions: Sequence[str] = (WHOLE_TABLE,),
         file_number: Column | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         """Make the rows the new content of the partitions. The rows may be read from the table.
 
         They are first written in full beside the table. A stop before that is complete leaves the
         table as it was; after it, :meth:`recover` finishes the rewrite. Rows of a partition that
         have the same ``file_number`` share a file; by default files are balanced by size.
+        ``carried`` are further rows, still in the splits that they were read in from the table.
+        They are copied without a shuffle.
         """
         if not partitions:
             return
         rewrite = OwnFolder(self._meta("rewrites"), "rewrite")
         self._write(rows, (rewrite / _ROWS).path, "append", file_number)
+        if carried is not None:
+            self._copy(conform(carried, self.schema).write, (rewrite / _ROWS).path, "append")
         if WHOLE_TABLE not in partitions:
             self._refuse_other_partitions(rewrite / _ROWS, partitions)
         (rewrite / _READY).create(json.dumps(list(partitions)))
@@ -155,13 +172,15 @@ class ParquetTable:
             raise FileNotFoundError(staged.path)
         rows = self._scan(staged)
         mode = "static" if WHOLE_TABLE in partitions else "dynamic"
-        rows.write.option("partitionOverwriteMode", mode).parquet(
-            self.path, "overwrite", list(self.partition_by)
-        )
+        self._copy(rows.write.option("partitionOverwriteMode", mode), self.path, "overwrite")
         for emptied in self.stored([name for name in partitions if not (staged / name).exists()]):
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(join_path(self.path, emptied))
 
+    def _copy(self, writer: DataFrameWriter, path: str, mode: str) -> None:
+        with default_settings(self.spark, _COPY_SETTINGS):
+            writer.parquet(path, mode, list(self.partition_by))
+
     def _write(
         self, rows: DataFrame, path: str, mode: str, file_number: Column | None = None
     ) -> None:
@@ -171,9 +190,12 @@ class ParquetTable:
             arranged = conform(rows, self.schema).hint("rebalance", *keys)
         else:
             arranged = conform(rows.repartition(*self.partition_by, file_number), self.schema)
+        self._write_arranged(arranged, path, mode)
+
+    def _write_arranged(self, arranged: DataFrame, path: str, mode: str) -> None:
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        with balanced_write(rows):
+        with balanced_write(arranged):
             arranged.write.option("partitionOverwriteMode", "static").parquet(
                 path, mode, list(self.partition_by)
             )
