@@ -24,6 +24,7 @@ from tillhouse.jobs.ingest import ingest_day
 from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FILE_EVENTS, RAW_FILES
 from tillhouse.sinks import batch_log, landing
 from tillhouse.sinks.table import ParquetTable
+from tillhouse.sources.raw_zone import RawZone
 from tillhouse.streaming import live_tables, notifications
 from tillhouse.streaming.raw_files import reject_blank_files, stream_process
 from tillhouse.streaming.runner import Progress, arriving_rows
@@ -92,6 +93,37 @@ def test_a_running_stream_picks_up_new_files(spark, raw_root, raw, processed, tm
     assert values(processed.sales.read()) == [4, 5, 6]
 
 
+def test_catching_up_lists_on_executors_and_shares_its_progress_with_a_running_stream(
+    spark, raw_root, raw, processed, progress
+):
+    def catch_up() -> None:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(RawZone, "stream_files")
+            stream_process(spark, raw_root, processed.root, progress)
+
+    deliver(raw, "year=2025/a b+[1]%20.json", [sale(1)])
+    catch_up()
+    deliver(raw, "year=2025/c d+[2]%20.json", [sale(2)])
+    query = stream_process(spark, raw_root, processed.root, Progress(progress.folder, "1 second"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(processed.sales.read()) == [1, 2]
+    catch_up()
+    assert values(processed.sales.read()) == [1, 2]
+
+
+def test_progress_saved_by_a_stream_over_the_zone_itself_still_holds(
+    spark, raw_root, raw, processed, progress
+):
+    deliver(raw, "seen.json", [sale(1)])
+    progress.for_each_batch(raw.stream_files(), lambda batch, _: batch.collect())
+    deliver(raw, "new.json", [sale(2)])
+    stream_process(spark, raw_root, processed.root, progress)
+    assert values(processed.sales.read()) == [2]
+
+
 def test_each_notification_runs_once_even_if_stopped_before_logging(
     spark, raw, processed, progress, arrive
 ):

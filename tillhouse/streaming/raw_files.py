@@ -1,6 +1,7 @@
 """The cleaning job, run on raw files as they arrive."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from tillhouse.operators.joins import not_matching
 from tillhouse.sinks.processed_zone import ProcessedZone
 from tillhouse.sinks.table import ParquetTable
 from tillhouse.sources.raw_zone import RawZone
-from tillhouse.storage import Location, Scratch
-from tillhouse.streaming.runner import Progress
+from tillhouse.storage import Location, Scratch, literal_path
+from tillhouse.streaming.runner import Progress, arriving_rows
 
 
 def stream_process(
@@ -29,6 +30,10 @@ def stream_process(
     A batch is at most ``max_files`` new names, and opens only those files. Files share no state.
     Rejected ones are listed in ``rejected_files`` and do not stop the stream. A file is known by
     its name; :mod:`tillhouse.streaming.uploads` follows files that are written again.
+
+    New names are noted in a table beside the progress, which the stream reads. Without an interval
+    the executors list the zone, so no one process sees all names. With one, Spark's own file
+    stream watches the zone and keeps its names on the coordinating process.
     """
     zone, processed = RawZone.under(spark, raw_root), ProcessedZone(spark, processed_root)
     cleaning = cleaning or Cleaning()
@@ -47,9 +52,36 @@ def stream_process(
             lines = zone.landings_opened_by(listing, cleaning.schema)
             sort_out(zone.delivered(listing), lines, cleaning, processed, append)
 
-    # In a streaming plan this is the batch's saved start time, so a replay stamps the same value.
-    arrivals = zone.stream_files(max_files).withColumn("batch_time", F.current_timestamp())
-    return progress.for_each_batch(arrivals, process)
+    def follow(files: DataFrame, progress: Progress) -> StreamingQuery:
+        # In a streaming plan this is the batch's saved start time, so a replay stamps the same.
+        stamped = files.withColumn("batch_time", F.current_timestamp())
+        return progress.for_each_batch(stamped, process)
+
+    def catch_up(files: DataFrame, _batch_id: int = 0) -> StreamingQuery:
+        _note_arrivals(files, arrivals, max_files)
+        noted = arriving_rows(spark, literal_path(arrivals.path), files.schema, max_files and 1)
+        return follow(noted, replace(progress, interval=None))
+
+    folder = Location(spark, progress.folder)
+    arrivals = folder / "arrivals"
+    if (folder / "offsets").exists() and not arrivals.exists():
+        # Progress without that table was saved by a stream over the zone itself, and stays so.
+        return follow(zone.stream_files(max_files), progress)
+    arrivals.make_folder()
+    if progress.interval is None:
+        is_written = (F.col("size_bytes") > 0) & ~F.col("name").endswith("._COPYING_")
+        return catch_up(zone.files("").where(is_written))
+    watch = replace(progress, folder=(folder / "watch").path)
+    return watch.for_each_batch(zone.stream_files(max_files), catch_up)
+
+
+def _note_arrivals(files: DataFrame, arrivals: Location, max_files: int | None) -> None:
+    """Append the files that the table does not name yet, at most ``max_files`` to a part."""
+    known = files.sparkSession.read.schema(files.schema).parquet(literal_path(arrivals.path))
+    with Scratch(arrivals.spark) as scratch:
+        new, count = scratch.store_measured(files.join(known, "name", "left_anti"), F.count("*"))
+        if count:
+            new.write.option("maxRecordsPerFile", max_files or 0).parquet(arrivals.path, "append")
 
 
 def reject_blank_files(spark: SparkSession, raw_root: str, processed_root: str) -> None:
