@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.frames import conform, no_rows
 from tillhouse.schemas import combined
 from tillhouse.session import default_settings
-from tillhouse.sizing import balanced_write
+from tillhouse.sizing import balanced_write, small_tasks
 from tillhouse.storage import Location, OwnFolder, join_path, literal_path
 
 WHOLE_TABLE = ""
@@ -94,7 +94,8 @@ class ParquetTable:
         """
         order = *self.partition_by, *self.sort_by, key
         arranged = conform(rows, self.schema).repartitionByRange(*order).distinct()
-        self._write_arranged(arranged, self.path, "append")
+        with small_tasks(rows):
+            self._write_arranged(arranged, self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that can be computed again if the write is stopped."""
