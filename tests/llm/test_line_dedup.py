@@ -74,6 +74,38 @@ def test_the_threshold_counts_shingles_of_characters_exactly(spark, matching):
     assert rows_of(matching().near_pairs(pairs)) == [(0, 0), (3, 0)]
 
 
+@either_matching
+def test_repeated_shingles_count_once_on_either_side(spark, matching):
+    wide = "".join(chr(0x4E00 + step) for step in range(99))
+    cases = [(wide + "-" * 8, wide[cut:] + "-" * 60) for cut in (20, 21)]
+    rows = [(number, way, *lines[::way]) for number, lines in enumerate(cases) for way in (1, -1)]
+    pairs = spark.createDataFrame(rows, "node long, root long, line string, other string")
+    assert sorted(rows_of(matching().near_pairs(pairs))) == [(0, -1), (0, 1)]
+
+
+def test_a_signature_hashes_each_shingle_once(spark, written_plans, tmp_path):
+    lines = spark.createDataFrame([(0, prose(0, 40))], "node long, line string")
+    LineMatching().buckets(lines).write.parquet(str(tmp_path / "buckets"))
+    assert written_plans[0].count("xxhash64(substring(points") == 1
+
+
+def test_far_lines_of_a_crowded_bucket_are_not_compared_in_full(spark, no_broadcasts):
+    compared = []
+
+    class OneBucket(LineMatching):
+        def buckets(self, lines):
+            return lines.select("node", F.lit(0).alias("bucket")).distinct()
+
+        def near_pairs(self, pairs):
+            compared.append(pairs.count())
+            return super().near_pairs(pairs)
+
+    texts = [f"{prose(0, 20)} {prose(seed, 20)}" for seed in range(1, 31)]
+    texts.append(f"{texts[0]} end")
+    assert rows_of(dedupe_lines(corpus(spark, texts), OneBucket())) == without_near_lines(texts)
+    assert sum(compared) == 1
+
+
 def test_batches_take_bytes_that_are_not_utf8(spark):
     # The damaged line is made up for the test.
     line = F.lit(prose(0, 40).encode() + b"\xff").cast("string")

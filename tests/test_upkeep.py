@@ -66,6 +66,15 @@ def test_untouched_rows_of_a_large_table_are_copied_without_a_shuffle(
     assert rows_of(zone.sales.read().select("sale_id", "month")) == months
 
 
+def test_a_sieve_blanks_a_column_only_in_rows_without_its_keys(spark):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS key", "id AS value", "id < 200 AS known")
+    with Scratch(spark) as scratch:
+        blanked = KeySieve(rows.where("known"), ["key"], scratch).blank_others(rows, "value")
+        assert blanked.count() == 2000
+        assert rows_of(blanked.where("known")) == rows_of(rows.where("known"))
+        assert blanked.where("NOT known AND value IS NOT NULL").count() < 180
+
+
 def test_a_sieve_passes_all_its_keys_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id % 10 = 0 AS is_known")
     with Scratch(spark) as scratch:

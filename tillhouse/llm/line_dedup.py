@@ -24,7 +24,8 @@ from tillhouse.llm.corpus import (
     version,
 )
 from tillhouse.llm.union_find import find_roots, with_roots
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.sieve import KeySieve
+from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage import Scratch
 
 OUTER_SPACE = " \t\v\f\r"
@@ -35,6 +36,16 @@ THROWS_PER_SAMPLE = 4
 PROBE_CHARS = 12
 # A rank holds, from its highest bits down, the row in the band, the round and a part of the hash.
 ROW_SHIFT, HASH_BITS = 58, 44
+# Stands between the shingles of two lines. A shingle has this hash no more often than another's.
+DIVIDER = 0
+# A task has a group for each band of its lines. By default, only 65,536 get Spark's fast map.
+MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
+# Buckets of up to this many lines choose their pivots alike, so that bands propose the same pairs.
+# Larger ones each draw their own, which leaves fewer strays.
+SMALL_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -50,8 +61,8 @@ class LineMatching:
     rows_per_band: int = 4
     lines_per_tile: int = 256
 
-    def shingle_set(self, line: str) -> Column:
-        """The distinct hashes of the line's shingles."""
+    def shingle_hashes(self, line: str) -> Column:
+        """The hash of each of the line's shingles, repeats included."""
 
         def hashes(points: Column) -> Column:
             last = last_gram_offset(points, self.shingle_chars)
@@ -61,7 +72,11 @@ class LineMatching:
             )
 
         # As a column, the encoded line would be copied out of its row for every shingle.
-        return F.array_distinct(evaluate_once(code_points(line), hashes))
+        return evaluate_once(code_points(line), hashes)
+
+    def shingle_set(self, line: str) -> Column:
+        """The distinct hashes of the line's shingles."""
+        return F.array_distinct(self.shingle_hashes(line))
 
     def buckets(self, lines: DataFrame) -> DataFrame:
         """For each distinct ``node`` and ``line``, the ``bucket`` of each band of its signature.
@@ -74,9 +89,10 @@ class LineMatching:
         last = last_gram_offset("points", self.shingle_chars)
         throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
         wanted = throws / (quotient(last, CODE_POINT_BYTES) + 1)
-        cutoff = F.greatest(wanted, _repeats_itself("line").cast("double")) * 2.0**HASH_BITS
+        cutoff = F.greatest(wanted, _repeats_itself("points").cast("double")) * 2.0**HASH_BITS
         rounds = F.array_repeat(cutoff.cast("long"), F.ceil(wanted).cast("int"))
         hashed, turn = F.col("hash"), F.col("turn").cast("long")
+        shingle = F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn)
         row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
         band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
         value = F.shiftleft(turn, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
@@ -90,9 +106,8 @@ class LineMatching:
             .withColumn("points", code_points("line"))
             .select("node", "points", F.posexplode(rounds).alias("turn", "cutoff"))
             .withColumn("offset", F.explode(F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))))
-            .withColumn(
-                "hash", F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn)
-            )
+            # Always true. It keeps the filter from being pushed down, which would hash twice.
+            .withColumn("hash", F.when(F.spark_partition_id() >= 0, shingle).otherwise(0))
             .where(value < F.col("cutoff"))
             .select("node", band.alias("band"), rank.alias("rank"))
             .groupBy("node", "band")
@@ -101,19 +116,26 @@ class LineMatching:
         )
 
     def near_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The ``node`` and ``root`` of the rows whose ``line`` and ``other`` are near."""
-        is_longer = F.octet_length("line") > F.octet_length("other")
-        longer = F.when(is_longer, F.col("line")).otherwise(F.col("other"))
-        shorter = F.when(is_longer, F.col("other")).otherwise(F.col("line"))
-        # The shorter line has no more shingles than bytes, which often settles it without its set.
-        needed = F.size("own").cast("long") * self.threshold_percent
-        can_be_near = F.octet_length("shorter").cast("long") * 100 >= needed
-        sizes = F.size("own").cast("long") + F.size("theirs")
-        is_near = self.is_within(sizes - 2 * F.size(F.array_intersect("own", "theirs")), sizes)
+        """The ``node`` and ``root`` of the rows whose ``line`` and ``other`` are near.
+
+        One set of both lines' shingles, in order, gives the size of the first set and of the union.
+        """
+        divider = F.lit(DIVIDER).cast("long")
+        both = F.array_distinct(F.concat(self.shingle_hashes("line"), F.array(divider), "theirs"))
+
+        def is_near_with(theirs: Column) -> Column:
+            sizes = F.col("own") + F.size(theirs)
+            return self.is_within(2 * F.col("union") - sizes, sizes)
+
+        # Counting repeats only makes the other line seem nearer, which often saves its own set.
+        is_near = is_near_with(F.col("theirs")) & evaluate_once(
+            F.array_distinct("theirs"), is_near_with
+        )
         return (
-            pairs.withColumns({"longer": longer, "shorter": shorter})
-            .withColumn("own", self.shingle_set("longer"))
-            .withColumn("theirs", F.when(can_be_near, self.shingle_set("shorter")))
+            pairs.withColumn("theirs", self.shingle_hashes("other"))
+            .withColumn("both", both)
+            .withColumn("own", F.array_position("both", divider) - 1)
+            .withColumn("union", F.size("both").cast("long") - 1)
             # A plain filter would be pushed into the join, which builds the sets for each mention.
             .select("node", F.explode(F.array_repeat("root", is_near.cast("int"))).alias("root"))
         )
@@ -123,11 +145,16 @@ class LineMatching:
 
         Two bitmaps differ in no more bits than their sets in shingles, so this bound loses no pair.
         """
-        shingles = lines.select("node", F.explode(self.shingle_set("line")).alias("shingle"))
         word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS)
         bit = single_bit(F.pmod("shingle", 64))
+        shingles = (
+            lines.withColumn("shingles", self.shingle_set("line"))
+            # No set is empty, but an inner explode would build each again to make sure.
+            .select("node", F.explode_outer("shingles").alias("shingle"))
+            .select("node", word.alias("word"), bit.alias("bit"))
+        )
         bitmap = [
-            F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
+            F.bit_xor(F.when(F.col("word") == place, F.col("bit")).otherwise(0)).alias(name)
             for place, name in enumerate(PARITY_COLUMNS)
         ]
         return shingles.groupBy("node").agg(F.count("*").alias("size"), *bitmap)
@@ -153,9 +180,13 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching | None = None) -> DataF
     docs = docs.select("doc_id", "text")
     lines = _lines(spread(docs))
     with Scratch(docs.sparkSession) as scratch:
-        banded = scratch.store(matching.buckets(lines.drop("place")))
-        roots = _components(banded, lines, matching, scratch)
-        removals = scratch.keep(_removals(scratch.store(with_roots(lines.drop("line"), roots))))
+        members = _sharing_a_bucket(lines, matching, scratch)
+        lines = scratch.store(KeySieve(members, ["node"], scratch).blank_others(lines, "line"))
+        compared = lines.where("line IS NOT NULL")
+        roots = _components(members, compared, matching, scratch)
+        rooted = scratch.store(with_roots(compared.drop("line"), roots))
+        others = lines.where("line IS NULL").drop("line").withColumn("root", F.col("node"))
+        removals = scratch.keep(_removals(rooted.unionByName(others)))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return (
@@ -175,13 +206,17 @@ def _split(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _repeats_itself(line: str) -> Column:
+def _repeats_itself(points: str) -> Column:
     """Whether any of a few stretches has come before, so that the line may have few shingles."""
-    places = [(F.length(line) * share).cast("int") + 1 for share in (0.3, 0.55, 0.8)]
-    return any_of(
-        F.substring(line, 1, at + (PROBE_CHARS - 2)).contains(F.substring(line, at, PROBE_CHARS))
-        for at in places
-    )
+
+    def has_come_before(share: float) -> Column:
+        start = (F.length(points) / CODE_POINT_BYTES * share).cast("int") * CODE_POINT_BYTES
+        rest = (PROBE_CHARS - 1) * CODE_POINT_BYTES
+        # The high bytes of a code point match almost anywhere, so the search starts after them.
+        stretch = F.substring(points, start + CODE_POINT_BYTES, 1 + rest)
+        return F.contains(F.substring(points, 1, start + rest), stretch)
+
+    return any_of(map(has_come_before, (0.3, 0.55, 0.8)))
 
 
 def _rest() -> Column:
@@ -204,38 +239,75 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_bucket(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of every ``bucket`` that has several, with their ``count``."""
+    with default_settings(lines.sparkSession, MANY_GROUPS):
+        banded = scratch.store(matching.buckets(lines.drop("place")))
+        shared = scratch.store(banded.groupBy("bucket").count().where("count > 1"))
+    likely, _ = KeySieve(shared, ["bucket"], scratch).split(banded)
+    members = scratch.store(likely.join(shared.hint("shuffle_hash"), "bucket"))
+    scratch.release(banded)
+    return members
+
+
 def _components(
-    banded: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
+    members: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
-    shared = banded.groupBy("bucket").count().where("count > 1").hint("rebalance")
-    members = scratch.store(banded.join(shared.hint("shuffle_hash"), "bucket"))
     distinct = lines.select("node", "line").dropDuplicates(["node"])
     texts = scratch.store(distinct.join(members.select("node"), "node", "left_semi"))
+    crowded = texts.join(members.where("count > 2"), "node", "left_semi")
+    crowded = crowded.repartition(shuffle_partitions(texts.sparkSession), "node")
+    parities = scratch.store(matching.parities(crowded))
 
-    pivots = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("bucket", "node")))
+    draw = F.xxhash64(F.when(F.col("count") > SMALL_BUCKET, F.col("bucket")), "node")
+    pivots = members.groupBy("bucket").agg(F.min_by("node", draw))
     # Stored, as a later grouping by bucket would keep the join of a hot bucket from being split.
     stars = scratch.store(members.join(pivots.toDF("bucket", "root").hint("rebalance"), "bucket"))
-    roots = find_roots(_verified(stars, texts, matching), scratch)
+    roots = find_roots(_verified(_screened(stars, parities, matching), texts, matching), scratch)
     untested = stars.where("node != root AND count > 2").drop("root")
-    rest = _pairs_with_strays(with_roots(untested, roots), texts, matching, scratch)
+    rest = _each_once(_pairs_with_strays(with_roots(untested, roots), parities, matching, scratch))
     return find_roots(roots.unionByName(_verified(rest, texts, matching)), scratch)
 
 
+def _each_once(pairs: DataFrame) -> DataFrame:
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    return pairs.where("node != root").select(*ends).distinct()
+
+
+def _may_be_near(one: str, other: str, matching: LineMatching) -> Column:
+    """Whether the parities in the two named tables allow their lines to be near."""
+    differing = reduce(
+        operator.add,
+        [F.expr(f"bit_count({one}.{bits} ^ {other}.{bits})") for bits in PARITY_COLUMNS],
+    )
+    return matching.is_within(differing, F.col(f"{one}.size") + F.col(f"{other}.size"))
+
+
+def _screened(pairs: DataFrame, parities: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each pair (``node``, ``root``) once, unless both lines have parities and these rule it out.
+
+    Only lines of crowded buckets have them, as they are in many pairs and parities cost one set.
+    """
+    return (
+        _each_once(pairs)
+        .join(parities.withColumnRenamed("node", "root").alias("other"), "root", "left")
+        .join(parities.alias("own"), "node", "left")
+        .where(F.coalesce(_may_be_near("own", "other", matching), F.lit(True)))
+        .select("node", "root")
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs (``node``, ``root``) whose exact Jaccard similarity reaches the threshold."""
-    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     return matching.near_pairs(
-        pairs.where("node != root")
-        .select(*ends)
-        .distinct()
-        .join(texts.toDF("root", "other"), "root")
+        pairs.join(texts.toDF("root", "other"), "root")
         .join(texts, "node")
         .repartition(shuffle_partitions(pairs.sparkSession), "node", "root")
     )
 
 
 def _pairs_with_strays(
-    members: DataFrame, texts: DataFrame, matching: LineMatching, scratch: Scratch
+    members: DataFrame, parities: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
     """The pairs within buckets that lie in different components and may be near, each once."""
     components = members.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
@@ -244,9 +316,6 @@ def _pairs_with_strays(
     )
     cores = cores.where("components > 1").drop("components").hint("rebalance")
     members = scratch.store(members.join(cores, "bucket"))
-    texts = texts.join(members, "node", "left_semi")
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
-    parities = scratch.store(matching.parities(texts))
     lower = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     members = members.withColumn("lower", F.collect_list("bucket").over(lower))
     members = members.join(parities, "node")
@@ -255,14 +324,11 @@ def _pairs_with_strays(
     strays = members.where("root != core")
     strays = strays.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("stray")
     others = members.withColumn("tile", F.pmod("node", tiles)).alias("other")
-    differing = reduce(
-        operator.add, [F.expr(f"bit_count(stray.{bits} ^ other.{bits})") for bits in PARITY_COLUMNS]
-    )
     in_question = F.expr(
         """stray.bucket = other.bucket AND stray.tile = other.tile AND stray.root != other.root
         AND (other.root = other.core OR stray.node < other.node)"""
     )
-    may_be_near = matching.is_within(differing, F.col("stray.size") + F.col("other.size"))
+    may_be_near = _may_be_near("stray", "other", matching)
     meet_first_here = ~F.arrays_overlap("stray.lower", "other.lower")
     pairs = strays.join(others, in_question & may_be_near & meet_first_here)
     return pairs.select("stray.node", F.col("other.node").alias("root"))
@@ -271,6 +337,7 @@ def _pairs_with_strays(
 def _removals(lines: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that are not the first of their ``root``."""
     firsts = lines.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
-    later = lines.join(firsts.where("lines > 1").hint("rebalance"), "root").where("place != kept")
+    repeated = firsts.where("lines > 1").hint("rebalance").hint("shuffle_hash")
+    later = lines.join(repeated, "root").where("place != kept")
     numbers = F.sort_array(F.collect_set("place.number")).alias("removed_lines")
     return later.groupBy("place.doc_id", "place.version").agg(numbers)

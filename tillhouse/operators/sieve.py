@@ -22,6 +22,7 @@ class KeySieve:
         word = quotient(bit, 64)
         self._page, self._word = quotient(word, WORDS_PER_PAGE), (word % WORDS_PER_PAGE).cast("int")
         self._mask = single_bit(bit % 64)
+        self._passes = or_zero(F.get("_words", self._word)).bitwiseAND(self._mask) != 0
         bits = table.select(self._page, self._word, self._mask).toDF("_page", "word", "mask")
         words = [F.expr(f"bit_or(if(word = {place}, mask, 0))") for place in range(WORDS_PER_PAGE)]
         # Dealt out first, or every task would send a copy of every page.
@@ -33,6 +34,13 @@ class KeySieve:
 
         Their key columns must have the same types as the table's. Null is a key like any other.
         """
-        paged = rows.join(F.broadcast(self._pages), self._page == F.col("_page"), "left")
-        passes = or_zero(F.get("_words", self._word)).bitwiseAND(self._mask) != 0
+        paged, passes = self._paged(rows), self._passes
         return paged.where(passes).select(rows.columns), paged.where(~passes).select(rows.columns)
+
+    def blank_others(self, rows: DataFrame, column: str) -> DataFrame:
+        """All rows in one pass, with the column null in those that surely have none of the keys."""
+        blanked = F.when(self._passes, F.col(column))
+        return self._paged(rows).withColumn(column, blanked).select(rows.columns)
+
+    def _paged(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._pages), self._page == F.col("_page"), "left")
