@@ -106,6 +106,23 @@ def test_far_lines_of_a_crowded_bucket_are_not_compared_in_full(spark, no_broadc
     assert sum(compared) == 1
 
 
+def test_lines_that_match_nothing_are_shuffled_about_once(spark):
+    context, group, lines = spark.sparkContext, "unrelated lines", 20_000
+    docs = spark.range(lines).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = dedupe_lines(docs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert lines <= shuffled < 2 * lines
+    assert result.where("size(removed_lines) = 0").count() == lines
+
+
 def test_batches_take_bytes_that_are_not_utf8(spark):
     # The damaged line is made up for the test.
     line = F.lit(prose(0, 40).encode() + b"\xff").cast("string")

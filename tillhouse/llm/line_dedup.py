@@ -24,6 +24,7 @@ from tillhouse.llm.corpus import (
     version,
 )
 from tillhouse.llm.union_find import find_roots, with_roots
+from tillhouse.operators.repeated_keys import repeated_keys
 from tillhouse.operators.sieve import KeySieve
 from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage import Scratch
@@ -124,13 +125,11 @@ class LineMatching:
         both = F.array_distinct(F.concat(self.shingle_hashes("line"), F.array(divider), "theirs"))
 
         def is_near_with(theirs: Column) -> Column:
-            sizes = F.col("own") + F.size(theirs)
-            return self.is_within(2 * F.col("union") - sizes, sizes)
+            shared = F.col("own") + F.size(theirs) - F.col("union")
+            return shared * 100 >= F.col("union") * self.threshold_percent
 
         # Counting repeats only makes the other line seem nearer, which often saves its own set.
-        is_near = is_near_with(F.col("theirs")) & evaluate_once(
-            F.array_distinct("theirs"), is_near_with
-        )
+        is_near = is_near_with(F.col("theirs")) & is_near_with(F.array_distinct("theirs"))
         return (
             pairs.withColumn("theirs", self.shingle_hashes("other"))
             .withColumn("both", both)
@@ -147,17 +146,20 @@ class LineMatching:
         """
         word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS)
         bit = single_bit(F.pmod("shingle", 64))
-        shingles = (
+        words = (
             lines.withColumn("shingles", self.shingle_set("line"))
             # No set is empty, but an inner explode would build each again to make sure.
             .select("node", F.explode_outer("shingles").alias("shingle"))
             .select("node", word.alias("word"), bit.alias("bit"))
+            # Word by word first, so that a shingle updates one of them rather than all.
+            .groupBy("node", "word")
+            .agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bits"))
         )
         bitmap = [
-            F.bit_xor(F.when(F.col("word") == place, F.col("bit")).otherwise(0)).alias(name)
+            F.bit_xor(F.when(F.col("word") == place, F.col("bits")).otherwise(0)).alias(name)
             for place, name in enumerate(PARITY_COLUMNS)
         ]
-        return shingles.groupBy("node").agg(F.count("*").alias("size"), *bitmap)
+        return words.groupBy("node").agg(F.sum("size").alias("size"), *bitmap)
 
     def is_within(self, differing: Column, sizes: Column) -> Column:
         """Whether two sets are near, from the sum of their sizes and their symmetric difference."""
@@ -186,7 +188,10 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching | None = None) -> DataF
         roots = _components(members, compared, matching, scratch)
         rooted = scratch.store(with_roots(compared.drop("line"), roots))
         others = lines.where("line IS NULL").drop("line").withColumn("root", F.col("node"))
-        removals = scratch.keep(_removals(rooted.unionByName(others)))
+        # A line that shares no bucket and has no copy stays, wherever it stands.
+        repeated = repeated_keys(others, "root", scratch)
+        copied, _ = KeySieve(repeated, ["root"], scratch).split(others)
+        removals = scratch.keep(_removals(rooted.unionByName(copied)))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return (
@@ -243,7 +248,7 @@ def _sharing_a_bucket(lines: DataFrame, matching: LineMatching, scratch: Scratch
     """Each ``node`` of every ``bucket`` that has several, with their ``count``."""
     with default_settings(lines.sparkSession, MANY_GROUPS):
         banded = scratch.store(matching.buckets(lines.drop("place")))
-        shared = scratch.store(banded.groupBy("bucket").count().where("count > 1"))
+    shared = repeated_keys(banded, "bucket", scratch)
     likely, _ = KeySieve(shared, ["bucket"], scratch).split(banded)
     members = scratch.store(likely.join(shared.hint("shuffle_hash"), "bucket"))
     scratch.release(banded)
