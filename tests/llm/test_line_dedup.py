@@ -106,6 +106,23 @@ def test_far_lines_of_a_crowded_bucket_are_not_compared_in_full(spark, no_broadc
     assert sum(compared) == 1
 
 
+def test_long_lines_of_unlike_sizes_are_not_compared_in_full(spark, no_broadcasts):
+    compared = []
+
+    class OneBucket(LineMatching):
+        def buckets(self, lines):
+            return lines.select("node", F.lit(0).alias("bucket")).distinct()
+
+        def near_pairs(self, pairs):
+            compared.append(pairs.count())
+            return super().near_pairs(pairs)
+
+    wide = "".join(chr(0x4E00 + step) for step in range(20_007))
+    texts = [wide[: shingles + 7] for shingles in (6_000, 9_000, 12_799, 16_000, 20_000)]
+    assert rows_of(dedupe_lines(corpus(spark, texts), OneBucket())) == without_near_lines(texts)
+    assert sum(compared) == 1
+
+
 def test_lines_that_match_nothing_are_shuffled_about_once(spark):
     context, group, lines = spark.sparkContext, "unrelated lines", 20_000
     docs = spark.range(lines).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")

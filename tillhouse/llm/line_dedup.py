@@ -30,6 +30,7 @@ from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage import Scratch
 
 OUTER_SPACE = " \t\v\f\r"
+PLACE = ["doc_id", "version", "number"]
 PARITY_WORDS = 16
 PARITY_COLUMNS = [f"bits_{word}" for word in range(PARITY_WORDS)]
 # This many hashes for each sample leave it empty one time in fifty.
@@ -44,6 +45,16 @@ MANY_GROUPS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
 }
+# After the signatures come many steps over the few lines that match. Their tasks are filled rather
+# than spread over all cores, join small partitions without sorting them, and share compiled code.
+SMALL_STEPS = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.files.openCostInBytes": "512kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 # Buckets of up to this many lines choose their pivots alike, so that bands propose the same pairs.
 # Larger ones each draw their own, which leaves fewer strays.
 SMALL_BUCKET = 32
@@ -90,12 +101,14 @@ class LineMatching:
         last = last_gram_offset("points", self.shingle_chars)
         throws = THROWS_PER_SAMPLE * self.bands * self.rows_per_band
         wanted = throws / (quotient(last, CODE_POINT_BYTES) + 1)
-        cutoff = F.greatest(wanted, _repeats_itself("points").cast("double")) * 2.0**HASH_BITS
+        throws_all = (wanted < 1) & _repeats_itself("points")
+        cutoff = F.when(throws_all, 1.0).otherwise(wanted) * 2.0**HASH_BITS
         rounds = F.array_repeat(cutoff.cast("long"), F.ceil(wanted).cast("int"))
         hashed, turn = F.col("hash"), F.col("turn").cast("long")
         shingle = F.xxhash64(gram_hash("points", F.col("offset"), self.shingle_chars), turn)
-        row = F.shiftright(hashed.bitwiseAND(0xFF) * self.rows_per_band, 8)
-        band = F.shiftright(hashed.bitwiseAND(0xFF00) * self.bands, 16)
+        # Doubles are exact here, and unlike integers they are not checked for overflow.
+        row = F.floor(hashed.bitwiseAND(0xFF) * (self.rows_per_band / 2**8))
+        band = F.floor(hashed.bitwiseAND(0xFF00) * (self.bands / 2**16))
         value = F.shiftleft(turn, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
         rank = F.shiftleft(row, ROW_SHIFT).bitwiseOR(value)
         # The XOR puts a sample's own shingles first. One that has none borrows from its band.
@@ -182,16 +195,12 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching | None = None) -> DataF
     docs = docs.select("doc_id", "text")
     lines = _lines(spread(docs))
     with Scratch(docs.sparkSession) as scratch:
-        members = _sharing_a_bucket(lines, matching, scratch)
-        lines = scratch.store(KeySieve(members, ["node"], scratch).blank_others(lines, "line"))
-        compared = lines.where("line IS NOT NULL")
-        roots = _components(members, compared, matching, scratch)
-        rooted = scratch.store(with_roots(compared.drop("line"), roots))
-        others = lines.where("line IS NULL").drop("line").withColumn("root", F.col("node"))
-        # A line that shares no bucket and has no copy stays, wherever it stands.
-        repeated = repeated_keys(others, "root", scratch)
-        copied, _ = KeySieve(repeated, ["root"], scratch).split(others)
-        removals = scratch.keep(_removals(rooted.unionByName(copied)))
+        with default_settings(docs.sparkSession, MANY_GROUPS):
+            banded = scratch.store(matching.buckets(lines.drop(*PLACE)))
+        with default_settings(docs.sparkSession, SMALL_STEPS):
+            members = _sharing_a_bucket(banded, scratch)
+            scratch.release(banded)
+            removals = scratch.keep(_removals(_rooted(lines, members, matching, scratch)))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return (
@@ -230,39 +239,47 @@ def _rest() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every ``line`` that is not blank, with its ``place`` and its hash as ``node``."""
+    """Every ``line`` that is not blank, with its place and its hash as ``node``."""
     named = docs.where("doc_id IS NOT NULL").select("*", version())
     split = named.select("doc_id", "version", F.posexplode(_split("text")).alias("number", "line"))
     # Trimming a set of characters scans the whole line, so it is done only where it can matter.
     edges = [F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1)]
     trimmed = F.btrim("line", F.lit(OUTER_SPACE))
     line = F.when(F.least(*edges) > b" ", F.col("line")).otherwise(trimmed)
-    return split.where(line != "").select(
-        F.xxhash64(line).alias("node"),
-        F.struct("doc_id", "version", "number").alias("place"),
-        line.alias("line"),
-    )
+    filled = split.where(line != "")
+    return filled.select(F.xxhash64(line).alias("node"), *PLACE, line.alias("line"))
 
 
-def _sharing_a_bucket(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+def _sharing_a_bucket(banded: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of every ``bucket`` that has several, with their ``count``."""
-    with default_settings(lines.sparkSession, MANY_GROUPS):
-        banded = scratch.store(matching.buckets(lines.drop("place")))
     shared = repeated_keys(banded, "bucket", scratch)
     likely, _ = KeySieve(shared, ["bucket"], scratch).split(banded)
-    members = scratch.store(likely.join(shared.hint("shuffle_hash"), "bucket"))
-    scratch.release(banded)
-    return members
+    return scratch.store(likely.join(shared.hint("shuffle_hash"), "bucket"))
+
+
+def _rooted(
+    lines: DataFrame, members: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
+    """The place of every line that may have a duplicate, with the ``root`` of its component."""
+    lines = scratch.store(KeySieve(members, ["node"], scratch).blank_others(lines, "line"))
+    compared = lines.where("line IS NOT NULL")
+    roots = _components(members, compared, matching, scratch)
+    rooted = with_roots(compared.drop("line"), roots).drop("node")
+    others = lines.where("line IS NULL").drop("line").withColumnRenamed("node", "root")
+    # A line that shares no bucket and has no copy stays, wherever it stands.
+    repeated = repeated_keys(lines.select(F.col("node").alias("root")), "root", scratch)
+    copied, _ = KeySieve(repeated, ["root"], scratch).split(others)
+    return scratch.store(rooted.unionByName(copied))
 
 
 def _components(
     members: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
 ) -> DataFrame:
     distinct = lines.select("node", "line").dropDuplicates(["node"])
-    texts = scratch.store(distinct.join(members.select("node"), "node", "left_semi"))
-    crowded = texts.join(members.where("count > 2"), "node", "left_semi")
-    crowded = crowded.repartition(shuffle_partitions(texts.sparkSession), "node")
-    parities = scratch.store(matching.parities(crowded))
+    fullest = members.groupBy("node").agg(F.max("count").alias("count"))
+    texts = scratch.store(distinct.join(fullest, "node"))
+    crowded = texts.where("count > 2").repartition(shuffle_partitions(texts.sparkSession), "node")
+    parities, texts = scratch.store(matching.parities(crowded)), texts.drop("count")
 
     draw = F.xxhash64(F.when(F.col("count") > SMALL_BUCKET, F.col("bucket")), "node")
     pivots = members.groupBy("bucket").agg(F.min_by("node", draw))
@@ -280,12 +297,17 @@ def _each_once(pairs: DataFrame) -> DataFrame:
 
 
 def _may_be_near(one: str, other: str, matching: LineMatching) -> Column:
-    """Whether the parities in the two named tables allow their lines to be near."""
+    """Whether the sizes and parities in the two named tables allow their lines to be near.
+
+    The sizes also tell apart lines that are too long for their bitmaps to differ enough.
+    """
+    own, theirs = (F.col(f"{table}.size").cast("double") for table in (one, other))
     differing = reduce(
         operator.add,
-        [F.expr(f"bit_count({one}.{bits} ^ {other}.{bits})") for bits in PARITY_COLUMNS],
+        [F.expr(f"double(bit_count({one}.{bits} ^ {other}.{bits}))") for bits in PARITY_COLUMNS],
     )
-    return matching.is_within(differing, F.col(f"{one}.size") + F.col(f"{other}.size"))
+    sizes = own + theirs
+    return matching.is_within(F.abs(own - theirs), sizes) & matching.is_within(differing, sizes)
 
 
 def _screened(pairs: DataFrame, parities: DataFrame, matching: LineMatching) -> DataFrame:
@@ -341,6 +363,7 @@ def _pairs_with_strays(
 
 def _removals(lines: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that are not the first of their ``root``."""
+    lines = lines.select("root", F.struct(*PLACE).alias("place"))
     firsts = lines.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
     repeated = firsts.where("lines > 1").hint("rebalance").hint("shuffle_hash")
     later = lines.join(repeated, "root").where("place != kept")
