@@ -80,6 +80,23 @@ def test_probabilities_of_all_short_texts_sum_to_nearly_one(spark):
     assert 0.98 < total < 1
 
 
+def test_training_shuffles_pages_of_weights_rather_than_rows(spark):
+    context, group, rng = spark.sparkContext, "training", random.Random(0)
+    words = [f"w{number}" for number in range(200)]
+    docs = corpus(spark, [" ".join(rng.choices(words, k=1000)) for _ in range(50)]).coalesce(1)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        model = train_maxent(docs, SMALL)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert len(words) < shuffled < model.train_tokens / 10
+
+
 def test_without_training_rounds_or_texts(spark):
     docs = corpus(spark, [prose(seed, 500) for seed in range(10)])
     for *_, base, score in rows_of(train_maxent(docs, replace(SMALL, rounds=0)).score(docs)):

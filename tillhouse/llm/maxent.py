@@ -11,7 +11,8 @@ model is the smoothed unigram model, and a trained one still sums to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from tillhouse.llm.batches import (
     GOLDEN,
     Ragged,
     mix,
+    run_starts,
     small_batches,
     span_hashes,
     word_spans,
@@ -41,6 +43,10 @@ ROOT = -1
 ENDING_BYTES = 3
 TOKENS_PER_FLUSH = 1 << 21
 ROWS_PER_FLUSH = 1 << 14
+# Rows of the weights travel in pages, as a record for each costs more to shuffle than to merge.
+ROWS_PER_PAGE = 1 << 10
+PAGE_FIELDS = {"rows": np.int32, "visits": np.float64, "units": np.float32, "steps": np.int8}
+PAGE_SCHEMA = ", ".join(["page int", *(f"{name} binary" for name in PAGE_FIELDS)])
 
 
 @dataclass(frozen=True)
@@ -242,10 +248,11 @@ def _train_round(
 ) -> list[pa.RecordBatch]:
     """The table after one round: the visited rows of the weights, packed with their visits."""
     start = texts.sparkSession.sparkContext.broadcast(table)
-    schema = "row int, visits double, unit float, step binary"
-    steps = texts.mapInArrow(lambda batches: _descend(batches, settings, vocabulary, start), schema)
-    steps = steps.repartition("row")
-    merged = steps.mapInArrow(lambda batches: _merge(batches, settings, start), schema)
+    steps = texts.mapInArrow(
+        lambda batches: _descend(batches, settings, vocabulary, start), PAGE_SCHEMA
+    )
+    steps = steps.repartition("page")
+    merged = steps.mapInArrow(lambda batches: _merge(batches, settings, start), PAGE_SCHEMA)
     merged = scratch.store(merged)
     table = table + merged.toArrow().to_batches()
     scratch.release(merged)
@@ -307,16 +314,18 @@ class _Predictor:
         return tokens, ranks, outputs
 
     def choices(self, tokens: Ragged, outputs: np.ndarray) -> Iterator[tuple]:
-        """For each level and batch: the tokens' places, rows, probabilities and chosen cells."""
+        """For each level and batch: the tokens' places, rows, weights, odds and cells of those."""
+        firsts = np.arange(self.settings.batch_tokens) * self.settings.width
         for places, rows, nodes, chosen in self._levels(tokens, outputs):
             for start in range(0, len(places), self.settings.batch_tokens):
                 part = slice(start, start + self.settings.batch_tokens)
                 logits = self.biases.take(nodes[part], axis=0)
-                for feature in rows[:, part]:
-                    logits += self.weights.take(feature, axis=0)
+                picked = np.ascontiguousarray(rows[:, part])
+                weights = [self.weights.take(feature, axis=0) for feature in picked]
+                for feature in weights:
+                    logits += feature
                 odds = np.exp(logits, out=logits)
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield places[part], rows[:, part], odds, (np.arange(len(odds)), chosen[part])
+                yield places[part], picked, weights, odds, firsts[: len(odds)] + chosen[part]
 
     def _levels(self, tokens: Ragged, outputs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """From the outputs up: the places of a level's tokens, their rows, nodes and cells."""
@@ -325,10 +334,12 @@ class _Predictor:
         cells, everywhere = outputs.copy(), np.arange(len(outputs))
         below = everywhere
         while len(below := below[cells[below] >= width**2]):
-            nodes, members = np.divmod(cells[below], width)
+            nodes = (own := cells[below]) // width
+            members = own - nodes * width
             yield below, self._rows(histories[:, below], nodes, 0), nodes, members
             cells[below] = self.vocabulary.parents[nodes]
-        classes, members = np.divmod(cells, width)
+        classes = cells // width
+        members = cells - classes * width
         yield everywhere, self._rows(histories, classes, len(histories)), classes, members
 
         exact = self._histories(tokens, settings.class_contexts)
@@ -359,31 +370,45 @@ def _descend(
     start: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """Minibatch gradient descent over one partition, giving the change of each visited row."""
-    first_weights = _weights(start.value, settings)
     first_visits = _visits(start.value, settings) + settings.prior_visits
-    weights, visits = first_weights.copy(), first_visits.copy()
+    weights, visits = _weights(start.value, settings), first_visits.copy()
     predictor = _Predictor(settings, vocabulary.value, weights)
     for batch in small_batches(batches):
         tokens, _, outputs = predictor.encode(batch["text"])
-        for _, rows, gradient, chosen in predictor.choices(tokens, outputs):
-            gradient[chosen] -= 1
-            earlier = visits[rows]
+        for _, rows, current, gradient, chosen in predictor.choices(tokens, outputs):
+            gradient /= np.einsum("ij->i", gradient)[:, None]
+            gradient.ravel()[chosen] -= 1
+            earlier = visits.take(rows)
             np.add.at(visits, rows.ravel(), 1.0)
-            rates = settings.learning_rate * np.sqrt(settings.prior_visits / visits[rows])
+            later = visits.take(rows)
+            rates = settings.learning_rate * np.sqrt(settings.prior_visits / later)
             # Many tokens of one batch must not push a row past its optimum together.
-            rates = np.minimum(rates, 1 / (visits[rows] - earlier)).astype(np.float32)
-            for feature, rate in zip(rows, rates, strict=True):
-                _add_rows(weights, feature, gradient * -rate[:, None])
+            rates = np.minimum(rates, 1 / (hits := later - earlier)).astype(np.float32)
+            for feature, held, rate, repeats in zip(rows, current, -rates, hits > 1.5, strict=True):
+                _add_rows(weights, feature, held, np.einsum("ij,i->ij", gradient, rate), repeats)
     visits -= first_visits
+    for rows, _, first_weights in _unpacked(start.value):
+        weights[rows] -= first_weights
     for rows in _visited(visits):
-        yield _packed(rows, visits[rows], weights[rows] - first_weights[rows])
+        yield _packed(rows, visits[rows], weights[rows])
+
 
+def _add_rows(
+    table: np.ndarray, rows: np.ndarray, held: np.ndarray, amounts: np.ndarray, repeats: np.ndarray
+) -> None:
+    """Add to rows whose values are ``held``. ``repeats`` marks those named more than once.
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """Add to rows that may repeat. Scattering is fastest into a flat array, two cells at once."""
-    table, amounts = table.view(np.complex64), amounts.view(np.complex64)
-    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), amounts.ravel())
+    The others are written whole. Only the marked ones need scattering, which is slow, and least so
+    into a flat array, two cells at once.
+    """
+    repeats = np.flatnonzero(repeats)
+    shared = amounts.take(repeats, axis=0).view(np.complex64)
+    amounts += held
+    whole_row, repeated = np.dtype((np.void, table.strides[0])), rows.take(repeats)
+    table.view(whole_row).put(rows, amounts.view(whole_row))
+    table.view(whole_row).put(repeated, held.take(repeats, axis=0).view(whole_row))
+    cells = repeated[:, None] * shared.shape[1] + np.arange(shared.shape[1])
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), shared.ravel())
 
 
 def _merge(
@@ -395,14 +420,17 @@ def _merge(
     has fitted on its own are averaged.
     """
     first_visits = _visits(start.value, settings) + settings.prior_visits
-    sums, visits = np.zeros(settings.table_shape, np.float32), np.zeros(len(first_visits))
-    for batch in batches:
-        rows, own, step = _unpacked(batch, settings.width)
-        _add_rows(sums, rows, step * (first_visits[rows] + own).astype(np.float32)[:, None])
-        np.add.at(visits, rows, own)
+    pages = defaultdict(lambda: np.zeros((ROWS_PER_PAGE, settings.width), np.float32))
+    visits = np.zeros(len(first_visits))
+    for rows, own, step in _unpacked(batches):
+        step *= (first_visits[rows] + own).astype(np.float32)[:, None]
+        pages[rows[0] // ROWS_PER_PAGE][rows % ROWS_PER_PAGE] += step
+        visits[rows] += own
     evidence = first_visits + visits
-    for rows in _visited(visits):
-        yield _packed(rows, visits[rows], sums[rows] / evidence[rows, None])
+    for page, sums in pages.items():
+        places = np.flatnonzero(visits[page * ROWS_PER_PAGE :][:ROWS_PER_PAGE])
+        rows = page * ROWS_PER_PAGE + places
+        yield _packed(rows, visits[rows], sums[places] / evidence[rows, None])
 
 
 def _visited(visits: np.ndarray) -> list[np.ndarray]:
@@ -412,32 +440,41 @@ def _visited(visits: np.ndarray) -> list[np.ndarray]:
 
 
 def _packed(rows: np.ndarray, visits: np.ndarray, step: np.ndarray) -> pa.RecordBatch:
-    """Rows as they are sent: a byte for each cell, in a ``unit`` that fits the row's largest."""
+    """Ascending rows by page: a byte for each cell, in ``units`` that fit each row's largest."""
     units = np.abs(step).max(axis=1, initial=1e-12).astype(np.float32) / np.iinfo(np.int8).max
-    steps = Ragged.of_matrix(np.rint(step / units[:, None]).astype(np.int8)).to_binaries()
-    return pa.record_batch(
-        {"row": rows.astype(np.int32), "visits": visits, "unit": units, "step": steps}
-    )
+    pages = (rows // ROWS_PER_PAGE).astype(np.int32)
+    bounds = np.append(np.flatnonzero(run_starts(pages)), len(rows))
+    columns = {"page": pages[bounds[:-1]]}
+    fields = rows[:, None], visits[:, None], units[:, None], np.rint(step / units[:, None])
+    for (name, kind), field in zip(PAGE_FIELDS.items(), fields, strict=True):
+        columns[name] = Ragged(field.astype(kind).ravel(), bounds * field.shape[1]).to_binaries()
+    return pa.record_batch(columns)
+
+
+def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The fields of each page, in which no row repeats."""
+    for batch in batches:
+        for page in zip(*(batch[name] for name in PAGE_FIELDS), strict=True):
+            fields = zip(page, PAGE_FIELDS.values(), strict=True)
+            yield [np.frombuffer(field.as_buffer(), kind) for field, kind in fields]
 
 
-def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    step = Ragged.of_bytes(batch["step"]).values.view(np.int8).reshape(-1, width)
-    rows, visits, units = (batch[name].to_numpy() for name in ("row", "visits", "unit"))
-    return rows, visits, step * units[:, None]
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for rows, visits, units, steps in _pages(batches):
+        yield rows, visits, steps.reshape(len(rows), -1) * units[:, None]
 
 
 def _weights(table: list[pa.RecordBatch], settings: MaxEntSettings) -> np.ndarray:
     weights = np.zeros(settings.table_shape, np.float32)
-    for batch in table:
-        rows, _, step = _unpacked(batch, settings.width)
+    for rows, _, step in _unpacked(table):
         weights[rows] += step
     return weights
 
 
 def _visits(table: list[pa.RecordBatch], settings: MaxEntSettings) -> np.ndarray:
     visits = np.zeros(settings.table_shape[0])
-    for batch in table:
-        visits[batch["row"].to_numpy()] += batch["visits"].to_numpy()
+    for rows, own, *_ in _pages(table):
+        visits[rows] += own
     return visits
 
 
@@ -456,8 +493,8 @@ def _score(
     for batch in small_batches(batches):
         tokens, ranks, outputs = predictor.encode(batch["text"])
         rates = -predictor.log_masses[outputs]
-        for part, _, probabilities, chosen in predictor.choices(tokens, outputs):
-            rates[part] += np.log(probabilities[chosen])
+        for part, *_, odds, chosen in predictor.choices(tokens, outputs):
+            rates[part] += np.log(odds.take(chosen) / np.einsum("ij->i", odds))
         sums = {
             "n_tokens": tokens.lengths,
             "n_known": tokens.sums(ranks >= 0),
